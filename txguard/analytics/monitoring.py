@@ -12,6 +12,7 @@ from txguard.functions.money import fits_ledger
 from txguard.operators.ordering import with_previous
 from txguard.operators.percentiles import exact_percentiles
 from txguard.schemas import TRANSACTION_FIELDS
+from txguard.session import spread
 from txguard.settings import StreamTiming
 
 AMOUNT_BIN_EDGES = (10, 50, 100, 500, 1000, 5000)
@@ -54,7 +55,7 @@ def feed_quality(feed: DataFrame, timing: StreamTiming = StreamTiming()) -> Data
 
 def payload_census(messages: DataFrame) -> DataFrame:
     """Which top-level JSON members arrive with which types, how often and since when."""
-    members = messages.select("received_at", F.inline(payloads.member_types("payload")))
+    members = spread(messages, "message_id").select("received_at", F.inline(payloads.member_types("payload")))
     declared = F.create_map(*(F.lit(text) for pair in payloads.MEMBER_TYPES.items() for text in pair))
     return (
         members.groupBy("member_name", "json_type")

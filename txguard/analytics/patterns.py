@@ -1,7 +1,5 @@
 """Fraud patterns that the two standing rules miss or see only in part."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from txguard.functions.rules import gap_us, has_moved, is_impossible_travel
 from txguard.operators.classify import EVENT_ORDER, with_previous_event
 from txguard.operators.ordering import KeyOrder, running_max
 from txguard.operators.percentiles import exact_percentiles
-from txguard.operators.ranges import range_totals
+from txguard.operators.ranges import range_totals, trailing_totals
 from txguard.operators.skew import lookup
 from txguard.schemas import MONEY_TOTAL
 from txguard.settings import Rules
@@ -84,20 +82,13 @@ def split_payments(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame
     parts = transactions.select("user_id", *EVENT_ORDER, to_cents().alias("cents")).where(
         (cents > 0) & (cents <= rules.high_value_threshold)
     )
-    ranges = parts.select(
-        F.struct(*EVENT_ORDER).alias("range_id"),
-        "user_id",
-        shifted("event_ts", -rules.travel_window).alias("start_ts"),
-        shifted("event_ts", timedelta(microseconds=1)).alias("end_ts"),
-        F.lit(None).alias("end_id"),
-    )
-    windows = range_totals(parts, ranges, {"window_amount": "cents"})
-    return windows.where(F.col("window_amount") > rules.high_value_threshold).select(
-        "range_id.txn_id",
+    windows = trailing_totals(parts, rules.travel_window, "cents")
+    return windows.where(F.col("total") > rules.high_value_threshold).select(
+        "txn_id",
         "user_id",
-        "range_id.event_ts",
+        "event_ts",
         F.col("events").alias("window_rows"),
-        F.col("window_amount").cast(MONEY_TOTAL),
+        F.col("total").cast(MONEY_TOTAL).alias("window_amount"),
         F.col("first_ts").alias("window_first_ts"),
     )
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from txguard.operators.ordering import SLICE, KeyOrder, running_sum
+from txguard.operators.ordering import KeyOrder, running_sum
 from txguard.schemas import schema_of
-from txguard.session import run_together
 
 ARRIVAL_ORDER = ("received_at", "txn_id")
 
@@ -40,17 +39,13 @@ def with_behaviour(
     (their sum), ``prev_ts`` and ``prev_location``.
     """
     rows = _with_habits(transactions, habits)
-    by_user, by_place = run_together(
-        rows.sparkSession,
-        lambda: KeyOrder(rows, ["user_id"], order),
-        lambda: KeyOrder(rows, ["user_id", "location"], order),
+    by_user = KeyOrder(rows, ["user_id"], order)
+    rows = by_user.previous(rows, {"prev_ts": "event_ts", "prev_location": "location"})
+    rows = by_user.running(
+        rows, {"all_rows": running_sum("rows"), "all_log_amounts": running_sum("log_amounts")}
     )
-    counted = by_place.running(rows, {"rows_here": running_sum("rows")}).drop(SLICE)
-    summed = by_user.running(
-        counted, {"all_rows": running_sum("rows"), "all_log_amounts": running_sum("log_amounts")}
-    )
-    linked = by_user.previous(summed, {"prev_ts": "event_ts", "prev_location": "location"})
-    return linked.where(F.isnotnull("amount")).select(
+    rows = by_user.running(rows, {"rows_here": running_sum("rows")}, within=["location"])
+    return rows.where(F.isnotnull("amount")).select(
         *transactions.columns,
         (F.col("all_rows") - 1).alias("earlier_rows"),
         (F.col("rows_here") - 1).alias("earlier_rows_here"),

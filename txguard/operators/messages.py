@@ -7,6 +7,7 @@ from txguard.functions import payloads
 from txguard.functions.checks import BAD_PAYLOAD, reject_reason
 from txguard.functions.instants import parse_instant
 from txguard.schemas import ALERT_ROW, QUARANTINED_MESSAGE, RECEIVED_TRANSACTION, TRANSACTION
+from txguard.session import spread
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def decode(messages: DataFrame) -> DataFrame:
     fields = {name: members[name] for name in payloads.MEMBER_TYPES}
     fields["amount"] = payloads.number(fields["amount"])
     return (
-        messages.select("*", _once(payloads.transaction_members("payload")).alias("members"))
+        spread(messages, "message_id")
+        .select("*", _once(payloads.transaction_members("payload")).alias("members"))
         .withColumns(fields)
         .select("*", _once(parse_instant(F.col("timestamp"))).alias("event_ts"))
         .withColumn("reject_reason", F.when(members.isNull(), BAD_PAYLOAD).otherwise(reject_reason()))

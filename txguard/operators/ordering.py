@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txguard.operators.skew import HotKeys, position
+from txguard.sources.scratch import materialize
 
 SLICE = "_slice"
+_POSITION = "_position"
 _IS_COPY = "_is_copy"
 
 
@@ -56,29 +58,32 @@ class KeyOrder:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys, self.order = list(keys), list(order)
-        self._hot = HotKeys.sample(rows, keys, order)
-        self._position = position(rows.schema, [*keys, *order])
-        self.is_hot = self._hot.is_hot
+        hot_keys = HotKeys.sample(rows, keys, order)
+        self.is_hot = hot_keys.is_hot
+        self._cuts = hot_keys.sampled_positions
+        self._position = F.when(self.is_hot, position(rows.schema, [*keys, *order]))
+        self._cuts_type = rows.select(F.array(self._position)).schema[0].dataType
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: the number of cut rows before this one, found by binary search."""
+        """Add ``SLICE``: the number of cut rows before this one, or 0 for an ordinary key.
+
+        The binary search is unrolled into one projection per level, which keeps it inside
+        generated code. Each level holds only the cuts that it can be asked about.
+        """
         if SLICE in rows.columns:
             return rows
-        cuts = self._hot.sampled_rows
-        depth = sum(self._hot.sample_counts.values()).bit_length()
-        steps = F.lit([1 << level for level in reversed(range(depth))]).cast("array<int>")
-
-        def advance(before: Column, step: Column) -> Column:
-            passed = F.get(cuts, before + step - 1) < self._position
-            return F.when(passed, before + step).otherwise(before)
-
-        search = F.aggregate(steps, F.lit(0), advance)
-        return rows.withColumn(SLICE, F.when(self.is_hot, search).otherwise(0))
-
-    def window(self, backwards: bool = False) -> WindowSpec:
-        """The ordered window over one slice."""
+        rows = rows.withColumns({_POSITION: self._position, SLICE: F.lit(0)})
+        node, at = F.col(SLICE), F.col(_POSITION)
+        for level in reversed(range(len(self._cuts).bit_length())):
+            stride = 1 << level
+            is_after = at > F.get(self._array(self._cuts[stride - 1 :: 2 * stride]), node)
+            rows = rows.withColumn(SLICE, 2 * node + F.when(is_after, 1).otherwise(0))
+        return rows.drop(_POSITION)
+
+    def window(self, backwards: bool = False, within: Sequence[str] = ()) -> WindowSpec:
+        """The ordered window over one slice, or over its rows that agree on ``within``."""
         order = map(F.desc, self.order) if backwards else self.order
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
+        return Window.partitionBy(*self.keys, SLICE, *within).orderBy(*order)
 
     def previous(self, rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
         """Add ``columns`` as they are in the key's previous row.
@@ -87,7 +92,7 @@ class KeyOrder:
         previous row and is then dropped. So ``rows`` must still hold every sampled row.
         """
         own = F.col(SLICE)
-        is_cut = self.is_hot & (F.get(self._hot.sampled_rows, own) == self._position)
+        is_cut = self._position == F.get(self._array(self._cuts), own)
         homes = F.when(is_cut, F.array(own, own + 1)).otherwise(F.array(own))
         kept = [name for name in rows.columns if name != SLICE]
         window = self.window()
@@ -99,38 +104,54 @@ class KeyOrder:
             .drop(_IS_COPY)
         )
 
-    def subtotals(self, sliced: DataFrame, **aggregates: Column) -> DataFrame:
-        """One row per slice of a hot key. The sample size bounds how many there can be."""
+    def subtotals(
+        self, sliced: DataFrame, aggregates: Mapping[str, Column], within: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per slice of a hot key, and per value of ``within``."""
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return sliced.where(self.is_hot).groupBy(*self.keys, SLICE).agg(*named)
+        return sliced.where(self.is_hot).groupBy(*self.keys, SLICE, *within).agg(*named)
 
-    def attach(self, sliced: DataFrame, subtotals: DataFrame) -> DataFrame:
-        """Broadcast ``subtotals`` onto the rows of their slices; other keys get nulls."""
-        renamed = {name: f"_subtotal_{name}" for name in [*self.keys, SLICE]}
+    def attach(
+        self, sliced: DataFrame, subtotals: DataFrame, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join ``subtotals`` onto the rows of their slices; ordinary keys get nulls.
+
+        The sample size bounds the number of slices, so these are broadcast. Nothing bounds the
+        values of ``within``: such subtotals are written out, and Spark decides by their size.
+        """
+        renamed = {name: f"_subtotal_{name}" for name in [*self.keys, SLICE, *within]}
         same_slice = reduce(and_, (F.equal_null(*pair) for pair in renamed.items()))
-        small = F.broadcast(subtotals.withColumnsRenamed(renamed))
-        return sliced.join(small, same_slice, "left").drop(*renamed.values())
+        subtotals = subtotals.withColumnsRenamed(renamed)
+        subtotals = materialize(subtotals, "subtotals") if within else F.broadcast(subtotals)
+        return sliced.join(subtotals, same_slice, "left").drop(*renamed.values())
 
-    def running(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
-        """Add each total, taken over the whole key and including the row itself."""
+    def running(
+        self, rows: DataFrame, totals: Mapping[str, Total], within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add each total, including the row itself, over the key's rows that agree on ``within``."""
 
         def before_slice(name: str, total: Total) -> Column:
             order = F.desc(SLICE) if total.backwards else F.asc(SLICE)
-            slices = Window.partitionBy(*self.keys).orderBy(order)
+            slices = Window.partitionBy(*self.keys, *within).orderBy(order)
             return total.aggregate(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
         def through_row(name: str, total: Total) -> Column:
-            so_far = self.window(total.backwards).rowsBetween(Window.unboundedPreceding, 0)
+            so_far = self.window(total.backwards, within).rowsBetween(Window.unboundedPreceding, 0)
             return total.merge(F.col(name), total.aggregate(total.value).over(so_far))
 
         sliced = self.sliced(rows)
-        carried = self.subtotals(
-            sliced, **{name: total.aggregate(total.value) for name, total in totals.items()}
-        ).withColumns({name: before_slice(name, total) for name, total in totals.items()})
-        return self.attach(sliced, carried).withColumns(
+        aggregates = {name: total.aggregate(total.value) for name, total in totals.items()}
+        carried = self.subtotals(sliced, aggregates, within).withColumns(
+            {name: before_slice(name, total) for name, total in totals.items()}
+        )
+        return self.attach(sliced, carried, within).withColumns(
             {name: through_row(name, total) for name, total in totals.items()}
         )
 
+    def _array(self, cuts: Sequence[str]) -> Column:
+        """The optimizer folds this into a constant."""
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._cuts_type)
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Column | str

@@ -24,18 +24,15 @@ def exact_percentiles(
 
     slices = Window.partitionBy(*keys)
     earlier = slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    extents = order.subtotals(rows, slice_rows=F.count("*")).withColumns(
+    extents = order.subtotals(rows, {"slice_rows": F.count("*")}).withColumns(
         {
             "rows_before": F.coalesce(F.sum("slice_rows").over(earlier), F.lit(0)),
             "key_rows": F.sum("slice_rows").over(slices),
         }
     )
-
-    def wanted_rank(percent: int) -> Column:
-        return F.greatest(F.lit(1), F.call_function("div", F.col("key_rows") * percent + 99, F.lit(100)))
-
+    wanted = {name: _rank_of(percent) for name, percent in percents.items()}
     before = F.col("rows_before")
-    in_slice = (wanted_rank(p).between(before + 1, before + F.col("slice_rows")) for p in percents.values())
+    in_slice = (rank.between(before + 1, before + F.col("slice_rows")) for rank in wanted.values())
     whole_slice = order.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (
         order.attach(rows, extents)
@@ -47,9 +44,14 @@ def exact_percentiles(
             }
         )
     )
-    at_rank = {name: F.col("rank") == wanted_rank(percent) for name, percent in percents.items()}
+    found = {name: F.col("rank") == rank for name, rank in wanted.items()}
     return (
-        ranked.where(reduce(or_, at_rank.values()))
+        ranked.where(reduce(or_, found.values()))
         .groupBy(*keys)
-        .agg(*(F.max(F.when(found, F.col(value))).alias(name) for name, found in at_rank.items()))
+        .agg(*(F.max(F.when(here, F.col(value))).alias(name) for name, here in found.items()))
     )
+
+
+def _rank_of(percent: int) -> Column:
+    rounded_up = F.call_function("div", F.col("key_rows") * percent + 99, F.lit(100))
+    return F.greatest(rounded_up, F.lit(1))

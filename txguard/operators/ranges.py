@@ -1,16 +1,19 @@
 """Totals over time ranges, without pairing each range with the rows inside it.
 
-A range join or a sliding window frame costs the product of a busy user's rows and ranges. Here
-each range only drops two markers into the user's timeline, and its totals are the difference of
-the running totals at them.
+A range join or a sliding window frame costs the product of a busy user's rows and ranges. Here a
+range's totals are the difference between the running totals at its two ends.
 """
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txguard.operators.ordering import running_max, running_min, running_sum, with_running
+from txguard.functions.instants import MICROSECOND, micros, shifted
+from txguard.operators.classify import EVENT_ORDER
+from txguard.operators.ordering import KeyOrder, running_max, running_min, running_sum
+from txguard.operators.skew import HotKeys
 
 _OPENS, _CLOSES, _EVENT = 0, 1, 2
 
@@ -28,51 +31,79 @@ def range_totals(
     ``sums`` (result name to event column). With ``also_local``, both sides have a ``location``,
     and ``local_events`` counts the events at the range's own.
     """
-    anywhere = F.lit(None).cast("string")
-    scope = F.explode(F.array(anywhere, "location")) if also_local else anywhere
-
-    def marker(kind: int, at: str, before_id: Column) -> Column:
-        return F.struct(F.col(at).alias("event_ts"), before_id.alias("txn_id"), F.lit(kind).alias("kind"))
-
-    ends = F.array(
-        marker(_OPENS, "start_ts", F.lit(None).cast("bigint")),
-        marker(_CLOSES, "end_ts", F.col("end_id").cast("bigint")),
-    )
-    markers = ranges.withColumn("scope", scope).select("user_id", "scope", "range_id", F.inline(ends))
+    shared = ["user_id", "location"] if also_local else ["user_id"]
+    ends = F.array(_marker(_OPENS, "start_ts", F.lit(None)), _marker(_CLOSES, "end_ts", F.col("end_id")))
     timeline = events.select(
-        "user_id", scope.alias("scope"), "event_ts", "txn_id", F.lit(_EVENT).alias("kind"), *sums.values()
-    ).unionByName(markers, allowMissingColumns=True)
+        *shared, *EVENT_ORDER, F.lit(_EVENT).alias("kind"), *sums.values()
+    ).unionByName(ranges.select(*shared, "range_id", F.inline(ends)), allowMissingColumns=True)
 
     is_event = F.col("kind") == _EVENT
-    event_ts = F.when(is_event, F.col("event_ts"))
-    cumulative = with_running(
-        timeline,
-        ["user_id", "scope"],
-        ["event_ts", "txn_id", "kind", "range_id"],
-        events=running_sum(is_event.cast("int")),
-        next_ts=running_min(event_ts, backwards=True),
-        latest_ts=running_max(event_ts),
-        **{name: running_sum(column) for name, column in sums.items()},
+    count, event_ts = running_sum(is_event.cast("int")), F.when(is_event, F.col("event_ts"))
+    additive = {"events": count, **{name: running_sum(column) for name, column in sums.items()}}
+    nearest = {"next_ts": running_min(event_ts, backwards=True), "latest_ts": running_max(event_ts)}
+    order = KeyOrder(timeline, ["user_id"], [*EVENT_ORDER, "kind", "range_id"])
+    cumulative = order.running(timeline, additive | nearest)
+    if also_local:
+        additive["local_events"] = count
+        cumulative = order.running(cumulative, {"local_events": count}, within=["location"])
+
+    inside = {name: _at(_CLOSES, name, 0) - _at(_OPENS, name, 0) for name in additive}
+    inside["first_ts"] = F.when(inside["events"] > 0, _at(_OPENS, "next_ts"))
+    inside["last_ts"] = F.when(inside["events"] > 0, _at(_CLOSES, "latest_ts"))
+    return (
+        cumulative.where(~is_event)
+        .groupBy("range_id", "user_id")
+        .agg(*(column.alias(name) for name, column in inside.items()))
     )
 
-    overall = F.isnull("scope")
 
-    def at(kind: int, column: str, in_scope: Column = overall) -> Column:
-        return F.max(F.when(in_scope & (F.col("kind") == kind), F.col(column)))
+def trailing_totals(events: DataFrame, span: timedelta, value: str) -> DataFrame:
+    """For each event, the same user's events from ``span`` before it through its own instant.
 
-    def inside(column: str, in_scope: Column = overall) -> Column:
-        opening, closing = (F.coalesce(at(k, column, in_scope), F.lit(0)) for k in (_OPENS, _CLOSES))
-        return closing - opening
+    Beside ``user_id``, ``event_ts`` and ``txn_id``, the result has their number as ``events``,
+    their ``first_ts`` and their ``total`` of ``value``. Markers would triple the rows, so only
+    hot users get them. For the others, window frames that only ever grow find both ends.
+    """
+    is_hot = HotKeys.sample(events, ["user_id"], EVENT_ORDER).is_hot
+    columns = "user_id", *EVENT_ORDER, "events", "first_ts", "total"
+
+    at_us, reach = F.unix_micros("event_ts"), micros(span)
+    forwards = Window.partitionBy("user_id").orderBy(at_us)
+    through_now = forwards.rangeBetween(Window.unboundedPreceding, 0)
+    before_span = forwards.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    from_span = forwards.orderBy(at_us.desc()).rangeBetween(Window.unboundedPreceding, reach)
+
+    def in_span(aggregate: Column) -> Column:
+        return aggregate.over(through_now) - F.coalesce(aggregate.over(before_span), F.lit(0))
+
+    ordinary = events.where(~is_hot).withColumns(
+        {
+            "events": in_span(F.count("*")),
+            "total": in_span(F.sum(value)),
+            "first_ts": F.min("event_ts").over(from_span),
+        }
+    )
+    hot = events.where(is_hot)
+    ranges = hot.select(
+        F.struct(*EVENT_ORDER).alias("range_id"),
+        "user_id",
+        shifted("event_ts", -span).alias("start_ts"),
+        shifted("event_ts", MICROSECOND).alias("end_ts"),
+        F.lit(None).alias("end_id"),
+    )
+    marked = range_totals(hot, ranges, {"total": value}).select("*", "range_id.*")
+    return ordinary.select(*columns).union(marked.select(*columns))
 
-    has_events = inside("events") > 0
-    totals = {
-        **{name: inside(name) for name in ["events", *sums]},
-        "first_ts": F.when(has_events, at(_OPENS, "next_ts")),
-        "last_ts": F.when(has_events, at(_CLOSES, "latest_ts")),
-        **({"local_events": inside("events", ~overall)} if also_local else {}),
-    }
-    return (
-        cumulative.where(~is_event)
-        .groupBy("range_id", "user_id")
-        .agg(*(column.alias(name) for name, column in totals.items()))
+
+def _marker(kind: int, time: str, before_id: Column) -> Column:
+    """A range's end as a row of the timeline. A null id sorts before every event of its instant."""
+    return F.struct(
+        F.col(time).alias("event_ts"),
+        before_id.cast("bigint").alias("txn_id"),
+        F.lit(kind).alias("kind"),
     )
+
+
+def _at(kind: int, column: str, default: int | None = None) -> Column:
+    """Aggregates a range's two markers to the running total at one of them."""
+    return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col(column))), F.lit(default))

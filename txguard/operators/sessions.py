@@ -10,12 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txguard.functions.instants import micros, micros_between, period_number
+from txguard.functions.instants import MICROSECOND, micros, micros_between, period_number
 
 
 def spans(rows: DataFrame, time: str, gap: timedelta, *aggregates: Column) -> DataFrame:
     """Per user and period: ``first_ts``, ``last_ts`` and the given aggregates."""
-    period = period_number(time, gap + timedelta(microseconds=1)).alias("period")
+    period = period_number(time, gap + MICROSECOND).alias("period")
     bounds = F.min(time).alias("first_ts"), F.max(time).alias("last_ts")
     return rows.groupBy("user_id", period).agg(*bounds, *aggregates).drop("period")
 

@@ -52,29 +52,35 @@ class HotKeys:
 
     keys: Sequence[str]
     identity: Sequence[str]
+    # How often each hot key was drawn, by the key's hash, and the drawn rows' positions as JSON.
     sample_counts: Mapping[int, int]
-    sampled_rows: Column
+    sampled_positions: Sequence[str]
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> "HotKeys":
         """Scan ``rows`` once. ``identity`` must tell apart the rows that share a key.
 
-        Rows are hashed into a fixed number of bins and each bin keeps one, so the sample is
-        uniform and bounded without counting the table first.
+        Rows are dealt into a fixed number of bins and each bin keeps its lowest draw, so the
+        sample is uniform and bounded without counting the table first. As in reservoir
+        sampling, the further a task is into its rows, the lower a draw must be to stand a chance.
         """
         columns = [*keys, *identity]
         bins = min(SAMPLES_PER_TASK * parallelism(rows.sparkSession), MAX_SAMPLES)
-        draw = F.xxhash64(*columns)
+        draw = F.abs(F.xxhash64(*columns) / 2.0**63)
+        rows_before_in_task = F.monotonically_increasing_id() % 2**33
         row = F.struct(_key_hash(keys).alias("key"), position(rows.schema, columns).alias("at"))
-        one_per_bin = rows.groupBy(F.pmod(draw, F.lit(bins))).agg(F.min_by(row, draw).alias("row"))
-        sample = one_per_bin.select("row.key", F.to_json("row.at")).collect()
-
+        sample = (
+            rows.where(draw * rows_before_in_task < 4 * bins)
+            .groupBy(F.pmod(F.hash(*columns), F.lit(bins)))
+            .agg(F.min_by(row, draw).alias("row"))
+            .orderBy("row.at")
+            .limit(bins)
+            .select("row.key", F.to_json("row.at"))
+            .collect()
+        )
         counts = Counter(key for key, _ in sample).most_common()
         hot = {key: count for key, count in counts if count >= MIN_HOT_SAMPLES}
-        positions = ",".join(at for key, at in sample if key in hot)
-        position_type = one_per_bin.schema["row"].dataType["at"].dataType.simpleString()
-        sampled_rows = F.sort_array(F.from_json(F.lit(f"[{positions}]"), f"array<{position_type}>"))
-        return cls(keys, identity, hot, sampled_rows)
+        return cls(keys, identity, hot, [at for key, at in sample if key in hot])
 
     @property
     def is_hot(self) -> Column:

@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txguard.functions.instants import micros, micros_between, period_number, shifted
+from txguard.functions.instants import MICROSECOND, micros, micros_between, period_number, shifted
 from txguard.operators.classify import EVENT_ORDER
 from txguard.operators.ordering import SLICE, KeyOrder, running_min
 from txguard.schemas import schema_of
 from txguard.settings import Rules
+from txguard.sources.scratch import materialize
 
 _ROW = [*EVENT_ORDER, "location"]
 _TRUSTED = [f"trusted_{name}" for name in _ROW]
@@ -53,10 +54,11 @@ def _outline(rows: DataFrame, order: KeyOrder, window: timedelta) -> DataFrame:
     Within a window-wide period, a trusted place stays trusted from its first row to its last.
     If trust then lapses, it passes to the first row more than a window after that last one.
     """
-    reach = window + timedelta(microseconds=1)
+    reach = window + MICROSECOND
     row = F.struct(*_ROW)
-    visits = rows.groupBy("user_id", SLICE, "location", period_number("event_ts", reach)).agg(
-        F.min(row).alias("first"), F.max(row).alias("last")
+    visit = "user_id", SLICE, "location", period_number("event_ts", reach).alias("period")
+    visits = materialize(
+        rows.groupBy(*visit).agg(F.min(row).alias("first"), F.max(row).alias("last")), "visits"
     )
     lapses = visits.select("user_id", shifted("last.event_ts", reach).alias("event_ts"))
     is_row = F.isnotnull("txn_id")
@@ -72,19 +74,22 @@ def _walk(rows: DataFrame, group: Sequence[str], window: timedelta) -> DataFrame
     """Add the trusted row in force at each row of a group; a trusted row gets itself."""
     window_us = micros(window)
 
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, trusted_us, trusted_id, trusted_place = None, 0, 0, ""
+        current_group, trusted = None, ()
         for batch in batches:
-            groups = zip(*(batch[name].to_pylist() for name in group))
-            times = batch["event_ts"].cast(pa.int64()).to_pylist()
-            ids, places = batch["txn_id"].to_pylist(), batch["location"].to_pylist()
+            groups = zip(*(values(batch[name]) for name in group))
+            columns = batch["event_ts"].cast(pa.int64()), batch["txn_id"], batch["location"]
             in_force = []
-            for key, at_us, txn_id, place in zip(groups, times, ids, places):
-                if key != current or place == trusted_place or at_us - trusted_us > window_us:
-                    current, trusted_us, trusted_id, trusted_place = key, at_us, txn_id, place
-                in_force.append((trusted_us, trusted_id, trusted_place))
-            for name, source, values in zip(_TRUSTED, _ROW, zip(*in_force)):
-                batch = batch.append_column(name, pa.array(values, batch[source].type))
+            for row_group, row in zip(groups, zip(*map(values, columns))):
+                at_us, _, place = row
+                if row_group != current_group or place == trusted[2] or at_us > trusted[0] + window_us:
+                    current_group, trusted = row_group, row
+                in_force.append(trusted)
+            for name, source, column in zip(_TRUSTED, _ROW, zip(*in_force)):
+                batch = batch.append_column(name, pa.array(column, batch[source].type))
             yield batch
 
     types = {field.name: field.dataType for field in rows.schema}

@@ -12,7 +12,7 @@ from txguard.settings import Rules
 from txguard.sources.batch_tables import VersionedTable
 from txguard.sources.ledgers import Ledgers, ParquetLedgers
 from txguard.sources.scratch import scratch_folder
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 
 
 def booked_rows(ledgers: Ledgers) -> DataFrame:

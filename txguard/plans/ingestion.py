@@ -12,7 +12,7 @@ from txguard.operators import messages, synthetic
 from txguard.schemas import MONEY, VALIDATED_ROW
 from txguard.session import run_together
 from txguard.sources.scratch import scratch_folder
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 from txguard.sources.topics import MessageFolder
 from txguard.streaming.forwarding import AlertForwarder
 from txguard.streaming.replay import WEEK, Recording, replay

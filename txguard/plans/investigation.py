@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txguard.analytics import accounts, patterns, rings
 from txguard.operators.trusted_location import travel_from_trusted
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 
 
 def account_statements(

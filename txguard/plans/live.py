@@ -11,7 +11,7 @@ from txguard.functions.instants import DAY
 from txguard.plans.detection import booked_rows
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 from txguard.streaming.confirmations import ConfirmedCases
 from txguard.streaming.corrections import VerdictCorrector
 from txguard.streaming.detector import Detector

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.analytics import monitoring, sketches, tuning
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 
 
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from txguard.jobs.reporting import Reports
 from txguard.jobs.running_totals import RunningTotals
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 
 RUN_TIME = datetime(2025, 3, 3, 6, tzinfo=UTC)
 

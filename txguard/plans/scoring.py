@@ -12,7 +12,7 @@ from txguard.models.fraud_score import FraudModel
 from txguard.operators.classify import EVENT_ORDER
 from txguard.plans.live import SEVERAL_DAYS
 from txguard.sources.scratch import materialize, scratch_folder
-from txguard.sources.tables import WalletData
+from txguard.sources.wallet import WalletData
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.scoring import LiveScorer
 

@@ -11,12 +11,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets the partitions of a cached micro-batch be coalesced to its real size.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python stack frame for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_FILE = 250_000
+
 
 def build_session(app_name: str = "txguard", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's preferred settings, overridden by ``conf``."""
@@ -35,6 +35,22 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few partitions, before costly per-row work.
+
+    A large input already has enough of them and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, key)
+
+
+def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge the partitions of cached rows, so that a small batch does not litter a table."""
+    return rows.coalesce(row_count // _ROWS_PER_FILE + 1)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so a lost executor only costs time."""

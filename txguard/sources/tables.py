@@ -1,14 +1,9 @@
 """Reading Parquet tables with their declared schemas."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txguard import schemas
-from txguard.operators.booking import both_ledgers
-from txguard.operators.classify import bookable
 from txguard.sources import files
 
 
@@ -27,43 +22,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if not files.exists(spark, path):
         return empty_table(spark, schema)
     return read_table(spark, path, schema)
-
-
-@dataclass(frozen=True)
-class WalletData:
-    """A folder that holds the wallet's tables, each as ``<name>.parquet``."""
-
-    spark: SparkSession
-    folder: str
-
-    def table(self, name: str, schema: StructType) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
-
-    def messages(self) -> DataFrame:
-        """Raw records of the transactions topic."""
-        return self.table("wallet_messages", schemas.MESSAGE)
-
-    def feed(self) -> DataFrame:
-        """Typed but unchecked transactions."""
-        return self.table("wallet_txns", schemas.RECEIVED_TRANSACTION)
-
-    def transactions(self) -> DataFrame:
-        """The rows of the feed that meet the ledgers' constraints."""
-        return bookable(self.feed())
-
-    def alerts(self) -> DataFrame:
-        return self.table(schemas.ALERTS, schemas.ALERT_ROW)
-
-    def validated(self) -> DataFrame:
-        return self.table(schemas.VALIDATED, schemas.VALIDATED_ROW)
-
-    def history(self) -> DataFrame:
-        """Both ledgers together."""
-        return both_ledgers(self.alerts(), self.validated())
-
-    def saved_state(self) -> DataFrame:
-        return self.table("detector_state", schemas.USER_STATE)
-
-    def labels(self) -> DataFrame:
-        """Outcomes of investigations and disputes."""
-        return self.table("fraud_labels", schemas.LABEL)

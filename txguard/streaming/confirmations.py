@@ -46,10 +46,12 @@ class ConfirmedCases(StreamJob):
             F.col("txn_id").alias("confirmed_id"), "labelled_at"
         )
         received = F.col("received_at")
+        # In seconds, because adding days would follow the session zone's daylight saving.
+        deadline = received + F.make_interval(secs=F.lit(self.within.total_seconds()))
         return payments.withWatermark("received_at", self.disorder).join(
             confirmations.withWatermark("labelled_at", self.disorder),
             (F.col("txn_id") == F.col("confirmed_id"))
-            & F.col("labelled_at").between(received, received + F.lit(self.within)),
+            & F.col("labelled_at").between(received, deadline),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,13 +1,20 @@
 """A verdict table that stays right in event time, however late a transaction arrives."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    TimestampType,
+)
 
-from txguard.functions.instants import micros, period_number, shifted, utc_date
+from txguard.functions.instants import MICROSECOND, micros, period_number, shifted, utc_date
 from txguard.functions.rules import fraud_reason, gap_us, verdict
 from txguard.operators.classify import EVENT_ORDER
 from txguard.operators.ordering import with_previous
@@ -24,6 +31,7 @@ VERDICT_ROW = schema_of(
     amount=DoubleType(),
     location=StringType(),
     verdict=StringType(),
+    is_correction=BooleanType(),
     event_date=DateType(),
 )
 CHANGE_ROW = schema_of(
@@ -34,6 +42,8 @@ CHANGE_ROW = schema_of(
     new_verdict=StringType(),
 )
 
+_FACTS = ["txn_id", "user_id", "event_ts", "amount", "location"]
+
 
 class VerdictCorrector(StreamJob):
     """Upserts ``verdicts`` after each batch and logs every overturned one in ``changes``.
@@ -50,42 +60,69 @@ class VerdictCorrector(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         window = self.rules.travel_window
-        reach = F.sequence(utc_date(shifted("event_ts", -window)), utc_date(shifted("event_ts", window)))
-        dates, batch_date = (
-            batch.select(F.explode(reach).alias("day"), "received_at")
-            .agg(F.collect_set("day"), utc_date(F.max("received_at")))
-            .first()
-        )
+        dates, batch_date = _dates_touched(batch, window)
         stored = self.verdicts.versions(before=batch_id).where(F.col("event_date").isin(dates))
-        neighbours = self.verdicts.newest(_near(stored, batch, window))
-        arrived = batch.withColumn("event_date", utc_date("event_ts"))
+        # First versions hold every stored row once. The few later ones matter only at the end.
+        neighbours = _near(stored.where(~F.col("is_correction")), batch, window)
+        corrected = self.verdicts.newest(stored.where("is_correction"))
 
-        with persisted(neighbours), persisted(self._rejudge(arrived, neighbours)) as changed:
-            overturned = changed.where(F.isnotnull("old_verdict")).withColumns(
+        with (
+            persisted(neighbours),
+            persisted(self._rejudge(batch, neighbours, corrected)) as changed,
+        ):
+            overturned = changed.where("is_correction").withColumns(
                 {"batch_date": F.lit(batch_date).cast("date"), "new_verdict": F.col("verdict")}
             )
             run_together(
                 self.spark,
                 partial(self.verdicts.upsert, changed, batch_id),
-                partial(self.changes.append, overturned, batch_id),
+                partial(self.changes.append, overturned.hint("rebalance"), batch_id),
             )
 
-    def _rejudge(self, arrived: DataFrame, neighbours: DataFrame) -> DataFrame:
+    def _rejudge(self, batch: DataFrame, neighbours: DataFrame, corrected: DataFrame) -> DataFrame:
         """The new rows, and the stored rows whose verdict they change."""
-        columns = [name for name in VERDICT_ROW.names if name != "verdict"]
-        rows = arrived.select(*columns).unionByName(
-            neighbours.withColumnRenamed("verdict", "old_verdict"), allowMissingColumns=True
+        rows = batch.select(*_FACTS).unionByName(
+            neighbours.select(*_FACTS, F.col("verdict").alias("first_verdict")),
+            allowMissingColumns=True,
+        )
+        is_new = F.isnull("first_verdict")
+        linked = with_previous(
+            rows,
+            ["user_id"],
+            EVENT_ORDER,
+            prev_ts="event_ts",
+            prev_location="location",
+            prev_is_new=is_new,
         )
-        is_new = F.isnull("old_verdict")
-        judged = with_previous(
-            rows, ["user_id"], EVENT_ORDER, prev_ts="event_ts", prev_location="location", prev_is_new=is_new
-        ).withColumn("verdict", verdict(fraud_reason(self.rules)))
         follows_new = F.col("prev_is_new") & (gap_us() <= micros(self.rules.travel_window))
-        return judged.where(is_new | (follows_new & (F.col("verdict") != F.col("old_verdict"))))
+        latest = corrected.select("txn_id", F.col("verdict").alias("latest_verdict"))
+        return (
+            linked.where(is_new | follows_new)
+            .join(latest, "txn_id", "left")
+            .select(
+                *_FACTS,
+                verdict(fraud_reason(self.rules)).alias("verdict"),
+                F.coalesce("latest_verdict", "first_verdict").alias("old_verdict"),
+                (~is_new).alias("is_correction"),
+                utc_date("event_ts").alias("event_date"),
+            )
+            .where(~F.equal_null("verdict", "old_verdict"))
+        )
+
+
+def _dates_touched(batch: DataFrame, window: timedelta) -> tuple[list[date], date | None]:
+    """The event dates within a window of the batch's rows, and the batch's own date."""
+    first, last = (utc_date(shifted("event_ts", span)) for span in (-window, window))
+    days = batch.select(F.explode(F.sequence(first, last)).alias("day"), "received_at")
+    dates, batch_date = days.agg(F.collect_set("day"), utc_date(F.max("received_at"))).first()
+    return dates, batch_date
 
 
-def _near(stored: DataFrame, arrived: DataFrame, window: timedelta) -> DataFrame:
+def _near(stored: DataFrame, batch: DataFrame, window: timedelta) -> DataFrame:
     """The stored rows in the same or an adjacent window-wide period as a new row of their user."""
-    period = period_number("event_ts", window + timedelta(microseconds=1))
-    touched = arrived.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-    return stored.withColumn("period", period).join(touched.distinct(), ["user_id", "period"], "left_semi")
+    period = period_number("event_ts", window + MICROSECOND)
+    touched = batch.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    # Rebalancing ends the aggregate's partitioning, so adaptive execution may split a hot period.
+    touched = touched.distinct().hint("rebalance")
+    near = stored.withColumn("period", period).join(touched, ["user_id", "period"], "left_semi")
+    return near.select(*_FACTS, "verdict")

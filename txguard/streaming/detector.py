@@ -22,12 +22,12 @@ from txguard.schemas import (
     VALIDATED,
     schema_of,
 )
-from txguard.session import persisted, run_together
+from txguard.session import in_few_files, persisted, run_together
 from txguard.settings import Rules, StreamTiming
 from txguard.sources.batch_tables import AppendTable
 from txguard.sources.ledgers import Ledgers
 from txguard.streaming.job import StreamJob
-from txguard.streaming.user_memory import Recollection, UserMemory
+from txguard.streaming.user_memory import UserMemory
 
 logger = logging.getLogger(__name__)
 
@@ -68,58 +68,49 @@ class Detector(StreamJob):
         self.audit = AppendTable(spark, f"{folder}/audit", AUDIT_ROW)
         self._id_offset = int(self.pinned("id_offset", str(id_offset)))
 
-    def plan(self, *streams: DataFrame) -> DataFrame:
-        return messages.decode(super().plan(*streams))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = self.memory.before(batch_id)
-        with persisted(batch):
-            accepted = messages.accepted(batch)
+        with persisted(messages.decode(batch).drop("timestamp")) as decoded:
+            accepted, rejected = messages.accepted(decoded), messages.rejected(decoded)
             with (
                 persisted(before.judge(accepted, self.rules)) as judged,
-                persisted(_account(batch, accepted, before, judged)) as figures,
+                persisted(_account(judged, before.late(accepted), rejected)) as figures,
             ):
                 counts, newest_us = _summarize(figures)
                 watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
-                booked = {
-                    ALERTS: counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL],
-                    VALIDATED: counts[CLEARED],
-                }
-                writes = [
-                    partial(self.memory.update, batch_id, before, accepted, watermark),
-                    partial(self._book, judged, booked, batch_id),
+                ledger_rows = self._ledger_rows(judged)
+                alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
+                book = partial(self.ledgers.book, batch=self.batch_label(batch_id))
+                outputs = [
+                    (partial(book, ALERTS), ledger_rows[ALERTS], alerts),
+                    (partial(book, VALIDATED), ledger_rows[VALIDATED], counts[CLEARED]),
+                    (partial(self.late.append, batch=batch_id), before.late(accepted), counts[LATE]),
+                    (partial(self.quarantine.append, batch=batch_id), rejected, counts[REJECTED]),
                 ]
-                if counts[REJECTED]:
-                    writes.append(partial(self.quarantine.append, messages.rejected(batch), batch_id))
-                if counts[LATE]:
-                    writes.append(partial(self.late.append, before.late(accepted), batch_id))
-                run_together(self.spark, *writes)
+                run_together(
+                    self.spark,
+                    partial(self.memory.update, batch_id, before, accepted, watermark),
+                    *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
+                )
                 if counts:
                     self.audit.append(figures.coalesce(1), batch_id)
         logger.info(
-            "batch %d: booked %s, %d late, %d rejected",
-            batch_id, booked, counts[LATE], counts[REJECTED],
+            "batch %d: %d to %s, %d to %s, %d late, %d rejected",
+            batch_id, alerts, ALERTS, counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],
         )
 
-    def _book(self, judged: DataFrame, row_counts: dict[str, int], batch_id: int) -> None:
+    def _ledger_rows(self, judged: DataFrame) -> dict[str, DataFrame]:
         rows = judged.withColumns(ledger_columns(datetime.now(UTC)))
-        routed = route(rows.withColumn("id", F.col("id") + self._id_offset))
-        filled = {ledger: rows for ledger, rows in routed.items() if row_counts[ledger]}
-        self.ledgers.book_all(filled, self.batch_label(batch_id))
+        return route(rows.withColumn("id", F.col("id") + self._id_offset))
 
 
-def _account(
-    decoded: DataFrame, accepted: DataFrame, before: Recollection, judged: DataFrame
-) -> DataFrame:
+def _account(judged: DataFrame, late: DataFrame, rejected: DataFrame) -> DataFrame:
     """Messages, money and the newest event time per day of arrival and outcome."""
     paid = "received_at", "event_ts", to_cents().alias("amount")
     outcomes = (
         judged.select(verdict().alias("outcome"), *paid)
-        .union(before.late(accepted).select(F.lit(LATE), *paid))
-        .unionByName(
-            messages.rejected(decoded).select(F.lit(REJECTED).alias("outcome"), "received_at"),
-            allowMissingColumns=True,
-        )
+        .union(late.select(F.lit(LATE), *paid))
+        .union(rejected.select(F.lit(REJECTED), "received_at", F.lit(None), F.lit(None)))
     )
     return outcomes.groupBy(utc_date("received_at").alias("batch_date"), "outcome").agg(
         F.count("*").alias("messages"),

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txguard.sources import files
 
+_COALESCE_CACHED_RESULTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint, state and tables live in one shared ``folder``.
@@ -36,7 +38,8 @@ class StreamJob(ABC):
         """Start the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.foreachBatch(self.process).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = writer.foreachBatch(self._run_batch)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self, *streams: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
@@ -58,6 +61,11 @@ class StreamJob(ABC):
             files.write_text(self.spark, path, value)
         return stored or value
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Lets cached results shrink to the batch's size. The session is the query's own copy.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_RESULTS, "true")
+        self.process(batch, batch_id)
+
     @cached_property
     def _name(self) -> str:
         return self.pinned("name", uuid.uuid4().hex[:12])
