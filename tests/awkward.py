@@ -12,8 +12,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support import Record, as_message, message
 
-USERS = ["hot"] * 5 + ["", "U1", "u1", "U1 ", "é", "é", "😀" * 32, "￿", "O'Hara", "U9"]
-CATEGORIES = ["food"] * 4 + ["", "None", " food", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "#1", "back\\", "*"]
+USERS = ["hot"] * 5 + ["", "U1", "u1", "U1 ", "\u00e9", "e\u0301", "😀" * 32, "\uffff", "O'Hara"]
+CATEGORIES = ["food"] * 4 + [
+    "", "None", " food", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "#1", "back\\", "*",
+]
 LOCATIONS = ["Japan"] * 5 + ["India", "India", "japan", "", "雲" * 128, "𝔷" * 128]
 AMOUNTS = [
     0.0, -5.0, 0.004, 1.005, 10.0, 10.0, 19.99, 50.0, 2500.0, 2500.01, 4999.995, 5000.0,
@@ -37,7 +39,7 @@ ODD_MEMBERS = [
 ]
 
 FEED_MIDNIGHTS = [datetime(2025, 3, day, tzinfo=UTC) for day in (6, 7, 8)]
-LEDGER_MIDNIGHTS = [datetime(2025, 2, day, tzinfo=UTC) for day in (2, 10, 11, 17)] + FEED_MIDNIGHTS[:1]
+LEDGER_MIDNIGHTS = [datetime(2025, 2, day, tzinfo=UTC) for day in (2, 10, 11, 17)]
 DELAYS = [timedelta(minutes=minutes) for minutes in (-5, 0, 0, 0, 5, 15, 20, 60, 24 * 60)]
 
 
@@ -104,7 +106,7 @@ def _ledgers(rng: random.Random, feed: list[Record]) -> tuple[list[Record], list
             "fraud_reason": rng.choice(["HIGH_VALUE", "IMPOSSIBLE_TRAVEL", "MANUAL"]),
             "created_at": row["received_at"],
         }
-        for row in _payments(rng, 500, LEDGER_MIDNIGHTS) + feed[:30]
+        for row in _payments(rng, 500, LEDGER_MIDNIGHTS + FEED_MIDNIGHTS[:1]) + feed[:30]
     ]
     rng.shuffle(booked)
     return _with_ids(rng, booked[:260], "id"), _with_ids(rng, booked[250:], "id")
@@ -113,8 +115,9 @@ def _ledgers(rng: random.Random, feed: list[Record]) -> tuple[list[Record], list
 def _saved_state(rng: random.Random) -> list[Record]:
     start = FEED_MIDNIGHTS[0] - timedelta(minutes=45)
     times = [None, start, start - timedelta(minutes=5), start + timedelta(days=9)]
+    places = [None, *LOCATIONS]
     return [
-        {"user_id": user, "last_event_ts": rng.choice(times), "last_location": rng.choice([None, *LOCATIONS])}
+        {"user_id": user, "last_event_ts": rng.choice(times), "last_location": rng.choice(places)}
         for user in [*sorted(set(USERS))[2:], "closed"]
     ]
 

@@ -13,6 +13,9 @@ from txguard.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
+    # Inputs are tiny, so a quick warm-up matters more than the optimising compiler.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    jvm_options += f" -Dderby.system.home={scratch}"
     session = build_session(
         "txguard-tests",
         {
@@ -21,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": jvm_options,
             # An odd offset with daylight saving exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -2,20 +2,26 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txguard import schemas
+from txguard.plans.catalog import all_plans
 
 WALLET_TABLES = {
     "wallet_messages": schemas.MESSAGE,
@@ -47,7 +53,9 @@ def payment(txn_id: int, user: str, clock: str, location: str = "Japan", **field
     }
 
 
-def message(message_id: int, payload: bytes | str | None, received_at: datetime = at("12:00")) -> Record:
+def message(
+    message_id: int, payload: bytes | str | None, received_at: datetime = at("12:00")
+) -> Record:
     return {
         "message_id": message_id,
         "topic_partition": 0,
@@ -60,7 +68,8 @@ def message(message_id: int, payload: bytes | str | None, received_at: datetime
 def as_message(row: Record) -> Record:
     members = {name: row[name] for name in ("user_id", "merchant_category", "amount", "location")}
     timestamp = row["event_ts"] and row["event_ts"].isoformat()
-    return message(row["txn_id"], json.dumps({**members, "timestamp": timestamp}), row["received_at"])
+    payload = json.dumps({**members, "timestamp": timestamp})
+    return message(row["txn_id"], payload, row["received_at"])
 
 
 def ledger_row(row_id: int, user: str, clock: str, amount: str = "10.00", **fields: Any) -> Record:
@@ -126,12 +135,45 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    expected = run_sql(sql, data_dir)
+def sql_of_plans() -> dict[str, str]:
+    """Each plan's SQL: the constant with its name, in the ``*_sql`` module beside it."""
+    found = {}
+    for name, plan in all_plans().items():
+        if find_spec(module := f"{plan.__module__}_sql"):
+            found[name] = getattr(import_module(module), name.upper(), None)
+    return {name: sql for name, sql in found.items() if sql}
+
+
+def assert_plan_matches_sql(spark: SparkSession, plan: str, data_dir: str) -> None:
+    result, expected = all_plans()[plan](spark, data_dir), run_sql(sql_of_plans()[plan], data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist())
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for each selected parametrized test of the module, keyed by the test's id.
+
+    The checks are tiny and mostly wait on query planning, so overlapping them saves minutes.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def area_under_roc(scores: Mapping[int, float], labels: Mapping[int, bool]) -> float:
     """The chance that a fraud outscores a genuine payment, over every such pair."""
     frauds = [score for txn_id, score in scores.items() if labels.get(txn_id) is True]

@@ -1,24 +1,22 @@
 """Every plan whose result SQL can state must return exactly the rows of that SQL."""
 
-from importlib import import_module
-
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_plan_matches_sql, side_by_side, sql_of_plans
+
 
-AREAS = ["ingestion", "detection", "live", "reporting", "ledgers", "investigation", "monitoring"]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(plan, tables):
+        assert_plan_matches_sql(spark, plan, folders[tables])
 
-def plans_with_sql():
-    for area in AREAS:
-        plans, statements = (import_module(f"txguard.plans.{area}{end}") for end in ("", "_sql"))
-        for name, plan in vars(plans).items():
-            if callable(plan) and hasattr(statements, name.upper()):
-                yield pytest.param(plan, getattr(statements, name.upper()), id=name)
+    with side_by_side(request, compare) as started:
+        yield started
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_plan_matches_its_sql(spark, request, tables, plan, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("plan", sql_of_plans())
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_plan_matches_its_sql(request, comparisons, plan, tables):
+    comparisons[request.node.nodeid].result()

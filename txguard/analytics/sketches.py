@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +13,14 @@ from txguard.operators.skew import lookup
 from txguard.schemas import MONEY, PAYMENT_COLUMNS, schema_of
 from txguard.session import parallelism
 from txguard.sources.batch_tables import VersionedTable
-from txguard.sources.tables import read_or_empty
 
 DAILY_USERS = schema_of(
     ledger=StringType(), event_date=DateType(), row_count=LongType(), users=BinaryType()
 )
 FILTER_WORD = schema_of(word=LongType(), bits=LongType())
 
+# A frequent-items sketch of size m is off by at most this many times 1/m of all rows.
+_FREQUENT_ITEMS_ERROR = 3.5
 # 2**16 HyperLogLog registers give a standard error of 0.4%.
 _HLL_PRECISION = 16
 # Four payments per 64-bit word, at six bits each, give about 0.4% false positives.
@@ -33,16 +33,13 @@ def amount_quantiles(
     """Per category, real amounts whose ranks are within ``1 / accuracy`` of each percentile."""
     cents = (F.col("amount") * 100).cast("bigint")
     estimates = F.percentile_approx(cents, [percent / 100 for percent in percents], accuracy)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
+    amount = (F.col("cents").cast("decimal(16, 0)") / 100).cast(MONEY)
     return (
         history.groupBy("merchant_category")
-        .agg(F.count("*").alias("row_count"), estimates.alias("cents"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "cents")).alias("pct", "value"))
-        .select(
-            "merchant_category",
-            "pct",
-            "row_count",
-            (F.col("value").cast("decimal(16, 0)") / 100).cast(MONEY).alias("amount"),
-        )
+        .agg(F.count("*").alias("row_count"), by_percent.alias("estimates"))
+        .select("*", F.explode("estimates").alias("pct", "cents"))
+        .select("merchant_category", "pct", "row_count", amount.alias("amount"))
     )
 
 
@@ -52,47 +49,48 @@ def heavy_users(feed: DataFrame, min_share: float = 0.0015, tolerance: float = 0
     Counts are off by at most ``tolerance`` of all rows. Sketches are merged in two steps, so
     that no task receives one from every input partition.
     """
-    tracked = F.lit(math.ceil(3.5 / tolerance))
-    fan_in = math.isqrt(parallelism(feed.sparkSession))
+
+    def sketch(step: str, column: str, size: float) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(math.ceil(size)))
+
+    tracked = _FREQUENT_ITEMS_ERROR / tolerance
+    mergers = F.lit(math.isqrt(parallelism(feed.sparkSession)))
     partial_sketches = (
         feed.where(F.isnotnull("user_id"))
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
-        )
+        .groupBy(F.pmod(F.spark_partition_id(), mergers))
+        .agg(F.count("*").alias("rows"), sketch("accumulate", "user_id", tracked).alias("sketch"))
     )
-    merged = partial_sketches.agg(
-        F.sum("rows").alias("total_rows"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+    # Grouped by a constant so that no sketches give no row: Spark cannot combine zero of them.
+    merged = partial_sketches.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("total_rows"), sketch("combine", "sketch", tracked).alias("sketch")
     )
-    most = F.lit(math.ceil(1 / (min_share - tolerance)))
-    return (
-        merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "total_rows")
-        .toDF("user_id", "estimated_rows", "total_rows")
-        .where(F.col("estimated_rows") > F.col("total_rows") * min_share)
+    candidates = F.inline(sketch("estimate", "sketch", 1 / (min_share - tolerance)))
+    return merged.select(candidates.alias("user_id", "estimated_rows"), "total_rows").where(
+        F.col("estimated_rows") > F.col("total_rows") * min_share
     )
 
 
-@dataclass(frozen=True)
 class DailyUsers:
-    """A stored HyperLogLog sketch of users per ledger and day, which any span of days can merge."""
+    """A stored HyperLogLog sketch of users per ledger and day. Any span of days can be merged."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = VersionedTable(spark, path, DAILY_USERS)
 
     def summarize(self, history: DataFrame) -> None:
-        """Replace the sketches with those of ``history``."""
+        """Replace the sketches of the days in ``history``, and keep those of other days."""
         # Hashed first, because the sketch itself skips empty text.
         users = F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_PRECISION)
         days = history.groupBy("ledger", utc_date("timestamp").alias("event_date")).agg(
             F.count("*").alias("row_count"), users.alias("users")
         )
-        days.write.parquet(self.path, mode="overwrite")
+        version = self._table.latest_version()
+        stored, _ = self._table.load(version)
+        kept = stored.join(days, ["ledger", "event_date"], "left_anti")
+        self._table.write(version + 1, days.unionByName(kept))
 
     def trailing_week(self) -> DataFrame:
         """For each stored day, the distinct users on it and on the seven days that end with it."""
-        days = read_or_empty(self.spark, self.path, DAILY_USERS)
+        days = self._table.read()
         week_end = F.explode(F.sequence("event_date", F.date_add("event_date", 6)))
         is_last_day = F.col("event_date") == F.col("week_end")
         return (

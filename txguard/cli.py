@@ -1,0 +1,247 @@
+"""The command line: ``python -m txguard <command>``, or ``spark-submit txguard/__main__.py``."""
+
+import argparse
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txguard import schemas
+from txguard.jobs import loading
+from txguard.jobs.end_to_end import detect_and_report
+from txguard.jobs.reporting import Reports
+from txguard.operators import synthetic
+from txguard.operators.messages import encode_transactions
+from txguard.operators.user_state import last_booked
+from txguard.plans.catalog import all_plans
+from txguard.session import build_session
+from txguard.settings import Rules, StreamTiming
+from txguard.sources.jdbc import Database
+from txguard.sources.ledgers import DatabaseLedgers, Ledgers, ParquetLedgers
+from txguard.sources.tables import read_table
+from txguard.sources.topics import KafkaTopic, MessageFolder, Topic
+from txguard.streaming.detector import Detector
+from txguard.streaming.forwarding import AlertForwarder
+from txguard.streaming.job import StreamJob
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+
+def detect(spark: SparkSession, args: Arguments) -> None:
+    """Run the live detector from a topic or message folder into the ledgers."""
+    ledgers = _ledgers(spark, args)
+    state = last_booked(ledgers.history()) if args.state_from_ledgers else None
+    job = Detector(spark, args.checkpoint, ledgers, _rules(args), _timing(args), initial_state=state)
+    _run_stream(job, _topic(args).stream(spark), args)
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild Parquet ledgers from stored messages, in pure event time."""
+    raw_messages = MessageFolder(args.messages).read(spark)
+    loading.backfill(raw_messages, ParquetLedgers(spark, args.ledgers), _now(), _rules(args))
+
+
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Replace the reconciliation and fraud-by-category reports. Schedule it every six hours."""
+    Reports(_ledgers(spark, args), args.reports).run(args.run_time or _now(), args.resume)
+
+
+def run_all(spark: SparkSession, args: Arguments) -> None:
+    """Replay stored messages through the detector day by day, then write both reports."""
+    detect_and_report(
+        MessageFolder(args.messages).read(spark),
+        _ledgers(spark, args),
+        args.checkpoint,
+        args.reports,
+        args.run_time or _now(),
+        _rules(args),
+        _timing(args),
+    )
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish a Parquet table of transactions as JSON messages."""
+    _send(read_table(spark, args.table, schemas.TRANSACTION), args)
+
+
+def generate(spark: SparkSession, args: Arguments) -> None:
+    """Publish made-up traffic with planted fraud, for demonstrations and load tests."""
+    traffic = synthetic.traffic_with_fraud(
+        spark,
+        args.count,
+        args.start or _now(),
+        per_second=args.per_second,
+        fraud_share=args.fraud_share,
+        rules=_rules(args),
+        seed=args.seed,
+    )
+    _send(traffic, args)
+
+
+def forward_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Publish alerts as they are booked into Parquet ledgers."""
+    alerts = ParquetLedgers(spark, args.ledgers).stream(schemas.ALERTS)
+    _run_stream(AlertForwarder(spark, args.checkpoint, _topic(args)), alerts, args)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the ready-made plans over a folder of wallet tables."""
+    result = all_plans()[args.plan](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("txguard").setLevel(logging.INFO)
+    args.command(spark or build_session(), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("txguard", description="Fraud screening for wallet payments.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, *option_groups: Callable) -> argparse.ArgumentParser:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(options)
+        return options
+
+    options = add(detect, _topic_options, _ledger_options, _stream_options, _rule_options, _timing_options)
+    options.add_argument(
+        "--state-from-ledgers",
+        action="store_true",
+        help="on a first start, take each user's last time and location from the ledgers",
+    )
+
+    options = add(backfill, _rule_options)
+    options.add_argument("--messages", required=True, help="folder of stored messages")
+    options.add_argument("--ledgers", required=True, help="folder of the Parquet ledgers")
+
+    options = add(report, _ledger_options, _report_options)
+    options.add_argument("--resume", action="store_true", help="skip this run time's finished steps")
+
+    options = add(run_all, _ledger_options, _report_options, _rule_options, _timing_options)
+    options.add_argument("--messages", required=True, help="folder of stored messages")
+    options.add_argument("--checkpoint", required=True, help="shared folder for progress and state")
+
+    add(publish, _topic_options).add_argument("--table", required=True, help="Parquet transactions")
+
+    options = add(generate, _topic_options, _rule_options)
+    options.add_argument("--count", type=int, required=True, help="number of transactions")
+    options.add_argument("--start", type=datetime.fromisoformat, help="first event time; default now")
+    options.add_argument("--per-second", type=float, default=synthetic.PER_SECOND)
+    options.add_argument("--fraud-share", type=float, default=synthetic.FRAUD_SHARE)
+    options.add_argument("--seed", type=int, default=synthetic.SEED)
+
+    options = add(forward_alerts, _topic_options, _stream_options)
+    options.add_argument("--ledgers", required=True, help="folder of the Parquet ledgers")
+    options.set_defaults(topic=schemas.ALERTS)
+
+    options = add(query)
+    options.add_argument("plan", choices=all_plans(), metavar="plan", help="one of the plans below")
+    options.add_argument("--data", required=True, help="folder of wallet tables")
+    options.add_argument("--output", help="new Parquet folder for the result; default: print it")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in all_plans().items())
+    return parser
+
+
+def _topic_options(options: argparse.ArgumentParser) -> None:
+    transport = options.add_mutually_exclusive_group(required=True)
+    transport.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    transport.add_argument("--messages", help="a message folder, in place of a topic")
+    options.add_argument("--topic", default=KafkaTopic.name, help="default: %(default)s")
+    options.add_argument("--kafka-options", type=_key_values, default={}, metavar="FILE")
+
+
+def _ledger_options(options: argparse.ArgumentParser) -> None:
+    store = options.add_mutually_exclusive_group(required=True)
+    store.add_argument("--ledgers", help="folder of the Parquet ledgers")
+    store.add_argument("--jdbc-url", help="database that holds the ledgers")
+    options.add_argument(
+        "--jdbc-properties",
+        type=_key_values,
+        default={},
+        metavar="FILE",
+        help="key=value lines such as the login, which should stay off the command line",
+    )
+
+
+def _stream_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--checkpoint", required=True, help="shared folder for progress and state")
+    trigger = options.add_mutually_exclusive_group()
+    trigger.add_argument("--every", default="0 seconds", help="batch interval, such as '1 minute'")
+    trigger.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+
+
+def _report_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--reports", required=True, help="folder of the report files")
+    options.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default now")
+
+
+def _rule_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--high-value-threshold", type=float, default=Rules.high_value_threshold)
+    _add_minutes(options, "--travel-window", Rules.travel_window)
+
+
+def _timing_options(options: argparse.ArgumentParser) -> None:
+    _add_minutes(options, "--watermark-delay", StreamTiming.watermark_delay)
+    _add_minutes(options, "--idle-timeout", StreamTiming.idle_timeout)
+
+
+def _add_minutes(options: argparse.ArgumentParser, flag: str, default: timedelta) -> None:
+    def minutes(text: str) -> timedelta:
+        return timedelta(minutes=float(text))
+
+    options.add_argument(flag, type=minutes, default=default, metavar="MINUTES", help="default: %(default)s")
+
+
+def _key_values(path: str) -> dict[str, str]:
+    lines = (line.strip() for line in Path(path).read_text(encoding="utf-8").splitlines())
+    pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
+    return {key.strip(): value.strip() for key, _, value in pairs}
+
+
+def _topic(args: Arguments) -> Topic:
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, args.kafka_options)
+    return MessageFolder(args.messages)
+
+
+def _ledgers(spark: SparkSession, args: Arguments) -> Ledgers:
+    if args.jdbc_url:
+        return DatabaseLedgers(spark, Database(args.jdbc_url, args.jdbc_properties))
+    return ParquetLedgers(spark, args.ledgers)
+
+
+def _rules(args: Arguments) -> Rules:
+    return Rules(args.high_value_threshold, args.travel_window)
+
+
+def _timing(args: Arguments) -> StreamTiming:
+    return StreamTiming(args.watermark_delay, args.idle_timeout)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC)
+
+
+def _send(transactions: DataFrame, args: Arguments) -> None:
+    _topic(args).publish(encode_transactions(transactions), uuid.uuid4().hex[:12])
+
+
+def _run_stream(job: StreamJob, stream: DataFrame, args: Arguments) -> None:
+    if args.once:
+        job.drain(stream)
+    else:
+        job.start(stream, processingTime=args.every).awaitTermination()

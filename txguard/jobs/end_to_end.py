@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from txguard.functions.instants import DAY
 from txguard.jobs.reporting import Reports
-from txguard.session import run_together
 from txguard.settings import Rules, StreamTiming
 from txguard.sources.ledgers import Ledgers
 from txguard.streaming.detector import Detector
@@ -28,14 +27,10 @@ def detect_and_report(
 
     Run again with the same ``work_folder``, it picks up where it stopped and books nothing twice.
     """
-    spark = ledgers.spark
-    (first_message,), greatest_id = run_together(
-        spark, raw_messages.agg(F.min("message_id")).first, ledgers.greatest_id
+    (first_id,) = raw_messages.agg(F.min("message_id")).first()
+    detector = Detector(
+        ledgers.spark, work_folder, ledgers, rules, timing, first_message_id=first_id or 0
     )
-    overlaps = None not in (first_message, greatest_id) and first_message <= greatest_id
-    id_offset = greatest_id + 1 - first_message if overlaps else 0
-
-    detector = Detector(spark, work_folder, ledgers, rules, timing, id_offset=id_offset)
     replay(detector, Recording(raw_messages), every=every)
     reports = Reports(ledgers, report_folder)
     reports.run(run_time)

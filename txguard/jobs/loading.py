@@ -27,28 +27,23 @@ from txguard.session import persisted, run_together
 from txguard.settings import Rules
 from txguard.sources.ledgers import Ledgers, ParquetLedgers
 from txguard.sources.scratch import materialize
-from txguard.sources.tables import read_table
+from txguard.sources.tables import replace_table
 
 REJECTED_TRANSACTION = StructType([*TRANSACTION, StructField("reject_reason", StringType())])
 
 
-def quarantine(raw_messages: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the messages that cannot be booked, and return it."""
-    messages.rejected(messages.decode(raw_messages)).write.parquet(path, mode="overwrite")
-    return read_table(raw_messages.sparkSession, path, QUARANTINED_MESSAGE)
+def quarantine(decoded: DataFrame, folder: str) -> DataFrame:
+    """Replace the folder's ``quarantine`` with the decoded messages that cannot be booked."""
+    return replace_table(messages.rejected(decoded), folder, "quarantine", QUARANTINED_MESSAGE)
 
 
 def backfill(
-    raw_messages: DataFrame,
-    ledgers: ParquetLedgers,
-    quarantine_path: str,
-    created_at: datetime,
-    rules: Rules = Rules(),
+    raw_messages: DataFrame, ledgers: ParquetLedgers, created_at: datetime, rules: Rules = Rules()
 ) -> None:
     """Book stored messages in pure event time, replacing the rows of any earlier backfill.
 
-    Nothing is late, so every message ends in a ledger or in the quarantine. Payloads are parsed
-    once, and only the rejected ones keep their bytes.
+    Nothing is late, so every message ends in a ledger or in the quarantine beside them. Payloads
+    are parsed once, and only the rejected ones keep their bytes.
     """
     decoded = messages.decode(raw_messages).drop("timestamp")
     bytes_if_rejected = F.when(F.isnotnull("reject_reason"), F.col("payload"))
@@ -59,29 +54,20 @@ def backfill(
         with persisted(judged.select(*ALERT_ROW.names)) as rows:
             ledgers.book_all(route(rows), "backfill")
 
-    set_aside = partial(messages.rejected(decoded).write.parquet, quarantine_path, mode="overwrite")
-    run_together(ledgers.spark, book, set_aside)
+    run_together(ledgers.spark, book, partial(quarantine, decoded, ledgers.folder))
 
 
-def conform(
-    feed: DataFrame, accepted_path: str, rejected_path: str, created_at: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Write the bookable rows in ledger form, and the others as they came with a reason.
+def conform(feed: DataFrame, folder: str, created_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """Replace and return the folder's ``accepted`` and ``rejected`` tables.
 
-    Returns the two written tables.
+    Bookable rows are written in ledger form, and the others as they came, with a reason.
     """
-    spark = feed.sparkSession
     good = feed.where(is_bookable()).withColumns(ledger_columns(created_at))
     bad = feed.withColumn("reject_reason", reject_reason()).where(F.isnotnull("reject_reason"))
-
-    def replace(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
-        rows.select(*schema.names).write.parquet(path, mode="overwrite")
-        return read_table(spark, path, schema)
-
     accepted, rejected = run_together(
-        spark,
-        partial(replace, good, accepted_path, VALIDATED_ROW),
-        partial(replace, bad, rejected_path, REJECTED_TRANSACTION),
+        feed.sparkSession,
+        partial(replace_table, good, folder, "accepted", VALIDATED_ROW),
+        partial(replace_table, bad, folder, "rejected", REJECTED_TRANSACTION),
     )
     return accepted, rejected
 
@@ -116,7 +102,8 @@ def merge(
 
     unused_id = F.monotonically_increasing_id() + max(greatest_id or 0, 0) + 1
     columns = {**ledger_columns(created_at), "id": unused_id, "ledger": ledger_name()}
-    inserted = materialize(new_rows.withColumns(columns).select("txn_id", "ledger", *ALERT_ROW.names), "inserted")
+    rows = new_rows.withColumns(columns).select("txn_id", "ledger", *ALERT_ROW.names)
+    inserted = materialize(rows, "inserted")
     if not inserted.isEmpty():
         ledgers.book_all(route(inserted), f"merge-{uuid.uuid4().hex[:12]}")
     return inserted
@@ -129,12 +116,10 @@ def _distinct_payments(transactions: DataFrame, booked: DataFrame) -> DataFrame:
     ).select(*PAYMENT_COLUMNS, "txn_id", "sent_amount")
     copies = arrived.unionByName(booked.select(*PAYMENT_COLUMNS), allowMissingColumns=True)
     is_new = F.bool_and(F.isnotnull("txn_id"))
-    return (
-        copies.groupBy(*PAYMENT_COLUMNS)
-        .agg(
-            F.when(is_new, F.min("txn_id")).alias("txn_id"),
-            F.min_by("sent_amount", "txn_id").alias("sent_amount"),
-        )
-        .withColumns({"event_ts": F.col("timestamp"), "amount": F.coalesce("sent_amount", "amount")})
-        .select(*TRANSACTION.names)
+    payments = copies.groupBy(*PAYMENT_COLUMNS).agg(
+        F.when(is_new, F.min("txn_id")).alias("txn_id"),
+        F.min_by("sent_amount", "txn_id").alias("sent_amount"),
     )
+    return payments.withColumns(
+        {"event_ts": F.col("timestamp"), "amount": F.coalesce("sent_amount", "amount")}
+    ).select(*TRANSACTION.names)

@@ -12,12 +12,12 @@ from txguard.functions.instants import DAY, as_utc, instant
 from txguard.operators.booking import both_ledgers
 from txguard.operators.classify import classify
 from txguard.operators.user_state import last_booked, merge_state
-from txguard.schemas import LEDGERS, USER_STATE, VERDICT
+from txguard.schemas import ALERTS, LEDGERS, USER_STATE, VALIDATED, VERDICT
 from txguard.session import run_together
 from txguard.settings import Rules
 from txguard.sources.batch_tables import VersionedTable
-from txguard.sources.ledgers import Ledgers, ParquetLedgers
-from txguard.sources.tables import read_table
+from txguard.sources.ledgers import Ledgers
+from txguard.sources.tables import replace_table
 
 MERGED_STATE = StructType([*USER_STATE, StructField("merge_action", StringType())])
 
@@ -32,15 +32,12 @@ def reclassify_day(
     start, event_ts = as_utc(day), F.col("event_ts")
     needed = (event_ts >= instant(start - rules.travel_window)) & (event_ts < instant(start + DAY))
     verdicts = classify(transactions.where(needed), rules).where(event_ts >= instant(start))
-    path = f"{verdict_table}/event_date={start.date().isoformat()}"
-    verdicts.select(*VERDICT.names).write.parquet(path, mode="overwrite")
-    return read_table(transactions.sparkSession, path, VERDICT)
+    return replace_table(verdicts, verdict_table, f"event_date={start.date()}", VERDICT)
 
 
-def rebuild_state(history: DataFrame, path: str) -> DataFrame:
+def rebuild_state(history: DataFrame, folder: str) -> DataFrame:
     """Write each user's last booked time and location, for a new detector to start from."""
-    last_booked(history).write.parquet(path, mode="overwrite")
-    return read_table(history.sparkSession, path, USER_STATE)
+    return replace_table(last_booked(history), folder, "detector_state.parquet", USER_STATE)
 
 
 def upsert_state(table: VersionedTable, transactions: DataFrame) -> None:
@@ -50,14 +47,16 @@ def upsert_state(table: VersionedTable, transactions: DataFrame) -> None:
     table.write(version + 1, merge_state(saved.select(*USER_STATE.names), transactions))
 
 
-def remove_replays(source: Ledgers, target: ParquetLedgers) -> DataFrame:
-    """Write both ledgers without their repeats. Returns them, with each row's number of ``copies``."""
-    spark = target.spark
+def remove_replays(source: Ledgers, folder: str) -> DataFrame:
+    """Write both ledgers to ``folder`` without their repeats, and return them together.
+
+    Each surviving row also tells how many ``copies`` of it there were.
+    """
 
     def clean(ledger: str) -> DataFrame:
-        survivors = without_replays(source.read(ledger))
-        survivors.write.parquet(target.batch_path(ledger, "cleaned"), mode="overwrite")
         schema = StructType([*LEDGERS[ledger], StructField("copies", LongType())])
-        return read_table(spark, target.batch_path(ledger, "cleaned"), schema)
+        survivors = without_replays(source.read(ledger))
+        return replace_table(survivors, folder, f"{ledger}.parquet/batch=cleaned", schema)
 
-    return both_ledgers(*run_together(spark, *(partial(clean, ledger) for ledger in LEDGERS)))
+    cleaned = run_together(source.spark, *(partial(clean, name) for name in (ALERTS, VALIDATED)))
+    return both_ledgers(*cleaned)

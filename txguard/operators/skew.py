@@ -92,6 +92,8 @@ class HotKeys:
         A hot key's rows are spread over as many salts as it had samples, and only its one table
         row is repeated, so the table grows by at most ``MAX_SAMPLES`` rows.
         """
+        if rows.select(*self.keys).dtypes != table.select(*self.keys).dtypes:
+            raise TypeError(f"both sides need the same types for {self.keys}, to hash them alike")
         if not self.sample_counts:
             return rows.join(table, list(self.keys), how)
         counts = F.from_json(F.lit(json.dumps(self.sample_counts)), "map<string, int>")

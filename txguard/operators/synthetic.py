@@ -32,7 +32,9 @@ FIRST_USER_NUMBER = 1001
 REGULARS_SHARE_OF_USERS, REGULARS_SHARE_OF_TRAFFIC = 0.2, 0.65
 
 SEED = 42
-SHARE_PER_FRAUD_KIND = 0.04
+PER_SECOND = 5.0
+FRAUD_SHARE = 0.08
+SHARE_PER_FRAUD_KIND = FRAUD_SHARE / 2
 
 
 def most_frequent(rows: DataFrame, column: str, count: int) -> list[str]:
@@ -46,7 +48,7 @@ def synthesize(
     count: int,
     start: datetime,
     *,
-    per_second: float = 5,
+    per_second: float = PER_SECOND,
     users: int = 200,
     categories: Sequence[str] = CATEGORIES,
     locations: Sequence[str] = COUNTRIES,
@@ -80,15 +82,20 @@ def inject_high_value(
     rules: Rules = Rules(),
     seed: int = SEED,
 ) -> DataFrame:
-    """Give a random ``share`` of the rows a high amount, and say so in ``injected_reason``."""
+    """Give a random ``share`` of the rows a high amount, and say so in ``injected_reason``.
+
+    Rows that already have such a reason are left as they are.
+    """
     draws = Draws(seed)
-    chosen = draws.uniform("plant high value") < share
-    return transactions.select(*TRANSACTION.names).withColumns(
+    has_reasons = "injected_reason" in transactions.columns
+    earlier_reason = F.col("injected_reason") if has_reasons else F.lit(None).cast("string")
+    chosen = earlier_reason.isNull() & (draws.uniform("plant high value") < share)
+    return transactions.withColumns(
         {
             "amount": F.when(chosen, _high_amount(draws, rules)).otherwise(F.col("amount")),
-            "injected_reason": F.when(chosen, HIGH_VALUE),
+            "injected_reason": F.when(chosen, HIGH_VALUE).otherwise(earlier_reason),
         }
-    )
+    ).select(*TRANSACTION.names, "injected_reason")
 
 
 def inject_impossible_travel(
@@ -129,6 +136,22 @@ def inject_impossible_travel(
     return rows.where(~chosen).unionByName(altered.drop("prev", "next"), allowMissingColumns=True)
 
 
+def traffic_with_fraud(
+    spark: SparkSession,
+    count: int,
+    start: datetime,
+    *,
+    per_second: float = PER_SECOND,
+    fraud_share: float = FRAUD_SHARE,
+    rules: Rules = Rules(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Ordinary traffic in which about ``fraud_share`` of the rows are planted fraud of either kind."""
+    ordinary = synthesize(spark, count, start, per_second=per_second, seed=seed)
+    rows = inject_impossible_travel(ordinary, COUNTRIES, fraud_share / 2, rules, seed)
+    return inject_high_value(rows, fraud_share / (2 - fraud_share), rules, seed)
+
+
 def _chosen_with_neighbours(rows: DataFrame, chosen: Column) -> DataFrame:
     """The chosen rows with their ``prev`` and ``next`` rows.
 

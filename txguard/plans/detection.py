@@ -10,14 +10,12 @@ from txguard.operators.classify import classify, classify_from_state
 from txguard.schemas import PAYMENT_COLUMNS, TRANSACTION
 from txguard.settings import Rules
 from txguard.sources.batch_tables import VersionedTable
-from txguard.sources.ledgers import Ledgers, ParquetLedgers
+from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
 from txguard.sources.wallet import WalletData
 
-
-def booked_rows(ledgers: Ledgers) -> DataFrame:
-    """Both ledgers without their booking times, which differ from run to run."""
-    return ledgers.history().select("id", "ledger", *PAYMENT_COLUMNS, "fraud_reason")
+# The columns of both ledgers, less the booking time, which differs from run to run.
+BOOKED_VERDICT = ["id", "ledger", *PAYMENT_COLUMNS, "fraud_reason"]
 
 
 def classify_transactions(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -28,11 +26,9 @@ def classify_transactions(spark: SparkSession, data_dir: str, rules: Rules = Rul
 
 def backfill_ledgers(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Rebuild both ledgers from the stored messages in one batch, losing none to lateness."""
-    folder = scratch_folder(spark, "backfill")
-    ledgers = ParquetLedgers(spark, folder)
-    raw_messages = WalletData(spark, data_dir).messages()
-    loading.backfill(raw_messages, ledgers, f"{folder}/quarantine", datetime.now(UTC), rules)
-    return booked_rows(ledgers)
+    ledgers = ParquetLedgers(spark, scratch_folder(spark, "backfill"))
+    loading.backfill(WalletData(spark, data_dir).messages(), ledgers, datetime.now(UTC), rules)
+    return ledgers.history().select(*BOOKED_VERDICT)
 
 
 def merge_into_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:

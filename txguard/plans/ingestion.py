@@ -30,17 +30,16 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside each message that no ledger would take, so that it can be repaired and replayed."""
-    stored = loading.quarantine(WalletData(spark, data_dir).messages(), scratch_folder(spark, "quarantine"))
+    decoded = messages.decode(WalletData(spark, data_dir).messages())
+    stored = loading.quarantine(decoded, scratch_folder(spark, "quarantine"))
     size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return stored.select("message_id", "topic_partition", "topic_offset", "reject_reason", size)
 
 
 def conform_to_ledger(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Every row of the typed feed, either in ledger form or with the reason why it cannot be."""
-    folder = scratch_folder(spark, "conformed")
-    accepted, rejected = loading.conform(
-        WalletData(spark, data_dir).feed(), f"{folder}/accepted", f"{folder}/rejected", load_time
-    )
+    feed = WalletData(spark, data_dir).feed()
+    accepted, rejected = loading.conform(feed, scratch_folder(spark, "conformed"), load_time)
     reasons = rejected.select(F.col("txn_id").alias("id"), "reject_reason")
     rows = accepted.unionByName(reasons, allowMissingColumns=True)
     return rows.select("id", "reject_reason", *VALIDATED_ROW.names[1:])

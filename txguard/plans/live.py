@@ -4,11 +4,14 @@ Jobs whose result depends on where batches end get one batch per UTC day. The ot
 batches, since any cut gives them the same result.
 """
 
+from datetime import timedelta
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.analytics.audits import verdict_differences
 from txguard.functions.instants import DAY
-from txguard.plans.detection import booked_rows
+from txguard.plans.detection import BOOKED_VERDICT
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
 from txguard.sources.wallet import WalletData
@@ -27,12 +30,14 @@ from txguard.streaming.replay import WEEK, Recording, replay
 from txguard.streaming.sessions import UserSessions
 from txguard.streaming.windows import CategoryHours, UserBursts
 
+Job = TypeVar("Job", bound=StreamJob)
+
 SEVERAL_DAYS = 3 * DAY
 
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector over the raw messages: both ledgers as it leaves them."""
-    return booked_rows(_detect(spark, data_dir).ledgers)
+    return _detect(spark, data_dir).ledgers.history().select(*BOOKED_VERDICT)
 
 
 def stream_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +112,7 @@ def _detect(spark: SparkSession, data_dir: str) -> Detector:
     return detector
 
 
-def _over_feed[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str, every=DAY) -> Job:
+def _over_feed(kind: type[Job], spark: SparkSession, data_dir: str, every: timedelta = DAY) -> Job:
     job = kind(spark, scratch_folder(spark, kind.__name__))
     replay(job, Recording(WalletData(spark, data_dir).transactions()), every=every)
     return job

@@ -3,14 +3,22 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps the state of windows and stream joins off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python stack frame for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,7 +26,9 @@ SESSION_DEFAULTS = {
 _ROWS_PER_FILE = 250_000
 
 
-def build_session(app_name: str = "txguard", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "txguard", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get a session with the library's preferred settings, overridden by ``conf``."""
     settings = {**SESSION_DEFAULTS, **(conf or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
@@ -61,7 +71,7 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

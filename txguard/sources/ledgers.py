@@ -49,18 +49,21 @@ class ParquetLedgers(Ledgers):
     def path(self, ledger: str) -> str:
         return f"{self.folder}/{ledger}.parquet"
 
-    def batch_path(self, ledger: str, batch: str) -> str:
-        return f"{self.path(ledger)}/batch={batch}"
-
     def read(self, ledger: str) -> DataFrame:
         if not files.exists(self.spark, self.path(ledger)):
             return empty_table(self.spark, LEDGERS[ledger])
         reader = self.spark.read.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
         return reader.parquet(self.path(ledger))
 
+    def stream(self, ledger: str) -> DataFrame:
+        """The ledger's rows as they are booked. Those of a retried batch may come twice."""
+        files.make_folder(self.spark, self.path(ledger))
+        reader = self.spark.readStream.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
+        return reader.parquet(self.path(ledger))
+
     def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
         columns = rows.select(*LEDGERS[ledger].names)
-        columns.write.parquet(self.batch_path(ledger, batch), mode="overwrite")
+        columns.write.parquet(f"{self.path(ledger)}/batch={batch}", mode="overwrite")
 
 
 @dataclass(frozen=True)

@@ -22,3 +22,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if not files.exists(spark, path):
         return empty_table(spark, schema)
     return read_table(spark, path, schema)
+
+
+def replace_table(rows: DataFrame, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Replace the table ``name`` and return it as written. The rest of ``folder`` is untouched."""
+    path = f"{folder}/{name}"
+    rows.select(*schema.names).write.parquet(path, mode="overwrite")
+    return read_table(rows.sparkSession, path, schema)

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from txguard.functions.instants import micros_between
 from txguard.schemas import schema_of
+from txguard.session import in_few_files, persisted
 from txguard.sources.batch_tables import AppendTable
 from txguard.streaming.job import StreamJob
 
@@ -59,6 +60,13 @@ class ConfirmedCases(StreamJob):
         earliest = batch.groupBy("txn_id", "user_id", "amount", "received_at").agg(
             F.min("labelled_at").alias("confirmed_at")
         )
-        unreported = earliest.join(self.cases.read_before(batch_id), "txn_id", "left_anti")
-        delay_us = micros_between("received_at", "confirmed_at")
-        self.cases.append(unreported.withColumn("delay_us", delay_us), batch_id)
+        with persisted(earliest):
+            count, first_us = earliest.agg(F.count("*"), F.unix_micros(F.min("received_at"))).first()
+            if not count:
+                return
+            recent = F.col("confirmed_at") >= F.timestamp_micros(F.lit(first_us))
+            reported = self.cases.read_before(batch_id).where(recent)
+            cases = earliest.join(reported, "txn_id", "left_anti").withColumn(
+                "delay_us", micros_between("received_at", "confirmed_at")
+            )
+            self.cases.append(in_few_files(cases, count), batch_id)

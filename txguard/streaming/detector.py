@@ -42,9 +42,9 @@ class Detector(StreamJob):
     A message ends in exactly one place: a ledger, ``quarantine`` if it cannot be booked, or
     ``late`` if it is at or before the watermark. ``audit`` counts all of them per batch.
 
-    A ledger id is the message id plus ``id_offset``. The offset is fixed when the job first
-    starts; use it to stay clear of ids that the ledgers already hold. ``initial_state`` gives a
-    new job each user's last time and location.
+    In empty ledgers, a row's id is its message id. Otherwise ids are shifted, by an amount fixed
+    at the first start, so that ``first_message_id`` lands past every id in use. ``initial_state``
+    gives a new job each user's last time and location.
     """
 
     def __init__(
@@ -55,7 +55,7 @@ class Detector(StreamJob):
         rules: Rules = Rules(),
         timing: StreamTiming = StreamTiming(),
         *,
-        id_offset: int = 0,
+        first_message_id: int = 0,
         initial_state: DataFrame | None = None,
     ) -> None:
         super().__init__(spark, folder)
@@ -66,7 +66,7 @@ class Detector(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE)
         self.late = AppendTable(spark, f"{folder}/late", RECEIVED_TRANSACTION)
         self.audit = AppendTable(spark, f"{folder}/audit", AUDIT_ROW)
-        self._id_offset = int(self.pinned("id_offset", str(id_offset)))
+        self._id_offset = int(self.pinned("id_offset", lambda: self._clearance(first_message_id)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = self.memory.before(batch_id)
@@ -99,6 +99,10 @@ class Detector(StreamJob):
             batch_id, alerts, ALERTS, counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],
         )
 
+    def _clearance(self, first_message_id: int) -> int:
+        greatest_id = self.ledgers.greatest_id()
+        return 0 if greatest_id is None else max(0, greatest_id + 1 - first_message_id)
+
     def _ledger_rows(self, judged: DataFrame) -> dict[str, DataFrame]:
         rows = judged.withColumns(ledger_columns(datetime.now(UTC)))
         return route(rows.withColumn("id", F.col("id") + self._id_offset))

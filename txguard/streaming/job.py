@@ -2,6 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from typing import Any
 
@@ -53,13 +54,14 @@ class StreamJob(ABC):
         """
         return f"{self._name}-{batch_id}"
 
-    def pinned(self, setting: str, value: str) -> str:
-        """The value that ``setting`` had when this folder was first used."""
+    def pinned(self, setting: str, choose: Callable[[], object]) -> str:
+        """A value that is chosen once per folder, and read back after every restart."""
         path = f"{self.folder}/{setting}.txt"
-        stored = files.read_text(self.spark, path)
-        if not stored:
+        value = files.read_text(self.spark, path)
+        if not value:
+            value = str(choose())
             files.write_text(self.spark, path, value)
-        return stored or value
+        return value
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Lets cached results shrink to the batch's size. The session is the query's own copy.
@@ -68,4 +70,4 @@ class StreamJob(ABC):
 
     @cached_property
     def _name(self) -> str:
-        return self.pinned("name", uuid.uuid4().hex[:12])
+        return self.pinned("name", lambda: uuid.uuid4().hex[:12])
