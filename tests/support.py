@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -166,6 +167,11 @@ def side_by_side(
         pool.shutdown(cancel_futures=True)
 
 
+def new_database_url() -> str:
+    """Embedded in the test's own process, so no server is involved."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

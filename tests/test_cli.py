@@ -1,11 +1,10 @@
 import csv
 import json
-import uuid
 from pathlib import Path
 
 import pytest
 
-from tests.support import by_key, records
+from tests.support import by_key, new_database_url, records
 from txguard.cli import main
 from txguard.plans.catalog import all_plans
 from txguard.sources.ledgers import ParquetLedgers
@@ -44,11 +43,12 @@ def test_generate_detect_report_and_forward(spark, folder, run):
 def test_publish_then_run_everything_against_a_database(spark, folder, run, awkward_dir):
     # A made-up login. The embedded database accepts any.
     Path(folder, "login").write_text("# login\nuser = app\npassword = not=real\n")
-    database = f"--jdbc-url jdbc:derby:memory:{uuid.uuid4().hex};create=true --jdbc-properties @/login"
+    database = f"--jdbc-url {new_database_url()} --jdbc-properties @/login"
     run(f"publish --table {awkward_dir}/wallet_txns.parquet --messages @/topic")
     run(f"run-all --messages @/topic {database} --checkpoint @/job --reports @/reports")
     run(f"query classify_transactions --data {awkward_dir} --output @/judged")
-    assert fraud_attempts(f"{folder}/reports") == spark.read.parquet(f"{folder}/judged").where("is_fraud").count()
+    flagged = spark.read.parquet(f"{folder}/judged").where("is_fraud")
+    assert fraud_attempts(f"{folder}/reports") == flagged.count()
 
 
 def test_help_describes_every_plan(run, capsys):

@@ -1,12 +1,22 @@
 """The live detector, one hand-made batch at a time."""
 
 import logging
-import uuid
 from datetime import timedelta
 
 import pytest
 
-from tests.support import as_message, at, by_key, data_files, frame, ledger_row, message, payment, records
+from tests.support import (
+    as_message,
+    at,
+    by_key,
+    data_files,
+    frame,
+    ledger_row,
+    message,
+    new_database_url,
+    payment,
+    records,
+)
 from txguard import Rules, StreamTiming, schemas
 from txguard.operators.user_state import last_booked
 from txguard.sources.jdbc import Database
@@ -28,7 +38,9 @@ def detector(spark, folder, ledgers):
 
 
 def batch(spark, *rows):
-    return frame(spark, [row if "payload" in row else as_message(row) for row in rows], schemas.MESSAGE)
+    return frame(
+        spark, [row if "payload" in row else as_message(row) for row in rows], schemas.MESSAGE
+    )
 
 
 def feed(detector, *batches):
@@ -46,12 +58,19 @@ def test_rows_are_sorted_within_a_batch(detector):
 
 
 def test_an_older_row_in_a_later_batch_still_becomes_the_previous_row(detector):
-    feed(detector, [payment(1, "A", "10:05")], [payment(2, "A", "10:00", "India")], [payment(3, "A", "10:06")])
+    feed(
+        detector,
+        [payment(1, "A", "10:05")],
+        [payment(2, "A", "10:00", "India")],
+        [payment(3, "A", "10:06")],
+    )
     assert reasons(detector.ledgers) == {1: None, 2: None, 3: TRAVEL}
 
 
 def test_rows_at_or_before_the_watermark_are_kept_apart(detector):
-    stragglers = [payment(2, "B", "10:00"), payment(3, "C", "10:45"), payment(4, "D", "10:45:00.000001")]
+    stragglers = [
+        payment(2, "B", "10:00"), payment(3, "C", "10:45"), payment(4, "D", "10:45:00.000001")
+    ]
     feed(detector, [payment(1, "A", "11:00:00.000999")], stragglers)
     assert reasons(detector.ledgers).keys() == {1, 4}
     assert by_key(detector.late.read(), "txn_id", "user_id") == {2: "B", 3: "C"}
@@ -68,20 +87,23 @@ def test_rejected_messages_keep_their_bytes_and_do_not_move_the_watermark(detect
 
 def test_idle_users_are_forgotten(detector):
     feed(detector, [payment(1, "A", "10:00"), payment(2, "B", "10:25")], [payment(3, "C", "11:00")])
-    assert by_key(detector.memory.read(), "user_id", "expires_at") == {"B": at("10:45"), "C": at("11:20")}
+    assert by_key(detector.memory.read(), "user_id", "expires_at") == {
+        "B": at("10:45"), "C": at("11:20")
+    }
 
 
 def test_an_empty_batch_or_ledger_writes_nothing(detector, folder, caplog):
     with caplog.at_level(logging.INFO, "txguard"):
         feed(detector, [], [payment(1, "A", "10:00")])
-    assert [file.parent.parent.name for file in data_files(f"{folder}/ledgers")] == ["validated_transactions.parquet"]
+    (only_file,) = data_files(f"{folder}/ledgers")
+    assert only_file.parent.parent.name == "validated_transactions.parquet"
     assert "batch 1: 0 to fraud_alerts, 1 to validated_transactions" in caplog.text
 
 
 @pytest.mark.parametrize("store", ["parquet", "database"])
 def test_a_batch_run_twice_adds_nothing(spark, folder, ledgers, store):
     if store == "database":
-        ledgers = DatabaseLedgers(spark, Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"))
+        ledgers = DatabaseLedgers(spark, Database(new_database_url()))
     detector = Detector(spark, f"{folder}/job", ledgers)
     second = [payment(2, "A", "10:05", "India"), payment(3, "B", "10:05"), message(4, "{")]
     feed(detector, [payment(1, "A", "10:00")], second)
@@ -102,7 +124,9 @@ def test_a_new_job_keeps_old_rows_and_can_start_from_them(spark, folder, ledgers
     old = frame(spark, [ledger_row(7, "A", "10:00")], schemas.VALIDATED_ROW)
     ledgers.book(schemas.VALIDATED, old, "old")
     feed(Detector(spark, f"{folder}/lost", ledgers), [payment(7, "B", "10:00")])
-    successor = Detector(spark, f"{folder}/new", ledgers, initial_state=last_booked(ledgers.history()))
+    successor = Detector(
+        spark, f"{folder}/new", ledgers, initial_state=last_booked(ledgers.history())
+    )
     feed(successor, [payment(0, "A", "10:05", "India"), payment(1, "B", "10:05")])
     assert reasons(ledgers) == {7: None, 15: None, 16: TRAVEL, 17: None}
 

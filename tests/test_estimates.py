@@ -29,7 +29,9 @@ def grouped(rows, key):
 
 
 def test_amount_quantiles(spark, data_dir):
-    categories = grouped(records(WalletData(spark, data_dir).history()), lambda row: row["merchant_category"])
+    categories = grouped(
+        records(WalletData(spark, data_dir).history()), lambda row: row["merchant_category"]
+    )
     estimates = records(reporting.approx_amount_quantiles(spark, data_dir))
     assert len(estimates) == 4 * len(categories)
     for row in estimates:
@@ -49,7 +51,9 @@ def test_distinct_users(spark, data_dir):
     }
     for row in estimates:
         for column, span in (("day_users", 1), ("week_users", 7)):
-            covered = [(row["ledger"], row["event_date"] - timedelta(days=back)) for back in range(span)]
+            covered = [
+                (row["ledger"], row["event_date"] - timedelta(days=back)) for back in range(span)
+            ]
             exact = len({source["user_id"] for day in covered for source in days.get(day, [])})
             assert abs(row[column] - exact) <= 0.02 * exact
 
@@ -58,14 +62,18 @@ def test_daily_sketches_can_be_added_later(spark, awkward_dir, folder):
     history, daily = WalletData(spark, awkward_dir).history(), DailyUsers(spark, folder)
     daily.summarize(history.where("timestamp < '2025-02-14'"))
     daily.summarize(history.where("timestamp >= '2025-02-14'"))
-    assert_same_rows(records(daily.trailing_week()), records(reporting.approx_distinct_users(spark, awkward_dir)))
+    assert_same_rows(
+        records(daily.trailing_week()), records(reporting.approx_distinct_users(spark, awkward_dir))
+    )
 
 
 def test_heavy_users(spark, data_dir):
     counts = Counter(row["user_id"] for row in records(WalletData(spark, data_dir).feed()))
     del counts[None]
     reported, total = records(monitoring.approx_heavy_users(spark, data_dir)), counts.total()
-    assert {row["user_id"] for row in reported} >= {user for user, n in counts.items() if n > total / 500}
+    assert {row["user_id"] for row in reported} >= {
+        user for user, n in counts.items() if n > total / 500
+    }
     for row in reported:
         assert row["total_rows"] == total and counts[row["user_id"]] >= total / 1000
         assert abs(row["estimated_rows"] - counts[row["user_id"]]) <= total / 1000
@@ -87,7 +95,11 @@ def test_replay_screen_clears_almost_every_near_miss(spark, sample_dir, folder):
     history, screen = WalletData(spark, sample_dir).history(), ReplayScreen(spark, folder)
     screen.summarize(history)
     near_misses = history.withColumns(
-        {"txn_id": F.xxhash64("ledger", "id"), "event_ts": F.col("timestamp"), "amount": F.col("amount") + 0.01}
+        {
+            "txn_id": F.xxhash64("ledger", "id"),
+            "event_ts": F.col("timestamp"),
+            "amount": F.col("amount") + 0.01,
+        }
     )
     assert screen.suspects(near_misses).count() < 0.01 * history.count()
 
@@ -103,11 +115,16 @@ def test_sample_is_complete_and_unbiased(spark, data_dir):
     for key, rows in drawn.items():
         ids = sorted(row["id"] for row in strata[key])
         assert len({row["id"] for row in rows} & set(ids)) == len(rows) == min(25, len(ids))
-        assert {(row["stratum_rows"], row["weight"]) for row in rows} == {(len(ids), len(ids) / len(rows))}
+        assert {(row["stratum_rows"], row["weight"]) for row in rows} == {
+            (len(ids), len(ids) / len(rows))
+        }
         in_lower_half += [row["id"] < ids[len(ids) // 2] for row in rows if len(ids) >= 200]
     assert abs(sum(in_lower_half) - len(in_lower_half) / 2) <= 2.5 * math.sqrt(len(in_lower_half))
 
 
 def test_sample_does_not_depend_on_partitioning(spark, awkward_dir):
     history = WalletData(spark, awkward_dir).history()
-    assert_same_rows(records(stratified_sample(history, 3)), records(stratified_sample(history.repartition(7), 3)))
+    assert_same_rows(
+        records(stratified_sample(history, 3)),
+        records(stratified_sample(history.repartition(7), 3)),
+    )

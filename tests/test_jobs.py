@@ -31,16 +31,22 @@ from txguard.sources.batch_tables import VersionedTable
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.wallet import WalletData
 
-CATEGORIES = ["", "None", " padded ", "a,b", '"', 'say "hi"', "two\nlines", "cr\r\n", "\r", "#", "\\", "雲"]
+CATEGORIES = [
+    "", "None", " padded ", "a,b", '"', 'say "hi"', "two\nlines", "cr\r\n", "\r", "#", "\\", "雲"
+]
 
 
 @pytest.fixture
 def ledgers(spark, tmp_path):
     """A writable copy of small ledgers, in which the n-th category has n alerts."""
     names = [name for count, name in enumerate(CATEGORIES, 1) for _ in range(count)]
-    alerts = [ledger_row(n, "A", "05:00", "1.00", merchant_category=name) for n, name in enumerate(names)]
+    alerts = [
+        ledger_row(n, "A", "05:00", "1.00", merchant_category=name) for n, name in enumerate(names)
+    ]
     validated = [ledger_row(1, "B", "06:00", "12345678.90"), ledger_row(2, "B", "19:00", "-0.05")]
-    source = write_wallet(tmp_path / "source", fraud_alerts=alerts, validated_transactions=validated)
+    source = write_wallet(
+        tmp_path / "source", fraud_alerts=alerts, validated_transactions=validated
+    )
     copy = ParquetLedgers(spark, str(tmp_path / "ledgers"))
     loading.copy_ledgers(ParquetLedgers(spark, source), copy)
     return copy
@@ -111,7 +117,11 @@ def test_running_totals_continue_where_they_stopped(spark, ledgers, folder):
 
 
 def test_a_second_backfill_replaces_the_first(spark, folder):
-    raw = frame(spark, [as_message(payment(1, "A", "10:00", amount=600.005)), message(2, "{")], schemas.MESSAGE)
+    raw = frame(
+        spark,
+        [as_message(payment(1, "A", "10:00", amount=600.005)), message(2, "{")],
+        schemas.MESSAGE,
+    )
     ledgers = ParquetLedgers(spark, folder)
     loading.backfill(raw, ledgers, at("11:00"))
     loading.backfill(raw, ledgers, at("12:00"), Rules(high_value_threshold=500))
@@ -143,22 +153,29 @@ def test_running_everything_twice_gives_the_same_figures(spark, ledgers, folder)
     raw = frame(spark, [as_message(payment(1, "Z", "10:00", amount=6000.0))], schemas.MESSAGE)
     for _ in range(2):
         reports = detect_and_report(raw, ledgers, f"{folder}/job", f"{folder}/reports", at("12:00"))
-        assert by_key(reports.read_figures(), "item", "figure")["fraud_amount"] == Decimal("6078.00")
+        figures = by_key(reports.read_figures(), "item", "figure")
+        assert figures["fraud_amount"] == Decimal("6078.00")
     assert len(by_key(ledgers.read(schemas.ALERTS), "id", "user_id")) == 79
 
 
 def test_reclassifying_a_day_sees_the_night_before_and_spares_other_days(spark, folder):
-    rows = [payment(1, "A", "23:55"), payment(2, "A", "00:00", "India", event_ts=at("00:05", day=1))]
+    rows = [
+        payment(1, "A", "23:55"), payment(2, "A", "00:00", "India", event_ts=at("00:05", day=1))
+    ]
     for day in (10, 11):
         repairs.reclassify_day(payments(spark, rows), date(2026, 5, day), folder)
-    assert by_key(spark.read.parquet(folder), "txn_id", "fraud_reason") == {1: None, 2: "IMPOSSIBLE_TRAVEL"}
+    assert by_key(spark.read.parquet(folder), "txn_id", "fraud_reason") == {
+        1: None, 2: "IMPOSSIBLE_TRAVEL"
+    }
     repairs.reclassify_day(payments(spark, rows[:1]), date(2026, 5, 11), folder)
     assert by_key(spark.read.parquet(folder), "txn_id", "fraud_reason") == {1: None}
 
 
 def test_state_only_moves_forward(spark, folder):
     table = VersionedTable(spark, folder, repairs.MERGED_STATE)
-    repairs.upsert_state(table, payments(spark, [payment(1, "A", "10:00"), payment(2, "B", "10:00")]))
+    repairs.upsert_state(
+        table, payments(spark, [payment(1, "A", "10:00"), payment(2, "B", "10:00")])
+    )
     later = payments(spark, [payment(3, "A", "09:00", "India"), payment(4, "B", "11:00", "India")])
     for _ in range(2):
         repairs.upsert_state(table, later)

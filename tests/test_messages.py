@@ -50,6 +50,9 @@ ACCEPTED = [
     (ending_with('"amount": 2e1'), "amount", 20.0),
     (f" {changed()}\n", "amount", 123.45),
 ]
+UNREADABLE_TIMES = [
+    "", "x", "2026", "10:00:00", "2026-02-30", "2026-05-10T24:00:00", "2026-05-10\n"
+]
 REJECTED = {
     "bad_payload": [
         None, "", "{bad", changed()[:-1], "null", "7", f"[{changed()}]", changed() + " x",
@@ -58,16 +61,18 @@ REJECTED = {
     ],
     "bad_timestamp": [
         "{}", without("timestamp"), changed(timestamp=1778407200),
-        *(
-            changed(timestamp=text)
-            for text in ("", "x", "2026", "10:00:00", "2026-02-30", "2026-05-10T24:00:00", "2026-05-10\n")
-        ),
+        *(changed(timestamp=text) for text in UNREADABLE_TIMES),
+    ],
+    "missing_field": [
+        without("user_id"), changed(location=None), changed().replace("location", "Location")
     ],
-    "missing_field": [without("user_id"), changed(location=None), changed().replace("location", "Location")],
     "too_long": [changed(user_id="x" * 33), changed(merchant_category="x" * 129, amount=None)],
     "bad_amount": [
         without("amount"), ending_with('"amount": "late duplicate"'),
-        *(changed(amount=value) for value in ("12.5", True, float("nan"), 1e12, 999_999_999_999.995)),
+        *(
+            changed(amount=value)
+            for value in ("12.5", True, float("nan"), 1e12, 999_999_999_999.995)
+        ),
     ],
 }
 
@@ -97,7 +102,8 @@ def test_only_a_bare_nan_is_a_number(spark):
 def test_census_counts_the_last_duplicate_and_no_nested_member(spark):
     payload = '{"a": 1, "s\\"": "7", "a": null, "o": {"x": 1, "x": 2}, "n": NaN, "amount": -1}'
     census = payload_census(frame(spark, [message(1, payload)], schemas.MESSAGE))
-    assert {tuple(row) for row in census.select("member_name", "json_type", "in_schema").collect()} == {
+    found = census.select("member_name", "json_type", "in_schema").collect()
+    assert set(map(tuple, found)) == {
         ("a", "null", False),
         ('s"', "string", False),
         ("o", "object", False),
@@ -120,7 +126,9 @@ def test_published_transactions_decode_to_themselves(spark, folder):
 def test_every_complete_row_of_the_feed_is_published(spark, awkward_dir):
     feed = records(WalletData(spark, awkward_dir).feed())
     complete = {
-        row["txn_id"]: row for row in feed if None not in row.values() and abs(row["amount"]) < float("inf")
+        row["txn_id"]: row
+        for row in feed
+        if None not in row.values() and abs(row["amount"]) < float("inf")
     }
     sent = records(ingestion.publish_transactions(spark, awkward_dir))
     assert sorted(row["txn_id"] for row in sent) == sorted(complete)
@@ -133,12 +141,17 @@ def test_every_complete_row_of_the_feed_is_published(spark, awkward_dir):
 
 
 def test_every_alert_is_forwarded_exactly(spark, awkward_dir):
-    alerts = {row["id"]: row for row in records(WalletData(spark, awkward_dir).alerts().drop("created_at"))}
+    alerts = {
+        row["id"]: row
+        for row in records(WalletData(spark, awkward_dir).alerts().drop("created_at"))
+    }
     sent = records(ingestion.publish_alerts_stream(spark, awkward_dir))
     assert sorted(row["id"] for row in sent) == sorted(alerts)
     for row in sent:
         alert = alerts[row["id"]]
-        assert json.loads(row["payload"], parse_float=Decimal) == {**alert, "timestamp": iso(alert["timestamp"])}
+        assert json.loads(row["payload"], parse_float=Decimal) == {
+            **alert, "timestamp": iso(alert["timestamp"])
+        }
         assert (row["amount"], row["timestamp_text"]) == (alert["amount"], iso(alert["timestamp"]))
 
 

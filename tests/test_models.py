@@ -37,7 +37,8 @@ def test_fraud_model_ranks_later_transactions(spark, sample_dir, outcomes):
 def test_live_scores_equal_offline_scores(spark, request, tables, outcomes):
     data_dir = request.getfixturevalue(tables)
     rows = records(scoring.stream_model_scoring(spark, data_dir))
-    assert sorted(row["txn_id"] for row in rows) == sorted(ids_from_cutoff(spark, data_dir, "received_at"))
+    arrivals = ids_from_cutoff(spark, data_dir, "received_at")
+    assert sorted(row["txn_id"] for row in rows) == sorted(arrivals)
     assert max(abs(row["score"] - row["batch_score"]) for row in rows) < 1e-9
     if tables == "sample_dir":
         assert area_under_roc({row["txn_id"]: row["score"] for row in rows}, outcomes) > 0.9
@@ -53,8 +54,12 @@ def test_behaviour_looks_only_backwards(spark):
 
 @pytest.mark.parametrize("known_at", ["11:00", "13:00"], ids=["one class", "no label in time"])
 def test_model_trains_without_both_classes(spark, known_at):
-    rows = with_behaviour(payments(spark, [payment(1, "A", "10:00"), payment(2, "B", "12:30", "X")]), EVENT_ORDER)
-    labels = frame(spark, [{"txn_id": 1, "confirmed_fraud": True, "labelled_at": at(known_at)}], schemas.LABEL)
+    rows = with_behaviour(
+        payments(spark, [payment(1, "A", "10:00"), payment(2, "B", "12:30", "X")]), EVENT_ORDER
+    )
+    labels = frame(
+        spark, [{"txn_id": 1, "confirmed_fraud": True, "labelled_at": at(known_at)}], schemas.LABEL
+    )
     scores = by_key(FraudModel.train(rows, labels, at("12:00")).score(rows), "txn_id", "score")
     assert all(0 < score < 1 for score in scores.values())
     assert (scores[1] == 0.5) == (known_at == "13:00")
@@ -67,7 +72,9 @@ def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir, outcomes):
 
 
 def test_anomaly_scores_are_finite_on_awkward_rows(spark, awkward_dir):
-    assert all(math.isfinite(row["score"]) for row in records(scoring.anomaly_scores(spark, awkward_dir)))
+    assert all(
+        math.isfinite(row["score"]) for row in records(scoring.anomaly_scores(spark, awkward_dir))
+    )
 
 
 def test_segments_are_compact_and_users_sit_in_their_nearest(spark, sample_dir):
@@ -80,6 +87,8 @@ def test_segments_are_compact_and_users_sit_in_their_nearest(spark, sample_dir):
     assert distances[np.arange(len(users)), users.segment].sum() < 0.6 * (points**2).sum()
 
 
-@pytest.mark.parametrize("plan", [scoring.anomaly_scores, scoring.user_segments, scoring.fraud_score_model])
+@pytest.mark.parametrize(
+    "plan", [scoring.anomaly_scores, scoring.user_segments, scoring.fraud_score_model]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).isEmpty()

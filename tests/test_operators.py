@@ -35,7 +35,9 @@ def skewed_rows(seed, count=900, seconds=14_400):
     for txn_id in rng.sample(range(-count, count), count):
         user = "hot" if rng.random() < 0.5 else f"user {rng.randrange(150)}"
         second = 3000 if user == "hot" and rng.random() < 0.5 else 30 * rng.randrange(seconds // 30)
-        fields = {"event_ts": at("00:00") + timedelta(seconds=second), "amount": float(rng.randrange(9))}
+        fields = {
+            "event_ts": at("00:00") + timedelta(seconds=second), "amount": float(rng.randrange(9))
+        }
         rows.append(payment(txn_id, user, "00:00", rng.choice("AAABBCD"), **fields))
     return rows
 
@@ -54,7 +56,9 @@ def rows():
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_previous_row(spark, rows, partitions):
-    linked = with_previous(payments(spark, rows).repartition(partitions), ["user_id"], ORDER, prev="txn_id")
+    linked = with_previous(
+        payments(spark, rows).repartition(partitions), ["user_id"], ORDER, prev="txn_id"
+    )
     assert by_key(linked, "txn_id", "prev") == {
         row["txn_id"]: before and before["txn_id"]
         for history in histories(rows)
@@ -72,8 +76,12 @@ def test_running_totals_in_both_directions_and_within_a_column(spark, rows):
     table = payments(spark, rows)
     order = KeyOrder(table, ["user_id"], ORDER)
     totals = {"spent": running_sum("amount"), "least_ahead": running_min("amount", backwards=True)}
-    result = order.running(order.running(table, totals), {"visit": running_count()}, within=["location"])
-    found = {row["txn_id"]: (row["spent"], row["least_ahead"], row["visit"]) for row in records(result)}
+    result = order.running(
+        order.running(table, totals), {"visit": running_count()}, within=["location"]
+    )
+    found = {
+        row["txn_id"]: (row["spent"], row["least_ahead"], row["visit"]) for row in records(result)
+    }
     assert found == {
         row["txn_id"]: (
             sum(other["amount"] for other in history[: n + 1]),
@@ -108,7 +116,8 @@ def test_only_the_dominant_key_is_hot(spark):
 def test_salted_join_equals_a_plain_join(spark, rows, how):
     table = payments(spark, rows)
     counts = table.groupBy("user_id").count().where("count > 2")
-    salted, plain = lookup(table, counts, ["user_id"], ["txn_id"], how), table.join(counts, "user_id", how)
+    salted = lookup(table, counts, ["user_id"], ["txn_id"], how)
+    plain = table.join(counts, "user_id", how)
     assert by_key(salted, "txn_id", "count") == by_key(plain, "txn_id", "count")
 
 
@@ -135,9 +144,12 @@ def test_trailing_totals(spark, rows):
     expected = {}
     for history in histories(rows):
         for row in history:
-            inside = [other for other in history if row["event_ts"] - span <= other["event_ts"] <= row["event_ts"]]
-            expected[row["txn_id"]] = len(inside), sum(other["amount"] for other in inside), inside[0]["event_ts"]
-    assert {row["txn_id"]: (row["events"], row["total"], row["first_ts"]) for row in result} == expected
+            start, end = row["event_ts"] - span, row["event_ts"]
+            inside = [other for other in history if start <= other["event_ts"] <= end]
+            total = sum(other["amount"] for other in inside)
+            expected[row["txn_id"]] = len(inside), total, inside[0]["event_ts"]
+    found = {row["txn_id"]: (row["events"], row["total"], row["first_ts"]) for row in result}
+    assert found == expected
 
 
 @pytest.mark.parametrize(("seed", "minutes"), [(1, 10), (2, 2), (3, 0), (4, 600)])
@@ -146,7 +158,8 @@ def test_trust_is_handed_across_slices(spark, seed, minutes):
     expected = {}
     for trusted, *later in histories(rows):
         for row in later:
-            if row["location"] != trusted["location"] and row["event_ts"] - trusted["event_ts"] <= window:
+            gap = row["event_ts"] - trusted["event_ts"]
+            if row["location"] != trusted["location"] and gap <= window:
                 expected[row["txn_id"]] = trusted["txn_id"]
             else:
                 trusted = row
@@ -156,7 +169,13 @@ def test_trust_is_handed_across_slices(spark, seed, minutes):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 700)), (300, 301), (301, 300), (400, 400)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((999, n) for n in range(500, 700)),
+        (300, 301),
+        (301, 300),
+        (400, 400),
+    ]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"))
     assert by_key(found, "node", "component") == {
         **dict.fromkeys(chain, 0),

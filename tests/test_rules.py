@@ -84,13 +84,21 @@ def test_unbookable_row_is_never_the_previous_row(spark):
 
 
 def test_saved_state_applies_to_first_rows_only(spark):
-    saved = [("recent", at("09:55"), "India"), ("ahead", at("10:05"), "India"), ("half", None, "India")]
-    state = frame(spark, [dict(zip(schemas.USER_STATE.names, row)) for row in saved], schemas.USER_STATE)
+    saved = [
+        ("recent", at("09:55"), "India"), ("ahead", at("10:05"), "India"), ("half", None, "India")
+    ]
+    state = frame(
+        spark, [dict(zip(schemas.USER_STATE.names, row)) for row in saved], schemas.USER_STATE
+    )
     users = ["recent", "recent", "ahead", "half", "new"]
     rows = [payment(txn_id, user, "10:00") for txn_id, user in enumerate(users)]
     judged = classify_from_state(payments(spark, rows), state)
-    assert by_key(judged, "txn_id", "fraud_reason") == {0: TRAVEL, 1: None, 2: None, 3: None, 4: None}
-    assert by_key(judged, "txn_id", "used_saved_state") == {0: True, 1: False, 2: True, 3: False, 4: False}
+    assert by_key(judged, "txn_id", "fraud_reason") == {
+        0: TRAVEL, 1: None, 2: None, 3: None, 4: None
+    }
+    assert by_key(judged, "txn_id", "used_saved_state") == {
+        0: True, 1: False, 2: True, 3: False, 4: False
+    }
 
 
 def test_classification_is_one_shuffle_and_no_python(spark, sample_dir):

@@ -1,4 +1,3 @@
-import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from tests.support import assert_same_rows, at, by_key, data_files, frame, ledger_row, physical_plan, records
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    data_files,
+    frame,
+    ledger_row,
+    new_database_url,
+    physical_plan,
+    records,
+)
 from txguard.schemas import ALERT_ROW, ALERTS, VALIDATED, schema_of
 from txguard.sources import scratch
 from txguard.sources.batch_tables import UpsertTable, VersionedTable
@@ -21,14 +30,15 @@ NUMBER = schema_of(id=LongType())
 
 @pytest.fixture
 def database():
-    """Embedded in the test's own process, so no server is involved."""
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+    return Database(new_database_url(), connections=4)
 
 
 @pytest.fixture
 def alerts(spark):
     rows = [
-        ledger_row(n, f"U{n % 5}", "00:00", timestamp=at("00:00", day=n % 3), merchant_category=f"c{n % 2}")
+        ledger_row(
+            n, f"U{n % 5}", "00:00", timestamp=at("00:00", day=n % 3), merchant_category=f"c{n % 2}"
+        )
         for n in range(30)
     ]
     return frame(spark, rows, ALERT_ROW)
@@ -59,7 +69,9 @@ def test_warehouse_load_is_repeatable_and_adds_to_existing_dates(spark, folder,
     for rows in (alerts.where("id < 10"), alerts, alerts):
         warehouse.load(ALERTS, rows)
     assert_same_rows(records(warehouse.read(ALERTS).drop("event_date")), records(alerts))
-    assert {file.parent.name for file in data_files(folder)} == {f"event_date=2026-05-{day}" for day in (10, 11, 12)}
+    assert {file.parent.name for file in data_files(folder)} == {
+        f"event_date=2026-05-{day}" for day in (10, 11, 12)
+    }
 
 
 def test_warehouse_lookups_read_little(spark, folder, alerts):
@@ -81,12 +93,15 @@ def test_warehouse_lookups_read_little(spark, folder, alerts):
 
 
 def test_upserts_show_each_key_as_of_its_last_batch(spark, folder):
-    table = UpsertTable(spark, folder, schema_of(id=LongType(), value=LongType(), day=DateType()), ["id"], "day")
+    table = UpsertTable(
+        spark, folder, schema_of(id=LongType(), value=LongType(), day=DateType()), ["id"], "day"
+    )
     for batch_id in (2, 9, 10):
         values = {"value": F.lit(batch_id).cast("bigint"), "day": F.lit(date(2026, 5, 10))}
         table.upsert(spark.range(12 - batch_id).withColumns(values).where("id < 4"), batch_id)
     assert by_key(table.read(), "id", "value") == {0: 10, 1: 10, 2: 9, 3: 2}
-    assert by_key(table.newest(table.versions(before=10)), "id", "value") == {0: 9, 1: 9, 2: 9, 3: 2}
+    earlier = table.newest(table.versions(before=10))
+    assert by_key(earlier, "id", "value") == {0: 9, 1: 9, 2: 9, 3: 2}
 
 
 def test_a_failed_version_leaves_the_one_before_intact(spark, folder):

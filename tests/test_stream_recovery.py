@@ -1,5 +1,7 @@
 """A stream that dies after writing a batch, but before committing it, must still end up right."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -32,11 +34,12 @@ def replay_with_crashes(job, *recordings, every=None):
 @pytest.fixture(scope="module")
 def comparisons(request, spark, tmp_path_factory):
     data_dir = write_wallet(tmp_path_factory.mktemp("recovery"), **awkward.tables(seed=2))
+    compare = partial(assert_plan_matches_sql, spark, data_dir=data_dir)
     with pytest.MonkeyPatch.context() as patch:
         for module in (live, end_to_end):
             patch.setattr(module, "replay", replay_with_crashes)
-        with side_by_side(request, lambda plan: assert_plan_matches_sql(spark, plan, data_dir)) as runs:
-            yield runs
+        with side_by_side(request, compare) as started:
+            yield started
 
 
 @pytest.mark.parametrize("plan", STREAMING_PLANS)

@@ -28,16 +28,20 @@ def test_background_traffic_follows_its_recipe(spark, sample_dir):
     traffic = ingestion.synthesize_transactions(spark, sample_dir)
     rows = records(traffic)
     assert sorted(row["txn_id"] for row in rows) == list(range(len(feed)))
-    assert all(row["event_ts"] == ingestion.LOAD_TIME + row["txn_id"] * timedelta(seconds=0.2) for row in rows)
+    assert all(
+        row["event_ts"] == ingestion.LOAD_TIME + row["txn_id"] * timedelta(seconds=0.2)
+        for row in rows
+    )
     assert {row["user_id"] for row in rows} == {f"U{number}" for number in range(1001, 1201)}
 
     amounts = [row["amount"] for row in rows]
     assert min(amounts) == 1 and all(amount == round(amount, 2) for amount in amounts)
     assert abs(statistics.mean(amounts) - 183.58) < 5 * 120 / math.sqrt(len(rows))
 
-    commonest = Counter(row["merchant_category"] for row in feed if row["merchant_category"]).most_common(9)
+    categories = Counter(row["merchant_category"] for row in feed)
+    del categories[None]
     drawn = Counter(row["merchant_category"] for row in rows)
-    assert drawn.keys() == dict(commonest).keys()
+    assert drawn.keys() == dict(categories.most_common(9)).keys()
     for count in drawn.values():
         assert_share(count, len(rows), 1 / 9)
     assert len({(row["user_id"], row["location"]) for row in rows}) == 200
@@ -50,7 +54,8 @@ def test_no_categories_give_null(spark):
 
 
 def test_planted_high_values_change_nothing_else(spark, sample_dir):
-    source = {row["txn_id"]: row for row in records(WalletData(spark, sample_dir).transactions().drop("received_at"))}
+    transactions = WalletData(spark, sample_dir).transactions().drop("received_at")
+    source = {row["txn_id"]: row for row in records(transactions)}
     rows = records(ingestion.inject_high_value(spark, sample_dir))
     planted = [row["amount"] for row in rows if row["injected_reason"]]
     assert len(rows) == len(source)
@@ -65,7 +70,8 @@ def test_planted_high_values_change_nothing_else(spark, sample_dir):
 
 @pytest.mark.parametrize(("tables", "share"), [("sample_dir", 0.04), ("awkward_dir", 0.3)])
 def test_travel_is_planted_wherever_there_is_room(spark, request, tables, share):
-    transactions = WalletData(spark, request.getfixturevalue(tables)).transactions().drop("received_at")
+    data = WalletData(spark, request.getfixturevalue(tables))
+    transactions = data.transactions().drop("received_at")
     result = synthetic.inject_impossible_travel(transactions, ["Japan", "India"], share)
     after = {row["txn_id"]: row for row in records(result)}
     labels = {txn_id: row.pop("injected_reason") for txn_id, row in after.items()}
@@ -75,14 +81,16 @@ def test_travel_is_planted_wherever_there_is_room(spark, request, tables, share)
         return row["user_id"], row["event_ts"], row["txn_id"]
 
     before = sorted(records(transactions), key=position)
-    assert [row["txn_id"] for row in sorted(after.values(), key=position)] == [row["txn_id"] for row in before]
+    new_order = sorted(after.values(), key=position)
+    assert [row["txn_id"] for row in new_order] == [row["txn_id"] for row in before]
     for _, history in groupby(before, key=lambda row: row["user_id"]):
         history = list(history)
         for previous, row, following in zip([None, *history], history, [*history[1:], None]):
             new, label = after[row["txn_id"]], labels[row["txn_id"]]
-            has_room = previous and not labels[previous["txn_id"]] and (
-                not following or position({**row, "event_ts": previous["event_ts"] + MINUTE}) < position(following)
-            )
+            has_room = previous and not labels[previous["txn_id"]]
+            if has_room and following:
+                earliest = {**row, "event_ts": previous["event_ts"] + MINUTE}
+                has_room = position(earliest) < position(following)
             if label is None:
                 assert new == row
             elif has_room:
@@ -97,7 +105,9 @@ def test_travel_is_planted_wherever_there_is_room(spark, request, tables, share)
 def test_planting_does_not_depend_on_partitioning(spark, awkward_dir):
     transactions = WalletData(spark, awkward_dir).transactions()
     for inject in (synthetic.inject_high_value, synthetic.inject_impossible_travel):
-        assert_same_rows(records(inject(transactions)), records(inject(transactions.repartition(5))))
+        assert_same_rows(
+            records(inject(transactions)), records(inject(transactions.repartition(5)))
+        )
 
 
 def test_the_rules_catch_all_planted_fraud(spark):
@@ -106,4 +116,6 @@ def test_the_rules_catch_all_planted_fraud(spark):
     reasons = by_key(planted, "txn_id", "fraud_reason")
     assert_share(len(reasons), 5000, 0.08)
     assert None not in reasons.values()
-    assert planted.where("injected_reason = 'IMPOSSIBLE_TRAVEL' AND fraud_reason = 'HIGH_VALUE'").isEmpty()
+    assert planted.where(
+        "injected_reason = 'IMPOSSIBLE_TRAVEL' AND fraud_reason = 'HIGH_VALUE'"
+    ).isEmpty()

@@ -19,7 +19,7 @@ from txguard.schemas import MONEY_TOTAL
 
 
 def statements(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Each user's rows from ``start`` until before ``end``, numbered, with a running cleared total."""
+    """Each user's rows in [``start``, ``end``), numbered, with a running cleared total."""
     timestamp = F.col("timestamp")
     rows = history.where((timestamp >= instant(start)) & (timestamp < instant(end)))
     lines = with_running(
@@ -80,8 +80,9 @@ def alert_cases(alerts: DataFrame, gap: timedelta = timedelta(minutes=20)) -> Da
             union_of("locations").alias("locations"),
         )
     )
-    return cases.withColumnRenamed("session_start", "first_ts").select(
-        "case_id", "user_id", "first_ts", "last_ts", "alerts", "fraud_amount", "reasons", "locations"
+    return cases.select(
+        "case_id", "user_id", F.col("session_start").alias("first_ts"), "last_ts",
+        "alerts", "fraud_amount", "reasons", "locations",
     )
 
 
@@ -97,7 +98,8 @@ def risk_profiles(history: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_ts"),
         F.max(F.when(is_alert(), F.col("timestamp"))).alias("last_alert_ts"),
     )
-    counts, amounts = ["txn_count", "fraud_attempts", "travel_alerts"], ["total_amount", "fraud_amount"]
+    counts = ["txn_count", "fraud_attempts", "travel_alerts"]
+    amounts = ["total_amount", "fraud_amount"]
     users = places.groupBy("user_id").agg(
         *(F.sum(name).alias(name) for name in counts),
         *(total(name).alias(name) for name in amounts),
@@ -155,6 +157,8 @@ def stratified_sample(history: DataFrame, size: int = 25, seed: int = 42) -> Dat
     )
     sizes = history.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return drawn.join(sizes, stratum).select(
-        "ledger", "id", "merchant_category", "user_id", "amount", "stratum_rows", weight.alias("weight")
+    return (
+        drawn.join(sizes, stratum)
+        .select("ledger", "id", "merchant_category", "user_id", "amount", "stratum_rows")
+        .withColumn("weight", weight)
     )

@@ -31,9 +31,8 @@ def double_bookings(alerts: DataFrame, validated: DataFrame) -> DataFrame:
     extra_rows = F.col("alert_rows") + F.col("validated_rows") - 1
     in_both = payments(alerts, "alert").join(payments(validated, "validated"), PAYMENT_COLUMNS)
     return in_both.select(
-        "alert_id", "validated_id", "user_id", "timestamp", "amount", "alert_rows", "validated_rows",
-        (F.col("amount") * extra_rows).cast(MONEY_TOTAL).alias("overstated_amount"),
-    )
+        "alert_id", "validated_id", "user_id", "timestamp", "amount", "alert_rows", "validated_rows"
+    ).withColumn("overstated_amount", (F.col("amount") * extra_rows).cast(MONEY_TOTAL))
 
 
 def unsupported_verdicts(history: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -52,9 +51,10 @@ def verdict_differences(
     transactions: DataFrame, live_verdicts: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
     """The transactions that lateness or disorder made a live detector judge differently."""
-    batch = classify(transactions, rules).select("txn_id", "user_id", verdict().alias("batch_verdict"))
     return (
-        batch.join(live_verdicts, "txn_id")
+        classify(transactions, rules)
+        .withColumn("batch_verdict", verdict())
+        .join(live_verdicts, "txn_id")
         .where(F.col("live_verdict") != F.col("batch_verdict"))
         .select("txn_id", "user_id", "live_verdict", "batch_verdict")
     )

@@ -1,13 +1,14 @@
 """The health of the feeds and of the path from payment to ledger."""
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions import payloads
 from txguard.functions.checks import text_fits
-from txguard.functions.instants import micros, micros_between, utc_date
+from txguard.functions.instants import MINUTE, micros, micros_between, utc_date
 from txguard.functions.money import fits_ledger
 from txguard.operators.ordering import with_previous
 from txguard.operators.percentiles import exact_percentiles
@@ -41,7 +42,8 @@ def feed_quality(feed: DataFrame, timing: StreamTiming = StreamTiming()) -> Data
         "delayed": delay_us > micros(timing.watermark_delay),
     }
     days = feed.groupBy("received_date").agg(
-        F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+        F.count("*").alias("row_count"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
     first_seen = (
         feed.groupBy(*TRANSACTION_FIELDS)
@@ -49,16 +51,17 @@ def feed_quality(feed: DataFrame, timing: StreamTiming = StreamTiming()) -> Data
         .groupBy("received_date")
         .agg(F.count("*").alias("first_seen"))
     )
-    repeats = F.col("row_count") - F.coalesce("first_seen", F.lit(0))
-    return days.join(first_seen, "received_date", "left").select(*days.columns, repeats.alias("repeats"))
+    repeats = (F.col("row_count") - F.coalesce("first_seen", F.lit(0))).alias("repeats")
+    return days.join(first_seen, "received_date", "left").select(*days.columns, repeats)
 
 
 def payload_census(messages: DataFrame) -> DataFrame:
     """Which top-level JSON members arrive with which types, how often and since when."""
-    members = spread(messages, "message_id").select("received_at", F.inline(payloads.member_types("payload")))
-    declared = F.create_map(*(F.lit(text) for pair in payloads.MEMBER_TYPES.items() for text in pair))
+    declared = F.create_map(*map(F.lit, chain.from_iterable(payloads.MEMBER_TYPES.items())))
     return (
-        members.groupBy("member_name", "json_type")
+        spread(messages, "message_id")
+        .select("received_at", F.inline(payloads.member_types("payload")))
+        .groupBy("member_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("received_at").alias("first_received"),
@@ -88,11 +91,14 @@ def offset_holes(messages: DataFrame) -> DataFrame:
     )
 
 
-def write_latency(history: DataFrame, timing: StreamTiming = StreamTiming()) -> DataFrame:
+def write_latency(history: DataFrame) -> DataFrame:
     """Per ledger and booking day, exact percentiles of the time from payment to booking."""
     group = ["ledger", "booked_date"]
     rows = history.withColumns(
-        {"booked_date": utc_date("created_at"), "latency_us": micros_between("timestamp", "created_at")}
+        {
+            "booked_date": utc_date("created_at"),
+            "latency_us": micros_between("timestamp", "created_at"),
+        }
     )
     percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
     latency = F.col("latency_us")
@@ -100,9 +106,10 @@ def write_latency(history: DataFrame, timing: StreamTiming = StreamTiming()) ->
         F.count("*").alias("row_count"),
         F.max(latency).alias("max_us"),
         F.count_if(latency < 0).alias("future_dated"),
-        F.count_if(latency > micros(timing.watermark_delay)).alias("over_15_minutes"),
+        F.count_if(latency > micros(15 * MINUTE)).alias("over_15_minutes"),
     )
-    return counts.join(exact_percentiles(rows, group, "latency_us", ["id"], **percents), group).select(
+    percentiles = exact_percentiles(rows, group, "latency_us", ["id"], **percents)
+    return counts.join(percentiles, group).select(
         *group, "row_count", *percents, "max_us", "future_dated", "over_15_minutes"
     )
 
@@ -123,7 +130,7 @@ def amount_drift(
             F.array(*(F.count_if(amount_bin == number) for number in bins)).alias(f"{side}_bins"),
         )
 
-    def share(side: str, number: int):
+    def share(side: str, number: int) -> Column:
         return (F.col(f"{side}_bins")[number] + 1) / (F.col(f"{side}_rows") + len(bins))
 
     pairs = [(share("new", number), share("history", number)) for number in bins]

@@ -44,7 +44,8 @@ def travel_in_window(transactions: DataFrame, rules: Rules = Rules()) -> DataFra
         }
     )
     conflicts = range_totals(rows, ranges, {}, also_local=True).select(
-        F.col("range_id").alias("txn_id"), (F.col("events") - F.col("local_events")).alias("conflicts")
+        F.col("range_id").alias("txn_id"),
+        (F.col("events") - F.col("local_events")).alias("conflicts"),
     )
     return suspects.join(conflicts, "txn_id").select(
         "txn_id", "user_id", "conflicts", "latest_conflict_id", "caught_by_previous_row"
@@ -72,7 +73,8 @@ def travel_corridors(transactions: DataFrame, rules: Rules = Rules()) -> DataFra
         F.count_if("is_alert").alias("travel_alerts"),
         F.count_distinct(F.when(F.col("is_alert"), F.col("user_id"))).alias("alerted_users"),
     )
-    medians = exact_percentiles(moves.where("is_alert"), route, "gap_us", ["txn_id"], median_gap_us=50)
+    alerts = moves.where("is_alert")
+    medians = exact_percentiles(alerts, route, "gap_us", ["txn_id"], median_gap_us=50)
     return counts.join(medians, route)
 
 
@@ -109,8 +111,9 @@ def amount_outliers(
     z_score = F.try_divide(F.col("amount") - F.col("mean_amount"), "deviation")
     return (
         lookup(transactions, baselines, ["user_id"], ["txn_id"])
-        .select("txn_id", "user_id", "amount", "history_rows", "mean_amount", z_score.alias("z_score"))
+        .withColumn("z_score", z_score)
         .where(F.col("z_score") > min_z_score)
+        .select("txn_id", "user_id", "amount", "history_rows", "mean_amount", "z_score")
     )
 
 

@@ -4,6 +4,8 @@ Such a shared payment is a *mark*. The graph links users to marks and never user
 so a mark with a million holders costs a million edges, not a trillion.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from txguard.functions.money import total
 from txguard.operators.components import connected_components
 from txguard.operators.labels import final_labels
 from txguard.operators.skew import HotKeys, lookup
+from txguard.session import run_together
 from txguard.sources.scratch import materialize
 
 MARK = ["amount", "merchant_category", "location", "day"]
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# Planning time grows faster than a plan does, so the lineage is cut this often.
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def shared_marks(alerts: DataFrame) -> DataFrame:
@@ -33,7 +37,8 @@ def shared_marks(alerts: DataFrame) -> DataFrame:
 
 def find_rings(alerts: DataFrame) -> DataFrame:
     """Each user in a ring, with the ring's smallest user id, its size and all its alerted money."""
-    rings = connected_components(shared_marks(alerts).select("user_id", "hub")).toDF("user_id", "ring_id")
+    links = shared_marks(alerts).select("user_id", "hub")
+    rings = connected_components(links).toDF("user_id", "ring_id")
     amounts = alerts.groupBy("user_id").agg(F.sum("amount").alias("amount"))
     totals = (
         rings.join(amounts, "user_id")
@@ -57,24 +62,29 @@ def spread_risk(
     In each iteration a mark takes the mean risk of its holders, and a user the mean of their
     marks, blended with ``seed_weight`` of their own standing as a seed.
     """
-    flagged_seeds = seeds.select("user_id", F.lit(True).alias("is_seed"))
-    holdings = materialize(shared_marks(alerts).select("user_id", F.struct(*MARK).alias("mark")), "holdings")
-    by_user = HotKeys.sample(holdings, ["user_id"], ["mark"])
-    by_mark = HotKeys.sample(holdings, ["mark"], ["user_id"])
-    holdings = materialize(by_user.join(holdings, flagged_seeds, "left").fillna({"is_seed": False}), "holdings")
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    holdings = shared_marks(alerts).select("user_id", F.struct(*MARK).alias("mark"))
+    holdings = materialize(holdings, "holdings")
+    by_user, by_mark = run_together(
+        alerts.sparkSession,
+        partial(HotKeys.sample, holdings, ["user_id"], ["mark"]),
+        partial(HotKeys.sample, holdings, ["mark"], ["user_id"]),
+    )
+    seeded = by_user.join(holdings, seeds.withColumn("is_seed", F.lit(True)), "left")
+    holdings = materialize(seeded.fillna({"is_seed": False}), "holdings")
 
     standing = F.col("is_seed").cast("double")
+    risk = (1 - seed_weight) * F.avg("mark_risk") + seed_weight * standing
     held = holdings.withColumn("risk", standing)
     for iteration in range(1, iterations + 1):
         marks = held.groupBy("mark").agg(F.avg("risk").alias("mark_risk"))
         users = (
             by_mark.join(holdings, marks)
             .groupBy("user_id", "is_seed")
-            .agg(F.count("*").alias("marks"), F.avg("mark_risk").alias("exposure"))
-            .withColumn("risk", (1 - seed_weight) * F.col("exposure") + seed_weight * standing)
-            .select("user_id", "marks", "is_seed", "risk")
+            .agg(F.count("*").alias("marks"), risk.alias("risk"))
         )
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             users = materialize(users, "risk")
         held = by_user.join(holdings, users.select("user_id", "risk"))
-    return users
+    return users.select("user_id", "marks", "is_seed", "risk")

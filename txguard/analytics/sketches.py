@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType
 
-from txguard.functions.instants import utc_date
+from txguard.functions.instants import from_epoch, utc_date
 from txguard.functions.money import to_cents
 from txguard.operators.skew import lookup
 from txguard.schemas import MONEY, PAYMENT_COLUMNS, schema_of
@@ -128,9 +128,8 @@ class ReplayScreen:
         """Every transaction that is already booked, and a few that are not."""
         bits, values = self._table.load(self._table.latest_version())
         word, mask = _place(values["words"])
-        newest = F.timestamp_micros(F.lit(values["newest_us"]).cast("bigint"))
         probes = (
-            transactions.where(F.col("event_ts") <= newest)
+            transactions.where(F.col("event_ts") <= from_epoch(values["newest_us"]))
             .withColumns({"timestamp": F.col("event_ts"), "amount": to_cents()})
             .withColumns({"word": word, "mask": mask})
         )

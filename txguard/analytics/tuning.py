@@ -34,7 +34,10 @@ def sweep_rules(
     The previous row is found once. Only rows that the loosest pair flags are tried on the others.
     """
     setting = ["threshold", "window_minutes"]
-    pairs = (F.struct(F.lit(t).alias(setting[0]), F.lit(w).alias(setting[1])) for t, w in product(thresholds, window_minutes))
+    pairs = (
+        F.struct(F.lit(threshold).alias("threshold"), F.lit(minutes).alias("window_minutes"))
+        for threshold, minutes in product(thresholds, window_minutes)
+    )
     grid = F.inline(F.array(*pairs))
     loosest = Rules(min(thresholds), max(window_minutes) * MINUTE)
     candidates = with_previous_event(transactions).where(fraud_reason(loosest).isNotNull())
@@ -112,7 +115,9 @@ def rule_accuracy(transactions: DataFrame, labels: DataFrame, rules: Rules = Rul
     )
 
 
-def best_thresholds(transactions: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def best_thresholds(
+    transactions: DataFrame, labels: DataFrame, rules: Rules = Rules()
+) -> DataFrame:
     """Per category with confirmed fraud, the high-value threshold with the best F1 score.
 
     Every labelled amount is tried, and the current threshold. One pass of running totals in
@@ -121,7 +126,9 @@ def best_thresholds(transactions: DataFrame, labels: DataFrame, rules: Rules = R
     current = F.lit(float(rules.high_value_threshold))
     # Each row proposes its own amount and, without adding to its counts, the current threshold.
     proposals = labelled(transactions, labels).select(
-        "merchant_category", "confirmed_fraud", F.posexplode(F.array(current, "amount")).alias("is_own", "threshold")
+        "merchant_category",
+        "confirmed_fraud",
+        F.posexplode(F.array(current, "amount")).alias("is_own", "threshold"),
     )
     candidates = materialize(
         proposals.groupBy("merchant_category", "threshold").agg(

@@ -35,7 +35,8 @@ def detect(spark: SparkSession, args: Arguments) -> None:
     """Run the live detector from a topic or message folder into the ledgers."""
     ledgers = _ledgers(spark, args)
     state = last_booked(ledgers.history()) if args.state_from_ledgers else None
-    job = Detector(spark, args.checkpoint, ledgers, _rules(args), _timing(args), initial_state=state)
+    rules, timing = _rules(args), _timing(args)
+    job = Detector(spark, args.checkpoint, ledgers, rules, timing, initial_state=state)
     _run_stream(job, _topic(args).stream(spark), args)
 
 
@@ -116,7 +117,9 @@ def _parser() -> argparse.ArgumentParser:
             add_options(options)
         return options
 
-    options = add(detect, _topic_options, _ledger_options, _stream_options, _rule_options, _timing_options)
+    options = add(
+        detect, _topic_options, _ledger_options, _stream_options, _rule_options, _timing_options
+    )
     options.add_argument(
         "--state-from-ledgers",
         action="store_true",
@@ -128,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--ledgers", required=True, help="folder of the Parquet ledgers")
 
     options = add(report, _ledger_options, _report_options)
-    options.add_argument("--resume", action="store_true", help="skip this run time's finished steps")
+    options.add_argument("--resume", action="store_true", help="skip the run's finished steps")
 
     options = add(run_all, _ledger_options, _report_options, _rule_options, _timing_options)
     options.add_argument("--messages", required=True, help="folder of stored messages")
@@ -138,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(generate, _topic_options, _rule_options)
     options.add_argument("--count", type=int, required=True, help="number of transactions")
-    options.add_argument("--start", type=datetime.fromisoformat, help="first event time; default now")
+    options.add_argument("--start", type=datetime.fromisoformat, help="in UTC; default now")
     options.add_argument("--per-second", type=float, default=synthetic.PER_SECOND)
     options.add_argument("--fraud-share", type=float, default=synthetic.FRAUD_SHARE)
     options.add_argument("--seed", type=int, default=synthetic.SEED)
@@ -203,7 +206,8 @@ def _add_minutes(options: argparse.ArgumentParser, flag: str, default: timedelta
     def minutes(text: str) -> timedelta:
         return timedelta(minutes=float(text))
 
-    options.add_argument(flag, type=minutes, default=default, metavar="MINUTES", help="default: %(default)s")
+    described = f"default: {default / timedelta(minutes=1):g}"
+    options.add_argument(flag, type=minutes, default=default, metavar="MINUTES", help=described)
 
 
 def _key_values(path: str) -> dict[str, str]:

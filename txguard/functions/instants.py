@@ -11,6 +11,7 @@ MILLISECOND = timedelta(milliseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
@@ -28,9 +29,13 @@ def as_utc(moment: date) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: date) -> Column:
+def from_epoch(epoch_us: int | None) -> Column:
     """A timestamp literal, which Parquet and JDBC scans can use as a pushed filter."""
-    return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
+    return F.timestamp_micros(F.lit(epoch_us).cast("bigint"))
+
+
+def instant(moment: date) -> Column:
+    return from_epoch(micros(as_utc(moment) - EPOCH))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from txguard.functions.checks import is_bookable, reject_reason
-from txguard.functions.instants import micros
+from txguard.functions.instants import from_epoch, shifted
 from txguard.functions.money import to_cents
 from txguard.functions.rules import ledger_name
 from txguard.operators import messages
@@ -91,9 +91,8 @@ def merge(
         transactions.agg(F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts"))).first,
         ledgers.greatest_id,
     )
-    since = F.timestamp_micros(F.lit(first_us).cast("bigint") - micros(rules.travel_window))
-    until = F.timestamp_micros(F.lit(last_us).cast("bigint"))
-    nearby = ledgers.history().where(F.col("timestamp").between(since, until))
+    since = shifted(from_epoch(first_us), -rules.travel_window)
+    nearby = ledgers.history().where(F.col("timestamp").between(since, from_epoch(last_us)))
 
     payments = materialize(_distinct_payments(transactions, nearby), "payments")
     # Booked rows have no txn_id. Nulls sort first, so at equal times they precede the new rows.

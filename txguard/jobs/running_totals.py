@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
 from txguard.analytics.reports import ledger_totals
-from txguard.functions.instants import instant, micros, period_number, period_start
+from txguard.functions.instants import from_epoch, instant, micros, period_number, period_start
 from txguard.operators.booking import is_alert
 from txguard.schemas import MONEY_TOTAL, schema_of
 from txguard.sources.scratch import materialize
@@ -48,7 +48,7 @@ class RunningTotals:
         run_number = period_number("run_at", self.every).alias("run")
         last = self.read().select(run_number, *_AMOUNTS).orderBy(F.desc("run")).first()
         if last:
-            history = history.where(F.col("created_at") >= F.timestamp_micros(F.lit(last.run * step)))
+            history = history.where(F.col("created_at") >= from_epoch(last.run * step))
         if now:
             history = history.where(F.col("created_at") < period_start(instant(now), self.every))
 

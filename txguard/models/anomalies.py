@@ -6,6 +6,8 @@ so every score is finite.
 """
 
 import math
+from collections import Counter
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +25,31 @@ _LEAST_LOG_DEVIATION = 0.25
 
 
 def anomaly_scores(transactions: DataFrame, validated: DataFrame) -> DataFrame:
-    """``txn_id``, ``user_id`` and a ``score`` that is higher for more unusual rows."""
-    rows = transactions.select("txn_id", "user_id", "event_ts", "merchant_category", "amount", "location")
-    category, user, place = ["merchant_category"], ["user_id"], ["user_id", "location"]
+    """``txn_id``, ``user_id`` and a ``score`` that is higher for more unusual rows.
+
+    The profiles are written out first, so that Spark broadcasts those that really are small.
+    """
+    places = validated.groupBy("user_id", "location").agg(F.count("*").alias("rows_here"))
+    hot_keys = partial(HotKeys.sample, transactions, identity=["txn_id"])
     places, categories, hours, by_category, by_user, by_place = run_together(
-        rows.sparkSession,
-        lambda: materialize(validated.groupBy(*place).agg(F.count("*").alias("rows_here")), "places"),
-        lambda: materialize(_category_profiles(validated), "categories"),
-        lambda: dict(validated.groupBy(utc_hour("timestamp")).count().collect()),
-        *(lambda keys=keys: HotKeys.sample(rows, keys, ["txn_id"]) for keys in (category, user, place)),
+        transactions.sparkSession,
+        partial(materialize, places, "places"),
+        partial(materialize, _category_profiles(validated), "categories"),
+        validated.groupBy(utc_hour("timestamp")).count().collect,
+        partial(hot_keys, ["merchant_category"]),
+        partial(hot_keys, ["user_id"]),
+        partial(hot_keys, ["user_id", "location"]),
     )
-    users = places.groupBy(*user).agg(F.sum("rows_here").alias("user_rows"))
-    for hot_keys, profile in ((by_category, categories), (by_user, users), (by_place, places)):
-        rows = hot_keys.join(rows, profile, "left")
+    users = places.groupBy("user_id").agg(F.sum("rows_here").alias("user_rows"))
+    rows = by_category.join(transactions, categories, "left")
+    rows = by_place.join(by_user.join(rows, users, "left"), places, "left")
 
-    all_rows = sum(hours.values())
-    hour_surprises = [-math.log((hours.get(hour, 0) + 1) / (all_rows + _HOURS)) for hour in range(_HOURS)]
+    rows_per_hour = Counter(dict(hours))
     score = (
         _location_surprise()
-        - F.log((F.col("category_rows") + 1) / (all_rows + 1))
+        - F.log((F.col("category_rows") + 1) / (rows_per_hour.total() + 1))
         + _amount_surprise()
-        + F.lit(hour_surprises)[utc_hour("event_ts")]
+        + _hour_surprise(rows_per_hour)
     )
     known = rows.fillna(0, ["rows_here", "user_rows", "category_rows"])
     return known.select("txn_id", "user_id", score.alias("score"))
@@ -62,8 +68,14 @@ def _location_surprise() -> Column:
     return -F.log(smoothed / (F.col("user_rows") + _PRIOR_ROWS))
 
 
+def _hour_surprise(rows_per_hour: Counter[int]) -> Column:
+    all_rows = rows_per_hour.total() + _HOURS
+    surprises = [-math.log((rows_per_hour[hour] + 1) / all_rows) for hour in range(_HOURS)]
+    return F.lit(surprises)[utc_hour("event_ts")]
+
+
 def _amount_surprise() -> Column:
-    """Heavy-tailed, as in a Student's t distribution, so that one odd amount cannot drown the rest."""
+    """Under a Student's t with four degrees of freedom, so one odd amount cannot drown the rest."""
     deviation = F.greatest("log_deviation", F.lit(_LEAST_LOG_DEVIATION))
     z_score = F.coalesce((log_amount() - F.col("log_mean")) / deviation, F.lit(0.0))
     return 2.5 * F.log1p(z_score * z_score / 4)

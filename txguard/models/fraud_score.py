@@ -38,8 +38,10 @@ class FraudModel:
             *(feature.alias(name) for name, feature in features.items()),
         )
         # One featureless example of each class keeps the odds finite when a class has no rows.
-        prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+        prior = rows.sparkSession.range(2, numPartitions=1).toDF("label")
+        hasher = FeatureHasher(
+            inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+        )
         regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS)
         hashed = hasher.transform(examples.unionByName(prior, allowMissingColumns=True))
         return cls(PipelineModel([hasher, regression.fit(hashed)]))

@@ -29,7 +29,10 @@ def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For two-column ``edges``: each linked ``node`` with the smallest node of its ``component``."""
+    """Each ``node`` of two-column ``edges``, with the smallest node of its ``component``.
+
+    A node that is linked only to itself is left out.
+    """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
@@ -62,5 +65,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node either has no smaller neighbour, or has one and no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

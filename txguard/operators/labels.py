@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def final_labels(labels: DataFrame) -> DataFrame:
-    """One ``confirmed_fraud`` per ``txn_id``: the latest decided opinion, with fraud winning ties."""
+    """One ``confirmed_fraud`` per ``txn_id``: the latest decided opinion; fraud wins ties."""
     latest = F.max(F.struct("labelled_at", "confirmed_fraud"))["confirmed_fraud"]
     return (
         labels.where(F.isnotnull("confirmed_fraud"))
@@ -15,5 +15,5 @@ def final_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """The transactions that have a final label. Both sides are unique by id, so there is no skew."""
+    """The transactions that have a final label. Ids are unique on both sides, so none is hot."""
     return transactions.join(final_labels(labels), "txn_id")

@@ -18,12 +18,13 @@ def decode(messages: DataFrame) -> DataFrame:
     members = F.col("members")
     fields = {name: members[name] for name in payloads.MEMBER_TYPES}
     fields["amount"] = payloads.number(fields["amount"])
+    reason = F.when(members.isNull(), BAD_PAYLOAD).otherwise(reject_reason())
     return (
         spread(messages, "message_id")
         .select("*", _once(payloads.transaction_members("payload")).alias("members"))
         .withColumns(fields)
         .select("*", _once(parse_instant(F.col("timestamp"))).alias("event_ts"))
-        .withColumn("reject_reason", F.when(members.isNull(), BAD_PAYLOAD).otherwise(reject_reason()))
+        .withColumn("reject_reason", reason)
         .drop("members")
     )
 
@@ -56,7 +57,7 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """A ``message_id`` and ``payload`` per alert. The payload's ``id`` lets readers drop resends."""
+    """A ``message_id`` and ``payload`` per alert. Its ``id`` member lets readers drop resends."""
     members = [name for name in ALERT_ROW.names if name != "created_at"]
     return alerts.select(
         F.col("id").alias("message_id"), payloads.encode(*members).alias("payload")

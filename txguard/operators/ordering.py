@@ -128,7 +128,7 @@ class KeyOrder:
     def running(
         self, rows: DataFrame, totals: Mapping[str, Total], within: Sequence[str] = ()
     ) -> DataFrame:
-        """Add each total, including the row itself, over the key's rows that agree on ``within``."""
+        """Add each total, up to and including the row, per key and value of ``within``."""
 
         def before_slice(name: str, total: Total) -> Column:
             order = F.desc(SLICE) if total.backwards else F.asc(SLICE)

@@ -32,7 +32,9 @@ def range_totals(
     and ``local_events`` counts the events at the range's own.
     """
     shared = ["user_id", "location"] if also_local else ["user_id"]
-    ends = F.array(_marker(_OPENS, "start_ts", F.lit(None)), _marker(_CLOSES, "end_ts", F.col("end_id")))
+    ends = F.array(
+        _marker(_OPENS, "start_ts", F.lit(None)), _marker(_CLOSES, "end_ts", F.col("end_id"))
+    )
     timeline = events.select(
         *shared, *EVENT_ORDER, F.lit(_EVENT).alias("kind"), *sums.values()
     ).unionByName(ranges.select(*shared, "range_id", F.inline(ends)), allowMissingColumns=True)

@@ -114,21 +114,19 @@ def inject_impossible_travel(
     chosen = draws.uniform("plant travel") < share
     rows = transactions.select(*TRANSACTION.names)
 
-    slack_us = micros_between("prev.event_ts", "next.event_ts") - (
-        F.col("txn_id") > F.col("next.txn_id")
-    ).cast("int")
+    # Landing on the next row's instant keeps the order only if this row has the smaller id.
+    loses_tie = (F.col("txn_id") > F.col("next.txn_id")).cast("int")
+    slack_us = micros_between("prev.event_ts", "next.event_ts") - loses_tie
     room = F.least(F.floor(slack_us / micros(MINUTE)), F.lit(rules.travel_window // MINUTE))
     abroad = F.array_remove(_texts(locations), F.col("prev.location"))
     travels = F.coalesce(~F.col("prev.chosen") & (room > 0) & (F.size(abroad) > 0), F.lit(False))
     delay_us = (1 + draws.below("minutes", room)) * micros(MINUTE)
-
-    def planted(column: str, travelling: Column) -> Column:
-        return F.when(travels, travelling).otherwise(F.col(column))
+    arrival = F.timestamp_micros(F.unix_micros("prev.event_ts") + delay_us)
 
     altered = _chosen_with_neighbours(rows, chosen).withColumns(
         {
-            "event_ts": planted("event_ts", F.timestamp_micros(F.unix_micros("prev.event_ts") + delay_us)),
-            "location": planted("location", draws.choice("abroad", abroad)),
+            "event_ts": F.when(travels, arrival).otherwise(F.col("event_ts")),
+            "location": F.when(travels, draws.choice("to", abroad)).otherwise(F.col("location")),
             "amount": F.when(travels, F.col("amount")).otherwise(_high_amount(draws, rules)),
             "injected_reason": F.when(travels, IMPOSSIBLE_TRAVEL).otherwise(HIGH_VALUE),
         }
@@ -146,10 +144,11 @@ def traffic_with_fraud(
     rules: Rules = Rules(),
     seed: int = SEED,
 ) -> DataFrame:
-    """Ordinary traffic in which about ``fraud_share`` of the rows are planted fraud of either kind."""
+    """Ordinary traffic in which about ``fraud_share`` of the rows are planted fraud."""
     ordinary = synthesize(spark, count, start, per_second=per_second, seed=seed)
     rows = inject_impossible_travel(ordinary, COUNTRIES, fraud_share / 2, rules, seed)
-    return inject_high_value(rows, fraud_share / (2 - fraud_share), rules, seed)
+    share_of_the_rest = (fraud_share / 2) / (1 - fraud_share / 2)
+    return inject_high_value(rows, share_of_the_rest, rules, seed)
 
 
 def _chosen_with_neighbours(rows: DataFrame, chosen: Column) -> DataFrame:
@@ -159,10 +158,15 @@ def _chosen_with_neighbours(rows: DataFrame, chosen: Column) -> DataFrame:
     """
     neighbour = F.struct(*EVENT_ORDER, "location", chosen.alias("chosen"))
     linked = with_previous(rows, ["user_id"], EVENT_ORDER, prev=neighbour)
-    subjects = F.array(F.when(chosen, F.col("txn_id")), F.when(F.col("prev.chosen"), F.col("prev.txn_id")))
+    follows_chosen = F.col("prev.chosen")
+    subjects = F.array(
+        F.when(chosen, F.col("txn_id")), F.when(follows_chosen, F.col("prev.txn_id"))
+    )
     is_subject = F.col("subject") == F.col("txn_id")
     return (
-        linked.withColumn("subject", F.explode(F.array_compact(subjects)))
+        linked.where(chosen | follows_chosen)
+        .withColumn("subject", F.explode(subjects))
+        .where(F.isnotnull("subject"))
         .groupBy("subject")
         .agg(
             F.max(F.when(is_subject, F.struct(*linked.columns))).alias("row"),

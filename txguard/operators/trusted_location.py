@@ -74,19 +74,21 @@ def _walk(rows: DataFrame, group: Sequence[str], window: timedelta) -> DataFrame
     """Add the trusted row in force at each row of a group; a trusted row gets itself."""
     window_us = micros(window)
 
+    # Nested functions are shipped by value, so executors do not need this package installed.
     def values(column: pa.Array) -> list:
         return column.to_numpy(zero_copy_only=False).tolist()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_group, trusted = None, ()
+        current_group = trusted = trusted_us = trusted_place = None
         for batch in batches:
             groups = zip(*(values(batch[name]) for name in group))
             columns = batch["event_ts"].cast(pa.int64()), batch["txn_id"], batch["location"]
             in_force = []
             for row_group, row in zip(groups, zip(*map(values, columns))):
                 at_us, _, place = row
-                if row_group != current_group or place == trusted[2] or at_us > trusted[0] + window_us:
-                    current_group, trusted = row_group, row
+                is_first = row_group != current_group
+                if is_first or place == trusted_place or at_us - trusted_us > window_us:
+                    current_group, trusted, trusted_us, trusted_place = row_group, row, at_us, place
                 in_force.append(trusted)
             for name, source, column in zip(_TRUSTED, _ROW, zip(*in_force)):
                 batch = batch.append_column(name, pa.array(column, batch[source].type))
@@ -94,4 +96,5 @@ def _walk(rows: DataFrame, group: Sequence[str], window: timedelta) -> DataFrame
 
     types = {field.name: field.dataType for field in rows.schema}
     schema = schema_of(**types, **{new: types[old] for new, old in zip(_TRUSTED, _ROW)})
-    return rows.repartition(*group).sortWithinPartitions(*group, *EVENT_ORDER).mapInArrow(walk, schema)
+    in_order = rows.repartition(*group).sortWithinPartitions(*group, *EVENT_ORDER)
+    return in_order.mapInArrow(walk, schema)

@@ -19,7 +19,7 @@ BOOKED_VERDICT = ["id", "ledger", *PAYMENT_COLUMNS, "fraud_reason"]
 
 
 def classify_transactions(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
-    """Every bookable transaction's verdict in event time, with the previous row that it rests on."""
+    """Every bookable transaction's verdict in event time, with the row that it rests on."""
     transactions = WalletData(spark, data_dir).transactions()
     return classify(transactions.select(*TRANSACTION.names), rules)
 
@@ -39,7 +39,9 @@ def merge_into_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select("txn_id", "ledger", "user_id", "timestamp", "amount", "fraud_reason")
 
 
-def reclassify_one_day(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 6)) -> DataFrame:
+def reclassify_one_day(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 3, 6)
+) -> DataFrame:
     """Redo one event day's verdicts, as after an outage or a rule fix."""
     transactions = WalletData(spark, data_dir).transactions()
     return repairs.reclassify_day(transactions, day, scratch_folder(spark, "verdicts"))
@@ -54,7 +56,8 @@ def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_seen_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the detector's state from the ledgers, for when a checkpoint is lost."""
-    return repairs.rebuild_state(WalletData(spark, data_dir).history(), scratch_folder(spark, "state"))
+    history = WalletData(spark, data_dir).history()
+    return repairs.rebuild_state(history, scratch_folder(spark, "state"))
 
 
 def merge_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txguard.functions.instants import WEEK
 from txguard.functions.payloads import utf8_text
 from txguard.jobs import loading
 from txguard.operators import messages, synthetic
 from txguard.schemas import MONEY, VALIDATED_ROW
 from txguard.session import run_together
 from txguard.sources.scratch import scratch_folder
-from txguard.sources.wallet import WalletData
 from txguard.sources.topics import MessageFolder
+from txguard.sources.wallet import WalletData
 from txguard.streaming.forwarding import AlertForwarder
-from txguard.streaming.replay import WEEK, Recording, replay
+from txguard.streaming.replay import Recording, replay
 
 LOAD_TIME = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages as typed fields with an event time. Only those without a readable time are lost."""
+    """Raw messages as typed fields with an event time, less those that have no readable time."""
     decoded = messages.decode(WalletData(spark, data_dir).messages())
     return decoded.where(F.isnotnull("event_ts")).select(
         "message_id", "user_id", "timestamp", "event_ts", "merchant_category", "amount", "location"
@@ -36,7 +37,9 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", "topic_partition", "topic_offset", "reject_reason", size)
 
 
-def conform_to_ledger(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def conform_to_ledger(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Every row of the typed feed, either in ledger form or with the reason why it cannot be."""
     feed = WalletData(spark, data_dir).feed()
     accepted, rejected = loading.conform(feed, scratch_folder(spark, "conformed"), load_time)
@@ -74,8 +77,10 @@ def publish_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def synthesize_transactions(spark: SparkSession, data_dir: str, start: datetime = LOAD_TIME) -> DataFrame:
-    """Clean background traffic as large as the real feed, in its commonest categories and countries."""
+def synthesize_transactions(
+    spark: SparkSession, data_dir: str, start: datetime = LOAD_TIME
+) -> DataFrame:
+    """Clean traffic as large as the real feed, in its commonest categories and countries."""
     feed = WalletData(spark, data_dir).feed()
     count, categories, locations = run_together(
         spark,

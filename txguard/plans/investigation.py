@@ -51,7 +51,7 @@ def travel_any_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_from_trusted_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The travel rule without flagged rows as evidence, so a theft abroad spares the owner at home."""
+    """The travel rule without flagged rows as evidence, which spares the owner after a theft."""
     return travel_from_trusted(WalletData(spark, data_dir).transactions())
 
 

@@ -157,7 +157,9 @@ WHERE z_score > 4
 
 FIRST_SEEN_LOCATIONS = f"""
 WITH {VALID},
-known AS (SELECT user_id, list(DISTINCT location) AS places FROM validated_transactions GROUP BY ALL)
+known AS (
+    SELECT user_id, list(DISTINCT location) AS places FROM validated_transactions GROUP BY ALL
+)
 SELECT user_id, location, first(txn_id ORDER BY event_ts, txn_id) AS first_txn_id,
        min(event_ts) AS first_ts, count(*) AS txn_count, len(places) AS known_locations
 FROM valid
@@ -180,7 +182,9 @@ holdings AS (
 
 FRAUD_RINGS = f"""
 WITH RECURSIVE {_HOLDINGS},
-links AS (SELECT DISTINCT a.user_id, b.user_id AS other FROM holdings a JOIN holdings b USING (mark)),
+links AS (
+    SELECT DISTINCT a.user_id, b.user_id AS other FROM holdings a JOIN holdings b USING (mark)
+),
 reached AS (
     SELECT user_id, user_id AS origin FROM holdings
     UNION

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.analytics.audits import verdict_differences
-from txguard.functions.instants import DAY
+from txguard.functions.instants import DAY, WEEK
 from txguard.plans.detection import BOOKED_VERDICT
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
@@ -26,7 +26,7 @@ from txguard.streaming.lateness import (
     ShadowDetector,
     UserTracker,
 )
-from txguard.streaming.replay import WEEK, Recording, replay
+from txguard.streaming.replay import Recording, replay
 from txguard.streaming.sessions import UserSessions
 from txguard.streaming.windows import CategoryHours, UserBursts
 

@@ -16,7 +16,9 @@ from txguard.sources.wallet import WalletData
 RUN_TIME = datetime(2025, 3, 3, 6, tzinfo=UTC)
 
 
-def reconciliation_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def reconciliation_report(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run the scheduled reports, and show the reconciliation as it was written."""
     job = Reports(ParquetLedgers(spark, data_dir), scratch_folder(spark, "reports"))
     job.run(run_time)

@@ -20,7 +20,7 @@ CUTOFF = datetime(2025, 3, 8, tzinfo=UTC)
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Train and save a model on what was known at ``cutoff``, and score the transactions after it."""
+    """Train and save a model on what was known at a cutoff, and score the later transactions."""
     data = WalletData(spark, data_dir)
     rows = materialize(with_behaviour(data.transactions(), EVENT_ORDER), "behaviour")
     model = FraudModel.train(rows, data.labels(), cutoff)
@@ -29,8 +29,10 @@ def fraud_score_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUT
     return model.score(later).select("txn_id", "user_id", "score")
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Live scores from a saved model beside its offline scores, for arrivals from ``cutoff`` on."""
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Live scores from a saved model beside its offline scores, for arrivals after a cutoff."""
     data = WalletData(spark, data_dir)
     folder = scratch_folder(spark, "live-scoring")
     is_later = F.col("received_at") >= instant(cutoff)
@@ -39,8 +41,9 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, cutoff: datetime =
 
     scorer = LiveScorer(spark, folder, f"{folder}/model")
     replay(scorer, Recording(data.transactions()), every=SEVERAL_DAYS)
-    offline = scorer.model.score(rows.where(is_later)).select("txn_id", F.col("score").alias("batch_score"))
-    return scorer.scores.read().where(is_later).drop("received_at").join(offline, "txn_id")
+    live = scorer.scores.read().where(is_later).select("txn_id", "user_id", "score")
+    offline = scorer.model.score(rows.where(is_later))
+    return live.join(offline.select("txn_id", F.col("score").alias("batch_score")), "txn_id")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,11 @@ objects AS (
     FROM (SELECT *, try(decode(payload)) AS text FROM wallet_messages)
 )"""
 
-DECODED = rf"""{OBJECTS},
+_DATE = r"\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
+_ZONE = r"(Z|[+-]\d\d:\d\d)"
+
+DECODED = f"""{OBJECTS},
 members AS (
     SELECT * EXCLUDE (text),
            body ->> 'user_id' AS user_id,
@@ -116,20 +120,16 @@ members AS (
     FROM objects
 ),
 timed AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(
-                    timestamp,
-                    '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?)?'
-                )
-                THEN {at_micros("epoch_us(TRY_CAST(timestamp AS TIMESTAMP))")} END AS local_ts,
-           regexp_extract(timestamp, ':\d\d(?:\.\d+)?([+-])(\d\d):(\d\d)$', ['sign', 'h', 'm']) AS zone
+    SELECT *, regexp_full_match(timestamp, '{_DATE}{_CLOCK}{_ZONE}') AS has_zone,
+           regexp_full_match(timestamp, '{_DATE}({_CLOCK})?') AS lacks_zone
     FROM members
 ),
 decoded AS (
     SELECT *, CASE WHEN body IS NULL THEN 'bad_payload' {FIELD_FAULTS} END AS reject_reason
     FROM (
-        SELECT *, CASE WHEN zone.sign = '' THEN local_ts
-                       WHEN local_ts IS NOT NULL THEN TRY_CAST(timestamp AS TIMESTAMPTZ)
+        SELECT *, CASE WHEN has_zone THEN TRY_CAST(timestamp AS TIMESTAMPTZ)
+                       WHEN lacks_zone
+                           THEN {at_micros("epoch_us(TRY_CAST(timestamp AS TIMESTAMP))")}
                   END AS event_ts
         FROM timed
     )

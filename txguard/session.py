@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch uses more generated classes than the default 100, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python stack frame for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

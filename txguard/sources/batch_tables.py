@@ -88,7 +88,9 @@ class VersionedTable:
 
     def load(self, version: int) -> tuple[DataFrame, dict[str, Any]]:
         """The rows and values of a version. Version -1 is the empty table before the first."""
-        note = self._note(version) if version >= 0 else {"version": -1, "has_rows": False, "values": {}}
+        if version < 0:
+            return empty_table(self.spark, self.schema), {}
+        note = self._note(version)
         if note is None or note["version"] != version:
             raise FileNotFoundError(f"{self.path} does not hold version {version}")
         if not note["has_rows"]:

@@ -16,7 +16,7 @@ from txguard.sources.tables import read_or_empty
 # Wait for every replica, retry five times, and batch for up to 100 ms.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "100"}
 
-# A message id is the partition followed by this many bits of offset: unique, and the same on replay.
+# A message id is the partition followed by this many bits of offset, so a replay keeps it.
 OFFSET_BITS = 48
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import micros_between
+from txguard.functions.instants import from_epoch, micros_between
 from txguard.schemas import schema_of
 from txguard.session import in_few_files, persisted
 from txguard.sources.batch_tables import AppendTable
@@ -61,10 +61,11 @@ class ConfirmedCases(StreamJob):
             F.min("labelled_at").alias("confirmed_at")
         )
         with persisted(earliest):
-            count, first_us = earliest.agg(F.count("*"), F.unix_micros(F.min("received_at"))).first()
+            oldest = F.unix_micros(F.min("received_at"))
+            count, oldest_us = earliest.agg(F.count("*"), oldest).first()
             if not count:
                 return
-            recent = F.col("confirmed_at") >= F.timestamp_micros(F.lit(first_us))
+            recent = F.col("confirmed_at") >= from_epoch(oldest_us)
             reported = self.cases.read_before(batch_id).where(recent)
             cases = earliest.join(reported, "txn_id", "left_anti").withColumn(
                 "delay_us", micros_between("received_at", "confirmed_at")

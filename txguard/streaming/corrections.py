@@ -55,7 +55,9 @@ class VerdictCorrector(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self.verdicts = UpsertTable(spark, f"{folder}/verdicts", VERDICT_ROW, ["txn_id"], "event_date")
+        self.verdicts = UpsertTable(
+            spark, f"{folder}/verdicts", VERDICT_ROW, key=["txn_id"], partition="event_date"
+        )
         self.changes = AppendTable(spark, f"{folder}/changes", CHANGE_ROW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

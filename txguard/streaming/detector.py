@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
 
@@ -70,30 +71,31 @@ class Detector(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = self.memory.before(batch_id)
-        with persisted(messages.decode(batch).drop("timestamp")) as decoded:
+        with ExitStack() as caches:
+            decoded = caches.enter_context(persisted(messages.decode(batch).drop("timestamp")))
             accepted, rejected = messages.accepted(decoded), messages.rejected(decoded)
-            with (
-                persisted(before.judge(accepted, self.rules)) as judged,
-                persisted(_account(judged, before.late(accepted), rejected)) as figures,
-            ):
-                counts, newest_us = _summarize(figures)
-                watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
-                ledger_rows = self._ledger_rows(judged)
-                alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
-                book = partial(self.ledgers.book, batch=self.batch_label(batch_id))
-                outputs = [
-                    (partial(book, ALERTS), ledger_rows[ALERTS], alerts),
-                    (partial(book, VALIDATED), ledger_rows[VALIDATED], counts[CLEARED]),
-                    (partial(self.late.append, batch=batch_id), before.late(accepted), counts[LATE]),
-                    (partial(self.quarantine.append, batch=batch_id), rejected, counts[REJECTED]),
-                ]
-                run_together(
-                    self.spark,
-                    partial(self.memory.update, batch_id, before, accepted, watermark),
-                    *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
-                )
-                if counts:
-                    self.audit.append(figures.coalesce(1), batch_id)
+            late = before.late(accepted)
+            judged = caches.enter_context(persisted(before.judge(accepted, self.rules)))
+            figures = caches.enter_context(persisted(_account(judged, late, rejected)))
+
+            counts, newest_us = _summarize(figures)
+            alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
+            watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
+            ledger_rows = self._ledger_rows(judged)
+            book = partial(self.ledgers.book, batch=self.batch_label(batch_id))
+            outputs = [
+                (partial(book, ALERTS), ledger_rows[ALERTS], alerts),
+                (partial(book, VALIDATED), ledger_rows[VALIDATED], counts[CLEARED]),
+                (partial(self.late.append, batch=batch_id), late, counts[LATE]),
+                (partial(self.quarantine.append, batch=batch_id), rejected, counts[REJECTED]),
+            ]
+            run_together(
+                self.spark,
+                partial(self.memory.update, batch_id, before, accepted, watermark),
+                *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
+            )
+            if counts:
+                self.audit.append(figures.coalesce(1), batch_id)
         logger.info(
             "batch %d: %d to %s, %d to %s, %d late, %d rejected",
             batch_id, alerts, ALERTS, counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],

@@ -9,7 +9,13 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType, Timest
 from txguard.functions.instants import micros_between, shifted, utc_date
 from txguard.functions.rules import LATE, verdict
 from txguard.operators.classify import classify
-from txguard.schemas import RECEIVED_TRANSACTION, TRANSACTION, TRANSACTION_FIELDS, VERDICT, schema_of
+from txguard.schemas import (
+    RECEIVED_TRANSACTION,
+    TRANSACTION,
+    TRANSACTION_FIELDS,
+    VERDICT,
+    schema_of,
+)
 from txguard.session import persisted, run_together
 from txguard.settings import Rules, StreamTiming
 from txguard.sources.batch_tables import AppendTable, VersionedTable
@@ -84,7 +90,9 @@ class RepeatFilter(_WatermarkJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen, watermark = self._before(batch_id)
         arrived = batch.where(~watermark.has_passed()).select(*TRANSACTION.names)
-        copies = arrived.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
+        copies = arrived.withColumn("is_new", F.lit(True)).union(
+            seen.withColumn("is_new", F.lit(False))
+        )
         distinct = copies.groupBy(*TRANSACTION_FIELDS).agg(
             F.min("txn_id").alias("txn_id"), F.bool_and("is_new").alias("is_new")
         )
@@ -128,7 +136,7 @@ class EventTimeDetector(_WatermarkJob):
         run_together(self.spark, release, partial(self._carry, batch_id, needed, advanced))
 
     def finish(self) -> None:
-        """Judge the rows still waiting. Call it once the input has ended and the query is stopped."""
+        """Judge the rows still waiting. Call it when the input has ended and the query stopped."""
         next_batch = self.state.latest_version() + 1
         carried, watermark = self._before(next_batch)
         waiting = classify(carried, self.rules).where(~watermark.has_passed())
@@ -168,8 +176,8 @@ class ShadowDetector(UserTracker):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def record() -> None:
             before = self.memory.before(batch_id)
-            judged = before.judge(batch, self.rules).select("txn_id", verdict().alias("live_verdict"))
+            judged = before.judge(batch, self.rules).select("txn_id", verdict())
             late = before.late(batch).select("txn_id", F.lit(LATE))
-            self.verdicts.append(judged.union(late), batch_id)
+            self.verdicts.append(judged.union(late).toDF(*LIVE_VERDICT.names), batch_id)
 
         run_together(self.spark, record, partial(super().process, batch, batch_id))

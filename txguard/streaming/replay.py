@@ -11,8 +11,6 @@ from txguard.session import run_together
 from txguard.sources import files
 from txguard.streaming.job import StreamJob
 
-WEEK = timedelta(weeks=1)
-
 _DELIVERY = "delivery"
 
 

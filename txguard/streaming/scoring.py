@@ -30,6 +30,8 @@ class LiveScorer(StreamJob):
         habits, _ = self.habits.load(batch_id - 1)
 
         def score() -> None:
-            self.scores.append(self.model.score(with_behaviour(batch, ARRIVAL_ORDER, habits)), batch_id)
+            rows = with_behaviour(batch, ARRIVAL_ORDER, habits)
+            self.scores.append(self.model.score(rows), batch_id)
 
-        run_together(self.spark, score, partial(self.habits.write, batch_id, updated_habits(batch, habits)))
+        remember = partial(self.habits.write, batch_id, updated_habits(batch, habits))
+        run_together(self.spark, score, remember)

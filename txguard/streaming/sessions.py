@@ -48,7 +48,9 @@ class UserSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.table = UpsertTable(spark, f"{folder}/sessions", SESSION_ROW, ["user_id", *_BOUNDS], "last_date")
+        self.table = UpsertTable(
+            spark, f"{folder}/sessions", SESSION_ROW, ["user_id", *_BOUNDS], partition="last_date"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = spans(
@@ -60,7 +62,8 @@ class UserSessions(StreamJob):
             F.sum(to_cents()).alias("amount"),
         )
         with persisted(arrived):
-            pieces = arrived.unionByName(self._within_reach(arrived, batch_id), allowMissingColumns=True)
+            stored = self._within_reach(arrived, batch_id)
+            pieces = arrived.unionByName(stored, allowMissingColumns=True)
             self.table.upsert(self._merge(pieces).hint("rebalance", "last_date"), batch_id)
 
     def read(self) -> DataFrame:

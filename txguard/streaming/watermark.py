@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txguard.functions.instants import MILLISECOND, micros
+from txguard.functions.instants import MILLISECOND, from_epoch, micros
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Watermark:
     epoch_us: int | None = None
 
     def timestamp(self) -> Column:
-        return F.timestamp_micros(F.lit(self.epoch_us).cast("bigint"))
+        return from_epoch(self.epoch_us)
 
     def has_passed(self, time: Column | str = "event_ts") -> Column:
         """True at or before the watermark. Nothing has passed until there is one."""

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
 
 from txguard.functions.instants import HOUR, micros, utc_date
 from txguard.functions.money import to_cents
@@ -37,11 +37,18 @@ BURST = schema_of(
 
 
 class _WindowJob(StreamJob):
+    """Upserts the windows that a batch changed. Rows are identified by ``group`` and window."""
+
     output_mode = "update"
+    schema: StructType
+    group: str
 
-    def __init__(self, table: UpsertTable, folder: str, horizon: timedelta | None) -> None:
-        super().__init__(table.spark, folder)
-        self.table, self.horizon = table, horizon
+    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta | None = None) -> None:
+        super().__init__(spark, folder)
+        self.horizon = horizon
+        self.table = UpsertTable(
+            spark, f"{folder}/windows", self.schema, [self.group, "window_start"], "window_date"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         start = F.col("window.start")
@@ -52,15 +59,15 @@ class _WindowJob(StreamJob):
         return self.table.read().drop("window_date")
 
     def _bounded(self, stream: DataFrame, time: str) -> DataFrame:
-        return stream if self.horizon is None else stream.withWatermark(time, _interval(self.horizon))
+        if self.horizon is None:
+            return stream
+        return stream.withWatermark(time, _interval(self.horizon))
 
 
 class CategoryHours(_WindowJob):
     """Alert counts and money per hour and merchant category, from a stream of alerts."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta | None = None) -> None:
-        key = ["window_start", "merchant_category"]
-        super().__init__(UpsertTable(spark, f"{folder}/hours", CATEGORY_HOUR, key, "window_date"), folder, horizon)
+    schema, group = CATEGORY_HOUR, "merchant_category"
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         alerts = self._bounded(super().plan(*streams), "timestamp")
@@ -76,6 +83,8 @@ class CategoryHours(_WindowJob):
 class UserBursts(_WindowJob):
     """The sliding windows in which a user made at least ``min_count`` bookable transactions."""
 
+    schema, group = BURST, "user_id"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -85,8 +94,7 @@ class UserBursts(_WindowJob):
         min_count: int = 5,
         horizon: timedelta | None = None,
     ) -> None:
-        key = ["user_id", "window_start"]
-        super().__init__(UpsertTable(spark, f"{folder}/bursts", BURST, key, "window_date"), folder, horizon)
+        super().__init__(spark, folder, horizon)
         self.length, self.slide, self.min_count = length, slide, min_count
 
     def plan(self, *streams: DataFrame) -> DataFrame:
