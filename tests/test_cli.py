@@ -51,6 +51,12 @@ def test_publish_then_run_everything_against_a_database(spark, folder, run, awkw
     assert fraud_attempts(f"{folder}/reports") == flagged.count()
 
 
+def test_a_mistyped_ledger_folder_does_not_zero_the_reports(run, folder):
+    with pytest.raises(SystemExit, match="neither ledger"):
+        run("report --ledgers @/typo --reports @/reports")
+    assert not Path(folder, "reports").exists()
+
+
 def test_help_describes_every_plan(run, capsys):
     with pytest.raises(SystemExit):
         run("query --help")

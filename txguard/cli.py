@@ -48,7 +48,10 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Replace the reconciliation and fraud-by-category reports. Schedule it every six hours."""
-    Reports(_ledgers(spark, args), args.reports).run(args.run_time or _now(), args.resume)
+    ledgers = _ledgers(spark, args)
+    if not any(map(ledgers.exists, schemas.LEDGERS)):
+        raise SystemExit("found neither ledger, so the reports were left as they are")
+    Reports(ledgers, args.reports).run(args.run_time or _now(), args.resume)
 
 
 def run_all(spark: SparkSession, args: Arguments) -> None:

@@ -81,7 +81,7 @@ def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding ten-minute windows in which a user paid five times or more."""
-    return _over_feed(UserBursts, spark, data_dir, SEVERAL_DAYS).read()
+    return _over_feed(UserBursts, spark, data_dir, SEVERAL_DAYS).table.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud-by-category report by the hour, kept up to date as alerts are booked."""
     job = CategoryHours(spark, scratch_folder(spark, "category-hours"))
     replay(job, Recording(WalletData(spark, data_dir).alerts(), "created_at"), every=WEEK)
-    return job.read()
+    return job.table.read()
 
 
 def stream_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:

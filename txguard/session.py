@@ -1,5 +1,6 @@
 """Spark session helpers. The library works on any session; ``build_session`` is a convenience."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
 }
 
 _ROWS_PER_FILE = 250_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(
@@ -43,8 +46,19 @@ def is_local(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is meant to keep busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the shuffle partitions for the block. A stream started in it keeps the number."""
+    with _SETTINGS_LOCK:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -41,14 +41,14 @@ class UpsertTable:
     """A batch writes only the rows it changes, and readers take each key's newest version.
 
     Rewriting partitions instead would cost a whole day of data for every late row.
-    ``partition`` names a date column that never changes for a key.
+    ``partition`` may name a date column that never changes for a key.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    partition: str
+    partition: str | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.names).write.parquet(

@@ -19,6 +19,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that start with ``prefix``."""
     file_system, location = _resolve(spark, folder)

@@ -29,6 +29,15 @@ class Database:
     connections: int = 8
     rows_per_trip: int = 10_000
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        try:
+            self._reader(spark, table).load()
+        except (Py4JJavaError, PySparkException) as error:
+            if _sql_state(error) in _MISSING_TABLE_STATES:
+                return False
+            raise
+        return True
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows, creating the table if needed. Without rows, nothing is touched."""
         if not rows.isEmpty():
@@ -40,7 +49,7 @@ class Database:
             least, greatest = rows.agg(F.min("id"), F.max("id")).first()
             if least is None:
                 return
-            if self._exists(rows.sparkSession, table):
+            if self.has_table(rows.sparkSession, table):
                 stored = self._scan(rows.sparkSession, table, least, greatest)
                 known = stored.where(F.col("id").between(least, greatest)).select("id")
                 rows = rows.join(known, "id", "left_anti")
@@ -48,7 +57,7 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """The whole table, split between connections by ranges of ``id``."""
-        if not self._exists(spark, table):
+        if not self.has_table(spark, table):
             return empty_table(spark, schema)
         bounds = f'(SELECT MIN("id") AS least_id, MAX("id") AS greatest_id FROM {table}) bounds'
         least, greatest = self._reader(spark, bounds).load().first()
@@ -76,15 +85,6 @@ class Database:
             numPartitions=self.connections,
         )
 
-    def _exists(self, spark: SparkSession, table: str) -> bool:
-        try:
-            self._reader(spark, table).load()
-        except (Py4JJavaError, PySparkException) as error:
-            if _sql_state(error) in _MISSING_TABLE_STATES:
-                return False
-            raise
-        return True
-
 
 def scratch_table(spark: SparkSession, purpose: str) -> tuple[Database, str]:
     """A database and an unused table name in it, for trial runs.

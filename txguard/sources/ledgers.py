@@ -20,6 +20,10 @@ class Ledgers(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def exists(self, ledger: str) -> bool:
+        """Whether anything was ever booked into one ledger."""
+
     @abstractmethod
     def read(self, ledger: str) -> DataFrame:
         """All rows of one ledger; none if nothing was ever booked."""
@@ -49,8 +53,11 @@ class ParquetLedgers(Ledgers):
     def path(self, ledger: str) -> str:
         return f"{self.folder}/{ledger}.parquet"
 
+    def exists(self, ledger: str) -> bool:
+        return files.exists(self.spark, self.path(ledger))
+
     def read(self, ledger: str) -> DataFrame:
-        if not files.exists(self.spark, self.path(ledger)):
+        if not self.exists(ledger):
             return empty_table(self.spark, LEDGERS[ledger])
         reader = self.spark.read.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
         return reader.parquet(self.path(ledger))
@@ -73,6 +80,9 @@ class DatabaseLedgers(Ledgers):
     spark: SparkSession
     database: Database
 
+    def exists(self, ledger: str) -> bool:
+        return self.database.has_table(self.spark, ledger)
+
     def read(self, ledger: str) -> DataFrame:
         return self.database.read(self.spark, ledger, LEDGERS[ledger])
 

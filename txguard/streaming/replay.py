@@ -1,17 +1,21 @@
 """Replaying stored tables as streams, for backtests and for catching up after an outage."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from txguard.functions.instants import DAY, period_number
-from txguard.session import run_together
+from txguard.session import at_most_partitions, run_together
 from txguard.sources import files
 from txguard.streaming.job import StreamJob
 
 _DELIVERY = "delivery"
+_BYTES_PER_PARTITION = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -32,27 +36,38 @@ def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> No
     homes = [f"{job.folder}/replay/{number}" for number in range(len(recordings))]
     run_together(spark, *(partial(_stage, *pair, every) for pair in zip(recordings, homes)))
 
-    pending = sorted(
-        (int(name.removeprefix(f"{_DELIVERY}=")), home, name)
-        for home in homes
-        for name in files.list_names(spark, f"{home}/pending", f"{_DELIVERY}=")
-    )
-    streams = (
-        spark.readStream.schema(recording.rows.schema)
-        .option("recursiveFileLookup", True)
-        .parquet(f"{home}/inbox")
-        for recording, home in zip(recordings, homes)
-    )
-    query = job.start(*streams)
+    pending = defaultdict(list)
+    for home in homes:
+        for name in files.list_names(spark, f"{home}/pending", f"{_DELIVERY}="):
+            period = int(name.removeprefix(f"{_DELIVERY}="))
+            pending[period].append((f"{home}/pending/{name}", f"{home}/inbox/{name}"))
+
+    query = _start(job, recordings, homes)
     try:
         query.processAllAvailable()
-        for _, home, name in pending:
-            files.move(spark, f"{home}/pending/{name}", f"{home}/inbox/{name}")
+        for period in sorted(pending):
+            for source, target in pending[period]:
+                files.move(spark, source, target)
             query.processAllAvailable()
     finally:
         query.stop()
 
 
+def _start(job: StreamJob, recordings: Sequence[Recording], homes: Sequence[str]) -> StreamingQuery:
+    """Every state partition costs a commit per batch, so a small replay gets only one per core."""
+    spark = job.spark
+    streams = [
+        spark.readStream.schema(recording.rows.schema)
+        .option("recursiveFileLookup", True)
+        .parquet(f"{home}/inbox")
+        for recording, home in zip(recordings, homes)
+    ]
+    size = sum(files.size_in_bytes(spark, home) for home in homes)
+    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    with at_most_partitions(spark, useful):
+        return job.start(*streams)
+
+
 def _stage(recording: Recording, home: str, every: timedelta) -> None:
     spark = recording.rows.sparkSession
     files.make_folder(spark, f"{home}/inbox")

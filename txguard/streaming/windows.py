@@ -8,9 +8,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from txguard.functions.instants import HOUR, micros, utc_date
+from txguard.functions.instants import HOUR, micros
 from txguard.functions.money import to_cents
 from txguard.functions.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 from txguard.schemas import MONEY_TOTAL, schema_of
@@ -24,7 +24,6 @@ CATEGORY_HOUR = schema_of(
     travel_alerts=LongType(),
     high_value_alerts=LongType(),
     fraud_amount=MONEY_TOTAL,
-    window_date=DateType(),
 )
 BURST = schema_of(
     user_id=StringType(),
@@ -32,7 +31,6 @@ BURST = schema_of(
     txn_count=LongType(),
     locations=LongType(),
     amount=MONEY_TOTAL,
-    window_date=DateType(),
 )
 
 
@@ -46,17 +44,11 @@ class _WindowJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta | None = None) -> None:
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.table = UpsertTable(
-            spark, f"{folder}/windows", self.schema, [self.group, "window_start"], "window_date"
-        )
+        key = [self.group, "window_start"]
+        self.table = UpsertTable(spark, f"{folder}/windows", self.schema, key)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        start = F.col("window.start")
-        rows = batch.withColumns({"window_start": start, "window_date": utc_date(start)})
-        self.table.upsert(rows.hint("rebalance", "window_date"), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("window_date")
+        self.table.upsert(batch.withColumn("window_start", F.col("window.start")), batch_id)
 
     def _bounded(self, stream: DataFrame, time: str) -> DataFrame:
         if self.horizon is None:
