@@ -9,6 +9,7 @@ from txguard.cli import main
 from txguard.plans.catalog import all_plans
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.topics import MessageFolder
+from txguard.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -51,6 +52,22 @@ def test_publish_then_run_everything_against_a_database(spark, folder, run, awkw
     assert fraud_attempts(f"{folder}/reports") == flagged.count()
 
 
+def test_upkeep_commands(spark, folder, run, awkward_dir):
+    table = f"--table {awkward_dir}/wallet_txns.parquet"
+    run(f"merge {table} --ledgers @/ledgers")
+    run("load-warehouse --ledgers @/ledgers --warehouse @/warehouse")
+    run("running-totals --ledgers @/ledgers --totals @/totals --run-time 2999-01-01")
+    booked = ParquetLedgers(spark, f"{folder}/ledgers").history().count()
+    (totals,) = records(spark.read.parquet(f"{folder}/totals"))
+    assert Warehouse(spark, f"{folder}/warehouse").history().count() == booked > 0
+    assert totals["new_validated"] + totals["new_alerts"] == booked
+
+    run(f"reclassify {table} --day 2025-03-07 --verdicts @/verdicts")
+    run(f"query reclassify_one_day --set day=2025-03-07 --data {awkward_dir} --output @/day")
+    verdicts, day = (spark.read.parquet(f"{folder}/{name}") for name in ("verdicts", "day"))
+    assert by_key(verdicts, "txn_id", "fraud_reason") == by_key(day, "txn_id", "fraud_reason") != {}
+
+
 def test_a_mistyped_ledger_folder_does_not_zero_the_reports(run, folder):
     with pytest.raises(SystemExit, match="neither ledger"):
         run("report --ledgers @/typo --reports @/reports")

@@ -116,7 +116,8 @@ def test_a_restart_resumes_position_and_state(spark, folder, ledgers):
     topic = MessageFolder(f"{folder}/topic")
     for row in (payment(1, "A", "10:00"), payment(2, "A", "10:05", "India")):
         topic.publish(batch(spark, row), str(row["txn_id"]))
-        Detector(spark, f"{folder}/job", ledgers).drain(topic.stream(spark))
+        detector = Detector(spark, f"{folder}/job", ledgers)
+        detector.start(topic.stream(spark), availableNow=True).awaitTermination()
     assert reasons(ledgers) == {1: None, 2: TRAVEL}
 
 

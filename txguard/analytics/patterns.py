@@ -1,9 +1,11 @@
 """Fraud patterns that the two standing rules miss or see only in part."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txguard.functions.instants import micros, micros_between, shifted
+from txguard.functions.instants import WEEK, micros, micros_between, shifted
 from txguard.functions.money import to_cents
 from txguard.functions.rules import gap_us, has_moved, is_impossible_travel
 from txguard.operators.classify import EVENT_ORDER, with_previous_event
@@ -95,6 +97,51 @@ def split_payments(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame
     )
 
 
+def card_testing(
+    transactions: DataFrame,
+    probe_limit: float = 5.0,
+    min_probes: int = 2,
+    min_amount: float = 500.0,
+    lookback: timedelta = timedelta(minutes=30),
+) -> DataFrame:
+    """The large payments that follow several tiny ones, as when a stolen wallet is tried out."""
+    amount = F.col("amount")
+    probes = transactions.where((amount > 0) & (amount <= probe_limit))
+    ranges = transactions.where(amount >= min_amount).select(
+        F.struct(*EVENT_ORDER, "amount").alias("range_id"),
+        "user_id",
+        shifted("event_ts", -lookback).alias("start_ts"),
+        F.col("event_ts").alias("end_ts"),
+        F.col("txn_id").alias("end_id"),
+    )
+    return (
+        range_totals(probes, ranges, {})
+        .where(F.col("events") >= min_probes)
+        .select(
+            "range_id.txn_id",
+            "user_id",
+            "range_id.event_ts",
+            "range_id.amount",
+            F.col("events").alias("probes"),
+            F.col("first_ts").alias("first_probe_ts"),
+        )
+    )
+
+
+def dormant_users(
+    transactions: DataFrame, history: DataFrame, silence: timedelta = WEEK
+) -> DataFrame:
+    """The users whose first new payment comes at least ``silence`` after their last booked one."""
+    booked = history.groupBy("user_id").agg(F.max("timestamp").alias("last_booked_ts"))
+    arrived = transactions.groupBy("user_id").agg(
+        F.min("event_ts").alias("first_ts"),
+        F.count("*").alias("txn_count"),
+        F.sum(to_cents()).alias("amount"),
+    )
+    is_silent = micros_between("last_booked_ts", "first_ts") >= micros(silence)
+    return booked.join(arrived, "user_id").where(is_silent)
+
+
 def amount_outliers(
     transactions: DataFrame, validated: DataFrame, min_history: int = 10, min_z_score: float = 4.0
 ) -> DataFrame:

@@ -41,8 +41,8 @@ class RunningTotals:
     def catch_up(self, history: DataFrame, now: datetime | None = None) -> None:
         """Add the runs after the last stored one, reading only the rows booked since.
 
-        While the ledgers are still being written to, pass ``now`` so that runs which are not yet
-        due are left for later.
+        While the ledgers are still being written to, pass a ``now`` by which every earlier batch
+        has finished. Runs after it are left for later.
         """
         step = micros(self.every)
         run_number = period_number("run_at", self.every).alias("run")

@@ -15,6 +15,7 @@ from txguard.functions.rules import gap_us, has_moved, is_high_value, is_impossi
 from txguard.models.behaviour import log_amount
 from txguard.operators.labels import labelled
 from txguard.settings import Rules
+from txguard.sources.scratch import materialize
 
 # Text features are hashed, so that the model has a fixed size and needs no vocabulary.
 _HASHED_FEATURES = 2048
@@ -43,8 +44,8 @@ class FraudModel:
             inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
         )
         regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS)
-        hashed = hasher.transform(examples.unionByName(prior, allowMissingColumns=True))
-        return cls(PipelineModel([hasher, regression.fit(hashed)]))
+        examples = materialize(examples.unionByName(prior, allowMissingColumns=True), "examples")
+        return cls(PipelineModel([hasher, regression.fit(hasher.transform(examples))]))
 
     @classmethod
     def load(cls, path: str) -> "FraudModel":

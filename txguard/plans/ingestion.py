@@ -64,6 +64,7 @@ def publish_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward alerts to other systems in the order they were booked, and show what was sent."""
     folder = scratch_folder(spark, "alert-forwarding")
     topic = MessageFolder(f"{folder}/topic")
+    topic.create(spark)
     alerts = Recording(WalletData(spark, data_dir).alerts(), "created_at")
     replay(AlertForwarder(spark, folder, topic), alerts, every=WEEK)
     members = f"id bigint, timestamp string, amount {MONEY.simpleString()}, fraud_reason string"

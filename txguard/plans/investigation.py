@@ -65,6 +65,17 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.split_payments(WalletData(spark, data_dir).transactions())
 
 
+def card_testing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large payments within half an hour of several tiny ones, which neither rule connects."""
+    return patterns.card_testing(WalletData(spark, data_dir).transactions())
+
+
+def dormant_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets that wake up after a silent week or more, and what they have spent since."""
+    data = WalletData(spark, data_dir)
+    return patterns.dormant_users(data.transactions(), data.history())
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """New payments that are high for their own user, whatever the general threshold."""
     data = WalletData(spark, data_dir)

@@ -139,6 +139,28 @@ WINDOW w AS (
 QUALIFY window_amount > 5000
 """
 
+CARD_TESTING_RUNS = f"""
+WITH {_NUMBERED}
+SELECT r.txn_id, r.user_id, r.event_ts, r.amount, count(*) AS probes,
+       min(p.event_ts) AS first_probe_ts
+FROM numbered r
+JOIN numbered p
+    ON p.user_id = r.user_id AND p.position < r.position AND p.at_us >= r.at_us - 1800000000
+WHERE r.amount >= 500 AND p.amount > 0 AND p.amount <= 5
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+DORMANT_ACCOUNT_ACTIVITY = f"""
+WITH {VALID}, {HISTORY}
+SELECT user_id,
+       (SELECT max(timestamp) FROM history h WHERE h.user_id = v.user_id) AS last_booked_ts,
+       min(event_ts) AS first_ts, count(*) AS txn_count, {money("sum(cents)")} AS amount
+FROM valid v
+GROUP BY user_id
+HAVING epoch_us(min(event_ts)) - epoch_us(last_booked_ts) >= 604800000000
+"""
+
 AMOUNT_OUTLIERS = f"""
 WITH {VALID},
 baselines AS (

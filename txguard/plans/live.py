@@ -32,8 +32,6 @@ from txguard.streaming.windows import CategoryHours, UserBursts
 
 Job = TypeVar("Job", bound=StreamJob)
 
-SEVERAL_DAYS = 3 * DAY
-
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector over the raw messages: both ledgers as it leaves them."""
@@ -81,12 +79,12 @@ def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding ten-minute windows in which a user paid five times or more."""
-    return _over_feed(UserBursts, spark, data_dir, SEVERAL_DAYS).table.read()
+    return _over_feed(UserBursts, spark, data_dir, WEEK).table.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, which end after 20 idle minutes."""
-    return _over_feed(UserSessions, spark, data_dir, SEVERAL_DAYS).read()
+    return _over_feed(UserSessions, spark, data_dir, WEEK).read()
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:

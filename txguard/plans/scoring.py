@@ -5,12 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txguard.functions.instants import instant
+from txguard.functions.instants import WEEK, instant
 from txguard.models import anomalies, segments
 from txguard.models.behaviour import ARRIVAL_ORDER, with_behaviour
 from txguard.models.fraud_score import FraudModel
 from txguard.operators.classify import EVENT_ORDER
-from txguard.plans.live import SEVERAL_DAYS
 from txguard.sources.scratch import materialize, scratch_folder
 from txguard.sources.wallet import WalletData
 from txguard.streaming.replay import Recording, replay
@@ -40,7 +39,7 @@ def stream_model_scoring(
     FraudModel.train(rows.where(~is_later), data.labels(), cutoff).save(f"{folder}/model")
 
     scorer = LiveScorer(spark, folder, f"{folder}/model")
-    replay(scorer, Recording(data.transactions()), every=SEVERAL_DAYS)
+    replay(scorer, Recording(data.transactions()), every=WEEK)
     live = scorer.scores.read().where(is_later).select("txn_id", "user_id", "score")
     offline = scorer.model.score(rows.where(is_later))
     return live.join(offline.select("txn_id", F.col("score").alias("batch_score")), "txn_id")

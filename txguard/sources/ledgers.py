@@ -21,8 +21,8 @@ class Ledgers(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def exists(self, ledger: str) -> bool:
-        """Whether anything was ever booked into one ledger."""
+    def exists(self) -> bool:
+        """Whether anything was ever booked here."""
 
     @abstractmethod
     def read(self, ledger: str) -> DataFrame:
@@ -53,11 +53,11 @@ class ParquetLedgers(Ledgers):
     def path(self, ledger: str) -> str:
         return f"{self.folder}/{ledger}.parquet"
 
-    def exists(self, ledger: str) -> bool:
-        return files.exists(self.spark, self.path(ledger))
+    def exists(self) -> bool:
+        return any(files.exists(self.spark, self.path(ledger)) for ledger in LEDGERS)
 
     def read(self, ledger: str) -> DataFrame:
-        if not self.exists(ledger):
+        if not files.exists(self.spark, self.path(ledger)):
             return empty_table(self.spark, LEDGERS[ledger])
         reader = self.spark.read.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
         return reader.parquet(self.path(ledger))
@@ -80,8 +80,8 @@ class DatabaseLedgers(Ledgers):
     spark: SparkSession
     database: Database
 
-    def exists(self, ledger: str) -> bool:
-        return self.database.has_table(self.spark, ledger)
+    def exists(self) -> bool:
+        return any(self.database.has_table(self.spark, ledger) for ledger in LEDGERS)
 
     def read(self, ledger: str) -> DataFrame:
         return self.database.read(self.spark, ledger, LEDGERS[ledger])

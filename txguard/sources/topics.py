@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.schemas import MESSAGE
-from txguard.sources.tables import read_or_empty
+from txguard.sources import files
+from txguard.sources.tables import read_table
 
 # Wait for every replica, retry five times, and batch for up to 100 ms.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "100"}
@@ -65,19 +66,20 @@ class MessageFolder:
     """Stands in for a topic with one partition, whose offsets are the message ids."""
 
     path: str
-    files_per_batch: int | None = None
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that it can be read before anything is published."""
+        files.make_folder(spark, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.path, MESSAGE)
+        return read_table(spark, self.path, MESSAGE)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Publishing the same batch again replaces it."""
+        """Publishing the same batch again replaces its files."""
         records = messages.withColumns(
             {
                 "topic_partition": F.lit(0).cast("bigint"),

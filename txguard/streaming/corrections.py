@@ -18,6 +18,7 @@ from txguard.functions.instants import MICROSECOND, micros, period_number, shift
 from txguard.functions.rules import fraud_reason, gap_us, verdict
 from txguard.operators.classify import EVENT_ORDER
 from txguard.operators.ordering import with_previous
+from txguard.operators.skew import lookup
 from txguard.schemas import schema_of
 from txguard.session import persisted, run_together
 from txguard.settings import Rules
@@ -124,7 +125,6 @@ def _near(stored: DataFrame, batch: DataFrame, window: timedelta) -> DataFrame:
     """The stored rows in the same or an adjacent window-wide period as a new row of their user."""
     period = period_number("event_ts", window + MICROSECOND)
     touched = batch.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-    # Rebalancing ends the aggregate's partitioning, so adaptive execution may split a hot period.
-    touched = touched.distinct().hint("rebalance")
-    near = stored.withColumn("period", period).join(touched, ["user_id", "period"], "left_semi")
+    keys = ["user_id", "period"]
+    near = lookup(stored.withColumn("period", period), touched.distinct(), keys, ["txn_id"], "semi")
     return near.select(*_FACTS, "verdict")

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
@@ -76,8 +77,8 @@ class Detector(StreamJob):
             accepted, rejected = messages.accepted(decoded), messages.rejected(decoded)
             late = before.late(accepted)
             judged = caches.enter_context(persisted(before.judge(accepted, self.rules)))
-            figures = caches.enter_context(persisted(_account(judged, late, rejected)))
 
+            figures = _account(judged, late, rejected).toArrow()
             counts, newest_us = _summarize(figures)
             alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
             watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
@@ -94,8 +95,8 @@ class Detector(StreamJob):
                 partial(self.memory.update, batch_id, before, accepted, watermark),
                 *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
             )
-            if counts:
-                self.audit.append(figures.coalesce(1), batch_id)
+        if counts:
+            self.audit.append(self.spark.createDataFrame(figures).coalesce(1), batch_id)
         logger.info(
             "batch %d: %d to %s, %d to %s, %d late, %d rejected",
             batch_id, alerts, ALERTS, counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],
@@ -111,7 +112,7 @@ class Detector(StreamJob):
 
 
 def _account(judged: DataFrame, late: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Messages, money and the newest event time per day of arrival and outcome."""
+    """Messages, money and the newest event time per outcome: five rows per day of arrival."""
     paid = "received_at", "event_ts", to_cents().alias("amount")
     outcomes = (
         judged.select(verdict().alias("outcome"), *paid)
@@ -125,10 +126,9 @@ def _account(judged: DataFrame, late: DataFrame, rejected: DataFrame) -> DataFra
     )
 
 
-def _summarize(figures: DataFrame) -> tuple[Counter[str], int | None]:
-    """The batch's messages per outcome, and its newest event time. Five rows per day at most."""
+def _summarize(figures: pa.Table) -> tuple[Counter[str], int | None]:
+    """The batch's messages per outcome, and its newest event time."""
     counts: Counter[str] = Counter()
-    rows = figures.select("outcome", "messages", "newest_us").collect()
-    for row in rows:
-        counts[row.outcome] += row.messages
-    return counts, max((row.newest_us for row in rows if row.newest_us is not None), default=None)
+    for row in figures.select(["outcome", "messages"]).to_pylist():
+        counts[row["outcome"]] += row["messages"]
+    return counts, max(figures["newest_us"].drop_null().to_pylist(), default=None)

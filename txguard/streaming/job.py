@@ -42,10 +42,6 @@ class StreamJob(ABC):
         writer = writer.foreachBatch(self._run_batch)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def drain(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived so far, then stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
-
     def batch_label(self, batch_id: int) -> str:
         """Names a batch in a destination outside ``folder``.
 
