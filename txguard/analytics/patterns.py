@@ -99,31 +99,26 @@ def split_payments(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame
 
 def card_testing(
     transactions: DataFrame,
-    probe_limit: float = 5.0,
-    min_probes: int = 2,
-    min_amount: float = 500.0,
-    lookback: timedelta = timedelta(minutes=30),
+    probe_limit: float = 3.0,
+    min_probes: int = 3,
+    window: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """The large payments that follow several tiny ones, as when a stolen wallet is tried out."""
-    amount = F.col("amount")
-    probes = transactions.where((amount > 0) & (amount <= probe_limit))
-    ranges = transactions.where(amount >= min_amount).select(
-        F.struct(*EVENT_ORDER, "amount").alias("range_id"),
-        "user_id",
-        shifted("event_ts", -lookback).alias("start_ts"),
-        F.col("event_ts").alias("end_ts"),
-        F.col("txn_id").alias("end_id"),
-    )
+    """The payments made during a run of tiny ones, as when a stolen wallet is being tried out.
+
+    Tiny payments must be at least half of the window's, or every busy wallet would qualify.
+    """
+    is_probe = (F.col("amount") > 0) & (F.col("amount") <= probe_limit)
+    rows = transactions.select("user_id", *EVENT_ORDER, is_probe.cast("int").alias("is_probe"))
+    probes = F.col("total")
     return (
-        range_totals(probes, ranges, {})
-        .where(F.col("events") >= min_probes)
+        trailing_totals(rows, window, "is_probe")
+        .where((probes >= min_probes) & (2 * probes >= F.col("events")))
         .select(
-            "range_id.txn_id",
+            "txn_id",
             "user_id",
-            "range_id.event_ts",
-            "range_id.amount",
-            F.col("events").alias("probes"),
-            F.col("first_ts").alias("first_probe_ts"),
+            "event_ts",
+            F.col("events").alias("window_rows"),
+            probes.alias("probes"),
         )
     )
 

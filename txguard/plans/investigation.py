@@ -66,7 +66,7 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_testing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large payments within half an hour of several tiny ones, which neither rule connects."""
+    """Payments during a run of tiny ones, which are too small for either rule to notice."""
     return patterns.card_testing(WalletData(spark, data_dir).transactions())
 
 

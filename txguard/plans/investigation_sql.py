@@ -140,15 +140,15 @@ QUALIFY window_amount > 5000
 """
 
 CARD_TESTING_RUNS = f"""
-WITH {_NUMBERED}
-SELECT r.txn_id, r.user_id, r.event_ts, r.amount, count(*) AS probes,
-       min(p.event_ts) AS first_probe_ts
-FROM numbered r
-JOIN numbered p
-    ON p.user_id = r.user_id AND p.position < r.position AND p.at_us >= r.at_us - 1800000000
-WHERE r.amount >= 500 AND p.amount > 0 AND p.amount <= 5
-GROUP BY ALL
-HAVING count(*) >= 2
+WITH {VALID}
+SELECT txn_id, user_id, event_ts, count(*) OVER w AS window_rows,
+       count(*) FILTER (amount > 0 AND amount <= 3) OVER w AS probes
+FROM valid
+WINDOW w AS (
+    PARTITION BY user_id ORDER BY epoch_us(event_ts)
+    RANGE BETWEEN 1800000000 PRECEDING AND CURRENT ROW
+)
+QUALIFY probes >= 3 AND 2 * probes >= window_rows
 """
 
 DORMANT_ACCOUNT_ACTIVITY = f"""
