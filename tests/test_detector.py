@@ -1,7 +1,9 @@
 """The live detector, one hand-made batch at a time."""
 
 import logging
+import random
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -15,9 +17,11 @@ from tests.support import (
     message,
     new_database_url,
     payment,
+    payments,
     records,
 )
 from txguard import Rules, StreamTiming, schemas
+from txguard.operators.classify import classify
 from txguard.operators.user_state import last_booked
 from txguard.sources.jdbc import Database
 from txguard.sources.ledgers import DatabaseLedgers, ParquetLedgers
@@ -132,6 +136,18 @@ def test_a_new_job_keeps_old_rows_and_can_start_from_them(spark, folder, ledgers
     assert reasons(ledgers) == {7: None, 15: None, 16: TRAVEL, 17: None}
 
 
+def test_rows_that_arrive_in_order_get_their_batch_verdicts_wherever_batches_end(spark, detector):
+    rng = random.Random(1)
+    rows = [
+        payment(n, rng.choice("AAABC"), f"{10 + n // 30}:{n % 30 * 2:02}", rng.choice("XXY"))
+        for n in range(120)
+    ]
+    cuts = [0, *sorted(rng.sample(range(120), 4)), 120]
+    feed(detector, *(rows[start:end] for start, end in pairwise(cuts)))
+    in_one_go = classify(payments(spark, rows))
+    assert reasons(detector.ledgers) == by_key(in_one_go, "txn_id", "fraud_reason")
+
+
 def test_a_timeout_that_would_lose_travel_alerts_is_refused(spark, folder, ledgers):
     with pytest.raises(ValueError, match="idle_timeout"):
         Detector(spark, folder, ledgers, Rules(travel_window=timedelta(hours=1)), StreamTiming())

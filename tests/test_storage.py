@@ -22,6 +22,7 @@ from txguard.schemas import ALERT_ROW, ALERTS, VALIDATED, schema_of
 from txguard.sources import scratch
 from txguard.sources.batch_tables import UpsertTable, VersionedTable
 from txguard.sources.jdbc import Database, scratch_table
+from txguard.sources.ledgers import DatabaseLedgers
 from txguard.sources.tables import read_or_empty
 from txguard.sources.warehouse import Warehouse
 
@@ -59,6 +60,14 @@ def test_database_gets_only_the_missing_rows(spark, database, alerts):
     assert_same_rows(records(database.read(spark, "alerts", ALERT_ROW)), records(alerts))
 
 
+def test_database_ledgers_are_created_with_a_unique_id(spark, database, alerts):
+    widest = alerts.withColumn("location", F.lit("𝔷" * 128))
+    DatabaseLedgers(spark, database).book(ALERTS, widest, "first")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(ALERTS, widest.where("id = 0"))
+    assert_same_rows(records(database.read(spark, ALERTS, ALERT_ROW)), records(widest))
+
+
 def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
     with pytest.raises(Exception, match="not found"):
         Database("jdbc:derby:memory:never_created").read(spark, "alerts", ALERT_ROW)

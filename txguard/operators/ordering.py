@@ -61,7 +61,8 @@ class KeyOrder:
         hot_keys = HotKeys.sample(rows, keys, order)
         self.is_hot = hot_keys.is_hot
         self._cuts = hot_keys.sampled_positions
-        self._position = F.when(self.is_hot, position(rows.schema, [*keys, *order]))
+        at = position(rows.schema[name] for name in [*keys, *order])
+        self._position = F.when(self.is_hot, at)
         self._cuts_type = rows.select(F.array(self._position)).schema[0].dataType
 
     def sliced(self, rows: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ class KeyOrder:
         """Add ``columns`` as they are in the key's previous row.
 
         A cut row ends its slice and is copied to the start of the next, where it serves as the
-        previous row and is then dropped. So ``rows`` must still hold every sampled row.
+        previous row and is then dropped. So ``rows`` must still hold every sampled row: do not
+        filter it in between, and write out first anything that differs each time it is computed.
         """
         own = F.col(SLICE)
         is_cut = self._position == F.get(self._array(self._cuts), own)

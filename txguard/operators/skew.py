@@ -6,12 +6,12 @@ mostly join rows to an aggregate of the same key, so hot keys are salted explici
 
 import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from txguard.session import parallelism
 
@@ -22,21 +22,26 @@ MIN_HOT_SAMPLES = 4
 MAX_SAMPLES = 65_536
 
 _SALT = "_salt"
+# The low bits of monotonically_increasing_id() number the rows within a task.
+_ROW_NUMBER_BITS = 33
 
 
-def position(schema: StructType, columns: Sequence[str]) -> Column:
-    """A struct that sorts like ``columns`` and survives a trip through JSON bit for bit."""
+def position(fields: Iterable[StructField], parent: Column | None = None) -> Column:
+    """A struct that sorts like the given columns and survives a trip through JSON bit for bit."""
 
-    def portable(name: str) -> Column:
-        match schema[name].dataType:
+    def portable(field: StructField) -> Column:
+        column = F.col(field.name) if parent is None else parent[field.name]
+        match field.dataType:
             case StringType():
-                return F.col(name).cast("binary")
+                return column.cast("binary")
             case TimestampType():
-                return F.unix_micros(name)
+                return F.unix_micros(column)
+            case StructType():
+                return position(field.dataType, column)
             case _:
-                return F.col(name)
+                return column
 
-    return F.struct(*(portable(name).alias(name) for name in columns))
+    return F.struct(*(portable(field).alias(field.name) for field in fields))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -67,8 +72,9 @@ class HotKeys:
         columns = [*keys, *identity]
         bins = min(SAMPLES_PER_TASK * parallelism(rows.sparkSession), MAX_SAMPLES)
         draw = F.abs(F.xxhash64(*columns) / 2.0**63)
-        rows_before_in_task = F.monotonically_increasing_id() % 2**33
-        row = F.struct(_key_hash(keys).alias("key"), position(rows.schema, columns).alias("at"))
+        rows_before_in_task = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS
+        at = position(rows.schema[name] for name in columns)
+        row = F.struct(_key_hash(keys).alias("key"), at.alias("at"))
         sample = (
             rows.where(draw * rows_before_in_task < 4 * bins)
             .groupBy(F.pmod(F.hash(*columns), F.lit(bins)))
@@ -80,7 +86,7 @@ class HotKeys:
         )
         counts = Counter(key for key, _ in sample).most_common()
         hot = {key: count for key, count in counts if count >= MIN_HOT_SAMPLES}
-        return cls(keys, identity, hot, [at for key, at in sample if key in hot])
+        return cls(keys, identity, hot, [text for key, text in sample if key in hot])
 
     @property
     def is_hot(self) -> Column:

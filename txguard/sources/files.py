@@ -9,11 +9,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_written(spark: SparkSession, table: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
-    return exists(spark, f"{table}/_SUCCESS")
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

@@ -38,6 +38,21 @@ class Database:
             raise
         return True
 
+    def create_table(
+        self, spark: SparkSession, table: str, schema: StructType, text_sizes: Mapping[str, int]
+    ) -> None:
+        """Create an empty table whose ``text_sizes`` columns are bounded, and so can be indexed."""
+        # Doubled, because some databases measure text in UTF-16 units rather than characters.
+        types = ", ".join(f"{name} VARCHAR({2 * size})" for name, size in text_sizes.items())
+        writer = empty_table(spark, schema).write.option("createTableColumnTypes", types)
+        writer.jdbc(self.url, table, "error", dict(self.properties))
+
+    def create_index(self, spark: SparkSession, table: str, column: str, unique: bool) -> None:
+        """Index a table that is still empty. Spark runs SQL only as the prelude to a read."""
+        kind = "UNIQUE INDEX" if unique else "INDEX"
+        statement = f'CREATE {kind} {table}_by_{column} ON {table} ("{column}")'
+        self._reader(spark, table).load(sessionInitStatement=statement).isEmpty()
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows, creating the table if needed. Without rows, nothing is touched."""
         if not rows.isEmpty():

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.operators.booking import both_ledgers
-from txguard.schemas import ALERTS, LEDGERS, VALIDATED
+from txguard.schemas import ALERTS, LEDGERS, TEXT_LIMITS, VALIDATED
 from txguard.session import run_together
 from txguard.sources import files
 from txguard.sources.jdbc import Database
 from txguard.sources.tables import empty_table
 
+_INDEXED_COLUMNS = {
+    ALERTS: ["id", "user_id", "timestamp", "merchant_category"],
+    VALIDATED: ["id", "user_id", "timestamp"],
+}
+
 
 class Ledgers(ABC):
     """The alerts ledger and the validated ledger."""
@@ -75,7 +80,11 @@ class ParquetLedgers(Ledgers):
 
 @dataclass(frozen=True)
 class DatabaseLedgers(Ledgers):
-    """Two tables named after the ledgers, created on first use."""
+    """Two tables named after the ledgers, created with their indexes on first use.
+
+    The unique index on ``id`` makes a task that is retried after its commit fail the batch
+    instead of inserting twice. The batch's own retry then adds only what is missing.
+    """
 
     spark: SparkSession
     database: Database
@@ -87,4 +96,11 @@ class DatabaseLedgers(Ledgers):
         return self.database.read(self.spark, ledger, LEDGERS[ledger])
 
     def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
+        if not self.database.has_table(self.spark, ledger):
+            self._create(ledger)
         self.database.append_missing(ledger, rows.select(*LEDGERS[ledger].names))
+
+    def _create(self, ledger: str) -> None:
+        self.database.create_table(self.spark, ledger, LEDGERS[ledger], TEXT_LIMITS)
+        for column in _INDEXED_COLUMNS[ledger]:
+            self.database.create_index(self.spark, ledger, column, unique=column == "id")

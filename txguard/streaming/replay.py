@@ -31,6 +31,7 @@ def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> No
 
     Each period is a folder of as many files as it needs, moved into the stream's inbox once the
     period before is done. Called again after a stop, it continues with what was not delivered.
+    Batches are cut exactly only where renaming a folder is atomic, as on HDFS.
     """
     spark = job.spark
     homes = [f"{job.folder}/replay/{number}" for number in range(len(recordings))]
@@ -69,8 +70,10 @@ def _start(job: StreamJob, recordings: Sequence[Recording], homes: Sequence[str]
 
 
 def _stage(recording: Recording, home: str, every: timedelta) -> None:
+    """The inbox is made last, so its presence shows that the rows were staged in full."""
     spark = recording.rows.sparkSession
+    if files.exists(spark, f"{home}/inbox"):
+        return
+    rows = recording.rows.withColumn(_DELIVERY, period_number(recording.arrival, every))
+    rows.write.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
     files.make_folder(spark, f"{home}/inbox")
-    if not files.is_written(spark, f"{home}/pending"):
-        rows = recording.rows.withColumn(_DELIVERY, period_number(recording.arrival, every))
-        rows.write.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)

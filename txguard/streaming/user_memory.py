@@ -39,6 +39,8 @@ class Recollection:
 
 
 class UserMemory:
+    """One version per batch. ``initial_state`` is copied once, so that retries see the same."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -47,14 +49,16 @@ class UserMemory:
         initial_state: DataFrame | None = None,
     ) -> None:
         self._table = VersionedTable(spark, path, USER_STATE)
+        self._initial = VersionedTable(spark, f"{path}/initial", USER_STATE)
         self._timing = timing
-        self._initial_state = initial_state
+        if initial_state is not None and self._initial.latest_version() < 0:
+            self._initial.write(0, initial_state)
 
     def before(self, batch_id: int) -> Recollection:
-        if batch_id == 0 and self._initial_state is not None:
-            return Recollection(self._initial_state, Watermark())
+        if batch_id == 0:
+            return Recollection(self._initial.read(), Watermark())
         users, values = self._table.load(batch_id - 1)
-        return Recollection(users, Watermark(values.get("watermark_us")))
+        return Recollection(users, Watermark(values["watermark_us"]))
 
     def update(
         self, batch_id: int, before: Recollection, transactions: DataFrame, watermark: Watermark
