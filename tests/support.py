@@ -172,6 +172,15 @@ def new_database_url() -> str:
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop every cached block and shuffle output, which is what a lost executor takes with it."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -14,6 +14,7 @@ from tests.support import (
     data_files,
     frame,
     ledger_row,
+    lose_executor_data,
     message,
     new_database_url,
     payment,
@@ -49,7 +50,7 @@ def batch(spark, *rows):
 
 def feed(detector, *batches):
     for batch_id, rows in enumerate(batches):
-        detector.process(batch(detector.spark, *rows), batch_id)
+        detector.process(detector.plan(batch(detector.spark, *rows)), batch_id)
 
 
 def reasons(ledgers):
@@ -111,11 +112,22 @@ def test_a_batch_run_twice_adds_nothing(spark, folder, ledgers, store):
     detector = Detector(spark, f"{folder}/job", ledgers)
     second = [payment(2, "A", "10:05", "India"), payment(3, "B", "10:05"), message(4, "{")]
     feed(detector, [payment(1, "A", "10:00")], second)
-    detector.process(batch(spark, *second), 1)
+    detector.process(detector.plan(batch(spark, *second)), 1)
     assert reasons(ledgers) == {1: None, 2: TRAVEL, 3: None}
     assert sum(row["messages"] for row in records(detector.audit.read())) == 4
 
 
+def test_losing_the_executor_between_judging_and_booking_changes_nothing(detector, monkeypatch):
+    def lose_then_name(batch_id):
+        lose_executor_data(detector.spark)
+        return str(batch_id)
+
+    monkeypatch.setattr(detector, "batch_label", lose_then_name)
+    rows = [payment(n, "A", f"10:{n:02}", "XY"[n // 2 % 2]) for n in range(40)]
+    feed(detector, rows[:20], rows[20:])
+    assert reasons(detector.ledgers) == {n: TRAVEL if n and n % 2 == 0 else None for n in range(40)}
+
+
 def test_a_restart_resumes_position_and_state(spark, folder, ledgers):
     topic = MessageFolder(f"{folder}/topic")
     for row in (payment(1, "A", "10:00"), payment(2, "A", "10:05", "India")):

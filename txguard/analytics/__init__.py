@@ -1,6 +1,6 @@
 """Questions about payments and ledgers, as functions from DataFrames to a DataFrame.
 
 ``transactions`` always means rows that passed ``operators.classify.bookable``, and ``history``
-means both ledgers as joined by ``operators.booking.both_ledgers``. Text is compared exactly, and
+means both ledgers as combined by ``operators.booking.both_ledgers``. Text is compared exactly, and
 a payment that was stored twice counts twice, unless a function says otherwise.
 """

@@ -30,12 +30,12 @@ def encode(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), _WRITE_OPTIONS).cast("binary")
 
 
-def utf8_text(payload: Column | str) -> Column:
+def utf8_text(payload: str) -> Column:
     """The payload as text, or null if it is not valid UTF-8."""
-    return F.try_validate_utf8(F.coalesce(payload).cast("string"))
+    return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
-def transaction_members(payload: Column | str) -> Column:
+def transaction_members(payload: str) -> Column:
     """A struct of the declared members; null unless the payload is exactly one JSON object."""
     return _whole_object(utf8_text(payload), f"struct<{_MEMBER_FIELDS}, {_END_MARK} string>")
 
@@ -46,7 +46,7 @@ def number(member: Column) -> Column:
     return F.when(is_number, F.try_variant_get(member, "$", "double"))
 
 
-def member_types(payload: Column | str) -> Column:
+def member_types(payload: str) -> Column:
     """An array of (member_name, json_type) for the top level of any JSON object, else null.
 
     Of members with the same name, the last counts. Reading members as text loses the difference

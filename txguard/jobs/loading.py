@@ -42,12 +42,9 @@ def backfill(
 ) -> None:
     """Book stored messages in pure event time, replacing the rows of any earlier backfill.
 
-    Nothing is late, so every message ends in a ledger or in the quarantine beside them. Payloads
-    are parsed once, and only the rejected ones keep their bytes.
+    Nothing is late, so every message ends in a ledger or in the quarantine beside them.
     """
-    decoded = messages.decode(raw_messages).drop("timestamp")
-    bytes_if_rejected = F.when(F.isnotnull("reject_reason"), F.col("payload"))
-    decoded = materialize(decoded.withColumn("payload", bytes_if_rejected), "decoded")
+    decoded = materialize(messages.triage(raw_messages), "decoded")
 
     def book() -> None:
         judged = classify(messages.accepted(decoded), rules).withColumns(ledger_columns(created_at))

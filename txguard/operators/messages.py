@@ -29,6 +29,12 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def triage(messages: DataFrame) -> DataFrame:
+    """``decode`` with only what ``accepted`` and ``rejected`` need, which is worth caching."""
+    bytes_if_rejected = F.when(F.isnotnull("reject_reason"), F.col("payload"))
+    return decode(messages).drop("timestamp").withColumn("payload", bytes_if_rejected)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded messages that can be booked, as transactions identified by their message id."""
     return (

@@ -14,6 +14,7 @@ from txguard.functions.instants import MICROSECOND, micros, shifted
 from txguard.operators.classify import EVENT_ORDER
 from txguard.operators.ordering import KeyOrder, running_max, running_min, running_sum
 from txguard.operators.skew import HotKeys
+from txguard.sources.scratch import materialize
 
 _OPENS, _CLOSES, _EVENT = 0, 1, 2
 
@@ -85,7 +86,7 @@ def trailing_totals(events: DataFrame, span: timedelta, value: str) -> DataFrame
             "first_ts": F.min("event_ts").over(from_span),
         }
     )
-    hot = events.where(is_hot)
+    hot = materialize(events.where(is_hot), "hot-events")
     ranges = hot.select(
         F.struct(*EVENT_ORDER).alias("range_id"),
         "user_id",

@@ -28,8 +28,9 @@ COUNTRIES = (
 MEAN_AMOUNT, AMOUNT_DEVIATION, LEAST_AMOUNT = 180.0, 120.0, 1.0
 HIGH_VALUE_MARGIN, GREATEST_AMOUNT = 50.0, 15000.0
 
+# Users are U1001 and up. Most payments are drawn from the regulars, and the rest from everyone.
 FIRST_USER_NUMBER = 1001
-REGULARS_SHARE_OF_USERS, REGULARS_SHARE_OF_TRAFFIC = 0.2, 0.65
+REGULARS_SHARE, CHANCE_OF_REGULAR = 0.2, 0.65
 
 SEED = 42
 PER_SECOND = 5.0
@@ -56,8 +57,8 @@ def synthesize(
 ) -> DataFrame:
     """Evenly paced payments in which neither rule fires: each user stays in one country."""
     draws = Draws(seed)
-    regulars = max(1, round(users * REGULARS_SHARE_OF_USERS))
-    pool = F.when(draws.uniform("regular") < REGULARS_SHARE_OF_TRAFFIC, regulars).otherwise(users)
+    regulars = max(1, round(users * REGULARS_SHARE))
+    pool = F.when(draws.uniform("regular") < CHANCE_OF_REGULAR, regulars).otherwise(users)
     user_number = FIRST_USER_NUMBER + draws.below("user", pool)
     elapsed_us = F.round(F.col("txn_id") * (1_000_000 / per_second)).cast("bigint")
     amount = F.greatest(F.lit(LEAST_AMOUNT), draws.normal("amount", MEAN_AMOUNT, AMOUNT_DEVIATION))

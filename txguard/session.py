@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Keeps a tiny table on a huge cluster from becoming thousands of empty tasks.
+_MAX_SPREAD = 16
 _ROWS_PER_FILE = 250_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.Lock()
@@ -62,14 +64,18 @@ def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions, before costly per-row work.
+    """Give idle cores a share of a scan that has few partitions, before costly per-row work.
 
-    A large input already has enough of them and is not shuffled.
+    A large input already has enough of them and is not shuffled. Nor is a stream, whose source
+    decides how it is split.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    partitions = rows.rdd.getNumPartitions()
+    if not 0 < 2 * partitions <= cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(min(cores, _MAX_SPREAD * partitions), key)
 
 
 def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:

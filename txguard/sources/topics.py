@@ -22,6 +22,8 @@ OFFSET_BITS = 48
 
 
 class Topic(Protocol):
+    """``batch`` names a delivery, so that a transport which can will recognise its retry."""
+
     def stream(self, spark: SparkSession) -> DataFrame: ...
 
     def publish(self, messages: DataFrame, batch: str) -> None: ...

@@ -2,7 +2,6 @@
 
 import logging
 from collections import Counter
-from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,6 +16,7 @@ from txguard.functions.rules import CLEARED, HIGH_VALUE, IMPOSSIBLE_TRAVEL, LATE
 from txguard.operators import messages
 from txguard.operators.booking import ledger_columns, route
 from txguard.schemas import (
+    ALERT_ROW,
     ALERTS,
     MONEY_TOTAL,
     QUARANTINED_MESSAGE,
@@ -29,7 +29,7 @@ from txguard.settings import Rules, StreamTiming
 from txguard.sources.batch_tables import AppendTable
 from txguard.sources.ledgers import Ledgers
 from txguard.streaming.job import StreamJob
-from txguard.streaming.user_memory import UserMemory
+from txguard.streaming.user_memory import Recollection, UserMemory
 
 logger = logging.getLogger(__name__)
 
@@ -70,23 +70,24 @@ class Detector(StreamJob):
         self.audit = AppendTable(spark, f"{folder}/audit", AUDIT_ROW)
         self._id_offset = int(self.pinned("id_offset", lambda: self._clearance(first_message_id)))
 
+    def plan(self, *streams: DataFrame) -> DataFrame:
+        return messages.triage(super().plan(*streams))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = self.memory.before(batch_id)
-        with ExitStack() as caches:
-            decoded = caches.enter_context(persisted(messages.decode(batch).drop("timestamp")))
-            accepted, rejected = messages.accepted(decoded), messages.rejected(decoded)
-            late = before.late(accepted)
-            judged = caches.enter_context(persisted(before.judge(accepted, self.rules)))
-
-            figures = _account(judged, late, rejected).toArrow()
+        accepted, rejected = messages.accepted(batch), messages.rejected(batch)
+        late = before.late(accepted)
+        with persisted(batch), persisted(self._ledger_rows(before, accepted)) as booked:
+            figures = _account(booked, late, rejected).toArrow()
             counts, newest_us = _summarize(figures)
             alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
             watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
-            ledger_rows = self._ledger_rows(judged)
+
+            routed = route(booked)
             book = partial(self.ledgers.book, batch=self.batch_label(batch_id))
             outputs = [
-                (partial(book, ALERTS), ledger_rows[ALERTS], alerts),
-                (partial(book, VALIDATED), ledger_rows[VALIDATED], counts[CLEARED]),
+                (partial(book, ALERTS), routed[ALERTS], alerts),
+                (partial(book, VALIDATED), routed[VALIDATED], counts[CLEARED]),
                 (partial(self.late.append, batch=batch_id), late, counts[LATE]),
                 (partial(self.quarantine.append, batch=batch_id), rejected, counts[REJECTED]),
             ]
@@ -106,23 +107,24 @@ class Detector(StreamJob):
         greatest_id = self.ledgers.greatest_id()
         return 0 if greatest_id is None else max(0, greatest_id + 1 - first_message_id)
 
-    def _ledger_rows(self, judged: DataFrame) -> dict[str, DataFrame]:
-        rows = judged.withColumns(ledger_columns(datetime.now(UTC)))
-        return route(rows.withColumn("id", F.col("id") + self._id_offset))
+    def _ledger_rows(self, before: Recollection, accepted: DataFrame) -> DataFrame:
+        columns = {**ledger_columns(datetime.now(UTC)), "id": F.col("txn_id") + self._id_offset}
+        judged = before.judge(accepted, self.rules)
+        return judged.withColumns(columns).select(*ALERT_ROW.names, "received_at")
 
 
-def _account(judged: DataFrame, late: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Messages, money and the newest event time per outcome: five rows per day of arrival."""
-    paid = "received_at", "event_ts", to_cents().alias("amount")
+def _account(booked: DataFrame, late: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Messages, money and the newest booked time per outcome: five rows per day of arrival."""
+    nothing = F.lit(None)
     outcomes = (
-        judged.select(verdict().alias("outcome"), *paid)
-        .union(late.select(F.lit(LATE), *paid))
-        .union(rejected.select(F.lit(REJECTED), "received_at", F.lit(None), F.lit(None)))
+        booked.select(verdict().alias("outcome"), "received_at", "amount", "timestamp")
+        .union(late.select(F.lit(LATE), "received_at", to_cents(), nothing))
+        .union(rejected.select(F.lit(REJECTED), "received_at", nothing, nothing))
     )
     return outcomes.groupBy(utc_date("received_at").alias("batch_date"), "outcome").agg(
         F.count("*").alias("messages"),
         F.sum("amount").alias("amount"),
-        F.unix_micros(F.max("event_ts")).alias("newest_us"),
+        F.unix_micros(F.max("timestamp")).alias("newest_us"),
     )
 
 

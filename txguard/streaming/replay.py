@@ -16,6 +16,7 @@ from txguard.streaming.job import StreamJob
 
 _DELIVERY = "delivery"
 _BYTES_PER_PARTITION = 16 * 2**20
+_ROWS_PER_SMALL_FILE = 40_000
 
 
 @dataclass(frozen=True)
@@ -75,5 +76,9 @@ def _stage(recording: Recording, home: str, every: timedelta) -> None:
     if files.exists(spark, f"{home}/inbox"):
         return
     rows = recording.rows.withColumn(_DELIVERY, period_number(recording.arrival, every))
-    rows.write.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
+    writer = rows.write
+    # A period of a modest table comes from one or two tasks. Small files let all cores read it.
+    if rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism:
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_SMALL_FILE)
+    writer.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
     files.make_folder(spark, f"{home}/inbox")
