@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, records, run_sql
 from txguard.analytics.accounts import stratified_sample
-from txguard.analytics.sketches import DailyUsers, ReplayScreen
+from txguard.analytics.sketches import DailyUsers, ReplayScreen, amount_quantiles, heavy_users
 from txguard.plans import investigation, ledgers, monitoring, reporting
 from txguard.plans.shared_sql import HISTORY, VALID
+from txguard.schemas import MONEY
 from txguard.sources.wallet import WalletData
 
 
@@ -42,6 +43,22 @@ def test_amount_quantiles(spark, data_dir):
         assert first <= last and first - slack <= target <= last + slack
 
 
+def test_amount_quantiles_of_more_rows_than_a_sketch_holds(spark):
+    count = 2_000_000
+    amount = (F.col("id") * 7919 % count / 100).cast(MONEY)
+    history = spark.range(count).withColumns({"merchant_category": F.lit("x"), "amount": amount})
+    for percent, estimate in by_key(amount_quantiles(history), "pct", "amount").items():
+        assert abs(float(estimate) * 100 - count * percent / 100) < count / 1000
+
+
+def test_heavy_users_among_more_users_than_a_sketch_holds(spark):
+    position = F.col("id") % 1000
+    user = F.when(position < 330, -1).when(position < 333, -2).otherwise(F.col("id"))
+    feed = spark.range(1_000_000).select(user.cast("string").alias("user_id"))
+    estimates = by_key(heavy_users(feed), "user_id", "estimated_rows")
+    assert estimates == pytest.approx({"-1": 330_000, "-2": 3000}, abs=400)
+
+
 def test_distinct_users(spark, data_dir):
     history = records(WalletData(spark, data_dir).history())
     days = grouped(history, lambda row: (row["ledger"], row["timestamp"].date()))

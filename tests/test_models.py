@@ -1,6 +1,7 @@
 """Models are judged on rows and labels that they did not train on."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from txguard.models.segments import TRAITS
 from txguard.operators.classify import EVENT_ORDER
 from txguard.operators.labels import final_labels
 from txguard.plans import scoring
+from txguard.session import run_together
 from txguard.sources.wallet import WalletData
 
 
@@ -21,6 +23,14 @@ def outcomes(spark, sample_dir):
     return by_key(final_labels(WalletData(spark, sample_dir).labels()), "txn_id", "confirmed_fraud")
 
 
+@pytest.fixture(scope="module")
+def live_scores(spark, sample_dir, awkward_dir):
+    """Both replays are started together, since each mostly waits on query planning."""
+    folders = sample_dir, awkward_dir
+    runs = (partial(scoring.stream_model_scoring, spark, folder) for folder in folders)
+    return dict(zip(folders, map(records, run_together(spark, *runs))))
+
+
 def ids_from_cutoff(spark, data_dir, time):
     rows = records(WalletData(spark, data_dir).transactions())
     return {row["txn_id"] for row in rows if row[time] >= scoring.CUTOFF}
@@ -34,9 +44,9 @@ def test_fraud_model_ranks_later_transactions(spark, sample_dir, outcomes):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_live_scores_equal_offline_scores(spark, request, tables, outcomes):
+def test_live_scores_equal_offline_scores(spark, request, tables, live_scores, outcomes):
     data_dir = request.getfixturevalue(tables)
-    rows = records(scoring.stream_model_scoring(spark, data_dir))
+    rows = live_scores[data_dir]
     arrivals = ids_from_cutoff(spark, data_dir, "received_at")
     assert sorted(row["txn_id"] for row in rows) == sorted(arrivals)
     assert max(abs(row["score"] - row["batch_score"]) for row in rows) < 1e-9

@@ -21,23 +21,32 @@ FILTER_WORD = schema_of(word=LongType(), bits=LongType())
 
 # A frequent-items sketch of size m is off by at most this many times 1/m of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
+# A KLL sketch of this size has a rank error of 0.04% at 99% confidence.
+_KLL_SIZE = 8192
 # 2**16 HyperLogLog registers give a standard error of 0.4%.
 _HLL_PRECISION = 16
 # Four payments per 64-bit word, at six bits each, give about 0.4% false positives.
 _PAYMENTS_PER_WORD, _BITS_PER_PAYMENT = 4, 6
 
 
-def amount_quantiles(
-    history: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Per category, real amounts whose ranks are within ``1 / accuracy`` of each percentile."""
+def amount_quantiles(history: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+    """Per category, real amounts whose ranks are within 0.1% of each percentile.
+
+    ``percentile_approx`` cannot be merged in steps, so this uses KLL sketches.
+    """
     cents = (F.col("amount") * 100).cast("bigint")
-    estimates = F.percentile_approx(cents, [percent / 100 for percent in percents], accuracy)
+    sketches = history.groupBy("merchant_category", _merger(history)).agg(
+        F.count("*").alias("rows"),
+        F.call_function("kll_sketch_agg_bigint", cents, F.lit(_KLL_SIZE)).alias("sketch"),
+    )
+    merged = F.call_function("kll_merge_agg_bigint", F.col("sketch"))
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.call_function("kll_sketch_get_quantile_bigint", merged, ranks)
     by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
     amount = (F.col("cents").cast("decimal(16, 0)") / 100).cast(MONEY)
     return (
-        history.groupBy("merchant_category")
-        .agg(F.count("*").alias("row_count"), by_percent.alias("estimates"))
+        sketches.groupBy("merchant_category")
+        .agg(F.sum("rows").alias("row_count"), by_percent.alias("estimates"))
         .select("*", F.explode("estimates").alias("pct", "cents"))
         .select("merchant_category", "pct", "row_count", amount.alias("amount"))
     )
@@ -46,18 +55,16 @@ def amount_quantiles(
 def heavy_users(feed: DataFrame, min_share: float = 0.0015, tolerance: float = 0.0004) -> DataFrame:
     """The users with about ``min_share`` of all rows or more, from a frequent-items sketch.
 
-    Counts are off by at most ``tolerance`` of all rows. Sketches are merged in two steps, so
-    that no task receives one from every input partition.
+    Counts are off by at most ``tolerance`` of all rows.
     """
 
     def sketch(step: str, column: str, size: float) -> Column:
         return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(math.ceil(size)))
 
     tracked = _FREQUENT_ITEMS_ERROR / tolerance
-    mergers = F.lit(math.isqrt(parallelism(feed.sparkSession)))
     partial_sketches = (
         feed.where(F.isnotnull("user_id"))
-        .groupBy(F.pmod(F.spark_partition_id(), mergers))
+        .groupBy(_merger(feed))
         .agg(F.count("*").alias("rows"), sketch("accumulate", "user_id", tracked).alias("sketch"))
     )
     # Grouped by a constant so that no sketches give no row: Spark cannot combine zero of them.
@@ -140,6 +147,11 @@ class ReplayScreen:
         )
 
 
+def _merger(rows: DataFrame) -> Column:
+    """A key for a first step of merging, so that no task gets a sketch from every input task."""
+    return F.pmod(F.spark_partition_id(), F.lit(math.isqrt(parallelism(rows.sparkSession))))
+
+
 def _place(words: int) -> tuple[Column, Column]:
     """A payment's word in the filter, and its bits in that word."""
     digest = F.xxhash64(*PAYMENT_COLUMNS)
