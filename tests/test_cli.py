@@ -41,6 +41,13 @@ def test_generate_detect_report_and_forward(spark, folder, run):
     assert {json.loads(row["payload"])["id"] for row in forwarded} == flagged
 
 
+def test_generating_twice_repeats_the_payloads_under_new_ids(spark, folder, run):
+    for _ in range(2):
+        run("generate --count 50 --start 2026-05-10T10:00 --messages @/topic")
+    payloads = by_key(MessageFolder(f"{folder}/topic").read(spark), "message_id", "payload")
+    assert (len(payloads), len(set(payloads.values()))) == (100, 50)
+
+
 def test_publish_then_run_everything_against_a_database(spark, folder, run, awkward_dir):
     # A made-up login. The embedded database accepts any.
     Path(folder, "login").write_text("# login\nuser = app\npassword = not=real\n")

@@ -22,6 +22,7 @@ from tests.support import (
     records,
 )
 from txguard import Rules, StreamTiming, schemas
+from txguard.jobs import loading
 from txguard.operators.classify import classify
 from txguard.operators.user_state import last_booked
 from txguard.sources.jdbc import Database
@@ -160,6 +161,13 @@ def test_rows_that_arrive_in_order_get_their_batch_verdicts_wherever_batches_end
     assert reasons(detector.ledgers) == by_key(in_one_go, "txn_id", "fraud_reason")
 
 
+def test_late_rows_can_be_merged_in_while_the_detector_carries_on(spark, detector):
+    feed(detector, [payment(1, "A", "11:00")], [payment(2, "B", "10:00")])
+    loading.merge(detector.late.read(), detector.ledgers, at("12:00"))
+    detector.process(detector.plan(batch(spark, payment(3, "C", "11:01"))), 2)
+    assert by_key(detector.ledgers.history(), "id", "user_id") == {1: "A", -1: "B", 3: "C"}
+
+
 def test_a_timeout_that_would_lose_travel_alerts_is_refused(spark, folder, ledgers):
     with pytest.raises(ValueError, match="idle_timeout"):
         Detector(spark, folder, ledgers, Rules(travel_window=timedelta(hours=1)), StreamTiming())

@@ -49,6 +49,7 @@ ACCEPTED = [
     (changed(amount=999_999_999_999.99), "amount", 999_999_999_999.99),
     (ending_with('"amount": 2e1'), "amount", 20.0),
     (f" {changed()}\n", "amount", 123.45),
+    (changed(damage="none", values=[], end_of_payload=1), "amount", 123.45),
 ]
 UNREADABLE_TIMES = [
     "", "x", "2026", "10:00:00", "2026-02-30", "2026-05-10T24:00:00", "2026-05-10\n"
@@ -57,7 +58,8 @@ REJECTED = {
     "bad_payload": [
         None, "", "{bad", changed()[:-1], "null", "7", f"[{changed()}]", changed() + " x",
         changed() + changed(), f"{changed()},{changed()}", changed().replace('"', "'"),
-        changed().encode().replace(b"Sri", b"\xff"),
+        changed().encode().replace(b"Sri", b"\xff"), changed()[:-2] + "\t}",
+        ending_with('"user_id": [tru]'), ending_with('"x": ' + "[" * 5000 + "]" * 5000),
     ],
     "bad_timestamp": [
         "{}", without("timestamp"), changed(timestamp=1778407200),

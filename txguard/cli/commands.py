@@ -7,10 +7,12 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txguard import schemas
 from txguard.cli import options
 from txguard.cli.options import OptionSet, option
+from txguard.functions.instants import instant
 from txguard.jobs import loading, repairs
 from txguard.jobs.end_to_end import detect_and_report
 from txguard.jobs.reporting import Reports
@@ -169,7 +171,8 @@ def generate(spark: SparkSession, args: Namespace) -> None:
         rules=options.rules(args),
         seed=args.seed,
     )
-    _send(traffic, args)
+    # Every run numbers its rows from zero, but a message folder needs ids that are new to it.
+    _send(traffic.withColumn("txn_id", F.col("txn_id") + F.unix_micros(instant(_now()))), args)
 
 
 @command(

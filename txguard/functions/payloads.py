@@ -20,7 +20,11 @@ _MEMBER_FIELDS = ", ".join(
     for name, json_type in MEMBER_TYPES.items()
 )
 _END_MARK = "end_of_payload"
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_READ_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "damage",
+}
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -89,14 +93,15 @@ def _whole_object(text: Column, object_type: str) -> Column:
 
     ``from_json`` stops at the first closing brace and ignores the rest. Putting the text in an
     array before an end mark makes it read everything: the mark comes second only if the text
-    was a single value.
+    was a single value. It also skips over some broken members, which only ``damage`` reveals.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}": ""}}]'))
-    parsed = F.from_json(framed, f"array<{object_type}>", _READ_OPTIONS)
+    framed = F.concat(F.lit('{"values": ['), text, F.lit(f', {{"{_END_MARK}": ""}}]}}'))
+    parsed = F.from_json(framed, f"values array<{object_type}>, damage string", _READ_OPTIONS)
 
-    def first_if_alone(values: Column) -> Column:
+    def first_if_alone(frame: Column) -> Column:
+        values = frame["values"]
         is_alone = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-        return F.when(is_alone, F.get(values, 0))
+        return F.when(is_alone & frame["damage"].isNull(), F.get(values, 0))
 
     return _let(parsed, first_if_alone)
 

@@ -42,7 +42,8 @@ def backfill(
 ) -> None:
     """Book stored messages in pure event time, replacing the rows of any earlier backfill.
 
-    Nothing is late, so every message ends in a ledger or in the quarantine beside them.
+    Nothing is late, so every message ends in a ledger or in the quarantine beside them. Rows
+    that other jobs booked are left in place, so a full rebuild wants a folder of its own.
     """
     decoded = materialize(messages.triage(raw_messages), "decoded")
 
@@ -79,14 +80,14 @@ def merge(
 ) -> DataFrame:
     """Book the bookable transactions that neither ledger holds yet, judged against the history.
 
-    Returns the inserted rows with their ``txn_id`` and ``ledger``. Their ids continue after the
-    greatest one in use, so only one job may write to the ledgers at a time.
+    Returns the inserted rows with their ``txn_id`` and ``ledger``. Their ids count down below zero,
+    because those above the greatest in use belong to messages that a detector has yet to book.
     """
     spark = ledgers.spark
-    (first_us, last_us), greatest_id = run_together(
+    (first_us, last_us), (least_id, _) = run_together(
         spark,
         transactions.agg(F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts"))).first,
-        ledgers.greatest_id,
+        ledgers.id_range,
     )
     since = shifted(from_epoch(first_us), -rules.travel_window)
     nearby = ledgers.history().where(F.col("timestamp").between(since, from_epoch(last_us)))
@@ -96,7 +97,7 @@ def merge(
     order = ["event_ts", "txn_id", "location", "merchant_category", "amount"]
     new_rows = classify(payments, rules, order).where(F.isnotnull("txn_id"))
 
-    unused_id = F.monotonically_increasing_id() + max(greatest_id or 0, 0) + 1
+    unused_id = min(least_id or 0, 0) - 1 - F.monotonically_increasing_id()
     columns = {**ledger_columns(created_at), "id": unused_id, "ledger": ledger_name()}
     rows = new_rows.withColumns(columns).select("txn_id", "ledger", *ALERT_ROW.names)
     inserted = materialize(rows, "inserted")

@@ -44,8 +44,10 @@ class Ledgers(ABC):
     def history(self) -> DataFrame:
         return both_ledgers(self.read(ALERTS), self.read(VALIDATED))
 
-    def greatest_id(self) -> int | None:
-        return self.history().agg(F.max("id")).first()[0]
+    def id_range(self) -> tuple[int | None, int | None]:
+        """The least and greatest id in either ledger."""
+        least, greatest = self.history().agg(F.min("id"), F.max("id")).first()
+        return least, greatest
 
 
 @dataclass(frozen=True)

@@ -65,7 +65,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """Stands in for a topic with one partition, whose offsets are the message ids."""
+    """Stands in for a topic with one partition, whose offsets are the unique message ids."""
 
     path: str
 

@@ -104,7 +104,7 @@ class Detector(StreamJob):
         )
 
     def _clearance(self, first_message_id: int) -> int:
-        greatest_id = self.ledgers.greatest_id()
+        _, greatest_id = self.ledgers.id_range()
         return 0 if greatest_id is None else max(0, greatest_id + 1 - first_message_id)
 
     def _ledger_rows(self, before: Recollection, accepted: DataFrame) -> DataFrame:
