@@ -1,13 +1,26 @@
 """Models are judged on rows and labels that they did not train on."""
 
 import math
+from collections import defaultdict
 from functools import partial
+from statistics import fmean
 
 import numpy as np
 import pytest
 
-from tests.support import area_under_roc, at, by_key, frame, payment, payments, records
+from tests.support import (
+    area_under_roc,
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    ledger_row,
+    payment,
+    payments,
+    records,
+)
 from txguard import schemas
+from txguard.models.anomalies import anomaly_scores
 from txguard.models.behaviour import with_behaviour
 from txguard.models.fraud_score import FraudModel
 from txguard.models.segments import TRAITS
@@ -75,6 +88,23 @@ def test_model_trains_without_both_classes(spark, known_at):
     assert (scores[1] == 0.5) == (known_at == "13:00")
 
 
+def test_model_learns_a_planted_pattern_and_ignores_labels_from_after_the_cutoff(spark):
+    def row(n):
+        category = "gift cards" if n % 5 == 0 else ["", "雲", "a,b"][n % 3]
+        return payment(n, f"U{n % 7}", f"{n // 20:02}:{n % 20:02}", merchant_category=category)
+
+    truth = {n: n % 5 == 0 for n in range(400)}
+    opinions = [
+        {"txn_id": n, "confirmed_fraud": fraud == is_right, "labelled_at": at(known_at)}
+        for n, fraud in truth.items()
+        for is_right, known_at in ((True, "14:59"), (False, "15:00"))
+    ]
+    rows = with_behaviour(payments(spark, map(row, truth)), EVENT_ORDER)
+    model = FraudModel.train(rows, frame(spark, opinions, schemas.LABEL), at("15:00"))
+    held_out = by_key(model.score(rows.where("txn_id >= 300")), "txn_id", "score")
+    assert area_under_roc(held_out, truth) > 0.99
+
+
 def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir, outcomes):
     scores = by_key(scoring.anomaly_scores(spark, sample_dir), "txn_id", "score")
     assert len(scores) == WalletData(spark, sample_dir).transactions().count()
@@ -87,6 +117,37 @@ def test_anomaly_scores_are_finite_on_awkward_rows(spark, awkward_dir):
     )
 
 
+def test_a_strange_place_amount_or_category_raises_the_anomaly_score(spark):
+    usual = [ledger_row(n, "A", "10:00", f"{10 + n % 5}.00") for n in range(50)]
+    rows = [
+        payment(0, "A", "10:00"),
+        payment(1, "A", "10:00", "japan"),
+        payment(2, "A", "10:00", amount=-9000.0),
+        payment(3, "A", "10:00", merchant_category=""),
+    ]
+    scored = anomaly_scores(payments(spark, rows), frame(spark, usual, schemas.VALIDATED_ROW))
+    scores = by_key(scored, "txn_id", "score")
+    assert all(scores[strange] > scores[0] + 1 for strange in (1, 2, 3))
+
+
+def test_user_traits(spark, awkward_dir):
+    history = defaultdict(list)
+    for row in records(WalletData(spark, awkward_dir).history()):
+        history[row["user_id"]].append(row)
+    expected = [
+        {
+            "user_id": user,
+            "log_rows": math.log(len(rows)),
+            "log_amount": math.log1p(fmean(abs(row["amount"]) for row in rows)),
+            "log_locations": math.log(len({row["location"] for row in rows})),
+            "alert_share": fmean(row["ledger"] == schemas.ALERTS for row in rows),
+            "night_share": fmean(row["timestamp"].hour < 6 for row in rows),
+        }
+        for user, rows in history.items()
+    ]
+    assert_same_rows(records(scoring.user_segments(spark, awkward_dir).drop("segment")), expected)
+
+
 def test_segments_are_compact_and_users_sit_in_their_nearest(spark, sample_dir):
     users = scoring.user_segments(spark, sample_dir).toPandas()
     points = ((users[TRAITS] - users[TRAITS].mean()) / users[TRAITS].std(ddof=0)).to_numpy()

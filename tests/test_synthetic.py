@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from tests.support import assert_same_rows, at, by_key, records
+from tests.support import assert_same_rows, at, by_key, payment, payments, records
 from txguard.operators import synthetic
 from txguard.operators.classify import classify
 from txguard.plans import ingestion
@@ -48,15 +48,23 @@ def test_background_traffic_follows_its_recipe(spark, sample_dir):
     assert classify(traffic).where("is_fraud").isEmpty()
 
 
+def test_commonest_values_skip_nulls_and_break_ties_by_code_point(spark):
+    places = [None, None, None, "b", "b", "😀", "\uffff", "", "Z"]
+    rows = payments(spark, [payment(n, "A", "10:00", place) for n, place in enumerate(places)])
+    assert synthetic.most_frequent(rows, "location", 4) == ["b", "", "Z", "\uffff"]
+
+
 def test_no_categories_give_null(spark):
     rows = records(synthetic.synthesize(spark, 3, at("00:00"), categories=[], locations=[]))
     assert [(row["merchant_category"], row["location"]) for row in rows] == [(None, None)] * 3
 
 
-def test_planted_high_values_change_nothing_else(spark, sample_dir):
-    transactions = WalletData(spark, sample_dir).transactions().drop("received_at")
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_planted_high_values_change_nothing_else(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    transactions = WalletData(spark, data_dir).transactions().drop("received_at")
     source = {row["txn_id"]: row for row in records(transactions)}
-    rows = records(ingestion.inject_high_value(spark, sample_dir))
+    rows = records(ingestion.inject_high_value(spark, data_dir))
     planted = [row["amount"] for row in rows if row["injected_reason"]]
     assert len(rows) == len(source)
     assert_share(len(planted), len(rows), 0.04)
