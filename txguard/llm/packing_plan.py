@@ -38,7 +38,7 @@ class Slot(NamedTuple):
 
 
 def plan_runs(
-    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16
+    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 4
 ) -> list[Run]:
     """Pack ``histogram[length]`` pieces of each length from 1 to ``capacity``.
 

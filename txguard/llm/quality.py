@@ -36,7 +36,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_log_ratio: float = -0.15
+    min_log_ratio: float = -0.25
 
 
 def fit_log_ratios(
