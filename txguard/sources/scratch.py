@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.session import is_local
-from txguard.sources.tables import read_table
+from txguard.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -28,7 +33,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/txguard/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` made in it, unless told to keep."""
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            files.remove_staging(spark, path)
+
+
+def materialize(rows: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
     This cuts the lineage like ``checkpoint()``, but the result can be read by column and
@@ -36,5 +54,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
+    if not keep and (made := _TEMPORARY.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
-    return read_table(spark, path, rows.schema)
+    return spark.read.schema(rows.schema).parquet(path)
