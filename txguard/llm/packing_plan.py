@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+SMALL_SHARES = (1 / 4, 1 / 8)
+
 _TOLERANCE = 1e-7
 _PIVOTS_PER_SIZE = 12
 
@@ -37,15 +39,19 @@ class Slot(NamedTuple):
     per_sequence: int
 
 
-def plan_runs(
-    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 4
-) -> list[Run]:
+def plan_runs(histogram: Mapping[int, int], capacity: int, groups: int = 256) -> list[Run]:
     """Pack ``histogram[length]`` pieces of each length from 1 to ``capacity``.
 
-    Lengths over ``small_share`` of the capacity are rounded up within ``groups`` groups of equal
-    count. More groups waste less room and take longer to optimise.
+    Large lengths are rounded up within ``groups`` groups of equal count; more groups waste less
+    room and take longer to optimise. Where "large" best begins depends on the histogram, so the
+    shortest of the plans for each of ``SMALL_SHARES`` is taken.
     """
-    large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}
+    plans = (_plan(histogram, capacity, groups, share * capacity) for share in SMALL_SHARES)
+    return min(plans, key=lambda runs: sum(run.count for run in runs))
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, groups: int, small: float) -> list[Run]:
+    large = {length: count for length, count in histogram.items() if small < length < capacity}
     members = _linear_groups(large, groups)
     sizes = np.array(list(members), np.int64)
     demand = np.array([sum(count for _, count in queue) for queue in members.values()])

@@ -32,11 +32,14 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document stays if it meets all three limits; meeting one exactly is enough."""
+    """A document stays if it meets all three limits; meeting one exactly is enough.
+
+    The default ratio spares a language that the trusted set holds a third less of than the corpus.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.45
 
 
 def fit_log_ratios(
