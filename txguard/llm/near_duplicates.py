@@ -2,15 +2,16 @@
 
 1. Equal texts collapse into one node, however many there are.
 2. Nodes that share a band key form a list of candidates. A crowded bucket, as a very common
-   passage or a huge family of copies makes, is not cut short: its nodes are listed anew under
-   their rarest shingles, by the prefix filter of Xiao et al. (2008), which loses no match.
+   passage or a huge family of copies makes, is not cut short: its nodes are listed anew by the
+   prefix filter, which loses no match.
 3. Each list's members are aligned with one pivot. Only members that fail are aligned with the
-   rest of the list, so a family of close copies costs one alignment per text.
+   rest of the list, so a family of close copies costs about one alignment per text.
 4. Classes are the connected components of the verified links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,22 @@ from pyspark.sql import functions as F
 
 from txguard.llm import arrays
 from txguard.llm.corpus import per_text, whole_text
-from txguard.llm.order_minhash import OrderMinHash, label_occurrences
+from txguard.llm.order_minhash import OrderMinHash
+from txguard.llm.prefix_filter import prefix_lists
 from txguard.operators.components import connected_components
 from txguard.session import parallelism
-from txguard.sources.scratch import materialize
+from txguard.sources.scratch import materialize, temporary_tables
 
 CROWDED_BUCKET = 48
 
 
+class _Total(NamedTuple):
+    """An aggregate that can be applied again to its own partial results."""
+
+    aggregate: Callable[[Column | str], Column]
+    value: Column | str
+
+
 def find_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), crowded: int = CROWDED_BUCKET
 ) -> DataFrame:
@@ -36,18 +45,20 @@ def find_near_duplicates(
     that share an id but not a text are judged apart, and a class whose ids are all null has a null
     ``class_id``. Buckets of more than ``crowded`` distinct texts take the prefix filter.
     """
-    return _classify(docs, method, crowded).select("doc_id", "class_id", "class_size")
+    return _classify(docs, method, crowded).select(
+        "doc_id", F.col("kept.doc_id").alias("class_id"), "class_size"
+    )
 
 
 def drop_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), crowded: int = CROWDED_BUCKET
 ) -> DataFrame:
     """One row of each class, with all its columns: that with the least id, null ids last."""
-    kept = _classify(docs, method, crowded).where(F.col("row_key") == F.col("kept_key"))
+    kept = _classify(docs, method, crowded).where(F.col("row_key") == F.col("kept.row_key"))
     rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
     repeats = Window.partitionBy("row_key").orderBy(F.xxhash64("row"))
     return (
-        rows.join(kept.select("row_key").distinct(), "row_key", "left_semi")
+        rows.join(kept.select("row_key"), "row_key", "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .select("row.*")
@@ -60,118 +71,109 @@ def _digest() -> Column:
 
 def _row_key() -> Column:
     """Tells rows apart by id and text, and spreads copies of one text over all tasks."""
-    return F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), whole_text())))
+    return F.concat(_digest(), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
 def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
-    sketch = per_text("n long, keys array<long>", lambda: method.sketch)("text")
-    rows = docs.select("doc_id", _row_key().alias("row_key"), _digest().alias("digest"), sketch.alias("sketch"))
-    rows = materialize(rows, "sketches")
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first")
-    nodes = rows.groupBy("digest").agg(first, F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "texts")
-
-    members = _shared_buckets(nodes)
-    shingles = _shingles(docs, nodes.join(members, "node", "left_semi"), method)
-    small = members.where(F.col("members") <= crowded).select("list", "node", "n", F.col("n").alias("reach"))
-    in_crowd = shingles.join(members.where(F.col("members") > crowded), "node", "left_semi")
-    links = _links(small.unionByName(_prefix_lists(in_crowd, method)), shingles, method)
-
-    grouped = nodes.join(connected_components(links), "node", "left").select(
-        "digest", "first", "copies", F.coalesce("component", "node").alias("component")
-    )
-    grouped = materialize(grouped, "classes")
-    classes = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("class_size"))
-    by_text = grouped.join(classes, "component").select(
-        "digest", F.col("kept.doc_id").alias("class_id"), F.col("kept.row_key").alias("kept_key"), "class_size"
+    """Each row's ``doc_id`` and ``row_key``, with those of the row ``kept`` for its class."""
+    sketch = per_text("n long, keys array<long>", lambda: method.sketch)("text").alias("sketch")
+    with temporary_tables(docs.sparkSession):
+        rows = docs.select("doc_id", _row_key().alias("row_key"), sketch)
+        rows = materialize(rows, "sketches").withColumn("digest", F.substring("row_key", 1, 16))
+        nodes = _distinct_texts(rows)
+        members = _shared_buckets(nodes, crowded)
+        shingles = _shingles(docs, nodes, members, method)
+        lists = members.where("NOT is_crowded").select("list", "node", "n", F.col("n").alias("reach"))
+        in_crowd = shingles.where("is_crowded")
+        if not in_crowd.isEmpty():
+            lists = materialize(lists.union(prefix_lists(in_crowd, method.threshold)), "lists")
+        components = connected_components(_links(lists, shingles.drop("is_crowded"), method))
+
+        grouped = nodes.join(components, "node", "left").select(
+            "digest", "node", "first", "copies", F.coalesce("component", "node").alias("component")
+        )
+        totals = {"kept": _Total(F.min, "first"), "class_size": _Total(F.sum, "copies")}
+        classified = rows.join(_with_totals(grouped, "component", totals), "digest")
+        return materialize(classified.select("doc_id", "row_key", *totals), "classes", keep=True)
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """A numbered ``node`` per text, with its ``first`` row and its number of ``copies``."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))
+    nodes = rows.groupBy("digest").agg(
+        first.alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
     )
-    return rows.join(by_text, "digest")
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "texts")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``list``, ``node``, ``n`` and the number of ``members``, for band keys held twice or more."""
+def _shared_buckets(nodes: DataFrame, crowded: int) -> DataFrame:
+    """``list``, ``node``, ``n`` and ``is_crowded``, for the band keys of two or more nodes."""
     keyed = nodes.select("node", "sketch.n", F.explode("sketch.keys").alias("list"))
-    sized = _with_totals(keyed, "list", members=(F.count, F.sum, "node"))
-    return materialize(sized.where(F.col("members") > 1), "buckets")
-
+    sized = _with_totals(keyed, "list", {"members": _Total(F.sum, F.lit(1))})
+    shared = sized.where(F.col("members") > 1).withColumn("is_crowded", F.col("members") > crowded)
+    return materialize(shared.drop("members"), "buckets")
 
-def _with_totals(rows: DataFrame, key: str, **totals: tuple) -> DataFrame:
-    """Add aggregates over ``key``, each given as (partial function, merging function, column).
 
-    They are computed and handed back per key and salt, so a hot key never meets in one task.
-    """
+def _with_totals(rows: DataFrame, key: str, totals: dict[str, _Total]) -> DataFrame:
+    """Add aggregates over ``key``, made and handed back per salt so that no key is one task's."""
     salted = rows.withColumn("salt", F.pmod(F.hash("node"), F.lit(parallelism(rows.sparkSession))))
-    partial = salted.groupBy(key, "salt").agg(*(part(c).alias(name) for name, (part, _, c) in totals.items()))
-    whole = Window.partitionBy(key)
-    merged = partial.withColumns({name: merge(name).over(whole) for name, (_, merge, _) in totals.items()})
+    partial = salted.groupBy(key, "salt").agg(
+        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+    )
+    merged = partial.withColumns(
+        {name: total.aggregate(name).over(Window.partitionBy(key)) for name, total in totals.items()}
+    )
     return salted.join(merged, [key, "salt"]).drop("salt")
 
 
-def _shingles(docs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``node`` and its ``shingles`` in text order, as 32-bit hashes in one binary value."""
+def _shingles(
+    docs: DataFrame, nodes: DataFrame, members: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """The ``shingles`` of each ``node`` in ``members``, as 32-bit hashes in one binary value."""
 
     def pack(texts: pa.Array) -> pa.Array:
         hashes, offsets = method.shingles(texts)
         return arrays.cut_bytes(hashes.astype("<u4").view(np.uint8), 4 * offsets, pa.binary())
 
-    texts = docs.select(_row_key().alias("row_key"), "text")
-    chosen = texts.join(candidates.select("first.row_key", "node"), "row_key").dropDuplicates(["row_key", "node"])
-    return materialize(chosen.select("node", per_text("binary", lambda: pack)("text").alias("shingles")), "shingles")
-
-
-def _prefix_lists(shingles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """List each node under its rarest shingles, so that any two that match meet in some list.
-
-    ``reach`` is how many of the node's shingles are no rarer than the listed one. It bounds the
-    overlap with a node whose rarest common shingle that is.
-    """
-    tokens = shingles.mapInArrow(_labelled_shingles, "node long, n long, list long")
-    counted = _with_totals(tokens, "list", holders=(F.count, F.sum, "node")).where(F.col("holders") > 1)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "list")
-    return (
-        counted.withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-        .where(F.col("reach") >= F.floor(method.threshold * F.col("n")))
-        .select("list", "node", "n", "reach")
-    )
-
-
-def _labelled_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, byte_offsets = arrays.utf8_bytes(batch["shingles"])
-        for start, stop in arrays.block_bounds(np.diff(byte_offsets), arrays.BLOCK_BYTES):
-            hashes = data[byte_offsets[start] : byte_offsets[stop]].view("<u4").astype(np.uint64)
-            offsets = (byte_offsets[start : stop + 1] - byte_offsets[start]) // 4
-            owner = arrays.owners(offsets)
-            yield pa.record_batch({
-                "node": batch["node"].to_numpy()[start + owner],
-                "n": np.diff(offsets)[owner],
-                "list": label_occurrences(hashes, offsets).view(np.int64),
-            })
+    candidates = members.groupBy("node").agg(F.max("is_crowded").alias("is_crowded"))
+    wanted = nodes.join(candidates, "node").select("first.row_key", "node", "is_crowded")
+    texts = docs.select(_row_key().alias("row_key"), "text").join(wanted, "row_key")
+    shingles = per_text("binary", lambda: pack)("text").alias("shingles")
+    chosen = texts.dropDuplicates(["row_key"]).select("node", "is_crowded", shingles)
+    return materialize(chosen, "shingles")
 
 
 def _links(lists: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
     """Verified links that connect whatever the matching pairs within ``lists`` connect."""
-    share = method.overlap_share()
+
+    def needed(other_n: str) -> Column:
+        return F.floor(method.overlap_share() * (F.col("n") + F.col(other_n)))
+
     # The member with the greatest reach has the fewest rare shingles, so it is the most central.
-    centrality = F.struct((F.col("reach") / F.col("n")).alias("share"), F.xxhash64("node").alias("tie"), "node")
-    led = _with_totals(lists, "list", pivot=(F.max, F.max, centrality), shortest=(F.min, F.min, "n"))
-    viable = F.col("reach") >= F.floor(share * (F.col("n") + F.col("shortest")))
-    members = led.where(viable & (F.col("node") != F.col("pivot.node"))).select(
-        "list", "node", "n", "reach", F.col("pivot.node").alias("other")
+    share = (F.col("reach") / F.col("n")).alias("share")
+    centrality = F.struct(share, F.xxhash64("node").alias("tie"), "node")
+    totals = {"pivot": _Total(F.max, centrality), "shortest": _Total(F.min, "n")}
+    members = materialize(
+        _with_totals(lists, "list", totals)
+        .where((F.col("reach") >= needed("shortest")) & (F.col("node") != F.col("pivot.node")))
+        .select("list", "node", "n", "reach", F.col("pivot.node").alias("other")),
+        "candidates",
     )
-    members = materialize(members, "candidates")
-    with_pivot = _verify(members.select("node", "other").distinct(), shingles, method)
+    with_pivot = _verify(members, shingles, method)
 
     strays = members.join(with_pivot, ["node", "other"], "left_anti")
-    mates = members.select("list", *(F.col(c).alias(f"mate_{c}") for c in ("node", "n", "reach")))
-    in_reach = F.least("reach", "mate_reach") >= F.floor(share * (F.col("n") + F.col("mate_n")))
-    pairs = strays.join(mates, "list").where(in_reach & (F.col("node") != F.col("mate_node")))
-    ends = (F.least("node", "mate_node").alias("node"), F.greatest("node", "mate_node").alias("other"))
-    return with_pivot.union(_verify(pairs.select(*ends).distinct(), shingles, method))
+    mates = members.drop("other").toDF("list", "mate", "mate_n", "mate_reach")
+    in_reach = F.least("reach", "mate_reach") >= needed("mate_n")
+    pairs = (
+        strays.join(mates, "list")
+        .where(in_reach & (F.col("node") != F.col("mate")))
+        .select(F.least("node", "mate").alias("node"), F.greatest("node", "mate").alias("other"))
+    )
+    return with_pivot.union(_verify(pairs, shingles, method))
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose alignment reaches the threshold."""
+    """The distinct pairs of ``node`` and ``other`` whose alignment reaches the threshold."""
 
     def sequences(column: pa.Array) -> Iterator[np.ndarray]:
         data, offsets = arrays.utf8_bytes(column)
@@ -182,5 +184,6 @@ def _verify(pairs: DataFrame, shingles: DataFrame, method: OrderMinHash) -> Data
             verdicts = map(method.is_match, sequences(batch["shingles"]), sequences(batch["theirs"]))
             yield batch.select(["node", "other"]).filter(pa.array(verdicts, pa.bool_()))
 
-    both = pairs.join(shingles, "node").join(shingles.toDF("other", "theirs"), "other")
+    distinct = pairs.select("node", "other").distinct()
+    both = distinct.join(shingles, "node").join(shingles.toDF("other", "theirs"), "other")
     return materialize(both.mapInArrow(matching, "node long, other long"), "links")
