@@ -118,7 +118,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """64-bit hashes that depend on the bytes alone, so they agree across tasks and runs."""
     data, offsets = utf8_bytes(strings)
-    return mix(sums(mix(places(offsets) << 8 | data), offsets, np.uint64))
+    lengths = np.diff(offsets)
+    chunks = offsets_of((lengths + 7) // 8)
+    place, owner = places(chunks), owners(chunks)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    spare_bits = 8 * np.maximum(8 * (place + 1) - lengths[owner], 0)
+    values = eight_from[offsets[owner] + 8 * place] << spare_bits.view(np.uint64)
+    totals = sums(mix(values + place.view(np.uint64) * ODD_MULTIPLIER), chunks, np.uint64)
+    return mix(totals + lengths.view(np.uint64))
 
 
 def window_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:

@@ -5,6 +5,8 @@ of each length goes, so the packing is one global solution and not one per parti
 """
 
 import json
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from txguard.llm import arrays
 from txguard.llm.corpus import per_text
@@ -21,7 +24,6 @@ from txguard.session import parallelism
 from txguard.sources.scratch import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-_WORDS_PER_CALL = 10_000
 
 
 def cut_into_pieces(
@@ -38,9 +40,7 @@ def cut_into_pieces(
     _require_byte_level(json.loads(definition))
 
     def start():
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        encode = TextEncoder(lambda words: _encode_words(tokenizer, words))
+        encode = TextEncoder(partial(_encode_words, Tokenizer.from_str(definition).model))
         return lambda texts: _cut(encode(texts), capacity, end_id)
 
     pieces = per_text(_PIECES, start, ENCODER_BLOCK_BYTES)("text")
@@ -93,18 +93,26 @@ def _rank_within_length(rows: DataFrame) -> DataFrame:
 def _require_byte_level(definition: dict) -> None:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-    if splitter.get("type") != "ByteLevel" or not plain or definition.get("normalizer"):
-        raise ValueError("need a byte-level tokenizer without a normaliser or an added space")
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, counts = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    return pa.ListArray.from_arrays(arrays.offsets_of(np.concatenate(counts)), np.concatenate(ids))
+    adds_words = any(not token["special"] for token in definition.get("added_tokens", ()))
+    if splitter.get("type") != "ByteLevel" or not plain or adds_words or definition["normalizer"]:
+        raise ValueError("need a byte-level tokenizer without a normaliser, added space or words")
+
+
+def _encode_words(model: Model, words: pa.Array) -> pa.ListArray:
+    """The words are split already, so they go straight to the model, spelled in its alphabet."""
+    data, offsets = arrays.utf8_bytes(words)
+    spelled = _byte_alphabet()[data].tobytes().decode("utf-16-le")
+    ids, ends = [], [0]
+    for start, stop in pairwise(offsets.tolist()):
+        ids += [token.id for token in model.tokenize(spelled[start:stop])]
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(ends, np.array(ids, np.int32))
+
+
+def _byte_alphabet() -> np.ndarray:
+    """A visible byte stands for itself; the others take the code points from 256 on."""
+    hidden = np.array([not chr(byte).isprintable() or byte == ord(" ") for byte in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
 
 
 def _cut(ids: pa.ListArray, capacity: int, end_id: int) -> pa.ListArray:

@@ -36,8 +36,8 @@ class ModelSettings:
     """``lexicon_words`` bounds what is collected; rarer words share their shape's leftover count."""
 
     window: int = 2
-    hidden: int = 24
-    frequent_words: int = 104
+    hidden: int = 16
+    frequent_words: int = 72
     lexicon_words: int = 500_000
     rounds: int = 4
     learning_rate: float = 0.01
@@ -62,8 +62,12 @@ class Lexicon:
         hashes = arrays.hash_strings(words.vocabulary).view(np.int64)
         classes = _shapes(words.vocabulary)
         log_shares = self.rare_log_shares[classes]
-        _, listed, entry = np.intersect1d(hashes, self.hashes, True, return_indices=True)
-        classes[listed], log_shares[listed] = self.classes[entry], self.log_shares[entry]
+        if len(self.hashes):
+            order = np.argsort(hashes)
+            entry = np.searchsorted(self.hashes[:-1], hashes[order])
+            found = self.hashes[entry] == hashes[order]
+            listed, entry = order[found], entry[found]
+            classes[listed], log_shares[listed] = self.classes[entry], self.log_shares[entry]
         return classes[words.codes], log_shares[words.codes]
 
 
@@ -116,16 +120,19 @@ class WindowNetwork:
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability of ``targets``."""
         hidden, errors = self._forward(contexts)
-        errors /= errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] -= 1
-        gradient = np.empty_like(self.parameters)
+        totals = errors.sum(axis=0)
+        errors[targets, np.arange(len(targets))] -= totals
+        # The errors are still to be divided by their totals, which is cheaper on the small factors.
+        scale = (1 / (totals * len(targets)))[:, None]
+        gradient = np.zeros_like(self.parameters)
         embeddings, readout, bias = self._views(gradient)
-        readout[:], bias[:] = errors @ hidden, errors.sum(axis=1)
-        back = (errors.T @ self.readout) * (hidden > 0)
-        used = np.zeros((len(embeddings), len(targets)), np.float32)
-        used[contexts, np.arange(len(targets))] = 1
-        embeddings[:] = used @ back
-        return gradient / len(targets)
+        readout[:], bias[:] = errors @ (hidden * scale), errors @ scale.ravel()
+        back = (errors.T @ self.readout) * (scale * (hidden > 0))
+        order = np.argsort(contexts, axis=None, kind="stable")
+        rows = contexts.ravel()[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        embeddings[rows[starts]] = np.add.reduceat(back.take(order % len(targets), axis=0), starts)
+        return gradient
 
 
 @dataclass(frozen=True)
@@ -174,7 +181,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
     start = np.select([np.array(pc.utf8_is_lower(first)), np.array(pc.utf8_is_upper(first))], [0, 1], 2)
     ends = [pc.utf8_is_lower(last), pc.equal(last, "."), pc.equal(last, ",")]
     end = np.select([np.array(flags) for flags in ends], [0, 1, 2], 3)
-    return (start * 4 + end) * 2 + np.array(pc.string_is_ascii(words))
+    return ((start * 4 + end) * 2 + np.array(pc.string_is_ascii(words))).astype(np.int16)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +196,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _build_lexicon(texts: DataFrame, settings: ModelSettings) -> Lexicon:
-    counts = texts.mapInArrow(_count_words, "word long, shape long, seen long")
+    counts = texts.mapInArrow(_count_words, "word long, shape short, seen long")
     with persisted(counts.groupBy("word", "shape").agg(F.sum("seen").alias("seen"))) as counts:
         by_shape = counts.groupBy("shape").agg(F.sum("seen"), F.count("*")).collect()
         top = _most_frequent(counts, settings.lexicon_words).toArrow()
@@ -240,7 +247,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarra
             contexts, order = network.contexts(classes, words.offsets), shuffler.permutation(len(classes))
             for start in range(0, len(order), _BATCH_WORDS):
                 chosen = order[start : start + _BATCH_WORDS]
-                optimiser.step(network.gradient(contexts[:, chosen], classes[chosen]))
+                optimiser.step(network.gradient(contexts.take(chosen, axis=1), classes[chosen]))
             trained += len(classes)
         if trained:
             index = np.arange(len(network.parameters))

@@ -32,29 +32,37 @@ class WordSplitter:
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words in order, and the offsets of each text's words."""
-        points, offsets = arrays.code_points(texts)
-        kind = self._classes[points]
+        data, offsets = arrays.utf8_bytes(texts)
+        kind = self._classes_of_bytes(data)
         blank = kind == _SPACE
-        joins_space = arrays.shifted(points == ord(" "), offsets, -1) & ~blank
+        joins_space = arrays.shifted(data == ord(" "), offsets, -1) & ~blank
         starts = (kind != arrays.shifted(kind, offsets, -1, fill=255)) & ~joins_space
         # The last character of a run of white space belongs to what follows, or stands alone.
-        starts |= blank & arrays.shifted(~blank, offsets, 1)
-        _mark_contractions(starts, points, offsets)
-
-        data, byte_offsets = arrays.utf8_bytes(texts)
-        at_byte = np.zeros(len(data), bool)
-        at_byte[data & 0xC0 != 0x80] = starts
-        cuts = np.append(np.flatnonzero(at_byte), len(data))
-        return arrays.cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, byte_offsets)
-
-
-def _mark_contractions(starts: np.ndarray, points: np.ndarray, offsets: np.ndarray) -> None:
-    quotes = np.flatnonzero(starts & (points == ord("'")))
+        last = blank & arrays.shifted(~blank, offsets, 1)
+        while len(inside := np.flatnonzero(last & (data & 0xC0 == 0x80))):
+            last[inside], last[inside - 1] = False, True
+        starts |= last
+        _mark_contractions(starts, data, offsets)
+        cuts = np.append(np.flatnonzero(starts), len(data))
+        return arrays.cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
+
+    def _classes_of_bytes(self, data: np.ndarray) -> np.ndarray:
+        """Each byte gets the class of its character. Only what is not ASCII is decoded."""
+        kind = np.frombuffer(bytearray(data).translate(self._classes[:256].tobytes()), np.uint8)
+        wide = np.flatnonzero(data >= 0x80)
+        encoded = data[wide]
+        points = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), "<u4")
+        kind[wide] = self._classes[points][np.cumsum(encoded >= 0xC0) - 1]
+        return kind
+
+
+def _mark_contractions(starts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
+    quotes = np.flatnonzero(starts & (data == ord("'")))
     room = offsets[np.searchsorted(offsets, quotes, "right")] - quotes - 1
     for ending in CONTRACTIONS:
         found = quotes[room >= len(ending)]
-        for step, letter in enumerate(ending, 1):
-            found = found[points[found + step] == ord(letter)]
+        for step, letter in enumerate(ending.encode(), 1):
+            found = found[data[found + step] == letter]
         starts[found + 1] = False
         after = found + len(ending) + 1
         starts[after[after < len(starts)]] = True
