@@ -91,6 +91,14 @@ def test_rejected_messages_keep_their_bytes_and_do_not_move_the_watermark(detect
     }
 
 
+def test_a_payload_with_a_forged_ending_reaches_no_ledger(detector):
+    """The payload is made up, and deliberately corrupted."""
+    valid = as_message(payment(1, "A", "10:00"))["payload"]
+    feed(detector, [message(1, valid + b', {"end_of_payload":""}]} junk')])
+    assert reasons(detector.ledgers) == {}
+    assert by_key(detector.quarantine.read(), "message_id", "reject_reason") == {1: "bad_payload"}
+
+
 def test_idle_users_are_forgotten(detector):
     feed(detector, [payment(1, "A", "10:00"), payment(2, "B", "10:25")], [payment(3, "C", "11:00")])
     assert by_key(detector.memory.read(), "user_id", "expires_at") == {

@@ -49,8 +49,16 @@ ACCEPTED = [
     (changed(amount=999_999_999_999.99), "amount", 999_999_999_999.99),
     (ending_with('"amount": 2e1'), "amount", 20.0),
     (f" {changed()}\n", "amount", 123.45),
+    (ending_with('"user_id": 1e2'), "user_id", "1e2"),
+    (ending_with('"user_id": 1.50'), "user_id", "1.50"),
+    (ending_with('"user_id": 12345678901234567890.5'), "user_id", "12345678901234567890.5"),
+    (ending_with('"user_id": true'), "user_id", "true"),
+    (ending_with('"location": {"_1_": [1.50, "_2", "", "\\""]}'), "location", '{"_1_":[1.50,"_2","","\\""]}'),
+    (changed(location="_7"), "location", "_7"),
+    (changed(location="+INF 1: \\"), "location", "+INF 1: \\"),
     (changed(damage="none", values=[], end_of_payload=1), "amount", 123.45),
 ]
+FORGED_END = changed() + ', {"end_of_payload":""}]} junk'
 UNREADABLE_TIMES = [
     "", "x", "2026", "10:00:00", "2026-02-30", "2026-05-10T24:00:00", "2026-05-10\n"
 ]
@@ -60,6 +68,9 @@ REJECTED = {
         changed() + changed(), f"{changed()},{changed()}", changed().replace('"', "'"),
         changed().encode().replace(b"Sri", b"\xff"), changed()[:-2] + "\t}",
         ending_with('"user_id": [tru]'), ending_with('"x": ' + "[" * 5000 + "]" * 5000),
+        FORGED_END, changed() + '], "values": [' + changed(), ending_with("1: 2"),
+        ending_with('"x": "open\\1'), changed() + ', "open',
+        *(ending_with(f'"x": {bare}') for bare in ("+INF", "-INF", "+Infinity", "01", "1.", "-")),
     ],
     "bad_timestamp": [
         "{}", without("timestamp"), changed(timestamp=1778407200),
@@ -71,6 +82,7 @@ REJECTED = {
     "too_long": [changed(user_id="x" * 33), changed(merchant_category="x" * 129, amount=None)],
     "bad_amount": [
         without("amount"), ending_with('"amount": "late duplicate"'),
+        ending_with('"amount": {"a": 1, "a": 2}'), changed(amount="_5"),
         *(
             changed(amount=value)
             for value in ("12.5", True, float("nan"), 1e12, 999_999_999_999.995)
@@ -114,6 +126,14 @@ def test_census_counts_the_last_duplicate_and_no_nested_member(spark):
     }
 
 
+def test_an_odd_amount_keeps_its_message_and_invalid_json_is_not_counted(spark):
+    payloads = [ending_with('"amount": {"a": 1, "a": 2}'), ending_with('"x": +INF'), FORGED_END]
+    assert [row["event_ts"] for row in decoded(spark, payloads)] == [at("10:00"), None, None]
+    census = payload_census(frame(spark, map(message, range(3), payloads), schemas.MESSAGE))
+    found = set(map(tuple, census.select("member_name", "json_type", "messages").collect()))
+    assert found == {(name, "object" if name == "amount" else "string", 1) for name in SAMPLE}
+
+
 def test_published_transactions_decode_to_themselves(spark, folder):
     rows = [
         payment(1, 'quote " and \\', "10:00:00.250000", "two\nlines", amount=1.005),

@@ -13,7 +13,6 @@ from txguard.functions.money import fits_ledger
 from txguard.operators.ordering import with_previous
 from txguard.operators.percentiles import exact_percentiles
 from txguard.schemas import TRANSACTION_FIELDS
-from txguard.session import spread
 from txguard.settings import StreamTiming
 
 AMOUNT_BIN_EDGES = (10, 50, 100, 500, 1000, 5000)
@@ -59,8 +58,7 @@ def payload_census(messages: DataFrame) -> DataFrame:
     """Which top-level JSON members arrive with which types, how often and since when."""
     declared = F.create_map(*map(F.lit, chain.from_iterable(payloads.MEMBER_TYPES.items())))
     return (
-        spread(messages, "message_id")
-        .select("received_at", F.inline(payloads.member_types("payload")))
+        messages.select("received_at", F.inline(payloads.member_types("payload")))
         .groupBy("member_name", "json_type")
         .agg(
             F.count("*").alias("messages"),

@@ -1,4 +1,9 @@
-"""The wire format: one UTF-8 JSON object per message."""
+"""The wire format: one UTF-8 JSON object per message.
+
+Before a payload is parsed, each string in it gets a trailing tag and each number becomes a string
+with a leading tag. That keeps ``7`` apart from ``"7"``, preserves a number's digits as they were
+sent, and leaves the sender no way to write a name that lacks the tag.
+"""
 
 from collections.abc import Callable
 
@@ -14,19 +19,21 @@ MEMBER_TYPES = {
     "location": "string",
 }
 
-# Numbers are read as variants, because a double field would also accept the string "NaN".
-_MEMBER_FIELDS = ", ".join(
-    f"{name} {'variant' if json_type == 'number' else 'string'}"
-    for name, json_type in MEMBER_TYPES.items()
-)
+_TAG = "_"
 _END_MARK = "end_of_payload"
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+_SPACE = r"[ \t\n\r]*+"
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN|-?Infinity"
+# An unclosed string swallows the rest, and a number in a name's place stays bare: both still fail.
+_TOKEN = rf'(?s)"({_CHARACTERS})"?|(?<![0-9])((?>{_NUMBER}))(?!{_SPACE}:)'
+_TAGGED_TOKEN = rf'(?s)"{_TAG}({_NUMBER})"|("(?:[^"\\{_TAG}]++|\\.|{_TAG}(?!"))*+){_TAG}(")'
 
 
 def encode(*members: Column | str) -> Column:
@@ -40,52 +47,84 @@ def utf8_text(payload: str) -> Column:
 
 
 def transaction_members(payload: str) -> Column:
-    """A struct of the declared members; null unless the payload is exactly one JSON object."""
-    return _whole_object(utf8_text(payload), f"struct<{_MEMBER_FIELDS}, {_END_MARK} string>")
+    """The declared members, for ``field``; null unless the payload is exactly one JSON object."""
+    fields = ", ".join(f"{name}{_TAG} string" for name in MEMBER_TYPES)
+    return _whole_object(utf8_text(payload), f"struct<{fields}, {_END_MARK} string>")
 
 
-def number(member: Column) -> Column:
-    """A variant as a double if it was a JSON number. Quoted numbers and booleans give null."""
-    is_number = ~F.schema_of_variant(member).isin("STRING", "BOOLEAN")
-    return F.when(is_number, F.try_variant_get(member, "$", "double"))
+def field(members: Column, name: str) -> Column:
+    """One of ``transaction_members`` as its declared type."""
+    read = as_number if MEMBER_TYPES[name] == "number" else as_text
+    return read(members[name + _TAG])
 
 
-def member_types(payload: str) -> Column:
-    """An array of (member_name, json_type) for the top level of any JSON object, else null.
+def all_members(text: Column) -> Column:
+    """An array of (name, value) for the top level of any JSON object, in order; else null.
 
-    Of members with the same name, the last counts. Reading members as text loses the difference
-    between ``7`` and ``"7"``, so every string is first prefixed with an ``s``, a letter with
-    which no other JSON value starts.
+    Values are read with ``as_text``, ``as_number`` and ``json_type``.
     """
-    tagged = F.regexp_replace(utf8_text(payload), _JSON_STRING, '"s$1"')
+    return F.transform(
+        F.map_entries(_whole_object(text, "map<string, string>")),
+        lambda entry: F.struct(_untag(entry["key"]).alias("name"), entry["value"].alias("value")),
+    )
+
+
+def as_text(value: Column) -> Column:
+    """A string's text, or the JSON text of any other value, without white space between tokens."""
+    return (
+        F.when(value.endswith(_TAG), _untag(value))
+        .when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+        .otherwise(F.regexp_replace(value, _TAGGED_TOKEN, "$1$2$3"))
+    )
+
+
+def as_number(value: Column) -> Column:
+    """A double if the value was a JSON number. Quoted numbers and booleans give null."""
+    is_number = value.startswith(_TAG) & ~value.endswith(_TAG)
+    return F.when(is_number, F.substr(value, F.lit(2)).try_cast("double"))
+
+
+def json_type(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.endswith(_TAG), "string")
+        .when(value.startswith(_TAG), "number")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .otherwise("boolean")
+    )
+
+
+def member_types(payload: str) -> Column:
+    """An array of (member_name, json_type), or null. Of equal names, the last counts."""
 
     def last_of_each_name(members: Column) -> Column:
-        names, entries = F.map_keys(members), F.map_entries(members)
+        names = members["name"]
         repeats_a_name = F.size(F.array_distinct(names)) < F.size(names)
 
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+        def is_last(member: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["name"])
 
-        return F.when(repeats_a_name, F.filter(entries, is_last)).otherwise(entries)
+        return F.when(repeats_a_name, F.filter(members, is_last)).otherwise(members)
 
     return F.transform(
-        _let(_whole_object(tagged, "map<string, string>"), last_of_each_name),
+        _let(all_members(utf8_text(payload)), last_of_each_name),
         lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("member_name"),
-            _json_type(F.substring(member["value"], 1, 1)).alias("json_type"),
+            member["name"].alias("member_name"), json_type(member["value"]).alias("json_type")
         ),
     )
 
 
-def _json_type(initial: Column) -> Column:
-    return (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def unwrapped(text: Column) -> Column:
+    """What is inside a JSON array's brackets or a JSON string's quotes; other text as it is."""
+    in_brackets = rf"(?s)\A{_SPACE}\[(.*)\]{_SPACE}\z"
+    is_string = text.rlike(rf'(?s)\A{_SPACE}"{_CHARACTERS}"{_SPACE}\z')
+    content = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
+    return F.when(is_string, content).otherwise(F.regexp_replace(text, in_brackets, "$1"))
+
+
+def _untag(string: Column) -> Column:
+    return F.left(string, F.length(string) - 1)
 
 
 def _whole_object(text: Column, object_type: str) -> Column:
@@ -95,7 +134,8 @@ def _whole_object(text: Column, object_type: str) -> Column:
     array before an end mark makes it read everything: the mark comes second only if the text
     was a single value. It also skips over some broken members, which only ``damage`` reveals.
     """
-    framed = F.concat(F.lit('{"values": ['), text, F.lit(f', {{"{_END_MARK}": ""}}]}}'))
+    tagged = F.regexp_replace(text, _TOKEN, f'"$1{_TAG}$2"')
+    framed = F.concat(F.lit('{"values": ['), tagged, F.lit(f', {{"{_END_MARK}": ""}}]}}'))
     parsed = F.from_json(framed, f"values array<{object_type}>, damage string", _READ_OPTIONS)
 
     def first_if_alone(frame: Column) -> Column:

@@ -7,7 +7,6 @@ from txguard.functions import payloads
 from txguard.functions.checks import BAD_PAYLOAD, reject_reason
 from txguard.functions.instants import parse_instant
 from txguard.schemas import ALERT_ROW, QUARANTINED_MESSAGE, RECEIVED_TRANSACTION, TRANSACTION
-from txguard.session import spread
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -16,12 +15,10 @@ def decode(messages: DataFrame) -> DataFrame:
     No payload can fail the job. Works on tables and on streams.
     """
     members = F.col("members")
-    fields = {name: members[name] for name in payloads.MEMBER_TYPES}
-    fields["amount"] = payloads.number(fields["amount"])
+    fields = {name: payloads.field(members, name) for name in payloads.MEMBER_TYPES}
     reason = F.when(members.isNull(), BAD_PAYLOAD).otherwise(reject_reason())
     return (
-        spread(messages, "message_id")
-        .select("*", _once(payloads.transaction_members("payload")).alias("members"))
+        messages.select("*", _once(payloads.transaction_members("payload")).alias("members"))
         .withColumns(fields)
         .select("*", _once(parse_instant(F.col("timestamp"))).alias("event_ts"))
         .withColumn("reject_reason", reason)
@@ -49,7 +46,7 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reject_reason")).select(*QUARANTINED_MESSAGE.names)
 
 
-def encode_transactions(transactions: DataFrame) -> DataFrame:
+def encode_transactions(transactions: DataFrame, *carried: Column | str) -> DataFrame:
     """A ``message_id`` and ``payload`` for each transaction that JSON can carry in full."""
     members = [
         F.col("event_ts" if name == "timestamp" else name).alias(name)
@@ -58,7 +55,11 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
     return (
         transactions.dropna(subset=TRANSACTION.names)
         .where(F.abs("amount") < float("inf"))
-        .select(F.col("txn_id").alias("message_id"), payloads.encode(*members).alias("payload"))
+        .select(
+            F.col("txn_id").alias("message_id"),
+            payloads.encode(*members).alias("payload"),
+            *carried,
+        )
     )
 
 

@@ -1,6 +1,6 @@
 """Spark session helpers. The library works on any session; ``build_session`` is a convenience."""
 
-import threading
+import contextvars
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,11 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Keeps a tiny table on a huge cluster from becoming thousands of empty tasks.
-_MAX_SPREAD = 16
 _ROWS_PER_FILE = 250_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(
@@ -51,33 +48,6 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the shuffle partitions for the block. A stream started in it keeps the number."""
-    with _SETTINGS_LOCK:
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give idle cores a share of a scan that has few partitions, before costly per-row work.
-
-    A large input already has enough of them and is not shuffled. Nor is a stream, whose source
-    decides how it is split.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = rows.rdd.getNumPartitions()
-    if not 0 < 2 * partitions <= cores:
-        return rows
-    return rows.repartition(min(cores, _MAX_SPREAD * partitions), key)
-
-
 def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
     """Merge the partitions of cached rows, so that a small batch does not litter a table."""
     return rows.coalesce(row_count // _ROWS_PER_FILE + 1)
@@ -96,5 +66,8 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -14,11 +14,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that start with ``prefix``."""
     file_system, location = _resolve(spark, folder)
@@ -26,6 +21,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def folders_holding(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The names of the sub-folders that have an entry called ``name``."""
+    file_system, location = _resolve(spark, f"{folder}/*/{name}")
+    return {status.getPath().getParent().getName() for status in file_system.globStatus(location)}
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     file_system, location = _resolve(spark, source)

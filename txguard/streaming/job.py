@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txguard.sources import files
+from txguard.sources.scratch import temporary_tables
 
 _COALESCE_CACHED_RESULTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -35,11 +36,27 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write the outcome of one micro-batch of ``plan``."""
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(
+        self,
+        *streams: DataFrame,
+        after_batch: Callable[[int], None] = lambda batch_id: None,
+        **trigger: Any,
+    ) -> StreamingQuery:
+        """Start the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        ``after_batch`` runs before the batch is committed, so it must be repeatable too.
+        """
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            # Lets cached results shrink to the batch's size. The session is the query's own copy.
+            batch.sparkSession.conf.set(_COALESCE_CACHED_RESULTS, "true")
+            with temporary_tables(self.spark):
+                self.process(batch, batch_id)
+            after_batch(batch_id)
+
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(**trigger) if trigger else writer
-        writer = writer.foreachBatch(self._run_batch)
+        writer = writer.foreachBatch(run_batch)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def batch_label(self, batch_id: int) -> str:
@@ -59,11 +76,6 @@ class StreamJob(ABC):
             files.write_text(self.spark, path, value)
         return value
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Lets cached results shrink to the batch's size. The session is the query's own copy.
-        batch.sparkSession.conf.set(_COALESCE_CACHED_RESULTS, "true")
-        self.process(batch, batch_id)
-
     @cached_property
     def _name(self) -> str:
         return self.pinned("name", lambda: uuid.uuid4().hex[:12])

@@ -1,22 +1,17 @@
 """Replaying stored tables as streams, for backtests and for catching up after an outage."""
 
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.instants import DAY, period_number
-from txguard.session import at_most_partitions, run_together
+from txguard.session import run_together
 from txguard.sources import files
 from txguard.streaming.job import StreamJob
 
 _DELIVERY = "delivery"
-_BYTES_PER_PARTITION = 16 * 2**20
-_ROWS_PER_SMALL_FILE = 40_000
 
 
 @dataclass(frozen=True)
@@ -30,44 +25,33 @@ class Recording:
 def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> None:
     """Run ``job`` over the recordings, with one micro-batch per period of arrival time.
 
-    Each period is a folder of as many files as it needs, moved into the stream's inbox once the
-    period before is done. Called again after a stop, it continues with what was not delivered.
-    Batches are cut exactly only where renaming a folder is atomic, as on HDFS.
+    A period's files are moved into the stream's inbox as the last step of the batch before, when
+    the stream is not looking for files. So no batch sees half a period, even where moving is not
+    atomic, and a batch that is retried finishes its move. Called again after a stop, it resumes.
     """
     spark = job.spark
     homes = [f"{job.folder}/replay/{number}" for number in range(len(recordings))]
     run_together(spark, *(partial(_stage, *pair, every) for pair in zip(recordings, homes)))
+    staged = (files.list_names(spark, f"{home}/pending", f"{_DELIVERY}=") for home in homes)
+    periods = sorted(set().union(*staged), key=lambda name: int(name.partition("=")[2]))
 
-    pending = defaultdict(list)
-    for home in homes:
-        for name in files.list_names(spark, f"{home}/pending", f"{_DELIVERY}="):
-            period = int(name.removeprefix(f"{_DELIVERY}="))
-            pending[period].append((f"{home}/pending/{name}", f"{home}/inbox/{name}"))
+    def deliver(batch_id: int) -> None:
+        for period in periods[batch_id : batch_id + 1]:
+            for home in homes:
+                _move_files(spark, f"{home}/pending/{period}", f"{home}/inbox/{period}")
 
-    query = _start(job, recordings, homes)
-    try:
-        query.processAllAvailable()
-        for period in sorted(pending):
-            for source, target in pending[period]:
-                files.move(spark, source, target)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def _start(job: StreamJob, recordings: Sequence[Recording], homes: Sequence[str]) -> StreamingQuery:
-    """Every state partition costs a commit per batch, so a small replay gets only one per core."""
-    spark = job.spark
     streams = [
         spark.readStream.schema(recording.rows.schema)
         .option("recursiveFileLookup", True)
         .parquet(f"{home}/inbox")
         for recording, home in zip(recordings, homes)
     ]
-    size = sum(files.size_in_bytes(spark, home) for home in homes)
-    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
-    with at_most_partitions(spark, useful):
-        return job.start(*streams)
+    deliver(0)
+    query = job.start(*streams, after_batch=lambda batch_id: deliver(batch_id + 1))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def _stage(recording: Recording, home: str, every: timedelta) -> None:
@@ -76,9 +60,13 @@ def _stage(recording: Recording, home: str, every: timedelta) -> None:
     if files.exists(spark, f"{home}/inbox"):
         return
     rows = recording.rows.withColumn(_DELIVERY, period_number(recording.arrival, every))
-    writer = rows.write
-    # A period of a modest table comes from one or two tasks. Small files let all cores read it.
-    if rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism:
-        writer = writer.option("maxRecordsPerFile", _ROWS_PER_SMALL_FILE)
-    writer.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
+    rows.write.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
     files.make_folder(spark, f"{home}/inbox")
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    """The emptied folder stays, so a resumed replay numbers the periods as before."""
+    if files.exists(spark, source):
+        files.make_folder(spark, target)
+        for name in files.list_names(spark, source, "part-"):
+            files.replace_file(spark, f"{source}/{name}", f"{target}/{name}")
