@@ -18,7 +18,7 @@ from tests.support import (
     physical_plan,
     records,
 )
-from txguard.schemas import ALERT_ROW, ALERTS, VALIDATED, schema_of
+from txguard.schemas import ALERT_ROW, ALERTS, TEXT_LIMITS, VALIDATED, schema_of
 from txguard.sources import scratch
 from txguard.sources.batch_tables import UpsertTable, VersionedTable
 from txguard.sources.jdbc import Database, scratch_table
@@ -68,6 +68,27 @@ def test_database_ledgers_are_created_with_a_unique_id(spark, database, alerts):
     assert_same_rows(records(database.read(spark, ALERTS, ALERT_ROW)), records(widest))
 
 
+def test_a_batch_probes_only_its_own_range_of_each_topic_partition(spark, database):
+    def rows(offsets):
+        ids = [(partition << 48) + offset for partition in range(3) for offset in offsets]
+        return frame(spark, [ledger_row(n, "A", "10:00") for n in ids], ALERT_ROW)
+
+    database.append("alerts", rows(range(100)))
+    retried = rows(range(98, 104))
+    assert database.stored_ids_near("alerts", retried).count() == 3 * 2
+    database.append_missing("alerts", retried)
+    shares = database.read(spark, "alerts", ALERT_ROW).groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in shares.collect()] == [3 * 104 // 4] * 4
+
+
+def test_indexes_that_a_crash_left_out_are_added_at_the_next_start(spark, database, alerts):
+    database.create_table(spark, ALERTS, ALERT_ROW, TEXT_LIMITS)
+    for _ in range(2):
+        DatabaseLedgers(spark, database).book(ALERTS, alerts, "first")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(ALERTS, alerts.where("id = 0"))
+
+
 def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
     with pytest.raises(Exception, match="not found"):
         Database("jdbc:derby:memory:never_created").read(spark, "alerts", ALERT_ROW)

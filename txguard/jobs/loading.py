@@ -31,6 +31,8 @@ from txguard.sources.tables import replace_table
 
 REJECTED_TRANSACTION = StructType([*TRANSACTION, StructField("reject_reason", StringType())])
 
+_BACKFILL = "backfill"
+
 
 def quarantine(decoded: DataFrame, folder: str) -> DataFrame:
     """Replace the folder's ``quarantine`` with the decoded messages that cannot be booked."""
@@ -42,15 +44,18 @@ def backfill(
 ) -> None:
     """Book stored messages in pure event time, replacing the rows of any earlier backfill.
 
-    Nothing is late, so every message ends in a ledger or in the quarantine beside them. Rows
-    that other jobs booked are left in place, so a full rebuild wants a folder of its own.
+    Nothing is late, so every message ends in a ledger or in the quarantine beside them. Ledgers
+    that hold anything else are refused, since the same messages would be booked twice.
     """
+    for ledger in LEDGERS:
+        if ledgers.folds(ledger) or set(ledgers.open_batches(ledger, {})) - {f"batch={_BACKFILL}"}:
+            raise ValueError(f"{ledgers.path(ledger)} holds other rows; backfill into a new folder")
     decoded = materialize(messages.triage(raw_messages), "decoded")
 
     def book() -> None:
         judged = classify(messages.accepted(decoded), rules).withColumns(ledger_columns(created_at))
         with persisted(judged.select(*ALERT_ROW.names)) as rows:
-            ledgers.book_all(route(rows), "backfill")
+            ledgers.book_all(route(rows), _BACKFILL)
 
     run_together(ledgers.spark, book, partial(quarantine, decoded, ledgers.folder))
 

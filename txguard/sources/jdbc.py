@@ -1,9 +1,12 @@
 """Ledger tables in a relational database, written and read over several connections."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,6 +21,9 @@ URL_SETTING = "spark.txguard.jdbc.url"
 _EMBEDDED_URL = "jdbc:derby:memory:txguard;create=true"
 # SQLSTATE codes for "no such table": the SQL standard's, then PostgreSQL's and Derby's.
 _MISSING_TABLE_STATES = {"42S02", "42P01", "42X05"}
+# Ids that agree above this many low bits are probed as one range. Those of two topic partitions
+# never do, so a batch has about as many ranges as the topic has partitions.
+_RANGE_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -47,11 +53,23 @@ class Database:
         writer = empty_table(spark, schema).write.option("createTableColumnTypes", types)
         writer.jdbc(self.url, table, "error", dict(self.properties))
 
-    def create_index(self, spark: SparkSession, table: str, column: str, unique: bool) -> None:
-        """Index a table that is still empty. Spark runs SQL only as the prelude to a read."""
-        kind = "UNIQUE INDEX" if unique else "INDEX"
-        statement = f'CREATE {kind} {table}_by_{column} ON {table} ("{column}")'
-        self._reader(spark, table).load(sessionInitStatement=statement).isEmpty()
+    def ensure_indexes(
+        self, spark: SparkSession, table: str, columns: Sequence[str], unique: str
+    ) -> None:
+        """Index each of ``columns`` that has no index yet, the ``unique`` one uniquely."""
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            indexed = set()
+            with closing(catalog.getIndexInfo(None, None, name, False, True)) as found:
+                while found.next():
+                    column = found.getString("COLUMN_NAME")
+                    if column != unique or not found.getBoolean("NON_UNIQUE"):
+                        indexed.add(column)
+            with closing(connection.createStatement()) as statement:
+                for column in (column for column in columns if column not in indexed):
+                    kind = "UNIQUE INDEX" if column == unique else "INDEX"
+                    statement.execute(f'CREATE {kind} {table}_by_{column} ON {table} ("{column}")')
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows, creating the table if needed. Without rows, nothing is touched."""
@@ -61,26 +79,49 @@ class Database:
     def append_missing(self, table: str, rows: DataFrame) -> None:
         """Insert the rows whose ``id`` is not stored yet, so a repeated call adds nothing."""
         with persisted(rows):
-            least, greatest = rows.agg(F.min("id"), F.max("id")).first()
-            if least is None:
+            if rows.isEmpty():
                 return
             if self.has_table(rows.sparkSession, table):
-                stored = self._scan(rows.sparkSession, table, least, greatest)
-                known = stored.where(F.col("id").between(least, greatest)).select("id")
-                rows = rows.join(known, "id", "left_anti")
+                rows = rows.join(self.stored_ids_near(table, rows), "id", "left_anti")
             self._insert(table, rows)
 
+    def stored_ids_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """The stored ids within each dense range of the ids of ``rows``, which must not be empty.
+
+        One range from the least id to the greatest would span the whole history of every topic
+        partition in between.
+        """
+        clusters = rows.groupBy(F.shiftright("id", _RANGE_BITS)).agg(F.min("id"), F.max("id"))
+        ranges = [f'"id" BETWEEN {least} AND {greatest}' for _, least, greatest in clusters.collect()]
+        return self._scan(rows.sparkSession, table, ranges).select("id")
+
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """The whole table, split between connections by ranges of ``id``."""
+        """The whole table, in equal shares per connection however sparse the ids are."""
         if not self.has_table(spark, table):
             return empty_table(spark, schema)
-        bounds = f'(SELECT MIN("id") AS least_id, MAX("id") AS greatest_id FROM {table}) bounds'
-        least, greatest = self._reader(spark, bounds).load().first()
-        if least is None:
-            return empty_table(spark, schema)
-        stored = self._scan(spark, table, least, greatest)
+        cuts = self._id_quantiles(spark, table)
+        shares = [f'"id" >= {low} AND "id" < {high}' for low, high in pairwise(cuts)]
+        ends = [f'"id" < {cuts[0]} OR "id" IS NULL', f'"id" >= {cuts[-1]}'] if cuts else ["1 = 1"]
+        stored = self._scan(spark, table, shares + ends)
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
+    def _id_quantiles(self, spark: SparkSession, table: str) -> list[int]:
+        """Each cut is found by stepping along the id index from the one before."""
+        cuts: list[int] = []
+        with self._connection(spark) as connection:
+            step = max(_one_number(connection, f'SELECT COUNT("id") FROM {table}') // self.connections, 1)
+            while len(cuts) < self.connections - 1:
+                after = f'"id" > {cuts[-1]}' if cuts else '"id" IS NOT NULL'
+                cut = _one_number(
+                    connection,
+                    f'SELECT "id" FROM {table} WHERE {after} ORDER BY "id" '
+                    f"OFFSET {step - bool(cuts)} ROWS FETCH FIRST 1 ROW ONLY",
+                )
+                if cut is None:
+                    break
+                cuts.append(cut)
+        return cuts
+
     def _insert(self, table: str, rows: DataFrame) -> None:
         writer = rows.repartition(self.connections, "id").write
         writer.option("batchsize", self.rows_per_trip).jdbc(
@@ -91,14 +132,25 @@ class Database:
         options = {"url": self.url, "dbtable": table, "fetchsize": self.rows_per_trip}
         return spark.read.format("jdbc").options(**{**options, **self.properties})
 
-    def _scan(self, spark: SparkSession, table: str, least: int, greatest: int) -> DataFrame:
-        """The first and last range are open-ended, so the bounds never filter out a row."""
-        return self._reader(spark, table).load(
-            partitionColumn="id",
-            lowerBound=least,
-            upperBound=greatest,
-            numPartitions=self.connections,
-        )
+    def _scan(self, spark: SparkSession, table: str, conditions: list[str]) -> DataFrame:
+        options = {"fetchsize": str(self.rows_per_trip), **self.properties}
+        rows = spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
+        return rows.coalesce(self.connections)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """For statements that Spark has no API for. Spark must have loaded the driver before."""
+        login = spark._jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            login.setProperty(key, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            yield connection
+
+
+def _one_number(connection: JavaObject, query: str) -> int | None:
+    with closing(connection.createStatement()) as statement:
+        found = statement.executeQuery(query)
+        return found.getLong(1) if found.next() else None
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> tuple[Database, str]:

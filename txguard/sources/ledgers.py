@@ -1,7 +1,10 @@
 """Where the two append-only ledgers live: in Parquet folders or in a database."""
 
+import json
+import time
+import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from txguard.sources import files
 from txguard.sources.jdbc import Database
 from txguard.sources.tables import empty_table
 
+_FOLD_NOTE = "note-"
 _INDEXED_COLUMNS = {
     ALERTS: ["id", "user_id", "timestamp", "merchant_category"],
     VALIDATED: ["id", "user_id", "timestamp"],
@@ -52,7 +56,11 @@ class Ledgers(ABC):
 
 @dataclass(frozen=True)
 class ParquetLedgers(Ledgers):
-    """``<folder>/<ledger>.parquet``, with a sub-folder for each batch that a retry rewrites."""
+    """``<folder>/<ledger>.parquet``, with a sub-folder for each batch that a retry rewrites.
+
+    Old batches can be folded into few files under ``<folder>/<ledger>.folded``. A fold counts once
+    its note is there, and from then on readers take its files in place of the batches it names.
+    """
 
     spark: SparkSession
     folder: str
@@ -66,8 +74,46 @@ class ParquetLedgers(Ledgers):
     def read(self, ledger: str) -> DataFrame:
         if not files.exists(self.spark, self.path(ledger)):
             return empty_table(self.spark, LEDGERS[ledger])
+        folds = self.folds(ledger)
+        if not folds:
+            return self.read_folders(ledger, [self.path(ledger)])
+        open_batches = (f"{self.path(ledger)}/{name}" for name in self.open_batches(ledger, folds))
+        return self.read_folders(ledger, [*map(partial(self.fold_path, ledger), folds), *open_batches])
+
+    def read_folders(self, ledger: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
-        return reader.parquet(self.path(ledger))
+        return reader.parquet(*folders)
+
+    def open_batches(self, ledger: str, folds: dict[str, list[str]]) -> list[str]:
+        """The names of the batch folders, and of any plain files, that ``folds`` do not replace."""
+        if not files.exists(self.spark, self.path(ledger)):
+            return []
+        folded = set().union(*folds.values())
+        names = files.list_names(self.spark, self.path(ledger), "")
+        return [name for name in names if name not in folded and name[0] not in "._"]
+
+    def fold_path(self, ledger: str, name: str = "") -> str:
+        return f"{self.folder}/{ledger}.folded/{name}"
+
+    def folds(self, ledger: str) -> dict[str, list[str]]:
+        """The batches of each fold. If two runs raced for a batch, the later fold does not count."""
+        if not files.exists(self.spark, self.fold_path(ledger)):
+            return {}
+        folds, taken = {}, set()
+        for name in files.list_names(self.spark, self.fold_path(ledger), _FOLD_NOTE):
+            note = json.loads(files.read_text(self.spark, self.fold_path(ledger, name)))
+            if taken.isdisjoint(note["batches"]):
+                folds[note["fold"]] = note["batches"]
+                taken.update(note["batches"])
+        return folds
+
+    def fold(self, ledger: str, batches: list[str], rows: DataFrame) -> None:
+        """Store ``rows`` in place of ``batches``. Until the last step, readers see no change."""
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(self.fold_path(ledger, name))
+        draft = self.fold_path(ledger, f"{name}/_note.json")
+        files.write_text(self.spark, draft, json.dumps({"fold": name, "batches": batches}))
+        files.move(self.spark, draft, self.fold_path(ledger, f"{_FOLD_NOTE}{time.time_ns()}-{name}"))
 
     def stream(self, ledger: str) -> DataFrame:
         """The ledger's rows as they are booked. Those of a retried batch may come twice."""
@@ -82,7 +128,9 @@ class ParquetLedgers(Ledgers):
 
 @dataclass(frozen=True)
 class DatabaseLedgers(Ledgers):
-    """Two tables named after the ledgers, created with their indexes on first use.
+    """Two tables named after the ledgers, created on first use.
+
+    Their indexes are checked before the first booking of every run, so a crash cannot lose them.
 
     The unique index on ``id`` makes a task that is retried after its commit fail the batch
     instead of inserting twice. The batch's own retry then adds only what is missing.
@@ -90,6 +138,7 @@ class DatabaseLedgers(Ledgers):
 
     spark: SparkSession
     database: Database
+    _prepared: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return any(self.database.has_table(self.spark, ledger) for ledger in LEDGERS)
@@ -98,11 +147,12 @@ class DatabaseLedgers(Ledgers):
         return self.database.read(self.spark, ledger, LEDGERS[ledger])
 
     def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
-        if not self.database.has_table(self.spark, ledger):
-            self._create(ledger)
+        if ledger not in self._prepared:
+            self._prepare(ledger)
         self.database.append_missing(ledger, rows.select(*LEDGERS[ledger].names))
 
-    def _create(self, ledger: str) -> None:
-        self.database.create_table(self.spark, ledger, LEDGERS[ledger], TEXT_LIMITS)
-        for column in _INDEXED_COLUMNS[ledger]:
-            self.database.create_index(self.spark, ledger, column, unique=column == "id")
+    def _prepare(self, ledger: str) -> None:
+        if not self.database.has_table(self.spark, ledger):
+            self.database.create_table(self.spark, ledger, LEDGERS[ledger], TEXT_LIMITS)
+        self.database.ensure_indexes(self.spark, ledger, _INDEXED_COLUMNS[ledger], unique="id")
+        self._prepared.add(ledger)
