@@ -1,16 +1,13 @@
-"""Windowed streams with a horizon, which trades very late rows for bounded state."""
+"""Streaming tables count every late row, and a batch touches only its own keys."""
 
-from datetime import timedelta
-
-import pytest
-
-from tests.support import at, by_key, payment, payments
+from tests.support import at, by_key, payment, payments, records
+from txguard.sources.batch_tables import BUCKETS
 from txguard.streaming.replay import Recording, replay
+from txguard.streaming.sessions import UserSessions
 from txguard.streaming.windows import UserBursts
 
 
-@pytest.mark.parametrize(("horizon", "count"), [(None, 3), (timedelta(hours=1), 2)])
-def test_a_row_two_days_late_counts_only_without_a_horizon(spark, folder, horizon, count):
+def test_a_row_two_days_late_still_counts(spark, folder):
     next_day = at("10:00", day=1)
     rows = [
         payment(1, "A", "10:01"),
@@ -18,7 +15,33 @@ def test_a_row_two_days_late_counts_only_without_a_horizon(spark, folder, horizo
         payment(3, "B", "10:00", event_ts=next_day, received_at=next_day),
         payment(4, "A", "10:03", received_at=at("10:00", day=2)),
     ]
-    job = UserBursts(spark, folder, min_count=2, horizon=horizon)
+    job = UserBursts(spark, folder, min_count=2)
     replay(job, Recording(payments(spark, rows)))
-    counts = by_key(job.table.read(), "window_start", "txn_count")
-    assert counts == {at("09:55"): count, at("10:00"): count}
+    assert by_key(job.table.read(), "window_start", "txn_count") == {at("09:55"): 3, at("10:00"): 3}
+    last_batch = job.counts.versions().where("batch = 2")
+    assert by_key(last_batch, "window_start", "user_id") == {at("09:55"): "A", at("10:00"): "A"}
+
+
+def test_an_old_row_reaches_back_only_in_its_own_bucket(spark, folder, monkeypatch):
+    job = UserSessions(spark, folder)
+    history = [
+        payment(100 * day + n, f"U{n}", "10:00", event_ts=at("10:00", day=day))
+        for day in range(3)
+        for n in range(40)
+    ]
+    job.process(payments(spark, history), 0)
+
+    requested, versions = [], type(job.table).versions
+
+    def recording(table, before=None, cells=None):
+        requested.append(cells)
+        return versions(table, before, cells)
+
+    monkeypatch.setattr(type(job.table), "versions", recording)
+    arrivals = [payment(900, "U1", "10:20"), payment(901, "U2", "10:00", event_ts=at("10:05", day=2))]
+    job.process(payments(spark, arrivals), 1)
+    cells = requested[-1]
+    assert len(cells) == 4 and len({cell % BUCKETS for cell in cells}) == 2
+    grown = job.read().where("txn_count = 2").select("user_id", "last_ts")
+    assert by_key(grown, "user_id", "last_ts") == {"U1": at("10:20"), "U2": at("10:05", day=2)}
+    assert len(records(job.read())) == len(history)

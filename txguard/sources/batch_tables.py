@@ -5,17 +5,21 @@ again after a crash gives the same result.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from txguard.sources import files
 from txguard.sources.tables import empty_table, read_or_empty, read_table
 
+BUCKETS = 256
+
+_CELL = "cell"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -32,16 +36,15 @@ class AppendTable:
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self.schema)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        return _numbered(self.spark, self.path, self.schema, batch_id).drop("batch")
-
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A batch writes only the rows it changes, and readers take each key's newest version.
 
     Rewriting partitions instead would cost a whole day of data for every late row.
-    ``partition`` may name a date column that never changes for a key.
+    ``partition`` may name a date column that never changes for a key. Files are sorted by
+    *cell*, which is that date and one of ``BUCKETS`` hashes of the column ``owner``, so that a
+    reader of a few owners skips the rest by the files' statistics.
     """
 
     spark: SparkSession
@@ -49,15 +52,42 @@ class UpsertTable:
     schema: StructType
     key: Sequence[str]
     partition: str | None = None
+    owner: str | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.names).write.parquet(
+        columns = rows.select(*self.schema.names).withColumn(_CELL, self.cell())
+        columns.sortWithinPartitions(*filter(None, [self.partition, _CELL])).write.parquet(
             f"{self.path}/batch={batch_id}", mode="overwrite", partitionBy=self.partition
         )
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Every stored version, to be narrowed by unchanging columns and passed to ``newest``."""
-        return _numbered(self.spark, self.path, self.schema, before)
+    def cell(self) -> Column:
+        """Of any row that has the ``partition`` and ``owner`` columns."""
+        day = F.unix_date(self.partition) if self.partition else F.lit(0)
+        bucket = F.pmod(F.xxhash64(self.owner), F.lit(BUCKETS)) if self.owner else F.lit(0)
+        return day.cast("bigint") * BUCKETS + bucket
+
+    def cells_of(self, rows: DataFrame) -> list[int]:
+        """At most ``BUCKETS`` per date, however many rows there are."""
+        return [cell for (cell,) in rows.select(self.cell()).distinct().collect()]
+
+    def cells_from(self, starts: Collection[int], before: int) -> set[int]:
+        """The cells of the same buckets as ``starts``, on their dates and all later stored ones."""
+        day = F.unix_date(self.partition)
+        later = self.versions(before).where(day >= min(starts, default=0) // BUCKETS)
+        days = [number for (number,) in later.select(day).distinct().collect()]
+        first = {cell % BUCKETS: cell // BUCKETS for cell in sorted(starts, reverse=True)}
+        return {d * BUCKETS + bucket for bucket, since in first.items() for d in days if d >= since}
+
+    def versions(self, before: int | None = None, cells: Collection[int] | None = None) -> DataFrame:
+        """The stored versions, if given only those in ``cells``, to be passed to ``newest``."""
+        stored = StructType([*self.schema, StructField(_CELL, LongType())])
+        rows = _numbered(self.spark, self.path, stored, before)
+        if cells is not None:
+            rows = rows.where(_is_in(_CELL, cells))
+            if self.partition:
+                days = {cell // BUCKETS for cell in cells}
+                rows = rows.where(_is_in(f"unix_date({self.partition})", days))
+        return rows.drop(_CELL)
 
     def newest(self, versions: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.names), "batch").alias("row")
@@ -111,6 +141,11 @@ class VersionedTable:
         return json.loads(text) if text else None
 
 
+def _is_in(expression: str, numbers: Collection[int]) -> Column:
+    """Parsed in one call, where ``isin`` would make a call to the JVM per number."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")
+
+
 def _numbered(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame:
     rows = read_or_empty(spark, path, StructType([*schema, StructField("batch", LongType())]))
     return rows if before is None else rows.where(F.col("batch") < before)

@@ -1,15 +1,16 @@
 """Matching fraud confirmations to the transactions they are about, as both arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import from_epoch, micros_between
+from txguard.functions.instants import from_epoch, micros, micros_between
 from txguard.schemas import schema_of
-from txguard.session import in_few_files, persisted
-from txguard.sources.batch_tables import AppendTable
+from txguard.session import in_few_files, persisted, run_together
+from txguard.sources.batch_tables import AppendTable, VersionedTable
 from txguard.streaming.job import StreamJob
 
 CONFIRMED_CASE = schema_of(
@@ -20,6 +21,8 @@ CONFIRMED_CASE = schema_of(
     delay_us=LongType(),
 )
 
+_REPORTED = schema_of(txn_id=LongType(), received_at=TimestampType())
+
 
 class ConfirmedCases(StreamJob):
     """A stream-stream join of transactions and labels, each in order of arrival.
@@ -34,11 +37,12 @@ class ConfirmedCases(StreamJob):
         spark: SparkSession,
         folder: str,
         within: timedelta = timedelta(hours=48),
-        disorder: str = "15 minutes",
+        disorder: timedelta = timedelta(minutes=15),
     ) -> None:
         super().__init__(spark, folder)
         self.within, self.disorder = within, disorder
         self.cases = AppendTable(spark, f"{folder}/cases", CONFIRMED_CASE)
+        self._reported = VersionedTable(spark, f"{folder}/reported", _REPORTED)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         transactions, labels = streams
@@ -49,25 +53,32 @@ class ConfirmedCases(StreamJob):
         received = F.col("received_at")
         # In seconds, because adding days would follow the session zone's daylight saving.
         deadline = received + F.make_interval(secs=F.lit(self.within.total_seconds()))
-        return payments.withWatermark("received_at", self.disorder).join(
-            confirmations.withWatermark("labelled_at", self.disorder),
+        delay = f"{micros(self.disorder)} microseconds"
+        return payments.withWatermark("received_at", delay).join(
+            confirmations.withWatermark("labelled_at", delay),
             (F.col("txn_id") == F.col("confirmed_id"))
             & F.col("labelled_at").between(received, deadline),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Labels come in order, so the first batch to match a transaction has its earliest."""
+        """Labels come in order, so the first batch to match a transaction has its earliest.
+
+        A reported case is remembered only while a later label could still match it.
+        """
+        reported, _ = self._reported.load(batch_id - 1)
         earliest = batch.groupBy("txn_id", "user_id", "amount", "received_at").agg(
             F.min("labelled_at").alias("confirmed_at")
         )
         with persisted(earliest):
-            oldest = F.unix_micros(F.min("received_at"))
-            count, oldest_us = earliest.agg(F.count("*"), oldest).first()
-            if not count:
-                return
-            recent = F.col("confirmed_at") >= from_epoch(oldest_us)
-            reported = self.cases.read_before(batch_id).where(recent)
+            newest = F.unix_micros(F.max("confirmed_at"))
+            count, newest_us = earliest.agg(F.count("*"), newest).first()
             cases = earliest.join(reported, "txn_id", "left_anti").withColumn(
                 "delay_us", micros_between("received_at", "confirmed_at")
             )
-            self.cases.append(in_few_files(cases, count), batch_id)
+            age_us = micros_between("received_at", from_epoch(newest_us))
+            is_open = F.coalesce(age_us <= micros(self.within + self.disorder), F.lit(True))
+            still_open = reported.union(cases.select(*_REPORTED.names)).where(is_open)
+            writes = [partial(self._reported.write, batch_id, still_open)]
+            if count:
+                writes.append(partial(self.cases.append, in_few_files(cases, count), batch_id))
+            run_together(self.spark, *writes)

@@ -50,21 +50,21 @@ class VerdictCorrector(StreamJob):
     """Upserts ``verdicts`` after each batch and logs every overturned one in ``changes``.
 
     A new row can only affect, or be affected by, the same user's rows within one travel window.
-    So a batch rejudges just those neighbours, from just the dates it touches.
+    So a batch rejudges just those neighbours, reading just their dates and user buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()) -> None:
         super().__init__(spark, folder)
         self.rules = rules
         self.verdicts = UpsertTable(
-            spark, f"{folder}/verdicts", VERDICT_ROW, key=["txn_id"], partition="event_date"
+            spark, f"{folder}/verdicts", VERDICT_ROW, ["txn_id"], "event_date", owner="user_id"
         )
         self.changes = AppendTable(spark, f"{folder}/changes", CHANGE_ROW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         window = self.rules.travel_window
-        dates, batch_date = _dates_touched(batch, window)
-        stored = self.verdicts.versions(before=batch_id).where(F.col("event_date").isin(dates))
+        cells, batch_date = self._cells_touched(batch)
+        stored = self.verdicts.versions(batch_id, cells)
         # First versions hold every stored row once. The few later ones matter only at the end.
         neighbours = _near(stored.where(~F.col("is_correction")), batch, window)
         corrected = self.verdicts.newest(stored.where("is_correction"))
@@ -82,6 +82,15 @@ class VerdictCorrector(StreamJob):
                 partial(self.changes.append, overturned.hint("rebalance"), batch_id),
             )
 
+    def _cells_touched(self, batch: DataFrame) -> tuple[list[int], date | None]:
+        """The table's cells within a window of the batch's rows, and the batch's own date."""
+        window = self.rules.travel_window
+        first, last = (utc_date(shifted("event_ts", span)) for span in (-window, window))
+        days = batch.withColumn("event_date", F.explode(F.sequence(first, last)))
+        touched = F.collect_set(self.verdicts.cell())
+        cells, batch_date = days.agg(touched, utc_date(F.max("received_at"))).first()
+        return cells, batch_date
+
     def _rejudge(self, batch: DataFrame, neighbours: DataFrame, corrected: DataFrame) -> DataFrame:
         """The new rows, and the stored rows whose verdict they change."""
         rows = batch.select(*_FACTS).unionByName(
@@ -113,14 +122,6 @@ class VerdictCorrector(StreamJob):
         )
 
 
-def _dates_touched(batch: DataFrame, window: timedelta) -> tuple[list[date], date | None]:
-    """The event dates within a window of the batch's rows, and the batch's own date."""
-    first, last = (utc_date(shifted("event_ts", span)) for span in (-window, window))
-    days = batch.select(F.explode(F.sequence(first, last)).alias("day"), "received_at")
-    dates, batch_date = days.agg(F.collect_set("day"), utc_date(F.max("received_at"))).first()
-    return dates, batch_date
-
-
 def _near(stored: DataFrame, batch: DataFrame, window: timedelta) -> DataFrame:
     """The stored rows in the same or an adjacent window-wide period as a new row of their user."""
     period = period_number("event_ts", window + MICROSECOND)

@@ -8,30 +8,38 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from txguard.models.behaviour import ARRIVAL_ORDER, HABIT, updated_habits, with_behaviour
 from txguard.models.fraud_score import FraudModel
 from txguard.schemas import schema_of
-from txguard.session import run_together
-from txguard.sources.batch_tables import AppendTable, VersionedTable
+from txguard.session import persisted, run_together
+from txguard.sources.batch_tables import AppendTable, UpsertTable
 from txguard.streaming.job import StreamJob
 
 SCORE_ROW = schema_of(
     txn_id=LongType(), user_id=StringType(), received_at=TimestampType(), score=DoubleType()
 )
 
+_HABIT_KEY = ["user_id", "location"]
+
 
 class LiveScorer(StreamJob):
-    """Scores bookable transactions that come in order of arrival, exactly as a batch run would."""
+    """Scores bookable transactions that come in order of arrival, exactly as a batch run would.
+
+    A batch reads the habits of its own users alone, and writes only those that it changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
         self.model = FraudModel.load(model_path)
-        self.habits = VersionedTable(spark, f"{folder}/habits", HABIT)
+        self.habits = UpsertTable(spark, f"{folder}/habits", HABIT, _HABIT_KEY, owner="user_id")
         self.scores = AppendTable(spark, f"{folder}/scores", SCORE_ROW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        habits, _ = self.habits.load(batch_id - 1)
+        nearby = self.habits.versions(batch_id, self.habits.cells_of(batch))
+        own = nearby.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        with persisted(self.habits.newest(own)) as habits:
 
-        def score() -> None:
-            rows = with_behaviour(batch, ARRIVAL_ORDER, habits)
-            self.scores.append(self.model.score(rows), batch_id)
+            def score() -> None:
+                rows = with_behaviour(batch, ARRIVAL_ORDER, habits)
+                self.scores.append(self.model.score(rows), batch_id)
 
-        remember = partial(self.habits.write, batch_id, updated_habits(batch, habits))
-        run_together(self.spark, score, remember)
+            touched = batch.select(*_HABIT_KEY).distinct()
+            changed = updated_habits(batch, habits.join(touched, _HABIT_KEY, "left_semi"))
+            run_together(self.spark, score, partial(self.habits.upsert, changed, batch_id))

@@ -48,9 +48,8 @@ class UserSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.table = UpsertTable(
-            spark, f"{folder}/sessions", SESSION_ROW, ["user_id", *_BOUNDS], partition="last_date"
-        )
+        key = ["user_id", *_BOUNDS]
+        self.table = UpsertTable(spark, f"{folder}/sessions", SESSION_ROW, key, "last_date", "user_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = spans(
@@ -71,11 +70,14 @@ class UserSessions(StreamJob):
         return current.withColumn("locations", F.size("locations").cast("bigint"))
 
     def _within_reach(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The stored sessions that end late enough for one of their user's new rows to join."""
+        """The stored sessions that end late enough for one of their user's new rows to join.
+
+        An old row reaches far back only in its own user's bucket.
+        """
         reach = arrived.groupBy("user_id").agg(shifted(F.min("first_ts"), -self.gap).alias("since"))
-        (first_date,) = reach.agg(utc_date(F.min("since"))).first()
-        versions = self.table.versions(before=batch_id).where(F.col("last_date") >= first_date)
-        near = versions.join(reach, "user_id").where(F.col("last_ts") >= F.col("since"))
+        starts = self.table.cells_of(reach.withColumn("last_date", utc_date("since")))
+        cells = self.table.cells_from(starts, batch_id)
+        near = self.table.versions(batch_id, cells).join(reach, "user_id").where(F.col("last_ts") >= F.col("since"))
         return self.table.newest(near).where("is_current")
 
     def _merge(self, pieces: DataFrame) -> DataFrame:

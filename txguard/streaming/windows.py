@@ -1,19 +1,18 @@
-"""Windowed counts kept up to date in Spark's state store, and mirrored into tables.
-
-By default every row counts however late it is, so no window is ever evicted. Give a ``horizon``
-to bound the state: rows further behind the newest event time are then ignored.
-"""
+"""Windowed counts that are kept up to date batch by batch. Every row counts, however late."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import HOUR, micros
-from txguard.functions.money import to_cents
+from txguard.functions.instants import HOUR, micros, utc_date
+from txguard.functions.money import to_cents, total
 from txguard.functions.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
+from txguard.operators.sessions import union_of
 from txguard.schemas import MONEY_TOTAL, schema_of
+from txguard.session import persisted, run_together
 from txguard.sources.batch_tables import UpsertTable
 from txguard.streaming.job import StreamJob
 
@@ -32,38 +31,33 @@ BURST = schema_of(
     locations=LongType(),
     amount=MONEY_TOTAL,
 )
+USER_WINDOW = schema_of(
+    user_id=StringType(),
+    window_start=TimestampType(),
+    txn_count=LongType(),
+    locations=ArrayType(StringType()),
+    amount=MONEY_TOTAL,
+    window_date=DateType(),
+)
 
+_USER_WINDOW_KEY = ["user_id", "window_start"]
 
-class _WindowJob(StreamJob):
-    """Upserts the windows that a batch changed. Rows are identified by ``group`` and window."""
-
-    output_mode = "update"
-    schema: StructType
-    group: str
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta | None = None) -> None:
-        super().__init__(spark, folder)
-        self.horizon = horizon
-        key = [self.group, "window_start"]
-        self.table = UpsertTable(spark, f"{folder}/windows", self.schema, key)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.withColumn("window_start", F.col("window.start")), batch_id)
 
-    def _bounded(self, stream: DataFrame, time: str) -> DataFrame:
-        if self.horizon is None:
-            return stream
-        return stream.withWatermark(time, _interval(self.horizon))
+class CategoryHours(StreamJob):
+    """Alert counts and money per hour and merchant category, from a stream of alerts.
 
+    The counts live in Spark's state store, which gains one row per category and hour.
+    """
 
-class CategoryHours(_WindowJob):
-    """Alert counts and money per hour and merchant category, from a stream of alerts."""
+    output_mode = "update"
 
-    schema, group = CATEGORY_HOUR, "merchant_category"
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        key = ["merchant_category", "window_start"]
+        self.table = UpsertTable(spark, f"{folder}/windows", CATEGORY_HOUR, key)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
-        alerts = self._bounded(super().plan(*streams), "timestamp")
-        reason = F.col("fraud_reason")
+        alerts, reason = super().plan(*streams), F.col("fraud_reason")
         return alerts.groupBy(F.window("timestamp", _interval(HOUR)), "merchant_category").agg(
             F.count("*").alias("fraud_attempts"),
             F.count_if(reason == IMPOSSIBLE_TRAVEL).alias("travel_alerts"),
@@ -71,11 +65,16 @@ class CategoryHours(_WindowJob):
             F.sum("amount").alias("fraud_amount"),
         )
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch.withColumn("window_start", F.col("window.start")), batch_id)
 
-class UserBursts(_WindowJob):
-    """The sliding windows in which a user made at least ``min_count`` bookable transactions."""
 
-    schema, group = BURST, "user_id"
+class UserBursts(StreamJob):
+    """The sliding windows in which a user made at least ``min_count`` bookable transactions.
+
+    Any window may still grow, so all are kept: in ``counts``, a table by date and user bucket
+    rather than in the state store. A batch reads and writes only the windows that it touches.
+    """
 
     def __init__(
         self,
@@ -84,20 +83,41 @@ class UserBursts(_WindowJob):
         length: timedelta = timedelta(minutes=10),
         slide: timedelta = timedelta(minutes=5),
         min_count: int = 5,
-        horizon: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, horizon)
+        super().__init__(spark, folder)
         self.length, self.slide, self.min_count = length, slide, min_count
+        self.counts = UpsertTable(
+            spark, f"{folder}/counts", USER_WINDOW, _USER_WINDOW_KEY, "window_date", "user_id"
+        )
+        self.table = UpsertTable(spark, f"{folder}/windows", BURST, _USER_WINDOW_KEY)
 
-    def plan(self, *streams: DataFrame) -> DataFrame:
-        transactions = self._bounded(super().plan(*streams), "event_ts")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(self._count(batch)) as arrived:
+            nearby = self.counts.versions(batch_id, self.counts.cells_of(arrived))
+            stored = self.counts.newest(nearby.join(arrived, _USER_WINDOW_KEY, "left_semi"))
+            sums = arrived.unionByName(stored).groupBy(*_USER_WINDOW_KEY, "window_date").agg(
+                F.sum("txn_count").alias("txn_count"),
+                union_of("locations").alias("locations"),
+                total("amount").alias("amount"),
+            )
+            with persisted(sums):
+                bursts = sums.where(F.col("txn_count") >= self.min_count)
+                bursts = bursts.withColumn("locations", F.size("locations").cast("bigint"))
+                run_together(
+                    self.spark,
+                    partial(self.counts.upsert, sums.hint("rebalance", "window_date"), batch_id),
+                    partial(self.table.upsert, bursts, batch_id),
+                )
+
+    def _count(self, transactions: DataFrame) -> DataFrame:
         window = F.window("event_ts", _interval(self.length), _interval(self.slide))
         counts = transactions.groupBy("user_id", window).agg(
             F.count("*").alias("txn_count"),
-            F.size(F.collect_set("location")).cast("bigint").alias("locations"),
+            F.collect_set("location").alias("locations"),
             F.sum(to_cents()).alias("amount"),
         )
-        return counts.where(F.col("txn_count") >= self.min_count)
+        start = F.col("window.start")
+        return counts.withColumns({"window_start": start, "window_date": utc_date(start)}).drop("window")
 
 
 def _interval(span: timedelta) -> str:
