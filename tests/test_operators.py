@@ -23,7 +23,7 @@ from txguard.operators.ordering import (
 from txguard.operators.percentiles import exact_percentiles
 from txguard.operators.ranges import trailing_totals
 from txguard.operators.skew import HotKeys, lookup
-from txguard.operators.trusted_location import travel_from_trusted
+from txguard.operators.trusted_location import contested_runs, travel_from_trusted
 
 ORDER = ["event_ts", "txn_id"]
 
@@ -167,6 +167,14 @@ def test_trust_is_handed_across_slices(spark, seed, minutes):
     assert by_key(flagged, "txn_id", "trusted_txn_id") == expected
 
 
+def test_only_runs_with_two_places_are_walked(spark):
+    stops = [("09:00", "Japan"), ("09:05", "Japan"), ("10:00", "Japan"), ("10:10", "India")]
+    stops += [("10:20", "India"), ("10:30:00.000001", "Japan")]
+    rows = payments(spark, [payment(n, "A", *stop) for n, stop in enumerate(stops)])
+    contested = contested_runs(rows, ["user_id"], Rules.travel_window)
+    assert sorted(row["txn_id"] for row in records(contested)) == [2, 3, 4]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(200), 200)
     edges = [

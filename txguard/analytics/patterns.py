@@ -13,7 +13,7 @@ from txguard.operators.ordering import KeyOrder, running_max
 from txguard.operators.percentiles import exact_percentiles
 from txguard.operators.ranges import range_totals, trailing_totals
 from txguard.operators.skew import lookup
-from txguard.schemas import MONEY_TOTAL
+from txguard.schemas import MONEY_TOTAL, PAYMENT_COLUMNS
 from txguard.settings import Rules
 from txguard.sources.scratch import materialize
 
@@ -126,12 +126,17 @@ def card_testing(
 def dormant_users(
     transactions: DataFrame, history: DataFrame, silence: timedelta = WEEK
 ) -> DataFrame:
-    """The users whose first new payment comes at least ``silence`` after their last booked one."""
+    """The users whose first new payment comes at least ``silence`` after their last booked one.
+
+    A payment that the ledgers already hold was merely sent again, and is not new.
+    """
+    as_booked = transactions.withColumns({"timestamp": F.col("event_ts"), "amount": to_cents()})
+    new = as_booked.join(history.select(*PAYMENT_COLUMNS), PAYMENT_COLUMNS, "left_anti")
     booked = history.groupBy("user_id").agg(F.max("timestamp").alias("last_booked_ts"))
-    arrived = transactions.groupBy("user_id").agg(
+    arrived = new.groupBy("user_id").agg(
         F.min("event_ts").alias("first_ts"),
         F.count("*").alias("txn_count"),
-        F.sum(to_cents()).alias("amount"),
+        F.sum("amount").alias("amount"),
     )
     is_silent = micros_between("last_booked_ts", "first_ts") >= micros(silence)
     return booked.join(arrived, "user_id").where(is_silent)

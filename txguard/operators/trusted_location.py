@@ -1,16 +1,17 @@
 """The travel rule judged against the last trusted row instead of the last row.
 
 Each verdict depends on the ones before it, which no window function can express, so a small
-Python walk runs over sorted partitions in constant memory. A hot user is still walked in
-parallel slices: a first walk over a thin outline of their history finds the trusted row with
-which each slice starts.
+Python walk runs over sorted partitions in constant memory. It sees only the runs of close
+payments that span two places; all other rows are trusted and stay in the JVM. A hot user is still
+walked in parallel slices: a first walk over a thin outline of their history finds the trusted row
+with which each slice starts.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txguard.functions.instants import MICROSECOND, micros, micros_between, period_number, shifted
@@ -32,12 +33,14 @@ def travel_from_trusted(transactions: DataFrame, rules: Rules = Rules()) -> Data
 
     outline = _outline(rows.where(order.is_hot), order, rules.travel_window)
     handovers = (
-        _walk(outline, ["user_id"], rules.travel_window)
+        _walk(outline.repartition("user_id"), ["user_id"], rules.travel_window)
         .groupBy("user_id", (F.col(SLICE) + 1).alias("next_slice"))
         .agg(F.max(F.struct(*_TRUSTED)).alias("trusted"))
         .select("user_id", "trusted.*", "next_slice")
     )
-    walked = _walk(rows.union(handovers), ["user_id", SLICE], rules.travel_window)
+    group = ["user_id", SLICE]
+    contested = contested_runs(rows.union(handovers), group, rules.travel_window)
+    walked = _walk(contested, group, rules.travel_window)
     return walked.where(F.col("trusted_txn_id") != F.col("txn_id")).select(
         "txn_id",
         "user_id",
@@ -48,6 +51,24 @@ def travel_from_trusted(transactions: DataFrame, rules: Rules = Rules()) -> Data
     )
 
 
+def contested_runs(rows: DataFrame, group: Sequence[str], window: timedelta) -> DataFrame:
+    """The runs of a group's rows that hold two or more places. A gap over ``window`` ends a run.
+
+    A run's first row is always trusted, so leaving out whole runs changes no other verdict.
+    """
+    in_order = Window.partitionBy(*group).orderBy(*EVENT_ORDER)
+    opens = micros_between(F.lag("event_ts").over(in_order), "event_ts") > micros(window)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = Window.partitionBy(*group, "run")
+    return (
+        rows.withColumn("opens", opens)
+        .withColumn("run", F.count_if("opens").over(so_far))
+        .withColumn("is_contested", F.min("location").over(run) != F.max("location").over(run))
+        .where("is_contested")
+        .select(*rows.columns)
+    )
+
+
 def _outline(rows: DataFrame, order: KeyOrder, window: timedelta) -> DataFrame:
     """The few rows that decide where trust moves: at most three per slice, place and window.
 
@@ -71,7 +92,10 @@ def _outline(rows: DataFrame, order: KeyOrder, window: timedelta) -> DataFrame:
 
 
 def _walk(rows: DataFrame, group: Sequence[str], window: timedelta) -> DataFrame:
-    """Add the trusted row in force at each row of a group; a trusted row gets itself."""
+    """Add the trusted row in force at each row; a trusted row gets itself.
+
+    ``rows`` must be partitioned by ``group``.
+    """
     window_us = micros(window)
 
     # Nested functions are shipped by value, so executors do not need this package installed.
@@ -96,5 +120,5 @@ def _walk(rows: DataFrame, group: Sequence[str], window: timedelta) -> DataFrame
 
     types = {field.name: field.dataType for field in rows.schema}
     schema = schema_of(**types, **{new: types[old] for new, old in zip(_TRUSTED, _ROW)})
-    in_order = rows.repartition(*group).sortWithinPartitions(*group, *EVENT_ORDER)
+    in_order = rows.sortWithinPartitions(*group, *EVENT_ORDER)
     return in_order.mapInArrow(walk, schema)

@@ -157,6 +157,11 @@ SELECT user_id,
        (SELECT max(timestamp) FROM history h WHERE h.user_id = v.user_id) AS last_booked_ts,
        min(event_ts) AS first_ts, count(*) AS txn_count, {money("sum(cents)")} AS amount
 FROM valid v
+WHERE NOT EXISTS (
+    FROM history h
+    WHERE (h.user_id, h.timestamp, h.amount, h.merchant_category, h.location)
+        = (v.user_id, v.event_ts, v.cents, v.merchant_category, v.location)
+)
 GROUP BY user_id
 HAVING epoch_us(min(event_ts)) - epoch_us(last_booked_ts) >= 604800000000
 """
