@@ -75,6 +75,19 @@ def test_upkeep_commands(spark, folder, run, awkward_dir):
     assert by_key(verdicts, "txn_id", "fraud_reason") == by_key(day, "txn_id", "fraud_reason") != {}
 
 
+def test_drill_compact_reconcile_and_repair(spark, folder, run, capsys):
+    run("drill --count 200 --output @/drill")
+    run("compact --ledgers @/drill/ledgers --before 2100-01-01")
+    assert "batch=" in capsys.readouterr().out
+    run("reconcile --messages @/drill/messages --ledgers @/drill/ledgers --reports @/days")
+    run("generate --count 5 --messages @/other")
+    with pytest.raises(SystemExit, match="do not balance"):
+        run("reconcile --messages @/other --ledgers @/drill/ledgers --reports @/days")
+    run("backfill --messages @/other --ledgers @/rebuilt")
+    run("repair --quarantine @/rebuilt/quarantine --output @/repaired")
+    assert MessageFolder(f"{folder}/repaired/released").read(spark).isEmpty()
+
+
 def test_a_mistyped_ledger_folder_does_not_zero_the_reports(run, folder):
     with pytest.raises(SystemExit, match="neither ledger"):
         run("report --ledgers @/typo --reports @/reports")

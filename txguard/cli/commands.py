@@ -13,7 +13,8 @@ from txguard import schemas
 from txguard.cli import options
 from txguard.cli.options import OptionSet, option
 from txguard.functions.instants import instant
-from txguard.jobs import loading, repairs
+from txguard.jobs import compaction, loading, quarantine_repair, reconciliation, repairs
+from txguard.jobs.drill import run_drill
 from txguard.jobs.end_to_end import detect_and_report
 from txguard.jobs.reporting import Reports
 from txguard.jobs.running_totals import RunningTotals
@@ -33,10 +34,12 @@ Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[Command, tuple[OptionSet, ...]] = {}
 
 CHECKPOINT = option("--checkpoint", "shared folder for the stream's progress, state and tables")
+FRAUD_SHARE = option("--fraud-share", "of all rows", type=float, default=synthetic.FRAUD_SHARE)
 MESSAGES = option("--messages", "folder of stored messages")
 PARQUET_LEDGERS = option("--ledgers", "folder of the Parquet ledgers")
 REPORTS = option("--reports", "folder of the report files")
 RUN_TIME = option("--run-time", "in UTC; now if omitted", type=datetime.fromisoformat, default=None)
+SEED = option("--seed", "the same seed gives the same rows", type=int, default=synthetic.SEED)
 TABLE = option("--table", "Parquet table of transactions")
 
 
@@ -56,18 +59,16 @@ def command(*option_sets: OptionSet) -> Callable[[Command], Command]:
     options.add_rules,
     options.add_timing,
     option("--state-from-ledgers", "start from each user's last booked row", action="store_true"),
+    option("--saved-state", "start from this table of another detector's state", default=None),
 )
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Run the live detector from a topic or message folder into the ledgers."""
     ledgers = options.ledgers(spark, args)
-    detector = Detector(
-        spark,
-        args.checkpoint,
-        ledgers,
-        options.rules(args),
-        options.timing(args),
-        initial_state=last_booked(ledgers.history()) if args.state_from_ledgers else None,
-    )
+    state = last_booked(ledgers.history()) if args.state_from_ledgers else None
+    if args.saved_state:
+        state = read_table(spark, args.saved_state, schemas.USER_STATE)
+    rules, timing = options.rules(args), options.timing(args)
+    detector = Detector(spark, args.checkpoint, ledgers, rules, timing, initial_state=state)
     detector.start(options.topic(args).stream(spark), **options.trigger(args)).awaitTermination()
 
 
@@ -138,6 +139,52 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).load_all(options.existing_ledgers(spark, args))
 
 
+@command(
+    PARQUET_LEDGERS,
+    option("--before", "fold the batches booked before this UTC time", type=datetime.fromisoformat),
+)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold old batch folders into few files, and print the folders that are then superseded."""
+    ledgers = ParquetLedgers(spark, args.ledgers)
+    for ledger in schemas.LEDGERS:
+        compaction.compact(ledgers, ledger, args.before)
+        for folder in compaction.superseded_folders(ledgers, ledger):
+            print(folder)
+
+
+@command(MESSAGES, options.add_ledgers, REPORTS)
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Match stored messages against the ledgers, and fail if any day does not balance."""
+    raw_messages = MessageFolder(args.messages).read(spark)
+    days = reconciliation.reconcile(raw_messages, options.existing_ledgers(spark, args), args.reports)
+    if unbalanced := days.where("NOT balanced").count():
+        raise SystemExit(f"{unbalanced} days do not balance; see {args.reports}/differences")
+
+
+@command(
+    option("--quarantine", "table of quarantined messages"),
+    option("--output", "folder for the released messages and for those that stay"),
+)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend quarantined messages that failed only on form, and release those that now pass."""
+    stored = read_table(spark, args.quarantine, schemas.QUARANTINED_MESSAGE)
+    quarantine_repair.release(stored, args.output)
+
+
+@command(
+    option("--output", "new folder for the drill's messages, labels and ledgers"),
+    option("--count", "number of transactions", type=int),
+    FRAUD_SHARE,
+    SEED,
+    options.add_rules,
+)
+def drill(spark: SparkSession, args: Namespace) -> None:
+    """Detect planted fraud in generated traffic, and print the verdicts against the labels."""
+    settings = {"fraud_share": args.fraud_share, "seed": args.seed, "rules": options.rules(args)}
+    outcome = run_drill(spark, args.output, args.count, _now(), **settings)
+    outcome.groupBy("injected_reason", "fraud_reason").count().show(truncate=False)
+
+
 @command(options.add_ledgers, option("--totals", "folder of the totals table"), RUN_TIME)
 def running_totals(spark: SparkSession, args: Namespace) -> None:
     """Store the totals of the six-hourly runs that are due, reading only newly booked rows."""
@@ -156,8 +203,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     option("--count", "number of transactions", type=int),
     option("--start", "in UTC; now if omitted", type=datetime.fromisoformat, default=None),
     option("--per-second", "pace in event time", type=float, default=synthetic.PER_SECOND),
-    option("--fraud-share", "share of planted rows", type=float, default=synthetic.FRAUD_SHARE),
-    option("--seed", "the same seed gives the same rows", type=int, default=synthetic.SEED),
+    FRAUD_SHARE,
+    SEED,
     options.add_rules,
 )
 def generate(spark: SparkSession, args: Namespace) -> None:

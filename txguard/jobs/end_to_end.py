@@ -13,17 +13,15 @@ from txguard.streaming.detector import Detector
 from txguard.streaming.replay import Recording, replay
 
 
-def detect_and_report(
+def detect_into(
     raw_messages: DataFrame,
     ledgers: Ledgers,
     work_folder: str,
-    report_folder: str,
-    run_time: datetime,
     rules: Rules = Rules(),
     timing: StreamTiming = StreamTiming(),
     every: timedelta = DAY,
-) -> Reports:
-    """Replay the messages through the live detector into ``ledgers``, then replace both reports.
+) -> None:
+    """Replay the messages through the live detector into ``ledgers``, which may be in use.
 
     Run again with the same ``work_folder``, it picks up where it stopped and books nothing twice.
     """
@@ -32,6 +30,20 @@ def detect_and_report(
         ledgers.spark, work_folder, ledgers, rules, timing, first_message_id=first_id or 0
     )
     replay(detector, Recording(raw_messages), every=every)
+
+
+def detect_and_report(
+    raw_messages: DataFrame,
+    ledgers: Ledgers,
+    work_folder: str,
+    report_folder: str,
+    run_time: datetime,
+    rules: Rules = Rules(),
+    timing: StreamTiming = StreamTiming(),
+    every: timedelta = DAY,
+) -> Reports:
+    """``detect_into`` the ledgers, then replace both reports."""
+    detect_into(raw_messages, ledgers, work_folder, rules, timing, every)
     reports = Reports(ledgers, report_folder)
     reports.run(run_time)
     return reports

@@ -83,18 +83,13 @@ def inject_high_value(
     rules: Rules = Rules(),
     seed: int = SEED,
 ) -> DataFrame:
-    """Give a random ``share`` of the rows a high amount, and say so in ``injected_reason``.
-
-    Rows that already have such a reason are left as they are.
-    """
+    """Give a random ``share`` of the rows a high amount, and say so in ``injected_reason``."""
     draws = Draws(seed)
-    has_reasons = "injected_reason" in transactions.columns
-    earlier_reason = F.col("injected_reason") if has_reasons else F.lit(None).cast("string")
-    chosen = earlier_reason.isNull() & (draws.uniform("plant high value") < share)
+    chosen = draws.uniform("plant high value") < share
     return transactions.withColumns(
         {
             "amount": F.when(chosen, _high_amount(draws, rules)).otherwise(F.col("amount")),
-            "injected_reason": F.when(chosen, HIGH_VALUE).otherwise(earlier_reason),
+            "injected_reason": F.when(chosen, HIGH_VALUE),
         }
     ).select(*TRANSACTION.names, "injected_reason")
 
@@ -113,6 +108,35 @@ def inject_impossible_travel(
     """
     draws = Draws(seed)
     chosen = draws.uniform("plant travel") < share
+    return _plant(transactions, chosen, F.lit(True), locations, rules, draws)
+
+
+def inject_fraud(
+    transactions: DataFrame,
+    locations: Sequence[str] = COUNTRIES,
+    share: float = FRAUD_SHARE,
+    rules: Rules = Rules(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Plant fraud in a random ``share`` of the rows, each kind with equal chance.
+
+    ``drawn_reason`` is the kind that was drawn, and ``injected_reason`` the one that was planted.
+    """
+    draws = Draws(seed)
+    chosen, is_travel = draws.uniform("plant fraud") < share, draws.uniform("kind") < 0.5
+    drawn = F.when(chosen & is_travel, IMPOSSIBLE_TRAVEL).when(chosen, HIGH_VALUE)
+    planted = _plant(transactions, chosen, is_travel, locations, rules, draws)
+    return planted.withColumn("drawn_reason", drawn)
+
+
+def _plant(
+    transactions: DataFrame,
+    chosen: Column,
+    may_travel: Column,
+    locations: Sequence[str],
+    rules: Rules,
+    draws: Draws,
+) -> DataFrame:
     rows = transactions.select(*TRANSACTION.names)
 
     # Landing on the next row's instant keeps the order only if this row has the smaller id.
@@ -120,7 +144,8 @@ def inject_impossible_travel(
     slack_us = micros_between("prev.event_ts", "next.event_ts") - loses_tie
     room = F.least(F.floor(slack_us / micros(MINUTE)), F.lit(rules.travel_window // MINUTE))
     abroad = F.array_remove(_texts(locations), F.col("prev.location"))
-    travels = F.coalesce(~F.col("prev.chosen") & (room > 0) & (F.size(abroad) > 0), F.lit(False))
+    can_travel = ~F.col("prev.chosen") & (room > 0) & (F.size(abroad) > 0)
+    travels = F.coalesce(may_travel & can_travel, F.lit(False))
     delay_us = (1 + draws.below("minutes", room)) * micros(MINUTE)
     arrival = F.timestamp_micros(F.unix_micros("prev.event_ts") + delay_us)
 
@@ -147,9 +172,7 @@ def traffic_with_fraud(
 ) -> DataFrame:
     """Ordinary traffic in which about ``fraud_share`` of the rows are planted fraud."""
     ordinary = synthesize(spark, count, start, per_second=per_second, seed=seed)
-    rows = inject_impossible_travel(ordinary, COUNTRIES, fraud_share / 2, rules, seed)
-    share_of_the_rest = (fraud_share / 2) / (1 - fraud_share / 2)
-    return inject_high_value(rows, share_of_the_rest, rules, seed)
+    return inject_fraud(ordinary, COUNTRIES, fraud_share, rules, seed).drop("drawn_reason")
 
 
 def _chosen_with_neighbours(rows: DataFrame, chosen: Column) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from txguard.functions.instants import WEEK
 from txguard.functions.payloads import utf8_text
-from txguard.jobs import loading
+from txguard.jobs import loading, quarantine_repair
+from txguard.jobs.drill import run_drill
 from txguard.operators import messages, synthetic
-from txguard.schemas import MONEY, VALIDATED_ROW
+from txguard.schemas import MONEY, TRANSACTION_FIELDS, VALIDATED_ROW
 from txguard.session import run_together
 from txguard.sources.scratch import scratch_folder
 from txguard.sources.topics import MessageFolder
@@ -37,6 +38,19 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", "topic_partition", "topic_offset", "reject_reason", size)
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the quarantined messages that failed only on form, and release those that now pass."""
+    folder = scratch_folder(spark, "quarantine")
+    stored = loading.quarantine(messages.decode(WalletData(spark, data_dir).messages()), folder)
+    passes = F.isnull("reject_reason")
+    return quarantine_repair.release(stored, f"{folder}/repaired").select(
+        "message_id",
+        "old_reason",
+        F.col("reject_reason").alias("new_reason"),
+        *(F.when(passes, F.col(name)).alias(name) for name in TRANSACTION_FIELDS),
+    )
+
+
 def conform_to_ledger(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -82,13 +96,7 @@ def synthesize_transactions(
     spark: SparkSession, data_dir: str, start: datetime = LOAD_TIME
 ) -> DataFrame:
     """Clean traffic as large as the real feed, in its commonest categories and countries."""
-    feed = WalletData(spark, data_dir).feed()
-    count, categories, locations = run_together(
-        spark,
-        feed.count,
-        partial(synthetic.most_frequent, feed, "merchant_category", len(synthetic.CATEGORIES)),
-        partial(synthetic.most_frequent, feed, "location", len(synthetic.COUNTRIES)),
-    )
+    count, categories, locations = _like_the_feed(spark, data_dir)
     return synthetic.synthesize(spark, count, start, categories=categories, locations=locations)
 
 
@@ -102,3 +110,21 @@ def inject_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = WalletData(spark, data_dir).transactions()
     countries = synthetic.most_frequent(transactions, "location", len(synthetic.COUNTRIES))
     return synthetic.inject_impossible_travel(transactions, countries)
+
+
+def fraud_drill(spark: SparkSession, data_dir: str, start: datetime = LOAD_TIME) -> DataFrame:
+    """Publish traffic with planted fraud, detect it live, and set each verdict beside its label."""
+    count, categories, locations = _like_the_feed(spark, data_dir)
+    folder = scratch_folder(spark, "drill")
+    return run_drill(spark, folder, count, start, categories=categories, locations=locations)
+
+
+def _like_the_feed(spark: SparkSession, data_dir: str) -> list:
+    """The feed's number of rows, and its commonest categories and countries."""
+    feed = WalletData(spark, data_dir).feed()
+    return run_together(
+        spark,
+        feed.count,
+        partial(synthetic.most_frequent, feed, "merchant_category", len(synthetic.CATEGORIES)),
+        partial(synthetic.most_frequent, feed, "location", len(synthetic.COUNTRIES)),
+    )

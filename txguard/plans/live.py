@@ -38,6 +38,12 @@ def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detect(spark, data_dir).ledgers.history().select(*BOOKED_VERDICT)
 
 
+def detect_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live detector taking over from another's saved state: both ledgers as it leaves them."""
+    saved = WalletData(spark, data_dir).saved_state()
+    return _detect(spark, data_dir, saved).ledgers.history().select(*BOOKED_VERDICT)
+
+
 def stream_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the live detector's messages in each batch, and of how much money."""
     return _detect(spark, data_dir).audit.read()
@@ -103,9 +109,10 @@ def stream_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.cases.read()
 
 
-def _detect(spark: SparkSession, data_dir: str) -> Detector:
+def _detect(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> Detector:
     folder = scratch_folder(spark, "detector")
-    detector = Detector(spark, folder, ParquetLedgers(spark, f"{folder}/ledgers"))
+    ledgers = ParquetLedgers(spark, f"{folder}/ledgers")
+    detector = Detector(spark, folder, ledgers, initial_state=saved)
     replay(detector, Recording(WalletData(spark, data_dir).messages()))
     return detector
 

@@ -16,6 +16,20 @@ from txguard.plans.shared_sql import (
 
 DETECT_FRAUD_STREAM = f"WITH {DETECTED} {booked('detected')}"
 
+DETECT_FROM_SAVED_STATE = f"""
+WITH {DETECTED},
+seeded AS (
+    FROM batched WHERE NOT is_late
+    UNION ALL BY NAME
+    SELECT user_id, last_event_ts AS event_ts, last_location AS location
+    FROM detector_state
+    WHERE last_event_ts IS NOT NULL AND last_location IS NOT NULL
+),
+resumed AS ({judged("seeded", "batch_date NULLS FIRST, event_ts, txn_id")})
+{booked("resumed")}
+WHERE message_id IS NOT NULL
+"""
+
 STREAM_BATCH_ACCOUNTING = f"""
 WITH {DETECTED},
 outcomes AS (

@@ -81,13 +81,17 @@ class MessageFolder:
         return read_table(spark, self.path, MESSAGE)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Publishing the same batch again replaces its files."""
+        """Publishing the same batch again replaces its files.
+
+        Messages that already have a place in a topic or a time of arrival keep them.
+        """
+        defaults = {
+            "topic_partition": F.lit(0).cast("bigint"),
+            "topic_offset": F.col("message_id"),
+            "received_at": F.current_timestamp(),
+        }
         records = messages.withColumns(
-            {
-                "topic_partition": F.lit(0).cast("bigint"),
-                "topic_offset": F.col("message_id"),
-                "received_at": F.current_timestamp(),
-            }
+            {name: value for name, value in defaults.items() if name not in messages.columns}
         )
         records.select(*MESSAGE.names).write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
