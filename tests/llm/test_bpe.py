@@ -20,7 +20,9 @@ TRICKY_TEXT = st.text("ast'relvmd 1.\n\r\x1c\x85 é中²🙂", max_size=12) | s
 def library_encoder(path: str):
     pairs = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -35,7 +37,10 @@ def test_words_are_the_matches_of_the_pattern(texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
     generator = random.Random(2)
-    long_words = ["".join(generator.choices(letters, k=400)) for letters in ("ab", "ethaon", "=-*", " \n", "日本語")]
+    long_words = [
+        "".join(generator.choices(letters, k=400))
+        for letters in ("ab", "ethaon", "=-*", " \n", "日本語")
+    ]
     rows = AWKWARD_ROWS + numbered(long_words + ["=" * n for n in range(60, 70)])
     encode, vocabulary = library_encoder(tokenizer_file(name)), bpe.Vocabulary(tokenizer_file(name))
     result = bpe.encode_and_decode(documents(spark, rows), vocabulary).collect()
@@ -48,7 +53,9 @@ def test_decoding_stored_ids(spark):
     encoded = bpe.encode_documents(documents(spark, [(1, "Hello, world"), (2, None)]), vocabulary)
     odd = spark.sql("VALUES (3L, NULL), (4L, array(-1, NULL, 64))")
     decoded = bpe.decode_documents(encoded.union(odd), vocabulary).collect()
-    assert {row.doc_id: bytes(row.decoded) for row in decoded} == {1: b"Hello, world", 2: b"", 3: b"", 4: b"a"}
+    assert {row.doc_id: bytes(row.decoded) for row in decoded} == {
+        1: b"Hello, world", 2: b"", 3: b"", 4: b"a"
+    }
     assert bpe.encode_and_decode(documents(spark, []), vocabulary).collect() == []
 
 

@@ -32,7 +32,8 @@ def test_wordings_that_were_not_trained_on(spark, model):
         "# it under the terms of the GNU General Public License as published by\n"
         "# the Free Software Foundation.": ["GPL"],
         "Copyright 2031 Example Ltd. ALL RIGHTS RESERVED": ["Proprietary"],
-        "Code: licensed under the MIT license.\nText: licensed under CC BY-SA 4.0.": ["CC-BY-SA", "MIT"],
+        "Code: licensed under the MIT license.\n"
+        "Text: licensed under CC BY-SA 4.0.": ["CC-BY-SA", "MIT"],
         "Licensed under the Frobnitz License.": ["unknown"],
         "This work is licensed under the Eclipse Public License.": ["unknown"],
         "The pilot got a license last spring.": [],
@@ -44,7 +45,9 @@ def test_wordings_that_were_not_trained_on(spark, model):
 def test_awkward_rows(spark, model):
     notice = f"{prose(8, 20_000)}\n\nAll rights reserved."
     licensed = [(None, notice), (None, notice), (5, notice)]
-    result = scan_licenses(documents(spark, AWKWARD_ROWS + licensed), model).select("doc_id", "licenses")
+    result = scan_licenses(documents(spark, AWKWARD_ROWS + licensed), model).select(
+        "doc_id", "licenses"
+    )
     expected = [(i, []) for i, _ in AWKWARD_ROWS] + [(i, ["Proprietary"]) for i, _ in licensed]
     assert as_bag(result.collect()) == as_bag(expected)
     assert scan_licenses(documents(spark, []), model).collect() == []

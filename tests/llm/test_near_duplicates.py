@@ -39,7 +39,9 @@ def test_the_banded_check_agrees_with_a_full_alignment(seed, length, alphabet):
     generator = np.random.default_rng(seed)
     one = generator.integers(alphabet, size=length)
     cut, at = generator.integers(length // 4 + 1), generator.integers(length)
-    other = np.concatenate([generator.integers(alphabet, size=cut + 1), one[:at], one[at + cut // 2 :]])
+    other = np.concatenate(
+        [generator.integers(alphabet, size=cut + 1), one[:at], one[at + cut // 2 :]]
+    )
     common = common_length(one, other)
     assert banded_common_length(one, other, 2000) == common >= banded_common_length(one, other, 9)
     expected = 5 * common >= 4 * (len(one) + len(other) - common)
@@ -66,17 +68,30 @@ def test_classes_equal_those_of_all_pairs(spark, crowded):
         texts.append(edited(texts[-1], 2, 500 + step))
     found = find_near_duplicates(documents(spark, numbered(texts)), crowded=crowded).collect()
     labels = classes_from_all_pairs(texts)
-    assert sorted(map(tuple, found)) == [(i, label, labels.count(label)) for i, label in enumerate(labels)]
+    assert sorted(map(tuple, found)) == [
+        (i, label, labels.count(label)) for i, label in enumerate(labels)
+    ]
 
 
 def test_awkward_rows(spark):
     docs = documents(spark, AWKWARD_ROWS + [(10, edited(prose(8, 60_000), 300, 1)), (11, "ONE!")])
     expected = [(1, 1, 4), (2, 1, 4), (3, 1, 4), (None, 1, 4), (4, 4, 2), (11, 4, 2), (5, 5, 3)]
-    expected += [(5, 5, 3), (6, 5, 3), (5, 5, 1), (None, None, 1), (-7, -7, 1), (8, 8, 2), (10, 8, 2), (9, 9, 1)]
+    expected += [
+        (5, 5, 3),
+        (6, 5, 3),
+        (5, 5, 1),
+        (None, None, 1),
+        (-7, -7, 1),
+        (8, 8, 2),
+        (10, 8, 2),
+        (9, 9, 1),
+    ]
     assert as_bag(find_near_duplicates(docs).collect()) == as_bag(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert as_bag(kept.select("doc_id").collect()) == as_bag((i,) for i in (1, 4, 5, 5, None, -7, 8, 9))
+    assert as_bag(kept.select("doc_id").collect()) == as_bag(
+        (i,) for i in (1, 4, 5, 5, None, -7, 8, 9)
+    )
 
 
 def test_empty_table(spark):

@@ -25,7 +25,10 @@ def assert_gapless(rows, capacity: int) -> int:
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 64), st.integers(1, 10) | st.integers(1, 10**10)), st.integers(1, 20))
+@given(
+    st.dictionaries(st.integers(1, 64), st.integers(1, 10) | st.integers(1, 10**10)),
+    st.integers(1, 20),
+)
 def test_a_plan_places_every_piece_once(histogram, groups):
     placed = Counter()
     for run in plan_runs(histogram, 64, groups):
@@ -53,21 +56,27 @@ def test_pieces_hold_the_library_ids_and_only_the_first_is_short(spark):
             expected.append((doc_id, piece, start, stop - start, ids[start:stop]))
     pieces = cut_into_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 64)
     packed = pack_pieces(pieces, 64).collect()
-    assert as_bag((*row[:4], np.frombuffer(row.ids, "<u4").tolist()) for row in packed) == as_bag(expected)
+    found = ((*row[:4], np.frombuffer(row.ids, "<u4").tolist()) for row in packed)
+    assert as_bag(found) == as_bag(expected)
     assert_gapless(packed, 64)
 
 
 def test_packing_is_nearly_full_with_a_hot_length_and_repeated_rows(spark):
     generator = random.Random(0)
-    lengths = [int(generator.lognormvariate(5.8, 0.8)) % 1024 + 1 for _ in range(4000)] + [300] * 2000
-    rows = [(number % 5000, length, "x", "y") for number, length in enumerate(lengths)] + [(1, 7, "x", "y")] * 3
-    packed = pack_pieces(spark.createDataFrame(rows, "doc_id long, length long, rank string, offset string")).collect()
+    lengths = [int(generator.lognormvariate(5.8, 0.8)) % 1024 + 1 for _ in range(4000)]
+    lengths += [300] * 2000
+    rows = [(number % 5000, length, "x", "y") for number, length in enumerate(lengths)]
+    rows += [(1, 7, "x", "y")] * 3
+    packed = pack_pieces(
+        spark.createDataFrame(rows, "doc_id long, length long, rank string, offset string")
+    ).collect()
     assert as_bag(row[:3] for row in packed) == as_bag(row[:3] for row in rows)
     assert assert_gapless(packed, 1024) <= 1.01 * sum(lengths) / 1024
 
 
 def test_empty_table_and_impossible_lengths(spark):
-    assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(TOKENIZER))).collect() == []
+    no_pieces = cut_into_pieces(documents(spark, []), tokenizer_file(TOKENIZER))
+    assert pack_pieces(no_pieces).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.sql("VALUES (0), (1), (1025), (NULL) AS (length)"))
     with pytest.raises(ValueError, match="byte-level"):

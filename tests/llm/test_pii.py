@@ -44,7 +44,9 @@ def summary_by_plain_rules(text: str | None) -> tuple:
 
 def test_base_spans_are_those_of_the_plain_rules(spark):
     generator = random.Random(3)
-    parts = ["a", "@", ".", "b.c", "_", " ", "-", "+1", "255", "256", "1.2.", "007", "é", "🙂", "(5)"]
+    parts = [
+        "a", "@", ".", "b.c", "_", " ", "-", "+1", "255", "256", "1.2.", "007", "é", "🙂", "(5)"
+    ]
     parts += ["4111111111111111", "4111 1111 1111 1111", "x@y.z", "+44 20 7946 0000"]
     texts = ["".join(generator.choices(parts, k=14)) for _ in range(1500)]
     rows = numbered([*texts, "a@b.c_d@e.f"]) + AWKWARD_ROWS[:-1]
@@ -85,4 +87,5 @@ def test_reliabilities_are_recovered_without_labels():
 def test_rows_without_personal_data_pass_unchanged(spark):
     for rows in (AWKWARD_ROWS, []):
         docs = documents(spark, rows)
-        assert as_bag(pii.redact_pii(docs, pii.fit_pii_model(docs)).collect()) == as_bag(docs.collect())
+        masked = pii.redact_pii(docs, pii.fit_pii_model(docs))
+        assert as_bag(masked.collect()) == as_bag(docs.collect())

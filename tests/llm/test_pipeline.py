@@ -4,13 +4,25 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, edited, numbered, prose, tokenizer_file
+from tests.llm.corpora import (
+    AWKWARD_ROWS,
+    as_bag,
+    documents,
+    edited,
+    numbered,
+    prose,
+    tokenizer_file,
+)
 
 
 def store(spark, folder: str, rows: list, trusted: range) -> None:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    labels = spark.range(trusted.start, trusted.stop).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
-    labels.union(spark.sql("VALUES (NULL, 1, 0), (0, NULL, NULL)")).write.parquet(f"{folder}/labels.parquet")
+    labels = spark.range(trusted.start, trusted.stop).selectExpr(
+        "id AS doc_id", "1 AS quality", "0 AS toxic"
+    )
+    labels.union(spark.sql("VALUES (NULL, 1, 0), (0, NULL, NULL)")).write.parquet(
+        f"{folder}/labels.parquet"
+    )
 
 
 def test_each_stage_takes_effect(spark, folder):

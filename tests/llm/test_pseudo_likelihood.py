@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, numbered
-from txguard.llm.pseudo_likelihood import ModelSettings, WindowNetwork, score_documents, train_masked_model
+from txguard.llm.pseudo_likelihood import (
+    ModelSettings,
+    WindowNetwork,
+    score_documents,
+    train_masked_model,
+)
 
 SMALL = ModelSettings(hidden=16, frequent_words=20, rounds=2, learning_rate=0.03)
 
@@ -30,7 +35,9 @@ def test_gradient_matches_finite_differences():
 
 
 def test_held_out_words_are_predicted_from_both_sides(spark):
-    model = train_masked_model(documents(spark, numbered([" ".join(pairs(s)) for s in range(1200)])), SMALL)
+    model = train_masked_model(
+        documents(spark, numbered([" ".join(pairs(s)) for s in range(1200)])), SMALL
+    )
     shuffled = random.Random(0).sample(pairs(5000), 300)
     held_out = documents(spark, numbered([" ".join(pairs(5000)), " ".join(shuffled)]))
     fluent, jumbled = score_documents(held_out, model).orderBy("doc_id").collect()
@@ -50,7 +57,9 @@ def test_awkward_rows_and_an_empty_table(spark):
     docs, empty = documents(spark, AWKWARD_ROWS), documents(spark, [])
     for model in (train_masked_model(docs, SMALL), train_masked_model(empty, SMALL)):
         rows = score_documents(docs, model).collect()
-        assert as_bag(row[:2] for row in rows) == as_bag((i, len((t or "").encode().split())) for i, t in AWKWARD_ROWS)
+        assert as_bag(row[:2] for row in rows) == as_bag(
+            (i, len((t or "").encode().split())) for i, t in AWKWARD_ROWS
+        )
         for row in rows:
             assert -math.inf < row.log_likelihood < 0 if row.n_tokens else row[2:] == (0, None)
     assert score_documents(empty, model).collect() == []

@@ -30,7 +30,12 @@ def counted_by_hand(text: str | None) -> tuple:
 
 def test_counts_match_a_count_by_hand(spark):
     refrain = "a b c d e f g h"
-    texts = ["x " * 8, "x " * 9, f"{refrain} {prose(1, 38)} {refrain}", f"{refrain} {prose(1, 37)} {refrain}"]
+    texts = [
+        "x " * 8,
+        "x " * 9,
+        f"{refrain} {prose(1, 38)} {refrain}",
+        f"{refrain} {prose(1, 37)} {refrain}",
+    ]
     rows = AWKWARD_ROWS + numbered([*texts, refrain, refrain, "#*$%&|<> l\r\nl\nl\r\n"])
     result = quality.assess_quality(documents(spark, rows), NEUTRAL).drop("log_ratio", "kept")
     assert as_bag(result.collect()) == as_bag((i, *counted_by_hand(text)) for i, text in rows)
@@ -48,7 +53,8 @@ def test_junk_is_dropped_and_unlabelled_prose_stays_with_its_columns(spark):
 
 
 def test_accuracy_on_held_out_labels(spark, sample_dir):
-    docs, labels = read_documents(spark, sample_dir), spark.read.parquet(f"{sample_dir}/labels.parquet")
+    docs = read_documents(spark, sample_dir)
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     ratios = quality.fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
     judged = quality.assess_quality(docs, ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
     right = (F.col("kept") == (F.col("quality") == 1)).cast("int")

@@ -16,7 +16,9 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 def found_by_plain_rules(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
-    found = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
+    found = [
+        ("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda span: span[1])
@@ -57,7 +59,11 @@ def test_only_rules_without_trigrams_scan_everything():
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "ab", "abc", "B", "é", "[ab]", "[^a]", ".", r"\b", "(?=a)"]),
-    lambda inner: st.tuples(st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{})+{}", "{}(?:{})*", "(?i:{}){}"]), inner, inner).map(
+    lambda inner: st.tuples(
+        st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{})+{}", "{}(?:{})*", "(?i:{}){}"]),
+        inner,
+        inner,
+    ).map(
         lambda parts: parts[0].format(*parts[1:])
     ),
     max_leaves=6,

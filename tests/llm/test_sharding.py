@@ -17,7 +17,7 @@ def bytes_per_shard(rows) -> dict[int, int]:
 
 
 def test_a_hot_group_is_split_and_small_groups_stay_together(spark):
-    texts = [prose(seed % 1500, 5 + seed % 1500 % 40) for seed in range(3000)] + [prose(1, 30)] * 1500
+    texts = [prose(seed, 5 + seed % 40) for seed in range(1500)] * 2 + [prose(1, 30)] * 1500
     sharded = assign_shards(documents(spark, numbered(texts)), 7, "text")
     rows = sharded.collect()
     sizes = bytes_per_shard(rows)
@@ -33,7 +33,8 @@ def test_shards_follow_the_key_whatever_the_partitioning(spark):
     rows = assign_shards(docs, 5, key=F.col("doc_id")).orderBy("doc_id").collect()
     places = [(row.shard, row.slot) for row in rows]
     assert places == sorted(places) and len(bytes_per_shard(rows)) == 5
-    assert assign_shards(docs.coalesce(1), 5, key=F.col("doc_id")).orderBy("doc_id").collect() == rows
+    again = assign_shards(docs.coalesce(1), 5, key=F.col("doc_id"))
+    assert again.orderBy("doc_id").collect() == rows
 
 
 def test_awkward_rows_are_written_once_each(spark, folder):

@@ -19,16 +19,24 @@ def test_anchors_depend_on_the_kmer_alone_and_leave_no_long_gap(spark):
     kmers = [text[start : start + k] for start in range(len(text) - k + 1)]
     result = fingerprint_documents(documents(spark, numbered([text, *kmers]))).orderBy("doc_id")
     whole, *alone = (anchors(row.fingerprint) for row in result.collect())
-    assert whole == [(start, each[0][1]) for start, each in enumerate(alone) if each[0][1] in {h for _, h in whole}]
+    assert whole == [
+        (start, each[0][1])
+        for start, each in enumerate(alone)
+        if each[0][1] in {h for _, h in whole}
+    ]
     assert np.diff([start for start, _ in whole]).max() <= k - s
     assert abs(len(whole) / len(kmers) - 2 / (k - s + 1)) < 0.02
 
 
 def test_shared_passages_are_located(spark):
     passage, lead = prose(1, 80), prose(2, 30)
-    pair = spark.createDataFrame([(f"{lead}|{passage}", f"{passage} {prose(3, 60)}")], "a string, b string")
+    pair = spark.createDataFrame(
+        [(f"{lead}|{passage}", f"{passage} {prose(3, 60)}")], "a string, b string"
+    )
     prints = pair.select(SYNCMERS.fingerprint("a").alias("a"), SYNCMERS.fingerprint("b").alias("b"))
-    found, missing = prints.select(SYNCMERS.compare("a", "b"), SYNCMERS.compare("a", F.lit(None))).first()
+    found, missing = prints.select(
+        SYNCMERS.compare("a", "b"), SYNCMERS.compare("a", F.lit(None))
+    ).first()
     (shared,) = found.passages
     assert shared.start - shared.other_start == len(lead) + 1
     assert len(passage) - 2 * SYNCMERS.k < shared.length <= len(passage)
@@ -39,6 +47,8 @@ def test_awkward_texts_are_like_themselves_and_unlike_others(spark):
     docs = documents(spark, AWKWARD_ROWS)
     compared = SYNCMERS.compare_texts("text", "text", F.lit(prose(99)))
     rows = docs.select("text", SYNCMERS.fingerprint("text"), compared).collect()
-    assert all(result.likeness == [1, 0] and result.fingerprints[0] == alone for _, alone, result in rows)
+    assert all(
+        result.likeness == [1, 0] and result.fingerprints[0] == alone for _, alone, result in rows
+    )
     assert len({alone for _, alone, _ in rows}) == len({text or "" for _, text in AWKWARD_ROWS})
     assert fingerprint_documents(documents(spark, [])).collect() == []

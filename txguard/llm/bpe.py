@@ -185,7 +185,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``ids`` and the bytes ``decoded`` from them, in one pass, to audit a vocabulary."""
+    """``doc_id``, ``ids`` and the bytes ``decoded`` from them, in one pass, as an audit."""
 
     def start():
         codec = _Codec(vocabulary)

@@ -28,7 +28,8 @@ NOTICES = {
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License",
         "Released under the GNU GPL license",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),

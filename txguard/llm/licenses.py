@@ -26,6 +26,7 @@ CLASSES = (*known.NOTICES, UNKNOWN, NONE)
 
 # A paragraph ends at a blank line, or at a line that ends a sentence; wrapped lines stay joined.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
+_PARAGRAPH_KEY = ["doc_id", "text_hash", "paragraph"]
 _INTERCEPT = ""
 _MIN_GRAM_COUNT = 4
 _HELD_OUT_EVERY = 4
@@ -57,19 +58,26 @@ def fit_license_model(spark: SparkSession, per_class: int = 160, seed: int = 0)
     features = np.zeros((len(featured), len(grams)), np.float32)
     for row, (_, present) in zip(features, featured):
         row[[column[gram] for gram in present if gram in column]] = 1
-    labels = np.array([label for label, _ in featured])
+    targets = np.eye(len(CLASSES))[[label for label, _ in featured]]
+
+    held = np.arange(len(targets)) % _HELD_OUT_EVERY == 0
+    weights = np.ones((~held).sum())
+    coefficients = fit_logistic(features[~held], targets[~held], weights, penalty=1e-3, steps=120)
+    logits = (features[held] @ coefficients).astype(float)
+    temperature = _temperature(logits, targets[held])
+    accuracy = float((logits.argmax(axis=1) == targets[held].argmax(axis=1)).mean())
+    return LicenseModel(tuple(grams), coefficients / temperature, temperature, accuracy)
+
 
-    held = np.arange(len(labels)) % _HELD_OUT_EVERY == 0
-    targets = np.eye(len(CLASSES))[labels[~held]]
-    coefficients = fit_logistic(features[~held], targets, np.ones(len(targets)), penalty=1e-3, steps=120)
-    logits, truth = (features[held] @ coefficients).astype(float), labels[held]
+def _temperature(logits: np.ndarray, targets: np.ndarray) -> float:
+    """Labels are softened as in Platt scaling, so a few right answers do not imply certainty."""
+    doubt = 1 / (len(targets) / len(CLASSES) + 2)
+    softened = targets * (1 - doubt) + doubt / len(CLASSES)
 
     def loss(temperature: float) -> float:
-        return -np.log(softmax(logits / temperature)[np.arange(len(truth)), truth] + 1e-12).mean()
+        return -(softened * np.log(softmax(logits / temperature) + 1e-30)).sum()
 
-    temperature = float(min(np.geomspace(0.25, 4, 33), key=loss))
-    accuracy = float((logits.argmax(axis=1) == truth).mean())
-    return LicenseModel(tuple(grams), coefficients / temperature, temperature, accuracy)
+    return float(min(np.geomspace(0.25, 4, 33), key=loss))
 
 
 def classify_paragraphs(
@@ -81,40 +89,20 @@ def classify_paragraphs(
     ``template_match``, the greatest share of a notice's word pairs that the paragraph has. The
     family is ``unknown`` unless both reach their minimum.
     """
-    spark = docs.sparkSession
-    paragraphs = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .where(_has_cue("text"))
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", _PARAGRAPH_BREAK).alias("parts"))
-        .select("doc_id", "text_hash", F.posexplode("parts").alias("paragraph", "body"))
-        .where(_has_cue("body"))
-        .dropDuplicates(["doc_id", "text_hash", "paragraph"])
-    )
-    keys = ["doc_id", "text_hash", "paragraph"]
-    # The weights and the notices are the model, and do not grow with the corpus.
-    weights = F.broadcast(_weights(spark, model))
-    scored = (
-        paragraphs.select(*keys, _words("body").alias("words"))
-        .select(*keys, F.explode(_grams(F.col("words"))).alias("gram"))
-        .join(weights, "gram")
-        .groupBy(*keys)
-        .agg(
-            F.array(*(F.sum(F.col("weights")[i]) for i in range(len(CLASSES)))).alias("logits"),
-            F.collect_list("gram").alias("grams"),
-        )
-        .withColumn("top", F.array_max("logits"))
-    )
-    total = F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - F.col("top")))
-    predicted = F.lit(list(CLASSES))[F.array_position("logits", F.col("top")) - 1]
-    named = scored.select(*keys, "grams", predicted.alias("predicted"), (1 / total).alias("probability"))
-    shares = F.transform("notices", lambda pairs: F.size(F.array_intersect(pairs, "grams")) / F.size(pairs))
+
+    def share(pairs: Column) -> Column:
+        return F.size(F.array_intersect(pairs, "grams")) / F.size(pairs)
+
+    best_match = F.coalesce(F.array_max(F.transform("notices", share)), F.lit(0.0))
     confirmed = (F.col("probability") >= min_probability) & (F.col("template_match") >= min_match)
+    # The weights and the notices are the model, and do not grow with the corpus.
     return (
-        named.where(F.col("predicted") != NONE)
-        .join(F.broadcast(_notices(spark)), "predicted", "left")
-        .withColumn("template_match", F.coalesce(F.array_max(shares), F.lit(0.0)))
+        _predict(_paragraphs(docs), F.broadcast(_weights(docs.sparkSession, model)))
+        .where(F.col("predicted") != NONE)
+        .join(F.broadcast(_notices(docs.sparkSession)), "predicted", "left")
+        .withColumn("template_match", best_match)
         .withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
-        .select(*keys, "family", "probability", "template_match")
+        .select(*_PARAGRAPH_KEY, "family", "probability", "template_match")
     )
 
 
@@ -130,10 +118,40 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         .agg(F.array_sort(F.collect_list(finding)).alias("findings"))
     )
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    same = F.equal_null("doc_id", "found_id") & (F.col("text_hash") == F.col("found_hash"))
     findings = F.coalesce("findings", F.array())
+    families = F.array_sort(F.array_distinct(findings["family"]))
     return rows.join(found, same, "left").select(
-        "doc_id", F.array_sort(F.array_distinct(findings["family"])).alias("licenses"), findings.alias("findings")
+        "doc_id", families.alias("licenses"), findings.alias("findings")
+    )
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """The ``words`` of each paragraph that has a cue."""
+    return (
+        docs.select("doc_id", whole_text().alias("text"))
+        .where(_has_cue("text"))
+        .withColumns({"text_hash": F.xxhash64("text"), "parts": F.split("text", _PARAGRAPH_BREAK)})
+        .select("doc_id", "text_hash", F.posexplode("parts").alias("paragraph", "body"))
+        .where(_has_cue("body"))
+        .dropDuplicates(_PARAGRAPH_KEY)
+        .select(*_PARAGRAPH_KEY, _words("body").alias("words"))
+    )
+
+
+def _predict(paragraphs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``predicted`` class, its ``probability``, and the ``grams`` that the model knows."""
+    logits = F.array(*(F.sum(F.col("weights")[number]) for number in range(len(CLASSES))))
+    top = F.col("top")
+    total = F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top))
+    predicted = F.lit(list(CLASSES))[F.array_position("logits", top) - 1]
+    return (
+        paragraphs.select(*_PARAGRAPH_KEY, F.explode(_grams(F.col("words"))).alias("gram"))
+        .join(weights, "gram")
+        .groupBy(*_PARAGRAPH_KEY)
+        .agg(logits.alias("logits"), F.collect_list("gram").alias("grams"))
+        .withColumn("top", F.array_max("logits"))
+        .withColumns({"predicted": predicted, "probability": 1 / total})
     )
 
 
@@ -147,7 +165,8 @@ def _words(text: Column | str) -> Column:
 
 def _pairs(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
 
 
 def _grams(words: Column) -> Column:
@@ -155,7 +174,8 @@ def _grams(words: Column) -> Column:
 
 
 def _weights(spark: SparkSession, model: LicenseModel) -> DataFrame:
-    rows = [{"gram": gram, "weights": row} for gram, row in zip(model.grams, model.coefficients.tolist())]
+    by_gram = zip(model.grams, model.coefficients.tolist())
+    rows = [{"gram": gram, "weights": weights} for gram, weights in by_gram]
     return _constant_table(spark, rows, "gram string, weights array<double>")
 
 
@@ -181,10 +201,14 @@ def _example(name: str, generator: random.Random) -> str:
         words = generator.choice(known.UNKNOWN_GRANTS).format(invented).split()
     elif name == NONE:
         sentence = generator.choice(known.NON_NOTICES).split()
-        words = generator.choice([sentence, [generator.choice(("license", "rights", "permission"))]])
+        lone_cue = [generator.choice(("license", "rights", "permission"))]
+        words = generator.choice([sentence, lone_cue])
     else:
         words = generator.choice(known.NOTICES[name]).split()
     if len(words) > 12 and generator.random() < 0.5:
         del words[generator.randrange(len(words))]
-    before, after = (generator.choices(known.FILLER_WORDS, k=generator.choice((0, 2, 10))) for _ in "ab")
-    return " ".join([*before, *words, *after])
+
+    def filler() -> list[str]:
+        return generator.choices(known.FILLER_WORDS, k=generator.choice((0, 2, 10)))
+
+    return " ".join([*filler(), *words, *filler()])

@@ -83,7 +83,7 @@ def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
         nodes = _distinct_texts(rows)
         members = _shared_buckets(nodes, crowded)
         shingles = _shingles(docs, nodes, members, method)
-        lists = members.where("NOT is_crowded").select("list", "node", "n", F.col("n").alias("reach"))
+        lists = members.where("NOT is_crowded").selectExpr("list", "node", "n", "n AS reach")
         in_crowd = shingles.where("is_crowded")
         if not in_crowd.isEmpty():
             lists = materialize(lists.union(prefix_lists(in_crowd, method.threshold)), "lists")
@@ -120,8 +120,9 @@ def _with_totals(rows: DataFrame, key: str, totals: dict[str, _Total]) -> DataFr
     partial = salted.groupBy(key, "salt").agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
+    all_salts = Window.partitionBy(key)
     merged = partial.withColumns(
-        {name: total.aggregate(name).over(Window.partitionBy(key)) for name, total in totals.items()}
+        {name: total.aggregate(name).over(all_salts) for name, total in totals.items()}
     )
     return salted.join(merged, [key, "salt"]).drop("salt")
 
@@ -181,8 +182,9 @@ def _verify(pairs: DataFrame, shingles: DataFrame, method: OrderMinHash) -> Data
 
     def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            verdicts = map(method.is_match, sequences(batch["shingles"]), sequences(batch["theirs"]))
-            yield batch.select(["node", "other"]).filter(pa.array(verdicts, pa.bool_()))
+            ours, theirs = sequences(batch["shingles"]), sequences(batch["theirs"])
+            verdicts = pa.array(map(method.is_match, ours, theirs), pa.bool_())
+            yield batch.select(["node", "other"]).filter(verdicts)
 
     distinct = pairs.select("node", "other").distinct()
     both = distinct.join(shingles, "node").join(shingles.toDF("other", "theirs"), "other")

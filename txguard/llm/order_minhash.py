@@ -58,13 +58,15 @@ class OrderMinHash:
         index = np.arange(len(labelled), dtype=np.uint64)
         keys = np.empty((len(texts), self.bands), np.uint64)
         for band, factor in enumerate(arrays.mix(np.arange(self.bands)) | np.uint64(1)):
+            # With its index in the low bits, a text's least rank also tells where it is.
             ranks = labelled * factor
             ranks &= ~_INDEX_BITS
             ranks |= index
             picked = np.empty((self.picks, len(texts)), np.int64)
             for pick in picked:
                 least = np.minimum.reduceat(ranks, offsets[:-1])
-                pick[:] = np.where(least == _USED, offsets[:-1], (least & _INDEX_BITS).view(np.int64))
+                holder = (least & _INDEX_BITS).view(np.int64)
+                pick[:] = np.where(least == _USED, offsets[:-1], holder)
                 ranks[pick] = _USED
             key = np.full(len(texts), factor)
             for pick in np.sort(picked, axis=0):

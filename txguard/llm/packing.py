@@ -81,8 +81,8 @@ def _rank_within_length(rows: DataFrame) -> DataFrame:
     """Number each length's rows from 0. A common length is counted in salted cells."""
     salted = rows.withColumn("salt", F.pmod("tie", F.lit(parallelism(rows.sparkSession))))
     earlier = Window.partitionBy("length").orderBy("salt")
-    cells = salted.groupBy("length", "salt").count()
-    cells = cells.select("length", "salt", (F.sum("count").over(earlier) - F.col("count")).alias("before"))
+    before = F.sum("count").over(earlier) - F.col("count")
+    cells = salted.groupBy("length", "salt").count().withColumn("before", before)
     within = Window.partitionBy("length", "salt").orderBy("tie")
     numbered = salted.withColumn("within", F.row_number().over(within) - 1)
     return numbered.join(cells, ["length", "salt"]).select(

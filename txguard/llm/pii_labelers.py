@@ -29,7 +29,9 @@ IBAN_COUNTRIES = tuple("AT BE CH DE DK ES FI FR GB IE IT NL NO PL PT SE".split()
 _TITLE = r"(?:Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sra?)\."
 _INTRODUCTION = rf"(?:{_TITLE}|[Nn]ame is|[Nn]ame:)"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
-_DECOYS = re.compile(r"(?i)\b(?:version|build|release|isbn|serial|order|invoice|tracking|section)\b")
+_DECOYS = re.compile(
+    r"(?i)\b(?:version|build|release|isbn|serial|order|invoice|tracking|section)\b"
+)
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_PART_BACKWARDS = regex.compile(r"(?r)[A-Za-z0-9._%+-]+")
 
@@ -69,7 +71,8 @@ class Kind:
         """One vote per labeler in ``LABELERS``: +1 personal data, -1 not, 0 no opinion."""
         value = text[span.start : span.end]
         before = text[max(span.start - CONTEXT_CHARS, 0) : span.start]
-        glued = re.search(r"\w[./-]?\Z", before) or re.match(r"[./-]?\w", text[span.end : span.end + 2])
+        after = text[span.end : span.end + 2]
+        glued = re.search(r"\w[./-]?\Z", before) or re.match(r"[./-]?\w", after)
         return (
             int(bool(re.fullmatch(self.canonical, value))),
             0 if self.valid is None else 1 if self.valid(value) else -1,

@@ -33,7 +33,7 @@ _COUNT_BLOCK_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``lexicon_words`` bounds what is collected; rarer words share their shape's leftover count."""
+    """``lexicon_words`` bounds what is collected; rarer words share their shape's remainder."""
 
     window: int = 2
     hidden: int = 16
@@ -85,7 +85,8 @@ class WindowNetwork:
     def untrained(cls, settings: ModelSettings, class_counts: np.ndarray) -> "WindowNetwork":
         rows = 2 * settings.window * (settings.classes + 1) + settings.classes
         weights = np.random.default_rng(settings.seed).normal(0, 0.1, rows * settings.hidden)
-        return cls(settings, np.concatenate([weights, np.log((class_counts + 1) / (class_counts + 1).sum())]))
+        priors = (class_counts + 1) / (class_counts + 1).sum()
+        return cls(settings, np.concatenate([weights, np.log(priors)]))
 
     def _views(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         classes = self.settings.classes
@@ -149,7 +150,8 @@ def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     parameters = WindowNetwork.untrained(settings, lexicon.class_counts).parameters
     for number in range(settings.rounds):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)
-        parameters = _train_round(share.select("text"), MaskedModel(lexicon, settings, parameters), number)
+        model = MaskedModel(lexicon, settings, parameters)
+        parameters = _train_round(share.select("text"), model, number)
     return MaskedModel(lexicon, settings, parameters)
 
 
@@ -173,12 +175,14 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         return score
 
     scored = with_fields(docs, per_text("n_tokens long, log_likelihood double", start)("text"))
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
     first, last = pc.utf8_slice_codeunits(words, 0, 1), pc.utf8_slice_codeunits(words, -1)
-    start = np.select([np.array(pc.utf8_is_lower(first)), np.array(pc.utf8_is_upper(first))], [0, 1], 2)
+    starts = [pc.utf8_is_lower(first), pc.utf8_is_upper(first)]
+    start = np.select([np.array(flags) for flags in starts], [0, 1], 2)
     ends = [pc.utf8_is_lower(last), pc.equal(last, "."), pc.equal(last, ",")]
     end = np.select([np.array(flags) for flags in ends], [0, 1, 2], 3)
     return ((start * 4 + end) * 2 + np.array(pc.string_is_ascii(words))).astype(np.int16)
@@ -244,7 +248,8 @@ def _train_round(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarra
         for block in (block for batch in batches for block in arrays.blocks(batch["text"])):
             words = arrays.split_words(block)
             classes, _ = model.lexicon.look_up(words)
-            contexts, order = network.contexts(classes, words.offsets), shuffler.permutation(len(classes))
+            contexts = network.contexts(classes, words.offsets)
+            order = shuffler.permutation(len(classes))
             for start in range(0, len(order), _BATCH_WORDS):
                 chosen = order[start : start + _BATCH_WORDS]
                 optimiser.step(network.gradient(contexts.take(chosen, axis=1), classes[chosen]))
@@ -252,7 +257,8 @@ def _train_round(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarra
         if trained:
             index = np.arange(len(network.parameters))
             weight = np.full(len(index), float(trained))
-            yield pa.record_batch({"index": index, "total": network.parameters * weight, "weight": weight})
+            total = network.parameters * weight
+            yield pa.record_batch({"index": index, "total": total, "weight": weight})
 
     means = (
         texts.mapInArrow(train, "index long, total double, weight double")

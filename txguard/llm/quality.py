@@ -158,8 +158,8 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: arrays.Words) -> np.ndarray:
-    owner = arrays.owners(words.offsets)
-    windows = arrays.window_hashes(arrays.mix(owner << 32 | words.codes), words.offsets, REPEAT_WINDOW)
+    within_text = arrays.mix(arrays.owners(words.offsets) << 32 | words.codes)
+    windows = arrays.window_hashes(within_text, words.offsets, REPEAT_WINDOW)
     # A window that runs past its text's end is padded by a unique amount, so it never repeats.
     order = np.argsort(windows)
     equal = windows[order[1:]] == windows[order[:-1]]

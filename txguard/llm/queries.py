@@ -105,4 +105,5 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the licence families that its paragraphs name."""
-    return licenses.scan_licenses(read_documents(spark, data_dir), licenses.fit_license_model(spark))
+    model = licenses.fit_license_model(spark)
+    return licenses.scan_licenses(read_documents(spark, data_dir), model)

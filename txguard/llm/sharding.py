@@ -44,7 +44,9 @@ class _Cells:
         return first[number] + F.when(number % 2 == 1, F.pmod("tie", parts)).otherwise(by_key)
 
 
-def assign_shards(docs: DataFrame, shards: int, *carried: Column | str, key: Column | None = None) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, *carried: Column | str, key: Column | None = None
+) -> DataFrame:
     """``doc_id``, ``size``, the ``carried`` columns, ``shard`` and ``slot`` (gapless from 0).
 
     ``size`` is the text's UTF-8 bytes plus 16; a null text has none. Shards follow ``key``, a

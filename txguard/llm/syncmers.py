@@ -22,7 +22,7 @@ from txguard.llm.corpus import per_text, whole_text
 # An anchor as stored: its hash, and its distance from the previous one.
 ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 
-_COMPARISON = "likeness double, passages array<struct<start: long, other_start: long, length: long>>"
+_COMPARISON = "likeness double, passages array<struct<start long, other_start long, length long>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "other_start": pa.int64(), "length": pa.int64()})
 _BLOCK_BYTES = 1 << 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -62,19 +62,22 @@ class Syncmers:
         return compare_all(fingerprint, other)
 
     def compare_texts(self, text: Column | str, *others: Column | str) -> Column:
-        """A struct of the ``fingerprints`` of all texts, and the first's ``likeness`` to the others."""
+        """A struct of all texts' ``fingerprints``, and the first's ``likeness`` to each other."""
+        width = 1 + len(others)
+
+        def compare_block(rows: pa.Array) -> pa.Array:
+            flat = self._fingerprints(rows.flatten()).to_pylist()
+            prints = [flat[at : at + width] for at in range(0, len(flat), width)]
+            likeness = [[self._compare(own, other)[0] for other in rest] for own, *rest in prints]
+            return arrays.struct_of(fingerprints=prints, likeness=likeness)
 
         @F.arrow_udf("fingerprints array<string>, likeness array<double>")
         def compare_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                sizes = arrays.sums(pc.binary_length(batch.flatten()).to_numpy() + 1, width * np.arange(len(batch) + 1))
-                for start, stop in arrays.block_bounds(sizes, _BLOCK_BYTES):
-                    flat = self._fingerprints(batch.slice(start, stop - start).flatten()).to_pylist()
-                    rows = [flat[at : at + width] for at in range(0, len(flat), width)]
-                    likeness = [[self._compare(row[0], other)[0] for other in row[1:]] for row in rows]
-                    yield arrays.struct_of(fingerprints=rows, likeness=likeness)
+                sizes = pc.binary_length(batch.flatten()).to_numpy().reshape(-1, width).sum(axis=1)
+                for start, stop in arrays.block_bounds(sizes + width, _BLOCK_BYTES):
+                    yield compare_block(batch.slice(start, stop - start))
 
-        width = 1 + len(others)
         return compare_all(F.array(*map(whole_text, (text, *others))))
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
@@ -111,7 +114,8 @@ class Syncmers:
         first, stop = np.append(0, breaks), np.append(breaks, len(mine))
         counts = (stop - first > 1) | (offset[first] == 0)
         first, stop = first[counts], stop[counts]
-        passages = (start[first], start[first] + offset[first], start[stop - 1] - start[first] + self.k)
+        lengths = start[stop - 1] - start[first] + self.k
+        passages = (start[first], start[first] + offset[first], lengths)
         likeness = 2 * int((stop - first).sum()) / (len(labels) + len(other_labels))
         return likeness, list(zip(*(column.tolist() for column in passages)))
 

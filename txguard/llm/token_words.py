@@ -1,4 +1,4 @@
-"""Splitting texts into the words that a byte-level BPE encodes separately, and encoding each once."""
+"""The words that a byte-level BPE encodes separately, and a cache that encodes each once."""
 
 from collections.abc import Callable
 
