@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txguard.llm import near_duplicates, packing, pii, quality, queries
 from txguard.llm.corpus import read_documents
-from txguard.sources.scratch import materialize
+from txguard.sources.scratch import materialize, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. Null texts stay as they are."""
+    """Replace personal data by placeholders and recount ``n_chars``. A null text stays null."""
     masked = pii.redact_pii(docs, pii.fit_pii_model(docs))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
@@ -34,7 +34,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """A row per piece with its token ids and its place. A null text is the end token alone."""
     tokenizer = queries.tokenizer_path(queries.TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, tokenizer, queries.SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(checked, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -46,8 +47,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+    """Apply all stages to the ``documents`` table in ``sf_dir``; only the last result stays."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with temporary_tables(spark):
+        for number, (name, stage) in enumerate(STAGES, 1):
+            docs = materialize(stage(spark, docs, sf_dir), name, keep=number == len(STAGES))
     return docs
