@@ -53,7 +53,11 @@ ACCEPTED = [
     (ending_with('"user_id": 1.50'), "user_id", "1.50"),
     (ending_with('"user_id": 12345678901234567890.5'), "user_id", "12345678901234567890.5"),
     (ending_with('"user_id": true'), "user_id", "true"),
-    (ending_with('"location": {"_1_": [1.50, "_2", "", "\\""]}'), "location", '{"_1_":[1.50,"_2","","\\""]}'),
+    (
+        ending_with('"location": {"_1_": [1.50, "_2", "", "\\""]}'),
+        "location",
+        '{"_1_":[1.50,"_2","","\\""]}',
+    ),
     (changed(location="_7"), "location", "_7"),
     (changed(location="+INF 1: \\"), "location", "+INF 1: \\"),
     (changed(damage="none", values=[], end_of_payload=1), "amount", 123.45),

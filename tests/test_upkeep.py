@@ -88,7 +88,8 @@ def test_reconciliation_finds_unbooked_and_surplus_copies(spark, ledgers, folder
         (date(2026, 5, 10), 3, 30, 2, Decimal("12.5"), 2, 20, 1, Decimal("2.5"), False),
         (date(2026, 5, 11), 1, 10, 1, 10, 0, 0, 0, 0, True),
     ]
-    assert by_key(spark.read.parquet(f"{folder}/differences"), "user_id", "ingress") == {"A": 3, "a": 0}
+    differences = spark.read.parquet(f"{folder}/differences")
+    assert by_key(differences, "user_id", "ingress") == {"A": 3, "a": 0}
 
 
 def test_repairs_release_each_message_once(spark, folder):
@@ -117,7 +118,9 @@ def test_repairs_release_each_message_once(spark, folder):
     reasons = {n: reason for n, (_, reason) in enumerate(cases)}
     assert by_key(outcome, "message_id", "reject_reason") == reasons
 
-    released = messages.accepted(messages.decode(MessageFolder(f"{folder}/out/released").read(spark)))
+    released = messages.accepted(
+        messages.decode(MessageFolder(f"{folder}/out/released").read(spark))
+    )
     expected = [payment(n, "A", "10:00", received_at=at("12:00")) for n in range(5)]
     assert_same_rows(records(released), expected)
     held = by_key(spark.read.parquet(f"{folder}/out/quarantine"), "message_id", "payload")
@@ -138,4 +141,5 @@ def test_a_drill_catches_all_that_it_plants(spark, folder):
             assert row["drawn_reason"] == row["fraud_reason"] == "IMPOSSIBLE_TRAVEL"
     in_batch = classify(outcome.select(*schemas.TRANSACTION.names))
     assert by_key(in_batch, "txn_id", "fraud_reason") == by_key(outcome, "txn_id", "fraud_reason")
-    assert spark.read.parquet(f"{folder}/messages").where("string(payload) LIKE '%reason%'").isEmpty()
+    published = spark.read.parquet(f"{folder}/messages")
+    assert published.where("string(payload) LIKE '%reason%'").isEmpty()

@@ -38,7 +38,9 @@ def test_an_old_row_reaches_back_only_in_its_own_bucket(spark, folder, monkeypat
         return versions(table, before, cells)
 
     monkeypatch.setattr(type(job.table), "versions", recording)
-    arrivals = [payment(900, "U1", "10:20"), payment(901, "U2", "10:00", event_ts=at("10:05", day=2))]
+    arrivals = [
+        payment(900, "U1", "10:20"), payment(901, "U2", "10:00", event_ts=at("10:05", day=2))
+    ]
     job.process(payments(spark, arrivals), 1)
     cells = requested[-1]
     assert len(cells) == 4 and len({cell % BUCKETS for cell in cells}) == 2

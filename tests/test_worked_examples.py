@@ -89,7 +89,9 @@ def test_travel_against_any_recent_row_and_against_the_trusted_one(run):
     assert run("travel_any_in_window", columns, wallet_txns=rows) == [
         (2, 1, 1, True), (3, 1, 1, False), (4, 2, 3, True)
     ]
-    assert run("travel_from_trusted_location", "txn_id trusted_txn_id gap_us", wallet_txns=rows) == [
+    assert run(
+        "travel_from_trusted_location", "txn_id trusted_txn_id gap_us", wallet_txns=rows
+    ) == [
         (2, 1, 240_000_000), (3, 1, 600_000_000)
     ]
 
@@ -118,7 +120,9 @@ def test_ring_risk_spread(run):
 
 def test_card_testing_runs(run):
     clocks = ("10:00", "10:15", "10:30", "10:31")
-    rows = [payment(n, "A", clock, amount=3.0 if n < 3 else 900.0) for n, clock in enumerate(clocks)]
+    rows = [
+        payment(n, "A", clock, amount=3.0 if n < 3 else 900.0) for n, clock in enumerate(clocks)
+    ]
     rows += [payment(10 + n, "busy", "10:00", amount=1.0 if n < 3 else 50.0) for n in range(7)]
     assert run("card_testing_runs", "txn_id window_rows probes", wallet_txns=rows) == [(2, 3, 3)]
 
@@ -150,7 +154,9 @@ def test_travel_across_a_hand_over_is_caught_in_the_stream(run):
         payment(4, "nowhere", "10:00"),
         payment(5, "later", "10:00", event_ts=next_day, received_at=next_day),
     ]
-    state = [saved("edge", at("09:50")), saved("ahead", at("10:05")), saved("nowhere", at("10:00"), None)]
+    state = [
+        saved("edge", at("09:50")), saved("ahead", at("10:05")), saved("nowhere", at("10:00"), None)
+    ]
     assert run(
         "detect_from_saved_state",
         "id fraud_reason",

@@ -156,7 +156,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Match stored messages against the ledgers, and fail if any day does not balance."""
     raw_messages = MessageFolder(args.messages).read(spark)
-    days = reconciliation.reconcile(raw_messages, options.existing_ledgers(spark, args), args.reports)
+    ledgers = options.existing_ledgers(spark, args)
+    days = reconciliation.reconcile(raw_messages, ledgers, args.reports)
     if unbalanced := days.where("NOT balanced").count():
         raise SystemExit(f"{unbalanced} days do not balance; see {args.reports}/differences")
 

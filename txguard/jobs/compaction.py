@@ -20,7 +20,8 @@ def compact(
     again stays hidden. A run that stops midway changes nothing, and can be started again.
     """
     spark, path = ledgers.spark, ledgers.path(ledger)
-    names = {n for n in ledgers.open_batches(ledger, ledgers.folds(ledger)) if n.startswith("batch=")}
+    unfolded = ledgers.open_batches(ledger, ledgers.folds(ledger))
+    names = {name for name in unfolded if name.startswith("batch=")}
     finished = names and names - files.folders_holding(spark, path, "_temporary")
     if not finished:
         return []

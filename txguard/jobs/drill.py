@@ -19,7 +19,7 @@ from txguard.sources.topics import MessageFolder
 from txguard.streaming.detector import Detector
 from txguard.streaming.replay import Recording, replay
 
-PLANTED_LABEL = schema_of(txn_id=LongType(), drawn_reason=StringType(), injected_reason=StringType())
+PLANTED = schema_of(txn_id=LongType(), drawn_reason=StringType(), injected_reason=StringType())
 
 
 def run_drill(
@@ -39,16 +39,15 @@ def run_drill(
     ``folder`` must be new. It receives the unlabelled ``messages``, the ``labels`` apart from
     them, and ``ledgers`` of the drill's own. Messages arrive at their event time.
     """
-    ordinary = bookable(
-        synthetic.synthesize(spark, count, start, categories=categories, locations=locations, seed=seed)
-    )
+    recipe = {"categories": categories, "locations": locations, "seed": seed}
+    ordinary = bookable(synthetic.synthesize(spark, count, start, **recipe))
     countries = synthetic.most_frequent(ordinary, "location", len(locations))
     topic = MessageFolder(f"{folder}/messages")
     with temporary_tables(spark):
         traffic = synthetic.inject_fraud(ordinary, countries, fraud_share, rules, seed)
         traffic = materialize(traffic, "drill-traffic")
         topic.publish(encode_transactions(traffic, F.col("event_ts").alias("received_at")), "drill")
-        labels = replace_table(traffic.dropna(subset="drawn_reason"), folder, "labels", PLANTED_LABEL)
+        labels = replace_table(traffic.dropna(subset="drawn_reason"), folder, "labels", PLANTED)
 
     ledgers = ParquetLedgers(spark, f"{folder}/ledgers")
     replay(Detector(spark, f"{folder}/detector", ledgers, rules), Recording(topic.read(spark)))

@@ -78,7 +78,9 @@ class UpsertTable:
         first = {cell % BUCKETS: cell // BUCKETS for cell in sorted(starts, reverse=True)}
         return {d * BUCKETS + bucket for bucket, since in first.items() for d in days if d >= since}
 
-    def versions(self, before: int | None = None, cells: Collection[int] | None = None) -> DataFrame:
+    def versions(
+        self, before: int | None = None, cells: Collection[int] | None = None
+    ) -> DataFrame:
         """The stored versions, if given only those in ``cells``, to be passed to ``newest``."""
         stored = StructType([*self.schema, StructField(_CELL, LongType())])
         rows = _numbered(self.spark, self.path, stored, before)

@@ -92,7 +92,7 @@ class Database:
         partition in between.
         """
         clusters = rows.groupBy(F.shiftright("id", _RANGE_BITS)).agg(F.min("id"), F.max("id"))
-        ranges = [f'"id" BETWEEN {least} AND {greatest}' for _, least, greatest in clusters.collect()]
+        ranges = [f'"id" BETWEEN {low} AND {high}' for _, low, high in clusters.collect()]
         return self._scan(rows.sparkSession, table, ranges).select("id")
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -109,7 +109,8 @@ class Database:
         """Each cut is found by stepping along the id index from the one before."""
         cuts: list[int] = []
         with self._connection(spark) as connection:
-            step = max(_one_number(connection, f'SELECT COUNT("id") FROM {table}') // self.connections, 1)
+            count = _one_number(connection, f'SELECT COUNT("id") FROM {table}')
+            step = max(count // self.connections, 1)
             while len(cuts) < self.connections - 1:
                 after = f'"id" > {cuts[-1]}' if cuts else '"id" IS NOT NULL'
                 cut = _one_number(
@@ -143,7 +144,8 @@ class Database:
         login = spark._jvm.java.util.Properties()
         for key, value in self.properties.items():
             login.setProperty(key, value)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        drivers = spark._jvm.java.sql.DriverManager
+        with closing(drivers.getConnection(self.url, login)) as connection:
             yield connection
 
 

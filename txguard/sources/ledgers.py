@@ -77,8 +77,8 @@ class ParquetLedgers(Ledgers):
         folds = self.folds(ledger)
         if not folds:
             return self.read_folders(ledger, [self.path(ledger)])
-        open_batches = (f"{self.path(ledger)}/{name}" for name in self.open_batches(ledger, folds))
-        return self.read_folders(ledger, [*map(partial(self.fold_path, ledger), folds), *open_batches])
+        batches = [f"{self.path(ledger)}/{name}" for name in self.open_batches(ledger, folds)]
+        return self.read_folders(ledger, batches + [self.fold_path(ledger, name) for name in folds])
 
     def read_folders(self, ledger: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
@@ -96,7 +96,7 @@ class ParquetLedgers(Ledgers):
         return f"{self.folder}/{ledger}.folded/{name}"
 
     def folds(self, ledger: str) -> dict[str, list[str]]:
-        """The batches of each fold. If two runs raced for a batch, the later fold does not count."""
+        """The batches of each fold. If two runs raced for a batch, the later one is ignored."""
         if not files.exists(self.spark, self.fold_path(ledger)):
             return {}
         folds, taken = {}, set()
@@ -113,7 +113,8 @@ class ParquetLedgers(Ledgers):
         rows.write.parquet(self.fold_path(ledger, name))
         draft = self.fold_path(ledger, f"{name}/_note.json")
         files.write_text(self.spark, draft, json.dumps({"fold": name, "batches": batches}))
-        files.move(self.spark, draft, self.fold_path(ledger, f"{_FOLD_NOTE}{time.time_ns()}-{name}"))
+        note = self.fold_path(ledger, f"{_FOLD_NOTE}{time.time_ns()}-{name}")
+        files.move(self.spark, draft, note)
 
     def stream(self, ledger: str) -> DataFrame:
         """The ledger's rows as they are booked. Those of a retried batch may come twice."""

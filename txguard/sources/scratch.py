@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the tables that ``materialize`` made in it, unless told to keep."""
+    """When the block ends, remove the tables that ``materialize`` made in it without ``keep``."""
     made: list[str] = []
     token = _TEMPORARY.set(made)
     try:

@@ -83,21 +83,20 @@ class Detector(StreamJob):
             alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
             watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
 
-            routed = route(booked)
+            routed, audit = route(booked), self.spark.createDataFrame(figures)
             book = partial(self.ledgers.book, batch=self.batch_label(batch_id))
             outputs = [
                 (partial(book, ALERTS), routed[ALERTS], alerts),
                 (partial(book, VALIDATED), routed[VALIDATED], counts[CLEARED]),
                 (partial(self.late.append, batch=batch_id), late, counts[LATE]),
                 (partial(self.quarantine.append, batch=batch_id), rejected, counts[REJECTED]),
+                (partial(self.audit.append, batch=batch_id), audit, len(figures)),
             ]
             run_together(
                 self.spark,
                 partial(self.memory.update, batch_id, before, accepted, watermark),
                 *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
             )
-        if counts:
-            self.audit.append(self.spark.createDataFrame(figures).coalesce(1), batch_id)
         logger.info(
             "batch %d: %d to %s, %d to %s, %d late, %d rejected",
             batch_id, alerts, ALERTS, counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],

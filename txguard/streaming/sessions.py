@@ -49,7 +49,9 @@ class UserSessions(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap
         key = ["user_id", *_BOUNDS]
-        self.table = UpsertTable(spark, f"{folder}/sessions", SESSION_ROW, key, "last_date", "user_id")
+        self.table = UpsertTable(
+            spark, f"{folder}/sessions", SESSION_ROW, key, partition="last_date", owner="user_id"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = spans(
@@ -76,8 +78,8 @@ class UserSessions(StreamJob):
         """
         reach = arrived.groupBy("user_id").agg(shifted(F.min("first_ts"), -self.gap).alias("since"))
         starts = self.table.cells_of(reach.withColumn("last_date", utc_date("since")))
-        cells = self.table.cells_from(starts, batch_id)
-        near = self.table.versions(batch_id, cells).join(reach, "user_id").where(F.col("last_ts") >= F.col("since"))
+        versions = self.table.versions(batch_id, self.table.cells_from(starts, batch_id))
+        near = versions.join(reach, "user_id").where(F.col("last_ts") >= F.col("since"))
         return self.table.newest(near).where("is_current")
 
     def _merge(self, pieces: DataFrame) -> DataFrame:

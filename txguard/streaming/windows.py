@@ -116,8 +116,8 @@ class UserBursts(StreamJob):
             F.collect_set("location").alias("locations"),
             F.sum(to_cents()).alias("amount"),
         )
-        start = F.col("window.start")
-        return counts.withColumns({"window_start": start, "window_date": utc_date(start)}).drop("window")
+        place = {"window_start": F.col("window.start"), "window_date": utc_date("window.start")}
+        return counts.withColumns(place).drop("window")
 
 
 def _interval(span: timedelta) -> str:
