@@ -19,6 +19,8 @@ from txguard.llm.corpus import per_text, with_fields
 from txguard.llm.token_words import ENCODER_BLOCK_BYTES, TextEncoder
 
 LONG_WORD_BYTES = 64
+# The rows that one query takes on, which bounds the memory of a task.
+_CONTRACT_BLOCK_BYTES = 400_000
 _DECODE_BLOCK_TOKENS = 200_000
 
 # Each row is a token that covers the bytes from pos to stop, with the token that follows it.
@@ -81,7 +83,7 @@ SELECT word, token FROM parts WHERE done ORDER BY word, pos
 """
 
 JOIN_TOKENS = """
-SELECT doc, unhex(string_agg(hex, '' ORDER BY pos)) AS decoded
+SELECT doc, unhex(array_to_string(list(hex ORDER BY pos), '')) AS decoded
 FROM doc_tokens JOIN vocabulary USING (token)
 GROUP BY doc
 """
@@ -127,13 +129,14 @@ class _Codec:
         """A word that is a token itself is taken whole; the others are contracted."""
         entry = pc.index_in(words.cast(pa.binary()), self._vocabulary.tokens).fill_null(-1)
         entry = entry.to_numpy()
-        is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
+        sizes = pc.binary_length(words).to_numpy()
+        is_long = sizes > LONG_WORD_BYTES
         found = [(np.flatnonzero(entry >= 0), self._vocabulary.ranks[entry[entry >= 0]])]
         for sql, chosen in ((CONTRACT_WORDS, ~is_long), (CONTRACT_LONG_WORDS, is_long)):
             numbers = np.flatnonzero(chosen & (entry < 0))
-            if len(numbers):
-                word, token = self._contract(sql, words.take(numbers))
-                found.append((numbers[word], token))
+            for start, stop in arrays.block_bounds(sizes[numbers], _CONTRACT_BLOCK_BYTES):
+                word, token = self._contract(sql, words.take(numbers[start:stop]))
+                found.append((numbers[start + word], token))
         word, token = map(np.concatenate, zip(*found))
         offsets = arrays.offsets_of(np.bincount(word, minlength=len(words)))
         return pa.ListArray.from_arrays(offsets, token[np.argsort(word, kind="stable")])
