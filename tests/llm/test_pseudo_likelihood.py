@@ -12,7 +12,7 @@ from txguard.llm.pseudo_likelihood import (
     train_masked_model,
 )
 
-SMALL = ModelSettings(hidden=16, frequent_words=20, rounds=2, learning_rate=0.03)
+SMALL = ModelSettings(hidden=16, frequent_words=20, phases=2, learning_rate=0.03)
 
 
 def pairs(seed: int) -> list[str]:
@@ -48,7 +48,7 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
 def test_probabilities_of_all_words_add_up_to_one_at_most(spark):
     words = [f"w{n}" for n in range(60)]
     corpus = documents(spark, numbered([" ".join(words[:n]) for n in range(61)]))
-    model = train_masked_model(corpus, ModelSettings(frequent_words=5, lexicon_words=30, rounds=1))
+    model = train_masked_model(corpus, ModelSettings(frequent_words=5, lexicon_words=30, phases=1))
     scores = score_documents(documents(spark, numbered([*words, "unseen9"])), model).collect()
     assert 0.97 < sum(math.exp(row.log_likelihood) for row in scores) <= 1
 

@@ -91,7 +91,7 @@ UNKNOWN_GRANTS = (
 
 # Made-up sentences that use the cue words without granting anything.
 NON_NOTICES = (
-    "The driver lost their license after the accident",
+    "The trucker lost their license after the accident",
     "You need a licence to fish in this lake",
     "The bar is licensed to sell wine until midnight",
     "The court ruled on the human rights of all workers",

@@ -6,7 +6,7 @@ class, and corpus counts give the word within the class. Frequent words are clas
 the others are grouped by their shape.
 
 Counting, training and scoring each cover every word of every document. Training is local descent
-with model averaging: in each of a few rounds, every task trains on its share of that round's
+with model averaging: in each of a few phases, every task trains on its share of that phase's
 documents, and Spark averages the results. Only counts and parameters are shuffled.
 """
 
@@ -39,7 +39,7 @@ class ModelSettings:
     hidden: int = 16
     frequent_words: int = 72
     lexicon_words: int = 500_000
-    rounds: int = 4
+    phases: int = 4
     learning_rate: float = 0.01
     seed: int = 0
 
@@ -148,10 +148,10 @@ def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     texts = docs.select("doc_id", whole_text().alias("text"))
     lexicon = _build_lexicon(texts.select("text"), settings)
     parameters = WindowNetwork.untrained(settings, lexicon.class_counts).parameters
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)
+    for number in range(settings.phases):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
         model = MaskedModel(lexicon, settings, parameters)
-        parameters = _train_round(share.select("text"), model, number)
+        parameters = _train_phase(share.select("text"), model, number)
     return MaskedModel(lexicon, settings, parameters)
 
 
@@ -237,7 +237,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.col("seen") >= cutoff).orderBy(F.desc("seen"), "word").limit(limit)
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarray:
+def _train_phase(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarray:
     """The mean of the tasks' parameters, weighted by the words that each trained on."""
     settings = model.settings
 
