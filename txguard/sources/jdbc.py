@@ -140,7 +140,7 @@ class Database:
 
     @contextmanager
     def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
-        """For statements that Spark has no API for. Spark must have loaded the driver before."""
+        """For statements that Spark has no API for. Spark must have opened the URL before."""
         login = spark._jvm.java.util.Properties()
         for key, value in self.properties.items():
             login.setProperty(key, value)
