@@ -112,6 +112,20 @@ def test_faulty_payloads_get_their_reason(spark, reason):
         assert row["reject_reason"] == reason, payload
 
 
+def test_plain_payloads_read_the_same_with_and_without_the_parser(spark):
+    texts = ["", "_", "_7", "7", " a, b: {c} ", "😀", "\x7f\x85\u2028", "a\tb", 'a", "b', "a\\"]
+    amounts = ["0", "-0.0", "1e2", "1E+400", "NaN", "-Infinity", "01", "1.", "+1", "-NaN", "1 2"]
+    plain = [
+        *(changed(user_id="?", location="?").replace("?", text) for text in texts),
+        *(changed().replace("123.45", amount) for amount in amounts),
+        json.dumps(SAMPLE, separators=(",", ":")),
+    ]
+    # A leading space means nothing in JSON, but only the parser accepts it.
+    rows = decoded(spark, plain + [f" {payload}" for payload in plain])
+    read = [repr([row[name] for name in [*SAMPLE, "reject_reason"]]) for row in rows]
+    assert read[: len(plain)] == read[len(plain) :]
+
+
 def test_only_a_bare_nan_is_a_number(spark):
     quoted, bare = decoded(spark, [changed(amount="NaN"), changed(amount=float("-inf"))])
     assert (quoted["amount"], bare["amount"]) == (None, float("-inf"))

@@ -2,7 +2,8 @@
 
 Before a payload is parsed, each string in it gets a trailing tag and each number becomes a string
 with a leading tag. That keeps ``7`` apart from ``"7"``, preserves a number's digits as they were
-sent, and leaves the sender no way to write a name that lacks the tag.
+sent, and leaves the sender no way to write a name that lacks the tag. A payload that is laid out
+as our own publishers write it needs no parser: it is recognised whole and cut at its quotes.
 """
 
 from collections.abc import Callable
@@ -33,6 +34,10 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN|-?Infinity"
 # An unclosed string swallows the rest, and a number in a name's place stays bare: both still fail.
 _TOKEN = rf'(?s)"({_CHARACTERS})"?|(?<![0-9])((?>{_NUMBER}))(?!{_SPACE}:)'
+_PLAIN_VALUES = {"string": r'"[^"\\\x00-\x1f]*+"', "number": f"(?>{_NUMBER})"}
+_PLAIN_MEMBERS = (f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in MEMBER_TYPES.items())
+# Exactly the declared members, in order, with their declared types and without escapes.
+_PLAIN_PAYLOAD = rf"\A\{{{', ?'.join(_PLAIN_MEMBERS)}\}}\z"
 _TAGGED_TOKEN = rf'(?s)"{_TAG}({_NUMBER})"|("(?:[^"\\{_TAG}]++|\\.|{_TAG}(?!"))*+){_TAG}(")'
 
 
@@ -49,7 +54,13 @@ def utf8_text(payload: str) -> Column:
 def transaction_members(payload: str) -> Column:
     """The declared members, for ``field``; null unless the payload is exactly one JSON object."""
     fields = ", ".join(f"{name}{_TAG} string" for name in MEMBER_TYPES)
-    return _whole_object(utf8_text(payload), f"struct<{fields}, {_END_MARK} string>")
+
+    def read(text: Column) -> Column:
+        cut = _let(F.split(text, '"'), _between_quotes)
+        parsed = _whole_object(text, f"struct<{fields}, {_END_MARK} string>")
+        return F.when(text.rlike(_PLAIN_PAYLOAD), cut).otherwise(parsed)
+
+    return _let(utf8_text(payload), read)
 
 
 def field(members: Column, name: str) -> Column:
@@ -127,6 +138,19 @@ def _untag(string: Column) -> Column:
     return F.left(string, F.length(string) - 1)
 
 
+def _between_quotes(parts: Column) -> Column:
+    """The tagged members of a plain payload, from its ``parts`` between quotes."""
+    members, name_at, tag = [], 1, F.lit(_TAG)
+    for name, kind in MEMBER_TYPES.items():
+        if kind == "string":
+            tagged, name_at = F.concat(parts[name_at + 2], tag), name_at + 4
+        else:
+            number = F.btrim(parts[name_at + 1], F.lit(":, }"))
+            tagged, name_at = F.concat(tag, number), name_at + 2
+        members.append(tagged.alias(name + _TAG))
+    return F.struct(*members, F.lit(None).cast("string").alias(_END_MARK))
+
+
 def _whole_object(text: Column, object_type: str) -> Column:
     """Parse ``text`` as one object with nothing after it.
 
