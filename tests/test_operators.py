@@ -66,6 +66,15 @@ def test_previous_row(spark, rows, partitions):
     }
 
 
+@pytest.mark.parametrize("count", [12, 900])
+def test_each_key_has_one_last_row_even_if_the_sample_draws_it(spark, count):
+    rows = skewed_rows(seed=2, count=count)
+    table = payments(spark, rows)
+    marked = KeyOrder(table, ["user_id"], ORDER).previous(table, {}, mark_last="is_last")
+    found = sorted(row.txn_id for row in marked.where("is_last").collect())
+    assert found == sorted(history[-1]["txn_id"] for history in histories(rows))
+
+
 def test_previous_row_with_null_and_undecodable_keys(spark):
     key = F.when(F.col("id") % 2 == 0, F.unhex(F.lit("ff")).cast("string"))
     linked = with_previous(spark.range(500).withColumn("key", key), ["key"], ["id"], prev="id")

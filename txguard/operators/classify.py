@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from txguard.functions.checks import is_bookable
 from txguard.functions.rules import fraud_reason
-from txguard.operators.ordering import with_previous
+from txguard.operators.ordering import SLICE, KeyOrder, with_previous
 from txguard.settings import Rules
 
 EVENT_ORDER = ("event_ts", "txn_id")
 
 _IS_NEW = "_is_new"
+_IS_LAST = "_is_last"
 
 
 def bookable(transactions: DataFrame) -> DataFrame:
@@ -45,8 +46,16 @@ def classify_from_state(
 ) -> DataFrame:
     """Like ``classify``, but a user's first row is compared with their saved time and location.
 
+    ``used_saved_state`` marks the rows that followed a saved pair.
+    """
+    return new_verdicts(continue_from_state(transactions, state), rules)
+
+
+def continue_from_state(transactions: DataFrame, state: DataFrame) -> DataFrame:
+    """Each user's saved pair and new rows as one history, for ``new_verdicts`` and ``new_state``.
+
     Saved pairs ride through the same shuffle as rows that sort first, which spares a join on
-    the skewed user key. ``used_saved_state`` marks the rows that followed one.
+    the skewed user key. Those that lack a time or a location are left out.
     """
     saved = state.dropna(subset=["last_event_ts", "last_location"]).select(
         "user_id",
@@ -57,13 +66,26 @@ def classify_from_state(
     rows = transactions.withColumn(_IS_NEW, F.lit(True)).unionByName(
         saved, allowMissingColumns=True
     )
-    linked = with_previous(
-        rows,
-        ["user_id"],
-        [_IS_NEW, *EVENT_ORDER],
-        prev_ts="event_ts",
-        prev_location="location",
-        used_saved_state=~F.col(_IS_NEW),
-    )
-    judged = apply_rules(linked.where(_IS_NEW).drop(_IS_NEW), rules)
+    lagged = {
+        "prev_ts": "event_ts", "prev_location": "location", "used_saved_state": ~F.col(_IS_NEW)
+    }
+    by_user = KeyOrder(rows, ["user_id"], [_IS_NEW, *EVENT_ORDER])
+    return by_user.previous(rows, lagged, mark_last=_IS_LAST).drop(SLICE)
+
+
+def new_verdicts(histories: DataFrame, rules: Rules) -> DataFrame:
+    """The new rows of ``continue_from_state``, judged."""
+    judged = apply_rules(histories.where(_IS_NEW).drop(_IS_NEW, _IS_LAST), rules)
     return judged.fillna({"used_saved_state": False})
+
+
+def new_state(histories: DataFrame) -> DataFrame:
+    """Where each history of ``continue_from_state`` ends. This takes no further shuffle.
+
+    A new row replaces the saved pair even if it is dated earlier.
+    """
+    return histories.where(_IS_LAST).select(
+        "user_id",
+        F.col("event_ts").alias("last_event_ts"),
+        F.col("location").alias("last_location"),
+    )

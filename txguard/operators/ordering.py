@@ -6,9 +6,11 @@ neighbours is tiny: one row for a lag, one subtotal for a running total. Ordinar
 one slice, and the table is shuffled once either way.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -60,7 +62,7 @@ class KeyOrder:
         self.keys, self.order = list(keys), list(order)
         hot_keys = HotKeys.sample(rows, keys, order)
         self.is_hot = hot_keys.is_hot
-        self._cuts = hot_keys.sampled_positions
+        self._cuts = _all_but_last(hot_keys.sampled_positions, keys)
         at = position(rows.schema[name] for name in [*keys, *order])
         self._position = F.when(self.is_hot, at)
         self._cuts_type = rows.select(F.array(self._position)).schema[0].dataType
@@ -86,9 +88,13 @@ class KeyOrder:
         order = map(F.desc, self.order) if backwards else self.order
         return Window.partitionBy(*self.keys, SLICE, *within).orderBy(*order)
 
-    def previous(self, rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    def previous(
+        self, rows: DataFrame, columns: Mapping[str, Column | str], mark_last: str | None = None
+    ) -> DataFrame:
         """Add ``columns`` as they are in the key's previous row.
 
+        ``mark_last`` names one more column to add, which is true in each key's last row.
+
         A cut row ends its slice and is copied to the start of the next, where it serves as the
         previous row and is then dropped. So ``rows`` must still hold every sampled row: do not
         filter it in between, and write out first anything that differs each time it is computed.
@@ -98,10 +104,14 @@ class KeyOrder:
         homes = F.when(is_cut, F.array(own, own + 1)).otherwise(F.array(own))
         kept = [name for name in rows.columns if name != SLICE]
         window = self.window()
+        added = {name: F.lag(value).over(window) for name, value in columns.items()}
+        if mark_last:
+            ends_slice = F.lead(own).over(window).isNull()
+            added[mark_last] = ends_slice & ~is_cut.eqNullSafe(True)
         return (
             self.sliced(rows)
             .select(*kept, F.posexplode(homes).alias(_IS_COPY, SLICE))
-            .withColumns({name: F.lag(value).over(window) for name, value in columns.items()})
+            .withColumns(added)
             .where(F.col(_IS_COPY) == 0)
             .drop(_IS_COPY)
         )
@@ -155,6 +165,12 @@ class KeyOrder:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._cuts_type)
 
 
+def _all_but_last(positions: Sequence[str], keys: Sequence[str]) -> list[str]:
+    """Leave out each key's last position, so that a cut row is never the last row of its key."""
+    keyed = ((text, list(map(json.loads(text).get, keys))) for text in positions)
+    return [text for (text, key), (_, next_key) in pairwise(keyed) if key == next_key]
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Column | str
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from txguard.functions.money import to_cents
 from txguard.functions.rules import CLEARED, HIGH_VALUE, IMPOSSIBLE_TRAVEL, LATE, REJECTED, verdict
 from txguard.operators import messages
 from txguard.operators.booking import ledger_columns, route
+from txguard.operators.classify import new_state, new_verdicts
 from txguard.schemas import (
     ALERT_ROW,
     ALERTS,
@@ -29,7 +30,7 @@ from txguard.settings import Rules, StreamTiming
 from txguard.sources.batch_tables import AppendTable
 from txguard.sources.ledgers import Ledgers
 from txguard.streaming.job import StreamJob
-from txguard.streaming.user_memory import Recollection, UserMemory
+from txguard.streaming.user_memory import UserMemory
 
 logger = logging.getLogger(__name__)
 
@@ -77,7 +78,8 @@ class Detector(StreamJob):
         before = self.memory.before(batch_id)
         accepted, rejected = messages.accepted(batch), messages.rejected(batch)
         late = before.late(accepted)
-        with persisted(batch), persisted(self._ledger_rows(before, accepted)) as booked:
+        with persisted(batch), persisted(before.histories(accepted)) as histories:
+            booked = self._ledger_rows(histories)
             figures = _account(booked, late, rejected).toArrow()
             counts, newest_us = _summarize(figures)
             alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
@@ -94,7 +96,7 @@ class Detector(StreamJob):
             ]
             run_together(
                 self.spark,
-                partial(self.memory.update, batch_id, before, accepted, watermark),
+                partial(self.memory.replace, batch_id, new_state(histories), watermark),
                 *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
             )
         logger.info(
@@ -106,9 +108,9 @@ class Detector(StreamJob):
         _, greatest_id = self.ledgers.id_range()
         return 0 if greatest_id is None else max(0, greatest_id + 1 - first_message_id)
 
-    def _ledger_rows(self, before: Recollection, accepted: DataFrame) -> DataFrame:
+    def _ledger_rows(self, histories: DataFrame) -> DataFrame:
         columns = {**ledger_columns(datetime.now(UTC)), "id": F.col("txn_id") + self._id_offset}
-        judged = before.judge(accepted, self.rules)
+        judged = new_verdicts(histories, self.rules)
         return judged.withColumns(columns).select(*ALERT_ROW.names, "received_at")
 
 

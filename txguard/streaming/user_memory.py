@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.functions.instants import MILLISECOND, period_start, shifted
-from txguard.operators.classify import EVENT_ORDER, classify_from_state
+from txguard.operators.classify import EVENT_ORDER, continue_from_state, new_verdicts
 from txguard.operators.user_state import last_seen
 from txguard.schemas import USER_STATE
 from txguard.settings import Rules, StreamTiming
@@ -33,9 +33,13 @@ class Recollection:
     def late(self, transactions: DataFrame) -> DataFrame:
         return transactions.where(self.watermark.has_passed())
 
+    def histories(self, transactions: DataFrame) -> DataFrame:
+        """What is remembered of each user, followed by their rows that are on time."""
+        return continue_from_state(self.on_time(transactions), self.users)
+
     def judge(self, transactions: DataFrame, rules: Rules) -> DataFrame:
         """Verdicts for the rows that are on time, in event order within the batch."""
-        return classify_from_state(self.on_time(transactions), self.users, rules)
+        return new_verdicts(self.histories(transactions), rules)
 
 
 class UserMemory:
@@ -75,7 +79,10 @@ class UserMemory:
         )
         arrived = before.on_time(transactions).withColumn("is_new", F.lit(True))
         rows = arrived.unionByName(remembered, allowMissingColumns=True)
-        users = last_seen(rows, order=["is_new", *EVENT_ORDER])
+        self.replace(batch_id, last_seen(rows, order=["is_new", *EVENT_ORDER]), watermark)
+
+    def replace(self, batch_id: int, users: DataFrame, watermark: Watermark) -> None:
+        """Remember only ``users``, less those idle past ``watermark``."""
         active = users.where(~watermark.is_beyond(self._expiry()))
         self._table.write(batch_id, active, watermark_us=watermark.epoch_us)
 
