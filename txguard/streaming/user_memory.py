@@ -1,9 +1,9 @@
 """What a live detector remembers between batches: each active user's last row, and the watermark.
 
 The memory is a Parquet table rather than keyed operator state. ``applyInPandasWithState`` would
-hand all of a wallet's rows to one Python call, whereas a table is updated by a pre-aggregated
-group-by and read by the same sliced lag that batch jobs use. It can also be queried, and seeded
-from the ledgers when a checkpoint is lost.
+hand all of a wallet's rows to one Python call, whereas a table is read and carried forward by
+the same sliced lag that batch jobs use, or by a pre-aggregated group-by where nothing is judged.
+It can also be queried, and seeded from the ledgers when a checkpoint is lost.
 """
 
 from dataclasses import dataclass
