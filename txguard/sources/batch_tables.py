@@ -36,6 +36,13 @@ class AppendTable:
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self.schema)
 
+    def read_batches(self, batches: Collection[int | str]) -> DataFrame:
+        """The rows of these batches, without listing any other."""
+        if not batches:
+            return empty_table(self.spark, self.schema)
+        folders = (f"{self.path}/batch={batch}" for batch in batches)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class UpsertTable:

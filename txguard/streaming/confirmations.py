@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import from_epoch, micros, micros_between
+from txguard.functions.instants import micros, micros_between
+from txguard.operators.skew import lookup
 from txguard.schemas import schema_of
 from txguard.session import in_few_files, persisted, run_together
 from txguard.sources.batch_tables import AppendTable, VersionedTable
 from txguard.streaming.job import StreamJob
+from txguard.streaming.watermark import Watermark
 
 CONFIRMED_CASE = schema_of(
     txn_id=LongType(),
@@ -21,15 +23,22 @@ CONFIRMED_CASE = schema_of(
     delay_us=LongType(),
 )
 
+_PAYMENT = schema_of(
+    txn_id=LongType(), user_id=StringType(), amount=DoubleType(), received_at=TimestampType()
+)
+_CONFIRMATION = schema_of(txn_id=LongType(), labelled_at=TimestampType())
 _REPORTED = schema_of(txn_id=LongType(), received_at=TimestampType())
 
 
 class ConfirmedCases(StreamJob):
-    """A stream-stream join of transactions and labels, each in order of arrival.
+    """Joins a stream of transactions to a stream of labels, each in order of arrival.
+
+    A stream-stream join would keep all labels of one transaction in one state partition. Here
+    each batch runs a salted join instead, so a flood of labels is spread over the tasks.
 
-    Spark holds a transaction only until the slower stream has moved ``within`` past it, so the
-    state stays bounded whatever the pace of either. ``disorder`` is how far out of order a
-    stream may be.
+    A transaction is read until the labels have moved ``within`` past it, and a confirmation is
+    held until the transactions have caught up with it, so either stream may lead. ``disorder``
+    is how far out of order a stream may be.
     """
 
     def __init__(
@@ -42,43 +51,70 @@ class ConfirmedCases(StreamJob):
         super().__init__(spark, folder)
         self.within, self.disorder = within, disorder
         self.cases = AppendTable(spark, f"{folder}/cases", CONFIRMED_CASE)
+        self.waiting = VersionedTable(spark, f"{folder}/waiting", _CONFIRMATION)
+        self._payments = AppendTable(spark, f"{folder}/payments", _PAYMENT)
         self._reported = VersionedTable(spark, f"{folder}/reported", _REPORTED)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         transactions, labels = streams
-        payments = transactions.select("txn_id", "user_id", "amount", "received_at")
-        confirmations = labels.where("confirmed_fraud").select(
-            F.col("txn_id").alias("confirmed_id"), "labelled_at"
-        )
-        received = F.col("received_at")
-        # In seconds, because adding days would follow the session zone's daylight saving.
-        deadline = received + F.make_interval(secs=F.lit(self.within.total_seconds()))
-        delay = f"{micros(self.disorder)} microseconds"
-        return payments.withWatermark("received_at", delay).join(
-            confirmations.withWatermark("labelled_at", delay),
-            (F.col("txn_id") == F.col("confirmed_id"))
-            & F.col("labelled_at").between(received, deadline),
+        return transactions.select(*_PAYMENT.names).unionByName(
+            labels.select(*_CONFIRMATION.names, "confirmed_fraud"), allowMissingColumns=True
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Labels come in order, so the first batch to match a transaction has its earliest.
 
-        A reported case is remembered only while a later label could still match it.
+        ``open_batches`` lists the earlier batches that hold a transaction which can still be
+        confirmed, each with its last arrival. No other batch is listed or read.
         """
         reported, _ = self._reported.load(batch_id - 1)
-        earliest = batch.groupBy("txn_id", "user_id", "amount", "received_at").agg(
-            F.min("labelled_at").alias("confirmed_at")
-        )
-        with persisted(earliest):
-            newest = F.unix_micros(F.max("confirmed_at"))
-            count, newest_us = earliest.agg(F.count("*"), newest).first()
-            cases = earliest.join(reported, "txn_id", "left_anti").withColumn(
-                "delay_us", micros_between("received_at", "confirmed_at")
-            )
-            age_us = micros_between("received_at", from_epoch(newest_us))
-            is_open = F.coalesce(age_us <= micros(self.within + self.disorder), F.lit(True))
-            still_open = reported.union(cases.select(*_REPORTED.names)).where(is_open)
-            writes = [partial(self._reported.write, batch_id, still_open)]
-            if count:
+        waiting, progress = self.waiting.load(batch_id - 1)
+        received, expired = (Watermark(progress.get(name)) for name in ("received", "expired"))
+        open_batches = dict(progress.get("open_batches", []))
+
+        arrived = batch.where(F.isnotnull("received_at")).select(*_PAYMENT.names)
+        stored = self._payments.read_batches(open_batches)
+        payments = arrived.union(stored.where(~expired.is_beyond(F.col("received_at"))))
+        confirmations = batch.where("confirmed_fraud").select(*_CONFIRMATION.names)
+
+        newest = (F.unix_micros(F.max(time)) for time in ("received_at", "labelled_at"))
+        last_payment_us, last_label_us = batch.agg(*newest).first()
+        received = received.advanced_to(last_payment_us, self.disorder)
+        expired = expired.advanced_to(last_label_us, self.within + self.disorder)
+        if last_payment_us is not None:
+            self._payments.append(arrived, batch_id)
+            open_batches[batch_id] = last_payment_us
+        progress = {
+            "received": received.epoch_us,
+            "expired": expired.epoch_us,
+            "open_batches": [
+                (number, last_us)
+                for number, last_us in open_batches.items()
+                if expired.epoch_us is None or last_us >= expired.epoch_us
+            ],
+        }
+
+        with (
+            persisted(waiting.union(confirmations).dropna().distinct()) as labels,
+            persisted(self._earliest(labels, payments).join(reported, "txn_id", "anti")) as cases,
+        ):
+            early = labels.where(~received.is_beyond(F.col("labelled_at")))
+            known = reported.union(cases.select(*_REPORTED.names))
+            still_open = known.where(~expired.is_beyond(F.col("received_at")))
+            writes = [
+                partial(self.waiting.write, batch_id, early, **progress),
+                partial(self._reported.write, batch_id, still_open),
+            ]
+            if count := cases.count():
                 writes.append(partial(self.cases.append, in_few_files(cases, count), batch_id))
             run_together(self.spark, *writes)
+
+    def _earliest(self, labels: DataFrame, payments: DataFrame) -> DataFrame:
+        """The payments that the distinct ``labels`` confirm in time, with the first such label."""
+        delay_us = micros_between("received_at", "labelled_at")
+        return (
+            lookup(labels, payments, ["txn_id"], ["labelled_at"])
+            .where(delay_us.between(0, micros(self.within)))
+            .groupBy(*_PAYMENT.names)
+            .agg(F.min("labelled_at").alias("confirmed_at"), F.min(delay_us).alias("delay_us"))
+        )
