@@ -53,6 +53,23 @@ def test_probabilities_of_all_words_add_up_to_one_at_most(spark):
     assert 0.97 < sum(math.exp(row.log_likelihood) for row in scores) <= 1
 
 
+def test_words_beyond_the_lexicon_keep_their_own_counts(spark):
+    counts = {f"w{n}ed": n for n in range(1, 41)}
+    corpus = documents(spark, numbered([" ".join([word] * n) for word, n in counts.items()]))
+    mixed = "w1ed w2ed w2ed w9ed w40ed w0ed"
+    probes = documents(spark, [*numbered(list(counts)), (None, mixed), (None, mixed), (0, "w3ed")])
+    scores = {}
+    for size in (12, 100):
+        settings = ModelSettings(frequent_words=2, lexicon_words=size, phases=0)
+        model = train_masked_model(corpus, settings)
+        assert len(model.lexicon.hashes) == min(size, len(counts))
+        rows = score_documents(probes, model).orderBy("doc_id", "log_likelihood").collect()
+        scores[size] = [row.log_likelihood for row in rows]
+    assert scores[12] == pytest.approx(scores[100], abs=1e-5) and len(scores[12]) == 43
+    _, _, once, thrice, twice, *_ = scores[12]
+    assert [math.exp(twice - once), math.exp(thrice - once)] == pytest.approx([2, 3], rel=1e-4)
+
+
 def test_awkward_rows_and_an_empty_table(spark):
     docs, empty = documents(spark, AWKWARD_ROWS), documents(spark, [])
     for model in (train_masked_model(docs, SMALL), train_masked_model(empty, SMALL)):

@@ -7,7 +7,10 @@ the others are grouped by their shape.
 
 Counting, training and scoring each cover every word of every document. Training is local descent
 with model averaging: in each of a few phases, every task trains on its share of that phase's
-documents, and Spark averages the results. Only counts and parameters are shuffled.
+documents, and Spark averages the results.
+
+Every word has its exact count. Tasks carry the counts of the commonest words; the others stay in
+a table, to which each document's remaining words are joined. No text is shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,24 +19,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txguard.llm import arrays
-from txguard.llm.corpus import per_text, whole_text, with_fields
+from txguard.llm.corpus import per_text, whole_text
 from txguard.llm.learning import Adam
-from txguard.session import persisted
+from txguard.sources.scratch import materialize
 
 # A shape is how a word starts (3 ways), how it ends (4) and whether it is all ASCII (2).
 SHAPES = 24
 
 _BATCH_WORDS = 1024
 _COUNT_BLOCK_BYTES = 4 << 20
+_PARTIAL_SCORE = "n_tokens long, partial double, unlisted array<struct<word long, times long>>"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``lexicon_words`` bounds what is collected; rarer words share their shape's remainder."""
+    """``lexicon_words`` bounds how many counts the tasks carry. Scores do not depend on it."""
 
     window: int = 2
     hidden: int = 16
@@ -50,25 +54,25 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For ascending word ``hashes``: the class, and the log-probability of the word within it."""
+    """For the ascending ``hashes`` of the commonest words: the class, and the count's logarithm."""
 
     hashes: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
-    rare_log_shares: np.ndarray
+    log_counts: np.ndarray
     class_counts: np.ndarray
 
-    def look_up(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
-        hashes = arrays.hash_strings(words.vocabulary).view(np.int64)
-        classes = _shapes(words.vocabulary)
-        log_shares = self.rare_log_shares[classes]
+    def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per word its hash, its class and its count's logarithm, which is NaN if not listed."""
+        hashes = arrays.hash_strings(vocabulary).view(np.int64)
+        classes = _shapes(vocabulary)
+        log_counts = np.full(len(hashes), np.nan)
         if len(self.hashes):
             order = np.argsort(hashes)
             entry = np.searchsorted(self.hashes[:-1], hashes[order])
             found = self.hashes[entry] == hashes[order]
             listed, entry = order[found], entry[found]
-            classes[listed], log_shares[listed] = self.classes[entry], self.log_shares[entry]
-        return classes[words.codes], log_shares[words.codes]
+            classes[listed], log_counts[listed] = self.classes[entry], self.log_counts[entry]
+        return hashes, classes, log_counts
 
 
 class WindowNetwork:
@@ -138,45 +142,105 @@ class WindowNetwork:
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """``word_counts`` tells how often each ``word``, by hash, was ``seen`` in the corpus."""
+
     lexicon: Lexicon
+    word_counts: DataFrame
     settings: ModelSettings
     parameters: np.ndarray
 
 
 def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
-    """One pass of training over all of ``docs``. Without any words the network stays untrained."""
+    """One pass of training over all of ``docs``. Without any words the network stays untrained.
+
+    The word counts are stored in the cluster's shared folder.
+    """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    lexicon = _build_lexicon(texts.select("text"), settings)
-    parameters = WindowNetwork.untrained(settings, lexicon.class_counts).parameters
+    counts = _word_counts(texts.select("text"))
+    lexicon = _build_lexicon(counts, settings)
+    network = WindowNetwork.untrained(settings, lexicon.class_counts)
     for number in range(settings.phases):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
-        model = MaskedModel(lexicon, settings, parameters)
-        parameters = _train_phase(share.select("text"), model, number)
-    return MaskedModel(lexicon, settings, parameters)
+        parameters = _train_phase(share.select("text"), lexicon, network, number)
+        network = WindowNetwork(settings, parameters)
+    return MaskedModel(lexicon, counts, settings, network.parameters)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, the summed ``log_likelihood`` and the ``pseudo_perplexity``.
 
-    Tokens are the words between ASCII white space. A null, empty or blank text has no tokens,
-    a log-likelihood of 0 and a null perplexity.
+    Tokens are the words between ASCII white space; one that the corpus lacks counts as seen once.
+    A null, empty or blank text has no tokens, a log-likelihood of 0 and a null perplexity.
     """
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    scored = docs.select("doc_id", text_hash, _partial_score(model).alias("score"))
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    terms = (
+        scored.select("doc_id", "text_hash", "score.*")
+        .select("*", F.posexplode_outer("unlisted").alias("place", "entry"))
+        .select(
+            "doc_id",
+            "text_hash",
+            F.when(is_first, F.col("n_tokens")).alias("n_tokens"),
+            F.when(is_first, F.col("partial")).alias("partial"),
+            # Texts without unlisted words would otherwise all meet under the null key.
+            F.coalesce("entry.word", F.xxhash64("doc_id", "text_hash")).alias("word"),
+            "entry.times",
+        )
+    )
+    # A count of one adds nothing. Single precision makes the sums exact, in whatever order.
+    log_count = F.log("seen").cast("float").cast("double").alias("log_count")
+    repeated = model.word_counts.where(F.col("seen") > 1).select("word", log_count)
+    # Rows that agree in id and text are summed together, and then given back one by one.
+    copies = F.count("partial")
+    remainder = F.coalesce(F.sum(F.col("times") * F.col("log_count")) / copies, F.lit(0.0))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return (
+        terms.join(repeated, "word", "left")
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            F.max("n_tokens").alias("n_tokens"),
+            (F.max("partial") + remainder).alias("log_likelihood"),
+            copies.alias("copies"),
+        )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", "n_tokens", "log_likelihood")
+        .withColumn("pseudo_perplexity", F.exp(-per_token))
+    )
+
+
+def _partial_score(model: MaskedModel) -> Column:
+    """A text's log-likelihood but for the counts of its ``unlisted`` words, and those words."""
+    lexicon, settings, parameters = model.lexicon, model.settings, model.parameters
 
     def start():
-        network = WindowNetwork(model.settings, model.parameters)
+        network = WindowNetwork(settings, parameters)
 
         def score(texts: pa.Array) -> pa.Array:
             words = arrays.split_words(texts)
-            classes, log_shares = model.lexicon.look_up(words)
-            predicted = network.log_probabilities(network.contexts(classes, words.offsets), classes)
-            totals = arrays.sums(predicted + log_shares, words.offsets, np.float64)
-            return arrays.struct_of(n_tokens=np.diff(words.offsets), log_likelihood=totals)
+            hashes, classes, log_counts = lexicon.look_up(words.vocabulary)
+            log_shares = np.nan_to_num(log_counts) - np.log(lexicon.class_counts[classes])
+            targets = classes[words.codes]
+            predicted = network.log_probabilities(network.contexts(targets, words.offsets), targets)
+            return arrays.struct_of(
+                n_tokens=np.diff(words.offsets),
+                partial=arrays.sums(predicted + log_shares[words.codes], words.offsets, np.float64),
+                unlisted=_tally(words, hashes, np.isnan(log_counts)),
+            )
 
         return score
 
-    scored = with_fields(docs, per_text("n_tokens long, log_likelihood double", start)("text"))
-    per_token = F.try_divide("log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+    return per_text(_PARTIAL_SCORE, start)("text")
+
+
+def _tally(words: arrays.Words, hashes: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """Per text, each ``word`` of the ``chosen`` part of the vocabulary and the ``times`` it has."""
+    places = np.flatnonzero(chosen[words.codes])
+    owners = np.searchsorted(words.offsets, places, "right") - 1
+    pairs, times = np.unique(owners << 32 | words.codes[places], return_counts=True)
+    bounds = np.searchsorted(pairs >> 32, np.arange(len(words.offsets)))
+    entries = arrays.struct_of(word=hashes[pairs & 0xFFFFFFFF], times=times)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -199,31 +263,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _build_lexicon(texts: DataFrame, settings: ModelSettings) -> Lexicon:
+def _word_counts(texts: DataFrame) -> DataFrame:
     counts = texts.mapInArrow(_count_words, "word long, shape short, seen long")
-    with persisted(counts.groupBy("word", "shape").agg(F.sum("seen").alias("seen"))) as counts:
-        by_shape = counts.groupBy("shape").agg(F.sum("seen"), F.count("*")).collect()
-        top = _most_frequent(counts, settings.lexicon_words).toArrow()
-    words, shapes, seen = (column.to_numpy() for column in top.columns)
-    tokens, types = np.zeros((2, SHAPES))
-    for shape, shape_tokens, shape_types in by_shape:
-        tokens[shape], types[shape] = shape_tokens, shape_types
+    totals = counts.groupBy("word", "shape").agg(F.sum("seen").alias("seen"))
+    return materialize(totals, "word-counts")
+
 
-    # Unlisted words share evenly what the listed ones leave, with room for one never seen.
-    rare_tokens = tokens - np.bincount(shapes, seen, SHAPES) + 1
-    rare_types = types - np.bincount(shapes, minlength=SHAPES) + 1
+def _build_lexicon(counts: DataFrame, settings: ModelSettings) -> Lexicon:
+    top = _most_frequent(counts, max(settings.lexicon_words, settings.frequent_words)).toArrow()
+    words, shapes, seen = (column.to_numpy() for column in top.columns)
     rank = np.arange(len(words))
-    classes = np.where(rank < settings.frequent_words, SHAPES + rank, shapes)
-    class_counts = np.bincount(classes, seen, settings.classes).astype(float)
-    class_counts[:SHAPES] += rare_tokens
+    frequent = rank < settings.frequent_words
+    classes = np.where(frequent, SHAPES + rank, shapes)
+
+    class_counts = np.bincount(classes[frequent], seen[frequent], settings.classes).astype(float)
+    for shape, tokens in counts.groupBy("shape").agg(F.sum("seen")).collect():
+        class_counts[shape] = tokens
+    # Each shape has room for one word never seen.
+    class_counts[:SHAPES] += 1 - np.bincount(shapes[frequent], seen[frequent], SHAPES)
     order = np.argsort(words)
-    return Lexicon(
-        words[order],
-        classes[order].astype(np.int16),
-        np.log(seen / class_counts[classes])[order].astype(np.float32),
-        np.log(rare_tokens / rare_types / class_counts[:SHAPES]).astype(np.float32),
-        class_counts,
-    )
+    log_counts = np.log(seen).astype(np.float32)
+    return Lexicon(words[order], classes[order].astype(np.int16), log_counts[order], class_counts)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -231,23 +291,25 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     magnitudes = counts.groupBy(F.floor(F.log2("seen")).alias("bits")).count().collect()
     listed, cutoff = 0, 1
     for bits, words in sorted(magnitudes, reverse=True):
-        if listed + words > limit and listed:
-            break
         listed, cutoff = listed + words, 1 << bits
+        if listed >= limit:
+            break
     return counts.where(F.col("seen") >= cutoff).orderBy(F.desc("seen"), "word").limit(limit)
 
 
-def _train_phase(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarray:
+def _train_phase(
+    texts: DataFrame, lexicon: Lexicon, start: WindowNetwork, number: int
+) -> np.ndarray:
     """The mean of the tasks' parameters, weighted by the words that each trained on."""
-    settings = model.settings
+    settings, parameters = start.settings, start.parameters
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(settings, model.parameters)
+        network = WindowNetwork(settings, parameters)
         optimiser = Adam(network.parameters, settings.learning_rate / (1 + number))
         shuffler, trained = np.random.default_rng([settings.seed, number]), 0
         for block in (block for batch in batches for block in arrays.blocks(batch["text"])):
             words = arrays.split_words(block)
-            classes, _ = model.lexicon.look_up(words)
+            classes = lexicon.look_up(words.vocabulary)[1][words.codes]
             contexts = network.contexts(classes, words.offsets)
             order = shuffler.permutation(len(classes))
             for start in range(0, len(order), _BATCH_WORDS):
@@ -266,6 +328,6 @@ def _train_phase(texts: DataFrame, model: MaskedModel, number: int) -> np.ndarra
         .agg((F.sum("total") / F.sum("weight")).alias("mean"))
         .toArrow()
     )
-    parameters = model.parameters.copy()
-    parameters[means["index"].to_numpy()] = means["mean"].to_numpy()
-    return parameters
+    averaged = parameters.copy()
+    averaged[means["index"].to_numpy()] = means["mean"].to_numpy()
+    return averaged
