@@ -34,6 +34,23 @@ def test_gradient_matches_finite_differences():
     assert (loss(0.01) - loss(-0.01)) / 0.02 == pytest.approx(gradient @ gradient, rel=0.02)
 
 
+@pytest.mark.parametrize("hidden", [15, 16])
+def test_gradient_of_hashed_embeddings_matches_finite_differences(hidden):
+    settings, generator = ModelSettings(hidden=hidden, word_buckets=7), np.random.default_rng(0)
+    network = WindowNetwork.untrained(settings, np.ones(settings.classes))
+    targets, hashes = generator.integers(settings.classes, size=40), generator.integers(-9, 9, 40)
+    contexts = network.contexts(targets, np.array([0, 25, 40]), hashes)
+    gradient = network.gradient(contexts, targets)
+    gradient[network.hashed.size :] = 0
+
+    def loss(step: float) -> float:
+        moved = WindowNetwork(settings, network.parameters + step * gradient)
+        return -moved.log_probabilities(contexts, targets).astype(float).mean()
+
+    assert (loss(0.05) - loss(-0.05)) / 0.1 == pytest.approx(gradient @ gradient, rel=0.02)
+    assert gradient.any()
+
+
 def test_held_out_words_are_predicted_from_both_sides(spark):
     model = train_masked_model(
         documents(spark, numbered([" ".join(pairs(s)) for s in range(1200)])), SMALL
@@ -45,6 +62,25 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
     assert fluent.pseudo_perplexity < 1.3 and jumbled.pseudo_perplexity > 16
 
 
+def test_context_predicts_words_that_have_no_class_of_their_own(spark):
+    """All words have one shape, and the first words of the pairs differ only in their stem."""
+    couples = [
+        (f"{stem}ing", f"{first}{ending}")
+        for stem, ending in zip(("walk", "read", "cook", "sing"), ("ab", "cd", "ef", "gh"))
+        for first in "xy"
+    ]
+    generator = random.Random(0)
+    texts = [" ".join(map(" ".join, generator.choices(couples, k=150))) for _ in range(1201)]
+    model = train_masked_model(
+        documents(spark, numbered(texts[1:])), ModelSettings(frequent_words=0)
+    )
+    permuted = texts[0].split()
+    permuted[::2] = generator.sample(permuted[::2], 150)
+    held_out = documents(spark, numbered([texts[0], " ".join(permuted)]))
+    fluent, jumbled = score_documents(held_out, model).orderBy("doc_id").collect()
+    assert jumbled.pseudo_perplexity > 1.5 * fluent.pseudo_perplexity
+
+
 def test_probabilities_of_all_words_add_up_to_one_at_most(spark):
     words = [f"w{n}" for n in range(60)]
     corpus = documents(spark, numbered([" ".join(words[:n]) for n in range(61)]))

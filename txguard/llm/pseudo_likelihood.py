@@ -3,7 +3,8 @@
 The network sees a window of words on both sides and predicts the word between them. Its output
 is factored as in class-based language models (Brown et al., 1992): the network predicts a word's
 class, and corpus counts give the word within the class. Frequent words are classes of their own;
-the others are grouped by their shape.
+the others are grouped by their shape and by how common their ending is. As input, each word has
+a hashed embedding beside that of its class, so the network tells the words of a class apart.
 
 Counting, training and scoring each cover every word of every document. Training is local descent
 with model averaging: in each of a few phases, every task trains on its share of that phase's
@@ -29,8 +30,12 @@ from txguard.sources.scratch import materialize
 
 # A shape is how a word starts (3 ways), how it ends (4) and whether it is all ASCII (2).
 SHAPES = 24
+# An ending is a shape and a hash of the word's last two characters.
+_ENDINGS = SHAPES * 4096
 
 _BATCH_WORDS = 1024
+_CHUNK_PARAMETERS = 1024
+_REMEMBERED_VISITS = 100
 _COUNT_BLOCK_BYTES = 4 << 20
 _PARTIAL_SCORE = "n_tokens long, partial double, unlisted array<struct<word long, times long>>"
 
@@ -42,6 +47,8 @@ class ModelSettings:
     window: int = 2
     hidden: int = 16
     frequent_words: int = 72
+    ending_classes: int = 48
+    word_buckets: int = 8192
     lexicon_words: int = 500_000
     phases: int = 4
     learning_rate: float = 0.01
@@ -49,22 +56,26 @@ class ModelSettings:
 
     @property
     def classes(self) -> int:
-        return SHAPES + self.frequent_words
+        return SHAPES + self.frequent_words + self.ending_classes
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For the ascending ``hashes`` of the commonest words: the class, and the count's logarithm."""
+    """For the ascending ``hashes`` of the commonest words: the class, and the count's logarithm.
+
+    Any other word has the class of its ending.
+    """
 
     hashes: np.ndarray
     classes: np.ndarray
     log_counts: np.ndarray
+    class_by_ending: np.ndarray
     class_counts: np.ndarray
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per word its hash, its class and its count's logarithm, which is NaN if not listed."""
         hashes = arrays.hash_strings(vocabulary).view(np.int64)
-        classes = _shapes(vocabulary)
+        classes = self.class_by_ending[_endings(vocabulary)]
         log_counts = np.full(len(hashes), np.nan)
         if len(self.hashes):
             order = np.argsort(hashes)
@@ -76,35 +87,50 @@ class Lexicon:
 
 
 class WindowNetwork:
-    """An embedding per place in the window, summed, rectified and read out by a softmax.
+    """Two embeddings per place in the window, summed, rectified and read out by a softmax.
 
-    All ``parameters`` lie in one vector, so that they can be averaged and updated at once.
+    One embedding is of the word's class and one of its hash bucket. All ``parameters`` lie in one
+    vector, the ``hashed`` embeddings first, so that they can be averaged at once.
     """
 
     def __init__(self, settings: ModelSettings, parameters: np.ndarray) -> None:
         self.settings, self.parameters = settings, parameters.astype(np.float32)
         self.embeddings, self.readout, self.bias = self._views(self.parameters)
+        self.hashed = self.embeddings[: 2 * settings.window * (settings.word_buckets + 1)]
 
     @classmethod
     def untrained(cls, settings: ModelSettings, class_counts: np.ndarray) -> "WindowNetwork":
+        hashed = np.zeros(2 * settings.window * (settings.word_buckets + 1) * settings.hidden)
         rows = 2 * settings.window * (settings.classes + 1) + settings.classes
         weights = np.random.default_rng(settings.seed).normal(0, 0.1, rows * settings.hidden)
-        priors = (class_counts + 1) / (class_counts + 1).sum()
-        return cls(settings, np.concatenate([weights, np.log(priors)]))
+        # No word can be of an empty class, so it gets next to no probability.
+        priors = np.maximum(class_counts, 1e-6)
+        return cls(settings, np.concatenate([hashed, weights, np.log(priors / priors.sum())]))
 
     def _views(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         classes = self.settings.classes
         matrix = vector[:-classes].reshape(-1, self.settings.hidden)
         return matrix[:-classes], matrix[-classes:], vector[-classes:]
 
-    def contexts(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per place and word, an embedding row. Places outside the text have a row of their own."""
-        window, outside = self.settings.window, self.settings.classes
+    def contexts(
+        self, classes: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Per place and word, embedding rows: those of the ``hashes``, if given, then the classes'.
+
+        Places outside the text have rows of their own.
+        """
+        window, buckets = self.settings.window, self.settings.word_buckets
         steps = [step for step in range(-window, window + 1) if step]
-        return np.stack([
-            arrays.shifted(classes, offsets, step, outside) + place * (outside + 1)
-            for place, step in enumerate(steps)
-        ])
+
+        def rows(symbols: np.ndarray, outside: int, first: int) -> list[np.ndarray]:
+            symbols = symbols.astype(np.int32)
+            return [
+                arrays.shifted(symbols, offsets, step, outside) + first + place * (outside + 1)
+                for place, step in enumerate(steps)
+            ]
+
+        of_words = [] if hashes is None else rows(hashes % buckets, buckets, 0)
+        return np.stack(of_words + rows(classes, self.settings.classes, len(self.hashed)))
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer, and unnormalised probabilities with a column per word."""
@@ -133,13 +159,39 @@ class WindowNetwork:
         embeddings, readout, bias = self._views(gradient)
         readout[:], bias[:] = errors @ (hidden * scale), errors @ scale.ravel()
         back = (errors.T @ self.readout) * (scale * (hidden > 0))
-        order = np.argsort(contexts, axis=None, kind="stable")
-        rows = contexts.ravel()[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        embeddings[rows[starts]] = np.add.reduceat(back.take(order % len(targets), axis=0), starts)
+        # Read as complex numbers, two neighbouring units are added in one step.
+        unit = np.float32 if self.settings.hidden % 2 else np.complex64
+        cells, back = embeddings.view(unit).ravel(), back.astype(np.float32).view(unit)
+        width = back.shape[1]
+        columns = np.tile(np.arange(width), len(targets))
+        for rows in contexts:
+            np.add.at(cells, np.repeat(rows * width, width) + columns, back.ravel())
         return gradient
 
 
+class _Descent:
+    """Adam, but RMSProp by row for the hashed embeddings, of which a batch touches only a few."""
+
+    def __init__(self, network: WindowNetwork, rate: float) -> None:
+        self._network, self._rate = network, rate
+        self._adam = Adam(network.parameters[network.hashed.size :], rate)
+        self._squares, self._visits = np.zeros((2, len(network.hashed)), np.float32)
+
+    def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        hashed = self._network.hashed
+        gradient = self._network.gradient(contexts, targets)
+        self._adam.step(gradient[hashed.size :])
+        touched = np.zeros(len(self._network.embeddings), bool)
+        touched[contexts] = True
+        rows = np.flatnonzero(touched[: len(hashed)])
+        slopes = gradient[: hashed.size].reshape(hashed.shape).take(rows, axis=0)
+        self._visits[rows] = visits = np.minimum(self._visits[rows] + 1, _REMEMBERED_VISITS)
+        latest = np.einsum("ij,ij->i", slopes, slopes) / hashed.shape[1] + 1e-16
+        self._squares[rows] += (latest - self._squares[rows]) / visits
+        slopes *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
+        hashed[rows] = hashed.take(rows, axis=0) - slopes
+
+
 @dataclass(frozen=True)
 class MaskedModel:
     """``word_counts`` tells how often each ``word``, by hash, was ``seen`` in the corpus."""
@@ -221,7 +273,8 @@ def _partial_score(model: MaskedModel) -> Column:
             hashes, classes, log_counts = lexicon.look_up(words.vocabulary)
             log_shares = np.nan_to_num(log_counts) - np.log(lexicon.class_counts[classes])
             targets = classes[words.codes]
-            predicted = network.log_probabilities(network.contexts(targets, words.offsets), targets)
+            contexts = network.contexts(targets, words.offsets, hashes[words.codes])
+            predicted = network.log_probabilities(contexts, targets)
             return arrays.struct_of(
                 n_tokens=np.diff(words.offsets),
                 partial=arrays.sums(predicted + log_shares[words.codes], words.offsets, np.float64),
@@ -252,38 +305,66 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return ((start * 4 + end) * 2 + np.array(pc.string_is_ascii(words))).astype(np.int16)
 
 
+def _endings(words: pa.Array) -> np.ndarray:
+    suffixes = arrays.hash_strings(pc.utf8_slice_codeunits(words, -2)).view(np.int64)
+    return (suffixes % (_ENDINGS // SHAPES) * SHAPES + _shapes(words)).astype(np.int32)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in arrays.blocks(batch["text"], _COUNT_BLOCK_BYTES):
             words = arrays.split_words(texts)
             yield pa.record_batch({
                 "word": arrays.hash_strings(words.vocabulary).view(np.int64),
-                "shape": _shapes(words.vocabulary),
+                "ending": _endings(words.vocabulary),
                 "seen": np.bincount(words.codes, minlength=len(words.vocabulary)),
             })
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    counts = texts.mapInArrow(_count_words, "word long, shape short, seen long")
-    totals = counts.groupBy("word", "shape").agg(F.sum("seen").alias("seen"))
+    counts = texts.mapInArrow(_count_words, "word long, ending int, seen long")
+    totals = counts.groupBy("word", "ending").agg(F.sum("seen").alias("seen"))
     return materialize(totals, "word-counts")
 
 
 def _build_lexicon(counts: DataFrame, settings: ModelSettings) -> Lexicon:
     top = _most_frequent(counts, max(settings.lexicon_words, settings.frequent_words)).toArrow()
-    words, shapes, seen = (column.to_numpy() for column in top.columns)
+    words, endings, seen = (column.to_numpy() for column in top.columns)
     rank = np.arange(len(words))
     frequent = rank < settings.frequent_words
-    classes = np.where(frequent, SHAPES + rank, shapes)
 
-    class_counts = np.bincount(classes[frequent], seen[frequent], settings.classes).astype(float)
-    for shape, tokens in counts.groupBy("shape").agg(F.sum("seen")).collect():
-        class_counts[shape] = tokens
-    # Each shape has room for one word never seen.
-    class_counts[:SHAPES] += 1 - np.bincount(shapes[frequent], seen[frequent], SHAPES)
+    totals = counts.groupBy("ending").agg(F.sum("seen"), F.count("*")).toArrow()
+    ending, tokens, types = (column.to_numpy() for column in totals.columns)
+    taken = endings[frequent]
+    tokens = np.bincount(ending, tokens, _ENDINGS) - np.bincount(taken, seen[frequent], _ENDINGS)
+    types = np.bincount(ending, types, _ENDINGS) - np.bincount(taken, minlength=_ENDINGS)
+    class_by_ending = _group_endings(np.where(types > 1, tokens, 0), settings)
+    classes = np.where(frequent, SHAPES + rank, class_by_ending[endings]).astype(np.int16)
+
+    class_counts = np.bincount(class_by_ending, tokens, settings.classes)
+    # Each class of many words has room for one never seen.
+    class_counts[np.unique(class_by_ending)] += 1
+    class_counts[classes[frequent]] = seen[frequent]
     order = np.argsort(words)
     log_counts = np.log(seen).astype(np.float32)
-    return Lexicon(words[order], classes[order].astype(np.int16), log_counts[order], class_counts)
+    return Lexicon(words[order], classes[order], log_counts[order], class_by_ending, class_counts)
+
+
+def _group_endings(tokens: np.ndarray, settings: ModelSettings) -> np.ndarray:
+    """Cut each shape's endings, from rare to common, into classes of about equal ``tokens``.
+
+    A shape's rarest endings, and those without tokens, form the class of the shape itself.
+    """
+    by_shape = tokens.astype(np.int64).reshape(-1, SHAPES)
+    order = np.argsort(by_shape, axis=0, kind="stable")
+    ascending = np.take_along_axis(by_shape, order, axis=0)
+    before = np.empty_like(by_shape)
+    np.put_along_axis(before, order, ascending.cumsum(axis=0) - ascending, axis=0)
+    bands = (before * settings.ending_classes // max(by_shape.sum(), 1)).ravel()
+    classes, later = np.arange(_ENDINGS) % SHAPES, bands > 0
+    _, numbers = np.unique((bands * SHAPES + classes)[later], return_inverse=True)
+    classes[later] = SHAPES + settings.frequent_words + numbers
+    return classes.astype(np.int16)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -305,29 +386,34 @@ def _train_phase(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(settings, parameters)
-        optimiser = Adam(network.parameters, settings.learning_rate / (1 + number))
+        descent = _Descent(network, settings.learning_rate / (1 + number))
         shuffler, trained = np.random.default_rng([settings.seed, number]), 0
         for block in (block for batch in batches for block in arrays.blocks(batch["text"])):
             words = arrays.split_words(block)
-            classes = lexicon.look_up(words.vocabulary)[1][words.codes]
-            contexts = network.contexts(classes, words.offsets)
+            hashes, classes, _ = lexicon.look_up(words.vocabulary)
+            classes = classes[words.codes]
+            contexts = network.contexts(classes, words.offsets, hashes[words.codes])
             order = shuffler.permutation(len(classes))
             for start in range(0, len(order), _BATCH_WORDS):
                 chosen = order[start : start + _BATCH_WORDS]
-                optimiser.step(network.gradient(contexts.take(chosen, axis=1), classes[chosen]))
+                descent.step(contexts.take(chosen, axis=1), classes[chosen])
             trained += len(classes)
         if trained:
-            index = np.arange(len(network.parameters))
-            weight = np.full(len(index), float(trained))
-            total = network.parameters * weight
-            yield pa.record_batch({"index": index, "total": total, "weight": weight})
+            firsts = np.arange(0, len(parameters), _CHUNK_PARAMETERS)
+            chunks = [network.parameters[at : at + _CHUNK_PARAMETERS].tobytes() for at in firsts]
+            weight = np.full(len(firsts), trained)
+            yield pa.record_batch({"first": firsts, "chunk": chunks, "weight": weight})
+
+    def average(copies: pa.Table) -> pa.Table:
+        chunks = [np.frombuffer(chunk, np.float32) for chunk in copies["chunk"].to_pylist()]
+        mean = np.average(chunks, axis=0, weights=copies["weight"].to_numpy()).astype(np.float32)
+        return pa.table({"first": copies["first"][:1], "chunk": [mean.tobytes()]})
 
     means = (
-        texts.mapInArrow(train, "index long, total double, weight double")
-        .groupBy("index")
-        .agg((F.sum("total") / F.sum("weight")).alias("mean"))
-        .toArrow()
+        texts.mapInArrow(train, "first long, chunk binary, weight long")
+        .groupBy("first")
+        .applyInArrow(average, "first long, chunk binary")
+        .collect()
     )
-    averaged = parameters.copy()
-    averaged[means["index"].to_numpy()] = means["mean"].to_numpy()
-    return averaged
+    averaged = b"".join(chunk for _, chunk in sorted(means))
+    return np.frombuffer(averaged, np.float32) if means else parameters
