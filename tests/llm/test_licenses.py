@@ -42,6 +42,18 @@ def test_wordings_that_were_not_trained_on(spark, model):
     assert licenses_of(spark, model, list(cases)) == list(cases.values())
 
 
+def test_notices_that_only_name_their_licence(spark, model):
+    cases = {
+        "Released under the GNU GPL v3": ["GPL"],
+        "CC BY-NC 4.0": ["CC-BY-NC"],
+        "Creative Commons Attribution-ShareAlike 4.0": ["CC-BY-SA"],
+        "Photo: CC0 1.0 Universal": ["Public-Domain"],
+        "My cousin studied law at MIT.": [],
+        "Wir fahren mit dem Zug.": [],
+    }
+    assert licenses_of(spark, model, list(cases)) == list(cases.values())
+
+
 def test_awkward_rows(spark, model):
     notice = f"{prose(8, 20_000)}\n\nAll rights reserved."
     licensed = [(None, notice), (None, notice), (5, notice)]

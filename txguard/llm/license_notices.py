@@ -5,6 +5,7 @@ NOTICES = {
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
+        "Released under MIT",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without restriction",
@@ -13,6 +14,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0",
         "Apache License Version 2.0, January 2004",
         "SPDX-License-Identifier: Apache-2.0",
+        "Released under Apache 2.0",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -52,15 +54,20 @@ NOTICES = {
     ),
     "CC-BY": (
         "Licensed under CC BY 4.0",
+        "CC BY 4.0",
+        "Creative Commons Attribution 4.0",
         "licensed under a Creative Commons Attribution 4.0 International License",
     ),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0",
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0",
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
         "available under the Creative Commons Attribution-ShareAlike License",
     ),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0",
+        "CC BY-NC 4.0",
         "Licensed under CC BY-NC-SA 4.0",
         "Licensed under CC BY-NC-ND 4.0",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -69,6 +76,7 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
         "Licensed under CC0 1.0",
+        "CC0 1.0",
     ),
     "Proprietary": (
         "All rights reserved",
@@ -76,8 +84,17 @@ NOTICES = {
     ),
 }
 
-# A paragraph is classified if it has one of these in any case. Every notice above does.
-CUES = ("licen", "rights", "permission", "redistribut", "public domain")
+# A paragraph is classified if it matches one of these patterns in any case. Every notice above
+# does. "MIT" counts only in capitals, since "mit" is a common German word.
+CUES = (
+    "licen",
+    "rights",
+    "permission",
+    "redistribut",
+    r"public[\s-]+domain",
+    r"creative\s+commons",
+    r"\b(?:[al]?gpl|mpl|bsd|isc|(?-i:MIT)|apache|spdx|cc0|cc[\s-]+by)(?:v?\d|\b)",
+)
 
 # Grants of licences that are in no family, with a place for an invented name.
 UNKNOWN_GRANTS = (
@@ -101,6 +118,9 @@ NON_NOTICES = (
     "The tax would redistribute income among the general public",
     "The facts were already in the public domain before the trial",
     "A licensed doctor must sign the form",
+    "They studied physics at MIT",
+    "The Apache helicopter landed at noon",
+    "Our server runs Apache on BSD",
 )
 
 # Words that surround notices in training, so that the model learns to look past them.
