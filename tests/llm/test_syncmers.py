@@ -43,6 +43,17 @@ def test_shared_passages_are_located(spark):
     assert 0.5 < found.likeness < 0.75 and missing is None
 
 
+def test_an_edited_short_text_is_nearer_than_an_unrelated_one(spark):
+    rows = []
+    for length in range(4, 100):
+        text, other = prose(length)[:length], prose(1000 + length)[:length]
+        kept = length - length // 4
+        rows.append((text, text[:kept] + "#" * (length - kept), other))
+    texts = spark.createDataFrame(rows, "text string, edited string, other string")
+    compared = texts.select(SYNCMERS.compare_texts("text", "edited", "other")["likeness"])
+    assert all(1 > edited > unrelated for ((edited, unrelated),) in compared.collect())
+
+
 def test_awkward_texts_are_like_themselves_and_unlike_others(spark):
     docs = documents(spark, AWKWARD_ROWS)
     compared = SYNCMERS.compare_texts("text", "text", F.lit(prose(99)))

@@ -3,6 +3,9 @@
 A k-mer of code points is an anchor if its smallest inner s-mer is its first or its last. That
 depends on the k-mer alone, so a passage has the same anchors in any context, and there is one in
 every ``k - s`` consecutive k-mers. A fingerprint lists the anchors with their positions.
+
+A short text has too few such anchors to survive an edit, so its fingerprint has a second part
+that lists all of its 3-mers.
 """
 
 import base64
@@ -25,6 +28,9 @@ ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _COMPARISON = "likeness double, passages array<struct<start long, other_start long, length long>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "other_start": pa.int64(), "length": pa.int64()})
 _BLOCK_BYTES = 1 << 17
+_SHORT_K = 3
+# Stands between the parts of a fingerprint. No real gap is this long.
+_SEPARATOR = np.array([(0, 255)], ANCHOR)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -43,6 +49,7 @@ class Syncmers:
         """Base64 of the anchors. Equal texts have equal fingerprints.
 
         A text without a syncmer, such as an empty or null one, is a single anchor of its own.
+        A text under ``2 * (2k - s - 1)`` code points has its 3-mers too, after a gap of 255.
         """
         return per_text("string", lambda: self._fingerprints, _BLOCK_BYTES)(text)
 
@@ -51,6 +58,7 @@ class Syncmers:
 
         A passage is a run of equal anchors at one offset between the texts. A lone anchor counts
         only at the same position in both. Likeness is the share of anchors that lie in passages.
+        Two short texts are compared by their 3-mers as well, which then give the passages.
         """
 
         @F.arrow_udf(_COMPARISON)
@@ -81,6 +89,16 @@ class Syncmers:
         return compare_all(F.array(*map(whole_text, (text, *others))))
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
+        prints, lengths = self._anchors(texts), pc.utf8_length(texts).to_numpy()
+        short = np.flatnonzero((lengths >= _SHORT_K) & (lengths < 2 * (2 * self.k - self.s - 1)))
+        if len(short):
+            # With two inner s-mers, every k-mer is a syncmer.
+            small = Syncmers(_SHORT_K, _SHORT_K - 1)._anchors(texts.take(short))
+            for number, part in zip(short.tolist(), small):
+                prints[number] += _SEPARATOR.tobytes() + part
+        return pa.array([base64.b64encode(each) for each in prints], pa.string())
+
+    def _anchors(self, texts: pa.Array) -> list[bytes]:
         points, offsets = arrays.code_points(texts)
         padded = _scramble(np.concatenate([points, np.zeros(self.k, np.uint32)]))
         inner = _scramble(_slide(padded, self.s, _concatenate))
@@ -100,13 +118,23 @@ class Syncmers:
             anchors[start:stop] if start < stop else _whole_text_anchor(texts.slice(number, 1))
             for number, (start, stop) in enumerate(pairwise(bounds.tolist()))
         )
-        return pa.array([base64.b64encode(each.tobytes()) for each in stored], pa.string())
+        return [each.tobytes() for each in stored]
 
     def _compare(self, fingerprint: str, other: str) -> tuple[float, list[tuple[int, int, int]]]:
-        (labels, position), (other_labels, other_position) = map(_read, (fingerprint, other))
+        parts = zip(_parts(fingerprint), _parts(other), (self.k, _SHORT_K))
+        shared, totals, passages = zip(*(self._match(*part) for part in parts))
+        return 2 * sum(shared) / sum(totals), passages[-1]
+
+    @staticmethod
+    def _match(
+        part: np.ndarray, other: np.ndarray, k: int
+    ) -> tuple[int, int, list[tuple[int, int, int]]]:
+        """How many anchors lie in passages, how many both have together, and the passages."""
+        (labels, position), (other_labels, other_position) = map(_read, (part, other))
+        total = len(labels) + len(other_labels)
         _, mine, theirs = np.intersect1d(labels, other_labels, True, return_indices=True)
         if not len(mine):
-            return 0.0, []
+            return 0, total, []
         order = np.argsort(mine)
         mine, start = mine[order], position[mine[order]]
         offset = other_position[theirs[order]] - start
@@ -114,10 +142,10 @@ class Syncmers:
         first, stop = np.append(0, breaks), np.append(breaks, len(mine))
         counts = (stop - first > 1) | (offset[first] == 0)
         first, stop = first[counts], stop[counts]
-        lengths = start[stop - 1] - start[first] + self.k
+        lengths = start[stop - 1] - start[first] + k
         passages = (start[first], start[first] + offset[first], lengths)
-        likeness = 2 * int((stop - first).sum()) / (len(labels) + len(other_labels))
-        return likeness, list(zip(*(column.tolist() for column in passages)))
+        shared = int((stop - first).sum())
+        return shared, total, list(zip(*(column.tolist() for column in passages)))
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
@@ -148,8 +176,13 @@ def _whole_text_anchor(text: pa.Array) -> np.ndarray:
     return np.array([(int(arrays.hash_strings(text)[0]) >> 32, 0)], ANCHOR)
 
 
-def _read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors' hashes, made distinct by their occurrence number, and their positions."""
+def _parts(fingerprint: str) -> list[np.ndarray]:
     anchors = np.frombuffer(base64.b64decode(fingerprint), ANCHOR)
+    at = anchors["gap"].tobytes().find(_SEPARATOR["gap"].tobytes())
+    return [anchors] if at < 0 else [anchors[:at], anchors[at + 1 :]]
+
+
+def _read(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors' hashes, made distinct by their occurrence number, and their positions."""
     hashes = anchors["hash"].astype(np.int64)
     return arrays.occurrence_numbers(hashes) << 32 | hashes, anchors["gap"].cumsum(dtype=np.int64)
