@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txguard.llm import (
     bpe,
+    harmonic_packing,
     licenses,
     near_duplicates,
     packing,
@@ -25,6 +26,7 @@ SEQUENCE_TOKENS = 1024
 SHARDS = 40
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,6 +73,16 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def harmonic_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece in sequences that each task fills alone, with a checksum."""
+    docs = read_documents(spark, data_dir)
+    pieces = harmonic_packing.cut_documents(docs, tokenizer_path(WORD_TOKENIZER_FILE))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return harmonic_packing.pack_pieces(
+        pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where credentials are, with counts and a digest of the generic rules' finds."""
     found = secret_scan.find_secrets(read_documents(spark, data_dir))
