@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, numbered, tokenizer_file
-from txguard.llm import harmonic_packing, queries
+from txguard.llm import harmonic_packing, queries, spaced_words
 from txguard.llm.harmonic_packing import cut_documents, cut_rest, pack_pieces
 
 ODD_TEXTS = [
@@ -51,9 +52,19 @@ def test_cuts_keep_the_padding_bound(max_padding):
         assert len(pieces) <= (1 if max_padding == 1 else 5)
 
 
+def test_word_by_word_encoding_equals_the_tokenizer_on_random_text(path, encode):
+    rng = random.Random(1)
+    common = list("abeJIsStT'.,!?:; \n\t\x0b\x1c\xa0İΣ1\u0301\u030c")
+    alphabets = [common, common + list(map(chr, range(0x600))), list(map(chr, range(0x3100)))]
+    texts = ["".join(rng.choices(each, k=12)) for each in alphabets for _ in range(5000)]
+    with open(path, encoding="utf-8") as file:
+        ids, offsets = spaced_words.SpacedWordEncoder(file.read())(pa.array(texts))
+    assert [[*part, 1] for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
+
+
 @pytest.mark.parametrize("cache_bytes", [0, 1 << 26])
 def test_every_id_lies_in_exactly_one_piece(spark, path, encode, cache_bytes, monkeypatch):
-    monkeypatch.setattr(harmonic_packing, "_CACHE_BYTES", cache_bytes)
+    monkeypatch.setattr(spaced_words, "_CACHE_BYTES", cache_bytes)
     monkeypatch.setattr(harmonic_packing, "_BLOCK_BYTES", 500)
     rows = AWKWARD_ROWS + [(100 + n, text) for n, text in numbered(ODD_TEXTS)]
     placed = pack_pieces(cut_documents(documents(spark, rows), path, 128), 128).collect()

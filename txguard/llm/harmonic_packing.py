@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from txguard.llm import arrays
 from txguard.llm.corpus import per_text
+from txguard.llm.spaced_words import SpacedWordEncoder
 from txguard.sources.scratch import materialize
 
 CAPACITY = 2048
@@ -32,9 +32,6 @@ FAN_IN = 64
 
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
 _BLOCK_BYTES = 3 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
-_BYTES_PER_CALL = 1 << 14
 # A sequence id is its level, its task and its number in that task.
 _LEVEL_SHIFT, _TASK_SHIFT = 58, 32
 
@@ -55,10 +52,11 @@ def cut_documents(
     A document gives full sequences first, and ``cut_rest`` decides on what is left.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_spaced_words(Tokenizer.from_str(definition))
+    # Refuses an unfit tokenizer before any task starts.
+    SpacedWordEncoder(definition)
 
     def start():
-        encode = _WordEncoder(definition)
+        encode = SpacedWordEncoder(definition)
         cuts = [cut_rest(length, capacity, max_padding) for length in range(capacity)]
         return lambda texts: _cut(*encode(texts), cuts, end_id)
 
@@ -160,48 +158,6 @@ def _placed(rows: pa.Table, sequence_ids: np.ndarray) -> list[pa.RecordBatch]:
     return rows.append_column("offset", pa.array(offsets)).to_batches()
 
 
-class _WordEncoder:
-    """Encodes texts word by word, so that the tokenizer sees each distinct word once per task.
-
-    The cache is emptied when it is full; that affects speed alone.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the offsets of each text's."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = arrays.split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in vocabulary if word not in self._known]
-        sizes = np.fromiter(map(len, unseen), np.int64, len(unseen))
-        for start, stop in arrays.block_bounds(sizes, _BYTES_PER_CALL):
-            self._learn(unseen[start:stop])
-        spelled = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        data, offsets = arrays.utf8_bytes(spelled.take(words.codes))
-        return data.view("<u4"), offsets[words.offsets] // 4
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        bounds = (4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-        self._known_bytes += len(ids) + len(words) * _CACHE_ENTRY_BYTES
-
-
-def _require_spaced_words(tokenizer: Tokenizer) -> None:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    if ids(" one two.\n\tthree ") != ids("one") + ids("two.") + ids("three"):
-        raise ValueError("need a tokenizer that splits at white space and drops it")
-
-
 def _cut(ids: np.ndarray, offsets: np.ndarray, cuts: list[list[int]], end_id: int) -> pa.ListArray:
     """``cuts`` has the pieces for every length below the capacity."""
     capacity, totals = len(cuts), np.diff(offsets) + 1
