@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from txguard import schemas
 from txguard.plans.catalog import all_plans
+from txguard.streaming.job import StreamJob, checkpoint_in
 
 WALLET_TABLES = {
     "wallet_messages": schemas.MESSAGE,
@@ -181,6 +182,15 @@ def lose_executor_data(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def undo_last_commit(job: StreamJob) -> None:
+    """Leave a job as if it had died after writing its last batch, before committing it."""
+    commits = Path(checkpoint_in(job.folder), "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for folder, name in ((commits, str(last)), (Path(job.progress.path), f"{last}.json")):
+        for path in (folder / name, folder / f".{name}.crc"):
+            path.unlink(missing_ok=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -3,14 +3,16 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, by_key, frame, payment, payments, records
 from txguard import schemas
-from txguard.functions.instants import DAY, HOUR, MICROSECOND, micros, shifted
+from txguard.functions.instants import DAY, HOUR, MICROSECOND, instant, micros, shifted
 from txguard.streaming.confirmations import ConfirmedCases
 from txguard.streaming.replay import Recording, replay
 
 NOON = at("12:00")
+JOIN = "symmetricHashJoin"
 
 
 def label(txn_id, delay, confirmed=True, since=NOON):
@@ -44,7 +46,7 @@ def test_each_case_is_reported_once_whichever_stream_leads(spark, folder, lag_da
     job = match(spark, folder, transactions, labels, lag_days * DAY)
     hours = {1: 0, 2: 48, 4: 20, 7: 38}
     expected = {txn_id: micros(delay * HOUR) for txn_id, delay in hours.items()}
-    assert by_key(job.cases.read(), "txn_id", "delay_us") == expected
+    assert by_key(job.output.read(), "txn_id", "delay_us") == expected
 
 
 def test_a_flood_of_labels_gives_one_case(spark, folder):
@@ -53,13 +55,37 @@ def test_a_flood_of_labels_gives_one_case(spark, folder):
     others = [label(txn_id, HOUR) for txn_id in range(1, 200)]
     job = match(spark, folder, transactions, flood + flood + others)
     expected = dict.fromkeys(range(200), micros(HOUR)) | {0: 1_000_000}
-    assert by_key(job.cases.read(), "txn_id", "delay_us") == expected
+    assert by_key(job.output.read(), "txn_id", "delay_us") == expected
+    (batch,) = state_of(job, JOIN)
+    assert batch["state_rows"] < 200 * (job.salts + 1) + 100
+
+
+def state_of(job, operator):
+    figures = job.progress.state().where(F.col("operator") == operator)
+    return records(figures.orderBy("batch_id"))
 
 
 def test_old_payments_and_labels_are_let_go(spark, folder):
-    later = NOON + 4 * DAY
-    transactions = [payment(1, "ann", "12:00"), payment(2, "ann", "12:00", received_at=later)]
-    job = match(spark, folder, transactions, [label(1, HOUR), label(3, HOUR, since=later)])
-    waiting, progress = job.waiting.load(job.waiting.latest_version())
-    assert [row["txn_id"] for row in records(waiting)] == [3]
-    assert [number for number, _ in progress["open_batches"]] == [1]
+    days = [NOON + number * 4 * DAY for number in range(4)]
+    transactions = [payment(n, "ann", "12:00", received_at=day) for n, day in enumerate(days)]
+    job = match(spark, folder, transactions, [label(n, HOUR, since=d) for n, d in enumerate(days)])
+    assert job.output.read().count() == 4
+    # The next batch moves the watermark past a day's rows, and the one after it evicts them.
+    per_day = job.salts + 1
+    joined, reported = state_of(job, JOIN), state_of(job, "applyInPandasWithState")
+    assert [batch["state_rows"] for batch in joined] == [per_day] + [2 * per_day] * 3
+    assert [batch["state_rows"] for batch in reported] == [1, 2, 2, 2]
+    assert not any(batch["dropped_rows"] for batch in joined + reported)
+
+
+def test_a_label_behind_the_watermark_is_dropped_and_counted(spark, folder, caplog):
+    days = [NOON + number * DAY for number in range(4)]
+    transactions = [payment(n, "ann", "12:00", received_at=day) for n, day in enumerate(days)]
+    labels = frame(spark, [label(n, HOUR, since=day) for n, day in enumerate(days)], schemas.LABEL)
+    held_up = F.when(labels.txn_id == 0, instant(days[-1])).otherwise(labels.labelled_at)
+    job = ConfirmedCases(spark, folder)
+    delivered = Recording(labels.withColumn("delivered_at", held_up), "delivered_at")
+    replay(job, Recording(payments(spark, transactions)), delivered)
+    assert by_key(job.output.read(), "txn_id", "delay_us").keys() == {1, 2, 3}
+    assert [batch["dropped_rows"] for batch in state_of(job, JOIN)] == [0, 0, 0, 1]
+    assert "batch 3: 1 rows fell behind the watermark" in caplog.text

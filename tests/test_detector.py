@@ -2,10 +2,14 @@
 
 import logging
 import random
+import uuid
 from datetime import timedelta
+from decimal import Decimal
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     as_message,
@@ -20,15 +24,19 @@ from tests.support import (
     payment,
     payments,
     records,
+    undo_last_commit,
 )
 from txguard import Rules, StreamTiming, schemas
 from txguard.jobs import loading
+from txguard.operators.booking import route
 from txguard.operators.classify import classify
 from txguard.operators.user_state import last_booked
+from txguard.session import with_settings
 from txguard.sources.jdbc import Database
 from txguard.sources.ledgers import DatabaseLedgers, ParquetLedgers
 from txguard.sources.topics import MessageFolder
 from txguard.streaming.detector import Detector
+from txguard.streaming.progress import ProgressLog
 
 TRAVEL = "IMPOSSIBLE_TRAVEL"
 
@@ -49,9 +57,15 @@ def batch(spark, *rows):
     )
 
 
-def feed(detector, *batches):
-    for batch_id, rows in enumerate(batches):
-        detector.process(detector.plan(batch(detector.spark, *rows)), batch_id)
+def feed(detector, *batches, session=None):
+    """Start the detector, publish the batches one after another, and stop it again."""
+    topic = MessageFolder(f"{detector.folder}/topic")
+    topic.create(detector.spark)
+    with detector.running(topic.stream(session or detector.spark)) as query:
+        query.processAllAvailable()
+        for rows in batches:
+            topic.publish(batch(detector.spark, *rows).coalesce(1), uuid.uuid4().hex)
+            query.processAllAvailable()
 
 
 def reasons(ledgers):
@@ -79,14 +93,14 @@ def test_rows_at_or_before_the_watermark_are_kept_apart(detector):
     ]
     feed(detector, [payment(1, "A", "11:00:00.000999")], stragglers)
     assert reasons(detector.ledgers).keys() == {1, 4}
-    assert by_key(detector.late.read(), "txn_id", "user_id") == {2: "B", 3: "C"}
+    assert by_key(detector.late(), "txn_id", "user_id") == {2: "B", 3: "C"}
 
 
 def test_rejected_messages_keep_their_bytes_and_do_not_move_the_watermark(detector):
     unbookable = as_message(payment(1, "A", "23:00", amount=1e15))
     feed(detector, [unbookable, message(2, b"\xff made up")], [payment(3, "A", "10:00")])
     assert reasons(detector.ledgers) == {3: None}
-    assert by_key(detector.quarantine.read(), "message_id", "payload") == {
+    assert by_key(detector.quarantine(), "message_id", "payload") == {
         1: unbookable["payload"], 2: b"\xff made up",
     }
 
@@ -96,7 +110,7 @@ def test_a_payload_with_a_forged_ending_reaches_no_ledger(detector):
     valid = as_message(payment(1, "A", "10:00"))["payload"]
     feed(detector, [message(1, valid + b', {"end_of_payload":""}]} junk')])
     assert reasons(detector.ledgers) == {}
-    assert by_key(detector.quarantine.read(), "message_id", "reject_reason") == {1: "bad_payload"}
+    assert by_key(detector.quarantine(), "message_id", "reject_reason") == {1: "bad_payload"}
 
 
 def test_idle_users_are_forgotten(detector):
@@ -110,7 +124,7 @@ def test_an_empty_batch_or_ledger_writes_nothing(detector, folder, caplog):
     with caplog.at_level(logging.INFO, "txguard"):
         feed(detector, [], [payment(1, "A", "10:00")])
     (only_file,) = data_files(f"{folder}/ledgers")
-    assert only_file.parent.parent.name == "validated_transactions.parquet"
+    assert only_file.parent.parent.name == "ledger=validated_transactions"
     assert "batch 1: 0 to fraud_alerts, 1 to validated_transactions" in caplog.text
 
 
@@ -120,29 +134,79 @@ def test_a_batch_run_twice_adds_nothing(spark, folder, ledgers, store):
         ledgers = DatabaseLedgers(spark, Database(new_database_url()))
     detector = Detector(spark, f"{folder}/job", ledgers)
     second = [payment(2, "A", "10:05", "India"), payment(3, "B", "10:05"), message(4, "{")]
-    feed(detector, [payment(1, "A", "10:00")], second)
-    detector.process(detector.plan(batch(spark, *second)), 1)
+    session = with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False})
+    feed(detector, [payment(1, "A", "10:00")], second, session=session)
+    undo_last_commit(detector)
+    feed(detector)
     assert reasons(ledgers) == {1: None, 2: TRAVEL, 3: None}
-    assert sum(row["messages"] for row in records(detector.audit.read())) == 4
+    assert sum(row["messages"] for row in records(detector.audit())) == 4
+    assert by_key(detector.quarantine(), "message_id", "payload") == {4: b"{"}
 
 
 def test_losing_the_executor_between_judging_and_booking_changes_nothing(detector, monkeypatch):
-    def lose_then_name(batch_id):
+    def judge_lose_and_book(judged, batch_id):
+        judged.persist().count()
         lose_executor_data(detector.spark)
-        return str(batch_id)
+        detector.ledgers.book_all(route(judged), str(batch_id))
+        judged.unpersist()
 
-    monkeypatch.setattr(detector, "batch_label", lose_then_name)
+    monkeypatch.setattr(
+        detector, "sink", lambda rows: rows.writeStream.foreachBatch(judge_lose_and_book)
+    )
     rows = [payment(n, "A", f"10:{n:02}", "XY"[n // 2 % 2]) for n in range(40)]
     feed(detector, rows[:20], rows[20:])
     assert reasons(detector.ledgers) == {n: TRAVEL if n and n % 2 == 0 else None for n in range(40)}
 
 
+def test_a_batch_that_fails_half_written_shows_in_neither_ledger(detector, monkeypatch):
+    feed(detector, [payment(1, "A", "10:00")])
+    earlier_reader = detector.ledgers.history()
+    (committed,) = data_files(detector.output.path)
+    # What a lost executor leaves behind: a finished file of an attempt that never commits.
+    committed.with_name("part-uncommitted.parquet").write_bytes(committed.read_bytes())
+    fault = F.when(F.col("id") == 3, F.raise_error("simulated")).otherwise(F.col("id"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        sink = detector.sink
+        patch.setattr(detector, "sink", lambda rows: sink(rows.withColumn("id", fault)))
+        feed(detector, [payment(2, "A", "10:05", "India"), payment(3, "B", "10:05")])
+    assert reasons(detector.ledgers) == {1: None}
+    feed(detector)
+    assert reasons(detector.ledgers) == {1: None, 2: TRAVEL, 3: None}
+    assert by_key(earlier_reader, "id", "fraud_reason") == {1: None}
+
+
+def test_the_audit_comes_from_the_write_unless_its_report_is_lost(spark, detector, monkeypatch):
+    topic = MessageFolder(f"{detector.folder}/topic")
+    rows = [payment(1, "A", "10:00", amount=0.005), payment(2, "A", "10:01", amount=5000.004)]
+    topic.publish(batch(spark, *rows, payment(3, "A", "10:02"), message(4, "{")), "only")
+    session = with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False})
+    with detector.running(topic.stream(session), availableNow=True) as query:
+        query.awaitTermination()
+    # One job samples the ranges and the other writes.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 2
+    expected = {"VALIDATED": (2, Decimal("10.01")), "HIGH_VALUE": (1, 5000), "REJECTED": (1, None)}
+    with monkeypatch.context() as patch:
+        patch.setattr(detector, "progress", ProgressLog(spark, f"{detector.folder}/lost reports"))
+        assert {row[1]: row[2:] for row in detector.audit().collect()} == expected
+    for file in data_files(detector.output.path):
+        file.write_bytes(b"deliberately corrupted for this test")
+    assert {row[1]: row[2:] for row in detector.audit().collect()} == expected
+
+
+def test_a_restart_resumes_its_own_state_and_not_the_saved_one(spark, folder, ledgers):
+    pair = {"user_id": "A", "last_event_ts": at("10:00"), "last_location": "India"}
+    saved = frame(spark, [pair], schemas.USER_STATE)
+    for row in (payment(1, "A", "10:01"), payment(2, "A", "10:02")):
+        feed(Detector(spark, f"{folder}/job", ledgers, initial_state=saved), [row])
+    assert reasons(ledgers) == {1: TRAVEL, 2: None}
+
+
 def test_a_restart_resumes_position_and_state(spark, folder, ledgers):
     topic = MessageFolder(f"{folder}/topic")
     for row in (payment(1, "A", "10:00"), payment(2, "A", "10:05", "India")):
         topic.publish(batch(spark, row), str(row["txn_id"]))
         detector = Detector(spark, f"{folder}/job", ledgers)
-        detector.start(topic.stream(spark), availableNow=True).awaitTermination()
+        detector.run(topic.stream(spark), availableNow=True)
     assert reasons(ledgers) == {1: None, 2: TRAVEL}
 
 
@@ -169,10 +233,10 @@ def test_rows_that_arrive_in_order_get_their_batch_verdicts_wherever_batches_end
     assert reasons(detector.ledgers) == by_key(in_one_go, "txn_id", "fraud_reason")
 
 
-def test_late_rows_can_be_merged_in_while_the_detector_carries_on(spark, detector):
+def test_late_rows_can_be_merged_in_while_the_detector_carries_on(detector):
     feed(detector, [payment(1, "A", "11:00")], [payment(2, "B", "10:00")])
-    loading.merge(detector.late.read(), detector.ledgers, at("12:00"))
-    detector.process(detector.plan(batch(spark, payment(3, "C", "11:01"))), 2)
+    loading.merge(detector.late(), detector.ledgers, at("12:00"))
+    feed(detector, [payment(3, "C", "11:01")])
     assert by_key(detector.ledgers.history(), "id", "user_id") == {1: "A", -1: "B", 3: "C"}
 
 

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, payment, payments
 from txguard.sources import files
 from txguard.sources.scratch import materialize, temporary_tables
-from txguard.streaming.job import StreamJob
+from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.replay import Recording, replay
 
 
-class Witness(StreamJob):
+class Witness(BatchwiseJob):
     def __init__(self, spark, folder):
         super().__init__(spark, folder)
         self.batches, self.partitions, self.scratch = {}, set(), []

@@ -1,14 +1,24 @@
 """A stream that dies after writing a batch, but before committing it, must still end up right."""
 
+from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_plan_matches_sql, side_by_side, sql_of_plans, write_wallet
+from tests.support import (
+    assert_plan_matches_sql,
+    side_by_side,
+    sql_of_plans,
+    undo_last_commit,
+    write_wallet,
+)
 from txguard.jobs import end_to_end
 from txguard.plans import live
+from txguard.streaming.job import BatchwiseJob, checkpoint_in
 from txguard.streaming.replay import replay
 
 STREAMING_PLANS = [name for name in sql_of_plans() if hasattr(live, name)] + ["messages_to_reports"]
@@ -16,6 +26,33 @@ STREAMING_PLANS = [name for name in sql_of_plans() if hasattr(live, name)] + ["m
 
 def replay_with_crashes(job, *recordings, every=None):
     """Replay day by day, whatever the plan asked for, and crash after two of the batches."""
+    crash = crash_in_process if isinstance(job, BatchwiseJob) else crash_after_the_sink
+    crash(job, recordings)
+    replay(job, *recordings)
+
+
+def crash_after_the_sink(job, recordings):
+    running = job.running
+    for fatal_batch in (1, 2):
+
+        @contextmanager
+        def run_then_crash(*streams, fatal_batch=fatal_batch):
+            def catch_up():
+                query.processAllAvailable()
+                if Path(checkpoint_in(job.folder), "commits", str(fatal_batch)).exists():
+                    raise RuntimeError("simulated crash")
+
+            with running(*streams) as query:
+                yield SimpleNamespace(processAllAvailable=catch_up)
+
+        job.running = run_then_crash
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            replay(job, *recordings)
+        undo_last_commit(job)
+    job.running = running
+
+
+def crash_in_process(job, recordings):
     process = job.process
     for fatal_batch in (1, 2):
 
@@ -28,7 +65,6 @@ def replay_with_crashes(job, *recordings, every=None):
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             replay(job, *recordings)
     job.process = process
-    replay(job, *recordings)
 
 
 @pytest.fixture(scope="module")

@@ -22,6 +22,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval(span: timedelta) -> str:
+    """The span as Spark's windows and watermarks take it."""
+    return f"{micros(span)} microseconds"
+
+
 def as_utc(moment: date) -> datetime:
     """A date means its midnight, and a datetime without a zone means UTC."""
     if not isinstance(moment, datetime):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions.instants import instant
@@ -19,34 +20,31 @@ def compact(
     Readers get either those batches or their replacement, and a folded batch that is written
     again stays hidden. A run that stops midway changes nothing, and can be started again.
     """
-    spark, path = ledgers.spark, ledgers.path(ledger)
-    unfolded = ledgers.open_batches(ledger, ledgers.folds(ledger))
-    names = {name for name in unfolded if name.startswith("batch=")}
-    finished = names and names - files.folders_holding(spark, path, "_temporary")
-    if not finished:
-        return []
-    rows = ledgers.read_folders(ledger, [f"{path}/{name}" for name in sorted(finished)])
-    batch = F.url_decode(F.regexp_extract("_metadata.file_path", r"/(batch=[^/]+)/[^/]+$", 1))
     old = (
-        rows.groupBy(batch.alias("batch"))
+        ledgers.finished_parts(ledger)
+        .groupBy("part")
         .agg(F.count("*").alias("rows"), F.max("created_at").alias("last"))
         .where(F.col("last") < instant(cutoff))
     )
-    sizes = dict(old.select("batch", "rows").collect())
+    sizes = dict(old.select("part", "rows").collect())
     if sizes:
-        folded = ledgers.read_folders(ledger, [f"{path}/{name}" for name in sizes])
-        parts = sum(sizes.values()) // rows_per_file + 1
-        in_order = folded.repartitionByRange(parts, "created_at", "id")
-        ledgers.fold(ledger, sorted(sizes), in_order.sortWithinPartitions("created_at", "id"))
+        rows = in_large_files(ledgers.read_parts(ledger, sizes), sum(sizes.values()), rows_per_file)
+        ledgers.fold(ledger, sorted(sizes), rows)
     return sorted(sizes)
 
 
+def in_large_files(rows: DataFrame, count: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange ``count`` ledger rows in order of booking, so that a filter on it skips files."""
+    ranges = rows.repartitionByRange(count // rows_per_file + 1, "created_at", "id")
+    return ranges.sortWithinPartitions("created_at", "id")
+
+
 def superseded_folders(ledgers: ParquetLedgers, ledger: str) -> list[str]:
-    """The batch folders that no new reader opens.
+    """The folders that a compaction or a retention run has replaced, and no new reader opens.
 
     They are not removed here, because only their owner knows when the last older reader, or a
     stream that forwards the ledger, is done with them.
     """
-    folded = set().union(*ledgers.folds(ledger).values())
-    present = ledgers.open_batches(ledger, {})
-    return [f"{ledgers.path(ledger)}/{name}" for name in present if name in folded]
+    parts = (part for fold in ledgers.folds(ledger) for part in fold.batches)
+    paths = (ledgers.part_path(ledger, part) for part in parts)
+    return [path for path in paths if files.exists(ledgers.spark, path)]

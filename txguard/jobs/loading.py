@@ -26,7 +26,7 @@ from txguard.schemas import (
 from txguard.session import persisted, run_together
 from txguard.settings import Rules
 from txguard.sources.ledgers import Ledgers, ParquetLedgers
-from txguard.sources.scratch import materialize
+from txguard.sources.scratch import materialize, temporary_tables
 from txguard.sources.tables import replace_table
 
 REJECTED_TRANSACTION = StructType([*TRANSACTION, StructField("reject_reason", StringType())])
@@ -47,17 +47,17 @@ def backfill(
     Nothing is late, so every message ends in a ledger or in the quarantine beside them. Ledgers
     that hold anything else are refused, since the same messages would be booked twice.
     """
-    for ledger in LEDGERS:
-        if ledgers.folds(ledger) or set(ledgers.open_batches(ledger, {})) - {f"batch={_BACKFILL}"}:
-            raise ValueError(f"{ledgers.path(ledger)} holds other rows; backfill into a new folder")
-    decoded = materialize(messages.triage(raw_messages), "decoded")
+    if not ledgers.holds_only(_BACKFILL):
+        raise ValueError(f"{ledgers.folder} holds other rows; backfill into a new folder")
 
     def book() -> None:
         judged = classify(messages.accepted(decoded), rules).withColumns(ledger_columns(created_at))
         with persisted(judged.select(*ALERT_ROW.names)) as rows:
             ledgers.book_all(route(rows), _BACKFILL)
 
-    run_together(ledgers.spark, book, partial(quarantine, decoded, ledgers.folder))
+    with temporary_tables(ledgers.spark):
+        decoded = materialize(messages.triage(raw_messages), "decoded")
+        run_together(ledgers.spark, book, partial(quarantine, decoded, ledgers.folder))
 
 
 def conform(feed: DataFrame, folder: str, created_at: datetime) -> tuple[DataFrame, DataFrame]:
@@ -97,15 +97,15 @@ def merge(
     since = shifted(from_epoch(first_us), -rules.travel_window)
     nearby = ledgers.history().where(F.col("timestamp").between(since, from_epoch(last_us)))
 
-    payments = materialize(_distinct_payments(transactions, nearby), "payments")
     # Booked rows have no txn_id. Nulls sort first, so at equal times they precede the new rows.
     order = ["event_ts", "txn_id", "location", "merchant_category", "amount"]
-    new_rows = classify(payments, rules, order).where(F.isnotnull("txn_id"))
-
     unused_id = min(least_id or 0, 0) - 1 - F.monotonically_increasing_id()
     columns = {**ledger_columns(created_at), "id": unused_id, "ledger": ledger_name()}
-    rows = new_rows.withColumns(columns).select("txn_id", "ledger", *ALERT_ROW.names)
-    inserted = materialize(rows, "inserted")
+    with temporary_tables(spark):
+        payments = materialize(_distinct_payments(transactions, nearby), "payments")
+        new_rows = classify(payments, rules, order).where(F.isnotnull("txn_id"))
+        rows = new_rows.withColumns(columns).select("txn_id", "ledger", *ALERT_ROW.names)
+        inserted = materialize(rows, "inserted", keep=True)
     if not inserted.isEmpty():
         ledgers.book_all(route(inserted), f"merge-{uuid.uuid4().hex[:12]}")
     return inserted

@@ -55,20 +55,6 @@ def with_behaviour(
     )
 
 
-def updated_habits(transactions: DataFrame, habits: DataFrame) -> DataFrame:
-    """The habits once these transactions have arrived."""
-    return (
-        _with_habits(transactions, habits)
-        .groupBy("user_id", "location")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("log_amounts").alias("log_amounts"),
-            F.max(F.struct(*ARRIVAL_ORDER, "event_ts")).alias("last"),
-        )
-        .select("user_id", "location", "rows", "log_amounts", "last.*")
-    )
-
-
 def _with_habits(transactions: DataFrame, habits: DataFrame | None) -> DataFrame:
     rows = transactions.withColumns({"rows": F.lit(1), "log_amounts": log_amount()})
     return rows if habits is None else rows.unionByName(habits, allowMissingColumns=True)

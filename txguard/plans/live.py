@@ -4,13 +4,14 @@ Jobs whose result depends on where batches end get one batch per UTC day. The ot
 batches, since any cut gives them the same result.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txguard.analytics.audits import verdict_differences
-from txguard.functions.instants import DAY, WEEK
+from txguard.functions.instants import DAY, WEEK, instant
 from txguard.plans.detection import BOOKED_VERDICT
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
@@ -19,15 +20,10 @@ from txguard.streaming.confirmations import ConfirmedCases
 from txguard.streaming.corrections import VerdictCorrector
 from txguard.streaming.detector import Detector
 from txguard.streaming.job import StreamJob
-from txguard.streaming.lateness import (
-    EventTimeDetector,
-    LateRowCapture,
-    RepeatFilter,
-    ShadowDetector,
-    UserTracker,
-)
+from txguard.streaming.lateness import EventTimeDetector, LateRowCapture, RepeatFilter
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.sessions import UserSessions
+from txguard.streaming.tracking import ShadowDetector, UserTracker
 from txguard.streaming.windows import CategoryHours, UserBursts
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -35,18 +31,40 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector over the raw messages: both ledgers as it leaves them."""
-    return _detect(spark, data_dir).ledgers.history().select(*BOOKED_VERDICT)
+    return _detect(WalletData(spark, data_dir).messages()).ledgers.history().select(*BOOKED_VERDICT)
 
 
 def detect_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector taking over from another's saved state: both ledgers as it leaves them."""
-    saved = WalletData(spark, data_dir).saved_state()
-    return _detect(spark, data_dir, saved).ledgers.history().select(*BOOKED_VERDICT)
+    data = WalletData(spark, data_dir)
+    return _detect(data.messages(), data.saved_state()).ledgers.history().select(*BOOKED_VERDICT)
+
+
+def detect_across_hand_over(
+    spark: SparkSession, data_dir: str, hand_over: datetime = datetime(2025, 3, 7, tzinfo=UTC)
+) -> DataFrame:
+    """What a second detector books after taking its state from the first one's checkpoint."""
+    messages = WalletData(spark, data_dir).messages()
+    is_early = F.col("received_at") < instant(hand_over)
+    saved = _detect(messages.where(is_early)).memory.export(scratch_folder(spark, "handed-state"))
+    return _detect(messages.where(~is_early), saved).ledgers.history().select(*BOOKED_VERDICT)
 
 
 def stream_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the live detector's messages in each batch, and of how much money."""
-    return _detect(spark, data_dir).audit.read()
+    return _detect(WalletData(spark, data_dir).messages()).audit()
+
+
+def detector_checkpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the live detector's state, and list whom each batch added, changed or forgot."""
+    detector = _detect(WalletData(spark, data_dir).messages())
+    detector.memory.export(scratch_folder(spark, "exported-state"))
+    return detector.memory.changes().drop("batch_id")
+
+
+def stream_previous_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live verdict beside the previous payment, from this batch or the state, it rests on."""
+    return _over_feed(ShadowDetector, spark, data_dir).output.read()
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +87,7 @@ def stream_event_time_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_verdict_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the live detector and the batch rules disagree, which is the price of not waiting."""
-    live = _over_feed(ShadowDetector, spark, data_dir).verdicts.read()
+    live = stream_previous_event(spark, data_dir).select("txn_id", "live_verdict")
     return verdict_differences(WalletData(spark, data_dir).transactions(), live)
 
 
@@ -106,14 +124,15 @@ def stream_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ConfirmedCases(spark, scratch_folder(spark, "confirmed-cases"))
     recordings = Recording(data.transactions()), Recording(data.labels(), "labelled_at")
     replay(job, *recordings, every=2 * WEEK)
-    return job.cases.read()
+    return job.output.read()
 
 
-def _detect(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> Detector:
+def _detect(messages: DataFrame, saved: DataFrame | None = None) -> Detector:
+    spark = messages.sparkSession
     folder = scratch_folder(spark, "detector")
     ledgers = ParquetLedgers(spark, f"{folder}/ledgers")
     detector = Detector(spark, folder, ledgers, initial_state=saved)
-    replay(detector, Recording(WalletData(spark, data_dir).messages()))
+    replay(detector, Recording(messages))
     return detector
 
 

@@ -30,6 +30,23 @@ resumed AS ({judged("seeded", "batch_date NULLS FIRST, event_ts, txn_id")})
 WHERE message_id IS NOT NULL
 """
 
+DETECT_ACROSS_HAND_OVER = f"""
+WITH {DETECTED},
+handed AS (
+    SELECT user_id, event_ts, location
+    FROM detected
+    WHERE batch_date < DATE '2025-03-07'
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY batch_date DESC, event_ts DESC, txn_id DESC
+    ) = 1 AND {floored("event_ts", 1000)} + 2100000000 >= max({floored("event_ts", 1000)}) OVER ()
+),
+later AS (FROM accepted WHERE {utc_day("received_at")} >= DATE '2025-03-07'),
+seeded AS (FROM ({watermarked("later")}) WHERE NOT is_late UNION ALL BY NAME FROM handed),
+resumed AS ({judged("seeded", "batch_date NULLS FIRST, event_ts, txn_id")})
+{booked("resumed")}
+WHERE message_id IS NOT NULL
+"""
+
 STREAM_BATCH_ACCOUNTING = f"""
 WITH {DETECTED},
 outcomes AS (
@@ -45,6 +62,48 @@ FROM outcomes
 GROUP BY ALL
 """
 
+DETECTOR_CHECKPOINT_EXPORT = f"""
+WITH {DETECTED},
+batches AS (
+    SELECT batch_date,
+           max(max({floored("event_ts", 1000)})) OVER (ORDER BY batch_date) - 900000000 AS next_us
+    FROM batched
+    GROUP BY batch_date
+),
+remembered AS (
+    SELECT b.batch_date, user_id,
+           if({floored("event_ts", 1000)} + 1200000000 >= next_us,
+              struct_pack(event_ts, location), NULL) AS pair
+    FROM batches b JOIN detected d ON d.batch_date <= b.batch_date
+    QUALIFY row_number() OVER (
+        PARTITION BY b.batch_date, user_id ORDER BY d.batch_date DESC, event_ts DESC, txn_id DESC
+    ) = 1
+),
+compared AS (
+    SELECT *, lag(pair) OVER (PARTITION BY user_id ORDER BY batch_date) AS earlier FROM remembered
+)
+SELECT batch_date, user_id,
+       CASE WHEN earlier IS NULL THEN 'inserted' WHEN pair IS NULL THEN 'expired'
+            ELSE 'updated' END AS state_change,
+       pair.event_ts AS last_event_ts, pair.location AS last_location
+FROM compared
+WHERE pair IS DISTINCT FROM earlier
+"""
+
+STREAM_PREVIOUS_EVENT = f"""
+WITH {BATCHED},
+live AS (
+    SELECT *, {floored("prev_ts", 1000)} + 1200000000 < watermark_us AS is_forgotten
+    FROM ({judged("(FROM batched WHERE NOT is_late)", "batch_date, event_ts, txn_id")})
+)
+SELECT txn_id, user_id, event_ts, location, if(is_forgotten, NULL, prev_ts) AS prev_ts,
+       if(is_forgotten, NULL, prev_location) AS prev_location,
+       coalesce(fraud_reason, 'VALIDATED') AS live_verdict
+FROM live
+UNION ALL
+SELECT txn_id, user_id, event_ts, location, NULL, NULL, 'LATE' FROM batched WHERE is_late
+"""
+
 STREAM_LATE_ROWS = f"""
 WITH {BATCHED}
 SELECT txn_id, user_id, event_ts, batch_date, {at_micros("watermark_us")} AS watermark_ts,

@@ -21,6 +21,9 @@ TEXT_LIMITS = {"user_id": 32, "merchant_category": 128, "location": 128}
 
 ALERTS = "fraud_alerts"
 VALIDATED = "validated_transactions"
+# Where the live detector puts the messages that reach neither ledger.
+LATE_ROWS = "late"
+QUARANTINE = "quarantine"
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -70,6 +73,25 @@ VALIDATED_ROW = StructType([field for field in ALERT_ROW if field.name != "fraud
 
 LEDGERS = {ALERTS: ALERT_ROW, VALIDATED: VALIDATED_ROW}
 
+# A message as the live detector leaves it. ``ledger`` is its destination, and ``batch`` the time
+# of its micro-batch in milliseconds. The payload is kept only if the message was rejected.
+OUTCOME = StructType(
+    [
+        *ALERT_ROW,
+        *QUARANTINED_MESSAGE,
+        *schema_of(sent_amount=DoubleType(), ledger=StringType(), batch=LongType()),
+    ]
+)
+
+# What a ledger keeps of the rows that it has sent to an archive.
+CARRIED_TOTAL = schema_of(
+    merchant_category=StringType(),
+    rows=LongType(),
+    amount=MONEY_TOTAL,
+    min_id=LongType(),
+    max_id=LongType(),
+)
+
 # A payment has no natural id: two ledger rows are the same payment if these columns agree.
 PAYMENT_COLUMNS = ["user_id", "timestamp", "amount", "merchant_category", "location"]
 

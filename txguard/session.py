@@ -15,18 +15,19 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps the state of streaming windows off the heap.
+    # Keeps the state of streams off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a lookup by user go to its buckets, instead of sifting the files of all of them.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # A micro-batch uses more generated classes than the default 100, and would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python stack frame for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_ROWS_PER_FILE = 250_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -38,6 +39,16 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that other users of it see no change."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -48,11 +59,6 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
-def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
-    """Merge the partitions of cached rows, so that a small batch does not litter a table."""
-    return rows.coalesce(row_count // _ROWS_PER_FILE + 1)
-
-
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so a lost executor only costs time."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from txguard.sources import files
-from txguard.sources.tables import empty_table, read_or_empty, read_table
+from txguard.sources.tables import empty_table, is_among, read_or_empty, read_table
 
 BUCKETS = 256
 
@@ -36,13 +36,6 @@ class AppendTable:
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self.schema)
 
-    def read_batches(self, batches: Collection[int | str]) -> DataFrame:
-        """The rows of these batches, without listing any other."""
-        if not batches:
-            return empty_table(self.spark, self.schema)
-        folders = (f"{self.path}/batch={batch}" for batch in batches)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -92,10 +85,10 @@ class UpsertTable:
         stored = StructType([*self.schema, StructField(_CELL, LongType())])
         rows = _numbered(self.spark, self.path, stored, before)
         if cells is not None:
-            rows = rows.where(_is_in(_CELL, cells))
+            rows = rows.where(is_among(_CELL, cells))
             if self.partition:
                 days = {cell // BUCKETS for cell in cells}
-                rows = rows.where(_is_in(f"unix_date({self.partition})", days))
+                rows = rows.where(is_among(f"unix_date({self.partition})", days))
         return rows.drop(_CELL)
 
     def newest(self, versions: DataFrame) -> DataFrame:
@@ -150,11 +143,6 @@ class VersionedTable:
         return json.loads(text) if text else None
 
 
-def _is_in(expression: str, numbers: Collection[int]) -> Column:
-    """Parsed in one call, where ``isin`` would make a call to the JVM per number."""
-    return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")
-
-
 def _numbered(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame:
     rows = read_or_empty(spark, path, StructType([*schema, StructField("batch", LongType())]))
     return rows if before is None else rows.where(F.col("batch") < before)

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system a path names: local, HDFS or object storage."""
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,14 +11,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+def list_names(
+    spark: SparkSession, folder: str, prefix: str, missing_ok: bool = False
+) -> list[str]:
     """The names in a folder that start with ``prefix``."""
     file_system, location = _resolve(spark, folder)
+    if missing_ok and not file_system.exists(location):
+        return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if name.startswith(prefix))
 
@@ -67,6 +79,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def pinned(spark: SparkSession, path: str, choose: Callable[[], object]) -> str:
+    """A value that is chosen and stored at ``path`` on first use, and read back ever after."""
+    value = read_text(spark, path)
+    if not value:
+        value = str(choose())
+        write_text(spark, path, value)
+    return value
+
+
 def remove_staging(spark: SparkSession, folder: str) -> None:
     """Remove a uniquely named folder that the caller itself made earlier in this run."""
     file_system, location = _resolve(spark, folder)

@@ -4,20 +4,23 @@ import json
 import time
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from txguard.operators.booking import both_ledgers
-from txguard.schemas import ALERTS, LEDGERS, TEXT_LIMITS, VALIDATED
+from txguard.schemas import ALERTS, CARRIED_TOTAL, LEDGERS, OUTCOME, TEXT_LIMITS, VALIDATED
 from txguard.session import run_together
 from txguard.sources import files
 from txguard.sources.jdbc import Database
-from txguard.sources.tables import empty_table
+from txguard.sources.sink_tables import SinkTable
+from txguard.sources.tables import empty_table, is_among, read_table
 
-_FOLD_NOTE = "note-"
+_FOLD_NOTE, _FOLD_ROWS, _BATCH = "note-", "rows-", "batch="
 _INDEXED_COLUMNS = {
     ALERTS: ["id", "user_id", "timestamp", "merchant_category"],
     VALIDATED: ["id", "user_id", "timestamp"],
@@ -35,12 +38,20 @@ class Ledgers(ABC):
 
     @abstractmethod
     def read(self, ledger: str) -> DataFrame:
-        """All rows of one ledger; none if nothing was ever booked."""
+        """The rows of one ledger that are not archived; none if nothing was ever booked."""
 
     @abstractmethod
     def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
         """Append rows. Booking the same batch again adds nothing, so retries are safe."""
 
+    @abstractmethod
+    def outlet(self, detector: str, work_folder: str) -> SinkTable:
+        """The table of ``OUTCOME`` rows through which the named live detector books."""
+
+    def read_with_carried(self, ledger: str) -> tuple[DataFrame, DataFrame]:
+        """``read``, and at the same moment the totals that stand for the archived rows."""
+        return self.read(ledger), empty_table(self.spark, CARRIED_TOTAL)
+
     def book_all(self, rows_by_ledger: dict[str, DataFrame], batch: str) -> None:
         writes = (partial(self.book, name, rows, batch) for name, rows in rows_by_ledger.items())
         run_together(self.spark, *writes)
@@ -49,17 +60,33 @@ class Ledgers(ABC):
         return both_ledgers(self.read(ALERTS), self.read(VALIDATED))
 
     def id_range(self) -> tuple[int | None, int | None]:
-        """The least and greatest id in either ledger."""
-        least, greatest = self.history().agg(F.min("id"), F.max("id")).first()
-        return least, greatest
+        """The least and greatest id in either ledger, archived rows included."""
+        ranges = (
+            carried.select("min_id", "max_id").union(rows.select("id", "id"))
+            for rows, carried in map(self.read_with_carried, LEDGERS)
+        )
+        least, most = reduce(DataFrame.union, ranges).agg(F.min("min_id"), F.max("max_id")).first()
+        return least, most
+
+
+@dataclass(frozen=True)
+class Fold:
+    """The folder ``fold`` stands in for the ``batches``, but for any rows sent to ``archive``."""
+
+    fold: str
+    batches: list[str]
+    archive: str | None = None
 
 
 @dataclass(frozen=True)
 class ParquetLedgers(Ledgers):
-    """``<folder>/<ledger>.parquet``, with a sub-folder for each batch that a retry rewrites.
+    """A ledger is made of *parts*, which are named folders of three kinds:
 
-    Old batches can be folded into few files under ``<folder>/<ledger>.folded``. A fold counts once
-    its note is there, and from then on readers take its files in place of the batches it names.
+    - ``live/<detector>/ledger=<ledger>/batch=<time>``: a micro-batch. Spark's file sink commits
+      it for both ledgers at once.
+    - ``<ledger>.parquet/batch=<name>``: the rows of a batch job, which its retry rewrites.
+    - ``<ledger>.folded/rows-<id>``: a fold, which counts once its note is there. From then on
+      readers take it in place of the parts that it names.
     """
 
     spark: SparkSession
@@ -69,62 +96,161 @@ class ParquetLedgers(Ledgers):
         return f"{self.folder}/{ledger}.parquet"
 
     def exists(self) -> bool:
-        return any(files.exists(self.spark, self.path(ledger)) for ledger in LEDGERS)
+        booked = any(files.exists(self.spark, self.path(ledger)) for ledger in LEDGERS)
+        return booked or bool(self._detectors())
+
+    def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
+        columns = rows.select(*LEDGERS[ledger].names)
+        columns.write.parquet(f"{self.path(ledger)}/{_BATCH}{batch}", mode="overwrite")
+
+    def holds_only(self, batch: str) -> bool:
+        """Whether nothing but this batch was booked, if even that."""
+        names = {name for ledger in LEDGERS for name in self._names_in(self.path(ledger))}
+        return not (names - {_BATCH + batch} or self._detectors() or any(map(self.folds, LEDGERS)))
+
+    def outlet(self, detector: str, work_folder: str = "") -> SinkTable:
+        return SinkTable(self.spark, f"{self.folder}/live/{detector}", OUTCOME, ["ledger", "batch"])
 
     def read(self, ledger: str) -> DataFrame:
-        if not files.exists(self.spark, self.path(ledger)):
-            return empty_table(self.spark, LEDGERS[ledger])
+        return self._rows(ledger, self.folds(ledger), self._live())
+
+    def history(self) -> DataFrame:
+        """Each commit log is read once, so both ledgers end at the same micro-batch."""
+        folds = {ledger: self.folds(ledger) for ledger in (ALERTS, VALIDATED)}
+        live = self._live()
+        return both_ledgers(*(self._rows(ledger, folds[ledger], live) for ledger in folds))
+
+    def read_with_carried(self, ledger: str) -> tuple[DataFrame, DataFrame]:
         folds = self.folds(ledger)
-        if not folds:
-            return self.read_folders(ledger, [self.path(ledger)])
-        batches = [f"{self.path(ledger)}/{name}" for name in self.open_batches(ledger, folds)]
-        return self.read_folders(ledger, batches + [self.fold_path(ledger, name) for name in folds])
+        totals = [self._totals_path(ledger, each.fold) for each in folds if each.archive]
+        reader = self.spark.read.schema(CARRIED_TOTAL)
+        carried = reader.parquet(*totals) if totals else empty_table(self.spark, CARRIED_TOTAL)
+        return self._rows(ledger, folds, self._live()), carried
+
+    def archived(self, ledger: str) -> DataFrame:
+        """The rows that have left for an archive, which is never read otherwise."""
+        return self._read_folders(ledger, [f.archive for f in self.folds(ledger) if f.archive])
+
+    def streams(self, ledger: str) -> dict[str, DataFrame]:
+        """The rows as they are booked: by each detector, and under ``jobs`` by all batch jobs.
+
+        A detector's rows come exactly once, those of a retried batch job perhaps twice.
+        """
+        files.make_folder(self.spark, self.path(ledger))
+        reader = self.spark.readStream.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
+        live = {name: _of(ledger, self.outlet(name).stream()) for name in self._detectors()}
+        return {"jobs": reader.parquet(self.path(ledger)), **live}
+
+    def folds(self, ledger: str) -> list[Fold]:
+        """In order of commit. If two runs raced for a part, the later one is ignored."""
+        folds, taken = [], set()
+        for name in self._names_in(self._fold_path(ledger), _FOLD_NOTE):
+            fold = Fold(**json.loads(files.read_text(self.spark, self._fold_path(ledger, name))))
+            if taken.isdisjoint(fold.batches):
+                folds.append(fold)
+                taken.update(fold.batches)
+        return folds
+
+    def finished_parts(self, ledger: str, with_folds: bool = False) -> DataFrame:
+        """The rows of the parts that could be folded now, each with the name of its ``part``."""
+        folds, booked = self.folds(ledger), self.path(ledger)
+        skipped = _replaced(folds)
+        if files.exists(self.spark, booked):
+            skipped |= files.folders_holding(self.spark, booked, "_temporary")
+        names = self._names_in(booked) + [each.fold for each in folds if with_folds]
+        paths = [self.part_path(ledger, name) for name in names if name not in skipped]
+        own_folder = rf".*/{ledger}\.(?:parquet|folded)/([^/]+)"
+        name = F.url_decode(F.regexp_extract("_metadata.file_path", own_folder, 1))
+        parts = [self._read_folders(ledger, paths).withColumn("part", name if paths else F.lit(""))]
+        for detector, rows in self._live().items():
+            unfolded = rows.where(~is_among("batch", _batches_of(detector, skipped)))
+            name = F.concat(F.lit(f"{detector}/{_BATCH}"), "batch").alias("part")
+            parts.append(_of(ledger, unfolded, name))
+        return reduce(DataFrame.union, parts)
+
+    def read_parts(self, ledger: str, parts: Collection[str]) -> DataFrame:
+        folders = [self.part_path(ledger, name) for name in parts if "/" not in name]
+        live = (
+            _of(ledger, rows.where(is_among("batch", _batches_of(detector, parts))))
+            for detector, rows in self._live().items()
+        )
+        return reduce(DataFrame.union, live, self._read_folders(ledger, folders))
+
+    def part_path(self, ledger: str, part: str) -> str:
+        detector, _, name = part.rpartition("/")
+        if detector:
+            return f"{self.outlet(detector).path}/ledger={ledger}/{name}"
+        is_fold = name.startswith(_FOLD_ROWS)
+        return self._fold_path(ledger, name) if is_fold else f"{self.path(ledger)}/{name}"
+
+    def fold(
+        self,
+        ledger: str,
+        parts: list[str],
+        rows: DataFrame,
+        archived: tuple[str, DataFrame] | None = None,
+    ) -> None:
+        """Store ``rows`` in place of ``parts``. Until the last step, readers see no change.
+
+        ``archived`` gives the folder that holds the parts' other rows, and the totals of those.
+        """
+        archive, totals = archived or (None, None)
+        fold = Fold(f"{_FOLD_ROWS}{uuid.uuid4().hex}", parts, archive)
+        rows.write.parquet(self._fold_path(ledger, fold.fold))
+        if archive:
+            totals.select(*CARRIED_TOTAL.names).write.parquet(self._totals_path(ledger, fold.fold))
+        draft = self._fold_path(ledger, f"{fold.fold}/_note.json")
+        files.write_text(self.spark, draft, json.dumps(asdict(fold)))
+        note = self._fold_path(ledger, f"{_FOLD_NOTE}{time.time_ns()}-{fold.fold}")
+        files.move(self.spark, draft, note)
 
-    def read_folders(self, ledger: str, folders: list[str]) -> DataFrame:
+    def _rows(self, ledger: str, folds: list[Fold], live: Mapping[str, DataFrame]) -> DataFrame:
+        replaced = _replaced(folds)
+        if folds:
+            names = self._names_in(self.path(ledger)) + [each.fold for each in folds]
+            folders = [self.part_path(ledger, name) for name in names if name not in replaced]
+        else:
+            folders = [self.path(ledger)] if files.exists(self.spark, self.path(ledger)) else []
+        unfolded = (
+            _of(ledger, rows.where(~is_among("batch", _batches_of(detector, replaced))))
+            for detector, rows in live.items()
+        )
+        return reduce(DataFrame.union, unfolded, self._read_folders(ledger, folders))
+
+    def _read_folders(self, ledger: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, LEDGERS[ledger])
         reader = self.spark.read.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
         return reader.parquet(*folders)
 
-    def open_batches(self, ledger: str, folds: dict[str, list[str]]) -> list[str]:
-        """The names of the batch folders, and of any plain files, that ``folds`` do not replace."""
-        if not files.exists(self.spark, self.path(ledger)):
-            return []
-        folded = set().union(*folds.values())
-        names = files.list_names(self.spark, self.path(ledger), "")
-        return [name for name in names if name not in folded and name[0] not in "._"]
+    def _detectors(self) -> list[str]:
+        return self._names_in(f"{self.folder}/live")
+
+    def _live(self) -> dict[str, DataFrame]:
+        return {detector: self.outlet(detector).read() for detector in self._detectors()}
+
+    def _names_in(self, folder: str, prefix: str = "") -> list[str]:
+        names = files.list_names(self.spark, folder, prefix, missing_ok=True)
+        return [name for name in names if name[0] not in "._"]
 
-    def fold_path(self, ledger: str, name: str = "") -> str:
+    def _fold_path(self, ledger: str, name: str = "") -> str:
         return f"{self.folder}/{ledger}.folded/{name}"
 
-    def folds(self, ledger: str) -> dict[str, list[str]]:
-        """The batches of each fold. If two runs raced for a batch, the later one is ignored."""
-        if not files.exists(self.spark, self.fold_path(ledger)):
-            return {}
-        folds, taken = {}, set()
-        for name in files.list_names(self.spark, self.fold_path(ledger), _FOLD_NOTE):
-            note = json.loads(files.read_text(self.spark, self.fold_path(ledger, name)))
-            if taken.isdisjoint(note["batches"]):
-                folds[note["fold"]] = note["batches"]
-                taken.update(note["batches"])
-        return folds
+    def _totals_path(self, ledger: str, fold: str) -> str:
+        return self._fold_path(ledger, f"carried-{fold}")
 
-    def fold(self, ledger: str, batches: list[str], rows: DataFrame) -> None:
-        """Store ``rows`` in place of ``batches``. Until the last step, readers see no change."""
-        name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(self.fold_path(ledger, name))
-        draft = self.fold_path(ledger, f"{name}/_note.json")
-        files.write_text(self.spark, draft, json.dumps({"fold": name, "batches": batches}))
-        note = self.fold_path(ledger, f"{_FOLD_NOTE}{time.time_ns()}-{name}")
-        files.move(self.spark, draft, note)
 
-    def stream(self, ledger: str) -> DataFrame:
-        """The ledger's rows as they are booked. Those of a retried batch may come twice."""
-        files.make_folder(self.spark, self.path(ledger))
-        reader = self.spark.readStream.schema(LEDGERS[ledger]).option("recursiveFileLookup", True)
-        return reader.parquet(self.path(ledger))
+def _of(ledger: str, outcomes: DataFrame, *more: Column) -> DataFrame:
+    return outcomes.where(F.col("ledger") == ledger).select(*LEDGERS[ledger].names, *more)
+
+
+def _replaced(folds: list[Fold]) -> set[str]:
+    return {part for fold in folds for part in fold.batches}
 
-    def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
-        columns = rows.select(*LEDGERS[ledger].names)
-        columns.write.parquet(f"{self.path(ledger)}/batch={batch}", mode="overwrite")
+
+def _batches_of(detector: str, parts: Collection[str]) -> list[int]:
+    prefix = f"{detector}/{_BATCH}"
+    return [int(part.removeprefix(prefix)) for part in parts if part.startswith(prefix)]
 
 
 @dataclass(frozen=True)
@@ -152,8 +278,28 @@ class DatabaseLedgers(Ledgers):
             self._prepare(ledger)
         self.database.append_missing(ledger, rows.select(*LEDGERS[ledger].names))
 
+    def outlet(self, detector: str, work_folder: str) -> SinkTable:
+        return _DatabaseOutlet(self.spark, f"{work_folder}/outcomes", OUTCOME, ledgers=self)
+
     def _prepare(self, ledger: str) -> None:
         if not self.database.has_table(self.spark, ledger):
             self.database.create_table(self.spark, ledger, LEDGERS[ledger], TEXT_LIMITS)
         self.database.ensure_indexes(self.spark, ledger, _INDEXED_COLUMNS[ledger], unique="id")
         self._prepared.add(ledger)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _DatabaseOutlet(SinkTable):
+    """Stores each batch and books from that copy, so the stream's plan runs once per batch."""
+
+    ledgers: DatabaseLedgers
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.select(*self.schema.names).writeStream.foreachBatch(self._book)
+
+    def _book(self, batch: DataFrame, batch_id: int) -> None:
+        path = f"{self.path}/batch_id={batch_id}"
+        batch.write.parquet(path, mode="overwrite", partitionBy="ledger")
+        stored = read_table(self.spark, path, self.schema)
+        filled = (name for name in LEDGERS if files.exists(self.spark, f"{path}/ledger={name}"))
+        self.ledgers.book_all({name: _of(name, stored) for name in filled}, str(batch_id))

@@ -1,6 +1,8 @@
 """Reading Parquet tables with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return read_table(spark, path, schema)
 
 
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """A filter that can prune partitions. ``isin`` would make a call to the JVM per number."""
+    listed = ", ".join(map(str, sorted(numbers)))
+    return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
+
+
 def replace_table(rows: DataFrame, folder: str, name: str, schema: StructType) -> DataFrame:
     """Replace the table ``name`` and return it as written. The rest of ``folder`` is untouched."""
     path = f"{folder}/{name}"

@@ -1,19 +1,19 @@
 """Matching fraud confirmations to the transactions they are about, as both arrive."""
 
+from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import micros, micros_between
-from txguard.operators.skew import lookup
+from txguard.functions.instants import HOUR, interval, micros, period_number
 from txguard.schemas import schema_of
-from txguard.session import in_few_files, persisted, run_together
-from txguard.sources.batch_tables import AppendTable, VersionedTable
-from txguard.streaming.job import StreamJob
-from txguard.streaming.watermark import Watermark
+from txguard.sources.sink_tables import SinkTable
+from txguard.streaming.job import FileSinkJob
 
 CONFIRMED_CASE = schema_of(
     txn_id=LongType(),
@@ -23,22 +23,18 @@ CONFIRMED_CASE = schema_of(
     delay_us=LongType(),
 )
 
-_PAYMENT = schema_of(
-    txn_id=LongType(), user_id=StringType(), amount=DoubleType(), received_at=TimestampType()
-)
-_CONFIRMATION = schema_of(txn_id=LongType(), labelled_at=TimestampType())
-_REPORTED = schema_of(txn_id=LongType(), received_at=TimestampType())
+_BUNDLE_SPAN = HOUR
 
 
-class ConfirmedCases(StreamJob):
+class ConfirmedCases(FileSinkJob):
     """Joins a stream of transactions to a stream of labels, each in order of arrival.
 
-    A stream-stream join would keep all labels of one transaction in one state partition. Here
-    each batch runs a salted join instead, so a flood of labels is spread over the tasks.
+    Spark holds both sides until the slower stream's watermark shows that they can match no more,
+    so either may lead. ``disorder`` is how far out of order a stream may be. What comes later
+    than that is dropped, and counted in ``progress.state()``.
 
-    A transaction is read until the labels have moved ``within`` past it, and a confirmation is
-    held until the transactions have caught up with it, so either stream may lead. ``disorder``
-    is how far out of order a stream may be.
+    One payment may get a flood of labels. So each task first bundles a payment's confirmations of
+    one hour into a single row, and the bundles are spread over ``salts`` copies of the payment.
     """
 
     def __init__(
@@ -47,74 +43,91 @@ class ConfirmedCases(StreamJob):
         folder: str,
         within: timedelta = timedelta(hours=48),
         disorder: timedelta = timedelta(minutes=15),
+        salts: int = 4,
     ) -> None:
         super().__init__(spark, folder)
         self.within, self.disorder = within, disorder
-        self.cases = AppendTable(spark, f"{folder}/cases", CONFIRMED_CASE)
-        self.waiting = VersionedTable(spark, f"{folder}/waiting", _CONFIRMATION)
-        self._payments = AppendTable(spark, f"{folder}/payments", _PAYMENT)
-        self._reported = VersionedTable(spark, f"{folder}/reported", _REPORTED)
+        self.salts = int(self.pinned("salts", lambda: salts))
+        self.output = SinkTable(spark, f"{folder}/cases", CONFIRMED_CASE)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         transactions, labels = streams
-        return transactions.select(*_PAYMENT.names).unionByName(
-            labels.select(*_CONFIRMATION.names, "confirmed_fraud"), allowMissingColumns=True
+        payments = (
+            transactions.withWatermark("received_at", interval(self.disorder))
+            .select("txn_id", "user_id", "amount", "received_at")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Labels come in order, so the first batch to match a transaction has its earliest.
-
-        ``open_batches`` lists the earlier batches that hold a transaction which can still be
-        confirmed, each with its last arrival. No other batch is listed or read.
-        """
-        reported, _ = self._reported.load(batch_id - 1)
-        waiting, progress = self.waiting.load(batch_id - 1)
-        received, expired = (Watermark(progress.get(name)) for name in ("received", "expired"))
-        open_batches = dict(progress.get("open_batches", []))
-
-        arrived = batch.where(F.isnotnull("received_at")).select(*_PAYMENT.names)
-        stored = self._payments.read_batches(open_batches)
-        payments = arrived.union(stored.where(~expired.is_beyond(F.col("received_at"))))
-        confirmations = batch.where("confirmed_fraud").select(*_CONFIRMATION.names)
-
-        newest = (F.unix_micros(F.max(time)) for time in ("received_at", "labelled_at"))
-        last_payment_us, last_label_us = batch.agg(*newest).first()
-        received = received.advanced_to(last_payment_us, self.disorder)
-        expired = expired.advanced_to(last_label_us, self.within + self.disorder)
-        if last_payment_us is not None:
-            self._payments.append(arrived, batch_id)
-            open_batches[batch_id] = last_payment_us
-        progress = {
-            "received": received.epoch_us,
-            "expired": expired.epoch_us,
-            "open_batches": [
-                (number, last_us)
-                for number, last_us in open_batches.items()
-                if expired.epoch_us is None or last_us >= expired.epoch_us
-            ],
-        }
-
-        with (
-            persisted(waiting.union(confirmations).dropna().distinct()) as labels,
-            persisted(self._earliest(labels, payments).join(reported, "txn_id", "anti")) as cases,
-        ):
-            early = labels.where(~received.is_beyond(F.col("labelled_at")))
-            known = reported.union(cases.select(*_REPORTED.names))
-            still_open = known.where(~expired.is_beyond(F.col("received_at")))
-            writes = [
-                partial(self.waiting.write, batch_id, early, **progress),
-                partial(self._reported.write, batch_id, still_open),
-            ]
-            if count := cases.count():
-                writes.append(partial(self.cases.append, in_few_files(cases, count), batch_id))
-            run_together(self.spark, *writes)
-
-    def _earliest(self, labels: DataFrame, payments: DataFrame) -> DataFrame:
-        """The payments that the distinct ``labels`` confirm in time, with the first such label."""
-        delay_us = micros_between("received_at", "labelled_at")
-        return (
-            lookup(labels, payments, ["txn_id"], ["labelled_at"])
-            .where(delay_us.between(0, micros(self.within)))
-            .groupBy(*_PAYMENT.names)
-            .agg(F.min("labelled_at").alias("confirmed_at"), F.min(delay_us).alias("delay_us"))
+        bundles = (
+            _bundled(labels)
+            .withWatermark("last_label", interval(self.disorder))
+            .withColumn("salt", F.pmod(F.hash("labelled_us"), F.lit(self.salts)))
+        )
+        arrival, arrival_us = F.col("received_at"), F.unix_micros("received_at")
+        reach = F.expr(f"INTERVAL {interval(self.within + _BUNDLE_SPAN + HOUR)}")
+        delays = F.transform("labelled_us", lambda time: time - arrival_us)
+        in_time = F.filter(delays, lambda delay: delay.between(0, micros(self.within)))
+        matches = (
+            payments.join(bundles, ["txn_id", "salt"])
+            # Spark adds days on the session's clock, so the reach has an hour to spare.
+            .where((F.col("last_label") >= arrival) & (F.col("last_label") <= arrival + reach))
+            .withColumn("delay", F.array_min(in_time))
+            .select("txn_id", "user_id", "amount", "received_at", "delay")
+            .dropna(subset="delay")
         )
+        return _first_per_payment(matches)
+
+
+def _bundled(labels: DataFrame) -> DataFrame:
+    """The distinct confirmation times per payment and hour in each Arrow batch, and the last."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names).aggregate([])
+            lists = distinct.group_by(["txn_id", "period"]).aggregate([("time", "list")])
+            yield from lists.select(["txn_id", "time_list"]).to_batches()
+
+    confirmations = labels.where("confirmed_fraud").dropna(subset=["txn_id", "labelled_at"])
+    times = confirmations.select(
+        "txn_id",
+        period_number("labelled_at", _BUNDLE_SPAN).alias("period"),
+        F.unix_micros("labelled_at").alias("time"),
+    )
+    return times.mapInArrow(bundle, "txn_id long, time_list array<long>").select(
+        "txn_id",
+        F.sort_array("time_list").alias("labelled_us"),
+        F.timestamp_micros(F.array_max("time_list")).alias("last_label"),
+    )
+
+
+def _first_per_payment(matches: DataFrame) -> DataFrame:
+    """Labels come in order, so the first batch to match a payment has its earliest.
+
+    The payment is marked as reported until the join lets it go, which is when the watermark of
+    the join's output passes its arrival.
+    """
+
+    def report_once(
+        key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        is_new = not state.exists
+        best = pd.concat(frame.iloc[[frame["delay"].argmin()]] for frame in frames)
+        best = best.iloc[[best["delay"].argmin()]]
+        state.update((True,))
+        let_go_ms = int(best["arrival_us"].iloc[0]) // 1000 + 1
+        state.setTimeoutTimestamp(max(let_go_ms, state.getCurrentWatermarkMs() + 1))
+        if is_new:
+            yield best.drop(columns="received_at").astype(object)
+
+    timed = matches.withColumn("arrival_us", F.unix_micros("received_at"))
+    first = timed.groupBy("txn_id").applyInPandasWithState(
+        report_once,
+        timed.drop("received_at").schema,
+        "reported boolean",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    confirmed_at = F.timestamp_micros(F.col("arrival_us") + F.col("delay"))
+    return first.withColumns({"confirmed_at": confirmed_at, "delay_us": F.col("delay")})

@@ -23,7 +23,7 @@ from txguard.schemas import schema_of
 from txguard.session import persisted, run_together
 from txguard.settings import Rules
 from txguard.sources.batch_tables import AppendTable, UpsertTable
-from txguard.streaming.job import StreamJob
+from txguard.streaming.job import BatchwiseJob
 
 VERDICT_ROW = schema_of(
     txn_id=LongType(),
@@ -46,7 +46,7 @@ CHANGE_ROW = schema_of(
 _FACTS = ["txn_id", "user_id", "event_ts", "amount", "location"]
 
 
-class VerdictCorrector(StreamJob):
+class VerdictCorrector(BatchwiseJob):
     """Upserts ``verdicts`` after each batch and logs every overturned one in ``changes``.
 
     A new row can only affect, or be affected by, the same user's rows within one travel window.

@@ -1,53 +1,65 @@
 """The live detector: from raw messages to the two ledgers, with every message accounted for."""
 
 import logging
-from collections import Counter
-from datetime import UTC, datetime
-from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType
 
 from txguard.functions.instants import MILLISECOND, utc_date
 from txguard.functions.money import to_cents
-from txguard.functions.rules import CLEARED, HIGH_VALUE, IMPOSSIBLE_TRAVEL, LATE, REJECTED, verdict
+from txguard.functions.rules import (
+    CLEARED,
+    HIGH_VALUE,
+    IMPOSSIBLE_TRAVEL,
+    LATE,
+    REJECTED,
+    fraud_reason,
+    ledger_name,
+    verdict,
+)
 from txguard.operators import messages
-from txguard.operators.booking import ledger_columns, route
-from txguard.operators.classify import new_state, new_verdicts
 from txguard.schemas import (
-    ALERT_ROW,
     ALERTS,
+    LATE_ROWS,
     MONEY_TOTAL,
+    QUARANTINE,
     QUARANTINED_MESSAGE,
     RECEIVED_TRANSACTION,
+    TRANSACTION_FIELDS,
+    USER_STATE,
     VALIDATED,
     schema_of,
 )
-from txguard.session import in_few_files, persisted, run_together
 from txguard.settings import Rules, StreamTiming
-from txguard.sources.batch_tables import AppendTable
 from txguard.sources.ledgers import Ledgers
-from txguard.streaming.job import StreamJob
-from txguard.streaming.user_memory import UserMemory
+from txguard.sources.tables import is_among
+from txguard.streaming.checkpoints import UserCheckpoint
+from txguard.streaming.job import FileSinkJob, checkpoint_in
+from txguard.streaming.progress import Progress
+from txguard.streaming.user_memory import with_remembered_previous
 
 logger = logging.getLogger(__name__)
 
-AUDIT_ROW = schema_of(
-    batch_date=DateType(), outcome=StringType(), messages=LongType(), amount=MONEY_TOTAL
+_OUTCOMES = (CLEARED, HIGH_VALUE, IMPOSSIBLE_TRAVEL, LATE, REJECTED)
+_AUDIT = "audit"
+_BATCH_FIGURES = schema_of(
+    batch=LongType(),
+    batch_date=DateType(),
+    outcomes=ArrayType(schema_of(outcome=StringType(), messages=LongType(), amount=MONEY_TOTAL)),
 )
 
 
-class Detector(StreamJob):
+class Detector(FileSinkJob):
     """Judges each message as it arrives and never revises a verdict.
 
-    A message ends in exactly one place: a ledger, ``quarantine`` if it cannot be booked, or
-    ``late`` if it is at or before the watermark. ``audit`` counts all of them per batch.
+    A message ends in exactly one place: a ledger, the quarantine if it cannot be booked, or the
+    late rows if it is at or before the watermark. One write per batch fills all four, and counts
+    them as it goes. The users' last payments are in the checkpoint, which ``memory`` reads.
 
     In empty ledgers, a row's id is its message id. Otherwise ids are shifted, by an amount fixed
     at the first start, so that ``first_message_id`` lands past every id in use. ``initial_state``
-    gives a new job each user's last time and location.
+    gives a new job each user's last time and location; a resumed job ignores it.
     """
 
     def __init__(
@@ -65,73 +77,98 @@ class Detector(StreamJob):
         if timing.idle_timeout < rules.travel_window + MILLISECOND:
             raise ValueError("idle_timeout must exceed travel_window, or travel would be missed")
         self.ledgers, self.rules, self.timing = ledgers, rules, timing
-        self.memory = UserMemory(spark, f"{folder}/state", timing, initial_state)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE)
-        self.late = AppendTable(spark, f"{folder}/late", RECEIVED_TRANSACTION)
-        self.audit = AppendTable(spark, f"{folder}/audit", AUDIT_ROW)
+        self.memory = UserCheckpoint(spark, checkpoint_in(folder))
+        self.output = ledgers.outlet(self.name, folder)
         self._id_offset = int(self.pinned("id_offset", lambda: self._clearance(first_message_id)))
+        self._is_seeded = self.pinned("is_seeded", lambda: self._copy(initial_state)) == "True"
 
     def plan(self, *streams: DataFrame) -> DataFrame:
-        return messages.triage(super().plan(*streams))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.memory.before(batch_id)
-        accepted, rejected = messages.accepted(batch), messages.rejected(batch)
-        late = before.late(accepted)
-        with persisted(batch), persisted(before.histories(accepted)) as histories:
-            booked = self._ledger_rows(histories)
-            figures = _account(booked, late, rejected).toArrow()
-            counts, newest_us = _summarize(figures)
-            alerts = counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL]
-            watermark = before.watermark.advanced_to(newest_us, self.timing.watermark_delay)
-
-            routed, audit = route(booked), self.spark.createDataFrame(figures)
-            book = partial(self.ledgers.book, batch=self.batch_label(batch_id))
-            outputs = [
-                (partial(book, ALERTS), routed[ALERTS], alerts),
-                (partial(book, VALIDATED), routed[VALIDATED], counts[CLEARED]),
-                (partial(self.late.append, batch=batch_id), late, counts[LATE]),
-                (partial(self.quarantine.append, batch=batch_id), rejected, counts[REJECTED]),
-                (partial(self.audit.append, batch=batch_id), audit, len(figures)),
-            ]
-            run_together(
-                self.spark,
-                partial(self.memory.replace, batch_id, new_state(histories), watermark),
-                *(partial(write, in_few_files(rows, n)) for write, rows, n in outputs if n),
+        # Range partitioning reads its input twice, and a shuffle costs less than decoding again.
+        decoded = messages.triage(super().plan(*streams)).repartition("message_id")
+        accepted = F.isnull("reject_reason")
+        fields = {name: F.when(accepted, F.col(name)) for name in TRANSACTION_FIELDS}
+        transactions = decoded.withColumns(fields).withColumnRenamed("message_id", "txn_id")
+        seeds = decoded.sparkSession.readStream.schema(USER_STATE)
+        saved = seeds.parquet(self._initial_state_path) if self._is_seeded else None
+        outcomes = self._judged(with_remembered_previous(transactions, self.timing, saved))
+        return outcomes.observe(_AUDIT, F.max("batch").alias("batch"), *_batch_figures())
+
+    def report(self, progress: Progress) -> None:
+        super().report(progress)
+        figures = progress.observedMetrics.get(_AUDIT)
+        if figures and figures.batch is not None:
+            counts = {outcome: count for outcome, count, _ in figures.outcomes}
+            logger.info(
+                "batch %d: %d to %s, %d to %s, %d late, %d rejected",
+                progress.batchId, counts[HIGH_VALUE] + counts[IMPOSSIBLE_TRAVEL], ALERTS,
+                counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],
             )
-        logger.info(
-            "batch %d: %d to %s, %d to %s, %d late, %d rejected",
-            batch_id, alerts, ALERTS, counts[CLEARED], VALIDATED, counts[LATE], counts[REJECTED],
-        )
+
+    def quarantine(self) -> DataFrame:
+        """The rejected messages, with their reasons and untouched bytes."""
+        rejected = self.output.read().where(F.col("ledger") == QUARANTINE)
+        return rejected.select(*QUARANTINED_MESSAGE.names)
+
+    def late(self) -> DataFrame:
+        """The transactions that came too late to be judged, as they were sent."""
+        as_sent = {"message_id": "txn_id", "timestamp": "event_ts", "sent_amount": "amount"}
+        late = self.output.read().where(F.col("ledger") == LATE_ROWS).drop("amount")
+        return late.withColumnsRenamed(as_sent).select(*RECEIVED_TRANSACTION.names)
+
+    def audit(self) -> DataFrame:
+        """Messages and money per batch and outcome, dated by the batch's last arrival.
+
+        A stop can fall between a batch's write and its report. Only such a batch is read again.
+        """
+        reported = self.progress.observed(_AUDIT, _BATCH_FIGURES).dropna(subset="batch")
+        known = is_among("batch", [batch for (batch,) in reported.select("batch").collect()])
+        recounted = self.output.read().where(~known).groupBy("batch").agg(*_batch_figures())
+        figures = reported.where(known).union(recounted).select("batch_date", F.inline("outcomes"))
+        return figures.where(F.col("messages") > 0)
+
+    @property
+    def _initial_state_path(self) -> str:
+        return f"{self.folder}/initial_state"
+
+    def _copy(self, initial_state: DataFrame | None) -> bool:
+        if initial_state is not None:
+            pairs = initial_state.select(*USER_STATE.names)
+            pairs.write.parquet(self._initial_state_path, mode="overwrite")
+        return initial_state is not None
 
     def _clearance(self, first_message_id: int) -> int:
-        _, greatest_id = self.ledgers.id_range()
+        greatest_id = self.ledgers.id_range()[1] if self.ledgers.exists() else None
         return 0 if greatest_id is None else max(0, greatest_id + 1 - first_message_id)
 
-    def _ledger_rows(self, histories: DataFrame) -> DataFrame:
-        columns = {**ledger_columns(datetime.now(UTC)), "id": F.col("txn_id") + self._id_offset}
-        judged = new_verdicts(histories, self.rules)
-        return judged.withColumns(columns).select(*ALERT_ROW.names, "received_at")
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        """In a stream the current time is the batch's, and a retry is given the same again."""
+        destination = F.when(F.isnotnull("reject_reason"), QUARANTINE).when(rows.is_late, LATE_ROWS)
+        judged = rows.withColumn("fraud_reason", F.when(~rows.is_late, fraud_reason(self.rules)))
+        return judged.withColumns(
+            {
+                "id": F.col("txn_id") + self._id_offset,
+                "message_id": F.col("txn_id"),
+                "timestamp": F.col("event_ts"),
+                "sent_amount": F.col("amount"),
+                "amount": to_cents(),
+                "created_at": F.current_timestamp(),
+                "ledger": destination.otherwise(ledger_name()),
+                "batch": F.unix_millis(F.current_timestamp()),
+            }
+        )
 
 
-def _account(booked: DataFrame, late: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Messages, money and the newest booked time per outcome: five rows per day of arrival."""
-    nothing = F.lit(None)
-    outcomes = (
-        booked.select(verdict().alias("outcome"), "received_at", "amount", "timestamp")
-        .union(late.select(F.lit(LATE), "received_at", to_cents(), nothing))
-        .union(rejected.select(F.lit(REJECTED), "received_at", nothing, nothing))
-    )
-    return outcomes.groupBy(utc_date("received_at").alias("batch_date"), "outcome").agg(
-        F.count("*").alias("messages"),
-        F.sum("amount").alias("amount"),
-        F.unix_micros(F.max("timestamp")).alias("newest_us"),
+def _batch_figures() -> list[Column]:
+    ledger = F.col("ledger")
+    outcome = F.when(ledger == QUARANTINE, REJECTED).when(ledger == LATE_ROWS, LATE)
+    outcome = outcome.otherwise(verdict())
+    per_outcome = (
+        F.struct(
+            F.lit(name).alias("outcome"),
+            F.count_if(outcome == name).alias("messages"),
+            F.sum(F.when(outcome == name, F.col("amount"))).alias("amount"),
+        )
+        for name in _OUTCOMES
     )
-
-
-def _summarize(figures: pa.Table) -> tuple[Counter[str], int | None]:
-    """The batch's messages per outcome, and its newest event time."""
-    counts: Counter[str] = Counter()
-    for row in figures.select(["outcome", "messages"]).to_pylist():
-        counts[row["outcome"]] += row["messages"]
-    return counts, max(figures["newest_us"].drop_null().to_pylist(), default=None)
+    batch_date = utc_date(F.max("received_at")).alias("batch_date")
+    return [batch_date, F.array(*per_outcome).alias("outcomes")]

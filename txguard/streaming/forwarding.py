@@ -1,13 +1,18 @@
 """Telling other systems about alerts as they are booked."""
 
+from contextlib import ExitStack
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.operators.messages import encode_alerts
+from txguard.schemas import ALERTS
+from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.topics import Topic
-from txguard.streaming.job import StreamJob
+from txguard.streaming.job import BatchwiseJob
 
 
-class AlertForwarder(StreamJob):
+class AlertForwarder(BatchwiseJob):
     """Publishes a stream of alerts as JSON messages. After a stop, none is lost."""
 
     def __init__(self, spark: SparkSession, folder: str, destination: Topic) -> None:
@@ -19,3 +24,17 @@ class AlertForwarder(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.destination.publish(batch, self.batch_label(batch_id))
+
+
+def forward_ledger(ledgers: ParquetLedgers, folder: str, topic: Topic, **trigger: Any) -> None:
+    """Forward the alerts of all who book into ``ledgers``; start again to take in a new detector.
+
+    Each source has a query of its own, because a checkpoint fixes a query's sources for good.
+    """
+    with ExitStack() as stack:
+        queries = []
+        for source, alerts in ledgers.streams(ALERTS).items():
+            forwarder = AlertForwarder(ledgers.spark, f"{folder}/{source}", topic)
+            queries.append(stack.enter_context(forwarder.running(alerts, **trigger)))
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]

@@ -2,30 +2,44 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txguard.sources import files
 from txguard.sources.scratch import temporary_tables
+from txguard.sources.sink_tables import SinkTable
+from txguard.streaming.checkpoints import committed_batches
+from txguard.streaming.progress import Progress, ProgressListener, ProgressLog
 
 _COALESCE_CACHED_RESULTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_Running = AbstractContextManager[StreamingQuery]
+
+
+def checkpoint_in(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
+def progress_in(folder: str) -> str:
+    return f"{folder}/progress"
+
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint, state and tables live in one shared ``folder``.
+    """A streaming query whose checkpoint, progress and tables live in one shared ``folder``.
 
-    Starting a job again on the same folder resumes it. Spark may then repeat the last batch, so
-    ``process`` must give the same result when called twice with the same batch id.
+    Starting a job again on the same folder resumes it.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self.progress = ProgressLog(spark, progress_in(folder))
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job. By default its one input, unchanged."""
@@ -33,49 +47,98 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the outcome of one micro-batch of ``plan``."""
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the rows of ``plan`` go."""
+
+    def report(self, progress: Progress) -> None:
+        """Called after each batch is committed."""
+        self.progress.record(progress)
+
+    def running(self, *streams: DataFrame, **trigger: Any) -> _Running:
+        """Run the query during the block. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        rows = self.plan(*streams)
+        self._recover(rows)
+        return self._started(rows, self.sink(rows), trigger)
+
+    def run(self, *streams: DataFrame, **trigger: Any) -> None:
+        """Run the query until it ends, which only an ``availableNow`` trigger does by itself."""
+        with self.running(*streams, **trigger) as query:
+            query.awaitTermination()
+
+    def pinned(self, setting: str, choose: Callable[[], object]) -> str:
+        """A value that is chosen once per folder, and read back after every restart."""
+        return files.pinned(self.spark, f"{self.folder}/{setting}.txt", choose)
+
+    @cached_property
+    def name(self) -> str:
+        """Tells this job from others in a destination that outlives its checkpoint."""
+        return self.pinned("name", lambda: uuid.uuid4().hex[:12])
+
+    def _recover(self, rows: DataFrame) -> None:
+        """Mend what a stop has left that resuming the query would not."""
+
+    @contextmanager
+    def _started(
+        self, rows: DataFrame, writer: DataStreamWriter, trigger: Mapping[str, Any]
+    ) -> Iterator[StreamingQuery]:
+        name = f"{type(self).__name__}-{self.name}"
+        writer = writer.outputMode(self.output_mode).queryName(name)
+        writer = writer.trigger(**trigger) if trigger else writer
+        listener = ProgressListener(rows.sparkSession, name, self.report)
+        try:
+            query = writer.start(checkpointLocation=checkpoint_in(self.folder))
+            try:
+                yield query
+            finally:
+                query.stop()
+                listener.wait()
+        finally:
+            listener.close()
+
+
+class FileSinkJob(StreamJob):
+    """A job whose whole work is in its plan, and whose rows are appended to one ``output``."""
 
-    def start(
-        self,
-        *streams: DataFrame,
-        after_batch: Callable[[int], None] = lambda batch_id: None,
-        **trigger: Any,
-    ) -> StreamingQuery:
-        """Start the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+    output: SinkTable
 
-        ``after_batch`` runs before the batch is committed, so it must be repeatable too.
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return self.output.writer(rows)
+
+    def _recover(self, rows: DataFrame) -> None:
+        """Run a batch again, without writing, if the sink has committed it but not the checkpoint.
+
+        The sink would skip it unread, so it would neither be counted nor move the watermark.
         """
+        finished = committed_batches(self.spark, checkpoint_in(self.folder))
+        if self.output.has_batch(max(finished, default=-1) + 1):
+            with self._started(rows, rows.writeStream.format("noop"), {"once": True}) as query:
+                query.awaitTermination()
+
+
+class BatchwiseJob(StreamJob):
+    """A job that treats each micro-batch as a table.
+
+    After a restart Spark may repeat the last batch, so ``process`` must give the same result when
+    called twice with the same batch id. So must ``after_batch``, which runs before the commit.
+    """
+
+    after_batch: Callable[[int], None] | None = None
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the outcome of one micro-batch of ``plan``."""
 
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             # Lets cached results shrink to the batch's size. The session is the query's own copy.
             batch.sparkSession.conf.set(_COALESCE_CACHED_RESULTS, "true")
             with temporary_tables(self.spark):
                 self.process(batch, batch_id)
-            after_batch(batch_id)
+            if self.after_batch:
+                self.after_batch(batch_id)
 
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
-        writer = writer.trigger(**trigger) if trigger else writer
-        writer = writer.foreachBatch(run_batch)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return rows.writeStream.foreachBatch(run_batch)
 
     def batch_label(self, batch_id: int) -> str:
-        """Names a batch in a destination outside ``folder``.
-
-        Such destinations outlive checkpoints, and a new job's batch 0 must not be taken there for
-        a retry of an old job's.
-        """
-        return f"{self._name}-{batch_id}"
-
-    def pinned(self, setting: str, choose: Callable[[], object]) -> str:
-        """A value that is chosen once per folder, and read back after every restart."""
-        path = f"{self.folder}/{setting}.txt"
-        value = files.read_text(self.spark, path)
-        if not value:
-            value = str(choose())
-            files.write_text(self.spark, path, value)
-        return value
-
-    @cached_property
-    def _name(self) -> str:
-        return self.pinned("name", lambda: uuid.uuid4().hex[:12])
+        """Names a batch outside ``folder``, where a new job's batch 0 is no retry of another's."""
+        return f"{self.name}-{batch_id}"

@@ -4,10 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructType, TimestampType
 
 from txguard.functions.instants import micros_between, shifted, utc_date
-from txguard.functions.rules import LATE, verdict
 from txguard.operators.classify import classify
 from txguard.schemas import (
     RECEIVED_TRANSACTION,
@@ -19,8 +18,7 @@ from txguard.schemas import (
 from txguard.session import persisted, run_together
 from txguard.settings import Rules, StreamTiming
 from txguard.sources.batch_tables import AppendTable, VersionedTable
-from txguard.streaming.job import StreamJob
-from txguard.streaming.user_memory import UserMemory
+from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.watermark import Watermark
 
 LATE_ROW = StructType(
@@ -29,10 +27,9 @@ LATE_ROW = StructType(
         *schema_of(batch_date=DateType(), watermark_ts=TimestampType(), behind_us=LongType()),
     ]
 )
-LIVE_VERDICT = schema_of(txn_id=LongType(), live_verdict=StringType())
 
 
-class _WatermarkJob(StreamJob):
+class _WatermarkJob(BatchwiseJob):
     """A job that carries the watermark, and the transactions it still needs, to the next batch."""
 
     def __init__(self, spark: SparkSession, folder: str, timing: StreamTiming) -> None:
@@ -141,43 +138,3 @@ class EventTimeDetector(_WatermarkJob):
         carried, watermark = self._before(next_batch)
         waiting = classify(carried, self.rules).where(~watermark.has_passed())
         self.verdicts.append(waiting, next_batch)
-
-
-class UserTracker(StreamJob):
-    """Keeps only the detector's memory: who was last seen where, until they fall idle."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, timing: StreamTiming = StreamTiming()
-    ) -> None:
-        super().__init__(spark, folder)
-        self.timing = timing
-        self.memory = UserMemory(spark, f"{folder}/state", timing)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.memory.before(batch_id)
-        advanced = before.watermark.advanced_by(batch, self.timing.watermark_delay)
-        self.memory.update(batch_id, before, batch, advanced)
-
-
-class ShadowDetector(UserTracker):
-    """Records what the live detector would say about each transaction, and books nothing."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: Rules = Rules(),
-        timing: StreamTiming = StreamTiming(),
-    ) -> None:
-        super().__init__(spark, folder, timing)
-        self.rules = rules
-        self.verdicts = AppendTable(spark, f"{folder}/verdicts", LIVE_VERDICT)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        def record() -> None:
-            before = self.memory.before(batch_id)
-            judged = before.judge(batch, self.rules).select("txn_id", verdict())
-            late = before.late(batch).select("txn_id", F.lit(LATE))
-            self.verdicts.append(judged.union(late).toDF(*LIVE_VERDICT.names), batch_id)
-
-        run_together(self.spark, record, partial(super().process, batch, batch_id))

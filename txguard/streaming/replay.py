@@ -3,15 +3,21 @@
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.instants import DAY, period_number
-from txguard.session import run_together
+from txguard.session import run_together, with_settings
 from txguard.sources import files
-from txguard.streaming.job import StreamJob
+from txguard.streaming.job import BatchwiseJob, StreamJob
 
 _DELIVERY = "delivery"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_KEPT_BATCHES = "spark.sql.streaming.minBatchesToRetain"
+
+# For each period, the folders to move and where to.
+_Moves = list[list[tuple[str, str]]]
 
 
 @dataclass(frozen=True)
@@ -25,33 +31,57 @@ class Recording:
 def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> None:
     """Run ``job`` over the recordings, with one micro-batch per period of arrival time.
 
-    A period's files are moved into the stream's inbox as the last step of the batch before, when
-    the stream is not looking for files. So no batch sees half a period, even where moving is not
-    atomic, and a batch that is retried finishes its move. Called again after a stop, it resumes.
+    There are no batches in between, so timers fire with the next period, and the checkpoint keeps
+    them all. Called again after a stop, a replay resumes.
     """
     spark = job.spark
     homes = [f"{job.folder}/replay/{number}" for number in range(len(recordings))]
     run_together(spark, *(partial(_stage, *pair, every) for pair in zip(recordings, homes)))
-    staged = (files.list_names(spark, f"{home}/pending", f"{_DELIVERY}=") for home in homes)
+    folders = (f"{home}/{name}" for home in homes for name in ("pending", "inbox"))
+    staged = (files.list_names(spark, folder, f"{_DELIVERY}=") for folder in folders)
     periods = sorted(set().union(*staged), key=lambda name: int(name.partition("=")[2]))
+    moves = [[(f"{home}/pending/{p}", f"{home}/inbox/{p}") for home in homes] for p in periods]
 
-    def deliver(batch_id: int) -> None:
-        for period in periods[batch_id : batch_id + 1]:
-            for home in homes:
-                _move_files(spark, f"{home}/pending/{period}", f"{home}/inbox/{period}")
-
+    kept_batches = max(len(periods), int(spark.conf.get(_KEPT_BATCHES)))
+    session = with_settings(spark, {_EMPTY_BATCHES: False, _KEPT_BATCHES: kept_batches})
     streams = [
-        spark.readStream.schema(recording.rows.schema)
+        session.readStream.schema(recording.rows.schema)
         .option("recursiveFileLookup", True)
         .parquet(f"{home}/inbox")
         for recording, home in zip(recordings, homes)
     ]
+    drive = _deliver_within_batches if isinstance(job, BatchwiseJob) else _deliver_between_batches
+    drive(job, streams, moves)
+
+
+def _deliver_within_batches(job: BatchwiseJob, streams: list[DataFrame], moves: _Moves) -> None:
+    """A period's files are moved as the last step of the batch before, when nothing is listed.
+
+    So no batch sees half a period, even where moving is not atomic, and a retry finishes its move.
+    """
+
+    def deliver(batch_id: int) -> None:
+        for source, target in chain(*moves[batch_id : batch_id + 1]):
+            _move_files(job.spark, source, target)
+
     deliver(0)
-    query = job.start(*streams, after_batch=lambda batch_id: deliver(batch_id + 1))
-    try:
+    job.after_batch = lambda batch_id: deliver(batch_id + 1)
+    with job.running(*streams) as query:
+        query.processAllAvailable()
+
+
+def _deliver_between_batches(job: StreamJob, streams: list[DataFrame], moves: _Moves) -> None:
+    """A file sink runs no code in a batch, so each period's folder is renamed while it is idle.
+
+    That must happen in one step, as it does on HDFS, local disks and hierarchical object stores.
+    """
+    with job.running(*streams) as query:
         query.processAllAvailable()
-    finally:
-        query.stop()
+        for period in moves:
+            for source, target in period:
+                if files.exists(job.spark, source):
+                    files.move(job.spark, source, target)
+            query.processAllAvailable()
 
 
 def _stage(recording: Recording, home: str, every: timedelta) -> None:

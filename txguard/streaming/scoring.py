@@ -1,45 +1,106 @@
 """Scoring live transactions with a saved model."""
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType, TimestampType
 
-from txguard.models.behaviour import ARRIVAL_ORDER, HABIT, updated_habits, with_behaviour
+from txguard.models.behaviour import ARRIVAL_ORDER, HABIT, log_amount, with_behaviour
 from txguard.models.fraud_score import FraudModel
-from txguard.schemas import schema_of
-from txguard.session import persisted, run_together
-from txguard.sources.batch_tables import AppendTable, UpsertTable
-from txguard.streaming.job import StreamJob
+from txguard.schemas import RECEIVED_TRANSACTION, schema_of
+from txguard.sources.batch_tables import AppendTable
+from txguard.sources.scratch import materialize
+from txguard.streaming.job import BatchwiseJob
 
 SCORE_ROW = schema_of(
     txn_id=LongType(), user_id=StringType(), received_at=TimestampType(), score=DoubleType()
 )
 
-_HABIT_KEY = ["user_id", "location"]
+# A habit as the state store has it. The last three fields are those of its latest arrival.
+_STORED_HABIT = schema_of(
+    location=StringType(),
+    rows=LongType(),
+    log_amounts=DoubleType(),
+    received_us=LongType(),
+    txn_id=LongType(),
+    event_us=LongType(),
+)
+_USER_HABIT = StructType([HABIT["user_id"], *_STORED_HABIT])
 
 
-class LiveScorer(StreamJob):
+class LiveScorer(BatchwiseJob):
     """Scores bookable transactions that come in order of arrival, exactly as a batch run would.
 
-    A batch reads the habits of its own users alone, and writes only those that it changed.
+    Each user's habits are in Spark's state store, so a batch reads and writes those of its own
+    users alone, however many batches came before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
         self.model = FraudModel.load(model_path)
-        self.habits = UpsertTable(spark, f"{folder}/habits", HABIT, _HABIT_KEY, owner="user_id")
         self.scores = AppendTable(spark, f"{folder}/scores", SCORE_ROW)
 
+    def plan(self, *streams: DataFrame) -> DataFrame:
+        transactions = super().plan(*streams).select(*RECEIVED_TRANSACTION.names)
+        return transactions.unionByName(earlier_habits(transactions), allowMissingColumns=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        nearby = self.habits.versions(batch_id, self.habits.cells_of(batch))
-        own = nearby.join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        with persisted(self.habits.newest(own)) as habits:
+        stored, is_habit = materialize(batch, "batch"), F.isnotnull("rows")
+        transactions = stored.where(~is_habit).select(*RECEIVED_TRANSACTION.names)
+        habits = stored.where(is_habit).select(*HABIT.names)
+        rows = with_behaviour(transactions, ARRIVAL_ORDER, habits)
+        self.scores.append(self.model.score(rows), batch_id)
+
+
+def earlier_habits(transactions: DataFrame) -> DataFrame:
+    """For each batch of a stream, the habits that its users had before it.
+
+    Rows are summed up per Arrow batch ahead of the shuffle, so a hot wallet's state sees few.
+    """
+    names = _USER_HABIT.names
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = ["received_us", "txn_id", "event_us"]
+        totals = [("rows", "sum"), ("log_amounts", "sum"), *((name, "last") for name in latest)]
+        for batch in batches:
+            ordered = pa.table(batch).sort_by([(name, "ascending") for name in latest])
+            habits = ordered.group_by(["user_id", "location"], use_threads=False).aggregate(totals)
+            yield from habits.rename_columns(names).to_batches()
 
-            def score() -> None:
-                rows = with_behaviour(batch, ARRIVAL_ORDER, habits)
-                self.scores.append(self.model.score(rows), batch_id)
+    def recall(
+        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        earlier = [tuple(habit) for habit in state.get[0]] if state.exists else []
+        habits = {habit[0]: habit for habit in earlier}
+        for frame in frames:
+            for _, place, rows, log_amounts, *latest in frame.to_numpy(object).tolist():
+                _, old_rows, old_log_amounts, *old_latest = habits.get(place, (place, 0, 0.0))
+                sums = old_rows + rows, old_log_amounts + log_amounts
+                habits[place] = place, *sums, *max(old_latest, latest)
+        state.update((list(habits.values()),))
+        if earlier:
+            yield pd.DataFrame([key + habit for habit in earlier], columns=names, dtype=object)
 
-            touched = batch.select(*_HABIT_KEY).distinct()
-            changed = updated_habits(batch, habits.join(touched, _HABIT_KEY, "left_semi"))
-            run_together(self.spark, score, partial(self.habits.upsert, changed, batch_id))
+    own = {
+        "rows": F.lit(1).cast("long"),
+        "log_amounts": log_amount(),
+        "received_us": F.unix_micros("received_at"),
+        "event_us": F.unix_micros("event_ts"),
+    }
+    by_user = (
+        transactions.withColumns(own)
+        .select(*names)
+        .mapInArrow(summarize, _USER_HABIT)
+        .groupBy("user_id")
+    )
+    state = schema_of(habits=ArrayType(_STORED_HABIT))
+    recalled = by_user.applyInPandasWithState(
+        recall, _USER_HABIT, state, "append", GroupStateTimeout.NoTimeout
+    )
+    times = {"received_at": "received_us", "event_ts": "event_us"}
+    timed = recalled.withColumns({name: F.timestamp_micros(us) for name, us in times.items()})
+    return timed.select(*HABIT.names)

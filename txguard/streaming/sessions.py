@@ -24,7 +24,7 @@ from txguard.schemas import MONEY_TOTAL, schema_of
 from txguard.session import persisted
 from txguard.settings import StreamTiming
 from txguard.sources.batch_tables import UpsertTable
-from txguard.streaming.job import StreamJob
+from txguard.streaming.job import BatchwiseJob
 
 SESSION_ROW = schema_of(
     user_id=StringType(),
@@ -40,7 +40,7 @@ SESSION_ROW = schema_of(
 _BOUNDS = ["first_ts", "last_ts"]
 
 
-class UserSessions(StreamJob):
+class UserSessions(BatchwiseJob):
     """Merges each batch of bookable transactions into the sessions that it touches."""
 
     def __init__(

@@ -1,94 +1,99 @@
-"""What a live detector remembers between batches: each active user's last row, and the watermark.
+"""A lag over a stream: each active user's last payment is kept in Spark's state store.
 
-The memory is a Parquet table rather than keyed operator state. ``applyInPandasWithState`` would
-hand all of a wallet's rows to one Python call, whereas a table is read and carried forward by
-the same sliced lag that batch jobs use, or by a pre-aggregated group-by where nothing is judged.
-It can also be queried, and seeded from the ledgers when a checkpoint is lost.
+Grouping the rows by user would hand a hot wallet's whole batch to one task. Instead:
+
+1. The batch is range-partitioned by user, time and id, and cut into slices of even size.
+2. The keyed state sees one row per user and slice. It tells each slice the row before it, keeps
+   the last, and sets the event-time timer at which the user is forgotten.
+3. Each slice does its own lag, starting from those replies.
+
+A batch thus reads and writes the state of its own users only. Each task holds its even share of
+the batch in memory, so give the source a batch limit where a backlog can build up.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from txguard.functions.instants import MILLISECOND, period_start, shifted
-from txguard.operators.classify import EVENT_ORDER, continue_from_state, new_verdicts
-from txguard.operators.user_state import last_seen
-from txguard.schemas import USER_STATE
-from txguard.settings import Rules, StreamTiming
-from txguard.sources.batch_tables import VersionedTable
-from txguard.streaming.watermark import Watermark
-
-
-@dataclass(frozen=True)
-class Recollection:
-    """The memory as it stood before a batch."""
-
-    users: DataFrame
-    watermark: Watermark
-
-    def on_time(self, transactions: DataFrame) -> DataFrame:
-        return transactions.where(~self.watermark.has_passed())
-
-    def late(self, transactions: DataFrame) -> DataFrame:
-        return transactions.where(self.watermark.has_passed())
-
-    def histories(self, transactions: DataFrame) -> DataFrame:
-        """What is remembered of each user, followed by their rows that are on time."""
-        return continue_from_state(self.on_time(transactions), self.users)
-
-    def judge(self, transactions: DataFrame, rules: Rules) -> DataFrame:
-        """Verdicts for the rows that are on time, in event order within the batch."""
-        return new_verdicts(self.histories(transactions), rules)
-
-
-class UserMemory:
-    """One version per batch. ``initial_state`` is copied once, so that retries see the same."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        timing: StreamTiming,
-        initial_state: DataFrame | None = None,
-    ) -> None:
-        self._table = VersionedTable(spark, path, USER_STATE)
-        self._initial = VersionedTable(spark, f"{path}/initial", USER_STATE)
-        self._timing = timing
-        if initial_state is not None and self._initial.latest_version() < 0:
-            self._initial.write(0, initial_state)
-
-    def before(self, batch_id: int) -> Recollection:
-        if batch_id == 0:
-            return Recollection(self._initial.read(), Watermark())
-        users, values = self._table.load(batch_id - 1)
-        return Recollection(users, Watermark(values["watermark_us"]))
-
-    def update(
-        self, batch_id: int, before: Recollection, transactions: DataFrame, watermark: Watermark
-    ) -> None:
-        """Remember each user's last row of the batch, and forget those idle past ``watermark``.
-
-        The batch's row replaces the remembered one even if it is dated earlier.
-        """
-        remembered = before.users.select(
-            "user_id",
-            F.col("last_event_ts").alias("event_ts"),
-            F.col("last_location").alias("location"),
-            F.lit(False).alias("is_new"),
-        )
-        arrived = before.on_time(transactions).withColumn("is_new", F.lit(True))
-        rows = arrived.unionByName(remembered, allowMissingColumns=True)
-        self.replace(batch_id, last_seen(rows, order=["is_new", *EVENT_ORDER]), watermark)
-
-    def replace(self, batch_id: int, users: DataFrame, watermark: Watermark) -> None:
-        """Remember only ``users``, less those idle past ``watermark``."""
-        active = users.where(~watermark.is_beyond(self._expiry()))
-        self._table.write(batch_id, active, watermark_us=watermark.epoch_us)
-
-    def read(self) -> DataFrame:
-        """Who is remembered now, with the event time at which each will be forgotten."""
-        return self._table.read().withColumn("expires_at", self._expiry())
-
-    def _expiry(self) -> Column:
-        return shifted(period_start("last_event_ts", MILLISECOND), self._timing.idle_timeout)
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
+
+from txguard.functions.instants import MILLISECOND, interval, shifted
+from txguard.operators.classify import EVENT_ORDER
+from txguard.schemas import schema_of
+from txguard.settings import StreamTiming
+from txguard.streaming import slices
+
+SLICE_ROWS = 50_000
+
+# Times are microseconds, because pandas cannot hold every date that a message may carry.
+STATE = schema_of(event_us=LongType(), location=StringType(), received_us=LongType())
+
+_ADDED = schema_of(is_late=BooleanType(), prev_ts=TimestampType(), prev_location=StringType())
+
+
+def with_remembered_previous(
+    transactions: DataFrame,
+    timing: StreamTiming = StreamTiming(),
+    saved: DataFrame | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Add ``is_late``, ``prev_ts`` and ``prev_location`` to a stream of bookable transactions.
+
+    A user's rows follow each other by batch, event time and id, so an older row in a later batch
+    still becomes the previous one. A row is late if it is at or before Spark's watermark, which
+    starts once it is past the epoch. A late row neither has nor becomes a previous row, and a row
+    without a user and a time just passes through.
+
+    ``saved`` is a stream of ``USER_STATE`` that arrives in the first batch, and precedes its rows.
+    """
+    replies = _recall(_cut(transactions, slice_rows), timing, saved)
+    schema = StructType([*transactions.schema, *_ADDED]).toNullable()
+    in_arrow = to_arrow_schema(schema)
+    return replies.groupBy("slice").applyInArrow(lambda one: slices.stitch(one, in_arrow), schema)
+
+
+def track_users(transactions: DataFrame, timing: StreamTiming = StreamTiming()) -> DataFrame:
+    """Keep the same state without judging any row. The stream's output is of no further use."""
+    tails = _cut(transactions, SLICE_ROWS).where(F.isnull("parcel"))
+    return _recall(tails, timing)
+
+
+def _recall(cut: DataFrame, timing: StreamTiming, saved: DataFrame | None = None) -> DataFrame:
+    """The stateful step, from ``slices.TAIL_OR_PARCEL`` to ``slices.REPLY``."""
+    rows = cut.withWatermark("event_ts", interval(timing.watermark_delay))
+    # Spark drops a row whose watermarked column is late. That role goes to one which never is.
+    watermarked = rows.schema["event_ts"].metadata
+    if saved is not None:
+        pairs = saved.dropna().toDF("user_id", "event_ts", "location")
+        rows = rows.unionByName(pairs.withColumn("slice", F.lit(-1)), allowMissingColumns=True)
+    tail = F.struct(
+        "slice",
+        F.unix_micros("event_ts").alias("event_us"),
+        "location",
+        F.unix_micros("received_at").alias("received_us"),
+        F.unix_millis(shifted("newest_ts", -timing.watermark_delay)).alias("coming_watermark_ms"),
+    )
+    # Every column costs a conversion to pandas per user, so the function is given few.
+    keyed = rows.select(
+        "user_id",
+        F.when(F.isnull("user_id"), rows.slice).alias("parcel_slice", metadata=watermarked),
+        F.coalesce("parcel", F.to_json(tail).cast("binary")).alias("body"),
+    )
+    idle_ms = timing.idle_timeout // MILLISECOND
+
+    def recall(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        return slices.recall(key, frames, state, idle_ms)
+
+    return keyed.groupBy("user_id", "parcel_slice").applyInPandasWithState(
+        recall, from_arrow_schema(slices.REPLY), STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def _cut(transactions: DataFrame, slice_rows: int) -> DataFrame:
+    ranges = transactions.repartitionByRange("user_id", *EVENT_ORDER)
+    schema = from_arrow_schema(slices.TAIL_OR_PARCEL)
+    return ranges.mapInArrow(partial(slices.cut, slice_rows=slice_rows), schema)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import HOUR, micros, utc_date
+from txguard.functions.instants import HOUR, interval, utc_date
 from txguard.functions.money import to_cents, total
 from txguard.functions.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 from txguard.operators.sessions import union_of
 from txguard.schemas import MONEY_TOTAL, schema_of
 from txguard.session import persisted, run_together
 from txguard.sources.batch_tables import UpsertTable
-from txguard.streaming.job import StreamJob
+from txguard.streaming.job import BatchwiseJob
 
 CATEGORY_HOUR = schema_of(
     window_start=TimestampType(),
@@ -43,7 +43,7 @@ USER_WINDOW = schema_of(
 _USER_WINDOW_KEY = ["user_id", "window_start"]
 
 
-class CategoryHours(StreamJob):
+class CategoryHours(BatchwiseJob):
     """Alert counts and money per hour and merchant category, from a stream of alerts.
 
     The counts live in Spark's state store, which gains one row per category and hour.
@@ -58,7 +58,7 @@ class CategoryHours(StreamJob):
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         alerts, reason = super().plan(*streams), F.col("fraud_reason")
-        return alerts.groupBy(F.window("timestamp", _interval(HOUR)), "merchant_category").agg(
+        return alerts.groupBy(F.window("timestamp", interval(HOUR)), "merchant_category").agg(
             F.count("*").alias("fraud_attempts"),
             F.count_if(reason == IMPOSSIBLE_TRAVEL).alias("travel_alerts"),
             F.count_if(reason == HIGH_VALUE).alias("high_value_alerts"),
@@ -69,7 +69,7 @@ class CategoryHours(StreamJob):
         self.table.upsert(batch.withColumn("window_start", F.col("window.start")), batch_id)
 
 
-class UserBursts(StreamJob):
+class UserBursts(BatchwiseJob):
     """The sliding windows in which a user made at least ``min_count`` bookable transactions.
 
     Any window may still grow, so all are kept: in ``counts``, a table by date and user bucket
@@ -110,7 +110,7 @@ class UserBursts(StreamJob):
                 )
 
     def _count(self, transactions: DataFrame) -> DataFrame:
-        window = F.window("event_ts", _interval(self.length), _interval(self.slide))
+        window = F.window("event_ts", interval(self.length), interval(self.slide))
         counts = transactions.groupBy("user_id", window).agg(
             F.count("*").alias("txn_count"),
             F.collect_set("location").alias("locations"),
@@ -118,7 +118,3 @@ class UserBursts(StreamJob):
         )
         place = {"window_start": F.col("window.start"), "window_date": utc_date("window.start")}
         return counts.withColumns(place).drop("window")
-
-
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
