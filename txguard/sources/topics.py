@@ -1,6 +1,7 @@
 """Message transports: a Kafka topic, or a folder of Parquet files with the same records.
 
 Both are read as streams of ``schemas.MESSAGE`` and publish rows of ``message_id`` and ``payload``.
+Without a limit, a micro-batch takes all that is waiting, which after an outage may be too much.
 """
 
 from collections.abc import Mapping
@@ -20,6 +21,9 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms"
 # A message id is the partition followed by this many bits of offset, so a replay keeps it.
 OFFSET_BITS = 48
 
+# A folder's batches are made of whole files, so files are a fraction of the batch limit.
+_FILES_PER_BATCH = 8
+
 
 class Topic(Protocol):
     """``batch`` names a delivery, so that a transport which can will recognise its retry."""
@@ -36,13 +40,16 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str = "transactions"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_messages: int | None = None
 
     def read_options(self) -> dict[str, str]:
         """A new stream starts at the latest offsets; a resumed one where its checkpoint says."""
+        limit = {"maxOffsetsPerTrigger": str(self.max_messages)} if self.max_messages else {}
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "latest",
+            **limit,
             **self.options,
         }
 
@@ -65,9 +72,21 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """Stands in for a topic with one partition, whose offsets are the unique message ids."""
+    """Stands in for a topic with one partition, whose offsets are the unique message ids.
+
+    A stream takes the oldest files first, up to ``max_messages`` or ``max_bytes`` per batch. It
+    cannot split a file. So give publishers the same ``max_messages``, which keeps their files
+    small enough. A file that is over ``max_bytes`` makes a batch of its own.
+    """
 
     path: str
+    max_messages: int | None = None
+    max_bytes: int | None = None
+
+    def __post_init__(self) -> None:
+        limits = [limit for limit in (self.max_messages, self.max_bytes) if limit is not None]
+        if len(limits) > 1 or min(limits, default=1) < 1:
+            raise ValueError("give at most one batch limit, of at least 1")
 
     def create(self, spark: SparkSession) -> None:
         """Make the folder, so that it can be read before anything is published."""
@@ -75,7 +94,12 @@ class MessageFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        if self.max_messages:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch(spark))
+        if self.max_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes)
+        # By default a file is ignored for good if it is dated a week before the newest one taken.
+        return reader.option("maxFileAge", "36500d").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, MESSAGE)
@@ -93,7 +117,20 @@ class MessageFolder:
         records = messages.withColumns(
             {name: value for name, value in defaults.items() if name not in messages.columns}
         )
-        records.select(*MESSAGE.names).write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        writer = records.select(*MESSAGE.names).write.option("maxRecordsPerFile", self._file_size())
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+
+    def _file_size(self) -> int:
+        """The most messages that a published file may have; 0 for any number."""
+        return max(self.max_messages // _FILES_PER_BATCH, 1) if self.max_messages else 0
+
+    def _files_per_batch(self, spark: SparkSession) -> int:
+        """Goes by the largest waiting file too. Only the files' footers are read to find it."""
+        stored = spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+        (largest,) = stored.groupBy("_metadata.file_path").count().agg(F.max("count")).first()
+        if (largest or 0) > self.max_messages:
+            raise ValueError(f"{self.path} has a file of {largest} messages, over the batch limit")
+        return self.max_messages // max(largest or 0, self._file_size())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
