@@ -19,6 +19,7 @@ from tests.support import (
     records,
 )
 from txguard.schemas import ALERT_ROW, ALERTS, TEXT_LIMITS, VALIDATED, schema_of
+from txguard.session import with_settings
 from txguard.sources import scratch
 from txguard.sources.batch_tables import UpsertTable, VersionedTable
 from txguard.sources.jdbc import Database, scratch_table
@@ -122,6 +123,34 @@ def test_warehouse_lookups_read_little(spark, folder, alerts):
     assert warehouse.between(at("00:00", day=1), at("00:00", day=2)).count() == 20
 
 
+def test_a_user_lookup_opens_one_bucket_in_any_session(spark, folder, alerts):
+    loader = Warehouse(spark, f"{folder}/it's here", buckets=4)
+    for ledger in (ALERTS, VALIDATED):
+        loader.load(ledger, alerts.where("id < 10"))
+        assert loader.of_user("U1").count() == 2 + 6 * (ledger == VALIDATED)
+        loader.load(ledger, alerts)
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")
+
+    warehouse = Warehouse(spark, loader.folder)
+    assert physical_plan(warehouse.of_user("U1")).count("SelectedBucketsCount: 1 out of 4") == 2
+    assert "Exchange" not in physical_plan(warehouse.bucketed(ALERTS).groupBy("user_id").count())
+    (bucket,) = spark.sql("SELECT pmod(hash('U1'), 4)").first()
+    others = [file for file in data_files(folder) if f"_{bucket:05}." not in file.name]
+    for file in others:
+        file.write_bytes(b"deliberately corrupted for this test")
+    assert others and warehouse.of_user("U1").count() == 12
+
+
+def test_a_hot_user_is_written_by_several_tasks(spark, folder):
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [ledger_row(n, "hot" if n % 3 else f"U{n}", "10:00") for n in range(3000)]
+    warehouse = Warehouse(session, folder)
+    warehouse.load(VALIDATED, frame(session, rows, ALERT_ROW))
+    assert max(pq.read_metadata(file).num_rows for file in data_files(folder)) < 750
+    assert warehouse.of_user("hot").count() == 2000
+
+
 def test_upserts_show_each_key_as_of_its_last_batch(spark, folder):
     table = UpsertTable(
         spark, folder, schema_of(id=LongType(), value=LongType(), day=DateType()), ["id"], "day"
