@@ -88,6 +88,42 @@ def test_drill_compact_reconcile_and_repair(spark, folder, run, capsys):
     assert MessageFolder(f"{folder}/repaired/released").read(spark).isEmpty()
 
 
+def test_archive_hand_over_and_retire(spark, folder, run, capsys):
+    run("generate --count 60 --start 2026-05-10T10:00 --messages @/topic --max-messages 40")
+    run("archive --messages @/topic --max-messages 40 --archive @/raw --checkpoint @/drain --once")
+    run("backfill --messages @/raw --days 2000-01-01 2999-01-01 --ledgers @/rebuilt")
+    assert ParquetLedgers(spark, f"{folder}/rebuilt").history().count() == 60
+
+    run("detect --messages @/topic --ledgers @/live --checkpoint @/job --once")
+    run("progress --checkpoint @/job")
+    assert "applyInPandasWithState" in capsys.readouterr().out
+    run("export-state --checkpoint @/job --output @/state")
+    run("export-unbooked --ledgers @/live --checkpoint @/job --output @/unbooked")
+    live = ParquetLedgers(spark, f"{folder}/live")
+    users = live.history().select("user_id").distinct()
+    assert spark.read.parquet(f"{folder}/state").count() == users.count()
+    assert spark.read.parquet(f"{folder}/unbooked/late").isEmpty()
+    with pytest.raises(SystemExit, match="no finished batch"):
+        run("export-state --checkpoint @/typo --output @/nothing")
+
+    alerts = live.read("fraud_alerts").count()
+    run("retire --ledgers @/live --archive @/old --before 2999-01-01")
+    run("report --ledgers @/live --reports @/reports")
+    assert live.history().isEmpty() and fraud_attempts(f"{folder}/reports") == alerts > 0
+
+
+def test_reviews_and_warehouse_sync(spark, folder, run, awkward_dir, capsys):
+    run(f"query classify_transactions --data {awkward_dir} --output @/judged")
+    outcomes = f"--outcomes {awkward_dir}/fraud_labels.parquet"
+    run(f"post-reviews --judged @/judged {outcomes} --journal @/journal")
+    assert "amount_after" in capsys.readouterr().out
+    database = f"--jdbc-url {new_database_url()}"
+    run(f"merge --table {awkward_dir}/wallet_txns.parquet {database}")
+    run(f"sync-warehouse {database} --warehouse @/warehouse --buckets 2 --reports @/reports")
+    copied = Warehouse(spark, f"{folder}/warehouse").read("fraud_alerts")
+    assert fraud_attempts(f"{folder}/reports") == copied.count() > 0
+
+
 def test_a_mistyped_ledger_folder_does_not_zero_the_reports(run, folder):
     with pytest.raises(SystemExit, match="neither ledger"):
         run("report --ledgers @/typo --reports @/reports")

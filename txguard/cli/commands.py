@@ -13,10 +13,19 @@ from txguard import schemas
 from txguard.cli import options
 from txguard.cli.options import OptionSet, option
 from txguard.functions.instants import instant
-from txguard.jobs import compaction, loading, quarantine_repair, reconciliation, repairs
+from txguard.jobs import (
+    compaction,
+    loading,
+    quarantine_repair,
+    reconciliation,
+    repairs,
+    retention,
+    warehouse_sync,
+)
 from txguard.jobs.drill import run_drill
 from txguard.jobs.end_to_end import detect_and_report
 from txguard.jobs.reporting import Reports
+from txguard.jobs.reviews import ReviewJournal
 from txguard.jobs.running_totals import RunningTotals
 from txguard.operators import synthetic
 from txguard.operators.classify import bookable
@@ -25,14 +34,20 @@ from txguard.operators.user_state import last_booked
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.tables import read_table
 from txguard.sources.topics import MessageFolder
-from txguard.sources.warehouse import Warehouse
+from txguard.sources.warehouse import BUCKETS, Warehouse
+from txguard.streaming.archiving import MessageArchiver, archived_between
+from txguard.streaming.checkpoints import UserCheckpoint
 from txguard.streaming.detector import Detector
-from txguard.streaming.forwarding import AlertForwarder
+from txguard.streaming.forwarding import forward_ledger
+from txguard.streaming.job import checkpoint_in, progress_in
+from txguard.streaming.progress import ProgressLog
 
 Command = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[Command, tuple[OptionSet, ...]] = {}
 
+ARCHIVE = option("--archive", "folder of the archive")
+BUCKET_COUNT = option("--buckets", "per date, in a new warehouse", type=int, default=BUCKETS)
 CHECKPOINT = option("--checkpoint", "shared folder for the stream's progress, state and tables")
 FRAUD_SHARE = option("--fraud-share", "of all rows", type=float, default=synthetic.FRAUD_SHARE)
 MESSAGES = option("--messages", "folder of stored messages")
@@ -41,6 +56,7 @@ REPORTS = option("--reports", "folder of the report files")
 RUN_TIME = option("--run-time", "in UTC; now if omitted", type=datetime.fromisoformat, default=None)
 SEED = option("--seed", "the same seed gives the same rows", type=int, default=synthetic.SEED)
 TABLE = option("--table", "Parquet table of transactions")
+WAREHOUSE = option("--warehouse", "folder of the warehouse")
 
 
 def command(*option_sets: OptionSet) -> Callable[[Command], Command]:
@@ -69,7 +85,40 @@ def detect(spark: SparkSession, args: Namespace) -> None:
         state = read_table(spark, args.saved_state, schemas.USER_STATE)
     rules, timing = options.rules(args), options.timing(args)
     detector = Detector(spark, args.checkpoint, ledgers, rules, timing, initial_state=state)
-    detector.start(options.topic(args).stream(spark), **options.trigger(args)).awaitTermination()
+    detector.run(options.topic(args).stream(spark), **options.trigger(args))
+
+
+@command(
+    CHECKPOINT,
+    option("--output", "new folder for the table, which detect takes as --saved-state"),
+    option("--batch", "its number; the last if omitted", type=int, default=None),
+)
+def export_state(spark: SparkSession, args: Namespace) -> None:
+    """Write the users that a detector remembered after a batch, from its checkpoint alone."""
+    _memory(spark, args).export(args.output, args.batch)
+
+
+@command(options.add_ledgers, CHECKPOINT, option("--output", "new folder for the two tables"))
+def export_unbooked(spark: SparkSession, args: Namespace) -> None:
+    """Write a detector's late rows and its quarantine as the tables that merge and repair take."""
+    _memory(spark, args)
+    detector = Detector(spark, args.checkpoint, options.ledgers(spark, args))
+    detector.late().write.parquet(f"{args.output}/late")
+    detector.quarantine().write.parquet(f"{args.output}/quarantine")
+
+
+@command(CHECKPOINT)
+def progress(spark: SparkSession, args: Namespace) -> None:
+    """Print a stream's latest batches: the state rows held, evicted and dropped as late."""
+    figures = ProgressLog(spark, progress_in(args.checkpoint)).state()
+    figures.orderBy(F.desc("batch_id"), "operator").show(truncate=False)
+
+
+@command(options.add_topic, ARCHIVE, CHECKPOINT, options.add_trigger)
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Drain raw messages into a dated archive, from which backfill can replay them."""
+    waiting = options.topic(args, startingOffsets="earliest").stream(spark)
+    MessageArchiver(spark, args.checkpoint, args.archive).run(waiting, **options.trigger(args))
 
 
 @command(
@@ -106,10 +155,18 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(MESSAGES, PARQUET_LEDGERS, options.add_rules)
+@command(
+    MESSAGES,
+    PARQUET_LEDGERS,
+    options.add_rules,
+    option("--days", "an archive's first and last", type=date.fromisoformat, nargs=2, default=None),
+)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Parquet ledgers from stored messages, in pure event time."""
-    raw_messages = MessageFolder(args.messages).read(spark)
+    if args.days:
+        raw_messages = archived_between(spark, args.messages, *args.days)
+    else:
+        raw_messages = MessageFolder(args.messages).read(spark)
     ledgers = ParquetLedgers(spark, args.ledgers)
     loading.backfill(raw_messages, ledgers, _now(), options.rules(args))
 
@@ -133,10 +190,27 @@ def reclassify(spark: SparkSession, args: Namespace) -> None:
     repairs.reclassify_day(transactions, args.day, args.verdicts, options.rules(args))
 
 
-@command(options.add_ledgers, option("--warehouse", "folder of the warehouse"))
+@command(options.add_ledgers, WAREHOUSE, BUCKET_COUNT)
 def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Add the ledgers' new rows to the warehouse, which is laid out for lookups."""
-    Warehouse(spark, args.warehouse).load_all(options.existing_ledgers(spark, args))
+    Warehouse(spark, args.warehouse, args.buckets).load_all(options.existing_ledgers(spark, args))
+
+
+@command(
+    options.add_database,
+    WAREHOUSE,
+    BUCKET_COUNT,
+    REPORTS,
+    option("--alerts-table", "in the database", default=schemas.ALERTS),
+    option("--validated-table", "in the database", default=schemas.VALIDATED),
+)
+def sync_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Fetch what the warehouse lacks from database ledgers, and fail if the two then differ."""
+    tables = {schemas.ALERTS: args.alerts_table, schemas.VALIDATED: args.validated_table}
+    database, warehouse = options.database(args), Warehouse(spark, args.warehouse, args.buckets)
+    if not any(database.has_table(spark, table) for table in tables.values()):
+        raise SystemExit("found neither ledger, so nothing was changed")
+    warehouse_sync.sync(database, warehouse, args.reports, tables)
 
 
 @command(
@@ -152,6 +226,31 @@ def compact(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
+@command(
+    PARQUET_LEDGERS,
+    ARCHIVE,
+    option("--before", "move the rows booked before this UTC time", type=datetime.fromisoformat),
+)
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Move old ledger rows to an archive, and print the folders that are then superseded."""
+    ledgers = ParquetLedgers(spark, args.ledgers)
+    for ledger in retention.retire_all(ledgers, args.archive, args.before):
+        for folder in compaction.superseded_folders(ledgers, ledger):
+            print(folder)
+
+
+@command(
+    option("--judged", "table of transactions with their fraud_reason"),
+    option("--outcomes", "table of review outcomes"),
+    option("--journal", "folder of the transfers and the restated totals"),
+)
+def post_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Post a transfer for each verdict that a review overturns, and print the restated totals."""
+    journal = ReviewJournal(spark, args.journal)
+    journal.post(spark.read.parquet(args.judged), read_table(spark, args.outcomes, schemas.LABEL))
+    journal.totals().show(truncate=False)
+
+
 @command(MESSAGES, options.add_ledgers, REPORTS)
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Match stored messages against the ledgers, and fail if any day does not balance."""
@@ -231,9 +330,8 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 )
 def forward_alerts(spark: SparkSession, args: Namespace) -> None:
     """Publish alerts as they are booked into Parquet ledgers."""
-    alerts = ParquetLedgers(spark, args.ledgers).stream(schemas.ALERTS)
-    forwarder = AlertForwarder(spark, args.checkpoint, options.topic(args))
-    forwarder.start(alerts, **options.trigger(args)).awaitTermination()
+    ledgers = ParquetLedgers(spark, args.ledgers)
+    forward_ledger(ledgers, args.checkpoint, options.topic(args), **options.trigger(args))
 
 
 @command(
@@ -254,6 +352,14 @@ def _now() -> datetime:
     return datetime.now(UTC)
 
 
+def _memory(spark: SparkSession, args: Namespace) -> UserCheckpoint:
+    """A mistyped folder would pass for a detector that has nothing to hand over."""
+    memory = UserCheckpoint(spark, checkpoint_in(args.checkpoint))
+    if not memory.batches():
+        raise SystemExit(f"found no finished batch in {args.checkpoint}")
+    return memory
+
+
 def _table(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.table, schemas.TRANSACTION)
 

@@ -34,12 +34,18 @@ def add_topic(parser: ArgumentParser, default_topic: str = KafkaTopic.name) -> N
     transport.add_argument("--messages", help="a message folder, in place of a topic")
     parser.add_argument("--topic", default=default_topic, help="default: %(default)s")
     _add_properties(parser, "--kafka-options", "for Spark's Kafka connector")
+    limit = parser.add_mutually_exclusive_group()
+    limit.add_argument("--max-messages", type=int, help="per batch; also sizes published files")
+    limit.add_argument("--max-bytes", type=int, help="of a message folder's files per batch")
 
 
-def topic(args: Namespace) -> Topic:
-    if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, args.kafka_options)
-    return MessageFolder(args.messages)
+def topic(args: Namespace, **defaults: str) -> Topic:
+    """``defaults`` are the command's own choices among the Kafka options."""
+    if not args.kafka:
+        return MessageFolder(args.messages, args.max_messages, args.max_bytes)
+    if args.max_bytes:
+        raise SystemExit("a Kafka batch can only be limited by --max-messages")
+    return KafkaTopic(args.kafka, args.topic, defaults | args.kafka_options, args.max_messages)
 
 
 def add_ledgers(parser: ArgumentParser) -> None:
@@ -49,9 +55,18 @@ def add_ledgers(parser: ArgumentParser) -> None:
     _add_properties(parser, "--jdbc-properties", "such as the login, kept off the command line")
 
 
+def add_database(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", required=True, help="database that holds the ledgers")
+    _add_properties(parser, "--jdbc-properties", "such as the login, kept off the command line")
+
+
+def database(args: Namespace) -> Database:
+    return Database(args.jdbc_url, args.jdbc_properties)
+
+
 def ledgers(spark: SparkSession, args: Namespace) -> Ledgers:
     if args.jdbc_url:
-        return DatabaseLedgers(spark, Database(args.jdbc_url, args.jdbc_properties))
+        return DatabaseLedgers(spark, database(args))
     return ParquetLedgers(spark, args.ledgers)
 
 

@@ -1,6 +1,6 @@
 """The results of the ledger plans, in DuckDB SQL."""
 
-from txguard.plans.shared_sql import HISTORY, judged, money, utc_day
+from txguard.plans.shared_sql import HISTORY, JUDGED, LEDGER_OF_REASON, judged, money, utc_day
 
 _PAYMENT = "user_id, timestamp, amount, merchant_category, location"
 
@@ -18,6 +18,48 @@ FROM history
 GROUP BY ALL
 """
 
+WATCHLIST_HISTORY = f"""
+WITH {HISTORY}
+SELECT ledger, id, {_PAYMENT}, fraud_reason, created_at
+FROM history
+WHERE user_id IN (
+    SELECT user_id FROM fraud_alerts GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 3
+)
+"""
+
+LEDGER_RETENTION = f"""
+WITH {HISTORY},
+aged AS (SELECT *, created_at < TIMESTAMPTZ '2025-02-24 00:00:00+00' AS is_old FROM history)
+SELECT ledger, merchant_category,
+       count(*) FILTER (NOT is_old) AS live_rows,
+       {money("sum(amount) FILTER (NOT is_old)")} AS live_amount,
+       count(*) FILTER (is_old) AS archived_rows,
+       {money("sum(amount) FILTER (is_old)")} AS archived_amount,
+       archived_rows AS carried_rows, archived_amount AS carried_amount
+FROM aged
+GROUP BY ledger, merchant_category
+"""
+
+POST_REVIEW_OUTCOMES = f"""
+WITH {JUDGED},
+decisions AS (
+    SELECT txn_id, labelled_at AS decided_at,
+           if(bool_or(confirmed_fraud), 'fraud_alerts', 'validated_transactions') AS to_ledger
+    FROM fraud_labels
+    WHERE confirmed_fraud IS NOT NULL
+    GROUP BY txn_id, labelled_at
+),
+applied AS (
+    SELECT *, coalesce(lag(to_ledger) OVER in_turn, {LEDGER_OF_REASON}) AS from_ledger
+    FROM decisions JOIN judged USING (txn_id)
+    WINDOW in_turn AS (PARTITION BY txn_id ORDER BY decided_at)
+)
+SELECT txn_id, row_number() OVER (PARTITION BY txn_id ORDER BY decided_at) AS entry_no,
+       decided_at, user_id, from_ledger, to_ledger, cents AS amount
+FROM applied
+WHERE from_ledger <> to_ledger
+"""
+
 LEDGER_REMOVE_REPLAYS = f"""
 WITH {HISTORY}
 SELECT ledger, id, user_id, timestamp, amount, fraud_reason, count(*) OVER payment AS copies

@@ -11,8 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
+from txguard.schemas import MONEY_TOTAL, schema_of
 from txguard.session import is_local, persisted
 from txguard.sources.tables import empty_table
 
@@ -24,6 +25,8 @@ _MISSING_TABLE_STATES = {"42S02", "42P01", "42X05"}
 # Ids that agree above this many low bits are probed as one range. Those of two topic partitions
 # never do, so a batch has about as many ranges as the topic has partitions.
 _RANGE_BITS = 40
+_BLOCK_COUNT = schema_of(**dict.fromkeys(["block", "rows", "min_id", "max_id"], LongType()))
+_CATEGORY_TOTAL = schema_of(merchant_category=StringType(), rows=LongType(), amount=MONEY_TOTAL)
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,45 @@ class Database:
         cuts = self._id_quantiles(spark, table)
         shares = [f'"id" >= {low} AND "id" < {high}' for low, high in pairwise(cuts)]
         ends = [f'"id" < {cuts[0]} OR "id" IS NULL', f'"id" >= {cuts[-1]}'] if cuts else ["1 = 1"]
-        stored = self._scan(spark, table, shares + ends)
-        return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+        return _as(schema, self._scan(spark, table, shares + ends))
+
+    def read_ranges(
+        self, spark: SparkSession, table: str, schema: StructType, ranges: Sequence[tuple[int, int]]
+    ) -> DataFrame:
+        """The rows whose ids lie in these disjoint ranges, both ends included."""
+        if not ranges:
+            return empty_table(spark, schema)
+        conditions = [f'"id" BETWEEN {low} AND {high}' for low, high in ranges]
+        return _as(schema, self._scan(spark, table, conditions))
+
+    def rows_per_block(self, spark: SparkSession, table: str, ids_per_block: int) -> DataFrame:
+        """What each ``block`` of ids holds. The database can tell from its id index alone."""
+        query = f"""
+            SELECT "block", COUNT(*) AS "rows", MIN("id") AS "min_id", MAX("id") AS "max_id"
+            FROM (SELECT "id", "id" / {ids_per_block} AS "block" FROM {table}) ids
+            GROUP BY "block"
+        """
+        return self._computed(spark, table, query, _BLOCK_COUNT)
+
+    def category_totals(self, spark: SparkSession, table: str) -> DataFrame:
+        """The ``rows`` and ``amount`` per merchant category, as the database computes them.
+
+        SQL ignores trailing spaces when it compares text, so the groups are of marked text.
+        """
+        query = f"""
+            SELECT MIN("name") AS "merchant_category", COUNT(*) AS "rows",
+                   SUM(CAST("amount" AS DECIMAL(24, 2))) AS "amount"
+            FROM (SELECT CAST("merchant_category" AS VARCHAR(1000)) "name", "amount" FROM {table}) t
+            GROUP BY "name" || '.'
+        """
+        return self._computed(spark, table, query, _CATEGORY_TOTAL)
+
+    def _computed(
+        self, spark: SparkSession, table: str, query: str, schema: StructType
+    ) -> DataFrame:
+        if not self.has_table(spark, table):
+            return empty_table(spark, schema)
+        return _as(schema, self._reader(spark, f"({query}) figures").load())
 
     def _id_quantiles(self, spark: SparkSession, table: str) -> list[int]:
         """Each cut is found by stepping along the id index from the one before."""
@@ -149,6 +189,10 @@ class Database:
             yield connection
 
 
+def _as(schema: StructType, rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+
 def _one_number(connection: JavaObject, query: str) -> int | None:
     with closing(connection.createStatement()) as statement:
         found = statement.executeQuery(query)
