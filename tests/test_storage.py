@@ -19,7 +19,6 @@ from tests.support import (
     records,
 )
 from txguard.schemas import ALERT_ROW, ALERTS, TEXT_LIMITS, VALIDATED, schema_of
-from txguard.session import with_settings
 from txguard.sources import scratch
 from txguard.sources.batch_tables import UpsertTable, VersionedTable
 from txguard.sources.jdbc import Database, scratch_table
@@ -143,10 +142,9 @@ def test_a_user_lookup_opens_one_bucket_in_any_session(spark, folder, alerts):
 
 
 def test_a_hot_user_is_written_by_several_tasks(spark, folder):
-    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = [ledger_row(n, "hot" if n % 3 else f"U{n}", "10:00") for n in range(3000)]
-    warehouse = Warehouse(session, folder)
-    warehouse.load(VALIDATED, frame(session, rows, ALERT_ROW))
+    warehouse = Warehouse(spark, folder)
+    warehouse.load(VALIDATED, frame(spark, rows, ALERT_ROW))
     assert max(pq.read_metadata(file).num_rows for file in data_files(folder)) < 750
     assert warehouse.of_user("hot").count() == 2000
 
@@ -163,6 +161,21 @@ def test_upserts_show_each_key_as_of_its_last_batch(spark, folder):
     assert by_key(earlier, "id", "value") == {0: 9, 1: 9, 2: 9, 3: 2}
 
 
+def test_a_reader_of_one_date_lists_no_other_and_finds_its_files_sorted(spark, folder):
+    schema = schema_of(id=LongType(), day=DateType())
+    table = UpsertTable(spark, folder, schema, ["id"], "day", owner="id")
+    days = ["0001-01-01", "2026-05-10", "10000-01-01"]
+    for batch_id, day in enumerate(days):
+        rows = spark.range(0, 500, 1, 1).withColumn("day", F.lit(day).cast("date"))
+        table.upsert(rows, batch_id)
+        wanted = table.versions(cells=table.cells_of(rows))
+        assert wanted.count() == 500 and len(wanted.inputFiles()) == 1
+    assert len(table.cells_from(table.cells_of(table.read().where("id = 7")))) == 1
+    for file in data_files(folder):
+        cells = pq.ParquetFile(file).read()["cell"].to_pylist()
+        assert cells == sorted(cells)
+
+
 def test_a_failed_version_leaves_the_one_before_intact(spark, folder):
     table = VersionedTable(spark, folder, NUMBER)
     for version in range(3):

@@ -11,8 +11,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
+from txguard.schemas import schema_of
 from txguard.sources import files
 from txguard.sources.tables import empty_table, is_among, read_or_empty, read_table
 
@@ -42,9 +43,10 @@ class UpsertTable:
     """A batch writes only the rows it changes, and readers take each key's newest version.
 
     Rewriting partitions instead would cost a whole day of data for every late row.
-    ``partition`` may name a date column that never changes for a key. Files are sorted by
-    *cell*, which is that date and one of ``BUCKETS`` hashes of the column ``owner``, so that a
-    reader of a few owners skips the rest by the files' statistics.
+    ``partition`` may name a date column that never changes for a key. Its folders hold those of
+    the batches, so a reader of a few dates lists no others. Files are sorted by *cell*, which is
+    that date and one of ``BUCKETS`` hashes of the column ``owner``, so that a reader of a few
+    owners skips the rest by the files' statistics.
     """
 
     spark: SparkSession
@@ -55,10 +57,13 @@ class UpsertTable:
     owner: str | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        columns = rows.select(*self.schema.names).withColumn(_CELL, self.cell())
-        columns.sortWithinPartitions(*filter(None, [self.partition, _CELL])).write.parquet(
-            f"{self.path}/batch={batch_id}", mode="overwrite", partitionBy=self.partition
+        dates = [self.partition] if self.partition else []
+        columns = rows.select(*self.schema.names, self.cell().alias(_CELL))
+        ordered = columns.withColumn("batch", F.lit(batch_id)).sortWithinPartitions(
+            *dates, "batch", _CELL
         )
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[*dates, "batch"])
 
     def cell(self) -> Column:
         """Of any row that has the ``partition`` and ``owner`` columns."""
@@ -70,11 +75,9 @@ class UpsertTable:
         """At most ``BUCKETS`` per date, however many rows there are."""
         return [cell for (cell,) in rows.select(self.cell()).distinct().collect()]
 
-    def cells_from(self, starts: Collection[int], before: int) -> set[int]:
+    def cells_from(self, starts: Collection[int]) -> set[int]:
         """The cells of the same buckets as ``starts``, on their dates and all later stored ones."""
-        day = F.unix_date(self.partition)
-        later = self.versions(before).where(day >= min(starts, default=0) // BUCKETS)
-        days = [number for (number,) in later.select(day).distinct().collect()]
+        days = self._date_folders()
         first = {cell % BUCKETS: cell // BUCKETS for cell in sorted(starts, reverse=True)}
         return {d * BUCKETS + bucket for bucket, since in first.items() for d in days if d >= since}
 
@@ -82,14 +85,13 @@ class UpsertTable:
         self, before: int | None = None, cells: Collection[int] | None = None
     ) -> DataFrame:
         """The stored versions, if given only those in ``cells``, to be passed to ``newest``."""
-        stored = StructType([*self.schema, StructField(_CELL, LongType())])
-        rows = _numbered(self.spark, self.path, stored, before)
-        if cells is not None:
-            rows = rows.where(is_among(_CELL, cells))
-            if self.partition:
-                days = {cell // BUCKETS for cell in cells}
-                rows = rows.where(is_among(f"unix_date({self.partition})", days))
-        return rows.drop(_CELL)
+        stored = StructType([*self.schema, *schema_of(**{_CELL: LongType(), "batch": LongType()})])
+        if cells is None or not self.partition:
+            rows = read_or_empty(self.spark, self.path, stored)
+        else:
+            rows = self._of_days({cell // BUCKETS for cell in cells}, stored)
+        rows = rows if cells is None else rows.where(is_among(_CELL, cells))
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop(_CELL)
 
     def newest(self, versions: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.names), "batch").alias("row")
@@ -98,6 +100,21 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self.newest(self.versions())
 
+    def _of_days(self, days: set[int], stored: StructType) -> DataFrame:
+        folders = [folder for day, folder in self._date_folders().items() if day in days]
+        if not folders:
+            return empty_table(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*folders).select(*stored.names)
+
+    def _date_folders(self) -> dict[int, str]:
+        """By days since the epoch. Spark reads the names, as Python knows fewer years."""
+        names = files.list_names(self.spark, self.path, f"{self.partition}=", missing_ok=True)
+        dates = F.split(F.lit(" ".join(name.partition("=")[2] for name in names)), " ")
+        days = F.transform(dates, lambda text: F.unix_date(text.try_cast("date")))
+        (numbers,) = self.spark.sql("VALUES (0)").select(days).first()
+        return {day: f"{self.path}/{name}" for day, name in zip(numbers, names)}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -141,8 +158,3 @@ class VersionedTable:
     def _note(self, version: int) -> dict[str, Any] | None:
         text = files.read_text(self.spark, f"{self._slot(version)}/_version.json")
         return json.loads(text) if text else None
-
-
-def _numbered(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame:
-    rows = read_or_empty(spark, path, StructType([*schema, StructField("batch", LongType())]))
-    return rows if before is None else rows.where(F.col("batch") < before)

@@ -78,7 +78,7 @@ class UserSessions(BatchwiseJob):
         """
         reach = arrived.groupBy("user_id").agg(shifted(F.min("first_ts"), -self.gap).alias("since"))
         starts = self.table.cells_of(reach.withColumn("last_date", utc_date("since")))
-        versions = self.table.versions(batch_id, self.table.cells_from(starts, batch_id))
+        versions = self.table.versions(batch_id, self.table.cells_from(starts))
         near = versions.join(reach, "user_id").where(F.col("last_ts") >= F.col("since"))
         return self.table.newest(near).where("is_current")
 
