@@ -1,5 +1,6 @@
 """Plans on a few rows at their boundaries, with results that were worked out by hand."""
 
+import math
 from datetime import timedelta
 from decimal import Decimal
 
@@ -163,3 +164,96 @@ def test_travel_across_a_hand_over_is_caught_in_the_stream(run):
         wallet_messages=[as_message(row) for row in rows],
         detector_state=[*state, saved("later", next_day)],
     ) == [(1, TRAVEL), (2, None), (3, None), (4, None), (5, TRAVEL)]
+
+
+def next_day(*rows):
+    return [{**row, "received_at": at("00:00", day=1)} for row in rows]
+
+
+def test_stream_late_rows(run):
+    first = [payment(1, "A", "11:00:00.000999"), payment(2, "A", "23:00", amount=None)]
+    second = next_day(
+        payment(3, "B", "10:45"), payment(4, "B", "10:45:00.000001"), payment(5, "B", "10:44:59")
+    )
+    rows = run("stream_late_rows", "txn_id watermark_ts behind_us", wallet_txns=first + second)
+    assert rows == [(3, at("10:45"), 0), (5, at("10:45"), 1_000_000)]
+
+
+def test_stream_state_expiry(run):
+    first = [payment(1, "gone", "09:59:59.999999"), payment(2, "kept", "10:00")]
+    first.append(payment(3, "back", "10:10"))
+    second = next_day(payment(4, "back", "10:01", "India"), payment(5, "new", "10:35:00.000999"))
+    assert run("stream_state_expiry", "user_id expires_at", wallet_txns=first + second) == [
+        ("back", at("10:21")), ("kept", at("10:20")), ("new", at("10:55"))
+    ]
+
+
+def test_stream_drop_repeats(run):
+    first = [payment(9, "A", "10:00"), payment(8, "A", "10:00"), payment(7, "a", "10:00")]
+    second = next_day(
+        payment(1, "A", "10:00"), payment(2, "A", "10:00", amount=10.001), payment(3, "B", "09:45")
+    )
+    assert run("stream_drop_repeats", "txn_id", wallet_txns=first + second) == [(2,), (7,), (8,)]
+
+
+def test_stream_event_time_classify(run):
+    first = [payment(1, "A", "10:00"), payment(2, "A", "10:08")]
+    second = next_day(payment(3, "A", "10:04", "India"), payment(4, "A", "09:53", "India"))
+    rows = run("stream_event_time_classify", "txn_id fraud_reason", wallet_txns=first + second)
+    assert rows == [(1, None), (2, TRAVEL), (3, TRAVEL)]
+
+
+def test_late_arrival_corrections(run):
+    first = [payment(1, "A", "10:00"), payment(2, "A", "10:08", "India", amount=6000.0)]
+    first += [payment(3, "B", "10:10"), payment(4, "C", "10:10:00.000001")]
+    second = next_day(
+        payment(5, "A", "10:04", "India"),
+        payment(6, "B", "10:00", "India"),
+        payment(7, "C", "10:00", "India"),
+    )
+    feed = first + second
+    rows = run("late_arrival_corrections", "txn_id old_verdict new_verdict", wallet_txns=feed)
+    assert rows == [(2, TRAVEL, "HIGH_VALUE"), (3, "VALIDATED", TRAVEL)]
+
+
+def test_fraud_rings(run):
+    shared = [("b", "1.00"), ("Z", "1.00"), ("b", "2.00"), ("c", "2.00"), ("c", "4.00")]
+    shared += [("alone", "8.00"), ("alone", "8.00")]
+    alerts = [ledger_row(n, user, "23:59", amount) for n, (user, amount) in enumerate(shared)]
+    alerts.append(ledger_row(9, "next day", "00:00", "1.00", timestamp=at("00:00", day=1)))
+    assert run("fraud_rings", "user_id ring_id ring_size ring_amount", fraud_alerts=alerts) == [
+        (user, "Z", 3, 10) for user in "Zbc"
+    ]
+
+
+def test_alert_cases(run):
+    clocks = {7: "10:00", 5: "10:00", 3: "10:20", 2: "10:40", 1: "11:00:00.000001"}
+    alerts = [ledger_row(row_id, "A", clock) for row_id, clock in clocks.items()]
+    assert run("alert_cases", "case_id alerts last_ts", fraud_alerts=alerts) == [
+        (1, 1, at("11:00:00.000001")), (5, 4, at("10:40"))
+    ]
+
+
+def test_amount_drift(run):
+    amounts = {"same bin": 10.0, "next bin": 10.001, "no history": 10.0}
+    feed = [
+        payment(n, "A", "10:00", merchant_category=name, amount=amount)
+        for n, (name, amount) in enumerate(amounts.items())
+    ]
+    booked = [ledger_row(n, "A", "09:00", merchant_category=name) for n, name in enumerate(amounts)]
+    tables = {"wallet_txns": feed, "validated_transactions": booked[:2]}
+    assert run("amount_drift", "merchant_category drift_index", **tables) == [
+        ("next bin", pytest.approx(2 / 8 * math.log(2))), ("same bin", 0)
+    ]
+
+
+def test_learn_category_thresholds(run):
+    known = [(10.0, False), (20.0, True), (30.0, False), (40.0, False), (50.0, True)]
+    feed = [payment(n, "A", "10:00", amount=amount) for n, (amount, _) in enumerate(known)]
+    labels = [
+        {"txn_id": n, "confirmed_fraud": fraud, "labelled_at": at("12:00")}
+        for n, (_, fraud) in enumerate(known)
+    ]
+    tables = {"wallet_txns": feed, "fraud_labels": labels}
+    # Above 10 and above 40 both score 2/3, and the greater threshold wins.
+    assert run("learn_category_thresholds", "threshold f1 default_f1", **tables) == [(40, 2 / 3, 0)]
