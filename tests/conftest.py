@@ -26,8 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": jvm_options,
-            # Lets one stream reuse the classes that another has compiled.
-            "spark.sql.artifact.isolation.enabled": "false",
             # An odd offset with daylight saving exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -1,6 +1,7 @@
 """Confirmed cases must not depend on which stream leads, nor on one payment's flood of labels."""
 
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import at, by_key, frame, payment, payments, records
 from txguard import schemas
 from txguard.functions.instants import DAY, HOUR, MICROSECOND, instant, micros, shifted
+from txguard.plans.live import label_join_health
 from txguard.streaming.confirmations import ConfirmedCases
 from txguard.streaming.replay import Recording, replay
 
@@ -78,6 +80,15 @@ def test_old_payments_and_labels_are_let_go(spark, folder):
     assert not any(batch["dropped_rows"] for batch in joined + reported)
 
 
+def test_the_health_report_balances(spark, awkward_dir, empty_dir):
+    joined = label_join_health(spark, awkward_dir, DAY).where(F.col("operator") == JOIN)
+    batches = records(joined.orderBy("batch_id"))
+    held = accumulate(batch["updated_rows"] - batch["evicted_rows"] for batch in batches)
+    assert [batch["state_rows"] for batch in batches] == list(held)
+    assert any(batch["evicted_rows"] for batch in batches)
+    assert not any(row.state_rows for row in label_join_health(spark, empty_dir).collect())
+
+
 def test_a_label_behind_the_watermark_is_dropped_and_counted(spark, folder, caplog):
     days = [NOON + number * DAY for number in range(4)]
     transactions = [payment(n, "ann", "12:00", received_at=day) for n, day in enumerate(days)]

@@ -240,6 +240,12 @@ def test_late_rows_can_be_merged_in_while_the_detector_carries_on(detector):
     assert by_key(detector.ledgers.history(), "id", "user_id") == {1: "A", -1: "B", 3: "C"}
 
 
+def test_few_writers_leave_few_files(spark, folder, ledgers):
+    detector = Detector(spark, f"{folder}/job", ledgers, writers=1)
+    feed(detector, [payment(n, f"U{n}", "10:00") for n in range(100)])
+    assert len(data_files(ledgers.folder)) == 1 and len(reasons(ledgers)) == 100
+
+
 def test_a_timeout_that_would_lose_travel_alerts_is_refused(spark, folder, ledgers):
     with pytest.raises(ValueError, match="idle_timeout"):
         Detector(spark, folder, ledgers, Rules(travel_window=timedelta(hours=1)), StreamTiming())

@@ -76,6 +76,7 @@ def command(*option_sets: OptionSet) -> Callable[[Command], Command]:
     options.add_timing,
     option("--state-from-ledgers", "start from each user's last booked row", action="store_true"),
     option("--saved-state", "start from this table of another detector's state", default=None),
+    option("--writers", "the most files per batch and ledger", type=int, default=None),
 )
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Run the live detector from a topic or message folder into the ledgers."""
@@ -84,7 +85,9 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     if args.saved_state:
         state = read_table(spark, args.saved_state, schemas.USER_STATE)
     rules, timing = options.rules(args), options.timing(args)
-    detector = Detector(spark, args.checkpoint, ledgers, rules, timing, initial_state=state)
+    detector = Detector(
+        spark, args.checkpoint, ledgers, rules, timing, initial_state=state, writers=args.writers
+    )
     detector.run(options.topic(args).stream(spark), **options.trigger(args))
 
 

@@ -120,11 +120,19 @@ def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions confirmed as fraud within 48 hours of arriving."""
-    data = WalletData(spark, data_dir)
-    job = ConfirmedCases(spark, scratch_folder(spark, "confirmed-cases"))
+    return _match_labels(WalletData(spark, data_dir), 2 * WEEK).output.read()
+
+
+def label_join_health(spark: SparkSession, data_dir: str, every: timedelta = WEEK) -> DataFrame:
+    """Per batch of the label join, the state that Spark held and evicted, and what it dropped."""
+    return _match_labels(WalletData(spark, data_dir), every).progress.state()
+
+
+def _match_labels(data: WalletData, every: timedelta) -> ConfirmedCases:
+    job = ConfirmedCases(data.spark, scratch_folder(data.spark, "confirmed-cases"))
     recordings = Recording(data.transactions()), Recording(data.labels(), "labelled_at")
-    replay(job, *recordings, every=2 * WEEK)
-    return job.output.read()
+    replay(job, *recordings, every=every)
+    return job
 
 
 def _detect(messages: DataFrame, saved: DataFrame | None = None) -> Detector:

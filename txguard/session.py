@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # A micro-batch uses more generated classes than the default 100, and would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a copy of the session. This lets them share code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python stack frame for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,7 +59,8 @@ class Detector(FileSinkJob):
 
     In empty ledgers, a row's id is its message id. Otherwise ids are shifted, by an amount fixed
     at the first start, so that ``first_message_id`` lands past every id in use. ``initial_state``
-    gives a new job each user's last time and location; a resumed job ignores it.
+    gives a new job each user's last time and location; a resumed job ignores it. ``writers``
+    bounds the files per batch and ledger, for when the state has far more partitions than that.
     """
 
     def __init__(
@@ -72,11 +73,12 @@ class Detector(FileSinkJob):
         *,
         first_message_id: int = 0,
         initial_state: DataFrame | None = None,
+        writers: int | None = None,
     ) -> None:
         super().__init__(spark, folder)
         if timing.idle_timeout < rules.travel_window + MILLISECOND:
             raise ValueError("idle_timeout must exceed travel_window, or travel would be missed")
-        self.ledgers, self.rules, self.timing = ledgers, rules, timing
+        self.ledgers, self.rules, self.timing, self.writers = ledgers, rules, timing, writers
         self.memory = UserCheckpoint(spark, checkpoint_in(folder))
         self.output = ledgers.outlet(self.name, folder)
         self._id_offset = int(self.pinned("id_offset", lambda: self._clearance(first_message_id)))
@@ -90,8 +92,9 @@ class Detector(FileSinkJob):
         transactions = decoded.withColumns(fields).withColumnRenamed("message_id", "txn_id")
         seeds = decoded.sparkSession.readStream.schema(USER_STATE)
         saved = seeds.parquet(self._initial_state_path) if self._is_seeded else None
-        outcomes = self._judged(with_remembered_previous(transactions, self.timing, saved))
-        return outcomes.observe(_AUDIT, F.max("batch").alias("batch"), *_batch_figures())
+        linked = with_remembered_previous(transactions, self.timing, saved, partitions=self.writers)
+        batch = F.max("batch").alias("batch")
+        return self._judged(linked).observe(_AUDIT, batch, *_batch_figures())
 
     def report(self, progress: Progress) -> None:
         super().report(progress)

@@ -49,7 +49,9 @@ _NO_WATERMARK = -(1 << 63)
 _FIRST_SLICE = 1 << 62
 
 
-def cut(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Iterator[pa.RecordBatch]:
+def cut(
+    batches: Iterator[pa.RecordBatch], slice_rows: int, with_parcels: bool
+) -> Iterator[pa.RecordBatch]:
     """Sort one range of a batch into tails and parcels. ``newest_ts`` is its latest time."""
     if not (received := list(batches)):
         return
@@ -62,7 +64,9 @@ def cut(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Iterator[pa.Recor
         own = [tails[name] for name in ("user_id", "event_ts", "location", "received_at")]
         shared = pa.repeat(newest, len(tails)), pa.nulls(len(tails), pa.binary())
         yield pa.record_batch([np.full(len(tails), number), *own, *shared], TAIL_OR_PARCEL)
-        yield pa.RecordBatch.from_pylist([{"slice": number, "parcel": _pack(rows)}], TAIL_OR_PARCEL)
+        if with_parcels:
+            parcel = {"slice": number, "parcel": _pack(rows)}
+            yield pa.RecordBatch.from_pylist([parcel], TAIL_OR_PARCEL)
 
 
 def recall(
@@ -132,7 +136,8 @@ def _advance(user_id: str, tails: list[dict], state: GroupState, idle_ms: int) -
 
 def _pack(rows: pa.RecordBatch) -> bytes:
     buffer = pa.BufferOutputStream()
-    with pa.ipc.new_stream(buffer, rows.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(buffer, rows.schema, options=options) as writer:
         writer.write_batch(rows)
     return buffer.getvalue().to_pybytes()
 

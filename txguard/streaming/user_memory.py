@@ -40,6 +40,7 @@ def with_remembered_previous(
     timing: StreamTiming = StreamTiming(),
     saved: DataFrame | None = None,
     slice_rows: int = SLICE_ROWS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``is_late``, ``prev_ts`` and ``prev_location`` to a stream of bookable transactions.
 
@@ -49,8 +50,12 @@ def with_remembered_previous(
     without a user and a time just passes through.
 
     ``saved`` is a stream of ``USER_STATE`` that arrives in the first batch, and precedes its rows.
+    The result has as many ``partitions`` as the state, unless another number is given.
     """
     replies = _recall(_cut(transactions, slice_rows), timing, saved)
+    if partitions:
+        # A shuffle fails on the stateful operator's own rows, so they pass a projection first.
+        replies = replies.withColumn("slice", -replies.slice).repartition(partitions, "slice")
     schema = StructType([*transactions.schema, *_ADDED]).toNullable()
     in_arrow = to_arrow_schema(schema)
     return replies.groupBy("slice").applyInArrow(lambda one: slices.stitch(one, in_arrow), schema)
@@ -58,8 +63,8 @@ def with_remembered_previous(
 
 def track_users(transactions: DataFrame, timing: StreamTiming = StreamTiming()) -> DataFrame:
     """Keep the same state without judging any row. The stream's output is of no further use."""
-    tails = _cut(transactions, SLICE_ROWS).where(F.isnull("parcel"))
-    return _recall(tails, timing)
+    needed = transactions.select("user_id", *EVENT_ORDER, "location", "received_at")
+    return _recall(_cut(needed, SLICE_ROWS, with_parcels=False), timing)
 
 
 def _recall(cut: DataFrame, timing: StreamTiming, saved: DataFrame | None = None) -> DataFrame:
@@ -93,7 +98,7 @@ def _recall(cut: DataFrame, timing: StreamTiming, saved: DataFrame | None = None
     )
 
 
-def _cut(transactions: DataFrame, slice_rows: int) -> DataFrame:
+def _cut(transactions: DataFrame, slice_rows: int, with_parcels: bool = True) -> DataFrame:
     ranges = transactions.repartitionByRange("user_id", *EVENT_ORDER)
-    schema = from_arrow_schema(slices.TAIL_OR_PARCEL)
-    return ranges.mapInArrow(partial(slices.cut, slice_rows=slice_rows), schema)
+    cut = partial(slices.cut, slice_rows=slice_rows, with_parcels=with_parcels)
+    return ranges.mapInArrow(cut, from_arrow_schema(slices.TAIL_OR_PARCEL))
