@@ -1,5 +1,7 @@
 import base64
 import random
+import string
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,6 +43,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
         "".join(generator.choices(letters, k=400))
         for letters in ("ab", "ethaon", "=-*", " \n", "日本語")
     ]
+    long_words.append("".join(generator.choices(string.ascii_lowercase, k=40_000)))
     rows = AWKWARD_ROWS + numbered(long_words + ["=" * n for n in range(60, 70)])
     encode, vocabulary = library_encoder(tokenizer_file(name)), bpe.Vocabulary(tokenizer_file(name))
     result = bpe.encode_and_decode(documents(spark, rows), vocabulary).collect()
@@ -48,6 +51,22 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
     assert as_bag((row.doc_id, row.ids, bytes(row.decoded)) for row in result) == as_bag(expected)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_ranks_in_any_order_give_the_library_ids_at_every_length(spark, tmp_path, seed):
+    """Made-up rank files, in which a merge often creates a pair of a lower rank."""
+    generator = random.Random(seed)
+    spellings = [bytes(each) for size in (2, 3, 4) for each in product(b"ab", repeat=size)]
+    merged = generator.sample(spellings, 20) if seed else [b"aba", b"ab"]
+    tokens = [bytes([byte]) for byte in range(256)] + merged
+    path = tmp_path / "ranks.tiktoken"
+    path.write_text("".join(f"{base64.b64encode(t).decode()} {n}\n" for n, t in enumerate(tokens)))
+    texts = ["ab" * 32, "ab" * 33, "a" * 99]
+    texts += ["".join(generator.choices("ab", k=size)) for size in range(0, 200, 5)]
+    encoded = bpe.encode_documents(documents(spark, numbered(texts)), bpe.Vocabulary(path))
+    expected = map(library_encoder(path), texts)
+    assert [row.ids for row in encoded.orderBy("doc_id").collect()] == list(expected)
+
+
 def test_decoding_stored_ids(spark):
     vocabulary = bpe.Vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded = bpe.encode_documents(documents(spark, [(1, "Hello, world"), (2, None)]), vocabulary)

@@ -53,30 +53,46 @@ WITH RECURSIVE parts(word, pos, stop, token, following, done) AS (
 SELECT word, token FROM parts WHERE done ORDER BY word, pos
 """
 
-# A long word would need a step per byte. A merge only creates pairs of a higher rank, so the
-# next leftmost pairs are the same rank's other occurrences, and one step can take them all.
+# A long run such as "=====" would need a step per byte. The next leftmost pairs are the same
+# rank's other occurrences, up to the first whose merged token could form a pair of a lower rank.
+# So one step takes all of those, and the result is the same for any rank file.
 CONTRACT_LONG_WORDS = """
 WITH RECURSIVE parts(word, pos, token, done) AS (
     SELECT word, pos, token, false FROM word_bytes
     UNION ALL (
         WITH pairs AS (
             SELECT word, pos, token, lead(token) OVER ordered AS following,
+                   lag(token) OVER ordered AS before, lead(token, 2) OVER ordered AS beyond,
                    row_number() OVER ordered AS place
             FROM parts WHERE NOT done
             WINDOW ordered AS (PARTITION BY word ORDER BY pos)
         ),
         ranked AS (
-            SELECT word, pos, token, place, rank, min(rank) OVER (PARTITION BY word) AS best
+            SELECT *, min(rank) OVER (PARTITION BY word) AS best
             FROM pairs LEFT JOIN merges USING (token, following)
         ),
+        stops AS (
+            SELECT word, min(place) AS last_place
+            FROM (
+                SELECT word, place, best, unnest([before, best, best]) AS token,
+                       unnest([best, best, beyond]) AS following
+                FROM ranked WHERE rank = best
+            ) JOIN merges USING (token, following)
+            WHERE rank < best
+            GROUP BY word
+        ),
+        chosen AS (
+            SELECT *, coalesce(rank = best AND place <= coalesce(last_place, place), false) AS joins
+            FROM ranked LEFT JOIN stops USING (word)
+        ),
         runs AS (
-            SELECT *, place - coalesce(max(place) FILTER (rank IS DISTINCT FROM best) OVER (
+            SELECT *, place - coalesce(max(place) FILTER (NOT joins) OVER (
                 PARTITION BY word ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
             ), 0) AS place_in_run
-            FROM ranked
+            FROM chosen
         )
-        SELECT word, pos, CASE WHEN rank = best THEN rank ELSE token END, best IS NULL
-        FROM runs WHERE best IS NULL OR place_in_run % 2 = 1
+        SELECT word, pos, CASE WHEN joins THEN rank ELSE token END, best IS NULL
+        FROM runs WHERE place_in_run % 2 = 1
     )
 )
 SELECT word, token FROM parts WHERE done ORDER BY word, pos
@@ -106,6 +122,18 @@ class Vocabulary:
         self.tokens = pa.array(ranks, pa.binary())
         self.ranks = np.fromiter(ranks.values(), np.int32)
         self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._is_pair = np.zeros(1 << 16, bool)
+        self._is_pair[[int.from_bytes(token) for token in ranks if len(token) == 2]] = True
+        inner = (token[at : at + 3] for token in ranks for at in range(len(token) - 2))
+        self._inner_triples = np.unique(np.fromiter(map(int.from_bytes, inner), np.int32))
+
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """Positions in these bytes that no token can span, so that each side contracts alone."""
+        padded = np.pad(data.astype(np.int32), 1)
+        pairs = padded[:-1] << 8 | padded[1:]
+        loose = np.flatnonzero(~self._is_pair[pairs[1:-1]]) + 1
+        triples = np.stack([pairs[loose - 1], pairs[loose]]) << 8 | padded[[loose + 1, loose + 2]]
+        return loose[~np.isin(triples, self._inner_triples).any(axis=0)]
 
 
 class _Codec:
@@ -129,17 +157,22 @@ class _Codec:
         """A word that is a token itself is taken whole; the others are contracted."""
         entry = pc.index_in(words.cast(pa.binary()), self._vocabulary.tokens).fill_null(-1)
         entry = entry.to_numpy()
-        sizes = pc.binary_length(words).to_numpy()
+        whole, others = np.flatnonzero(entry >= 0), np.flatnonzero(entry < 0)
+        found = [(whole, np.zeros_like(whole), self._vocabulary.ranks[entry[whole]])]
+
+        data, offsets = arrays.utf8_bytes(words.take(others))
+        cuts = np.union1d(offsets, self._vocabulary.seams(data))
+        stretches, sizes = arrays.cut_bytes(data, cuts, pa.binary()), np.diff(cuts)
+        owner = others[np.searchsorted(offsets, cuts[:-1], "right") - 1]
         is_long = sizes > LONG_WORD_BYTES
-        found = [(np.flatnonzero(entry >= 0), self._vocabulary.ranks[entry[entry >= 0]])]
         for sql, chosen in ((CONTRACT_WORDS, ~is_long), (CONTRACT_LONG_WORDS, is_long)):
-            numbers = np.flatnonzero(chosen & (entry < 0))
+            numbers = np.flatnonzero(chosen)
             for start, stop in arrays.block_bounds(sizes[numbers], _CONTRACT_BLOCK_BYTES):
-                word, token = self._contract(sql, words.take(numbers[start:stop]))
-                found.append((numbers[start + word], token))
-        word, token = map(np.concatenate, zip(*found))
+                row, token = self._contract(sql, stretches.take(numbers[start:stop]))
+                found.append((owner[numbers[start + row]], numbers[start + row], token))
+        word, stretch, token = map(np.concatenate, zip(*found))
         offsets = arrays.offsets_of(np.bincount(word, minlength=len(words)))
-        return pa.ListArray.from_arrays(offsets, token[np.argsort(word, kind="stable")])
+        return pa.ListArray.from_arrays(offsets, token[np.lexsort((stretch, word))])
 
     def _contract(self, sql: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.utf8_bytes(words)
