@@ -44,6 +44,30 @@ def test_configurations_beat_a_greedy_packing():
     assert sum(run.count for run in runs) <= 9003
 
 
+def fewest_sequences(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ()) -> int:
+    """By trying every place for every piece."""
+    if not lengths:
+        return len(rooms)
+    length, *rest = lengths
+    ways = {(*rooms, capacity - length)} | {
+        (*rooms[:at], room - length, *rooms[at + 1 :]) for at, room in enumerate(rooms)
+    }
+    return min(fewest_sequences(rest, capacity, way) for way in ways if min(way) >= 0)
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.integers(1, 64), max_size=8) | st.lists(st.integers(1, 64), max_size=200))
+def test_a_plan_is_never_worse_than_best_fit_and_near_the_optimum(lengths):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        if not any(room >= length for room in rooms):
+            rooms.append(64)
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+    planned = sum(run.count for run in plan_runs(Counter(lengths), 64))
+    assert planned <= len(rooms)
+    assert len(lengths) > 8 or planned <= fewest_sequences(lengths, 64) + 1
+
+
 def test_pieces_hold_the_library_ids_and_only_the_first_is_short(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     tokenizer.encode_special_tokens = True

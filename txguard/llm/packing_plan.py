@@ -5,16 +5,21 @@ Gilmore and Gomory's column generation. Sequences with the same contents are han
 so time and memory depend on the capacity and not on the number of pieces.
 """
 
+import logging
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-SMALL_SHARES = (1 / 4, 1 / 8)
+logger = logging.getLogger(__name__)
+
+# No two pieces over a half share a sequence, so at that share rounding them up loses nothing.
+SMALL_SHARES = (1 / 4, 1 / 8, 1 / 2)
+# The linear program runs until it is proven to be this close to its optimum.
+MAX_GAP = 1e-3
 
 _TOLERANCE = 1e-7
-_PIVOTS_PER_SIZE = 12
 
 
 class Run(NamedTuple):
@@ -47,7 +52,14 @@ def plan_runs(histogram: Mapping[int, int], capacity: int, groups: int = 256) ->
     shortest of the plans for each of ``SMALL_SHARES`` is taken.
     """
     plans = (_plan(histogram, capacity, groups, share * capacity) for share in SMALL_SHARES)
-    return min(plans, key=lambda runs: sum(run.count for run in runs))
+    best = min(plans, key=_sequences)
+    needed = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    logger.info("planned %d sequences; the tokens alone need %d", _sequences(best), needed)
+    return best
+
+
+def _sequences(runs: list[Run]) -> int:
+    return sum(run.count for run in runs)
 
 
 def _plan(histogram: Mapping[int, int], capacity: int, groups: int, small: float) -> list[Run]:
@@ -98,7 +110,8 @@ def _configurations(
 ) -> Iterator[tuple[np.ndarray, int]]:
     """How often to use which multiset of sizes: the linear optimum, rounded down.
 
-    Every basis is a valid packing, so stopping at the pivot limit can only cost some room.
+    If no configuration is worth more than ``v`` at the current prices, the optimum is at least
+    ``1 / v`` of the current solution (Farley, 1990).
     """
     if not len(sizes):
         return
@@ -106,10 +119,10 @@ def _configurations(
     inverse = np.diag(1 / np.diag(basis))
     # Equal demands would make nearly every pivot a tie, so they are nudged apart.
     usage = inverse @ (demand + np.linspace(1e-4, 1e-3, len(sizes))) / demand.sum()
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    while True:
         prices = inverse.sum(axis=0)
         column = _most_valuable(sizes, prices, capacity)
-        if prices @ column <= 1 + _TOLERANCE:
+        if prices @ column <= 1 + MAX_GAP:
             break
         direction = inverse @ column
         rising = np.flatnonzero(direction > _TOLERANCE)
