@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -45,5 +46,15 @@ def test_awkward_rows_are_written_once_each(spark, folder):
     assert as_bag(row[:3] for row in rows) == as_bag(expected)
 
 
+def test_each_row_is_in_the_shard_of_its_middle_byte_despite_clashing_columns(spark):
+    rows = numbered([prose(seed, seed % 30) for seed in range(400)])
+    sizes = [len(text.encode()) + 16 for _, text in rows]
+    homes = [int((end - own / 2) * (6 / sum(sizes))) for end, own in zip(accumulate(sizes), sizes)]
+    expected = [(n, sizes[n], "extra", home, homes[:n].count(home)) for n, home in enumerate(homes)]
+    carried = "shard", "size", "row", "slot"
+    sharded = assign_shards(documents(spark, rows), 6, *carried, key=F.col("doc_id"))
+    assert as_bag(sharded.collect()) == as_bag(expected)
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 40).collect() == []

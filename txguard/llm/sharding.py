@@ -22,6 +22,8 @@ SAMPLES_PER_RANGE = 16
 # Rows with equal keys stay together unless they weigh more than this share of a shard.
 WHOLE_GROUP_SHARE = 0.02
 
+_OWN_COLUMNS = ("doc_id", "size", "shard", "slot")
+
 
 @dataclass(frozen=True)
 class _Cells:
@@ -45,16 +47,23 @@ class _Cells:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, *carried: Column | str, key: Column | None = None
+    docs: DataFrame,
+    shards: int,
+    *carried: Column | str,
+    key: Column | None = None,
+    whole_group_share: float = WHOLE_GROUP_SHARE,
 ) -> DataFrame:
     """``doc_id``, ``size``, the ``carried`` columns, ``shard`` and ``slot`` (gapless from 0).
 
     ``size`` is the text's UTF-8 bytes plus 16; a null text has none. Shards follow ``key``, a
     long that defaults to a hash of the text, so equal texts are neighbours. Null keys count as 0.
     Ties are broken by a hash of id and text, and repeated rows get slots of their own. A shard
-    differs from the mean by at most the largest row or 2% of the mean, whichever is more, so with
-    very few rows some stay empty. Only ``carried`` columns are shuffled.
+    differs from the mean by at most the largest row or ``whole_group_share`` of the mean, whichever
+    is more, so with very few rows some stay empty. Only ``carried`` columns are shuffled; any
+    named like one of the other four are replaced by it.
     """
+    names = docs.select(*carried).columns
+    carried = [column for column, name in zip(carried, names) if name.lower() not in _OWN_COLUMNS]
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
     keyed = docs.select(
@@ -78,7 +87,7 @@ def assign_shards(
     cells = _Cells([least, *splitters, greatest], list(accumulate(parts, initial=0)))
     celled = ranged.withColumn("cell", cells.of_row().cast("int"))
 
-    whole_group = max(largest, int(WHOLE_GROUP_SHARE * total / shards))
+    whole_group = max(largest, int(whole_group_share * total / shards))
     placed = _place(celled, cells.first_cell[-1], shards, max(total, 1), whole_group)
     firsts = placed.groupBy("shard").agg(F.min("rank").alias("first_rank"))
     return placed.join(F.broadcast(firsts), "shard").select(
