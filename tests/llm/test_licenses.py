@@ -18,6 +18,7 @@ def licenses_of(spark, model, texts: list[str]) -> list[list[str]]:
 
 def test_held_out_accuracy(model):
     assert model.held_out_accuracy > 0.97
+    assert model.unseen_wording_accuracy > 0.7
 
 
 def test_every_notice_is_found_inside_a_document(spark, model):
@@ -54,6 +55,32 @@ def test_notices_that_only_name_their_licence(spark, model):
     assert licenses_of(spark, model, list(cases)) == list(cases.values())
 
 
+def test_every_name_is_found_in_a_wording_that_no_example_has(spark, model):
+    cases = [(family, name) for family, names in license_notices.NAMES.items() for name in names]
+    texts = [f"Our course notes are licensed to you under the {name} 2.1." for _, name in cases]
+    assert licenses_of(spark, model, texts) == [[family] for family, _ in cases]
+
+
+def test_a_stricter_licence_never_passes_for_a_looser_one(spark, model):
+    cases = {
+        "Released under Creative Commons Attribution Non-Commercial Share Alike 2.5": ["CC-BY-NC"],
+        "Released under Creative Commons Attribution-NoDerivs 3.0": ["CC-BY-ND"],
+        "Licensed under CC BY 4.0 for noncommercial use only": ["unknown"],
+        "Licensed under CC BY-SA-NC": ["unknown"],
+        "Licensed under the Affero GPL": ["unknown"],
+    }
+    assert licenses_of(spark, model, list(cases)) == list(cases.values())
+
+
+def test_choices_and_denials(spark, model):
+    cases = {
+        "Released under the MPL 2.0 or the LGPLv3, as you prefer": ["LGPL", "MPL"],
+        "SPDX-License-Identifier: GPL-2.0-only OR BSD-2-Clause": ["BSD", "GPL"],
+        "Our artwork is not licensed under the ISC License": [],
+    }
+    assert licenses_of(spark, model, list(cases)) == list(cases.values())
+
+
 def test_awkward_rows(spark, model):
     notice = f"{prose(8, 20_000)}\n\nAll rights reserved."
     licensed = [(None, notice), (None, notice), (5, notice)]

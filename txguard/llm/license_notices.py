@@ -1,6 +1,101 @@
 """The customary notices of well-known licences, and examples of what is not one."""
 
-# By family. A paragraph is confirmed when it contains most of one of its family's notices.
+# What each family is called, without version numbers. Where names overlap, the longest counts.
+NAMES = {
+    "MIT": ("MIT", "Expat"),
+    "Apache": ("Apache", "Apache Software License"),
+    "BSD": ("BSD", "BSD Clause", "Simplified BSD", "BSD-style"),
+    "ISC": ("ISC",),
+    "GPL": ("GPL", "GNU GPL", "General Public License", "GNU General Public License"),
+    "LGPL": (
+        "LGPL",
+        "GNU LGPL",
+        "Lesser General Public License",
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+    ),
+    "AGPL": (
+        "AGPL", "GNU AGPL", "Affero General Public License", "GNU Affero General Public License"
+    ),
+    "MPL": ("MPL", "Mozilla Public License"),
+    "CC-BY": ("CC BY", "Creative Commons Attribution"),
+    "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "CC-BY-ND": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "CC-BY-NC": (
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+    ),
+    "Public-Domain": ("CC0", "Creative Commons Zero", "Unlicense"),
+}
+# These mean other things too, so they are no notice on their own.
+AMBIGUOUS_NAMES = ("MIT", "Expat", "Apache", "BSD", "ISC", "MPL")
+
+# Words that make a stricter licence of a family. Found outside a known name, they rule it out.
+QUALIFIERS = {
+    "GPL": ("lesser", "affero"),
+    "CC-BY": ("nc", "nd", "sa"),
+    "CC-BY-SA": ("nc", "nd"),
+    "CC-BY-ND": ("nc",),
+}
+
+# Spellings that are read alike, applied in this order to lower-cased text.
+SPELLINGS = {
+    r"\bcc0\b": "cczero",
+    r"v?\d+|\bversion\b": " ",
+    "licenc": "licens",
+    r"\bnon[\s-]*commercial\w*": "nc",
+    r"\bno[\s-]*deriv\w*": "nd",
+    r"\bshare[\s-]*alike": "sa",
+}
+
+# Ways to grant a licence, with a place for its name.
+GRANTS = (
+    "Licensed under the {} License",
+    "Licensed under {}",
+    "Released under the {} License",
+    "Released under {}",
+    "This work is licensed under a {} License",
+    "This project is licensed under the terms of the {} license",
+    "distributed under the terms of the {} license",
+    "The code is distributed under the {} license",
+    "Content is available under {} unless otherwise noted",
+    "made available under the {} license",
+    "published under a {} license",
+    "This package is provided under the {} license",
+    "is covered by the {} license",
+    "Use of this code is governed by the {} license",
+    "subject to the terms of the {} License",
+    "You may use this file under the terms of the {} license",
+    "This library is {} licensed",
+    "SPDX-License-Identifier: {}",
+    "License: {}",
+    "{} License",
+)
+
+# Ways to name a licence without granting it.
+DENIALS = (
+    "This work is not licensed under {}",
+    "The logo is not released under the {} license",
+    "These images are not covered by the {} license",
+    "It is no longer available under the {} license",
+    "The data is not available under {}",
+    "The fonts are not licensed under the terms of the {} license",
+    "The {} license does not apply to this folder",
+    "is not distributed under the {} license",
+    "It was never released under {}",
+)
+
+# Parts of further wordings. A negation between subject and verb turns a grant into a denial.
+SUBJECTS = ("This file is", "Our server code is", "The pictures are", "They are", "All text was")
+NEGATIONS = ("not", "never", "no longer")
+VERBS = ("licensed", "released", "distributed", "offered", "shared", "given to you", "usable")
+TERMS = ("under {}", "under the {}", "under the {} license", "under the terms of the {}")
+
+# Customary notices by family. Those that have none of the names above serve as templates.
 NOTICES = {
     "MIT": (
         "Released under the MIT License",
@@ -65,6 +160,7 @@ NOTICES = {
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
         "available under the Creative Commons Attribution-ShareAlike License",
     ),
+    "CC-BY-ND": ("Licensed under CC BY-ND 4.0",),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0",
         "CC BY-NC 4.0",
@@ -96,16 +192,6 @@ CUES = (
     r"\b(?:[al]?gpl|mpl|bsd|isc|(?-i:MIT)|apache|spdx|cc0|cc[\s-]+by)(?:v?\d|\b)",
 )
 
-# Grants of licences that are in no family, with a place for an invented name.
-UNKNOWN_GRANTS = (
-    "Licensed under the {} License",
-    "Released under the {} License",
-    "This work is licensed under the {} Public License",
-    "Licensed under the {} License, Version 2.0",
-    "distributed under the terms of the {} license",
-    "SPDX-License-Identifier: {}",
-)
-
 # Made-up sentences that use the cue words without granting anything.
 NON_NOTICES = (
     "The trucker lost their license after the accident",
@@ -118,11 +204,19 @@ NON_NOTICES = (
     "The tax would redistribute income among the general public",
     "The facts were already in the public domain before the trial",
     "A licensed doctor must sign the form",
-    "They studied physics at MIT",
-    "The Apache helicopter landed at noon",
-    "Our server runs Apache on BSD",
+    "Your rights under this License end if you break its terms",
+    "Nothing in this License limits what the law allows",
+    "You must pass on a copy of this License with each work that is covered by it",
+    "Each contributor grants you a patent license under the terms of this License",
+    "The licensor may publish new versions of the License",
+    "A work released under this License must keep its license notices",
+    "Read the License for the permissions and limits under the License",
+    "You may add other license terms to your own changes",
 )
 
+# Made-up sentences in which an ambiguous name means something else.
+MENTIONS = ("{}", "They studied physics at {}", "The {} landed at noon", "Our server runs {}")
+
 # Words that surround notices in training, so that the model learns to look past them.
 FILLER_WORDS = (
     "the of and to a in is it for this by on with as that be or from see file project copyright "

@@ -1,13 +1,14 @@
 """Licence detection by a paragraph classifier. The scan uses DataFrame functions only.
 
-A logistic regression over word unigrams and bigrams names a paragraph's licence family, or
-``unknown`` for a grant of no known family, or none. It is fitted once on a fixed number of
-paragraphs built around known notices, and its temperature is calibrated on held-out ones. A
-predicted family stands only if the paragraph also contains most of one of its notices.
+Logistic regressions over sparse word n-grams tell whether a paragraph grants a licence, and
+which families it is about, among them ``unknown``. They are fitted on a fixed number of generated
+paragraphs, and calibrated on wordings that were held out whole. A predicted family stands only if
+the paragraph also has one of its names or most of one of its templates.
 """
 
 import json
 import random
+import re
 import string
 from collections import Counter
 from dataclasses import dataclass
@@ -19,63 +20,83 @@ from pyspark.sql.types import ArrayType, StructType
 
 from txguard.llm import license_notices as known
 from txguard.llm.corpus import whole_text
-from txguard.llm.learning import fit_logistic, softmax
+from txguard.llm.learning import Adam, sigmoid
 
-UNKNOWN, NONE = "unknown", "none"
-CLASSES = (*known.NOTICES, UNKNOWN, NONE)
+UNKNOWN = "unknown"
+CLASSES = (*known.NOTICES, UNKNOWN)
 
 # A paragraph ends at a blank line, or at a line that ends a sentence; wrapped lines stay joined.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
 _PARAGRAPH_KEY = ["doc_id", "text_hash", "paragraph"]
 _INTERCEPT = ""
-_MIN_GRAM_COUNT = 4
+_MIN_GRAM_COUNT = 10
 _HELD_OUT_EVERY = 4
+_STEPS, _PENALTY = 300, 3e-4
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated coefficients: a row per n-gram and a column per name in ``CLASSES``."""
+    """Calibrated coefficients: a row per n-gram, a column per class, and a last one for a grant.
+
+    The accuracies are on new paragraphs in familiar wordings, and in wordings never trained on.
+    """
 
     grams: tuple[str, ...]
     coefficients: np.ndarray
     temperature: float
     held_out_accuracy: float
+    unseen_wording_accuracy: float
 
 
-def fit_license_model(spark: SparkSession, per_class: int = 160, seed: int = 0) -> LicenseModel:
-    """Train on ``per_class`` generated paragraphs of each class, a quarter of them held out."""
+def fit_license_model(spark: SparkSession, examples: int = 6000, seed: int = 0) -> LicenseModel:
+    """Calibrate on a quarter of the wordings after training on the others, then train on all."""
     generator = random.Random(seed)
-    examples = [
-        {"label": label, "text": _example(name, generator)}
-        for label, name in enumerate(CLASSES)
-        for _ in range(per_class)
-    ]
-    table = _constant_table(spark, examples, "label int, text string")
-    featured = table.select("label", _grams(_words("text"))).collect()
-    counts = Counter(gram for _, grams in featured for gram in grams)
+    wordings, texts, labels = zip(*(_example(generator) for _ in range(examples)))
+    table = _constant_table(spark, [{"text": text} for text in texts], "text string")
+    featured = table.select(_words("text").alias("words")).select(_grams(F.col("words"))).collect()
+    counts = Counter(gram for (grams,) in featured for gram in grams)
     grams = sorted(gram for gram, count in counts.items() if count >= _MIN_GRAM_COUNT)
     column = {gram: number for number, gram in enumerate(grams)}
     features = np.zeros((len(featured), len(grams)), np.float32)
-    for row, (_, present) in zip(features, featured):
+    for row, (present,) in zip(features, featured):
         row[[column[gram] for gram in present if gram in column]] = 1
-    targets = np.eye(len(CLASSES))[[label for label, _ in featured]]
+    targets = np.array(labels, np.float32)
+
+    pools = known.GRANTS, known.DENIALS, known.MENTIONS
+    unseen = np.isin(wordings, [each for pool in pools for each in pool[1::_HELD_OUT_EVERY]])
+    spared = ~unseen & (np.arange(examples) % _HELD_OUT_EVERY == 0)
+    trained = ~unseen & ~spared
+    logits = (features @ _fit(features[trained], targets[trained])).astype(float)
+    temperature = _temperature(logits[unseen], targets[unseen])
+    chances = sigmoid(logits / temperature)
+    right = ((chances * chances[:, -1:] > 0.5) == targets * targets[:, -1:])[:, :-1].all(axis=1)
+    accuracies = float(right[spared].mean()), float(right[unseen].mean())
+    coefficients = _fit(features, targets) / temperature
+    return LicenseModel(tuple(grams), coefficients, temperature, *accuracies)
+
+
+def _fit(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A binary regression for each column of ``targets``, kept sparse by an L1 penalty.
 
-    held = np.arange(len(targets)) % _HELD_OUT_EVERY == 0
-    weights = np.ones((~held).sum())
-    coefficients = fit_logistic(features[~held], targets[~held], weights, penalty=1e-3, steps=120)
-    logits = (features[held] @ coefficients).astype(float)
-    temperature = _temperature(logits, targets[held])
-    accuracy = float((logits.argmax(axis=1) == targets[held].argmax(axis=1)).mean())
-    return LicenseModel(tuple(grams), coefficients / temperature, temperature, accuracy)
+    The first feature is the intercept, which goes free.
+    """
+    coefficients = np.zeros((features.shape[1], targets.shape[1]), np.float32)
+    optimiser = Adam(coefficients, rate=0.2)
+    for _ in range(_STEPS):
+        errors = (sigmoid(features @ coefficients) - targets) / len(targets)
+        shrinkage = _PENALTY * np.sign(coefficients)
+        shrinkage[0] = 0
+        optimiser.step(features.T @ errors + shrinkage)
+    return coefficients
 
 
 def _temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     """Labels are softened as in Platt scaling, so a few right answers do not imply certainty."""
-    doubt = 1 / (len(targets) / len(CLASSES) + 2)
-    softened = targets * (1 - doubt) + doubt / len(CLASSES)
+    right, wrong = targets.sum(axis=0), (1 - targets).sum(axis=0)
+    softened = np.where(targets, (right + 1) / (right + 2), 1 / (wrong + 2))
 
     def loss(temperature: float) -> float:
-        return -(softened * np.log(softmax(logits / temperature) + 1e-30)).sum()
+        return (np.logaddexp(0, logits / temperature) - softened * logits / temperature).sum()
 
     return float(min(np.geomspace(0.25, 4, 33), key=loss))
 
@@ -83,25 +104,33 @@ def _temperature(logits: np.ndarray, targets: np.ndarray) -> float:
 def classify_paragraphs(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.6, min_match: float = 0.7
 ) -> DataFrame:
-    """A row per paragraph that grants or reserves rights, and once for repeated documents.
+    """A row per paragraph and family that it grants, and once for repeated documents.
 
     Columns: ``doc_id``, ``text_hash``, ``paragraph`` (from 0), ``family``, ``probability`` and
-    ``template_match``, the greatest share of a notice's word pairs that the paragraph has. The
-    family is ``unknown`` unless both reach their minimum.
+    ``template_match``. That is 1 for a name, or else the greatest share of a template's word pairs
+    that the paragraph has; it is 0 beside a word such as "noncommercial" that the family lacks.
+    If no predicted family reaches ``min_match``, the paragraph has one row, as ``unknown``.
     """
-
-    def share(pairs: Column) -> Column:
-        return F.size(F.array_intersect(pairs, "grams")) / F.size(pairs)
-
-    best_match = F.coalesce(F.array_max(F.transform("notices", share)), F.lit(0.0))
-    confirmed = (F.col("probability") >= min_probability) & (F.col("template_match") >= min_match)
-    # The weights and the notices are the model, and do not grow with the corpus.
+    words = F.col("words")
+    pairs = _pairs(words)
+    shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, pairs)) / F.size(t))
+    match = (
+        F.when(F.arrays_overlap(_without_names(words), "qualifiers"), 0)
+        .when(F.arrays_overlap(_names_in(words), "names"), 1)
+        .otherwise(F.coalesce(F.array_max(shares), F.lit(0.0)))
+    )
+    finding = F.struct("probability", match.alias("template_match"), "family")
+    confirmed = F.filter("findings", lambda each: each["template_match"] >= min_match)
+    unknown = F.array(F.array_max("findings").withField("family", F.lit(UNKNOWN)))
+    # The weights and the families are the model, and do not grow with the corpus.
     return (
         _predict(_paragraphs(docs), F.broadcast(_weights(docs.sparkSession, model)))
-        .where(F.col("predicted") != NONE)
-        .join(F.broadcast(_notices(docs.sparkSession)), "predicted", "left")
-        .withColumn("template_match", best_match)
-        .withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
+        .where(F.col("probability") >= min_probability)
+        .join(F.broadcast(_families(docs.sparkSession)), "family", "left")
+        .groupBy(*_PARAGRAPH_KEY)
+        .agg(F.collect_list(finding).alias("findings"))
+        .withColumn("findings", F.when(F.size(confirmed) > 0, confirmed).otherwise(unknown))
+        .select(*_PARAGRAPH_KEY, F.inline("findings"))
         .select(*_PARAGRAPH_KEY, "family", "probability", "template_match")
     )
 
@@ -140,18 +169,21 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _predict(paragraphs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The ``predicted`` class, its ``probability``, and the ``grams`` that the model knows."""
-    logits = F.array(*(F.sum(F.col("weights")[number]) for number in range(len(CLASSES))))
-    top = F.col("top")
-    total = F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top))
-    predicted = F.lit(list(CLASSES))[F.array_position("logits", top) - 1]
+    """Each paragraph's ``words`` with the ``probability`` of each ``family``."""
+    logits = (F.sum(F.col("weights")[number]) for number in range(len(CLASSES) + 1))
+    *is_about, grants = (1 / (1 + F.exp(-logit)) for logit in logits)
+    findings = (
+        F.struct(F.lit(family).alias("family"), (grants * chance).alias("probability"))
+        for family, chance in zip(CLASSES, is_about)
+    )
+    words = F.when(F.col("gram") == _INTERCEPT, F.col("words")).alias("words")
     return (
-        paragraphs.select(*_PARAGRAPH_KEY, F.explode(_grams(F.col("words"))).alias("gram"))
+        paragraphs.withColumn("gram", F.explode(_grams(F.col("words"))))
+        .select(*_PARAGRAPH_KEY, "gram", words)
         .join(weights, "gram")
         .groupBy(*_PARAGRAPH_KEY)
-        .agg(logits.alias("logits"), F.collect_list("gram").alias("grams"))
-        .withColumn("top", F.array_max("logits"))
-        .withColumns({"predicted": predicted, "probability": 1 / total})
+        .agg(F.max("words").alias("words"), F.array(*findings).alias("findings"))
+        .select(*_PARAGRAPH_KEY, "words", F.inline("findings"))
     )
 
 
@@ -160,7 +192,10 @@ def _has_cue(text: str) -> Column:
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    text = F.lower(text)
+    for pattern, spelling in known.SPELLINGS.items():
+        text = F.regexp_replace(text, pattern, spelling)
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
 def _pairs(words: Column) -> Column:
@@ -170,7 +205,10 @@ def _pairs(words: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(F.lit(_INTERCEPT)), words, _pairs(words)))
+    """Names in brackets, and the words and pairs with ``_`` for a name, to serve all families."""
+    names = F.transform(_names_in(words), lambda name: F.concat(F.lit("["), name, F.lit("]")))
+    rest = _without_names(words)
+    return F.array_distinct(F.concat(F.array(F.lit(_INTERCEPT)), rest, _pairs(rest), names))
 
 
 def _weights(spark: SparkSession, model: LicenseModel) -> DataFrame:
@@ -179,13 +217,40 @@ def _weights(spark: SparkSession, model: LicenseModel) -> DataFrame:
     return _constant_table(spark, rows, "gram string, weights array<double>")
 
 
-def _notices(spark: SparkSession) -> DataFrame:
-    """Per family, the distinct word pairs of each notice."""
-    rows = [{"predicted": family, "texts": texts} for family, texts in known.NOTICES.items()]
-    pairs = F.transform("texts", lambda text: F.array_distinct(_pairs(_words(text))))
-    return _constant_table(spark, rows, "predicted string, texts array<string>").select(
-        "predicted", pairs.alias("notices")
-    )
+def _spelled(name: str) -> str:
+    """A name as it reads after ``_words``."""
+    name = name.lower()
+    for pattern, spelling in known.SPELLINGS.items():
+        name = re.sub(pattern, spelling, name)
+    return " ".join(re.findall("[a-z]+", name))
+
+
+def _any_name() -> Column:
+    names = sorted({_spelled(name) for each in known.NAMES.values() for name in each}, reverse=True)
+    return F.lit(rf"\b(?:{'|'.join(names)})\b")
+
+
+def _names_in(words: Column) -> Column:
+    """The names among the words. A longer one hides those that it contains."""
+    return F.regexp_extract_all(F.array_join(words, " "), _any_name(), 0)
+
+
+def _without_names(words: Column) -> Column:
+    return F.split(F.regexp_replace(F.array_join(words, " "), _any_name(), "_"), " ")
+
+
+def _families(spark: SparkSession) -> DataFrame:
+    """Per family, its ``names``, its ``qualifiers``, and the word pairs of its ``templates``."""
+    names = {family: list(map(_spelled, each)) for family, each in known.NAMES.items()}
+    lists = {"names": names, "qualifiers": known.QUALIFIERS, "notices": known.NOTICES}
+    rows = [
+        {"family": family} | {name: each.get(family, ()) for name, each in lists.items()}
+        for family in known.NOTICES
+    ]
+    fields = ", ".join(["family string", *(f"{name} array<string>" for name in lists)])
+    nameless = F.filter(F.transform("notices", _words), lambda words: F.size(_names_in(words)) == 0)
+    templates = F.transform(nameless, lambda words: F.array_distinct(_pairs(words)))
+    return _constant_table(spark, rows, fields).withColumn("templates", templates).drop("notices")
 
 
 def _constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
@@ -194,21 +259,36 @@ def _constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataF
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def _example(name: str, generator: random.Random) -> str:
-    """A notice, grant or other sentence, perhaps with a word missing, between filler words."""
-    if name == UNKNOWN:
+def _example(generator: random.Random) -> tuple[str, str, list[bool]]:
+    """A wording, a paragraph made of it between filler words, and that paragraph's labels."""
+    families = generator.sample(list(known.NAMES), generator.choice((1, 1, 1, 2)))
+    names = [generator.choice(known.NAMES[family]) for family in families]
+    kinds = {"grant": 7, "notice": 4, "unknown": 2, "denial": 3, "mention": 2, "other": 3}
+    (kind,) = generator.choices(list(kinds), list(kinds.values()))
+    wordings, grants = known.GRANTS, True
+    if kind == "notice":
+        families = [generator.choice(list(known.NOTICES))]
+        wordings = known.NOTICES[families[0]]
+    elif kind == "unknown":
         invented = "".join(generator.choices(string.ascii_lowercase, k=7))
-        words = generator.choice(known.UNKNOWN_GRANTS).format(invented).split()
-    elif name == NONE:
-        sentence = generator.choice(known.NON_NOTICES).split()
-        lone_cue = [generator.choice(("license", "rights", "permission"))]
-        words = generator.choice([sentence, lone_cue])
-    else:
-        words = generator.choice(known.NOTICES[name]).split()
-    if len(words) > 12 and generator.random() < 0.5:
-        del words[generator.randrange(len(words))]
+        families, names = [UNKNOWN], [invented + generator.choice(("", "", " Public", " Software"))]
+    elif kind == "denial":
+        wordings, grants = known.DENIALS, False
+    elif kind == "mention":
+        families, names, grants = families[:1], names[:1], names[0] not in known.AMBIGUOUS_NAMES
+        wordings = ("{}",) if grants else known.MENTIONS
+    elif kind == "other":
+        wordings, families, grants = known.NON_NOTICES, [], False
 
     def filler() -> list[str]:
-        return generator.choices(known.FILLER_WORDS, k=generator.choice((0, 2, 10)))
-
-    return " ".join([*filler(), *words, *filler()])
+        """Other words or sentences neither make a grant nor undo one."""
+        pool, most = generator.choice([(known.FILLER_WORDS, 10), (known.NON_NOTICES, 2)])
+        return generator.choices(pool, k=generator.choice((0, 0, 1, most)))
+
+    wording = generator.choice(wordings)
+    if kind in ("grant", "denial") and generator.random() < 1 / 3:
+        parts = known.SUBJECTS, ("",) if grants else known.NEGATIONS, known.VERBS, known.TERMS
+        wording = " ".join(map(generator.choice, parts))
+    text = wording.format(generator.choice((" or ", " or the ", " and ", " and the ")).join(names))
+    labels = [*(name in families for name in CLASSES), grants]
+    return wording, " ".join([*filler(), text, *filler()]), labels
