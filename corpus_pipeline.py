@@ -24,8 +24,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. A null text stays null."""
+    """Put placeholders for personal data, and recount any ``n_chars``. A null text stays null."""
     masked = pii.redact_pii(docs, pii.fit_pii_model(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
