@@ -43,6 +43,8 @@ def test_every_stage_takes_awkward_rows_and_keeps_their_columns(spark, folder):
     for (_, stage), remaining in zip(filters, (6, 8, 13), strict=True):
         result = stage(spark, docs, folder)
         assert result.dtypes == docs.dtypes and result.count() == remaining
+    bare = docs.select("doc_id", "text")
+    assert corpus_pipeline.mask_personal_data(spark, bare, folder).columns == bare.columns
     firsts = pack(spark, docs, folder).where("piece = 0").select("doc_id").collect()
     assert as_bag(firsts) == as_bag(row[:1] for row in AWKWARD_ROWS)
 
