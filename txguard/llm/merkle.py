@@ -16,13 +16,15 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txguard.operators.ordering import running_count, with_running
+from txguard.llm.corpus import long_array
+from txguard.operators.skew import lookup
 from txguard.sources import files
 from txguard.sources.scratch import materialize, temporary_tables
 
@@ -32,6 +34,8 @@ STRIDE = 8
 # A step of a proof has the sibling on its own side. Both sides are empty for a node hashed alone.
 _PROOF = "array<struct<left: string, right: string>>"
 _GROUPS, _CROWN = "groups", "crown"
+# The low bits of monotonically_increasing_id() number the rows within a task.
+_ROW_BITS = 33
 
 
 def leaf_digest(*columns: Column | str) -> Column:
@@ -91,8 +95,8 @@ class MerkleManifest:
         with temporary_tables(docs.sparkSession):
             ordered = _numbered(materialize(leaves, "leaves"), ["doc_id", "digest", "copy"])
             subroots, group_levels = manifest._grow(_GROUPS, ordered, stride)
-        feet = subroots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("row"))
-        top, crown_levels = manifest._grow(_CROWN, _numbered(feet, ["row"]), stride)
+            feet = subroots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("row"))
+            top, crown_levels = manifest._grow(_CROWN, _numbered(feet, ["row"]), stride)
         (root,) = top.agg(F.first("digest")).first()
         note = {"root": root, "stride": stride, _GROUPS: group_levels, _CROWN: crown_levels}
         files.write_text(docs.sparkSession, f"{folder}/manifest.json", json.dumps(note))
@@ -167,9 +171,20 @@ class MerkleManifest:
 
 
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number each tree's nodes from 0. A large tree is counted in slices, side by side."""
-    counted = with_running(nodes, ["tree"], order, count=running_count())
-    return counted.select("tree", (F.col("count") - 1).alias("position"), "digest", "row")
+    """Number each tree's nodes from 0: by rank in one sort of all trees, less the tree's first.
+
+    Only a row count per task is collected.
+    """
+    ordered = nodes.orderBy("tree", *order).withColumn("at", F.monotonically_increasing_id())
+    ordered, task = materialize(ordered, "ordered-nodes"), F.shiftright("at", _ROW_BITS)
+    counts = dict(ordered.groupBy(task).count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    rank = long_array(list(accumulate(sizes, initial=0)))[task] + F.col("at") % (1 << _ROW_BITS)
+    # Inside a struct, the null group equals itself.
+    ranked = ordered.withColumns({"key": F.struct("tree"), "rank": rank})
+    firsts = materialize(ranked.groupBy("key").agg(F.min("rank").alias("first")), "first-ranks")
+    position = (F.col("rank") - F.col("first")).alias("position")
+    return lookup(ranked, firsts, ["key"], ["at"]).select("tree", position, "digest", "row")
 
 
 def _subtree(stride: int) -> Column:
