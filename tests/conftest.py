@@ -26,6 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": jvm_options,
+            # On a local disk, the default manager starts several processes for every rename.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             # An odd offset with daylight saving exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tests.support import at, payment, payments
+from txguard.session import with_settings
 from txguard.sources import files
 from txguard.sources.scratch import materialize, temporary_tables
 from txguard.streaming.job import BatchwiseJob
@@ -57,6 +59,15 @@ def test_a_tiny_replay_keeps_the_configured_partitions_and_frees_its_scratch(spa
     assert job.scratch and not any(files.exists(spark, path) for path in job.scratch)
 
 
+def test_a_session_that_was_asked_for_twice_can_be_copied(spark):
+    again = {"spark.driver.memory": "5g", "spark.wallet.own.setting": "kept"}
+    SparkSession.builder.config(map=again).getOrCreate()
+    copy = with_settings(spark, {"spark.sql.shuffle.partitions": 3})
+    for key in ("spark.wallet.own.setting", "spark.sql.session.timeZone"):
+        assert copy.conf.get(key) == spark.conf.get(key)
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (spark, copy)] == ["8", "3"]
+
+
 def test_only_tables_made_in_the_block_are_freed(spark):
     earlier = materialize(spark.range(1), "earlier")
     with temporary_tables(spark):

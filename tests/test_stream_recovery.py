@@ -16,6 +16,7 @@ from tests.support import (
     undo_last_commit,
     write_wallet,
 )
+from txguard.functions.instants import utc_date
 from txguard.jobs import end_to_end
 from txguard.plans import live
 from txguard.streaming.job import BatchwiseJob, checkpoint_in
@@ -32,8 +33,9 @@ def replay_with_crashes(job, *recordings, every=None):
 
 
 def crash_after_the_sink(job, recordings):
-    running = job.running
-    for fatal_batch in (1, 2):
+    running, first = job.running, recordings[0]
+    days = first.rows.select(utc_date(first.arrival)).distinct().count()
+    for fatal_batch in range(min(days, 3))[-2:]:
 
         @contextmanager
         def run_then_crash(*streams, fatal_batch=fatal_batch):

@@ -3,10 +3,11 @@
 import contextvars
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -45,9 +46,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     """A session like ``spark`` but for ``settings``, so that other users of it see no change."""
     session = spark.newSession()
     defaults = session.conf.getAll
-    for key, value in (spark.conf.getAll | dict(settings)).items():
-        if defaults.get(key) != value:
+    for key, value in spark.conf.getAll.items() - defaults.items():
+        # A session may also list settings of the whole application, which no copy can be given.
+        with suppress(AnalysisException):
             session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
