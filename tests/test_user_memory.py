@@ -11,7 +11,9 @@ from tests.support import at, by_key, data_files, payment, payments, records
 from txguard.functions.instants import MINUTE
 from txguard.schemas import RECEIVED_TRANSACTION
 from txguard.session import with_settings
+from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.replay import Recording, replay
+from txguard.streaming.scoring import earlier_habits
 from txguard.streaming.tracking import ShadowDetector, UserTracker
 
 PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
@@ -143,3 +145,27 @@ def test_the_checkpoint_tells_each_change_and_stays_as_it_was(spark, folder, pro
     assert changes() == expected[3:]
     with pytest.raises(ValueError, match="batch 0"):
         memory.read(0)
+
+
+class HabitWitness(BatchwiseJob):
+    def plan(self, *streams):
+        return earlier_habits(*streams)
+
+    def process(self, batch, batch_id):
+        self.seen = sorted(tuple(row.values()) for row in records(batch))
+
+
+def test_a_batch_recalls_only_its_own_users_habits_also_after_a_restart(spark, folder):
+    crowd = [payment(n, f"U{n}", "09:00") for n in range(100)]
+    first = [payment(100 + n, "A", "10:00", "XXY"[n % 3], amount=0.0) for n in range(30)]
+    second = [payment(200, "A", "10:01", "Y", amount=0.0, event_ts=at("08:00"))]
+    job = HabitWitness(spark, f"{folder}/job")
+    for rows in (crowd + first, second, [payment(201, "A", "10:02"), payment(202, "new", "10:02")]):
+        payments(spark, rows).repartition(3).write.parquet(f"{folder}/feed", mode="append")
+        feed = spark.readStream.schema(RECEIVED_TRANSACTION).parquet(f"{folder}/feed")
+        job.run(feed, availableNow=True)
+    assert job.seen == [
+        ("A", "X", 20, 0, at("10:00"), 128, at("10:00")),
+        ("A", "Y", 11, 0, at("10:01"), 200, at("08:00")),
+    ]
+    assert state_figures(job, "updated_rows") == [101, 1, 2]
