@@ -59,6 +59,14 @@ def test_a_tiny_replay_keeps_the_configured_partitions_and_frees_its_scratch(spa
     assert job.scratch and not any(files.exists(spark, path) for path in job.scratch)
 
 
+def test_a_local_replay_without_configured_partitions_takes_one_per_core(spark, folder):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    job = Witness(session, folder)
+    replay(job, Recording(payments(session, [payment(1, "A", "10:00")])))
+    assert job.partitions == {str(spark.sparkContext.defaultParallelism)}
+
+
 def test_a_session_that_was_asked_for_twice_can_be_copied(spark):
     again = {"spark.driver.memory": "5g", "spark.wallet.own.setting": "kept"}
     SparkSession.builder.config(map=again).getOrCreate()

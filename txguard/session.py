@@ -60,6 +60,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def state_partitions(spark: SparkSession) -> dict[str, int]:
+    """The setting for one state partition per core, if a local session has chosen no number.
+
+    State is never coalesced, so Spark's default would make every batch commit 200 stores.
+    """
+    is_open = is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
+    return {_SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism} if is_open else {}
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is meant to keep busy."""
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)

@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.instants import DAY, period_number
-from txguard.session import run_together, with_settings
+from txguard.session import run_together, state_partitions, with_settings
 from txguard.sources import files
 from txguard.streaming.job import BatchwiseJob, StreamJob
 
@@ -43,7 +43,8 @@ def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> No
     moves = [[(f"{home}/pending/{p}", f"{home}/inbox/{p}") for home in homes] for p in periods]
 
     kept_batches = max(len(periods), int(spark.conf.get(_KEPT_BATCHES)))
-    session = with_settings(spark, {_EMPTY_BATCHES: False, _KEPT_BATCHES: kept_batches})
+    settings = {_EMPTY_BATCHES: False, _KEPT_BATCHES: kept_batches}
+    session = with_settings(spark, settings | state_partitions(spark))
     streams = [
         session.readStream.schema(recording.rows.schema)
         .option("recursiveFileLookup", True)

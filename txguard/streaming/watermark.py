@@ -1,7 +1,8 @@
 """The event-time watermark as a value that a job can apply, report and store.
 
 ``withWatermark`` discards late rows without a trace and applies its cut-off one batch behind. A
-ledger has to account for every payment, so the jobs that drop late rows carry it themselves.
+ledger has to account for every payment, so the jobs that have no keyed state to ask for the
+current value carry it themselves.
 """
 
 from dataclasses import dataclass
@@ -28,10 +29,6 @@ class Watermark:
             return F.lit(False)
         return self.timestamp() >= (F.col(time) if isinstance(time, str) else time)
 
-    def is_beyond(self, time: Column) -> Column:
-        """True strictly before the watermark."""
-        return F.lit(False) if self.epoch_us is None else self.timestamp() > time
-
     def advanced_to(self, newest_us: int | None, delay: timedelta) -> "Watermark":
         if newest_us is None:
             return self
