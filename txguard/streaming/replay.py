@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txguard.functions.instants import DAY, period_number
 from txguard.session import run_together, state_partitions, with_settings
 from txguard.sources import files
-from txguard.streaming.job import BatchwiseJob, StreamJob
+from txguard.streaming.checkpoints import committed_batches
+from txguard.streaming.job import BatchwiseJob, StreamJob, checkpoint_in
 
 _DELIVERY = "delivery"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -51,8 +52,12 @@ def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> No
         .parquet(f"{home}/inbox")
         for recording, home in zip(recordings, homes)
     ]
-    drive = _deliver_within_batches if isinstance(job, BatchwiseJob) else _deliver_between_batches
-    drive(job, streams, moves)
+    if isinstance(job, BatchwiseJob):
+        _deliver_within_batches(job, streams, moves)
+    elif len(streams) == 1:
+        _deliver_between_batches(job, streams, moves)
+    else:
+        _deliver_between_runs(job, streams, moves)
 
 
 def _deliver_within_batches(job: BatchwiseJob, streams: list[DataFrame], moves: _Moves) -> None:
@@ -79,12 +84,25 @@ def _deliver_between_batches(job: StreamJob, streams: list[DataFrame], moves: _M
     with job.running(*streams) as query:
         query.processAllAvailable()
         for period in moves:
-            for source, target in period:
-                if files.exists(job.spark, source):
-                    files.move(job.spark, source, target)
+            _move_folders(job.spark, period)
             query.processAllAvailable()
 
 
+def _deliver_between_runs(job: StreamJob, streams: list[DataFrame], moves: _Moves) -> None:
+    """A running query could see one stream's period before another's, so it is stopped for each."""
+    done = max(committed_batches(job.spark, checkpoint_in(job.folder)), default=-1) + 1
+    for period in moves[done:]:
+        _move_folders(job.spark, period)
+        with job.running(*streams) as query:
+            query.processAllAvailable()
+
+
+def _move_folders(spark: SparkSession, period: list[tuple[str, str]]) -> None:
+    for source, target in period:
+        if files.exists(spark, source):
+            files.move(spark, source, target)
+
+
 def _stage(recording: Recording, home: str, every: timedelta) -> None:
     """The inbox is made last, so its presence shows that the rows were staged in full."""
     spark = recording.rows.sparkSession
