@@ -1,4 +1,5 @@
 import base64
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -14,18 +15,48 @@ def anchors(fingerprint: str) -> list[tuple[int, int]]:
     return list(zip(stored["gap"].cumsum().tolist(), stored["hash"].tolist()))
 
 
-def test_anchors_depend_on_the_kmer_alone_and_leave_no_long_gap(spark):
+def plain_hash(symbols: list[int]) -> int:
+    def scramble(value: int) -> int:
+        value = (value ^ value >> 15) * 0x9E3779B1 % 2**32
+        return value ^ value >> 13
+
+    return scramble(reduce(lambda a, b: (a * 0x9E3779B1 + b) % 2**32, map(scramble, symbols)))
+
+
+def plain_anchors(text: str) -> list[tuple[int, int]]:
+    """Judge each k-mer on its own, by the definition."""
+    k, s = SYNCMERS.k, SYNCMERS.s
+    framed = [0] * (k - 1) + [ord(point) + 1 for point in text] + [0] * (k - 1)
+    found = []
+    for start in range(len(framed) - k + 1):
+        kmer = framed[start : start + k]
+        inner = [plain_hash(kmer[at : at + s]) for at in range(k - s + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            found.append((start, plain_hash(kmer)))
+    return found
+
+
+def test_anchors_depend_on_the_kmer_alone_at_every_length(spark):
+    text = "é🙂\0 " + prose(1, 300)
+    texts = [text[:length] for length in range(100)] + [text, "a" * 60, "\0" * 30]
+    result = fingerprint_documents(documents(spark, numbered(texts))).orderBy("doc_id")
+    assert [anchors(row.fingerprint) for row in result.collect()] == list(map(plain_anchors, texts))
+
+
+def test_anchors_are_sparse_and_leave_no_long_gap(spark):
     text, k, s = "é🙂 " + prose(1, 300), SYNCMERS.k, SYNCMERS.s
-    kmers = [text[start : start + k] for start in range(len(text) - k + 1)]
-    result = fingerprint_documents(documents(spark, numbered([text, *kmers]))).orderBy("doc_id")
-    whole, *alone = (anchors(row.fingerprint) for row in result.collect())
-    assert whole == [
-        (start, each[0][1])
-        for start, each in enumerate(alone)
-        if each[0][1] in {h for _, h in whole}
-    ]
-    assert np.diff([start for start, _ in whole]).max() <= k - s
-    assert abs(len(whole) / len(kmers) - 2 / (k - s + 1)) < 0.02
+    row = fingerprint_documents(documents(spark, numbered([text]))).first()
+    positions = [position for position, _ in anchors(row.fingerprint)]
+    inside = [position for position in positions if k - 1 <= position < len(text)]
+    assert np.diff(positions).max() <= k - s
+    assert abs(len(inside) / (len(text) - k + 1) - 2 / (k - s + 1)) < 0.02
+
+
+def test_a_passage_never_reaches_beyond_its_text(spark):
+    texts = ["", "a", "a short one", prose(1)]
+    own = SYNCMERS.fingerprint("text")
+    compared = documents(spark, numbered(texts)).select("text", SYNCMERS.compare(own, own))
+    assert all(found.passages == [(0, 0, len(text))] for text, found in compared.collect())
 
 
 def test_shared_passages_are_located(spark):

@@ -4,8 +4,8 @@ A k-mer of code points is an anchor if its smallest inner s-mer is its first or
 depends on the k-mer alone, so a passage has the same anchors in any context, and there is one in
 every ``k - s`` consecutive k-mers. A fingerprint lists the anchors with their positions.
 
-A short text has too few such anchors to survive an edit, so its fingerprint has a second part
-that lists all of its 3-mers.
+Every text stands between ``k - 1`` sentinels on either side, and an s-mer of sentinels is the
+smallest of all. So the same rule anchors a text's first and last code points, however few it has.
 """
 
 import base64
@@ -28,9 +28,6 @@ ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _COMPARISON = "likeness double, passages array<struct<start long, other_start long, length long>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "other_start": pa.int64(), "length": pa.int64()})
 _BLOCK_BYTES = 1 << 17
-_SHORT_K = 3
-# Stands between the parts of a fingerprint. No real gap is this long.
-_SEPARATOR = np.array([(0, 255)], ANCHOR)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -48,8 +45,7 @@ class Syncmers:
     def fingerprint(self, text: Column | str) -> Column:
         """Base64 of the anchors. Equal texts have equal fingerprints.
 
-        A text without a syncmer, such as an empty or null one, is a single anchor of its own.
-        A text under ``2 * (2k - s - 1)`` code points has its 3-mers too, after a gap of 255.
+        A null text is empty, and its anchors are those of the sentinels alone.
         """
         return per_text("string", lambda: self._fingerprints, _BLOCK_BYTES)(text)
 
@@ -57,8 +53,8 @@ class Syncmers:
         """A struct of ``likeness`` from 0 to 1, and the shared ``passages``; null if either is.
 
         A passage is a run of equal anchors at one offset between the texts. A lone anchor counts
-        only at the same position in both. Likeness is the share of anchors that lie in passages.
-        Two short texts are compared by their 3-mers as well, which then give the passages.
+        only at the same position in both. Likeness is the share of both texts' code points that
+        lie in passages, and 1 for two empty texts.
         """
 
         @F.arrow_udf(_COMPARISON)
@@ -89,63 +85,44 @@ class Syncmers:
         return compare_all(F.array(*map(whole_text, (text, *others))))
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
-        prints, lengths = self._anchors(texts), pc.utf8_length(texts).to_numpy()
-        short = np.flatnonzero((lengths >= _SHORT_K) & (lengths < 2 * (2 * self.k - self.s - 1)))
-        if len(short):
-            # With two inner s-mers, every k-mer is a syncmer.
-            small = Syncmers(_SHORT_K, _SHORT_K - 1)._anchors(texts.take(short))
-            for number, part in zip(short.tolist(), small):
-                prints[number] += _SEPARATOR.tobytes() + part
-        return pa.array([base64.b64encode(each) for each in prints], pa.string())
-
-    def _anchors(self, texts: pa.Array) -> list[bytes]:
         points, offsets = arrays.code_points(texts)
-        padded = _scramble(np.concatenate([points, np.zeros(self.k, np.uint32)]))
-        inner = _scramble(_slide(padded, self.s, _concatenate))
-        span, count = self.k - self.s, len(points)
-        least = _slide(inner, span + 1, lambda a, b, _: np.minimum(a, b))[:count]
-        starts = np.flatnonzero((inner[:count] == least) | (inner[span : span + count] == least))
-        row = np.searchsorted(offsets, starts, "right") - 1
-        fits = starts + self.k <= offsets[row + 1]
-        starts, row = starts[fits], row[fits]
-
-        bounds = np.searchsorted(row, np.arange(len(offsets)))
-        position = starts - offsets[row]
+        # The sentinel is 0, which every hash here keeps. Neighbouring texts share their sentinels.
+        margin = self.k - 1
+        framed = np.insert(_scramble(points + np.uint32(1)), np.repeat(offsets, margin), 0)
+        firsts = offsets + margin * np.arange(len(offsets))
+        inner = _scramble(_slide(framed, self.s, _concatenate))
+        span = self.k - self.s
+        least = _slide(inner, span + 1, lambda a, b, _: np.minimum(a, b))
+        starts = np.flatnonzero((inner[:-span] == least) | (inner[span:] == least))
+
+        bounds = np.searchsorted(starts, firsts)
+        position = starts - firsts[arrays.owners(bounds)]
         anchors = np.empty(len(starts), ANCHOR)
-        anchors["hash"] = _scramble(_slide(padded, self.k, _concatenate)[starts])
+        anchors["hash"] = _scramble(_slide(framed, self.k, _concatenate)[starts])
         anchors["gap"] = position - arrays.shifted(position, bounds, -1)
-        stored = (
-            anchors[start:stop] if start < stop else _whole_text_anchor(texts.slice(number, 1))
-            for number, (start, stop) in enumerate(pairwise(bounds.tolist()))
-        )
-        return [each.tobytes() for each in stored]
+        stored = (anchors[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))
+        return pa.array(map(base64.b64encode, stored), pa.string())
 
     def _compare(self, fingerprint: str, other: str) -> tuple[float, list[tuple[int, int, int]]]:
-        parts = zip(_parts(fingerprint), _parts(other), (self.k, _SHORT_K))
-        shared, totals, passages = zip(*(self._match(*part) for part in parts))
-        return 2 * sum(shared) / sum(totals), passages[-1]
-
-    @staticmethod
-    def _match(
-        part: np.ndarray, other: np.ndarray, k: int
-    ) -> tuple[int, int, list[tuple[int, int, int]]]:
-        """How many anchors lie in passages, how many both have together, and the passages."""
-        (labels, position), (other_labels, other_position) = map(_read, (part, other))
-        total = len(labels) + len(other_labels)
+        (labels, position), (other_labels, other_position) = map(_read, (fingerprint, other))
         _, mine, theirs = np.intersect1d(labels, other_labels, True, return_indices=True)
         if not len(mine):
-            return 0, total, []
+            return 0.0, []
         order = np.argsort(mine)
-        mine, start = mine[order], position[mine[order]]
-        offset = other_position[theirs[order]] - start
+        mine, at = mine[order], position[mine[order]]
+        offset = other_position[theirs[order]] - at
         breaks = np.flatnonzero((np.diff(mine) != 1) | (np.diff(offset) != 0)) + 1
         first, stop = np.append(0, breaks), np.append(breaks, len(mine))
         counts = (stop - first > 1) | (offset[first] == 0)
         first, stop = first[counts], stop[counts]
-        lengths = start[stop - 1] - start[first] + k
-        passages = (start[first], start[first] + offset[first], lengths)
-        shared = int((stop - first).sum())
-        return shared, total, list(zip(*(column.tolist() for column in passages)))
+        # An anchor's position is that of its last code point, and the last anchor ends the frame.
+        size, other_size = (int(each[-1]) - self.k + 2 for each in (position, other_position))
+        start = np.maximum(at[first] - self.k + 1, 0)
+        length = np.minimum(at[stop - 1] + 1, size) - start
+        starts, other_starts, lengths = (c.tolist() for c in (start, start + offset[first], length))
+        shared = _covered(starts, lengths) + _covered(other_starts, lengths)
+        likeness = min(shared / (size + other_size), 1.0) if size + other_size else 1.0
+        return likeness, list(zip(starts, other_starts, lengths))
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
@@ -172,17 +149,17 @@ def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     return combine(doubled[:-1], values[2 * half :], 1) if width % 2 else doubled
 
 
-def _whole_text_anchor(text: pa.Array) -> np.ndarray:
-    return np.array([(int(arrays.hash_strings(text)[0]) >> 32, 0)], ANCHOR)
+def _covered(starts: list[int], lengths: list[int]) -> int:
+    """How many code points lie in at least one of these passages."""
+    total = done = 0
+    for start, length in sorted(zip(starts, lengths)):
+        total += max(start + length - max(start, done), 0)
+        done = max(done, start + length)
+    return total
 
 
-def _parts(fingerprint: str) -> list[np.ndarray]:
-    anchors = np.frombuffer(base64.b64decode(fingerprint), ANCHOR)
-    at = anchors["gap"].tobytes().find(_SEPARATOR["gap"].tobytes())
-    return [anchors] if at < 0 else [anchors[:at], anchors[at + 1 :]]
-
-
-def _read(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """The anchors' hashes, made distinct by their occurrence number, and their positions."""
+    anchors = np.frombuffer(base64.b64decode(fingerprint), ANCHOR)
     hashes = anchors["hash"].astype(np.int64)
     return arrays.occurrence_numbers(hashes) << 32 | hashes, anchors["gap"].cumsum(dtype=np.int64)
