@@ -84,3 +84,17 @@ def test_the_index_never_hides_a_match(pattern):
 
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).collect() == []
+
+
+def test_a_private_key_is_covered_to_its_end(spark):
+    # The key is made up for the test.
+    head, body = "-----BEGIN RSA PRIVATE KEY-----", "\n" + "QUJD" * 16 + "\n" + "WFla" * 16
+    whole = f"{head}\nProc-Type: 4,ENCRYPTED\n{body}\nQQ==\n-----END RSA PRIVATE KEY-----"
+    cases = {
+        f"see {whole} and {whole}.": [whole, whole],
+        f"{head}{body}\nwas cut off before {whole}": [head + body, whole],
+        f"it starts with {head} as usual": [head],
+    }
+    rows = find_secrets(documents(spark, numbered(list(cases)))).orderBy("doc_id").collect()
+    found = [[text[s.start : s.end] for s in row.spans] for text, row in zip(cases, rows)]
+    assert found == list(cases.values())

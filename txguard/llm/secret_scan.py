@@ -39,7 +39,12 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}", base=True),
     SecretRule("hex", r"[0-9a-f]{16,}", base=True),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ ){0,2}PRIVATE KEY(?: BLOCK)?-----"),
+    # A key runs to its END line or, where it was cut off, as far as its lines of base64.
+    SecretRule(
+        "private_key",
+        r"-----BEGIN (?:[A-Z]+ ){0,2}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[A-Za-z0-9+/=]{16,})*)",
+    ),
     SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
