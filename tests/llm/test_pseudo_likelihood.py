@@ -1,10 +1,13 @@
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, numbered
+from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, numbered, prose
 from txguard.llm.pseudo_likelihood import (
     ModelSettings,
     WindowNetwork,
@@ -106,6 +109,45 @@ def test_words_beyond_the_lexicon_keep_their_own_counts(spark):
     assert [math.exp(twice - once), math.exp(thrice - once)] == pytest.approx([2, 3], rel=1e-4)
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_split(spark):
+    docs = documents(spark, numbered([prose(seed) for seed in range(600)]) + AWKWARD_ROWS[:-2])
+    settings, probes = replace(SMALL, shard_words=2000), docs.where("doc_id < 50")
+    layouts = (docs.repartition(1), docs.repartition(8), docs.repartitionByRange(32, "text"))
+    first, *others = (train_masked_model(layout, settings) for layout in layouts)
+    assert all(np.array_equal(first.parameters, other.parameters) for other in others)
+    together, apart = (
+        sorted(row.log_likelihood for row in score_documents(probes.repartition(n), first).collect())
+        for n in (1, 8)
+    )
+    assert together == pytest.approx(apart, rel=1e-6)
+
+
+def test_scores_equal_those_of_a_word_by_word_scorer(spark):
+    texts = [prose(seed, 1 + seed % 40) for seed in range(200)]
+    docs = documents(spark, numbered(texts))
+    model = train_masked_model(docs, replace(SMALL, lexicon_words=100))
+    network, seen = WindowNetwork(SMALL, model.parameters), Counter(" ".join(texts).split())
+    by_bucket = network.hashed.reshape(4, SMALL.word_buckets + 1, -1)
+    by_class = network.embeddings[len(network.hashed) :].reshape(4, SMALL.classes + 1, -1)
+
+    def plain_score(words: list[str]) -> float:
+        hashes, classes, _ = model.lexicon.look_up(pa.array(words))
+        total = 0.0
+        for at, word in enumerate(words):
+            hidden = np.zeros(SMALL.hidden)
+            for place, near in enumerate((at - 2, at - 1, at + 1, at + 2)):
+                inside = 0 <= near < len(words)
+                hidden += by_bucket[place, hashes[near] % SMALL.word_buckets if inside else -1]
+                hidden += by_class[place, classes[near] if inside else -1]
+            odds = np.exp(network.readout @ np.maximum(hidden, 0) + network.bias)
+            within_class = seen[word] / model.lexicon.class_counts[classes[at]]
+            total += math.log(odds[classes[at]] / odds.sum() * within_class)
+        return total
+
+    scores = [row.log_likelihood for row in score_documents(docs, model).sort("doc_id").collect()]
+    assert scores == pytest.approx([plain_score(text.split()) for text in texts], rel=1e-5)
+
+
 def test_awkward_rows_and_an_empty_table(spark):
     docs, empty = documents(spark, AWKWARD_ROWS), documents(spark, [])
     for model in (train_masked_model(docs, SMALL), train_masked_model(empty, SMALL)):

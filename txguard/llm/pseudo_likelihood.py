@@ -7,15 +7,19 @@ the others are grouped by their shape and by how common their ending is. As inpu
 a hashed embedding beside that of its class, so the network tells the words of a class apart.
 
 Counting, training and scoring each cover every word of every document. Training is local descent
-with model averaging: in each of a few phases, every task trains on its share of that phase's
-documents, and Spark averages the results.
+with model averaging. A hash of each row gives it a phase, a shard and a place in that shard. In
+each phase every shard is trained from the same start, and the moves are added up as whole numbers.
+So the model depends on the rows alone, not on their partitions, their order or the cluster's size.
 
 Every word has its exact count. Tasks carry the counts of the commonest words; the others stay in
-a table, to which each document's remaining words are joined. No text is shuffled.
+a table, to which each document's remaining words are joined. Training shuffles four bytes a word.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,8 @@ from pyspark.sql import functions as F
 from txguard.llm import arrays
 from txguard.llm.corpus import per_text, whole_text
 from txguard.llm.learning import Adam
-from txguard.sources.scratch import materialize
+from txguard.session import parallelism
+from txguard.sources.scratch import materialize, temporary_tables
 
 # A shape is how a word starts (3 ways), how it ends (4) and whether it is all ASCII (2).
 SHAPES = 24
@@ -35,6 +40,9 @@ _ENDINGS = SHAPES * 4096
 
 _BATCH_WORDS = 1024
 _CHUNK_PARAMETERS = 1024
+_SHARDS_PER_TASK = 32
+_MOVE_UNIT = 2.0**-16
+_MOVES = "first long, chunk binary"
 _REMEMBERED_VISITS = 100
 _COUNT_BLOCK_BYTES = 4 << 20
 _PARTIAL_SCORE = "n_tokens long, partial double, unlisted array<struct<word long, times long>>"
@@ -42,7 +50,10 @@ _PARTIAL_SCORE = "n_tokens long, partial double, unlisted array<struct<word long
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``lexicon_words`` bounds how many counts the tasks carry. Scores do not depend on it."""
+    """``lexicon_words`` bounds how many counts the tasks carry. Scores do not depend on it.
+
+    A shard has up to about ``shard_words`` words. Larger shards learn more but are fewer to share.
+    """
 
     window: int = 2
     hidden: int = 16
@@ -51,6 +62,7 @@ class ModelSettings:
     word_buckets: int = 8192
     lexicon_words: int = 500_000
     phases: int = 4
+    shard_words: int = 1_000_000
     learning_rate: float = 0.01
     seed: int = 0
 
@@ -205,16 +217,20 @@ class MaskedModel:
 def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
     """One pass of training over all of ``docs``. Without any words the network stays untrained.
 
-    The word counts are stored in the cluster's shared folder.
+    The word counts are stored in the cluster's shared folder. Copies of a text spread over all
+    shards; only rows that also agree in ``doc_id`` share one.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     counts = _word_counts(texts.select("text"))
     lexicon = _build_lexicon(counts, settings)
     network = WindowNetwork.untrained(settings, lexicon.class_counts)
-    for number in range(settings.phases):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
-        parameters = _train_phase(share.select("text"), lexicon, network, number)
-        network = WindowNetwork(settings, parameters)
+    phase_words = lexicon.class_counts.sum() / max(settings.phases, 1)
+    shards = math.ceil(phase_words / settings.shard_words)
+    with temporary_tables(docs.sparkSession):
+        encoded = _encode(texts, lexicon, settings)
+        for number in range(settings.phases):
+            share = encoded.where(F.col("phase") == number)
+            network = WindowNetwork(settings, _train_phase(share, shards, network, number))
     return MaskedModel(lexicon, counts, settings, network.parameters)
 
 
@@ -378,42 +394,101 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.col("seen") >= cutoff).orderBy(F.desc("seen"), "word").limit(limit)
 
 
-def _train_phase(
-    texts: DataFrame, lexicon: Lexicon, start: WindowNetwork, number: int
-) -> np.ndarray:
-    """The mean of the tasks' parameters, weighted by the words that each trained on."""
+def _encode(texts: DataFrame, lexicon: Lexicon, settings: ModelSettings) -> DataFrame:
+    """Each row's ``key`` and ``phase``, and as ``symbols`` every word's class and hash bucket."""
+    buckets = settings.word_buckets
+
+    def encode(block: pa.Array) -> pa.Array:
+        words = arrays.split_words(block)
+        hashes, classes, _ = lexicon.look_up(words.vocabulary)
+        symbols = (classes.astype(np.int64) * buckets + hashes % buckets).astype("<u4")
+        return arrays.cut_bytes(symbols[words.codes].view(np.uint8), 4 * words.offsets, pa.binary())
+
+    key = F.xxhash64("doc_id", "text").alias("key")
+    rows = texts.select(key, per_text("binary", lambda: encode)("text").alias("symbols"))
+    phased = rows.withColumn("phase", F.pmod("key", F.lit(max(settings.phases, 1))))
+    # In this order a phase skips the Parquet pages of the others.
+    return materialize(phased.sortWithinPartitions("phase"), "symbols")
+
+
+def _train_phase(rows: DataFrame, shards: int, start: WindowNetwork, number: int) -> np.ndarray:
+    """The mean of the shards' parameters, weighted by the batches of words that each holds."""
     settings, parameters = start.settings, start.parameters
+    # A vector of moves has one more entry, which is the weight behind it.
+    size = len(parameters) + 1
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(settings, parameters)
-        descent = _Descent(network, settings.learning_rate / (1 + number))
-        shuffler, trained = np.random.default_rng([settings.seed, number]), 0
-        for block in (block for batch in batches for block in arrays.blocks(batch["text"])):
-            words = arrays.split_words(block)
-            hashes, classes, _ = lexicon.look_up(words.vocabulary)
-            classes = classes[words.codes]
-            contexts = network.contexts(classes, words.offsets, hashes[words.codes])
-            order = shuffler.permutation(len(classes))
-            for start in range(0, len(order), _BATCH_WORDS):
-                chosen = order[start : start + _BATCH_WORDS]
-                descent.step(contexts.take(chosen, axis=1), classes[chosen])
-            trained += len(classes)
-        if trained:
-            firsts = np.arange(0, len(parameters), _CHUNK_PARAMETERS)
-            chunks = [network.parameters[at : at + _CHUNK_PARAMETERS].tobytes() for at in firsts]
-            weight = np.full(len(firsts), trained)
-            yield pa.record_batch({"first": firsts, "chunk": chunks, "weight": weight})
-
-    def average(copies: pa.Table) -> pa.Table:
-        chunks = [np.frombuffer(chunk, np.float32) for chunk in copies["chunk"].to_pylist()]
-        mean = np.average(chunks, axis=0, weights=copies["weight"].to_numpy()).astype(np.float32)
-        return pa.table({"first": copies["first"][:1], "chunk": [mean.tobytes()]})
-
-    means = (
-        texts.mapInArrow(train, "first long, chunk binary, weight long")
-        .groupBy("first")
-        .applyInArrow(average, "first long, chunk binary")
-        .collect()
+        texts = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        moves = np.zeros(size, np.int64)
+        for _, shard in groupby(texts, itemgetter(0)):
+            network = WindowNetwork(settings, parameters)
+            words = _train_shard(network, map(itemgetter(1), shard), number)
+            weight = math.ceil(words / _BATCH_WORDS)
+            move = np.rint((network.parameters - parameters) / _MOVE_UNIT).astype(np.int64)
+            moves += weight * np.append(move, 1)
+        return _chunked(moves)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _chunked(_added_up(batches, size))
+
+    tasks = max(min(shards, parallelism(rows.sparkSession)), math.ceil(shards / _SHARDS_PER_TASK))
+    merged = (
+        rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        .sortWithinPartitions("shard", "key")
+        .select("shard", "symbols")
+        .mapInArrow(train, _MOVES)
+        .repartition("first")
+        .mapInArrow(merge, _MOVES)
     )
-    averaged = b"".join(chunk for _, chunk in sorted(means))
-    return np.frombuffer(averaged, np.float32) if means else parameters
+    moves = _added_up(merged.toArrow().to_batches(), size)
+    return parameters + moves[:-1] * (_MOVE_UNIT / max(moves[-1], 1))
+
+
+def _train_shard(network: WindowNetwork, texts: Iterable[bytes], number: int) -> int:
+    """Train ``network`` on every word of the encoded ``texts``, and count those words."""
+    settings = network.settings
+    descent = _Descent(network, settings.learning_rate / (1 + number))
+    shuffler, trained = np.random.default_rng([settings.seed, number]), 0
+    for block in _even_blocks(texts):
+        symbols = np.frombuffer(b"".join(block), "<u4").astype(np.int64)
+        classes, buckets = np.divmod(symbols, settings.word_buckets)
+        offsets = arrays.offsets_of([len(text) // 4 for text in block])
+        contexts = network.contexts(classes, offsets, buckets)
+        order = shuffler.permutation(len(classes))
+        for start in range(0, len(order), _BATCH_WORDS):
+            chosen = order[start : start + _BATCH_WORDS]
+            descent.step(contexts.take(chosen, axis=1), classes[chosen])
+        trained += len(classes)
+    return trained
+
+
+def _even_blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Blocks whose bounds depend on the texts alone, and not on the batches that they came in."""
+    block, size = [], 0
+    for text in filter(None, texts):
+        block.append(text)
+        size += len(text)
+        if size >= arrays.BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _chunked(moves: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The chunks of a vector that are not all zero, each with the index of its ``first`` entry."""
+    starts = np.arange(0, len(moves), _CHUNK_PARAMETERS)
+    firsts = starts[np.logical_or.reduceat(moves, starts)]
+    if len(firsts):
+        chunks = [moves[first : first + _CHUNK_PARAMETERS].tobytes() for first in firsts]
+        yield pa.record_batch({"first": firsts, "chunk": chunks})
+
+
+def _added_up(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    """The sum of any number of chunks, in the memory of one vector."""
+    moves = np.zeros(size, np.int64)
+    for batch in batches:
+        for first, chunk in zip(*batch.to_pydict().values()):
+            moves[first : first + _CHUNK_PARAMETERS] += np.frombuffer(chunk, np.int64)
+    return moves
