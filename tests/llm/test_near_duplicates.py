@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, edited, numbered, prose
+from txguard.llm import bitmap_filter, near_duplicates
 from txguard.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from txguard.llm.order_minhash import OrderMinHash, banded_common_length
 
@@ -73,6 +74,30 @@ def test_classes_equal_those_of_all_pairs(spark, crowded):
     ]
 
 
+def test_bitmaps_rule_out_no_match_across_tiles_and_widths(spark, monkeypatch):
+    monkeypatch.setattr(bitmap_filter, "TILE_ROWS", 7)
+    generator, words = random.Random(5), prose(0, 145).split()
+    # Bitmaps get wider beyond 128 shingles.
+    cuts = [" ".join(words[: generator.randint(120, 145)]) for _ in range(90)]
+    texts = [edited(text, 2 + seed % 2, seed) for seed, text in enumerate(cuts)]
+    found = find_near_duplicates(documents(spark, numbered(texts)), crowded=3).sort("doc_id")
+    labels = classes_from_all_pairs(texts)
+    assert [row.class_id for row in found.collect()] == labels and 10 < len(set(labels)) < 85
+
+
+def test_a_family_just_under_the_threshold_needs_few_alignments(spark, monkeypatch):
+    aligned, verify = [], near_duplicates._verify
+
+    def counting(pairs, *rest):
+        aligned.append(pairs.distinct().count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    texts = [edited(prose(0, 300), 5, seed) for seed in range(600)]
+    assert find_near_duplicates(documents(spark, numbered(texts))).count() == len(texts)
+    assert sum(aligned) < 20 * len(texts)
+
+
 def test_awkward_rows(spark):
     docs = documents(spark, AWKWARD_ROWS + [(10, edited(prose(8, 60_000), 300, 1)), (11, "ONE!")])
     expected = [(1, 1, 4), (2, 1, 4), (3, 1, 4), (None, 1, 4), (4, 4, 2), (11, 4, 2), (5, 5, 3)]

@@ -4,9 +4,11 @@
 2. Nodes that share a band key form a list of candidates. A crowded bucket, as a very common
    passage or a huge family of copies makes, is not cut short: its nodes are listed anew by the
    prefix filter, which loses no match.
-3. Each list's members are aligned with one pivot. Only members that fail are aligned with the
-   rest of the list, so a family of close copies costs about one alignment per text.
-4. Classes are the connected components of the verified links.
+3. Each list's members are aligned with one pivot, so a family of close copies costs about one
+   alignment per text.
+4. A member that fails is a stray. Bitmaps tell which of the pivot's other members it may match.
+   It is aligned with one of them, and then with all those that are still not connected to it.
+5. Classes are the connected components of the verified links.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txguard.llm import arrays
+from txguard.llm.bitmap_filter import parity_bitmaps, plausible_pairs
 from txguard.llm.corpus import per_text, whole_text
 from txguard.llm.order_minhash import OrderMinHash
 from txguard.llm.prefix_filter import prefix_lists
@@ -87,7 +90,7 @@ def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
         in_crowd = shingles.where("is_crowded")
         if not in_crowd.isEmpty():
             lists = materialize(lists.union(prefix_lists(in_crowd, method.threshold)), "lists")
-        components = connected_components(_links(lists, shingles.drop("is_crowded"), method))
+        components = _components(lists, shingles.drop("is_crowded"), method)
 
         grouped = nodes.join(components, "node", "left").select(
             "digest", "node", "first", "copies", F.coalesce("component", "node").alias("component")
@@ -144,33 +147,51 @@ def _shingles(
     return materialize(chosen, "shingles")
 
 
-def _links(lists: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Verified links that connect whatever the matching pairs within ``lists`` connect."""
+def _components(lists: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each linked ``node`` and its ``component``. Nodes that match within a list share one."""
+    members = _under_pivots(lists, method)
+    links = _verify(members, shingles, method)
+    contested = _contested(members, links, parity_bitmaps(shingles, method))
+    alone = contested.withColumn("component", F.col("node"))
+    first_tries = _verify(plausible_pairs(alone, method, first_only=True), shingles, method)
+    components = connected_components(links.union(first_tries))
 
-    def needed(other_n: str) -> Column:
-        return F.floor(method.overlap_share() * (F.col("n") + F.col(other_n)))
+    joined = contested.join(components, "node", "left")
+    joined = joined.withColumn("component", F.coalesce("component", "node"))
+    bridges = _verify(plausible_pairs(joined, method, first_only=False), shingles, method)
+    return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
+
+def _under_pivots(lists: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each ``node`` with the ``other`` node that is the pivot of one of its lists."""
     # The member with the greatest reach has the fewest rare shingles, so it is the most central.
     share = (F.col("reach") / F.col("n")).alias("share")
     centrality = F.struct(share, F.xxhash64("node").alias("tie"), "node")
     totals = {"pivot": _Total(F.max, centrality), "shortest": _Total(F.min, "n")}
-    members = materialize(
+    needed = F.floor(method.overlap_share() * (F.col("n") + F.col("shortest")))
+    members = (
         _with_totals(lists, "list", totals)
-        .where((F.col("reach") >= needed("shortest")) & (F.col("node") != F.col("pivot.node")))
-        .select("list", "node", "n", "reach", F.col("pivot.node").alias("other")),
-        "candidates",
+        .where((F.col("reach") >= needed) & (F.col("node") != F.col("pivot.node")))
+        .select("node", F.col("pivot.node").alias("other"))
     )
-    with_pivot = _verify(members, shingles, method)
-
-    strays = members.join(with_pivot, ["node", "other"], "left_anti")
-    mates = members.drop("other").toDF("list", "mate", "mate_n", "mate_reach")
-    in_reach = F.least("reach", "mate_reach") >= needed("mate_n")
-    pairs = (
-        strays.join(mates, "list")
-        .where(in_reach & (F.col("node") != F.col("mate")))
-        .select(F.least("node", "mate").alias("node"), F.greatest("node", "mate").alias("other"))
+    return materialize(members.distinct(), "candidates")
+
+
+def _contested(members: DataFrame, links: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The members in a ``group`` per pivot and width of bitmap, where a stray has company."""
+    matched = links.withColumn("matched", F.lit(True))
+    grouped = (
+        members.join(matched, ["node", "other"], "left")
+        .join(bitmaps, "node")
+        .withColumn("group", F.concat_ws("/", "other", F.length("bitmap")))
+        .select("group", "node", "n", "bitmap", F.isnull("matched").alias("is_stray"))
     )
-    return with_pivot.union(_verify(pairs, shingles, method))
+    totals = {
+        "strays": _Total(F.sum, F.col("is_stray").cast("long")),
+        "mates": _Total(F.sum, F.lit(1)),
+    }
+    counted = _with_totals(materialize(grouped, "bitmaps"), "group", totals)
+    return materialize(counted.where("strays > 0 AND mates > 1"), "contested")
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
