@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, numbered
+from tests.llm.corpora import AWKWARD_ROWS, as_bag, documents, numbered, prose
 from txguard.llm import pii
 from txguard.llm.learning import fit_label_model
 from txguard.llm.pii_labelers import BASE_KINDS
@@ -74,6 +74,81 @@ def test_the_classifier_adds_supported_spans_and_leaves_decoys(spark):
     assert [row.text for row in masked] == list(cases.values())
 
 
+def invented_name(generator: random.Random) -> str:
+    syllables = "an bor chi del en fa gus hel io jan ko lin mar nu os pe".split()
+    return " ".join("".join(generator.choices(syllables, k=3)).capitalize() for _ in range(2))
+
+
+def mentions(seed: int, count: int) -> list[tuple[str, str | None]]:
+    """Texts with one candidate each, and its value if it is personal data."""
+    generator = random.Random(seed)
+    frames = {
+        "Please contact {name} about it.": "name",
+        "Dear {name}, welcome.": "name",
+        "It was written by {name} last year.": "name",
+        "and then {name} said no.": "name",
+        "We met Prof. {name} there.": "name",
+        "We had lunch with {name} there.": "name",
+        "Call {number} after six.": "number",
+        "Reach us on {number} today.": "number",
+        "They stayed in {name} for a week.": None,
+        "They bought the {name} last year.": None,
+        "Please contact {name} University first.": None,
+        "It runs on {name} and more.": None,
+        "Your order {number} has left.": None,
+    }
+    found = []
+    for frame, personal in generator.choices(list(frames.items()), k=count):
+        number = "0" + " ".join(str(generator.randrange(10**n, 10 ** (n + 1))) for n in (1, 3, 3))
+        values = {"name": invented_name(generator), "number": number}
+        lead = prose(generator.randrange(10**6), 20)
+        found.append((f"{lead}. {frame.format(**values)}", values.get(personal)))
+    return found
+
+
+def test_unlisted_names_and_national_numbers_are_found_in_held_out_texts(spark):
+    model = pii.fit_pii_model(documents(spark, numbered([text for text, _ in mentions(1, 1500)])))
+    texts, values = zip(*mentions(2, 1000))
+    rows = pii.find_pii(documents(spark, numbered(list(texts))), model).collect()
+    found = {(i, texts[i][span.start : span.end]) for i, spans in rows for span in spans}
+    actual = {(i, value) for i, value in enumerate(values) if value}
+    precision, recall = len(found & actual) / len(found), len(found & actual) / len(actual)
+    # One kind of mention in eight has neither a cue nor a name that was seen before.
+    assert precision > 0.98 and recall > 0.8
+
+
+def test_a_name_is_learnt_from_its_introductions(spark):
+    introduced = ["Contact {} now", "Dear {},", "so {} said", "Ask Dr. {} first", "Thanks, {}"]
+    corpus = [text for text, _ in mentions(1, 300)]
+    corpus += [frame.format("Zorvan Telkic") for frame in [*introduced, "I like {} a lot"]]
+    model = pii.fit_pii_model(documents(spark, numbered(corpus)))
+    probes = documents(spark, numbered(["we saw Zorvan Telkic go", "we saw Quiet Harbour go"]))
+    masked = pii.redact_pii(probes, model).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == ["we saw [NAME] go", "we saw Quiet Harbour go"]
+
+
+def test_the_model_does_not_depend_on_how_the_rows_are_split(spark):
+    docs = documents(spark, numbered([text for text, _ in mentions(1, 600)]))
+    one, other = (pii.fit_pii_model(docs.repartition(n), max_examples=200) for n in (1, 7))
+    assert one.reliabilities == other.reliabilities == pii.fit_pii_model(docs).reliabilities
+    assert np.array_equal(one.weights, other.weights)
+
+
+def test_short_cards_lone_surnames_and_credentials_are_masked(spark):
+    key = "-----BEGIN PRIVATE KEY-----\n" + "QUJD" * 16 + "\n-----END PRIVATE KEY-----"
+    cases = {
+        "Amex card 378282246310005 expired": "Amex card [CARD] expired",
+        "Ask Dr. Okonkwo about it": "Ask Dr. [NAME] about it",
+        "Call me on 2024-05-17 instead": "Call me on 2024-05-17 instead",
+        "db_password = 'made-up-for-a-test'": "db_password = '[CREDENTIAL]'",
+        f"use AKIA{'X' * 16} and {key} here": "use [CREDENTIAL] and [CREDENTIAL] here",
+        "commit 0123456789abcdef0123 is fine": "commit 0123456789abcdef0123 is fine",
+    }
+    docs = documents(spark, numbered(list(cases)))
+    masked = pii.redact_pii(docs, pii.fit_pii_model(docs)).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == list(cases.values())
+
+
 def test_reliabilities_are_recovered_without_labels():
     generator = np.random.default_rng(0)
     actual = np.array([0.95, 0.8, 0.65, 0.9])

@@ -1,4 +1,4 @@
-"""The addresses here are made up for the test."""
+"""The addresses and credentials here are made up for the test."""
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -27,13 +27,14 @@ def store(spark, folder: str, rows: list, trusted: range) -> None:
 
 def test_each_stage_takes_effect(spark, folder):
     clean = [prose(seed) for seed in range(40)]
-    personal = f"{prose(50)} jo@example.org {prose(51)}"
+    personal = f"{prose(50)} jo@example.org {prose(51)} password=made-up-for-a-test {prose(52)}"
     unwanted = [clean[0], edited(clean[1], 1, 0), " | ".join(prose(60).split()), "too short", None]
     store(spark, folder, numbered([*clean, personal, *unwanted]) + [(2, clean[2])], range(30))
     pieces = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = [tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces]
-    assert texts == [*clean, personal.replace("jo@example.org", "[EMAIL]")]
+    masked = personal.replace("jo@example.org", "[EMAIL]")
+    assert texts == [*clean, masked.replace("made-up-for-a-test", "[CREDENTIAL]")]
 
 
 def test_every_stage_takes_awkward_rows_and_keeps_their_columns(spark, folder):

@@ -52,8 +52,30 @@ def fit_logistic(
     return coefficients
 
 
+def fit_sparse_logistic(
+    features: np.ndarray, targets: np.ndarray, penalties: np.ndarray, bias: float, steps: int = 200
+) -> np.ndarray:
+    """Binary logistic regression with soft ``targets`` and a fixed ``bias``.
+
+    A row of ``features`` holds the indices of an example's features, padded with 0. There is one
+    L2 penalty per feature, and one weight comes back for each; that of 0 or an unseen one is zero.
+    """
+    used, compact = np.unique(features.ravel(), return_inverse=True)
+    fitted, weights = np.zeros(len(used)), np.zeros(len(penalties), np.float32)
+    optimiser, penalties = Adam(fitted, rate=0.2), penalties[used]
+    for _ in range(steps):
+        errors = sigmoid(bias + fitted[compact].reshape(features.shape).sum(axis=1)) - targets
+        slopes = np.bincount(compact, np.repeat(errors, features.shape[1]), len(used))
+        optimiser.step(slopes * (used > 0) + penalties * fitted)
+    weights[used] = fitted
+    return weights
+
+
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, belief: float = 0.85, strength: float = 20.0
+    votes: np.ndarray,
+    counts: np.ndarray,
+    belief: float = 0.85,
+    strength: np.ndarray | float = 20.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's reliability, and each vote pattern's chance of being true, without labels.
 

@@ -1,13 +1,15 @@
 """Finding and masking personal data by weak supervision.
 
-Regex, gazetteer and context labelers vote on candidate spans. The patterns of votes are counted
-over the whole corpus, expectation-maximisation estimates from them how reliable each labeler is,
-and its soft labels train a logistic span classifier per kind. The possible patterns are finite,
-so what is collected does not grow with the corpus. Texts are never shuffled.
+Candidate spans are proposed broadly, by shape. Regex, gazetteer and context labelers vote on them.
+The patterns of votes are counted over the whole corpus, and expectation-maximisation estimates
+from them how reliable each labeler is. Its soft labels train a logistic span classifier, which
+also reads the span's words and those around it. So a name that the corpus introduces in one place
+is found in others, where no labeler votes. Texts are never shuffled.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+import re
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,55 +18,84 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txguard.llm import arrays
 from txguard.llm.corpus import per_text, whole_text
-from txguard.llm.learning import fit_label_model, fit_logistic, softmax
-from txguard.llm.pii_labelers import KINDS, LABELERS, Kind
+from txguard.llm.learning import fit_label_model, fit_sparse_logistic, sigmoid
+from txguard.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, Kind
 from txguard.llm.spans import ARROW_SPANS, SPANS, Span, redact
+from txguard.sources.scratch import materialize, temporary_tables
 
 _ANY_HINT = "|".join(kind.hint for kind in KINDS)
+_KIND_NUMBERS = {kind.name: number for number, kind in enumerate(KINDS)}
+_TOKEN = re.compile(r"\w+|[^\w\s]")
+_CANDIDATES = "kind string, votes array<long>, words array<long>"
+_SOFT_LABELS = "kind string, votes array<long>, truth double, rate double"
+
+# Feature 0 stands for an abstention. Then come two per kind and vote, and then the hashed words.
+_VOTES = len(LABELERS) + 1
+_VOTE_FEATURES = 1 + 2 * _VOTES * len(KINDS)
+_WORD_FEATURES = 1 << 20
+# So many of a span's word features describe the span itself, and the rest its context.
+_OWN_FEATURES = 4
+_VOTE_PENALTY, _WORD_PENALTY = 0.001, 0.5
+# The log-odds of a span for which nothing speaks.
+_BIAS = -3.0
+_PRIOR_VOTES = 20
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """By kind: each labeler's reliability, and the classifier's coefficients.
+    """Each labeler's reliability by kind, and the classifier's weight for each feature.
 
-    A kind that had no candidate in the training corpus is absent and adds no spans.
+    A kind that had no candidate in the training corpus adds no spans, unless its threshold is 0.
     """
 
     reliabilities: dict[str, dict[str, float]]
-    coefficients: dict[str, np.ndarray]
-    threshold: float
+    weights: np.ndarray
+    thresholds: dict[str, float]
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, text, kind, span in _candidates(texts):
-            if span.base or self._accepts(kind.name, _evidence(text, kind, span)):
+            if span.base or self.probability(text, kind, span) >= self.thresholds[kind.name]:
                 found[row].append(span)
         return found
 
-    def _accepts(self, kind: str, evidence: tuple[int, ...]) -> bool:
-        known = kind in self.coefficients
-        return known and softmax(evidence @ self.coefficients[kind])[1] >= self.threshold
-
-
-def fit_pii_model(docs: DataFrame, threshold: float = 0.9) -> PiiModel:
-    """Learn from every candidate in ``docs``. A span is added from probability ``threshold`` on."""
-    patterns = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(_count_evidence, "kind string, evidence array<long>, seen long")
-        .groupBy("kind", "evidence")
-        .agg(F.sum("seen").alias("seen"))
-        .collect()
-    )
-    reliabilities, coefficients = {}, {}
-    for kind in {row.kind for row in patterns}:
-        rows = sorted(row for row in patterns if row.kind == kind)
-        evidence = np.array([row.evidence for row in rows], float)
-        counts = np.array([row.seen for row in rows], float)
-        reliability, truth = fit_label_model(evidence[:, : len(LABELERS)], counts)
-        reliabilities[kind] = dict(zip(LABELERS, reliability.tolist()))
-        coefficients[kind] = fit_logistic(evidence, np.column_stack([1 - truth, truth]), counts)
-    return PiiModel(reliabilities, coefficients, threshold)
+    def probability(self, text: str, kind: Kind, span: Span) -> float:
+        features = _vote_features(kind.name, kind.votes(text, span)) + _word_features(text, span)
+        return sigmoid(_BIAS + self.weights[features].sum())
+
+
+def fit_pii_model(
+    docs: DataFrame, thresholds: dict[str, float] | None = None, max_examples: int = 100_000
+) -> PiiModel:
+    """Weigh the labelers on every candidate in ``docs``, and train the classifier.
+
+    The classifier sees up to about ``max_examples`` distinct candidates, chosen by hash and in
+    equal shares per pattern of votes. ``thresholds`` overrides, by kind, the probability from
+    which a span is added. Without any candidate, the model finds base spans and credentials only.
+    """
+    spark = docs.sparkSession
+    thresholds = {kind.name: kind.threshold for kind in KINDS} | (thresholds or {})
+    found = docs.select(whole_text().alias("text")).mapInArrow(_describe, _CANDIDATES)
+    with temporary_tables(spark):
+        distinct = materialize(found.groupBy("kind", "votes", "words").count(), "pii-candidates")
+        counts = distinct.groupBy("kind", "votes").agg(F.sum("count"), F.count("*"))
+        patterns = sorted(counts.collect())
+        if not patterns:
+            return PiiModel({}, np.zeros(_VOTE_FEATURES + _WORD_FEATURES, np.float32), thresholds)
+        reliabilities, labels, quota = {}, [], max_examples / len(patterns)
+        for kind in {row.kind for row in patterns}:
+            kinds, votes, seen, sizes = zip(*(row for row in patterns if row.kind == kind))
+            reliability, truth = _weigh_labelers(np.array(votes, float), np.array(seen, float))
+            reliabilities[kind] = dict(zip(LABELERS, reliability.tolist()))
+            labels += zip(kinds, votes, truth.tolist(), (quota / size for size in sizes))
+        # Six labelers with three answers each bound the number of patterns.
+        soft = spark.createDataFrame(labels, _SOFT_LABELS)
+        draw = F.pmod(F.xxhash64("words"), F.lit(1 << 52)) / (1 << 52)
+        chosen = distinct.join(F.broadcast(soft), ["kind", "votes"]).where(draw < F.col("rate"))
+        examples = chosen.select("kind", "votes", "words", "truth").toArrow().to_pydict()
+    return PiiModel(reliabilities, _fit_classifier(sorted(zip(*examples.values()))), thresholds)
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -93,19 +124,61 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, Kind, Span]]:
                 yield rows[index], strings[index], kind, span
 
 
-def _evidence(text: str, kind: Kind, span: Span) -> tuple[int, ...]:
-    """The votes, then features that no labeler sees, with which the classifier generalises."""
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in arrays.blocks(batch["text"])):
+        rows = [
+            (kind.name, kind.votes(text, span), _word_features(text, span))
+            for _, text, kind, span in _candidates(block)
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), ["kind", "votes", "words"])
+
+
+def _weigh_labelers(votes: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Most votes are cast alone and tell nothing of their labeler, so they count for the prior.
+
+    Otherwise a few conflicts would drive a labeler down to chance in a large corpus.
+    """
+    cast = votes != 0
+    alone = (seen * (cast.sum(axis=1) == 1)) @ cast
+    return fit_label_model(votes, seen, strength=_PRIOR_VOTES + alone)
+
+
+def _vote_features(kind: str, votes: Sequence[int]) -> list[int]:
+    """A feature per labeler's vote, and one for having any vote in favour."""
+    first = 1 + 2 * _VOTES * _KIND_NUMBERS[kind]
+    cast = enumerate([*votes, 1 in votes])
+    return [first + 2 * labeler + (vote > 0) if vote else 0 for labeler, vote in cast]
+
+
+def _word_features(text: str, span: Span) -> list[int]:
+    """Hashes of the span's whole value, which comes first, of its ends, and of the words around."""
     value = text[span.start : span.end]
-    shape = (value.isalnum(), len(value) > 24, text[span.start - 2 : span.start] == ": ")
-    return (*kind.votes(text, span), *map(int, shape))
-
-
-def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = Counter(
-        (kind.name, _evidence(text, kind, span))
-        for batch in batches
-        for _, text, kind, span in _candidates(batch["text"])
-    )
-    if seen:
-        kinds, evidence = zip(*seen)
-        yield pa.record_batch({"kind": kinds, "evidence": evidence, "seen": list(seen.values())})
+    tokens = _TOKEN.findall(value)
+    before = _TOKEN.findall(text[max(span.start - CONTEXT_CHARS, 0) : span.start].lower())
+    after = _TOKEN.findall(text[span.end : span.end + CONTEXT_CHARS].lower())
+    parts = ([value], tokens[:1], tokens[-1:], [value[-3:]], before[-1:], before[-2:], after[:1])
+    named = (f"{span.kind} {role} {' '.join(part)}" for role, part in enumerate(parts))
+    return [_VOTE_FEATURES + zlib.crc32(name.encode()) % _WORD_FEATURES for name in named]
+
+
+def _fit_classifier(examples: list[tuple]) -> np.ndarray:
+    """Weights from examples of kind, votes, word features and the label model's belief.
+
+    A candidate without any vote takes the mean belief in its value where that has votes, and
+    otherwise counts as false. A supported candidate is shown in two halves, its votes and context
+    and then its own words, so that the words learn to speak without the votes.
+    """
+    kinds, votes, words, truth = zip(*examples)
+    of_votes = np.array(list(map(_vote_features, kinds, votes)))
+    votes, words, truth = np.array(votes), np.array(words), np.array(truth)
+    voted, supported = votes.any(axis=1), (votes > 0).any(axis=1)
+    _, value = np.unique(words[:, 0], return_inverse=True)
+    by_value = np.bincount(value, truth * voted) / np.maximum(np.bincount(value, voted), 1)
+    truth = np.where(voted, truth, by_value[value])
+    whole = np.hstack([words, of_votes])
+    own = np.arange(whole.shape[1]) < _OWN_FEATURES
+    features = np.vstack([whole[~supported], whole[supported] * ~own, whole[supported] * own])
+    targets = np.concatenate([truth[~supported], truth[supported], truth[supported]])
+    penalties = np.repeat([_VOTE_PENALTY, _WORD_PENALTY], [_VOTE_FEATURES, _WORD_FEATURES])
+    return fit_sparse_logistic(features, targets, penalties, _BIAS)

@@ -10,28 +10,30 @@ from dataclasses import dataclass
 
 import regex
 
+from txguard.llm import pii_names, secret_scan
 from txguard.llm.spans import Span
 
 LABELERS = ("format", "validity", "boundary", "gazetteer", "cue", "decoy")
 CONTEXT_CHARS = 40
 
-# Gazetteers: common given names, mail hosts, street words and issuers' leading digits.
-GIVEN_NAMES = (
-    "Ahmed Alice Barbara Carlos Carmen Charles Daniel David Elizabeth Emily Fatima Hans James "
-    "Jennifer Jessica John Jorge Joseph Juan Klaus Linda Maria Marie Mary Michael Mohammed Olga "
-    "Patricia Pierre Priya Richard Robert Sarah Sophie Susan Thomas William Wolfgang"
-).split()
+# Gazetteers: mail hosts, street words, issuers' leading digits and countries with an IBAN.
 MAIL_HOSTS = "gmail gmx hotmail icloud outlook proton yahoo".split()
 STREET_WORDS = "Avenue Boulevard Drive Lane Road Street".split()
 CARD_PREFIXES = tuple("34 35 37 4 51 52 53 54 55 6011 65".split())
 IBAN_COUNTRIES = tuple("AT BE CH DE DK ES FI FR GB IE IT NL NO PL PT SE".split())
 
-_TITLE = r"(?:Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sra?)\."
-_INTRODUCTION = rf"(?:{_TITLE}|[Nn]ame is|[Nn]ame:)"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
-_DECOYS = re.compile(
-    r"(?i)\b(?:version|build|release|isbn|serial|order|invoice|tracking|section)\b"
+_DECOYS = r"(?i)\b(?:version|build|release|isbn|serial|order|invoice|tracking|section)\b"
+_NOT_A_PHONE = re.compile(
+    r"[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}(?: .*)?|[12][0-9]{3}-[12][0-9]{3}"
+    r"|[0-9]+\.[0-9]+|[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 )
+# A bare run of hex digits is far more often a checksum than anyone's credential.
+_CREDENTIALS = [
+    (re.compile(rule.pattern, re.ASCII), rule.min_value_chars)
+    for rule in secret_scan.RULES
+    if rule.kind != "hex"
+]
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_PART_BACKWARDS = regex.compile(r"(?r)[A-Za-z0-9._%+-]+")
 
@@ -43,7 +45,9 @@ class Kind:
     """How one kind of personal data is found and judged.
 
     ``hint`` is an RE2 pattern that every text with a candidate matches. Matches of ``base`` that
-    are ``valid`` are always reported; matches of ``loose`` are left to the classifier.
+    are ``valid`` are always reported; matches of ``loose`` are left to the classifier, and added
+    from probability ``threshold`` on. ``valid`` gives None where it has no opinion. ``cues`` and
+    ``decoys`` are looked for before a span, and ``later_cues`` right after it.
     """
 
     name: str
@@ -52,8 +56,11 @@ class Kind:
     canonical: str
     cues: str
     base: Finder | None = None
-    valid: Callable[[str], bool] | None = None
-    known: Callable[[str], bool] | None = None
+    valid: Callable[[str], bool | None] = lambda value: None
+    known: Callable[[str], bool] = lambda value: False
+    later_cues: str | None = None
+    decoys: str = _DECOYS
+    threshold: float = 0.9
 
     def candidates(self, text: str) -> list[Span]:
         """Base spans, and the loose matches that overlap none of them, in text order."""
@@ -68,18 +75,23 @@ class Kind:
         return sorted(spans + added)
 
     def votes(self, text: str, span: Span) -> tuple[int, ...]:
-        """One vote per labeler in ``LABELERS``: +1 personal data, -1 not, 0 no opinion."""
+        """One vote per labeler in ``LABELERS``: +1 personal data, -1 not, 0 no opinion.
+
+        A cue does not vouch for an impossible value, and a decoy explains a format away.
+        """
         value = text[span.start : span.end]
         before = text[max(span.start - CONTEXT_CHARS, 0) : span.start]
-        after = text[span.end : span.end + 2]
+        after = text[span.end : span.end + CONTEXT_CHARS]
         glued = re.search(r"\w[./-]?\Z", before) or re.match(r"[./-]?\w", after)
+        cued = re.search(self.cues, before) or self.later_cues and re.match(self.later_cues, after)
+        valid, decoyed = self.valid(value), not cued and re.search(self.decoys, before)
         return (
-            int(bool(re.fullmatch(self.canonical, value))),
-            0 if self.valid is None else 1 if self.valid(value) else -1,
+            int(not decoyed and bool(re.fullmatch(self.canonical, value))),
+            {True: 1, False: -1, None: 0}[valid],
             -1 if glued else 0,
-            int(self.known is not None and self.known(value)),
-            int(bool(re.search(self.cues, before))),
-            -1 if _DECOYS.search(before) else 0,
+            int(self.known(value)),
+            int(bool(cued) and valid is not False),
+            -1 if decoyed else 0,
         )
 
 
@@ -98,6 +110,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield local.start(), floor
 
 
+def _credentials(text: str) -> Iterator[tuple[int, int]]:
+    """What the secret scan finds; of an assignment, only the value."""
+    found = {
+        match.span(match.lastindex or 0)
+        for pattern, shortest in _CREDENTIALS
+        for match in pattern.finditer(text)
+        if len(match[match.lastindex or 0]) >= shortest
+    }
+    return iter(sorted(found))
+
+
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
@@ -109,7 +132,15 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid_card(value: str) -> bool:
     digits = _digits(value)
-    return 16 <= len(digits) <= 19 and passes_luhn(digits)
+    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
+def _valid_phone(value: str) -> bool | None:
+    """A national number has no mark of its own, so it can only be ruled out."""
+    count = len(_digits(value))
+    if value.startswith("+"):
+        return 8 <= count <= 15
+    return None if 7 <= count <= 12 and not _NOT_A_PHONE.fullmatch(value) else False
 
 
 def _valid_ip(value: str) -> bool:
@@ -154,22 +185,29 @@ KINDS = (
     ),
     Kind(
         "card",
-        hint=r"[0-9](?:[ -]?[0-9]){15}",
-        base=_matches(r"[0-9](?:[ -]?[0-9])++"),
-        loose=_matches(r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b"),
-        canonical=r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+        hint=r"[0-9](?:[ -]?[0-9]){12}",
+        base=_matches(r"[0-9](?:[ -]?[0-9]){15,}+"),
+        loose=_matches(r"\b[0-9]{4}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{3,5})\b"),
+        canonical=r"[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})",
         valid=_valid_card,
         known=lambda value: value.startswith(CARD_PREFIXES) and passes_luhn(_digits(value)),
         cues=r"(?i)\b(?:card|visa|mastercard|amex|carte|karte|tarjeta)",
     ),
     Kind(
         "phone",
-        hint=r"\+[0-9]|[0-9]{3}[ .-][0-9]{4}",
+        hint=r"\+[0-9]|[0-9](?:[ ./-]?[0-9]){6}",
         base=_matches(r"\+[0-9][ ().0-9-]+[0-9]"),
-        loose=_matches(r"(?:\+1 )?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
-        canonical=r"\+.*|\([2-9][0-9]{2}\) ?[0-9]{3}-[0-9]{4}|[2-9][0-9]{2}-[0-9]{3}-[0-9]{4}",
-        valid=lambda value: 8 <= len(_digits(value)) <= 15,
-        cues=r"(?i)\b(?:t[eé]l|phone|call|mobile|fax)",
+        loose=_matches(
+            r"(?:\+1 )?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"
+            r"|(?:\([0-9]{2,5}\) ?|\b)[0-9](?:[ ./-]?[0-9]){6,}+"
+        ),
+        canonical=(
+            r"\+.*|\([2-9][0-9]{2}\) ?[0-9]{3}-[0-9]{4}|[2-9][0-9]{2}-[0-9]{3}-[0-9]{4}"
+            r"|(?=(?:\D*[0-9]){10,11}\Z)\(?0[1-9][0-9]{0,3}\)?(?: [0-9]{2,8})+"
+        ),
+        valid=_valid_phone,
+        cues=r"(?i)\b(?:t[eé]l(?:\b|[eé](?:f|ph)on)|phone|call\b|mobile|fax)",
+        threshold=0.7,
     ),
     Kind(
         "ssn",
@@ -190,14 +228,15 @@ KINDS = (
     ),
     Kind(
         "name",
-        hint=rf"(?:{_INTRODUCTION}|{'|'.join(GIVEN_NAMES)}) [A-Z]",
-        loose=_matches(
-            rf"\b(?:{_INTRODUCTION} |(?=(?:{'|'.join(GIVEN_NAMES)}) [A-Z]))"
-            r"([A-Z][^\W\d_]+(?: [A-Z][^\W\d_]+)?)"
-        ),
-        canonical=r"[A-Z][a-z]+ [A-Z][a-z]+",
-        known=lambda value: value.split()[0] in GIVEN_NAMES,
-        cues=rf"{_INTRODUCTION} \Z",
+        hint=pii_names.HINT,
+        loose=pii_names.candidates,
+        canonical=pii_names.DISTINCTIVE_FORM,
+        valid=pii_names.is_possible,
+        known=pii_names.is_listed,
+        cues=pii_names.CUES,
+        later_cues=pii_names.LATER_CUES,
+        decoys=pii_names.DECOYS,
+        threshold=0.7,
     ),
     Kind(
         "address",
@@ -209,5 +248,16 @@ KINDS = (
         known=lambda value: value.split()[-1] in STREET_WORDS,
         cues=r"(?i)\b(?:address|lives? (?:at|on)|resid|ship to|deliver)",
     ),
+    Kind(
+        "credential",
+        hint=(
+            r"(?i:password|passwd|secret|token|api_?key)|AKIA|-----BEGIN|gh[pousr]_|xox[abprs]-"
+            r"|k_live_|AIza|eyJ|Bearer |://[^\s/]+@"
+        ),
+        loose=_credentials,
+        canonical=r"(?s).*",
+        cues=r"(?i)key|pass|secret|token",
+        threshold=0.0,
+    ),
 )
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
