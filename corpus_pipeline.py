@@ -24,7 +24,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data, and recount any ``n_chars``. A null text stays null."""
+    """Mask personal data and credentials, and recount any ``n_chars``. A null text stays null."""
     masked = pii.redact_pii(docs, pii.fit_pii_model(docs))
     if "n_chars" not in docs.columns:
         return masked
