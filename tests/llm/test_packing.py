@@ -98,6 +98,15 @@ def test_packing_is_nearly_full_with_a_hot_length_and_repeated_rows(spark):
     assert assert_gapless(packed, 1024) <= 1.01 * sum(lengths) / 1024
 
 
+@pytest.mark.parametrize("halves", [0, 10])
+def test_copies_of_a_full_piece_each_get_a_sequence_of_their_own(spark, halves):
+    rows = [(1, 64, "x")] * 30 + [(2, 32, "x")] * halves
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, serial string")
+    packed = pack_pieces(pieces, 64).collect()
+    assert as_bag(row[:3] for row in packed) == as_bag(rows)
+    assert assert_gapless(packed, 64) == 30 + halves // 2
+
+
 def test_empty_table_and_impossible_lengths(spark):
     no_pieces = cut_into_pieces(documents(spark, []), tokenizer_file(TOKENIZER))
     assert pack_pieces(no_pieces).collect() == []

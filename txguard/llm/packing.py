@@ -1,7 +1,8 @@
 """Cutting documents into pieces and packing those into training sequences of a fixed capacity.
 
 Only the histogram of piece lengths is collected. The plan made from it says where the k-th piece
-of each length goes, so the packing is one global solution and not one per partition.
+of each length goes, so the packing is one global solution and not one per partition. A piece that
+fills a sequence needs no plan, and is never shuffled.
 """
 
 import json
@@ -48,20 +49,31 @@ def cut_into_pieces(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 256) -> DataFrame:
-    """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0) to rows that have a ``length``.
+    """Add ``sequence_id`` and ``offset`` (gapless from 0) to rows that have a ``length``.
 
+    The sequences of shorter pieces are numbered from 0; those of full pieces follow, with gaps.
     Other columns are carried along; any named like the two new ones are replaced. Ties are broken
     by a hash of the row, and repeated rows get places of their own. A length that is null or
     outside 1 to ``capacity`` raises ``ValueError``.
     """
     carried = pieces.drop("sequence_id", "offset")
     rows = carried.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("tie"))
-    rows = materialize(rows, "pieces")
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    slots = slots_of(plan_runs(histogram, capacity, groups))
+    histogram.pop(capacity, None)
+    runs = plan_runs(histogram, capacity, groups)
+    own_sequence = F.col("serial") + sum(run.count for run in runs)
+    full = rows.where(F.col("length") == capacity).select(
+        "row.*", own_sequence.alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    return _place(rows.where(F.col("length") < capacity), slots_of(runs)).union(full)
+
+
+def _place(rows: DataFrame, slots: list[Slot]) -> DataFrame:
+    """Give each row the place that its length and its rank within that length have in the plan."""
     table = pa.table(list(np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T), Slot._fields)
     # The number of slots is bounded by the capacity and the groups, whatever the number of pieces.
     plan = F.broadcast(rows.sparkSession.createDataFrame(table))
