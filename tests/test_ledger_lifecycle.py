@@ -30,7 +30,7 @@ from txguard.operators.classify import classify
 from txguard.schemas import ALERT_ROW, ALERTS, LEDGERS, VALIDATED
 from txguard.sources import files
 from txguard.sources.jdbc import Database
-from txguard.sources.ledgers import ParquetLedgers
+from txguard.sources.ledgers import DatabaseLedgers, ParquetLedgers
 from txguard.sources.topics import MessageFolder
 from txguard.sources.warehouse import Warehouse
 from txguard.streaming.detector import Detector
@@ -178,3 +178,25 @@ def test_a_sync_fetches_only_blocks_with_new_rows(spark, folder, monkeypatch):
     warehouse.load(ALERTS, frame(spark, [ledger_row(500, "A", "10:00")], ALERT_ROW))
     with pytest.raises(CopyMismatch, match="grocery"):
         add_and_sync()
+
+
+@pytest.mark.parametrize("categories", [[], ["fuel", "fuel", "fuel ", "Fuel", "", 'a,"b"']])
+def test_the_database_adds_up_its_own_alerts(spark, folder, ledgers, monkeypatch, categories):
+    alerts = [row | {"merchant_category": name} for row, name in zip(HOURS, categories)]
+    in_database = DatabaseLedgers(spark, Database(new_database_url(), connections=2))
+    read, fetched = Database.read, []
+
+    def watch(database, session, table, schema):
+        fetched.append(table)
+        return read(database, session, table, schema)
+
+    def figures(store):
+        rows = {ALERTS: alerts, VALIDATED: HOURS}
+        store.book_all({name: frame(spark, rows[name], LEDGERS[name]) for name in rows}, "first")
+        reports = Reports(store, f"{folder}/{type(store).__name__}")
+        reports.run(at("12:00"))
+        return records(reports.read_figures())
+
+    monkeypatch.setattr(Database, "read", watch)
+    assert_same_rows(figures(in_database), figures(ledgers))
+    assert fetched == [VALIDATED]

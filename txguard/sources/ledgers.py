@@ -52,6 +52,10 @@ class Ledgers(ABC):
         """``read``, and at the same moment the totals that stand for the archived rows."""
         return self.read(ledger), empty_table(self.spark, CARRIED_TOTAL)
 
+    def read_for_totals(self, ledger: str) -> tuple[DataFrame, DataFrame]:
+        """Rows, and ``rows`` and ``amount`` per category, that together cover all history."""
+        return self.read_with_carried(ledger)
+
     def book_all(self, rows_by_ledger: dict[str, DataFrame], batch: str) -> None:
         writes = (partial(self.book, name, rows, batch) for name, rows in rows_by_ledger.items())
         run_together(self.spark, *writes)
@@ -273,6 +277,11 @@ class DatabaseLedgers(Ledgers):
     def read(self, ledger: str) -> DataFrame:
         return self.database.read(self.spark, ledger, LEDGERS[ledger])
 
+    def read_for_totals(self, ledger: str) -> tuple[DataFrame, DataFrame]:
+        """The database adds up every row itself, so only one per category is fetched."""
+        totals = self.database.category_totals(self.spark, ledger)
+        return empty_table(self.spark, LEDGERS[ledger]), totals
+
     def book(self, ledger: str, rows: DataFrame, batch: str) -> None:
         if ledger not in self._prepared:
             self._prepare(ledger)
