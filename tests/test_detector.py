@@ -27,7 +27,7 @@ from tests.support import (
     undo_last_commit,
 )
 from txguard import Rules, StreamTiming, schemas
-from txguard.jobs import loading
+from txguard.jobs import loading, quarantine_repair
 from txguard.operators.booking import route
 from txguard.operators.classify import classify
 from txguard.operators.user_state import last_booked
@@ -105,6 +105,24 @@ def test_rejected_messages_keep_their_bytes_and_do_not_move_the_watermark(detect
     }
 
 
+def test_a_wrong_clock_neither_makes_others_late_nor_wipes_their_state(spark, folder, ledgers):
+    timing = StreamTiming(max_clock_lead=timedelta(minutes=2))
+    detector = Detector(spark, f"{folder}/job", ledgers, timing=timing)
+    early = [
+        payment(1, "A", "10:00"),
+        payment(2, "B", "10:00", event_ts=at("10:00", day=400)),
+        payment(3, "C", "10:00", event_ts=at("10:02")),
+        payment(4, "D", "10:00", event_ts=at("10:02:00.000001")),
+        payment(5, "E", "10:00", event_ts=at("23:00"), amount=1e15),
+    ]
+    feed(detector, early, [payment(6, "A", "10:05", "India")])
+    assert reasons(ledgers) == {1: None, 3: None, 6: TRAVEL}
+    held = {2: "future_timestamp", 4: "future_timestamp", 5: "bad_amount"}
+    assert by_key(detector.quarantine(), "message_id", "reject_reason") == held
+    repaired = quarantine_repair.repair(detector.quarantine())
+    assert by_key(repaired, "message_id", "reject_reason") == held
+
+
 def test_a_payload_with_a_forged_ending_reaches_no_ledger(detector):
     """The payload is made up, and deliberately corrupted."""
     valid = as_message(payment(1, "A", "10:00"))["payload"]

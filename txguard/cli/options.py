@@ -96,10 +96,12 @@ def rules(args: Namespace) -> Rules:
 def add_timing(parser: ArgumentParser) -> None:
     _add_minutes(parser, "--watermark-delay", StreamTiming.watermark_delay)
     _add_minutes(parser, "--idle-timeout", StreamTiming.idle_timeout)
+    description = "quarantine messages dated more than this after their arrival; default: none"
+    parser.add_argument("--max-clock-lead", type=_minutes, metavar="MINUTES", help=description)
 
 
 def timing(args: Namespace) -> StreamTiming:
-    return StreamTiming(args.watermark_delay, args.idle_timeout)
+    return StreamTiming(args.watermark_delay, args.idle_timeout, args.max_clock_lead)
 
 
 def add_trigger(parser: ArgumentParser) -> None:

@@ -1,11 +1,13 @@
 """The ledgers' constraints, as expressions over the columns of a transaction."""
 
+from datetime import timedelta
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txguard.functions.instants import micros
 from txguard.functions.money import fits_ledger
 from txguard.schemas import TEXT_LIMITS
 
@@ -14,6 +16,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 MISSING_FIELD = "missing_field"
 TOO_LONG = "too_long"
 BAD_AMOUNT = "bad_amount"
+FUTURE_TIMESTAMP = "future_timestamp"
 
 
 def text_fits() -> Column:
@@ -32,6 +35,11 @@ def reject_reason() -> Column:
     )
 
 
+def is_dated_ahead(lead: timedelta) -> Column:
+    """Whether the sender's clock is more than ``lead`` past the time of arrival."""
+    return F.unix_micros("event_ts") - F.unix_micros("received_at") > micros(lead)
+
+
 def is_bookable() -> Column:
     """Selects the rows without a ``reject_reason``, in a form that reaches the Parquet scan."""
     return F.isnotnull("event_ts") & text_fits() & fits_ledger(F.col("amount"))

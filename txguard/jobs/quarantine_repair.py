@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions import payloads
+from txguard.functions.checks import FUTURE_TIMESTAMP
 from txguard.operators import messages
 from txguard.schemas import MESSAGE, QUARANTINED_MESSAGE
 from txguard.sources.scratch import materialize
@@ -18,7 +19,8 @@ def repair(quarantined: DataFrame) -> DataFrame:
 
     An object is taken out of a one-element array or a string. An absent member takes the value of
     the last whose name differs only in ASCII case. A quoted plain decimal amount becomes a number.
-    A bare ten-digit timestamp is read as epoch seconds. Nothing is trimmed or filled in.
+    A bare ten-digit timestamp is read as epoch seconds. Nothing is trimmed or filled in, and a
+    message that was dated too far ahead stays rejected.
     """
     members = payloads.all_members(payloads.unwrapped(payloads.utf8_text("old_payload")))
     values = {name: _member(name) for name in payloads.MEMBER_TYPES}
@@ -31,7 +33,9 @@ def repair(quarantined: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("payload", F.when(F.isnotnull("members"), payload))
     )
-    return messages.decode(repaired.select(*MESSAGE.names, "old_payload", "old_reason"))
+    decoded = messages.decode(repaired.select(*MESSAGE.names, "old_payload", "old_reason"))
+    still_ahead = F.when(F.col("old_reason") == FUTURE_TIMESTAMP, FUTURE_TIMESTAMP)
+    return decoded.withColumn("reject_reason", F.coalesce("reject_reason", still_ahead))
 
 
 def release(quarantined: DataFrame, folder: str) -> DataFrame:

@@ -1,22 +1,27 @@
 """Between raw messages and typed transactions."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions import payloads
-from txguard.functions.checks import BAD_PAYLOAD, reject_reason
+from txguard.functions.checks import BAD_PAYLOAD, FUTURE_TIMESTAMP, is_dated_ahead, reject_reason
 from txguard.functions.instants import parse_instant
 from txguard.schemas import ALERT_ROW, QUARANTINED_MESSAGE, RECEIVED_TRANSACTION, TRANSACTION
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:
     """Add the payload's fields, ``event_ts`` and a ``reject_reason``; keep every message.
 
-    No payload can fail the job. Works on tables and on streams.
+    No payload can fail the job. Works on tables and on streams. With ``max_clock_lead``, a message
+    without another fault is rejected if it is dated more than that after its arrival.
     """
     members = F.col("members")
     fields = {name: payloads.field(members, name) for name in payloads.MEMBER_TYPES}
     reason = F.when(members.isNull(), BAD_PAYLOAD).otherwise(reject_reason())
+    if max_clock_lead is not None:
+        reason = F.coalesce(reason, F.when(is_dated_ahead(max_clock_lead), FUTURE_TIMESTAMP))
     return (
         messages.select("*", _once(payloads.transaction_members("payload")).alias("members"))
         .withColumns(fields)
@@ -26,10 +31,11 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def triage(messages: DataFrame) -> DataFrame:
+def triage(messages: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:
     """``decode`` with only what ``accepted`` and ``rejected`` need, which is worth caching."""
     bytes_if_rejected = F.when(F.isnotnull("reject_reason"), F.col("payload"))
-    return decode(messages).drop("timestamp").withColumn("payload", bytes_if_rejected)
+    decoded = decode(messages, max_clock_lead)
+    return decoded.drop("timestamp").withColumn("payload", bytes_if_rejected)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.analytics.audits import verdict_differences
-from txguard.functions.instants import DAY, WEEK, instant
+from txguard.functions.instants import DAY, MINUTE, WEEK, instant
 from txguard.plans.detection import BOOKED_VERDICT
+from txguard.settings import StreamTiming
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.scratch import scratch_folder
 from txguard.sources.wallet import WalletData
@@ -50,6 +51,17 @@ def detect_across_hand_over(
     return _detect(messages.where(~is_early), saved).ledgers.history().select(*BOOKED_VERDICT)
 
 
+def detect_with_clock_guard(
+    spark: SparkSession, data_dir: str, max_clock_lead: timedelta = 2 * MINUTE
+) -> DataFrame:
+    """Where each message ends when the live detector quarantines those dated ahead of arrival."""
+    timing = StreamTiming(max_clock_lead=max_clock_lead)
+    outcomes = _detect(WalletData(spark, data_dir).messages(), timing=timing).output.read()
+    return outcomes.select(
+        "message_id", F.col("ledger").alias("destination"), "fraud_reason", "reject_reason"
+    )
+
+
 def stream_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the live detector's messages in each batch, and of how much money."""
     return _detect(WalletData(spark, data_dir).messages()).audit()
@@ -135,11 +147,13 @@ def _match_labels(data: WalletData, every: timedelta) -> ConfirmedCases:
     return job
 
 
-def _detect(messages: DataFrame, saved: DataFrame | None = None) -> Detector:
+def _detect(
+    messages: DataFrame, saved: DataFrame | None = None, timing: StreamTiming = StreamTiming()
+) -> Detector:
     spark = messages.sparkSession
     folder = scratch_folder(spark, "detector")
     ledgers = ParquetLedgers(spark, f"{folder}/ledgers")
-    detector = Detector(spark, folder, ledgers, initial_state=saved)
+    detector = Detector(spark, folder, ledgers, timing=timing, initial_state=saved)
     replay(detector, Recording(messages))
     return detector
 

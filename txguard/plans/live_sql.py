@@ -2,7 +2,9 @@
 
 from txguard.plans.shared_sql import (
     BATCHED,
+    DECODED,
     DETECTED,
+    LEDGER_OF_REASON,
     VALID,
     at_micros,
     booked,
@@ -47,6 +49,19 @@ resumed AS ({judged("seeded", "batch_date NULLS FIRST, event_ts, txn_id")})
 WHERE message_id IS NOT NULL
 """
 
+DETECT_WITH_CLOCK_GUARD = f"""
+WITH {DECODED},
+plausible AS (FROM accepted WHERE epoch_us(event_ts) - epoch_us(received_at) <= 120000000),
+batched AS ({watermarked("plausible")})
+SELECT message_id, {LEDGER_OF_REASON} AS destination, fraud_reason, reject_reason
+FROM ({judged("(FROM batched WHERE NOT is_late)", "batch_date, event_ts, txn_id")})
+UNION ALL
+SELECT message_id, 'late', NULL, NULL FROM batched WHERE is_late
+UNION ALL
+SELECT message_id, 'quarantine', NULL, coalesce(reject_reason, 'future_timestamp')
+FROM decoded ANTI JOIN plausible USING (message_id)
+"""
+
 STREAM_BATCH_ACCOUNTING = f"""
 WITH {DETECTED},
 outcomes AS (

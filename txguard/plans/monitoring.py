@@ -1,8 +1,11 @@
 """Watching the feeds and the detector, and backtesting their settings."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from txguard.analytics import monitoring, sketches, tuning
+from txguard.analytics import clocks, monitoring, sketches, tuning
+from txguard.functions.instants import MINUTE
 from txguard.sources.wallet import WalletData
 
 
@@ -42,6 +45,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.sweep_watermark(WalletData(spark, data_dir).transactions())
 
 
+def clock_lead_sweep(spark: SparkSession, data_dir: str, every: timedelta = MINUTE) -> DataFrame:
+    """What each limit on senders' clocks would quarantine, and what would still be late."""
+    return clocks.clock_lead_sweep(WalletData(spark, data_dir).transactions(), every=every)
+
+
 def rule_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert volume that other thresholds and travel windows would have given."""
     return tuning.sweep_rules(WalletData(spark, data_dir).transactions())

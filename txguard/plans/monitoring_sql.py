@@ -7,6 +7,7 @@ from txguard.plans.shared_sql import (
     OBJECTS,
     VALID,
     cents,
+    floored,
     money,
     utc_day,
 )
@@ -126,6 +127,28 @@ LEFT JOIN lags ON lag_us >= CAST(delay_minutes AS BIGINT) * 60000000
 GROUP BY delay_minutes
 """
 
+CLOCK_LEAD_SWEEP = f"""
+WITH {VALID},
+tried AS (
+    SELECT *, {floored("received_at", 60_000_000)} AS batch,
+           epoch_us(event_ts) - epoch_us(received_at) > lead_seconds * 1000000 AS ahead
+    FROM valid, unnest([0, 60, 120, 300, 600, 3600]::DOUBLE[]) AS leads(lead_seconds)
+),
+marked AS (
+    SELECT *, NOT ahead AND epoch_us(event_ts) + 900000000 <= max(
+        if(ahead, NULL, {floored("event_ts", 1000)})
+    ) OVER (
+        PARTITION BY lead_seconds ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS late
+    FROM tried
+)
+SELECT lead_seconds, count(*) FILTER (ahead) AS quarantined_rows,
+       {money("sum(cents) FILTER (ahead)")} AS quarantined_amount,
+       count(*) FILTER (late) AS late_rows, {money("sum(cents) FILTER (late)")} AS late_amount
+FROM marked
+GROUP BY lead_seconds
+"""
+
 RULE_SETTING_SWEEP = f"""
 WITH {JUDGED},
 settings AS (

@@ -23,11 +23,19 @@ class Rules:
 
 @dataclass(frozen=True)
 class StreamTiming:
-    """How long a stream waits for stragglers, and how long it remembers a silent user."""
+    """How long a stream waits for stragglers, and how long it remembers a silent user.
+
+    One payment dated far ahead moves the watermark for everyone: all users are forgotten, and all
+    that follows is late. With ``max_clock_lead``, the live detector quarantines a message that is
+    dated more than this after its arrival, before it can do so.
+    """
 
     watermark_delay: timedelta = timedelta(minutes=15)
     idle_timeout: timedelta = timedelta(minutes=20)
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if min(self.watermark_delay, self.idle_timeout) < timedelta(0):
             raise ValueError("watermark_delay and idle_timeout must not be negative")
+        if self.max_clock_lead is not None and self.max_clock_lead < timedelta(0):
+            raise ValueError("max_clock_lead must not be negative")

@@ -85,8 +85,9 @@ class Detector(FileSinkJob):
         self._is_seeded = self.pinned("is_seeded", lambda: self._copy(initial_state)) == "True"
 
     def plan(self, *streams: DataFrame) -> DataFrame:
+        decoded = messages.triage(super().plan(*streams), self.timing.max_clock_lead)
         # Range partitioning reads its input twice, and a shuffle costs less than decoding again.
-        decoded = messages.triage(super().plan(*streams)).repartition("message_id")
+        decoded = decoded.repartition("message_id")
         accepted = F.isnull("reject_reason")
         fields = {name: F.when(accepted, F.col(name)) for name in TRANSACTION_FIELDS}
         transactions = decoded.withColumns(fields).withColumnRenamed("message_id", "txn_id")
