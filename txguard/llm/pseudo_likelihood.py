@@ -56,8 +56,8 @@ class ModelSettings:
     """
 
     window: int = 2
-    hidden: int = 16
-    frequent_words: int = 72
+    hidden: int = 24
+    frequent_words: int = 104
     ending_classes: int = 48
     word_buckets: int = 8192
     lexicon_words: int = 500_000
