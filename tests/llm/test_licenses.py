@@ -81,6 +81,22 @@ def test_choices_and_denials(spark, model):
     assert licenses_of(spark, model, list(cases)) == list(cases.values())
 
 
+def test_a_full_text_does_not_grant_the_licences_that_it_discusses(spark, model):
+    """The terms are made up, between the title and the last words of a real licence."""
+    title = "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"
+    terms = "You may combine it with a work licensed under the GNU Affero General Public License."
+    ending = "Or use the GNU Lesser General\nPublic License instead of this License."
+    notice, other_title = "All rights reserved.", "Mozilla Public License Version 2.0"
+    cases = {
+        (title, terms, ending): ["GPL"],
+        (notice, title, terms, ending): ["GPL", "Proprietary"],
+        (title, terms, ending, notice, title, terms, ending): ["GPL", "Proprietary"],
+        (title, terms): ["AGPL", "GPL"],
+        (other_title, terms, title, ending): ["AGPL", "GPL", "MPL"],
+    }
+    assert licenses_of(spark, model, list(map("\n\n".join, cases))) == list(cases.values())
+
+
 def test_awkward_rows(spark, model):
     notice = f"{prose(8, 20_000)}\n\nAll rights reserved."
     licensed = [(None, notice), (None, notice), (5, notice)]

@@ -180,6 +180,21 @@ NOTICES = {
     ),
 }
 
+# Long licences whose terms discuss other licences: patterns of the name in the title, and of the
+# last words of each version. A space stands for any white space.
+FULL_TEXTS = {
+    "Apache": ("Apache License", "END OF TERMS AND CONDITIONS"),
+    "GPL": ("GNU GENERAL PUBLIC LICENSE", "General Public License instead of this License"),
+    "LGPL": (
+        "GNU (?:LESSER|LIBRARY) GENERAL PUBLIC LICENSE",
+        "all there is to it|choose that version for the Library",
+    ),
+    "MPL": (
+        "Mozilla Public License|MOZILLA PUBLIC LICENSE",
+        "as defined by the Mozilla Public License|Source Code for Your Modifications",
+    ),
+}
+
 # A paragraph is classified if it matches one of these patterns in any case. Every notice above
 # does. "MIT" counts only in capitals, since "mit" is a common German word.
 CUES = (

@@ -27,6 +27,7 @@ CLASSES = (*known.NOTICES, UNKNOWN)
 
 # A paragraph ends at a blank line, or at a line that ends a sentence; wrapped lines stay joined.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
+_TITLE_VERSION = r"Version\s+\d"
 _PARAGRAPH_KEY = ["doc_id", "text_hash", "paragraph"]
 _INTERCEPT = ""
 _MIN_GRAM_COUNT = 10
@@ -138,7 +139,10 @@ def classify_paragraphs(
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """For every row ``doc_id``, its sorted distinct ``licenses`` and the ``findings`` behind them.
 
-    Both are empty for a text without a notice, and for a null or empty one.
+    Both are empty for a text without a notice, and for a null or empty one. A finding between the
+    title and the last words of a licence's full text has that licence in ``in_terms_of``, and
+    counts for it: the GPL's terms name the AGPL without granting it. In a text that is cut short,
+    every finding counts for its own family.
     """
     finding = F.struct("paragraph", "family", "probability", "template_match")
     found = (
@@ -146,13 +150,62 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
         .agg(F.array_sort(F.collect_list(finding)).alias("findings"))
     )
-    rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    rows = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _edges().alias("edges"))
     same = F.equal_null("doc_id", "found_id") & (F.col("text_hash") == F.col("found_hash"))
-    findings = F.coalesce("findings", F.array())
-    families = F.array_sort(F.array_distinct(findings["family"]))
-    return rows.join(found, same, "left").select(
-        "doc_id", families.alias("licenses"), findings.alias("findings")
+    findings = F.transform(
+        F.coalesce("findings", F.array()),
+        lambda each: each.withField("in_terms_of", _enclosing_terms(each["paragraph"])),
     )
+    families = F.transform("findings", lambda each: F.coalesce(each["in_terms_of"], each["family"]))
+    return (
+        rows.join(found, same, "left")
+        .select("doc_id", "findings", F.explode(F.array(_full_texts())).alias("full_texts"))
+        .withColumn("findings", findings)
+        .select("doc_id", F.array_sort(F.array_distinct(families)).alias("licenses"), "findings")
+    )
+
+
+def _edges() -> Column:
+    """Each ``paragraph`` of the text that ``opens`` a family's terms or ``closes`` some."""
+
+    def edge(body: Column, number: Column) -> Column:
+        def has(pattern: str) -> Column:
+            return body.rlike(pattern.replace(" ", r"\s+"))
+
+        opens, closes = [], []
+        for family, (name, last_words) in known.FULL_TEXTS.items():
+            opens.append(F.when(has(rf"\A\W*(?:{name}) {_TITLE_VERSION}"), family))
+            closes.append(F.when(has(last_words), family))
+        return F.struct(
+            number.alias("paragraph"),
+            F.coalesce(*opens).alias("opens"),
+            F.array_compact(F.array(*closes)).alias("closes"),
+        )
+
+    marked = F.transform(F.split("text", _PARAGRAPH_BREAK), edge)
+    edges = F.filter(marked, lambda each: each["opens"].isNotNull() | (F.size(each["closes"]) > 0))
+    return F.when(F.col("text").rlike(_TITLE_VERSION), edges)
+
+
+def _full_texts() -> Column:
+    """Per title among the ``edges``, its ``family``, ``start`` and ``stop``, if it is complete."""
+
+    def reach(title: Column) -> Column:
+        def ends_it(edge: Column) -> Column:
+            ends = edge["opens"].isNotNull() | F.array_contains(edge["closes"], title["opens"])
+            return (edge["paragraph"] > title["paragraph"]) & ends
+
+        end = F.get(F.filter("edges", ends_it), 0)
+        stop = F.when(end["opens"].isNull(), end["paragraph"]).alias("stop")
+        return F.struct(title["opens"].alias("family"), title["paragraph"].alias("start"), stop)
+
+    return F.transform(F.filter("edges", lambda edge: edge["opens"].isNotNull()), reach)
+
+
+def _enclosing_terms(paragraph: Column) -> Column:
+    around = F.filter("full_texts", lambda each: paragraph.between(each["start"], each["stop"]))
+    return F.get(around, 0)["family"]
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
