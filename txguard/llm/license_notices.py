@@ -110,6 +110,8 @@ NOTICES = {
         "Apache License Version 2.0, January 2004",
         "SPDX-License-Identifier: Apache-2.0",
         "Released under Apache 2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the "
+        "License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
