@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from tests.support import at, payment, payments
+from tests.support import at, data_files, payment, payments
 from txguard.session import with_settings
 from txguard.sources import files
 from txguard.sources.scratch import materialize, temporary_tables
+from txguard.streaming import replay as replaying
 from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.replay import Recording, replay
 
@@ -84,3 +85,11 @@ def test_only_tables_made_in_the_block_are_freed(spark):
         paths = passing.inputFiles()
     assert earlier.count() == kept.count() == 1
     assert not any(Path(path.removeprefix("file:")).exists() for path in paths)
+
+
+def test_a_period_that_one_task_holds_is_staged_in_several_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(replaying, "STAGED_FILE_ROWS", 4)
+    job, rows = Witness(spark, folder), [payment(n, "A", "10:00") for n in range(12)]
+    replay(job, Recording(payments(spark, rows).coalesce(1)))
+    assert job.batches == {0: list(range(12))}
+    assert len(data_files(f"{folder}/replay")) == 3

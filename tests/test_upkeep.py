@@ -31,6 +31,7 @@ from txguard.schemas import ALERTS, VALIDATED
 from txguard.sources import files
 from txguard.sources.ledgers import ParquetLedgers
 from txguard.sources.topics import MessageFolder
+from txguard.streaming.checkpoints import committed_batches
 
 HOURS = [ledger_row(hour, "A", f"{hour:02}:00") for hour in range(5)]
 
@@ -143,3 +144,8 @@ def test_a_drill_catches_all_that_it_plants(spark, folder):
     assert by_key(in_batch, "txn_id", "fraud_reason") == by_key(outcome, "txn_id", "fraud_reason")
     published = spark.read.parquet(f"{folder}/messages")
     assert published.where("string(payload) LIKE '%reason%'").isEmpty()
+
+
+def test_a_drill_over_two_days_of_one_week_takes_one_batch(spark, folder):
+    assert run_drill(spark, folder, 100, at("23:59:50")).count() == 100
+    assert committed_batches(spark, f"{folder}/detector/checkpoint") == [0]

@@ -55,6 +55,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     return session
 
 
+def unless_chosen(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

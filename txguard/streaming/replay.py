@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.instants import DAY, period_number
-from txguard.session import run_together, state_partitions, with_settings
+from txguard.session import run_together, state_partitions, unless_chosen, with_settings
 from txguard.sources import files
 from txguard.streaming.checkpoints import committed_batches
 from txguard.streaming.job import BatchwiseJob, StreamJob, checkpoint_in
@@ -16,6 +16,18 @@ from txguard.streaming.job import BatchwiseJob, StreamJob, checkpoint_in
 _DELIVERY = "delivery"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _KEPT_BATCHES = "spark.sql.streaming.minBatchesToRetain"
+# Otherwise every run of a query starts Python workers of its own, and compiles its code again.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": False}
+# On a mounted disk, the default manager starts several processes for every file that it renames.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# Rows stored in order of arrival would leave a period in one file, which one task has to read.
+STAGED_FILE_ROWS = 250_000
 
 # For each period, the folders to move and where to.
 _Moves = list[list[tuple[str, str]]]
@@ -45,7 +57,7 @@ def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> No
 
     kept_batches = max(len(periods), int(spark.conf.get(_KEPT_BATCHES)))
     settings = {_EMPTY_BATCHES: False, _KEPT_BATCHES: kept_batches}
-    session = with_settings(spark, settings | state_partitions(spark))
+    session = with_settings(spark, settings | state_partitions(spark) | _preferences(job))
     streams = [
         session.readStream.schema(recording.rows.schema)
         .option("recursiveFileLookup", True)
@@ -60,6 +72,12 @@ def replay(job: StreamJob, *recordings: Recording, every: timedelta = DAY) -> No
         _deliver_between_runs(job, streams, moves)
 
 
+def _preferences(job: StreamJob) -> dict[str, object]:
+    is_mounted = files.qualified(job.spark, job.folder).startswith("file:")
+    renames = _PLAIN_RENAMES if is_mounted else {}
+    return unless_chosen(job.spark, {**_SHARED_WORKERS, **renames, **job.preferred_settings})
+
+
 def _deliver_within_batches(job: BatchwiseJob, streams: list[DataFrame], moves: _Moves) -> None:
     """A period's files are moved as the last step of the batch before, when nothing is listed.
 
@@ -109,7 +127,8 @@ def _stage(recording: Recording, home: str, every: timedelta) -> None:
     if files.exists(spark, f"{home}/inbox"):
         return
     rows = recording.rows.withColumn(_DELIVERY, period_number(recording.arrival, every))
-    rows.write.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
+    writer = rows.write.option("maxRecordsPerFile", STAGED_FILE_ROWS)
+    writer.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
     files.make_folder(spark, f"{home}/inbox")
 
 
