@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,11 @@ def test_a_label_behind_the_watermark_is_dropped_and_counted(spark, folder, capl
     assert by_key(job.output.read(), "txn_id", "delay_us").keys() == {1, 2, 3}
     assert [batch["dropped_rows"] for batch in state_of(job, JOIN)] == [0, 0, 0, 1]
     assert "batch 3: 1 rows fell behind the watermark" in caplog.text
+
+
+def test_a_plain_session_holds_each_payment_once_and_off_the_heap(spark, folder):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    job = match(session, folder, [payment(n, "ann", "12:00") for n in range(50)], [label(0, HOUR)])
+    assert [batch["state_rows"] for batch in state_of(job, JOIN)] == [51]
+    assert "RocksDBStateStoreProvider" in Path(folder, "checkpoint", "offsets", "0").read_text()

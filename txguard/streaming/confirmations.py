@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from txguard.functions.instants import HOUR, interval, micros, period_number
 from txguard.schemas import schema_of
+from txguard.session import STATE_ON_DISK
 from txguard.sources.sink_tables import SinkTable
 from txguard.streaming.job import FileSinkJob
 
@@ -34,16 +35,19 @@ class ConfirmedCases(FileSinkJob):
     than that is dropped, and counted in ``progress.state()``.
 
     One payment may get a flood of labels. So each task first bundles a payment's confirmations of
-    one hour into a single row, and the bundles are spread over ``salts`` copies of the payment.
+    one hour into a single row. The bundles can also be spread over ``salts`` copies of the payment,
+    but every payment is then held that many times.
     """
 
+    preferred_settings = STATE_ON_DISK
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         within: timedelta = timedelta(hours=48),
         disorder: timedelta = timedelta(minutes=15),
-        salts: int = 4,
+        salts: int = 1,
     ) -> None:
         super().__init__(spark, folder)
         self.within, self.disorder = within, disorder
