@@ -11,6 +11,7 @@ from tests.support import at, by_key, frame, payment, payments, records
 from txguard import schemas
 from txguard.functions.instants import DAY, HOUR, MICROSECOND, instant, micros, shifted
 from txguard.plans.live import label_join_health
+from txguard.streaming import confirmations
 from txguard.streaming.confirmations import ConfirmedCases
 from txguard.streaming.replay import Recording, replay
 
@@ -109,3 +110,19 @@ def test_a_plain_session_holds_each_payment_once_and_off_the_heap(spark, folder)
     job = match(session, folder, [payment(n, "ann", "12:00") for n in range(50)], [label(0, HOUR)])
     assert [batch["state_rows"] for batch in state_of(job, JOIN)] == [51]
     assert "RocksDBStateStoreProvider" in Path(folder, "checkpoint", "offsets", "0").read_text()
+
+
+def test_payments_that_share_state_rows_are_matched_one_by_one(spark, folder, monkeypatch):
+    monkeypatch.setattr(confirmations, "_REPORT_GROUPS", 2)
+    arrivals = {n: at("00:00") + n * DAY / 100 for n in range(200)}
+    transactions = [payment(n, "ann", "12:00", received_at=time) for n, time in arrivals.items()]
+    delays = {n: [0 * HOUR, 48 * HOUR, 49 * HOUR, -HOUR][n % 4] for n in arrivals}
+    labels = [label(n, delay, since=arrivals[n]) for n, delay in delays.items()]
+    labels += [label(n, 47 * HOUR, since=arrivals[n]) for n in range(0, 200, 4)]
+    job = ConfirmedCases(spark, folder, groups=4)
+    stream = Recording(frame(spark, labels, schemas.LABEL), "labelled_at")
+    replay(job, Recording(payments(spark, transactions)), stream)
+    found = sorted((row.txn_id, row.delay_us) for row in job.output.read().collect())
+    assert found == [(n, micros(delay)) for n, delay in delays.items() if n % 4 < 2]
+    assert sum(batch["updated_rows"] for batch in state_of(job, JOIN)) == 2 * 4 + len(labels)
+    assert max(batch["state_rows"] for batch in state_of(job, "applyInPandasWithState")) == 2

@@ -3,14 +3,15 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, TimestampType
 
-from txguard.functions.instants import HOUR, interval, micros, period_number
+from txguard.functions.instants import DAY, HOUR, interval, micros, period_number
 from txguard.schemas import schema_of
 from txguard.session import STATE_ON_DISK
 from txguard.sources.sink_tables import SinkTable
@@ -25,6 +26,10 @@ CONFIRMED_CASE = schema_of(
 )
 
 _BUNDLE_SPAN = HOUR
+_PACK_SPAN = DAY
+_GROUPS_PER_CALL = 1024
+# Spark calls Python once per key, so the payments that were reported share this many keys.
+_REPORT_GROUPS = 4096
 
 
 class ConfirmedCases(FileSinkJob):
@@ -37,6 +42,11 @@ class ConfirmedCases(FileSinkJob):
     One payment may get a flood of labels. So each task first bundles a payment's confirmations of
     one hour into a single row. The bundles can also be spread over ``salts`` copies of the payment,
     but every payment is then held that many times.
+
+    The join holds every payment of a batch, so its state belongs on disk (``STATE_ON_DISK``), where
+    each row is costly. Payments are therefore hashed into ``groups``, and a group's arrivals of one
+    day and batch are packed into one row. A label reads its group's packs, so ``groups`` should be
+    at least a few thousandths of a day's payments. A pack or bundle is late if its last entry is.
     """
 
     preferred_settings = STATE_ON_DISK
@@ -48,39 +58,80 @@ class ConfirmedCases(FileSinkJob):
         within: timedelta = timedelta(hours=48),
         disorder: timedelta = timedelta(minutes=15),
         salts: int = 1,
+        groups: int = 1 << 17,
     ) -> None:
         super().__init__(spark, folder)
         self.within, self.disorder = within, disorder
         self.salts = int(self.pinned("salts", lambda: salts))
+        self.groups = int(self.pinned("groups", lambda: groups))
         self.output = SinkTable(spark, f"{folder}/cases", CONFIRMED_CASE)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         transactions, labels = streams
-        payments = (
-            transactions.withWatermark("received_at", interval(self.disorder))
-            .select("txn_id", "user_id", "amount", "received_at")
+        packs = (
+            _packed(transactions, self.groups)
+            .withWatermark("last_arrival", interval(self.disorder))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
         bundles = (
             _bundled(labels)
             .withWatermark("last_label", interval(self.disorder))
+            .withColumn("group", _group(self.groups))
             .withColumn("salt", F.pmod(F.hash("labelled_us"), F.lit(self.salts)))
         )
-        arrival, arrival_us = F.col("received_at"), F.unix_micros("received_at")
+        # Spark adds days on the session's clock, so both bounds have an hour to spare.
+        earliest = F.col("last_arrival") - F.expr(f"INTERVAL {interval(_PACK_SPAN + HOUR)}")
         reach = F.expr(f"INTERVAL {interval(self.within + _BUNDLE_SPAN + HOUR)}")
-        delays = F.transform("labelled_us", lambda time: time - arrival_us)
+        latest = F.col("last_arrival") + reach
+        own = F.filter("payments", lambda payment: payment["txn_id"] == F.col("txn_id"))
+        delays = F.transform("labelled_us", lambda time: time - F.col("arrival_us"))
         in_time = F.filter(delays, lambda delay: delay.between(0, micros(self.within)))
         matches = (
-            payments.join(bundles, ["txn_id", "salt"])
-            # Spark adds days on the session's clock, so the reach has an hour to spare.
-            .where((F.col("last_label") >= arrival) & (F.col("last_label") <= arrival + reach))
+            packs.join(bundles, ["group", "salt"])
+            .where((F.col("last_label") >= earliest) & (F.col("last_label") <= latest))
+            .where(F.array_contains("txn_ids", F.col("txn_id")))
+            .select("last_arrival", "labelled_us", F.inline(own))
             .withColumn("delay", F.array_min(in_time))
-            .select("txn_id", "user_id", "amount", "received_at", "delay")
+            .drop("labelled_us")
             .dropna(subset="delay")
         )
         return _first_per_payment(matches)
 
 
+def _group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("txn_id"), F.lit(groups))
+
+
+def _packed(transactions: DataFrame, groups: int) -> DataFrame:
+    """A batch's ``payments`` per group and day, with their ``txn_ids`` and ``last_arrival``."""
+    rows = transactions.dropna(subset=["txn_id", "received_at"]).select(
+        "txn_id",
+        "user_id",
+        "amount",
+        F.unix_micros("received_at").alias("arrival_us"),
+        _group(groups).alias("group"),
+        period_number("received_at", _PACK_SPAN).alias("period"),
+    )
+    payment = rows.drop("group", "period").schema.toNullable()
+    names = payment.names
+
+    def pack(day: pa.Table) -> pa.Table:
+        ordered = day.sort_by("group")
+        numbers, starts = np.unique(ordered["group"].to_numpy(), return_index=True)
+        payments = pa.StructArray.from_arrays([ordered[n].combine_chunks() for n in names], names)
+        return pa.table({
+            "group": numbers,
+            "payments": pa.ListArray.from_arrays(np.append(starts, len(ordered)), payments),
+            "last_us": np.maximum.reduceat(ordered["arrival_us"].to_numpy(), starts),
+        })
+
+    schema = schema_of(group=LongType(), payments=ArrayType(payment), last_us=LongType())
+    calls = rows.withColumn("call", F.floor(F.col("group") / _GROUPS_PER_CALL))
+    packs = calls.groupBy("period", "call").applyInArrow(pack, schema)
+    last_arrival = F.timestamp_micros("last_us").alias("last_arrival")
+    return packs.select("group", "payments", packs.payments.txn_id.alias("txn_ids"), last_arrival)
+
+
 def _bundled(labels: DataFrame) -> DataFrame:
     """The distinct confirmation times per payment and hour in each Arrow batch, and the last."""
 
@@ -107,29 +158,37 @@ def _first_per_payment(matches: DataFrame) -> DataFrame:
     """Labels come in order, so the first batch to match a payment has its earliest.
 
     The payment is marked as reported until the join lets it go, which is when the watermark of
-    the join's output passes its arrival.
+    the join's output passes the last arrival in its pack.
     """
+    names = ["txn_id", "user_id", "amount", "delay", "arrival_us", "packed_ms"]
 
     def report_once(
         key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        reported, best = dict(zip(*state.get)) if state.exists else {}, {}
+        for frame in () if state.hasTimedOut else frames:
+            for case in zip(*(frame[name].tolist() for name in names)):
+                txn_id, _, _, delay, *_ = case
+                if txn_id not in best or delay < best[txn_id][3]:
+                    best[txn_id] = case
+        watermark_ms = state.getCurrentWatermarkMs()
+        held = {txn_id: until for txn_id, until in reported.items() if until >= watermark_ms}
+        for txn_id, *_, packed_ms in best.values():
+            held[txn_id] = max(packed_ms, watermark_ms) + 1
+        if held:
+            state.update((list(held), list(held.values())))
+            state.setTimeoutTimestamp(min(held.values()))
+        else:
             state.remove()
-            return
-        is_new = not state.exists
-        best = pd.concat(frame.iloc[[frame["delay"].argmin()]] for frame in frames)
-        best = best.iloc[[best["delay"].argmin()]]
-        state.update((True,))
-        let_go_ms = int(best["arrival_us"].iloc[0]) // 1000 + 1
-        state.setTimeoutTimestamp(max(let_go_ms, state.getCurrentWatermarkMs() + 1))
-        if is_new:
-            yield best.drop(columns="received_at").astype(object)
-
-    timed = matches.withColumn("arrival_us", F.unix_micros("received_at"))
-    first = timed.groupBy("txn_id").applyInPandasWithState(
+        if new := [case for txn_id, case in best.items() if txn_id not in reported]:
+            yield pd.DataFrame(new, columns=names, dtype=object)
+
+    timed = matches.withColumn("packed_ms", F.unix_millis("last_arrival"))
+    grouped = timed.withColumn("group", _group(_REPORT_GROUPS))
+    first = grouped.groupBy("group").applyInPandasWithState(
         report_once,
-        timed.drop("received_at").schema,
-        "reported boolean",
+        timed.select(*names).schema,
+        "txn_ids array<long>, until_ms array<long>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
