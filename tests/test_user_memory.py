@@ -1,20 +1,25 @@
 """The streaming lag, its timers and its checkpoint, against a plain loop and by hand."""
 
 import random
+from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, by_key, data_files, payment, payments, records
+from tests.support import at, by_key, data_files, frame, payment, payments, records
 from txguard.functions.instants import MINUTE
-from txguard.schemas import RECEIVED_TRANSACTION
+from txguard.schemas import RECEIVED_TRANSACTION, USER_STATE
 from txguard.session import with_settings
+from txguard.streaming import replay as replaying
 from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.scoring import earlier_habits
 from txguard.streaming.tracking import ShadowDetector, UserTracker
+from txguard.streaming.user_memory import with_remembered_previous
 
 PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
 
@@ -147,6 +152,85 @@ def test_the_checkpoint_tells_each_change_and_stays_as_it_was(spark, folder, pro
         memory.read(0)
 
 
+@pytest.fixture
+def backlogs(monkeypatch):
+    """Even a handful of rows counts as a backlog."""
+    monkeypatch.setattr(replaying, "BACKLOG_BYTES", 0)
+
+
+def passing_crowds():
+    """On each of three days, 400 users pay at random times, and a few pay around midnight."""
+    rng, ids = random.Random(7), iter(range(10_000))
+
+    def paid(user, day, minutes):
+        time = at("00:00", day) + minutes * MINUTE
+        return payment(next(ids), f"U{user}", "10:00", rng.choice("XYZ"), event_ts=time)
+
+    return [
+        [paid(rng.randrange(400), day, rng.randrange(1380)) for _ in range(800)]
+        + [paid(user, day, 1440 - rng.randrange(45)) for user in range(0, 400, 20)]
+        + [paid(user, day, rng.randint(-25, 5)) for user in range(0, 400, 40)]
+        for day in range(3)
+    ]
+
+
+def shuffled_to_the_state(job, batches):
+    """Replay the batches, and give the rows that the stateful step was sent in each."""
+    plans, running = [], job.running
+
+    @contextmanager
+    def watched(*streams):
+        with running(*streams) as query:
+            yield query
+            plans.append(query._jsq.streamingQuery().lastExecution().executedPlan())
+
+    def sent(plan):
+        while plan.nodeName() != "FlatMapGroupsInPandasWithState":
+            plan = plan.children().head()
+        while plan.nodeName() != "Exchange":
+            plan = plan.children().head()
+        return plan.metrics().apply("shuffleRecordsWritten").value()
+
+    job.running = watched
+    run(job, *batches)
+    return list(map(sent, plans))
+
+
+def test_users_who_pass_within_a_backlog_never_meet_the_state(spark, folder, backlogs):
+    batches, job = passing_crowds(), ShadowDetector(spark, folder)
+    sent = shuffled_to_the_state(job, batches)
+    assert previous_rows(job) == plain_loop(batches)
+    assert len(sent) == 3 and max(sent) < 120
+
+
+def test_a_backlog_leaves_the_same_state_whether_or_not_it_opens_a_run(spark, folder, backlogs):
+    restarted, steady = (UserTracker(spark, f"{folder}/{name}") for name in ("first", "second"))
+    steady.catches_up_at_start = False
+    changes = [run(job, *passing_crowds()).memory.changes() for job in (restarted, steady)]
+    assert Counter(changes[0].collect()) == Counter(changes[1].collect()) != Counter()
+
+
+def test_saved_users_who_are_idle_after_the_first_batch_are_never_stored(spark, folder):
+    pairs = [
+        {"user_id": f"U{n}", "last_event_ts": at("09:59", day=n // 199), "last_location": "India"}
+        for n in range(200)
+    ]
+    frame(spark, pairs, USER_STATE).write.parquet(f"{folder}/saved")
+
+    class Seeded(ShadowDetector):
+        def plan(self, stream):
+            saved = stream.sparkSession.readStream.schema(USER_STATE).parquet(f"{folder}/saved")
+            rows = with_remembered_previous(stream, saved=saved, memory=self.memory)
+            return rows.withColumn("live_verdict", F.when(rows.is_late, "LATE"))
+
+    first = [payment(n, f"U{n // 2}", "10:00" if n % 2 else "12:00") for n in range(199)]
+    job = run(Seeded(spark, f"{folder}/job"), first, [payment(199, "U199", "12:01")])
+    expected = {n: (at("09:59"), "India") if n % 2 else (at("10:00"), "Japan") for n in range(198)}
+    expected |= {198: (at("09:59"), "India"), 199: (at("09:59", day=1), "India")}
+    assert previous_rows(job) == expected
+    assert sum(state_figures(job, "updated_rows")) < 120
+
+
 class HabitWitness(BatchwiseJob):
     def plan(self, *streams):
         return earlier_habits(*streams)

@@ -11,6 +11,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if there is no such path."""
+    file_system, location = _resolve(spark, path)
+    is_there = file_system.exists(location)
+    return file_system.getContentSummary(location).getLength() if is_there else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system."""
     file_system, location = _resolve(spark, path)

@@ -63,6 +63,8 @@ class Detector(FileSinkJob):
     bounds the files per batch and ledger, for when the state has far more partitions than that.
     """
 
+    catches_up_at_start = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -93,7 +95,9 @@ class Detector(FileSinkJob):
         transactions = decoded.withColumns(fields).withColumnRenamed("message_id", "txn_id")
         seeds = decoded.sparkSession.readStream.schema(USER_STATE)
         saved = seeds.parquet(self._initial_state_path) if self._is_seeded else None
-        linked = with_remembered_previous(transactions, self.timing, saved, partitions=self.writers)
+        linked = with_remembered_previous(
+            transactions, self.timing, saved, partitions=self.writers, memory=self.memory
+        )
         batch = F.max("batch").alias("batch")
         return self._judged(linked).observe(_AUDIT, batch, *_batch_figures())
 

@@ -38,6 +38,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Spark settings that the job needs at scale. A replay uses those that its session leaves open.
     preferred_settings: Mapping[str, object] = {}
+    # Whether a large batch costs less as the first of a run than later in it.
+    catches_up_at_start = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder

@@ -28,6 +28,8 @@ _PLAIN_RENAMES = {
 
 # Rows stored in order of arrival would leave a period in one file, which one task has to read.
 STAGED_FILE_ROWS = 250_000
+# A period with more staged bytes than this is worth a restart to a job that catches up at start.
+BACKLOG_BYTES = 2 << 20
 
 # For each period, the folders to move and where to.
 _Moves = list[list[tuple[str, str]]]
@@ -99,11 +101,24 @@ def _deliver_between_batches(job: StreamJob, streams: list[DataFrame], moves: _M
 
     That must happen in one step, as it does on HDFS, local disks and hierarchical object stores.
     """
-    with job.running(*streams) as query:
-        query.processAllAvailable()
-        for period in moves:
-            _move_folders(job.spark, period)
+    for first, *later in _runs(job, moves):
+        _move_folders(job.spark, first)
+        with job.running(*streams) as query:
             query.processAllAvailable()
+            for period in later:
+                _move_folders(job.spark, period)
+                query.processAllAvailable()
+
+
+def _runs(job: StreamJob, moves: _Moves) -> list[_Moves]:
+    """The periods of each run of the query. Only one that is still waiting causes a restart."""
+    runs = [moves[:1] or [[]]]
+    for period in moves[1:]:
+        waiting = (files.size(job.spark, source) for source, _ in period)
+        if job.catches_up_at_start and sum(waiting) > BACKLOG_BYTES:
+            runs.append([])
+        runs[-1].append(period)
+    return runs
 
 
 def _deliver_between_runs(job: StreamJob, streams: list[DataFrame], moves: _Moves) -> None:

@@ -2,13 +2,15 @@
 
 A *slice* is a bounded run of a batch's rows in order of user, event time and id. A *tail* is a
 user's last row in one slice. Only tails meet the user's state; the rows themselves travel past it
-as one Arrow *parcel* per slice.
+as one Arrow *parcel* per slice. Given a *roster* of who is remembered, the tails of users who are
+remembered neither before the batch nor after it stay away from the state as well.
 """
 
 import json
 import sys
 from collections.abc import Iterator
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,30 +44,52 @@ REPLY = pa.schema(
     }
 )
 
+# Users are hashed to this many slots. Those who share one are on a roster together.
+ROSTER_SLOTS = 1 << 24
+
+_BATCH_ID = "streaming.sql.batchId"
 _REPLY_COLUMNS = pd.Index(REPLY.names)
-_ORDER = [(name, "ascending") for name in ("user_id", "event_ts", "txn_id")]
+_ORDER = [(name, "ascending") for name in ("user_id", "is_live", "event_ts", "txn_id")]
 _NO_WATERMARK = -(1 << 63)
 # Read as microseconds, slice numbers lie beyond any watermark.
 _FIRST_SLICE = 1 << 62
 
 
+class Roster(NamedTuple):
+    """The slots of the users remembered before one batch: the non-zero ``words`` of a bit set."""
+
+    batch_id: int
+    words: np.ndarray
+    bits: np.ndarray
+
+
 def cut(
-    batches: Iterator[pa.RecordBatch], slice_rows: int, with_parcels: bool
+    batches: Iterator[pa.RecordBatch],
+    slice_rows: int,
+    with_parcels: bool,
+    roster: Roster | None,
+    delay_us: int,
+    idle_ms: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Sort one range of a batch into tails and parcels. ``newest_ts`` is its latest time."""
+    """Sort one range of a batch into tails and parcels. ``newest_ts`` is its latest live time."""
     if not (received := list(batches)):
         return
+    task = TaskContext.get()
     ordered = pa.Table.from_batches(received).sort_by(_ORDER)
-    first_slice = _FIRST_SLICE + (TaskContext.get().partitionId() << 32)
-    newest = pc.max(ordered["event_ts"])
+    first_slice = _FIRST_SLICE + (task.partitionId() << 32)
+    newest = pc.max(ordered["event_ts"].filter(ordered["is_live"]))
+    is_current = roster is not None and task.getLocalProperty(_BATCH_ID) == str(roster.batch_id)
     for number, rows in enumerate(ordered.to_batches(slice_rows), first_slice):
         users = rows["user_id"]
         tails = rows.filter(np.append(_changes(users), True) & _flags(users.is_valid()))
+        if is_current and newest.is_valid and len(tails):
+            coming_ms = (newest.value - delay_us) // 1000
+            tails = tails.filter(_needs_state(tails, roster, coming_ms, idle_ms))
         own = [tails[name] for name in ("user_id", "event_ts", "location", "received_at")]
         shared = pa.repeat(newest, len(tails)), pa.nulls(len(tails), pa.binary())
         yield pa.record_batch([np.full(len(tails), number), *own, *shared], TAIL_OR_PARCEL)
         if with_parcels:
-            parcel = {"slice": number, "parcel": _pack(rows)}
+            parcel = {"slice": number, "parcel": _pack(rows.drop_columns("roster_slot"))}
             yield pa.RecordBatch.from_pylist([parcel], TAIL_OR_PARCEL)
 
 
@@ -93,7 +117,7 @@ def recall(
 
 
 def stitch(replies: pa.Table, schema: pa.Schema) -> pa.Table:
-    """One slice's rows with ``is_late``, ``prev_ts`` and ``prev_location``."""
+    """One slice's live rows with ``is_late``, ``prev_ts`` and ``prev_location``."""
     stamped = replies.filter(replies["parcel"].is_valid())
     rows = pa.ipc.open_stream(stamped["parcel"][0].as_buffer()).read_next_batch()
     users, times, places = rows["user_id"], rows["event_ts"], rows["location"]
@@ -107,7 +131,19 @@ def stitch(replies: pa.Table, schema: pa.Schema) -> pa.Table:
     all_times = pa.chunked_array([times, *replies["prev_us"].cast(times.type).chunks])
     all_places = pa.chunked_array([places, *replies["prev_location"].chunks])
     added = pa.array(is_late), all_times.take(previous), all_places.take(previous)
-    return pa.table([*rows.columns, *added], schema=schema)
+    linked = pa.table([*rows.drop_columns("is_live").columns, *added], schema=schema)
+    return linked.filter(rows["is_live"])
+
+
+def _needs_state(tails: pa.RecordBatch, roster: Roster, coming_ms: int, idle_ms: int) -> np.ndarray:
+    """Whether each user may be remembered before the batch or after it, or be in another slice."""
+    times_ms = tails["event_ts"].cast(pa.int64()).fill_null(0).to_numpy() // 1000
+    slots, bits = tails["roster_slot"].to_numpy(), np.zeros(ROSTER_SLOTS // 64, np.int64)
+    bits[roster.words] = roster.bits
+    is_listed = (bits[slots // 64] >> slots % 64) & 1 == 1
+    needed = is_listed | (np.maximum(times_ms + idle_ms, 1) >= coming_ms)
+    needed[[0, -1]] = True
+    return needed
 
 
 def _advance(user_id: str, tails: list[dict], state: GroupState, idle_ms: int) -> list[tuple]:

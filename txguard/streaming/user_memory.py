@@ -9,23 +9,29 @@ Grouping the rows by user would hand a hot wallet's whole batch to one task. Ins
 
 A batch thus reads and writes the state of its own users only. Each task holds its even share of
 the batch in memory, so give the source a batch limit where a backlog can build up.
+
+Spark calls Python once per user that meets the state, which takes over a millisecond. In a backlog
+most users come and fall idle again within the batch. So a job that starts reads from its checkpoint
+who is remembered, and in its first batch those passing users skip step 2.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
-from txguard.functions.instants import MILLISECOND, interval, shifted
+from txguard.functions.instants import MILLISECOND, interval, micros, shifted
 from txguard.operators.classify import EVENT_ORDER
 from txguard.schemas import schema_of
 from txguard.settings import StreamTiming
 from txguard.streaming import slices
+from txguard.streaming.checkpoints import UserCheckpoint
 
 SLICE_ROWS = 50_000
 
@@ -41,6 +47,7 @@ def with_remembered_previous(
     saved: DataFrame | None = None,
     slice_rows: int = SLICE_ROWS,
     partitions: int | None = None,
+    memory: UserCheckpoint | None = None,
 ) -> DataFrame:
     """Add ``is_late``, ``prev_ts`` and ``prev_location`` to a stream of bookable transactions.
 
@@ -50,9 +57,10 @@ def with_remembered_previous(
     without a user and a time just passes through.
 
     ``saved`` is a stream of ``USER_STATE`` that arrives in the first batch, and precedes its rows.
-    The result has as many ``partitions`` as the state, unless another number is given.
+    The result has as many ``partitions`` as the state, unless another number is given. ``memory``
+    is the checkpoint from which this very query is about to start; it changes no result.
     """
-    replies = _recall(_cut(transactions, slice_rows), timing, saved)
+    replies = _recall(_cut(transactions, timing, memory, slice_rows, saved), timing)
     if partitions:
         # A shuffle fails on the stateful operator's own rows, so they pass a projection first.
         replies = replies.withColumn("slice", -replies.slice).repartition(partitions, "slice")
@@ -61,20 +69,21 @@ def with_remembered_previous(
     return replies.groupBy("slice").applyInArrow(lambda one: slices.stitch(one, in_arrow), schema)
 
 
-def track_users(transactions: DataFrame, timing: StreamTiming = StreamTiming()) -> DataFrame:
+def track_users(
+    transactions: DataFrame,
+    timing: StreamTiming = StreamTiming(),
+    memory: UserCheckpoint | None = None,
+) -> DataFrame:
     """Keep the same state without judging any row. The stream's output is of no further use."""
     needed = transactions.select("user_id", *EVENT_ORDER, "location", "received_at")
-    return _recall(_cut(needed, SLICE_ROWS, with_parcels=False), timing)
+    return _recall(_cut(needed, timing, memory, SLICE_ROWS, with_parcels=False), timing)
 
 
-def _recall(cut: DataFrame, timing: StreamTiming, saved: DataFrame | None = None) -> DataFrame:
+def _recall(cut: DataFrame, timing: StreamTiming) -> DataFrame:
     """The stateful step, from ``slices.TAIL_OR_PARCEL`` to ``slices.REPLY``."""
-    rows = cut.withWatermark("event_ts", interval(timing.watermark_delay))
+    rows = cut.withWatermark("newest_ts", interval(timing.watermark_delay))
     # Spark drops a row whose watermarked column is late. That role goes to one which never is.
-    watermarked = rows.schema["event_ts"].metadata
-    if saved is not None:
-        pairs = saved.dropna().toDF("user_id", "event_ts", "location")
-        rows = rows.unionByName(pairs.withColumn("slice", F.lit(-1)), allowMissingColumns=True)
+    watermarked = rows.schema["newest_ts"].metadata
     tail = F.struct(
         "slice",
         F.unix_micros("event_ts").alias("event_us"),
@@ -98,7 +107,41 @@ def _recall(cut: DataFrame, timing: StreamTiming, saved: DataFrame | None = None
     )
 
 
-def _cut(transactions: DataFrame, slice_rows: int, with_parcels: bool = True) -> DataFrame:
-    ranges = transactions.repartitionByRange("user_id", *EVENT_ORDER)
-    cut = partial(slices.cut, slice_rows=slice_rows, with_parcels=with_parcels)
-    return ranges.mapInArrow(cut, from_arrow_schema(slices.TAIL_OR_PARCEL))
+def _cut(
+    transactions: DataFrame,
+    timing: StreamTiming,
+    memory: UserCheckpoint | None,
+    slice_rows: int,
+    saved: DataFrame | None = None,
+    with_parcels: bool = True,
+) -> DataFrame:
+    """A saved pair is a row that is not live: it comes first, and never moves the watermark."""
+    rows = transactions.withColumn("is_live", F.lit(True))
+    if saved is not None:
+        pairs = saved.dropna().toDF("user_id", "event_ts", "location")
+        rows = rows.unionByName(pairs.withColumn("is_live", F.lit(False)), allowMissingColumns=True)
+    ranges = rows.repartitionByRange("user_id", "is_live", *EVENT_ORDER)
+    cut = partial(
+        slices.cut,
+        slice_rows=slice_rows,
+        with_parcels=with_parcels,
+        roster=_roster(memory) if memory else None,
+        delay_us=micros(timing.watermark_delay),
+        idle_ms=timing.idle_timeout // MILLISECOND,
+    )
+    slotted = ranges.withColumn("roster_slot", _roster_slot())
+    return slotted.mapInArrow(cut, from_arrow_schema(slices.TAIL_OR_PARCEL))
+
+
+def _roster(memory: UserCheckpoint) -> slices.Roster:
+    """Who is remembered before the next batch, in at most 4 MB however many they are."""
+    if not (committed := memory.batches()):
+        return slices.Roster(0, *np.zeros((2, 0), np.int64))
+    slots = memory.read(committed[-1]).select(_roster_slot().alias("slot"))
+    bit = F.expr("shiftleft(1L, int(slot % 64))")
+    words = slots.groupBy(F.shiftright("slot", 6)).agg(F.bit_or(bit)).toArrow()
+    return slices.Roster(committed[-1] + 1, *(column.to_numpy() for column in words.columns))
+
+
+def _roster_slot() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(slices.ROSTER_SLOTS))
