@@ -15,6 +15,7 @@ from txguard.functions.instants import MINUTE
 from txguard.schemas import RECEIVED_TRANSACTION, USER_STATE
 from txguard.session import with_settings
 from txguard.streaming import replay as replaying
+from txguard.streaming import scoring
 from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.scoring import earlier_habits
@@ -253,3 +254,15 @@ def test_a_batch_recalls_only_its_own_users_habits_also_after_a_restart(spark, f
         ("A", "Y", 11, 0, at("10:01"), 200, at("08:00")),
     ]
     assert state_figures(job, "updated_rows") == [101, 1, 2]
+
+
+def test_users_who_share_a_state_row_keep_their_own_habits(spark, folder, monkeypatch):
+    monkeypatch.setattr(scoring, "HABIT_GROUPS", 2)
+    crowd = [payment(n, f"U{n % 50}", "09:00", amount=0.0) for n in range(100)]
+    job = HabitWitness(spark, f"{folder}/job")
+    for rows in (crowd, [payment(100, "U7", "10:00"), payment(101, "new", "10:00")]):
+        payments(spark, rows).write.parquet(f"{folder}/feed", mode="append")
+        feed = spark.readStream.schema(RECEIVED_TRANSACTION).parquet(f"{folder}/feed")
+        job.run(feed, availableNow=True)
+    assert job.seen == [("U7", "Japan", 2, 0, at("09:00"), 57, at("09:00"))]
+    assert state_figures(job, "state_rows") == [2, 2]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, TimestampType
 
 from txguard.models.behaviour import ARRIVAL_ORDER, HABIT, log_amount, with_behaviour
 from txguard.models.fraud_score import FraudModel
@@ -22,6 +22,7 @@ SCORE_ROW = schema_of(
 
 # A habit as the state store has it. The last three fields are those of its latest arrival.
 _STORED_HABIT = schema_of(
+    user_id=StringType(),
     location=StringType(),
     rows=LongType(),
     log_amounts=DoubleType(),
@@ -29,14 +30,16 @@ _STORED_HABIT = schema_of(
     txn_id=LongType(),
     event_us=LongType(),
 )
-_USER_HABIT = StructType([HABIT["user_id"], *_STORED_HABIT])
+
+# Spark calls Python once per key, which takes milliseconds, so all users share this many keys.
+HABIT_GROUPS = 1 << 15
 
 
 class LiveScorer(BatchwiseJob):
     """Scores bookable transactions that come in order of arrival, exactly as a batch run would.
 
-    Each user's habits are in Spark's state store, so a batch reads and writes those of its own
-    users alone, however many batches came before.
+    Each user's habits are in Spark's state store, in groups by a hash of the user. A batch reads
+    and writes the groups of its own users alone, however many batches came before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
@@ -61,7 +64,7 @@ def earlier_habits(transactions: DataFrame) -> DataFrame:
 
     Rows are summed up per Arrow batch ahead of the shuffle, so a hot wallet's state sees few.
     """
-    names = _USER_HABIT.names
+    names = _STORED_HABIT.names
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest = ["received_us", "txn_id", "event_us"]
@@ -72,18 +75,20 @@ def earlier_habits(transactions: DataFrame) -> DataFrame:
             yield from habits.rename_columns(names).to_batches()
 
     def recall(
-        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+        key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        earlier = [tuple(habit) for habit in state.get[0]] if state.exists else []
-        habits = {habit[0]: habit for habit in earlier}
+        stored = [tuple(habit) for habit in state.get[0]] if state.exists else []
+        habits, users = {habit[:2]: habit for habit in stored}, set()
         for frame in frames:
-            for _, place, rows, log_amounts, *latest in frame.to_numpy(object).tolist():
-                _, old_rows, old_log_amounts, *old_latest = habits.get(place, (place, 0, 0.0))
-                sums = old_rows + rows, old_log_amounts + log_amounts
-                habits[place] = place, *sums, *max(old_latest, latest)
+            for habit in zip(*(frame[name].tolist() for name in names)):
+                users.add(habit[0])
+                if old := habits.get(habit[:2]):
+                    sums = old[2] + habit[2], old[3] + habit[3]
+                    habit = habit[:2] + sums + max(old[4:], habit[4:])
+                habits[habit[:2]] = habit
         state.update((list(habits.values()),))
-        if earlier:
-            yield pd.DataFrame([key + habit for habit in earlier], columns=names, dtype=object)
+        if earlier := [habit for habit in stored if habit[0] in users]:
+            yield pd.DataFrame(earlier, columns=names, dtype=object)
 
     own = {
         "rows": F.lit(1).cast("long"),
@@ -91,15 +96,16 @@ def earlier_habits(transactions: DataFrame) -> DataFrame:
         "received_us": F.unix_micros("received_at"),
         "event_us": F.unix_micros("event_ts"),
     }
-    by_user = (
+    by_group = (
         transactions.withColumns(own)
         .select(*names)
-        .mapInArrow(summarize, _USER_HABIT)
-        .groupBy("user_id")
+        .mapInArrow(summarize, _STORED_HABIT)
+        .withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(HABIT_GROUPS)))
+        .groupBy("group")
     )
     state = schema_of(habits=ArrayType(_STORED_HABIT))
-    recalled = by_user.applyInPandasWithState(
-        recall, _USER_HABIT, state, "append", GroupStateTimeout.NoTimeout
+    recalled = by_group.applyInPandasWithState(
+        recall, _STORED_HABIT, state, "append", GroupStateTimeout.NoTimeout
     )
     times = {"received_at": "received_us", "event_ts": "event_us"}
     timed = recalled.withColumns({name: F.timestamp_micros(us) for name, us in times.items()})
