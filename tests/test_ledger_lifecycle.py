@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     as_message,
@@ -21,7 +22,7 @@ from tests.support import (
 )
 from txguard import schemas
 from txguard.functions.instants import MINUTE
-from txguard.jobs.compaction import compact, superseded_folders
+from txguard.jobs.compaction import compact, in_large_files, superseded_folders
 from txguard.jobs.reporting import Reports
 from txguard.jobs.retention import retire, retire_all
 from txguard.jobs.reviews import ReviewJournal
@@ -200,3 +201,10 @@ def test_the_database_adds_up_its_own_alerts(spark, folder, ledgers, monkeypatch
     monkeypatch.setattr(Database, "read", watch)
     assert_same_rows(figures(in_database), figures(ledgers))
     assert fetched == [VALIDATED]
+
+
+def test_idle_cores_share_a_large_compaction(spark):
+    rows = spark.range(600_000).withColumn("created_at", F.timestamp_seconds(F.col("id") % 999))
+    sizes = in_large_files(rows, 600_000).groupBy(F.spark_partition_id()).count()
+    assert sizes.count() == min(spark.sparkContext.defaultParallelism, 2)
+    assert sum(row["count"] for row in sizes.collect()) == 600_000

@@ -10,6 +10,8 @@ from txguard.sources import files
 from txguard.sources.ledgers import ParquetLedgers
 
 ROWS_PER_FILE = 4_000_000
+# Idle cores share the work, as long as their files still get this many rows.
+_LEAST_ROWS_PER_FILE = 250_000
 
 
 def compact(
@@ -35,7 +37,8 @@ def compact(
 
 def in_large_files(rows: DataFrame, count: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Arrange ``count`` ledger rows in order of booking, so that a filter on it skips files."""
-    ranges = rows.repartitionByRange(count // rows_per_file + 1, "created_at", "id")
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // _LEAST_ROWS_PER_FILE)
+    ranges = rows.repartitionByRange(max(count // rows_per_file + 1, cores), "created_at", "id")
     return ranges.sortWithinPartitions("created_at", "id")
 
 
