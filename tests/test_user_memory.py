@@ -15,7 +15,7 @@ from txguard.functions.instants import MINUTE
 from txguard.schemas import RECEIVED_TRANSACTION, USER_STATE
 from txguard.session import with_settings
 from txguard.streaming import replay as replaying
-from txguard.streaming import scoring
+from txguard.streaming import scoring, slices
 from txguard.streaming.job import BatchwiseJob
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.scoring import earlier_habits
@@ -204,6 +204,36 @@ def test_users_who_pass_within_a_backlog_never_meet_the_state(spark, folder, bac
     assert len(sent) == 3 and max(sent) < 120
 
 
+def test_a_crowded_roster_keeps_strangers_from_the_state(spark, folder, backlogs, monkeypatch):
+    monkeypatch.setattr(slices, "ROSTER_WORDS", 256)
+    remembered = [payment(n, f"U{n}", "23:59") for n in range(600)]
+    strangers = [
+        payment(n, f"U{n}", "10:00", event_ts=at("10:00" if n % 500 else "23:59", 1))
+        for n in range(600, 20_600)
+    ]
+    known = [payment(-n, f"U{n}", "10:00", event_ts=at("00:01", 1)) for n in range(1, 51)]
+    batches, job = [remembered, strangers + known], ShadowDetector(spark, folder)
+    sent = shuffled_to_the_state(job, batches)
+    assert previous_rows(job) == plain_loop(batches)
+    # With one bit per user, about 720 of the strangers would be taken for remembered users.
+    assert sent[1] < 200
+
+
+def test_parcels_need_no_key_column_and_leave_a_user_with_their_key_alone(spark, folder):
+    namesake = "0" * 33
+    batches = [
+        [payment(1, namesake, "10:00", "India"), payment(2, "0", "10:00")],
+        [payment(3, "0", "10:01")],
+        [payment(4, namesake, "10:02")],
+    ]
+    job = run(ShadowDetector(spark, folder), *batches)
+    assert previous_rows(job) == plain_loop(batches)
+    expiries = by_key(job.memory.read(), "user_id", "expires_at")
+    assert expiries == {namesake: at("10:22"), "0": at("10:21")}
+    state = spark.read.format("statestore").load(job.memory.path)
+    assert state.select("key.*").columns == ["user_id"]
+
+
 def test_a_backlog_leaves_the_same_state_whether_or_not_it_opens_a_run(spark, folder, backlogs):
     restarted, steady = (UserTracker(spark, f"{folder}/{name}") for name in ("first", "second"))
     steady.catches_up_at_start = False

@@ -44,19 +44,19 @@ REPLY = pa.schema(
     }
 )
 
-# Users are hashed to this many slots. Those who share one are on a roster together.
-ROSTER_SLOTS = 1 << 24
+# A roster is a Bloom filter of this many 64-bit words. A user wrongly on it only costs time.
+ROSTER_WORDS = 1 << 18
 
 _BATCH_ID = "streaming.sql.batchId"
 _REPLY_COLUMNS = pd.Index(REPLY.names)
 _ORDER = [(name, "ascending") for name in ("user_id", "is_live", "event_ts", "txn_id")]
 _NO_WATERMARK = -(1 << 63)
-# Read as microseconds, slice numbers lie beyond any watermark.
-_FIRST_SLICE = 1 << 62
+# A tail is a JSON object, and an Arrow stream never starts like one.
+_TAIL_START = b"{"
 
 
 class Roster(NamedTuple):
-    """The slots of the users remembered before one batch: the non-zero ``words`` of a bit set."""
+    """The users remembered before one batch: the non-zero ``words`` of a filter, and their bits."""
 
     batch_id: int
     words: np.ndarray
@@ -76,7 +76,7 @@ def cut(
         return
     task = TaskContext.get()
     ordered = pa.Table.from_batches(received).sort_by(_ORDER)
-    first_slice = _FIRST_SLICE + (task.partitionId() << 32)
+    first_slice = task.partitionId() << 32
     newest = pc.max(ordered["event_ts"].filter(ordered["is_live"]))
     is_current = roster is not None and task.getLocalProperty(_BATCH_ID) == str(roster.batch_id)
     for number, rows in enumerate(ordered.to_batches(slice_rows), first_slice):
@@ -89,29 +89,26 @@ def cut(
         shared = pa.repeat(newest, len(tails)), pa.nulls(len(tails), pa.binary())
         yield pa.record_batch([np.full(len(tails), number), *own, *shared], TAIL_OR_PARCEL)
         if with_parcels:
-            parcel = {"slice": number, "parcel": _pack(rows.drop_columns("roster_slot"))}
-            yield pa.RecordBatch.from_pylist([parcel], TAIL_OR_PARCEL)
+            parcel = _pack(rows.drop_columns(["roster_word", "roster_bits"]))
+            yield pa.RecordBatch.from_pylist([{"slice": number, "parcel": parcel}], TAIL_OR_PARCEL)
 
 
 def recall(
-    key: tuple[str | None, int | None],
-    frames: Iterator[pd.DataFrame],
-    state: GroupState,
-    idle_ms: int,
+    key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState, idle_ms: int
 ) -> Iterator[pd.DataFrame]:
-    """Tell each of a user's slices what came before it, or stamp a parcel with the watermark.
+    """Tell each of a user's slices what came before it, and stamp a parcel with the watermark.
 
-    A timer calls this without rows, and finds the user past their expiry.
+    The key is a user's id or a parcel's slice number, and may be both. A timer calls this without
+    rows, and finds the user past their expiry.
     """
-    user_id, parcel_slice = key
+    (name,) = key
     watermark_us = 1000 * state.getCurrentWatermarkMs() or _NO_WATERMARK
-    bodies = [] if state.hasTimedOut else [body for frame in frames for body in frame["body"]]
-    if user_id is None:
-        replies = [(parcel_slice, None, None, None, watermark_us, body) for body in bodies]
-    else:
-        tails = (json.loads(body) for body in bodies)
-        on_time = [tail for tail in tails if tail["event_us"] > watermark_us]
-        replies = _advance(user_id, sorted(on_time, key=itemgetter("slice")), state, idle_ms)
+    bodies = [] if state.hasTimedOut else [row[-1] for frame in frames for row in frame.to_numpy()]
+    tails = (json.loads(body) for body in bodies if body.startswith(_TAIL_START))
+    on_time = [tail for tail in tails if tail["event_us"] > watermark_us]
+    replies = _advance(name, sorted(on_time, key=itemgetter("slice")), state, idle_ms)
+    parcels = (body for body in bodies if not body.startswith(_TAIL_START))
+    replies += [(int(name), None, None, None, watermark_us, parcel) for parcel in parcels]
     if replies:
         yield pd.DataFrame(np.array(replies, object), columns=_REPLY_COLUMNS, dtype=object)
 
@@ -138,9 +135,9 @@ def stitch(replies: pa.Table, schema: pa.Schema) -> pa.Table:
 def _needs_state(tails: pa.RecordBatch, roster: Roster, coming_ms: int, idle_ms: int) -> np.ndarray:
     """Whether each user may be remembered before the batch or after it, or be in another slice."""
     times_ms = tails["event_ts"].cast(pa.int64()).fill_null(0).to_numpy() // 1000
-    slots, bits = tails["roster_slot"].to_numpy(), np.zeros(ROSTER_SLOTS // 64, np.int64)
+    own_bits, bits = tails["roster_bits"].to_numpy(), np.zeros(ROSTER_WORDS, np.int64)
     bits[roster.words] = roster.bits
-    is_listed = (bits[slots // 64] >> slots % 64) & 1 == 1
+    is_listed = bits[tails["roster_word"].to_numpy()] & own_bits == own_bits
     needed = is_listed | (np.maximum(times_ms + idle_ms, 1) >= coming_ms)
     needed[[0, -1]] = True
     return needed

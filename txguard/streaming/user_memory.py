@@ -10,13 +10,13 @@ Grouping the rows by user would hand a hot wallet's whole batch to one task. Ins
 A batch thus reads and writes the state of its own users only. Each task holds its even share of
 the batch in memory, so give the source a batch limit where a backlog can build up.
 
-Spark calls Python once per user that meets the state, which takes over a millisecond. In a backlog
+Spark calls Python once per user that meets the state, which takes about a millisecond. In a backlog
 most users come and fall idle again within the batch. So a job that starts reads from its checkpoint
 who is remembered, and in its first batch those passing users skip step 2.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 
 from txguard.functions.instants import MILLISECOND, interval, micros, shifted
 from txguard.operators.classify import EVENT_ORDER
-from txguard.schemas import schema_of
+from txguard.schemas import TEXT_LIMITS, schema_of
 from txguard.settings import StreamTiming
 from txguard.streaming import slices
 from txguard.streaming.checkpoints import UserCheckpoint
@@ -91,10 +91,12 @@ def _recall(cut: DataFrame, timing: StreamTiming) -> DataFrame:
         F.unix_micros("received_at").alias("received_us"),
         F.unix_millis(shifted("newest_ts", -timing.watermark_delay)).alias("coming_watermark_ms"),
     )
-    # Every column costs a conversion to pandas per user, so the function is given few.
+    # A parcel's key is its slice number, in more digits than a user's id may have characters.
+    parcel_key = F.lpad(rows.slice.cast("string"), TEXT_LIMITS["user_id"] + 1, "0")
+    # Every column costs a conversion to pandas per user, and a number twice as much as a text.
     keyed = rows.select(
-        "user_id",
-        F.when(F.isnull("user_id"), rows.slice).alias("parcel_slice", metadata=watermarked),
+        F.coalesce("user_id", parcel_key).alias("user_id"),
+        F.lit(None).alias("never_late", metadata=watermarked),
         F.coalesce("parcel", F.to_json(tail).cast("binary")).alias("body"),
     )
     idle_ms = timing.idle_timeout // MILLISECOND
@@ -102,7 +104,7 @@ def _recall(cut: DataFrame, timing: StreamTiming) -> DataFrame:
     def recall(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
         return slices.recall(key, frames, state, idle_ms)
 
-    return keyed.groupBy("user_id", "parcel_slice").applyInPandasWithState(
+    return keyed.groupBy("user_id").applyInPandasWithState(
         recall, from_arrow_schema(slices.REPLY), STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -129,19 +131,24 @@ def _cut(
         delay_us=micros(timing.watermark_delay),
         idle_ms=timing.idle_timeout // MILLISECOND,
     )
-    slotted = ranges.withColumn("roster_slot", _roster_slot())
-    return slotted.mapInArrow(cut, from_arrow_schema(slices.TAIL_OR_PARCEL))
+    placed = ranges.select("*", *_roster_place())
+    return placed.mapInArrow(cut, from_arrow_schema(slices.TAIL_OR_PARCEL))
 
 
 def _roster(memory: UserCheckpoint) -> slices.Roster:
     """Who is remembered before the next batch, in at most 4 MB however many they are."""
     if not (committed := memory.batches()):
         return slices.Roster(0, *np.zeros((2, 0), np.int64))
-    slots = memory.read(committed[-1]).select(_roster_slot().alias("slot"))
-    bit = F.expr("shiftleft(1L, int(slot % 64))")
-    words = slots.groupBy(F.shiftright("slot", 6)).agg(F.bit_or(bit)).toArrow()
+    places = memory.read(committed[-1]).select(*_roster_place())
+    words = places.groupBy("roster_word").agg(F.bit_or("roster_bits")).toArrow()
     return slices.Roster(committed[-1] + 1, *(column.to_numpy() for column in words.columns))
 
 
-def _roster_slot() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(slices.ROSTER_SLOTS))
+def _roster_place() -> tuple[Column, Column]:
+    """A user's word of the roster and four bits in it, each from its own part of one hash."""
+    hashed = F.xxhash64("user_id")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    word = F.pmod(hashed, F.lit(slices.ROSTER_WORDS))
+    together = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    return word.alias("roster_word"), together.alias("roster_bits")
