@@ -11,6 +11,7 @@ from txguard.settings import Rules, StreamTiming
 from txguard.sources.ledgers import Ledgers
 from txguard.streaming.detector import Detector
 from txguard.streaming.replay import Recording, replay
+from txguard.streaming.user_memory import REPLAY_GROUPS
 
 
 def detect_into(
@@ -27,7 +28,13 @@ def detect_into(
     """
     (first_id,) = raw_messages.agg(F.min("message_id")).first()
     detector = Detector(
-        ledgers.spark, work_folder, ledgers, rules, timing, first_message_id=first_id or 0
+        ledgers.spark,
+        work_folder,
+        ledgers,
+        rules,
+        timing,
+        first_message_id=first_id or 0,
+        user_groups=REPLAY_GROUPS,
     )
     replay(detector, Recording(raw_messages), every=every)
 

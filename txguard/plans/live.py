@@ -25,6 +25,7 @@ from txguard.streaming.lateness import EventTimeDetector, LateRowCapture, Repeat
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.sessions import UserSessions
 from txguard.streaming.tracking import ShadowDetector, UserTracker
+from txguard.streaming.user_memory import REPLAY_GROUPS
 from txguard.streaming.windows import CategoryHours, UserBursts
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -69,14 +70,15 @@ def stream_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_checkpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the live detector's state, and list whom each batch added, changed or forgot."""
-    detector = _detect(WalletData(spark, data_dir).messages())
+    # With a row per user, a batch writes the state of its own users and of those it forgets only.
+    detector = _detect(WalletData(spark, data_dir).messages(), user_groups=0)
     detector.memory.export(scratch_folder(spark, "exported-state"))
     return detector.memory.changes().drop("batch_id")
 
 
 def stream_previous_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live verdict beside the previous payment, from this batch or the state, it rests on."""
-    return _over_feed(ShadowDetector, spark, data_dir).output.read()
+    return _over_feed(ShadowDetector, spark, data_dir, user_groups=REPLAY_GROUPS).output.read()
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom a detector still remembers when the feed ends."""
-    return _over_feed(UserTracker, spark, data_dir).memory.read()
+    return _over_feed(UserTracker, spark, data_dir, user_groups=REPLAY_GROUPS).memory.read()
 
 
 def stream_event_time_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,17 +150,24 @@ def _match_labels(data: WalletData, every: timedelta) -> ConfirmedCases:
 
 
 def _detect(
-    messages: DataFrame, saved: DataFrame | None = None, timing: StreamTiming = StreamTiming()
+    messages: DataFrame,
+    saved: DataFrame | None = None,
+    timing: StreamTiming = StreamTiming(),
+    user_groups: int = REPLAY_GROUPS,
 ) -> Detector:
     spark = messages.sparkSession
     folder = scratch_folder(spark, "detector")
     ledgers = ParquetLedgers(spark, f"{folder}/ledgers")
-    detector = Detector(spark, folder, ledgers, timing=timing, initial_state=saved)
+    detector = Detector(
+        spark, folder, ledgers, timing=timing, initial_state=saved, user_groups=user_groups
+    )
     replay(detector, Recording(messages))
     return detector
 
 
-def _over_feed(kind: type[Job], spark: SparkSession, data_dir: str, every: timedelta = DAY) -> Job:
-    job = kind(spark, scratch_folder(spark, kind.__name__))
+def _over_feed(
+    kind: type[Job], spark: SparkSession, data_dir: str, every: timedelta = DAY, **options: int
+) -> Job:
+    job = kind(spark, scratch_folder(spark, kind.__name__), **options)
     replay(job, Recording(WalletData(spark, data_dir).transactions()), every=every)
     return job

@@ -48,8 +48,8 @@ class UserCheckpoint:
         return committed_batches(self.spark, self.path)
 
     def stored(self, batch_id: int) -> DataFrame:
-        """Every user in the state store after a batch, with the time of their timer."""
-        return self._state_source(batchId=batch_id).select(*_user_columns())
+        """Every user in the state store after a batch, with the time at which they expire."""
+        return _users(self._state_source(batchId=batch_id))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """Who is remembered after a batch, by default the last, and when each ``expires_at``."""
@@ -79,10 +79,11 @@ class UserCheckpoint:
             return empty_table(self.spark, STATE_CHANGE)
         feed = self._state_source(
             readChangeFeed=True, changeStartBatchId=reported[0], changeEndBatchId=reported[-1]
-        ).select("batch_id", *_user_columns())
+        ).select("key", "value", "batch_id")
         if reported != kept:
-            feed = feed.unionByName(self.stored(kept[0]).withColumn("batch_id", F.lit(kept[0])))
-        feed = materialize(feed, "state-feed")
+            start = self._state_source(batchId=kept[0]).select("key", "value")
+            feed = feed.unionByName(start.withColumn("batch_id", F.lit(kept[0])))
+        feed = materialize(_user_versions(feed), "state-feed")
         watermarks = pa.table({"batch_id": kept, "ms": list(map(self._watermark_ms_after, kept))})
         changes = _net_changes(feed, self.spark.createDataFrame(watermarks), kept[-1])
         dates = feed.groupBy("batch_id").agg(utc_date(F.max("received_at")).alias("batch_date"))
@@ -97,15 +98,44 @@ class UserCheckpoint:
         return json.loads(commit.splitlines()[-1])["nextBatchWatermarkMs"]
 
 
+def _users(state: DataFrame, *carried: str) -> DataFrame:
+    """A row per user, whether the state has one for each or for each group."""
+    if _is_grouped(state):
+        members = F.inline(F.arrays_zip(*_stored_names(state)))
+        users = state.select(*carried, "value.groupState.*").select(*carried, members)
+    else:
+        timer = F.col("value.timeoutTimestamp").alias("expires_ms")
+        users = state.select(*carried, "key.user_id", "value.groupState.*", timer)
+    return users.select(*carried, *_user_columns())
+
+
+def _user_versions(feed: DataFrame) -> DataFrame:
+    """The change feed by user. All but the user and the batch are null for a removal."""
+    versions = _users(feed, "batch_id")
+    if not _is_grouped(feed):
+        return versions
+    members = F.coalesce("value.groupState.user_id", F.array())
+    before = F.lag(members).over(Window.partitionBy("key.user_id").orderBy("batch_id"))
+    gone = feed.select("batch_id", F.array_except(before, members).alias("users"))
+    removals = gone.select("batch_id", F.explode("users").alias("user_id"))
+    return versions.unionByName(removals, allowMissingColumns=True)
+
+
+def _stored_names(state: DataFrame) -> list[str]:
+    return state.schema["value"].dataType["groupState"].dataType.names
+
+
+def _is_grouped(state: DataFrame) -> bool:
+    return "user_id" in _stored_names(state)
+
+
 def _user_columns() -> list[Column]:
-    """All but the user are null where the change feed reports a removal."""
-    state = F.col("value.groupState")
     return [
-        F.col("key.user_id"),
-        F.timestamp_micros(state["event_us"]).alias("last_event_ts"),
-        state["location"].alias("last_location"),
-        F.timestamp_millis("value.timeoutTimestamp").alias("expires_at"),
-        F.timestamp_micros(state["received_us"]).alias("received_at"),
+        F.col("user_id"),
+        F.timestamp_micros("event_us").alias("last_event_ts"),
+        F.col("location").alias("last_location"),
+        F.timestamp_millis("expires_ms").alias("expires_at"),
+        F.timestamp_micros("received_us").alias("received_at"),
     ]
 
 

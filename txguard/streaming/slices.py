@@ -3,7 +3,8 @@
 A *slice* is a bounded run of a batch's rows in order of user, event time and id. A *tail* is a
 user's last row in one slice. Only tails meet the user's state; the rows themselves travel past it
 as one Arrow *parcel* per slice. Given a *roster* of who is remembered, the tails of users who are
-remembered neither before the batch nor after it stay away from the state as well.
+remembered neither before the batch nor after it stay away from the state as well. A row of the
+state holds one user, or a *group* of them in parallel arrays.
 """
 
 import json
@@ -54,6 +55,9 @@ _NO_WATERMARK = -(1 << 63)
 # A tail is a JSON object, and an Arrow stream never starts like one.
 _TAIL_START = b"{"
 
+# By user id, the event time, location and time of arrival of their last row.
+_Users = dict[str, tuple]
+
 
 class Roster(NamedTuple):
     """The users remembered before one batch: the non-zero ``words`` of a filter, and their bits."""
@@ -94,19 +98,22 @@ def cut(
 
 
 def recall(
-    key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState, idle_ms: int
+    key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState, idle_ms: int, grouped: bool
 ) -> Iterator[pd.DataFrame]:
     """Tell each of a user's slices what came before it, and stamp a parcel with the watermark.
 
-    The key is a user's id or a parcel's slice number, and may be both. A timer calls this without
-    rows, and finds the user past their expiry.
+    The key names a user, a group or a parcel's slice, and may name a slice as well as a user. A
+    timer calls this without rows, and finds the row's idlest user past their expiry.
     """
     (name,) = key
-    watermark_us = 1000 * state.getCurrentWatermarkMs() or _NO_WATERMARK
-    bodies = [] if state.hasTimedOut else [row[-1] for frame in frames for row in frame.to_numpy()]
-    tails = (json.loads(body) for body in bodies if body.startswith(_TAIL_START))
+    watermark_ms = state.getCurrentWatermarkMs()
+    watermark_us = 1000 * watermark_ms or _NO_WATERMARK
+    bodies = [] if state.hasTimedOut else [x for frame in frames for x in frame.to_numpy()[:, -1]]
+    tails = json.loads(b"[%b]" % b",".join(body for body in bodies if body.startswith(_TAIL_START)))
     on_time = [tail for tail in tails if tail["event_us"] > watermark_us]
-    replies = _advance(name, sorted(on_time, key=itemgetter("slice")), state, idle_ms)
+    on_time.sort(key=itemgetter("slice"))
+    replies, users = _advance(_load(name, state, grouped), on_time, watermark_ms, idle_ms)
+    _store(users, state, idle_ms, grouped)
     parcels = (body for body in bodies if not body.startswith(_TAIL_START))
     replies += [(int(name), None, None, None, watermark_us, parcel) for parcel in parcels]
     if replies:
@@ -143,28 +150,47 @@ def _needs_state(tails: pa.RecordBatch, roster: Roster, coming_ms: int, idle_ms:
     return needed
 
 
-def _advance(user_id: str, tails: list[dict], state: GroupState, idle_ms: int) -> list[tuple]:
-    """Move a user's state over their tails, and give the replies to those.
+def _advance(
+    users: _Users, tails: list[dict], watermark_ms: int, idle_ms: int
+) -> tuple[list[tuple], _Users]:
+    """Move users over their tails. Give the replies to those, and who is then still remembered.
 
     In a backlog most users are idle again before their batch ends. They are not stored at all.
     """
-
-    def expiry_ms(row: tuple) -> int:
-        """Timers must be after the epoch, and fire once the watermark is strictly past them."""
-        return max(row[0] // 1000 + idle_ms, 1)
-
-    replies, last, watermark_ms = [], state.getOption, state.getCurrentWatermarkMs()
+    replies = []
     for tail in tails:
-        if last and expiry_ms(last) >= watermark_ms:
+        user_id = tail["user_id"]
+        if (last := users.get(user_id)) and _expiry_ms(last, idle_ms) >= watermark_ms:
             replies.append((tail["slice"], user_id, last[0], last[1], None, None))
-        last = tail["event_us"], tail["location"], tail.get("received_us")
+        users[user_id] = tail["event_us"], tail["location"], tail.get("received_us")
     coming_ms = max([watermark_ms, *(tail.get("coming_watermark_ms", 0) for tail in tails)])
-    if last and expiry_ms(last) >= coming_ms:
-        state.update(last)
-        state.setTimeoutTimestamp(expiry_ms(last))
+    kept = {user: last for user, last in users.items() if _expiry_ms(last, idle_ms) >= coming_ms}
+    return replies, kept
+
+
+def _load(name: str, state: GroupState, grouped: bool) -> _Users:
+    if not state.exists:
+        return {}
+    if not grouped:
+        return {name: state.get}
+    user_ids, _, *columns = state.get
+    return dict(zip(user_ids, zip(*columns)))
+
+
+def _store(users: _Users, state: GroupState, idle_ms: int, grouped: bool) -> None:
+    """A row's timer is that of its idlest user, and the row goes with its last."""
+    if users:
+        rows = list(users.values())
+        expiries = [_expiry_ms(last, idle_ms) for last in rows]
+        state.update((list(users), expiries, *map(list, zip(*rows))) if grouped else rows[0])
+        state.setTimeoutTimestamp(min(expiries))
     elif state.exists:
         state.remove()
-    return replies
+
+
+def _expiry_ms(last: tuple, idle_ms: int) -> int:
+    """Timers must be after the epoch, and fire once the watermark is strictly past them."""
+    return max(last[0] // 1000 + idle_ms, 1)
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:

@@ -10,9 +10,12 @@ Grouping the rows by user would hand a hot wallet's whole batch to one task. Ins
 A batch thus reads and writes the state of its own users only. Each task holds its even share of
 the batch in memory, so give the source a batch limit where a backlog can build up.
 
-Spark calls Python once per user that meets the state, which takes about a millisecond. In a backlog
-most users come and fall idle again within the batch. So a job that starts reads from its checkpoint
-who is remembered, and in its first batch those passing users skip step 2.
+Spark calls Python once per row of the state that a batch meets, which takes about a millisecond. In
+a backlog most users come and fall idle again within the batch. So a job that starts reads from its
+checkpoint who is remembered, and in its first batch those passing users skip step 2.
+
+Where every batch is large, users can instead share a fixed number of rows, as ``user_groups``. That
+bounds the calls however many users there are, but a batch rewrites the whole groups that it meets.
 """
 
 from collections.abc import Iterator
@@ -20,27 +23,63 @@ from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from txguard.functions.instants import MILLISECOND, interval, micros, shifted
 from txguard.operators.classify import EVENT_ORDER
 from txguard.schemas import TEXT_LIMITS, schema_of
 from txguard.settings import StreamTiming
+from txguard.sources import files
 from txguard.streaming import slices
 from txguard.streaming.checkpoints import UserCheckpoint
+from txguard.streaming.job import StreamJob, checkpoint_in
 
 SLICE_ROWS = 50_000
+# Suits replays. A batch's calls then take seconds, and a million users make rows of some 25 KB.
+REPLAY_GROUPS = 2048
 
 # Times are microseconds, because pandas cannot hold every date that a message may carry.
 STATE = schema_of(event_us=LongType(), location=StringType(), received_us=LongType())
+GROUP_STATE = schema_of(
+    user_id=ArrayType(StringType()),
+    expires_ms=ArrayType(LongType()),
+    **{field.name: ArrayType(field.dataType) for field in STATE},
+)
 
 _ADDED = schema_of(is_late=BooleanType(), prev_ts=TimestampType(), prev_location=StringType())
 
 
+class UserStateJob(StreamJob):
+    """A job that keeps this state, which ``memory`` reads.
+
+    With ``user_groups``, users share that many rows of the state; with 0, each has their own. It
+    changes no result, and a resumed job keeps the number with which it first started.
+    """
+
+    partition_bytes = 8 << 20
+
+    def __init__(self, spark: SparkSession, folder: str, user_groups: int = 0) -> None:
+        super().__init__(spark, folder)
+        if user_groups < 0:
+            raise ValueError("user_groups must not be negative")
+        self.memory = UserCheckpoint(spark, checkpoint_in(folder))
+        # A checkpoint that has no number beside it has a row per user.
+        first_choice = 0 if files.exists(spark, self.memory.path) else user_groups
+        self.user_groups = int(self.pinned("user_groups", lambda: first_choice))
+        self.catches_up_at_start = not self.user_groups
+
+
 def with_remembered_previous(
     transactions: DataFrame,
     timing: StreamTiming = StreamTiming(),
@@ -48,6 +87,7 @@ def with_remembered_previous(
     slice_rows: int = SLICE_ROWS,
     partitions: int | None = None,
     memory: UserCheckpoint | None = None,
+    user_groups: int = 0,
 ) -> DataFrame:
     """Add ``is_late``, ``prev_ts`` and ``prev_location`` to a stream of bookable transactions.
 
@@ -58,9 +98,10 @@ def with_remembered_previous(
 
     ``saved`` is a stream of ``USER_STATE`` that arrives in the first batch, and precedes its rows.
     The result has as many ``partitions`` as the state, unless another number is given. ``memory``
-    is the checkpoint from which this very query is about to start; it changes no result.
+    is the checkpoint from which this very query is about to start; it changes no result. Nor does
+    ``user_groups``, which must stay the same for as long as the checkpoint is used.
     """
-    replies = _recall(_cut(transactions, timing, memory, slice_rows, saved), timing)
+    replies = _recall(_cut(transactions, timing, memory, slice_rows, saved), timing, user_groups)
     if partitions:
         # A shuffle fails on the stateful operator's own rows, so they pass a projection first.
         replies = replies.withColumn("slice", -replies.slice).repartition(partitions, "slice")
@@ -73,19 +114,21 @@ def track_users(
     transactions: DataFrame,
     timing: StreamTiming = StreamTiming(),
     memory: UserCheckpoint | None = None,
+    user_groups: int = 0,
 ) -> DataFrame:
     """Keep the same state without judging any row. The stream's output is of no further use."""
     needed = transactions.select("user_id", *EVENT_ORDER, "location", "received_at")
-    return _recall(_cut(needed, timing, memory, SLICE_ROWS, with_parcels=False), timing)
+    return _recall(_cut(needed, timing, memory, SLICE_ROWS, with_parcels=False), timing, user_groups)
 
 
-def _recall(cut: DataFrame, timing: StreamTiming) -> DataFrame:
+def _recall(cut: DataFrame, timing: StreamTiming, user_groups: int) -> DataFrame:
     """The stateful step, from ``slices.TAIL_OR_PARCEL`` to ``slices.REPLY``."""
     rows = cut.withWatermark("newest_ts", interval(timing.watermark_delay))
     # Spark drops a row whose watermarked column is late. That role goes to one which never is.
     watermarked = rows.schema["newest_ts"].metadata
     tail = F.struct(
         "slice",
+        "user_id",
         F.unix_micros("event_ts").alias("event_us"),
         "location",
         F.unix_micros("received_at").alias("received_us"),
@@ -93,19 +136,23 @@ def _recall(cut: DataFrame, timing: StreamTiming) -> DataFrame:
     )
     # A parcel's key is its slice number, in more digits than a user's id may have characters.
     parcel_key = F.lpad(rows.slice.cast("string"), TEXT_LIMITS["user_id"] + 1, "0")
+    owner, grouped = rows.user_id, user_groups > 0
+    if grouped:
+        owner = F.when(owner.isNotNull(), F.pmod(F.xxhash64(owner), user_groups).cast("string"))
     # Every column costs a conversion to pandas per user, and a number twice as much as a text.
     keyed = rows.select(
-        F.coalesce("user_id", parcel_key).alias("user_id"),
+        F.coalesce(owner, parcel_key).alias("user_id"),
         F.lit(None).alias("never_late", metadata=watermarked),
         F.coalesce("parcel", F.to_json(tail).cast("binary")).alias("body"),
     )
     idle_ms = timing.idle_timeout // MILLISECOND
 
     def recall(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        return slices.recall(key, frames, state, idle_ms)
+        return slices.recall(key, frames, state, idle_ms, grouped)
 
+    reply, stored = from_arrow_schema(slices.REPLY), GROUP_STATE if grouped else STATE
     return keyed.groupBy("user_id").applyInPandasWithState(
-        recall, from_arrow_schema(slices.REPLY), STATE, "append", GroupStateTimeout.EventTimeTimeout
+        recall, reply, stored, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
