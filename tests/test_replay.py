@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import at, data_files, payment, payments
-from txguard.session import with_settings
+from txguard.session import partitions_in_waves, with_settings
 from txguard.sources import files
 from txguard.sources.scratch import materialize, temporary_tables
 from txguard.streaming import replay as replaying
@@ -93,3 +95,28 @@ def test_a_period_that_one_task_holds_is_staged_in_several_files(spark, folder,
     replay(job, Recording(payments(spark, rows).coalesce(1)))
     assert job.batches == {0: list(range(12))}
     assert len(data_files(f"{folder}/replay")) == 3
+
+
+def test_a_staged_file_can_be_shared_by_several_tasks(spark, folder):
+    rows = spark.range(50_000, numPartitions=1).select(
+        F.col("id").alias("txn_id"),
+        F.sha2(F.col("id").cast("string"), 512).alias("note"),
+        F.lit(at("10:00")).alias("received_at"),
+    )
+    job = Witness(spark, folder)
+    replay(job, Recording(rows))
+    assert job.batches == {0: list(range(50_000))}
+    (staged,) = data_files(f"{folder}/replay")
+    assert pq.read_metadata(staged).num_row_groups >= 4
+
+
+def test_partitions_follow_the_need_within_what_the_session_has_chosen(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    setting = "spark.sql.shuffle.partitions"
+    session.conf.set(setting, 20 * cores)
+    assert partitions_in_waves(session, 9 * cores + 1) == {setting: 10 * cores}
+    assert partitions_in_waves(session, 30 * cores) == {setting: 20 * cores}
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert int(partitions_in_waves(session, 1)[setting]) == 20 * cores
+    session.conf.unset(setting)
+    assert partitions_in_waves(session, 30 * cores) == {setting: 30 * cores}

@@ -262,6 +262,14 @@ def test_saved_users_who_are_idle_after_the_first_batch_are_never_stored(spark,
     assert sum(state_figures(job, "updated_rows")) < 120
 
 
+@pytest.mark.parametrize("user_groups", [1, 5])
+def test_users_who_share_state_rows_keep_their_own_previous_rows(spark, folder, user_groups):
+    batches = passing_crowds()
+    job = run(ShadowDetector(spark, folder, slice_rows=7, user_groups=user_groups), *batches)
+    assert previous_rows(job) == plain_loop(batches)
+    assert max(state_figures(job, "state_rows")) <= user_groups < job.memory.read().count()
+
+
 class HabitWitness(BatchwiseJob):
     def plan(self, *streams):
         return earlier_habits(*streams)

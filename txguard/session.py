@@ -37,6 +37,9 @@ SESSION_DEFAULTS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+# So few partitions cost little, and leave room for a restart on more cores.
+_FEWEST_PARTITIONS = 8
 
 
 def build_session(
@@ -80,9 +83,17 @@ def state_partitions(spark: SparkSession) -> dict[str, int]:
 
 
 def partitions_in_waves(spark: SparkSession, needed: int) -> dict[str, object]:
-    """The setting for at least ``needed`` partitions, equally many per core, if none is chosen."""
+    """The setting for ``needed`` partitions, rounded up to equally many per core.
+
+    It stands in for Spark's coalescing, which stateful streams lack. So a number that the session
+    has chosen is the upper limit, and stays as it is if coalescing is switched off.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return unless_chosen(spark, {_SHUFFLE_PARTITIONS: cores * max(-(-needed // cores), 1)})
+    partitions = cores * -(-max(needed, _FEWEST_PARTITIONS) // cores)
+    if chosen := spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        may_coalesce = spark.conf.get(_COALESCING).lower() == "true"
+        partitions = min(partitions, int(chosen)) if may_coalesce else chosen
+    return {_SHUFFLE_PARTITIONS: partitions}
 
 
 def parallelism(spark: SparkSession) -> int:

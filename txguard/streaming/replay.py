@@ -34,6 +34,8 @@ _PLAIN_RENAMES = {
 
 # Rows stored in order of arrival would leave a period in one file, which one task has to read.
 STAGED_FILE_ROWS = 250_000
+# Tasks can share a file only by row groups. Dictionaries would not pay in groups this small.
+_STAGED_LAYOUT = {"parquet.block.size": 1 << 20, "parquet.enable.dictionary": False}
 # A period with more staged bytes than this is worth a restart to a job that catches up at start.
 BACKLOG_BYTES = 2 << 20
 
@@ -156,7 +158,7 @@ def _stage(recording: Recording, home: str, every: timedelta) -> None:
     if files.exists(spark, f"{home}/inbox"):
         return
     rows = recording.rows.withColumn(_DELIVERY, period_number(recording.arrival, every))
-    writer = rows.write.option("maxRecordsPerFile", STAGED_FILE_ROWS)
+    writer = rows.write.options(maxRecordsPerFile=STAGED_FILE_ROWS, **_STAGED_LAYOUT)
     writer.parquet(f"{home}/pending", mode="overwrite", partitionBy=_DELIVERY)
     files.make_folder(spark, f"{home}/inbox")
 

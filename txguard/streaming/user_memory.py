@@ -45,7 +45,8 @@ from txguard.streaming import slices
 from txguard.streaming.checkpoints import UserCheckpoint
 from txguard.streaming.job import StreamJob, checkpoint_in
 
-SLICE_ROWS = 50_000
+# Slices go to tasks by hash, so a task needs many of them for the shares to come out even.
+SLICE_ROWS = 10_000
 # Suits replays. A batch's calls then take seconds, and a million users make rows of some 25 KB.
 REPLAY_GROUPS = 2048
 
@@ -67,7 +68,7 @@ class UserStateJob(StreamJob):
     changes no result, and a resumed job keeps the number with which it first started.
     """
 
-    partition_bytes = 8 << 20
+    partition_bytes = 16 << 20
 
     def __init__(self, spark: SparkSession, folder: str, user_groups: int = 0) -> None:
         super().__init__(spark, folder)
@@ -78,6 +79,13 @@ class UserStateJob(StreamJob):
         first_choice = 0 if files.exists(spark, self.memory.path) else user_groups
         self.user_groups = int(self.pinned("user_groups", lambda: first_choice))
         self.catches_up_at_start = not self.user_groups
+        self.preferred_settings = {
+            # Decoding costs far more than opening a file, so each core gets several small shares.
+            "spark.sql.files.openCostInBytes": 512 << 10,
+            "spark.sql.files.minPartitionNum": 3 * spark.sparkContext.defaultParallelism,
+            # Under a lower limit, Spark measures its buffers after each row. The row limit remains.
+            "spark.sql.execution.arrow.maxBytesPerBatch": (1 << 31) - 1,
+        }
 
 
 def with_remembered_previous(
