@@ -33,7 +33,11 @@ def reconcile(raw_messages: DataFrame, ledgers: Ledgers, folder: str) -> DataFra
         F.count_if("is_message").alias("ingress"), F.count_if(~F.col("is_message")).alias("booked")
     )
     excess = F.col("ingress") - F.col("booked")
-    days = payments.groupBy(utc_date("timestamp").alias("event_date")).agg(
+    # Wide decimals are slow, so payments with equal counts are added up before any is multiplied.
+    alike = payments.groupBy(utc_date("timestamp").alias("event_date"), "ingress", "booked").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("amount")
+    )
+    days = alike.groupBy("event_date").agg(
         *_rows_and_money("ingress", F.col("ingress")),
         *_rows_and_money("booked", F.col("booked")),
         *_rows_and_money("unbooked", F.greatest(excess, F.lit(0))),
@@ -46,5 +50,5 @@ def reconcile(raw_messages: DataFrame, ledgers: Ledgers, folder: str) -> DataFra
 
 
 def _rows_and_money(name: str, copies: Column) -> tuple[Column, Column]:
-    money = (F.col("amount") * copies).cast(MONEY_TOTAL)
-    return F.sum(copies).alias(f"{name}_rows"), total(money).alias(f"{name}_amount")
+    rows, money = F.col("payments") * copies, (F.col("amount") * copies).cast(MONEY_TOTAL)
+    return F.sum(rows).alias(f"{name}_rows"), total(money).alias(f"{name}_amount")
