@@ -37,3 +37,14 @@ def test_reconciliation_weighs_payments_with_equal_counts_by_their_own_amounts(s
     (day,) = reconcile(raw, ledgers, f"{folder}/report").collect()
     half = Decimal("6.75")
     assert tuple(day) == (date(2026, 5, 10), 10, 2 * half, 5, half, 5, half, 0, 0, False)
+
+
+def test_a_small_replay_keeps_a_row_per_user_in_few_stores(spark, folder):
+    chosen = 25 * spark.sparkContext.defaultParallelism
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": chosen})
+    detector = new_detector(session, folder)
+    crowd = [payment(n, f"U{n}", "10:00") for n in range(50)]
+    replay(detector, Recording(daily_messages(session, crowd, [payment(50, "U0", "10:01")])))
+    (operator,) = spark.read.format("state-metadata").load(detector.memory.path).collect()
+    assert operator.numPartitions < chosen / 3
+    assert state_figures(detector, "updated_rows") == [50, 1]
