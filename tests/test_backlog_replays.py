@@ -48,3 +48,12 @@ def test_a_small_replay_keeps_a_row_per_user_in_few_stores(spark, folder):
     (operator,) = spark.read.format("state-metadata").load(detector.memory.path).collect()
     assert operator.numPartitions < chosen / 3
     assert state_figures(detector, "updated_rows") == [50, 1]
+
+
+def test_the_state_rows_of_an_end_to_end_run_do_not_grow_with_its_users(spark, folder):
+    crowd = [payment(n, f"U{n}", "10:00") for n in range(2 * REPLAY_GROUPS)]
+    ledgers = ParquetLedgers(spark, f"{folder}/ledgers")
+    detect_into(daily_messages(spark, crowd), ledgers, f"{folder}/job")
+    detector = new_detector(spark, folder)
+    assert detector.memory.read().count() == ledgers.history().count() == len(crowd)
+    assert max(state_figures(detector, "state_rows")) <= REPLAY_GROUPS
