@@ -57,3 +57,13 @@ def test_the_state_rows_of_an_end_to_end_run_do_not_grow_with_its_users(spark, f
     detector = new_detector(spark, folder)
     assert detector.memory.read().count() == ledgers.history().count() == len(crowd)
     assert max(state_figures(detector, "state_rows")) <= REPLAY_GROUPS
+
+
+def test_shared_state_rows_give_the_same_verdicts_without_restarts(spark, folder, monkeypatch):
+    monkeypatch.setattr(replaying, "BACKLOG_BYTES", 0)
+    single, shared = (new_detector(spark, f"{folder}/{n}", user_groups=n) for n in (0, 3))
+    for detector in (single, shared):
+        replay(detector, Recording(daily_messages(spark, *passing_crowds())))
+    assert reasons(shared.ledgers) == reasons(single.ledgers)
+    assert set(shared.memory.changes().collect()) == set(single.memory.changes().collect()) != set()
+    assert spark.read.json(shared.progress.path).select("runId").distinct().count() == 1
