@@ -67,3 +67,13 @@ def test_shared_state_rows_give_the_same_verdicts_without_restarts(spark, folder
     assert reasons(shared.ledgers) == reasons(single.ledgers)
     assert set(shared.memory.changes().collect()) == set(single.memory.changes().collect()) != set()
     assert spark.read.json(shared.progress.path).select("runId").distinct().count() == 1
+
+
+def test_a_timer_takes_only_the_idle_users_out_of_a_shared_row(spark, folder):
+    crowd = [payment(n, f"U{n}", "10:00" if n < 100 else "10:30") for n in range(300)]
+    small = [[payment(300, "U299", "10:40")], [payment(301, "U298", "10:41")]]
+    job = run(UserTracker(spark, folder, user_groups=4), crowd, *small)
+    assert by_key(job.memory.stored(2), "user_id", "expires_at") == {
+        **{f"U{n}": at("10:50") for n in range(100, 298)}, "U298": at("11:01"), "U299": at("11:00")
+    }
+    assert state_figures(job, "state_rows") == [4, 4, 4]
