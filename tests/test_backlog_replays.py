@@ -77,3 +77,16 @@ def test_a_timer_takes_only_the_idle_users_out_of_a_shared_row(spark, folder):
         **{f"U{n}": at("10:50") for n in range(100, 298)}, "U298": at("11:01"), "U299": at("11:00")
     }
     assert state_figures(job, "state_rows") == [4, 4, 4]
+
+
+def test_a_batch_run_twice_over_shared_rows_is_counted_once(spark, folder):
+    detector = new_detector(spark, folder, user_groups=1)
+    second = [payment(2, "A", "10:05", "India"), payment(3, "B", "10:05"), payment(4, "C", "09:00")]
+    session = with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False})
+    feed(detector, [payment(1, "A", "10:00")], second, session=session)
+    undo_last_commit(detector)
+    resumed = new_detector(spark, folder)
+    feed(resumed)
+    assert resumed.user_groups == 1
+    totals = resumed.audit().groupBy("outcome").sum("messages")
+    assert dict(totals.collect()) == {"VALIDATED": 2, TRAVEL: 1, "LATE": 1}
