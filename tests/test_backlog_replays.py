@@ -90,3 +90,14 @@ def test_a_batch_run_twice_over_shared_rows_is_counted_once(spark, folder):
     assert resumed.user_groups == 1
     totals = resumed.audit().groupBy("outcome").sum("messages")
     assert dict(totals.collect()) == {"VALIDATED": 2, TRAVEL: 1, "LATE": 1}
+
+
+def test_shared_rows_can_be_handed_to_a_detector_with_other_groups(spark, folder):
+    first = new_detector(spark, f"{folder}/first", user_groups=2)
+    before = [payment(n, f"U{n}", "10:00", "XY"[n % 2]) for n in range(20)]
+    replay(first, Recording(daily_messages(spark, before)))
+    saved = first.memory.export(f"{folder}/state")
+    second = new_detector(spark, f"{folder}/second", initial_state=saved, user_groups=3)
+    after = [payment(n, f"U{n}", "10:05", "X") for n in range(20)]
+    replay(second, Recording(daily_messages(spark, after)))
+    assert reasons(second.ledgers) == {n: TRAVEL if n % 2 else None for n in range(20)}
