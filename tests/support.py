@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -23,7 +24,8 @@ from pyspark.sql.types import StructType
 
 from txguard import schemas
 from txguard.plans.catalog import all_plans
-from txguard.streaming.job import StreamJob, checkpoint_in
+from txguard.session import run_together
+from txguard.streaming.job import BatchwiseJob, StreamJob, checkpoint_in
 
 WALLET_TABLES = {
     "wallet_messages": schemas.MESSAGE,
@@ -191,6 +193,35 @@ def undo_last_commit(job: StreamJob) -> None:
             path.unlink(missing_ok=True)
 
 
+def passes_over_batch(job: BatchwiseJob, rows: Sequence[Record], batch_id: int) -> float:
+    """Process the payments as one batch, and tell how many times their source was read."""
+    seen, batch = job.spark.sparkContext.accumulator(0), payments(job.spark, rows)
+
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    job.process(batch.mapInArrow(counted, batch.schema), batch_id)
+    return seen.value / len(rows)
+
+
+def writes_start_from_a_full_cache(job: BatchwiseJob, rows: Sequence[Record]) -> bool:
+    """Process a first batch, and tell whether what its writes share was computed before them."""
+    filled = []
+
+    def checked(spark: SparkSession, *writes: partial) -> list:
+        for write in writes:
+            cache = write.args[0]._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+            filled.append(cache.cacheBuilder().isCachedColumnBuffersLoaded())
+        return run_together(spark, *writes)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(f"{type(job).__module__}.run_together", checked)
+        job.process(payments(job.spark, rows), 0)
+    return bool(filled) and all(filled)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -62,6 +62,11 @@ class VerdictCorrector(BatchwiseJob):
         self.changes = AppendTable(spark, f"{folder}/changes", CHANGE_ROW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is used four times, and each use would read it from its source again.
+        with persisted(batch.select(*_FACTS, "received_at")) as arrived:
+            self._update(arrived, batch_id)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         window = self.rules.travel_window
         cells, batch_date = self._cells_touched(batch)
         stored = self.verdicts.versions(batch_id, cells)
@@ -73,6 +78,9 @@ class VerdictCorrector(BatchwiseJob):
             persisted(neighbours),
             persisted(self._rejudge(batch, neighbours, corrected)) as changed,
         ):
+            # Asking fills the cache. Two writes that both found it unfilled would each compute it.
+            if changed.isEmpty():
+                return
             overturned = changed.where("is_correction").withColumns(
                 {"batch_date": F.lit(batch_date).cast("date"), "new_verdict": F.col("verdict")}
             )
