@@ -1,6 +1,15 @@
 """Streaming tables count every late row, and a batch touches only its own keys."""
 
-from tests.support import at, by_key, payment, payments, records
+from decimal import Decimal
+
+from tests.support import (
+    at,
+    by_key,
+    payment,
+    payments,
+    records,
+    writes_start_from_a_full_cache,
+)
 from txguard.sources.batch_tables import BUCKETS
 from txguard.streaming.replay import Recording, replay
 from txguard.streaming.sessions import UserSessions
@@ -22,6 +31,44 @@ def test_a_row_two_days_late_still_counts(spark, folder):
     assert by_key(last_batch, "window_start", "user_id") == {at("09:55"): "A", at("10:00"): "A"}
 
 
+def test_bursts_read_each_batch_once(spark, folder):
+    late = {"received_at": at("10:00", day=1)}
+    rows = [payment(1, "A", "10:01"), *(payment(n, "A", "10:02", **late) for n in (2, 3))]
+    job, rows_read = UserBursts(spark, folder, min_count=3), []
+    job.report = lambda progress: rows_read.append(progress.numInputRows)
+    replay(job, Recording(payments(spark, rows)))
+    assert rows_read == [1, 2]
+    assert by_key(job.table.read(), "window_start", "txn_count") == {at("09:55"): 3, at("10:00"): 3}
+
+
+def test_counts_and_bursts_share_one_summation(spark, folder):
+    rows = [payment(n, f"U{n % 10}", "10:00") for n in range(50)]
+    assert writes_start_from_a_full_cache(UserBursts(spark, folder), rows)
+
+
+def test_bursts_with_nulls_repeated_ids_and_empty_batches(spark, folder):
+    # Made-up payments. Their windows begin on both sides of midnight, so one date is new.
+    twice = payment(3, "A", "00:01", "Chile", amount=0.005)
+    batches = [
+        [],
+        [
+            payment(1, "A", "00:00", None, event_ts=at("23:59", day=-1)),
+            payment(2, "A", "00:00", event_ts=None),
+        ],
+        [],
+        [twice, twice, *(payment(n, None, "00:01", None, amount=None) for n in (4, 5))],
+    ]
+    job = UserBursts(spark, folder, min_count=2)
+    for batch_id, rows in enumerate(batches):
+        job.process(payments(spark, rows), batch_id)
+    assert {tuple(row.values()) for row in records(job.table.read())} == {
+        ("A", at("23:55", day=-1), 3, 1, Decimal("10.02")),
+        ("A", at("00:00"), 2, 1, Decimal("0.02")),
+        (None, at("23:55", day=-1), 2, 0, 0),
+        (None, at("00:00"), 2, 0, 0),
+    }
+
+
 def test_an_old_row_reaches_back_only_in_its_own_bucket(spark, folder, monkeypatch):
     job = UserSessions(spark, folder)
     history = [

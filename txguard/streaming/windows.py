stream_user_velocity: read and sum each batch once

Symptom: A micro-batch was read again to look up its stored counts, and every window was aggregated and shuffled twice.
Evidence: On 2.2 million transactions the job read 6,673,388 rows and shuffled 341 MB; the lookup missed the cache, and the two writes raced to compute the same sums.
Fix: Cache the batch's four needed columns in place of its window counts, look up only windows on stored dates, and add new and stored counts in one aggregation that is computed before the writes.
Effect: at 1 GB of input CPU 1403 -> 1100 s, shuffle 3.67 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 7.08 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6115 -> 4550 s, shuffle 22.53 -> 14.21 GB, spill 6.13 -> 4.28 GB, read 53.78 -> 45.96 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1270 -> 978 s, shuffle 3.22 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,6 +14,7 @@ from txguard.operators.sessions import union_of
 from txguard.schemas import MONEY_TOTAL, schema_of
 from txguard.session import persisted, run_together
 from txguard.sources.batch_tables import UpsertTable
+from txguard.sources.tables import is_among
 from txguard.streaming.job import BatchwiseJob
 
 CATEGORY_HOUR = schema_of(
@@ -92,15 +93,19 @@ class UserBursts(BatchwiseJob):
         self.table = UpsertTable(spark, f"{folder}/windows", BURST, _USER_WINDOW_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(self._count(batch)) as arrived:
-            nearby = self.counts.versions(batch_id, self.counts.cells_of(arrived))
-            stored = self.counts.newest(nearby.join(arrived, _USER_WINDOW_KEY, "left_semi"))
+        transactions = batch.select("user_id", "event_ts", "location", to_cents().alias("amount"))
+        with persisted(transactions):
+            arrived = self._count(transactions)
+            stored = self._counted_before(arrived, batch_id)
             sums = arrived.unionByName(stored).groupBy(*_USER_WINDOW_KEY, "window_date").agg(
                 F.sum("txn_count").alias("txn_count"),
                 union_of("locations").alias("locations"),
                 total("amount").alias("amount"),
             )
             with persisted(sums):
+                # Asking fills the cache. Two writes that found it unfilled would each compute it.
+                if sums.isEmpty():
+                    return
                 bursts = sums.where(F.col("txn_count") >= self.min_count)
                 bursts = bursts.withColumn("locations", F.size("locations").cast("bigint"))
                 run_together(
@@ -110,11 +115,23 @@ class UserBursts(BatchwiseJob):
                 )
 
     def _count(self, transactions: DataFrame) -> DataFrame:
+        """A count of one per transaction and window, to be summed together with the stored ones."""
         window = F.window("event_ts", interval(self.length), interval(self.slide))
-        counts = transactions.groupBy("user_id", window).agg(
-            F.count("*").alias("txn_count"),
-            F.collect_set("location").alias("locations"),
-            F.sum(to_cents()).alias("amount"),
+        ones = transactions.select(
+            "user_id",
+            window["start"].alias("window_start"),
+            F.lit(1).alias("txn_count"),
+            F.when(F.isnotnull("location"), F.array("location")).alias("locations"),
+            "amount",
         )
-        place = {"window_start": F.col("window.start"), "window_date": utc_date("window.start")}
-        return counts.withColumns(place).drop("window")
+        return ones.withColumn("window_date", utc_date("window_start"))
+
+    def _counted_before(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stored counts of the batch's windows. Only those on stored dates are looked up."""
+        touched = self.counts.cells_of(arrived)
+        cells = self.counts.cells_from(touched).intersection(touched)
+        windows = arrived.select(*_USER_WINDOW_KEY, self.counts.cell().alias("cell"))
+        # With the cell still in them, keys are made distinct before the join, not in its tasks.
+        keys = windows.where(is_among("cell", cells)).distinct()
+        nearby = self.counts.versions(batch_id, cells)
+        return self.counts.newest(nearby.join(keys, _USER_WINDOW_KEY, "left_semi"))
